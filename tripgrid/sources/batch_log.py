@@ -1,0 +1,57 @@
+"""Parquet tables that grow or change one numbered batch at a time."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tripgrid.functions.literals import literal_table
+from tripgrid.operators.ranks import first_rows
+from tripgrid.sources.storage import finished_tables, write_table
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """A table with one subfolder per batch.
+
+    Readers see only finished batches, and writing a batch again replaces it. A job that builds batch n from its
+    input and the batches before n can therefore be stopped anywhere and repeated without losing or doubling rows.
+
+    With a `key`, a batch holds only the rows that changed and the latest row of each key counts. Every
+    `snapshot_every`-th batch holds the whole table, so a reader never goes further back than that.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
+    snapshot_every: int = 32
+
+    def batches(self) -> list[int]:
+        return sorted(int(name.removeprefix("batch=")) for name in finished_tables(self.spark, self.folder))
+
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Append or upsert `rows` as the given batch, and read that batch back."""
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
+        if self._is_snapshot(batch):
+            rows = rows.unionByName(self.read(before=batch).join(rows, list(self.key), "left_anti"))
+        return write_table(rows, self.folder, f"batch={batch}", self.partition_by)
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it was `before` a batch, or is now; optionally only rows whose key columns are in `matching`."""
+        batches = [batch for batch in self.batches() if before is None or batch < before]
+        start = max(filter(self._is_snapshot, batches), default=0)
+        locations = [f"{self.folder}/batch={batch}" for batch in batches if batch >= start]
+        if not locations:
+            return literal_table(self.spark, [], self.schema).limit(0)
+        rows = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder).parquet(*locations)
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if self.key and len(locations) > 1:
+            rows = first_rows(rows, self.key, [F.desc("batch")])
+        return rows.select(StructType.fromDDL(self.schema).names)
+
+    def _is_snapshot(self, batch: int) -> bool:
+        return bool(self.key) and batch > 0 and batch % self.snapshot_every == 0
