@@ -1,0 +1,97 @@
+"""Stored fixes and trips that take in new and late fixes batch by batch.
+
+No fix is ever too late here, so the state is unbounded and lives in tables, not in the executors' state stores.
+A batch reads only the dates that it has fixes for, and recomputes only the hours of a trip that it touches, so an
+order that has been open for months costs no more than a new one.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tripgrid.functions.grid import cell_of, changed_cell
+from tripgrid.operators.trips import endpoint_aggregates, trip_steps
+from tripgrid.operators.validation import FIX_COLUMNS, FIX_ORDER
+from tripgrid.sources.batch_log import BatchLog
+from tripgrid.sources.tables import FIX_SCHEMA
+
+# A leg is one clock hour of one trip.
+LEG = ("order_id", "date", "hour")
+
+_SUMMARY = "n_fixes bigint, path_length bigint, first_ts timestamp_ntz"
+_LAST_FIX = "last_ts timestamp_ntz, last_lat double, last_lon double"
+
+
+def with_date(fixes: DataFrame) -> DataFrame:
+    return fixes.withColumn("date", F.col("ts").cast("date"))
+
+
+def dates_of(rows: DataFrame) -> list[date]:
+    """The distinct values of `date`, with which a read can skip all other partitions."""
+    return [row.date for row in rows.select("date").distinct().collect()]
+
+
+class FixStore:
+    """Valid fixes, partitioned by the date of their time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.log = BatchLog(spark, f"{folder}/fixes", f"{FIX_SCHEMA}, date date", partition_by=("date",))
+
+    def read(self) -> DataFrame:
+        return self.log.read().select(*FIX_COLUMNS)
+
+    def unseen(self, fixes: DataFrame, batch: int) -> DataFrame:
+        """The distinct `fixes` that no earlier batch stored."""
+        distinct = fixes.select(*FIX_COLUMNS).distinct()
+        if not batch:
+            return distinct
+        stored = self.log.read(before=batch).where(F.col("date").isin(dates_of(with_date(fixes))))
+        return distinct.join(stored, list(FIX_COLUMNS), "left_anti")
+
+    def append(self, fixes: DataFrame, batch: int) -> DataFrame:
+        """Store `fixes` and read them back."""
+        return self.log.write(batch, with_date(fixes))
+
+    def touched_legs(self, appended: DataFrame, batch: int) -> DataFrame:
+        """All stored fixes, with the columns `LEG`, of the legs that `batch` appended to."""
+        new = appended.withColumn("hour", F.hour("ts"))
+        if not batch:
+            return new
+        earlier = self.log.read(before=batch).where(F.col("date").isin(dates_of(new))).withColumn("hour", F.hour("ts"))
+        return new.unionByName(earlier.join(new.select(*LEG).distinct(), list(LEG), "left_semi"))
+
+
+class TripStore:
+    """Each distinct fix once, a summary per leg, and a summary per trip that is put together from its legs."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.fixes = FixStore(spark, folder)
+        leg_schema = f"order_id string, date date, hour int, {_SUMMARY}, first_lat double, first_lon double, {_LAST_FIX}"
+        self.legs = BatchLog(spark, f"{folder}/legs", leg_schema, LEG)
+        self.trips = BatchLog(spark, f"{folder}/trips", f"order_id string, {_SUMMARY}, {_LAST_FIX}", ("order_id",))
+
+    def add(self, unseen: DataFrame, batch: int) -> DataFrame:
+        """Store the result of `fixes.unseen` and upsert the trips it changes. Returns its `order_id` column."""
+        appended = self.fixes.append(unseen, batch)
+        steps = trip_steps(self.fixes.touched_legs(appended, batch), LEG).rows
+        counts = F.count("*").alias("n_fixes"), F.count_if(changed_cell()).alias("path_length")
+        self.legs.write(batch, steps.groupBy(*LEG).agg(*counts, *endpoint_aggregates()))
+        changed = appended.select("order_id")
+        self.trips.write(batch, _join_legs(self.legs.read(before=batch + 1, matching=changed)))
+        return changed
+
+
+def _join_legs(legs: DataFrame) -> DataFrame:
+    """A trip has one leg per hour at most, however many fixes it has, so its legs fit one window."""
+    left_off_in = F.lag(cell_of("last_")).over(Window.partitionBy("order_id").orderBy("date", "hour"))
+    return (
+        legs.withColumn("starts_with_move", cell_of("first_") != left_off_in)
+        .groupBy("order_id")
+        .agg(
+            F.sum("n_fixes").alias("n_fixes"),
+            (F.sum("path_length") + F.count_if("starts_with_move")).alias("path_length"),
+            F.min("first_ts").alias("first_ts"),
+            *(F.max_by(f"last_{name}", "last_ts").alias(f"last_{name}") for name in FIX_ORDER),
+        )
+    )
