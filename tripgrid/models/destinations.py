@@ -73,7 +73,7 @@ def regress_sectors(fixes: DataFrame, front: int = DEFAULT_FRONT) -> DataFrame:
 
 
 def classify_sectors(
-    fixes: DataFrame, label_grid: Grid = STUDY_ZONES, front: int = DEFAULT_FRONT, depth: int = 8
+    fixes: DataFrame, label_grid: Grid = STUDY_ZONES, front: int = DEFAULT_FRONT, depth: int = 7
 ) -> DataFrame:
     """Each holdout trip's destination sector in `label_grid`, predicted as a class from the first sectors it enters.
 
@@ -86,9 +86,9 @@ def classify_sectors(
     if not n_train:
         return holdout.select("order_id", "label_sector", F.lit(None).cast("bigint").alias("predicted_sector"))
 
-    # A sector number runs along a grid row, so telling east from west takes many more thresholds than the default.
+    # A sector number runs along a grid row, so telling east from west takes more thresholds than the default.
     forest = RandomForestClassifier(
-        numTrees=N_TREES, maxDepth=depth, maxBins=256, bootstrap=n_train >= MIN_BOOTSTRAP_ROWS, seed=MODEL_SEED
+        numTrees=N_TREES, maxDepth=depth, maxBins=64, bootstrap=n_train >= MIN_BOOTSTRAP_ROWS, seed=MODEL_SEED
     )
     pipeline = Pipeline(stages=[StringIndexer(inputCol="class_name", outputCol="label"), forest])
     classes, fitted = pipeline.fit(train.withColumn("class_name", F.col("label_sector").cast("string"))).stages

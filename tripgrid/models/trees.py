@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import AXES
@@ -75,7 +75,7 @@ class Predictor:
 
 def store_examples(examples: DataFrame) -> DataFrame:
     """Materialize examples for many fits: in partitions sized to the data, and in an order that makes fits repeat."""
-    return materialize(examples.repartition("order_id").sortWithinPartitions("order_id"))
+    return materialize(examples.repartition(F.xxhash64("order_id")).sortWithinPartitions("order_id"))
 
 
 def fit_all(recipes: Sequence[Recipe], train: DataFrame) -> list[Predictor]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripgrid.functions.grid import STUDY_GRID, Grid, zone_columns
 from tripgrid.operators.paths import Paths, stays_inside
 from tripgrid.operators.ranks import first_rows
-from tripgrid.operators.spreading import spread
+from tripgrid.operators.spreading import look_up, spread
 from tripgrid.operators.templates import pair_with_routes
 from tripgrid.operators.trips import MIN_PATH_LENGTH
 from tripgrid.operators.warping import with_distances
@@ -25,7 +25,7 @@ def representative_routes(paths: Paths, grid: Grid = STUDY_GRID, min_trips: int
     zones = {**zone_columns("first_", "from_"), **zone_columns("last_", "to_")}
     trips = paths.trips.where(stays_inside(grid)).withColumns(zones).select(*zones, "path")
     groups = trips.groupBy(*zones).agg(F.count("*").alias("n_trips"), F.min_by("path", _draw(0)).alias("other"))
-    members = _measure(trips.join(groups.where(F.col("n_trips") >= min_trips), list(zones)), paths)
+    members = _measure(look_up(trips, groups.where(F.col("n_trips") >= min_trips), list(zones)), paths)
     medoids = near_medoids(materialize(members.select(*zones, "path", "distance")), list(zones), paths)
     return medoids.select(*zones, "n_trips", "order_id")
 
@@ -40,7 +40,7 @@ def near_medoids(members: DataFrame, keys: Sequence[str], paths: Paths) -> DataF
     """
     keys = list(keys)
     sizes = members.groupBy(*keys).agg(F.count("*").alias("n_trips"), F.avg("distance").alias("mean_distance"))
-    weighted = members.join(sizes, keys).withColumn("importance", F.col("distance") + F.col("mean_distance") + 1)
+    weighted = look_up(members, sizes, keys).withColumn("importance", F.col("distance") + F.col("mean_distance") + 1)
     prioritized = weighted.withColumn("priority", F.col("importance") / _draw(1))
     drawn = first_rows(prioritized, keys, [F.desc("priority"), "path.id"], PANEL_SIZE + 1)
     threshold = F.max(F.when(F.col("place") > PANEL_SIZE, F.col("priority"))).over(Window.partitionBy(*keys))
@@ -55,12 +55,12 @@ def near_medoids(members: DataFrame, keys: Sequence[str], paths: Paths) -> DataF
         return per_candidate.agg(F.sum(F.col("distance") * weight).alias("total"))
 
     trips = members.select(*keys, "path")
-    estimates = totals(trips.join(panel, keys), "path.id", F.col("stands_for"))
+    estimates = totals(look_up(trips, panel, keys), "path.id", F.col("stands_for"))
     shortlist = materialize(first_rows(estimates, keys, ["total", "order_id"], N_FINALISTS).drop("place"))
     is_exact = F.col("n_trips") <= PANEL_SIZE
     by_id = members.select(F.col("path.id").alias("order_id"), F.col("path").alias("other"))
     finalists = shortlist.where(~is_exact).join(by_id, "order_id").select(*keys, "n_trips", "other")
-    exact = shortlist.where(is_exact).unionByName(totals(trips.join(finalists, keys), "other.id", F.lit(1.0)))
+    exact = shortlist.where(is_exact).unionByName(totals(look_up(trips, finalists, keys), "other.id", F.lit(1.0)))
     return first_rows(exact, keys, ["total", "order_id"]).drop("place")
 
 

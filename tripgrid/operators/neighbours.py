@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import AXES
 from tripgrid.operators.ranks import first_rows
-from tripgrid.operators.spreading import shard, spread
+from tripgrid.operators.spreading import look_up, shard, spread
 from tripgrid.sources.storage import materialize
 
 Measure = Callable[[DataFrame], DataFrame]
@@ -73,12 +73,8 @@ def nearest_paths(
     sharded, leaves = shard(items, leaf, F.col("other.id"))
     lower_bound, bound = _end_costs() + _extreme_costs(), F.col("bound")
     wins_tie = F.coalesce(F.col("other.id") <= F.col("bound_id"), F.lit(True))
-    candidates = (
-        _probe_grid(bounded, leaves, within, max_start_gap)
-        .where(starts_near & (_end_costs() <= bound))
-        .join(sharded, [*leaf, "shard"])
-        .where(lower_bound < bound + wins_tie.cast("int"))
-    )
+    in_reach = _probe_grid(bounded, leaves, within, max_start_gap).where(starts_near & (_end_costs() <= bound))
+    candidates = look_up(in_reach, sharded, [*leaf, "shard"]).where(lower_bound < bound + wins_tie.cast("int"))
     return nearest(spread(candidates.select("path", "other"), "path.id", "other.id"))
 
 
@@ -97,7 +93,7 @@ def _bucket_mates(queries: DataFrame, items: DataFrame, within: Sequence[str], k
 
     bucket = [*within, "bucket"]
     members = first_rows(bucketed(items, ""), bucket, ["other.id"], k)
-    pairs = bucketed(queries, "outline.").join(members, bucket).where(allowed)
+    pairs = look_up(bucketed(queries, "outline."), members, bucket).where(allowed)
     keyed = pairs.select("path", "other", F.col("path.id").alias("query_id"), F.col("other.id").alias("item_id"))
     return spread(keyed, "query_id").dropDuplicates(["query_id", "item_id"]).select("path", "other")
 
@@ -113,7 +109,7 @@ def _probe_grid(queries: DataFrame, leaves: DataFrame, within: Sequence[str], ma
         low, high = (_square(start + sign * F.col("radius"), F.col("level")) for sign in (-1, 1))
         probes = probes.withColumn(f"{axis}_square", F.explode(F.sequence(low, high)))
         indexed = indexed.withColumn(f"{axis}_square", _square(F.col(f"first_{axis}"), F.col("level")))
-    return probes.join(indexed, [*within, "level", "lat_square", "lon_square"])
+    return look_up(probes, indexed, [*within, "level", "lat_square", "lon_square"])
 
 
 def _gap(name: str) -> Column:

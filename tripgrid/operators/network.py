@@ -7,6 +7,7 @@ from tripgrid.functions.grid import ZONES_PER_DEGREE, cell_of, cells_apart, chan
 from tripgrid.functions.measures import micros_between
 from tripgrid.operators.graphs import least_costs, propagate
 from tripgrid.operators.ranks import MEDIAN, exact_quantiles
+from tripgrid.operators.spreading import look_up
 from tripgrid.operators.trips import trip_steps
 from tripgrid.sources.storage import materialize
 
@@ -28,12 +29,12 @@ def cell_flow_rank(fixes: DataFrame, n_iterations: int = 20, damping: float = 0.
     # What a node does not pass along edges is spread evenly. A pool node takes that part from the rank on its way
     # into the node and pays it out a step later, so an iteration is one join with no global sum in between.
     unpassed = F.when(F.col("moves_out") == 0, 1.0).otherwise(1 - damping)
-    along_edges = edges.join(nodes, F.col("source") == F.col("node")).select(
+    along_edges = look_up(edges, nodes.withColumnRenamed("node", "source"), "source").select(
         "source", "target", (damping * F.col("count") / F.col("moves_out")).alias("share")
     )
     into_nodes = along_edges.union(nodes.select(F.lit(_POOL), "node", even))
     into_pool = (
-        into_nodes.join(nodes, F.col("target") == F.col("node"))
+        look_up(into_nodes, nodes.withColumnRenamed("node", "target"), "target")
         .groupBy("source")
         .agg(F.lit(_POOL), F.sum(F.col("share") * unpassed))
     )

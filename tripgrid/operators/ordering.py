@@ -192,36 +192,37 @@ def _choose_cuts(sample: pa.Table, keys: tuple[str, ...]) -> tuple[pa.Table, boo
     return sample.take(values[:-1][is_cut]), bool((through - before >= SAMPLES_PER_SLICE).any())
 
 
-def _slice_at(whole: Ordered, cuts: pa.Table) -> Ordered:
-    """Give the rows of every group that has cuts their slice. A slice ends with its cut."""
-    spark = whole.rows.sparkSession
+def _cut_tables(whole: Ordered, cuts: pa.Table) -> tuple[DataFrame, DataFrame]:
+    """Per sliced group, its first slice number and its cuts; per slice, the cut before it and whether it is last."""
     bounds = _run_bounds(cuts.select(whole.keys))
-    points = cuts.select(whole.order).to_struct_array().combine_chunks()
+    points = pa.StructArray.from_arrays([cuts[name].combine_chunks() for name in whole.order], whole.order)
     n_cuts = np.diff(bounds)
     first_slice = bounds[:-1] + np.arange(len(n_cuts))
-    per_group = (
-        cuts.select(whole.keys)
-        .take(bounds[:-1])
-        .append_column("_first_slice", pa.array(first_slice))
-        .append_column("_cuts", pa.ListArray.from_arrays(bounds, points))
-    )
+    per_group = {name: cuts[name].take(bounds[:-1]) for name in whole.keys}
+    per_group |= {"_first_slice": first_slice, "_cuts": pa.ListArray.from_arrays(bounds, points)}
+
     group = np.repeat(np.arange(len(n_cuts)), n_cuts + 1)
     number = np.arange(len(group))
-    per_slice = pa.table(
-        {
-            "slice": number,
-            "_cut": points.take(pa.array(number - group - 1, mask=number == first_slice[group])),
-            "_is_final": number == (first_slice + n_cuts)[group],
-        }
+    cut_before = points.take(pa.array(number - group - 1, mask=number == first_slice[group]))
+    per_slice = {"slice": number, "_cut": cut_before, "_is_final": number == (first_slice + n_cuts)[group]}
+
+    # The types are spelled out because Spark would take Arrow's zoneless times for times in the session's zone.
+    types, spark = dict(whole.rows.dtypes), whole.rows.sparkSession
+    keys, point = (", ".join(f"`{name}` {types[name]}" for name in names) for names in (whole.keys, whole.order))
+    return (
+        spark.createDataFrame(pa.table(per_group), f"{keys}, _first_slice bigint, _cuts array<struct<{point}>>"),
+        spark.createDataFrame(pa.table(per_slice), f"slice bigint, _cut struct<{point}>, _is_final boolean"),
     )
 
+
+def _slice_at(whole: Ordered, cuts: pa.Table) -> Ordered:
+    """Give the rows of every group that has cuts their slice. A slice ends with its cut."""
+    per_group, per_slice = _cut_tables(whole, cuts)
+    rows = whole.rows.join(F.broadcast(per_group), list(whole.keys), "left").withColumn("_passed", F.lit(0))
     # A binary search with one projection per halving, which keeps it inside generated code.
-    rows = whole.rows.join(F.broadcast(spark.createDataFrame(per_group)), list(whole.keys), "left")
-    rows = rows.withColumn("_passed", F.lit(0))
-    for bit in reversed(range(int(n_cuts.max()).bit_length())):
+    for bit in reversed(range(cuts.num_rows.bit_length())):
         is_past = F.get("_cuts", F.col("_passed") + (2**bit - 1)) < F.struct(*whole.order)
         rows = rows.withColumn("_passed", F.col("_passed") + F.when(is_past, 2**bit).otherwise(0))
     # Emitting the result from a generator stops the optimizer from copying the whole search into filters on it.
-    number_of_slice = F.explode(F.array(F.col("_first_slice") + F.col("_passed")))
-    sliced = rows.select(*whole.rows.columns, number_of_slice.alias("slice"))
-    return replace(whole, rows=sliced, slices=spark.createDataFrame(per_slice))
+    number = F.explode(F.array(F.col("_first_slice") + F.col("_passed"))).alias("slice")
+    return replace(whole, rows=rows.select(*whole.rows.columns, number), slices=per_slice)

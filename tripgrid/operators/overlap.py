@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import cell_of, changed_cell, pack_cell, unpack_cell
-from tripgrid.operators.spreading import shard, spread
+from tripgrid.operators.spreading import look_up, shard, spread
 from tripgrid.operators.trips import MIN_PATH_LENGTH, long_trips, trip_steps
 from tripgrid.sources.storage import materialize
 
@@ -39,12 +39,12 @@ def overlapping_partners(
     leaders = as_partner.groupBy("bucket").agg(
         F.min_by(partner, F.xxhash64("partner_order_id", "bucket")).alias("leader"), F.count("*").alias("n")
     )
-    led = buckets.join(leaders.where(F.col("n") > 1).select("bucket", "leader.*"), "bucket")
+    led = look_up(buckets, leaders.where(F.col("n") > 1).select("bucket", "leader.*"), "bucket")
     settled = materialize(_best_partners(led, sets, min_overlap))
 
     members, shards = shard(as_partner, ["bucket"], F.col("partner_order_id"))
-    unsettled = buckets.join(settled, "order_id", "left_anti").join(shards.where(F.col("n_in_group") > 1), "bucket")
-    return settled.unionByName(_best_partners(unsettled.join(members, ["bucket", "shard"]), sets, min_overlap))
+    unsettled = look_up(buckets.join(settled, "order_id", "left_anti"), shards.where(F.col("n_in_group") > 1), "bucket")
+    return settled.unionByName(_best_partners(look_up(unsettled, members, ["bucket", "shard"]), sets, min_overlap))
 
 
 def _buckets(sets: DataFrame, min_length: int, n_bands: int) -> DataFrame:
@@ -65,14 +65,13 @@ def _buckets(sets: DataFrame, min_length: int, n_bands: int) -> DataFrame:
 
 def _best_partners(candidates: DataFrame, sets: DataFrame, min_overlap: float) -> DataFrame:
     sizes = F.col("n_cells"), F.col("partner_cells")
-    is_possible = (F.col("order_id") != F.col("partner_order_id")) & (F.least(*sizes) / F.greatest(*sizes) >= min_overlap)
-    pairs = candidates.where(is_possible).select("order_id", "partner_order_id", *sizes).distinct()
+    possible = candidates.where(F.least(*sizes) / F.greatest(*sizes) >= min_overlap)
+    pairs = possible.where(F.col("order_id") != F.col("partner_order_id")).select("order_id", "partner_order_id", *sizes)
     squares = sets.select("order_id", "square", "cells")
     shared = F.sum(F.size(F.array_intersect("cells", "other_cells")))
+    with_own = look_up(spread(pairs.distinct(), "order_id", "partner_order_id"), squares, "order_id")
     return (
-        spread(pairs, "order_id", "partner_order_id")
-        .join(squares, "order_id")
-        .join(squares.toDF("partner_order_id", "square", "other_cells"), ["partner_order_id", "square"])
+        look_up(with_own, squares.toDF("partner_order_id", "square", "other_cells"), ["partner_order_id", "square"])
         .groupBy(*pairs.columns)
         .agg((shared / (sizes[0] + sizes[1] - shared)).alias("overlap"))
         .where(F.col("overlap") >= min_overlap)

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import AXES, ZONES_PER_DEGREE, cell_degrees, cell_index, cell_of, cell_text, pack_cell
+from tripgrid.functions.literals import named
 from tripgrid.functions.measures import metres_between
 from tripgrid.functions.splits import HOLDOUT, TRAIN, in_split, split_of_trip
 from tripgrid.operators.features import labels
 from tripgrid.operators.metrics import regression_metrics
 from tripgrid.operators.ranks import MEDIAN, exact_quantiles
+from tripgrid.operators.spreading import look_up
 from tripgrid.operators.traffic import path_stretches
 from tripgrid.sources.storage import materialize
 
@@ -104,11 +106,8 @@ def heavy_prefixes(trips: DataFrame, min_share: float = 0.0015) -> DataFrame:
 
 def lookup_destinations(trips: DataFrame) -> DataFrame:
     """Predict each holdout trip's end as the mean end of the train trips that share its longest known beginning."""
-    examples = materialize(
-        trips.select(
-            "order_id", split_of_trip().alias("split"), prefix_text().alias("text"), F.size("prefix").alias("n"), *labels()
-        )
-    )
+    described = {"split": split_of_trip(), "text": prefix_text(), "n": F.size("prefix")}
+    examples = materialize(trips.select("order_id", *named(described), *labels()))
     train, holdout = examples.where(in_split(TRAIN)), examples.where(in_split(HOLDOUT))
 
     def beginnings(rows: DataFrame) -> DataFrame:
@@ -124,8 +123,7 @@ def lookup_destinations(trips: DataFrame) -> DataFrame:
     # Every trip has the empty beginning, so its match is a scalar and not the hottest key of the join.
     fallback = train.agg(match(F.lit(0))).scalar()
     return (
-        beginnings(holdout)
-        .join(known, "beginning", "left")
+        look_up(beginnings(holdout), known, "beginning", "left")
         .groupBy("order_id", "label_lat", "label_lon")
         .agg(F.max("match").alias("longest"))
         .withColumn("match", F.coalesce("longest", fallback))

@@ -9,6 +9,7 @@ from tripgrid.operators.features import labels
 from tripgrid.operators.neighbours import Measure, nearest_paths, outline_of
 from tripgrid.operators.paths import Paths
 from tripgrid.operators.ranks import first_rows
+from tripgrid.operators.spreading import look_up
 from tripgrid.operators.warping import with_distances, with_inline_distances
 from tripgrid.sources.storage import materialize
 
@@ -44,8 +45,7 @@ def most_similar_peers(paths: Paths) -> DataFrame:
     peers = trips.groupBy(*group).agg((F.count("*") - 1).alias("n_peers"))
     nearest = F.get(F.filter("nearest", lambda one: one["item_id"] != F.col("order_id")), 0)
     return (
-        trips.join(peers, group)
-        .join(per_shape, "shape")
+        look_up(look_up(trips, peers, group), per_shape, "shape")
         .select("order_id", "n_peers", nearest["item_id"], nearest["distance"])
         .toDF("order_id", "n_peers", "nearest_order_id", "distance")
     )
@@ -69,7 +69,7 @@ def nearest_prefix_destinations(trips: DataFrame, k: int = 5) -> DataFrame:
         *(F.avg(f"pred_{axis}").alias(f"pred_{axis}") for axis in AXES),
     )
     return (
-        holdout.join(predictions, "cells", "left")
+        look_up(holdout, predictions, "cells", "left")
         .select("order_id", *predictions.columns[1:], "label_lat", "label_lon")
         .fillna(0, ["n_neighbours"])
     )
@@ -81,7 +81,7 @@ def warped_prefix_destinations(trips: DataFrame, max_start_gap: int = 3) -> Data
     `trips` are non-empty `trip_prefixes`. Only trips that start within `max_start_gap` cells are compared.
     """
     holdout, neighbours = _train_neighbours(trips, with_inline_distances, k=1, max_start_gap=max_start_gap)
-    return holdout.join(neighbours, "cells", "left").select(
+    return look_up(holdout, neighbours, "cells", "left").select(
         "order_id", "neighbour_order_id", "distance", "pred_lat", "pred_lon", "label_lat", "label_lon"
     )
 
@@ -90,14 +90,11 @@ def _train_neighbours(trips: DataFrame, measure: Measure, k: int, **limits: int)
     """The holdout trips and, for each distinct prefix (`cells`) among them, the nearest train trips and their ends."""
     cells = F.struct(*(F.transform(f"prefix.{axis}", lambda degrees: cell_index(degrees)).alias(axis) for axis in AXES))
     path = F.struct(F.col("order_id").alias("id"), F.size("cells.lat").alias("length"), "cells.lat", "cells.lon")
-    examples = trips.select("order_id", split_of_trip().alias("split"), cells.alias("cells"), *labels())
-    examples = materialize(examples.where(in_split(TRAIN) | in_split(HOLDOUT)))
+    examples = materialize(trips.select("order_id", split_of_trip().alias("split"), cells.alias("cells"), *labels()))
     distinct = first_rows(examples, ["split", "cells"], ["order_id"], k).withColumn("path", path)
     distinct = materialize(distinct.withColumn("outline", outline_of(F.col("path"))))
     queries, items = distinct.where(in_split(HOLDOUT) & (F.col("place") == 1)), distinct.where(in_split(TRAIN))
-    neighbours = (
-        nearest_paths(queries, items, measure, k, **limits)
-        .join(queries.select("order_id", "cells").toDF("query_id", "cells"), "query_id")
-        .join(items.select("order_id", "label_lat", "label_lon").toDF("item_id", "pred_lat", "pred_lon"), "item_id")
-    )
+    ends = items.select("order_id", "label_lat", "label_lon").toDF("item_id", "pred_lat", "pred_lon")
+    found = look_up(nearest_paths(queries, items, measure, k, **limits), ends, "item_id")
+    neighbours = found.join(queries.select("order_id", "cells").toDF("query_id", "cells"), "query_id")
     return examples.where(in_split(HOLDOUT)), neighbours.withColumnRenamed("item_id", "neighbour_order_id")

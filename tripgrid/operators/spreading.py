@@ -40,16 +40,29 @@ def expand_range(rows: DataFrame, name: str, first: Column, last: Column) -> Dat
     return spread(blocks, *blocks.columns).select(*rows.columns, F.explode(numbers).alias(name))
 
 
+def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a `table` with a bounded number of rows per key.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle and nothing
+    after the join counts on its partitioning. A table that was just grouped by the key fails that test. Joining on
+    the key's hash as well gives the join shuffles of its own, so that the split always applies.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
 def shard(rows: DataFrame, keys: Sequence[str], by: Column) -> tuple[DataFrame, DataFrame]:
     """Cut the large groups of `rows` into shards of bounded size, for a join that pairs many rows with many.
 
     Returns the rows with their `shard`, and a directory with one row of `keys`, `shard` and `n_in_group` per shard.
-    Joining the other side first to the directory and then to the rows spreads a hot key over many tasks.
+    Looking the other side up first in the directory and then in the rows spreads a hot key over many tasks.
     """
     n_shards = F.ceil(F.col("n_in_group") / SHARD_ROWS.get(rows.sparkSession))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_in_group"))
     directory = sizes.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    with_sizes = rows.join(sizes.where(n_shards > 1), list(keys), "left")
+    with_sizes = look_up(rows, sizes.where(n_shards > 1), keys, "left")
     number = F.coalesce(F.pmod(F.xxhash64(by), n_shards), F.lit(0))
     return with_sizes.withColumn("shard", number).drop("n_in_group"), directory
 

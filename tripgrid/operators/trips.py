@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import AXES, CELLS_PER_DEGREE, STUDY_GRID, Grid, cell_columns, cell_degrees, changed_cell
 from tripgrid.functions.literals import named
+from tripgrid.functions.measures import floor_div
 from tripgrid.operators.ordering import Ordered, order_rows
 from tripgrid.operators.spreading import expand_range
 from tripgrid.operators.validation import FIX_ORDER
+from tripgrid.settings import PIECE_CELLS
 
 # Trips with shorter paths are left out of model training and its baselines.
 MIN_PATH_LENGTH = 50
@@ -60,6 +62,20 @@ def number_fixes(fixes: DataFrame) -> DataFrame:
     return numbered.select("order_id", "pos", *fixes.drop("order_id").columns, "n_fixes")
 
 
+def assemble_trips(fixes: DataFrame) -> DataFrame:
+    """Each trip's raw coordinates as time-ordered arrays `lat` and `lon`, copies included.
+
+    An ordinary trip is one row with `piece` 0. One too large for a row continues in further pieces.
+    """
+    piece = floor_div(F.col("pos"), PIECE_CELLS.get(fixes.sparkSession))
+    return (
+        number_fixes(fixes)
+        .groupBy("order_id", piece.alias("piece"), "n_fixes")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", *AXES))).alias("fixes"))
+        .select("order_id", "piece", "n_fixes", "fixes.lat", "fixes.lon")
+    )
+
+
 def trip_endpoints(fixes: DataFrame) -> DataFrame:
     """Each trip's first and last fix. Only one row per trip and task is shuffled."""
     fix = F.struct(*FIX_ORDER)

@@ -18,6 +18,14 @@ def length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 LENGTH_DISTRIBUTION_SQL = f"{WITH_TRIPS} SELECT * FROM distribution"
 
 
+def max_trip_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of cells in the longest path; 0 without trips."""
+    return summarize_trips(read_fixes(spark, data_dir)).agg(lengths.longest_path())
+
+
+MAX_TRIP_LENGTH_SQL = f"{WITH_TRIPS} SELECT coalesce(max(path_length), 0) AS max_length FROM trips"
+
+
 def length_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips per path length, cut into five bands for charting."""
     return profiling.report_length_bands(spark, table_location(data_dir, "gps_fixes"), new_work_folder(spark, "bands"))

@@ -20,6 +20,11 @@ ORDERED_TRIP_FIXES_SQL = f"""{WITH_TRIPS}
 SELECT order_id, fix_no - 1 AS pos, ts, lat, lon, count(*) OVER (PARTITION BY order_id) AS n_fixes FROM fixes"""
 
 
+def assemble_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's raw track as two time-ordered lists of coordinates, for drawing or export."""
+    return trips.assemble_trips(read_fixes(spark, data_dir))
+
+
 def trip_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when each trip starts and ends."""
     return trips.trip_endpoints(read_fixes(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Tuning knobs, read from the Spark session. They change how work is divided, never the results."""
+"""Tuning knobs, read from the Spark session. They change how work and rows are divided, not the answers."""
 
 from dataclasses import dataclass
 

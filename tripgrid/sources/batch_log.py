@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tripgrid.functions.literals import literal_table
 from tripgrid.operators.ranks import first_rows
+from tripgrid.operators.spreading import look_up
 from tripgrid.sources.storage import finished_tables, write_table
 
 
@@ -48,7 +49,7 @@ class BatchLog:
             return literal_table(self.spark, [], self.schema).limit(0)
         rows = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder).parquet(*locations)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = look_up(rows, matching.distinct(), matching.columns, "left_semi")
         if self.key and len(locations) > 1:
             rows = first_rows(rows, self.key, [F.desc("batch")])
         return rows.select(StructType.fromDDL(self.schema).names)

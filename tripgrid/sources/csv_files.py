@@ -10,11 +10,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tripgrid.functions.measures import floor_div, from_epoch_seconds
 from tripgrid.operators.validation import FIX_COLUMNS, on_earth
+from tripgrid.settings import SLICE_ROWS
 
 DELIVERY_COLUMNS = ("OrderID", "TimeStamp", "lat", "lon", "device")
 HEADER = ",".join(DELIVERY_COLUMNS)
 DELIVERY_SCHEMA = ", ".join(f"{name} string" for name in DELIVERY_COLUMNS)
-LINES_PER_PART = 1_000_000
 
 # A field is either quoted, with inner quotes doubled, or does not start with a quote and holds no comma.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
@@ -102,12 +102,12 @@ def good_fixes(checked: DataFrame, *extra: str) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select(*extra, *FIX_COLUMNS)
 
 
-def restore_deliveries(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_deliveries(archive: DataFrame, folder: str) -> None:
     """Add archived lines (`file_id`, `line_no`, `raw_line`) to `folder` as the CSV files they came in.
 
     A large delivery is written as several parts, each with a header, so that no task has to write all of it.
     """
-    lines = archive.withColumn("part", floor_div(F.col("line_no"), lines_per_part))
+    lines = archive.withColumn("part", floor_div(F.col("line_no"), SLICE_ROWS.get(archive.sparkSession)))
     part_starts = lines.groupBy("file_id", "part").agg(F.min(F.struct("line_no", "raw_line")).alias("first"))
     is_later_part = F.col("part") > F.min("part").over(Window.partitionBy("file_id"))
     headers = (

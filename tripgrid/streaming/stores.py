@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import cell_of, changed_cell
+from tripgrid.operators.spreading import look_up
 from tripgrid.operators.trips import endpoint_aggregates, trip_steps
 from tripgrid.operators.validation import FIX_COLUMNS, FIX_ORDER
 from tripgrid.sources.batch_log import BatchLog
@@ -59,7 +60,7 @@ class FixStore:
         if not batch:
             return new
         earlier = self.log.read(before=batch).where(F.col("date").isin(dates_of(new))).withColumn("hour", F.hour("ts"))
-        return new.unionByName(earlier.join(new.select(*LEG).distinct(), list(LEG), "left_semi"))
+        return new.unionByName(look_up(earlier, new.select(*LEG).distinct(), LEG, "left_semi"))
 
 
 class TripStore:
