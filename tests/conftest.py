@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
             "spark.log.level": "ERROR",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g",
-            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # The made-up town has trips in the hour that this zone skips; no result may notice.

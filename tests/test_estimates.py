@@ -11,6 +11,7 @@ from tripgrid.operators.prefixes import heavy_prefixes
 from tripgrid.operators.sectors import roll_up_sketches
 from tripgrid.operators.trips import long_trips, trip_prefixes
 from tripgrid.plans import prefixes, profiles
+from tripgrid.sources.storage import read_stored
 from tripgrid.sources.tables import read_fixes
 
 
@@ -29,7 +30,8 @@ def test_length_quantiles(spark, town, town_trips):
 
 
 def test_heavy_prefixes(spark, town, town_trips):
-    counts = Counter(",".join(f"{lat}:{lon}" for lat, lon in trip.path[:3]) for trip in town_trips if len(trip.path) >= 3)
+    beginnings = [trip.path[:3] for trip in town_trips if len(trip.path) >= 3]
+    counts = Counter(",".join(f"{lat}:{lon}" for lat, lon in cells) for cells in beginnings)
     assert_rows(prefixes.approx_heavy_prefixes(spark, town), counts.items())
     heavy = [item for item in counts.items() if item[1] >= 0.025 * counts.total()]
     assert 0 < len(heavy) < len(counts)
@@ -43,7 +45,7 @@ def test_sector_sketches_roll_up_to_any_period(spark, town, town_trips, tmp_path
             for period in (str(fix[0].date()), "all", str(fix[0].year)):
                 seen[naive.sector(naive.cell(fix)), period].append(trip.id)
     estimates = sketch_sectors(spark, f"{town}/gps_fixes.parquet", str(tmp_path))
-    yearly = roll_up_sketches(spark.read.parquet(f"{tmp_path}/sector_sketches"), F.year("date").cast("string"))
+    yearly = roll_up_sketches(read_stored(spark, str(tmp_path), "sector_sketches"), F.year("date").cast("string"))
     rows = tuples(estimates.union(yearly))
     assert sorted(row[:3] for row in rows) == sorted((*key, len(orders)) for key, orders in seen.items())
     for sector, period, _, estimate in rows:

@@ -8,6 +8,7 @@ from tests.support import assert_rows
 from tests.town import HEADER, csv_line, drive, fix, write_tables
 from tripgrid.jobs import ingest
 from tripgrid.sources.batch_log import BatchLog
+from tripgrid.sources.storage import read_stored
 from tripgrid.sources.tables import read_fixes_at
 from tripgrid.streaming.ingest import DeliveryIngest
 
@@ -72,8 +73,8 @@ def test_other_exports_are_read_by_their_column_names(spark, tmp_path):
 def test_validation_stores_every_row_in_one_of_two_tables(spark, town, town_rows, town_trips, tmp_path):
     ingest.validate_feed(spark, f"{town}/gps_fixes.parquet", str(tmp_path))
     valid = [(trip.id, *one) for trip in town_trips for one in trip.fixes]
-    assert_rows(spark.read.parquet(f"{tmp_path}/fixes"), valid)
-    verdicts = [row.verdict for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()]
+    assert_rows(read_stored(spark, str(tmp_path), "fixes"), valid)
+    verdicts = [row.verdict for row in read_stored(spark, str(tmp_path), "quarantine").collect()]
     assert len(verdicts) == len(town_rows["gps_fixes"]) - len(valid)
     assert set(verdicts) == {"no_id", "no_time", "no_position", "out_of_range"}
 

@@ -17,6 +17,7 @@ from tripgrid.jobs import modelling
 from tripgrid.models import areas, destinations, experiments, trees
 from tripgrid.models.store import load_predictors
 from tripgrid.plans import predictions
+from tripgrid.sources.storage import read_stored
 from tripgrid.sources.tables import read_fixes
 
 AXES = {"lat": 0, "lon": 1}
@@ -105,12 +106,14 @@ def test_sector_models_beat_the_best_constant(spark, large_sample, tmp_path):
     _, labels, guesses = zip(*tuples(modelling.classify_sectors(spark, source, f"{tmp_path}/classes")))
     n_correct = sum(label == guess for label, guess in zip(labels, guesses))
     assert n_correct >= 1.5 * max(Counter(labels).values())
-    assert_rows(spark.read.parquet(f"{tmp_path}/classes/metrics"), [(len(labels), n_correct, n_correct / len(labels))])
+    reported = read_stored(spark, f"{tmp_path}/classes", "metrics")
+    assert_rows(reported, [(len(labels), n_correct, n_correct / len(labels))])
 
     _, labels, guesses = zip(*tuples(modelling.regress_sectors(spark, source, f"{tmp_path}/numbers")))
     rmse, variance = rms(label - guess for label, guess in zip(labels, guesses)), float(pvariance(labels))
     assert rmse < 0.85 * variance**0.5
-    assert_rows(spark.read.parquet(f"{tmp_path}/numbers/metrics"), [(len(labels), rmse, 1 - rmse**2 / variance, variance)])
+    reported = read_stored(spark, f"{tmp_path}/numbers", "metrics")
+    assert_rows(reported, [(len(labels), rmse, 1 - rmse**2 / variance, variance)])
 
 
 def test_the_classifier_takes_a_grid_with_over_a_hundred_classes(spark):
@@ -130,7 +133,7 @@ def test_the_classifier_takes_a_grid_with_over_a_hundred_classes(spark):
 def test_the_comparison_fits_four_models_on_the_train_trips(spark, town, parts, fitted_on, tmp_path):
     train, _, holdout = parts
     modelling.compare_models(spark, f"{town}/gps_fixes.parquet", str(tmp_path), front=4)
-    rows = spark.read.parquet(f"{tmp_path}/metrics").collect()
+    rows = read_stored(spark, str(tmp_path), "metrics").collect()
     assert fitted_on == [ids(train)] * 4
     assert sorted(row[:4] for row in rows) == [(m, a, len(train), len(holdout)) for m in ("gbt", "rf") for a in AXES]
     for row in rows:
@@ -181,7 +184,7 @@ def test_no_trip_is_scored_by_a_forest_that_saw_it(spark, town, town_trips, fitt
     assert Counter(fitted_on) == {ids(trip for trip in trips if trip.lot % 5 != fold): 2 for fold in range(5)}
     rows = scored.collect()
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/metrics").select("fold", "axis", "rmse"),
+        read_stored(spark, str(tmp_path), "metrics").select("fold", "axis", "rmse"),
         [(f, a, rms(r[f"pred_{a}"] - r[f"label_{a}"] for r in rows if r.fold == f)) for f in range(5) for a in AXES],
     )
 
@@ -228,7 +231,7 @@ def test_saved_models_score_open_trips_without_refitting(spark, town, town_rows,
     assert fitted_on == [ids(naive.long_trips(town_trips))] * 4
     is_scored = [F.col(name).isNotNull() for name in ("rf_lat", "rf_lon", "gbt_lat", "gbt_lon")]
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/predictions").select("order_id", "path_length", *is_scored),
+        read_stored(spark, str(tmp_path), "predictions").select("order_id", "path_length", *is_scored),
         [(trip.id, len(trip.path), *[len(trip.path) >= 5] * 4) for trip in naive.trips(town_rows["open_fixes"])],
     )
 
@@ -259,7 +262,7 @@ def test_destination_areas(spark, town, town_trips, tmp_path):
     ]
     assert_settled(rows, 20)
     sizes = Counter(row[3:] for row in rows)
-    assert_rows(spark.read.parquet(f"{tmp_path}/centres"), [(*centre, n_trips) for centre, n_trips in sizes.items()])
+    assert_rows(read_stored(spark, str(tmp_path), "centres"), [(*centre, n_trips) for centre, n_trips in sizes.items()])
 
 
 def test_areas_with_few_points_or_an_empty_cluster(spark):

@@ -12,7 +12,7 @@ from tests.town import cells_along, fix
 from tripgrid.operators import network
 from tripgrid.operators.trips import trip_endpoints
 from tripgrid.plans import traffic
-from tripgrid.settings import BROADCAST_VALUES, TILE_CELLS
+from tripgrid.settings import BROADCAST_BYTES, TILE_CELLS
 from tripgrid.sources.tables import read_fixes
 
 
@@ -35,7 +35,7 @@ def test_flow_rank(spark, town, town_trips):
 
 
 def test_flow_rank_of_a_graph_too_large_to_broadcast(spark, town, town_trips, configure):
-    configure({BROADCAST_VALUES: 1})
+    configure({BROADCAST_BYTES: 1})
     assert_rows(network.cell_flow_rank(read_fixes(spark, town), n_iterations=3), expected_ranks(town_trips, 3))
 
 

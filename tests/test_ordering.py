@@ -11,7 +11,7 @@ from tripgrid.operators import ordering
 from tripgrid.operators.ordering import order_rows
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.spreading import broadcast_if_small, expand_range, look_up, shard
-from tripgrid.settings import BROADCAST_VALUES, SHARD_ROWS, SLICE_ROWS
+from tripgrid.settings import BROADCAST_BYTES, SHARD_ROWS, SLICE_ROWS
 
 
 @pytest.mark.parametrize("slice_rows", [1, 60, 100_000])
@@ -70,7 +70,7 @@ def test_a_hot_key_is_split_when_looked_up_in_its_own_aggregate(spark, configure
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(90_000, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id div 9) AS key", "md5(string(id)) AS v")
+    rows = spark.range(0, 90_000, 1, 4).selectExpr("if(id % 3 = 0, -1, id div 9) AS key", "md5(string(id)) AS v")
     joined = look_up(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("v"), F.max("count").alias("n"))
     assert max(row.n for row in joined.collect()) == 30_000
     assert "skew=true" in physical_plan(joined)
@@ -91,7 +91,7 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
 
 
 def test_only_tables_within_the_bound_are_broadcast(spark, configure):
-    configure({BROADCAST_VALUES: 10})
+    configure({BROADCAST_BYTES: 10})
     small, large = (physical_plan(spark.range(99).join(broadcast_if_small(spark.range(n), n), "id")) for n in (10, 11))
     assert "BroadcastHashJoin" in small
     assert "Broadcast" not in large

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from tests import naive
 from tests.support import assert_rows, fixes_of, tuples
 from tests.town import at, cells_along, drive
+from tripgrid.functions.bounds import end_costs, footprint_of, inner_costs, outline_of
 from tripgrid.jobs.trip_table import discover_templates
 from tripgrid.operators import companions
 from tripgrid.operators.medoids import PANEL_SIZE, route_clusters
-from tripgrid.operators.neighbours import nearest_paths, outline_of
+from tripgrid.operators.neighbours import nearest_paths
 from tripgrid.operators.paths import Paths
 from tripgrid.operators.similarity import most_similar_peers
 from tripgrid.operators.warping import with_inline_distances
 from tripgrid.plans import prefixes, routes
 from tripgrid.settings import PIECE_CELLS
-from tripgrid.sources.storage import materialize
+from tripgrid.sources.storage import materialize, read_stored
 
 
 def expected_peers(trips):
@@ -40,6 +41,24 @@ def inside(trips):
     return [trip for trip in trips if trip.path and all(map(naive.in_grid, trip.path))]
 
 
+def test_lower_bounds_never_exceed_the_distance_and_often_reach_it(spark):
+    rng = random.Random(5)
+
+    def path(reach):
+        return tuple((rng.randint(-reach, reach), 64 + rng.randint(-reach, reach)) for _ in range(rng.randint(1, 6)))
+
+    pairs = [(path(reach), path(reach)) for reach in (1, 3, 8, 70, 90_000) for _ in range(600)]
+    rows = [(*((*naive.axes(one).values(), len(one)) for one in pair), naive.distance(*pair)) for pair in pairs]
+    kind = "struct<lat array<int>, lon array<int>, length int>"
+    table = spark.createDataFrame(rows, f"a {kind}, b {kind}, distance bigint")
+    for side in "ab":
+        table = table.withColumns({f"outline_{side}": outline_of(side), f"print_{side}": footprint_of(side)})
+    inner = inner_costs("outline_a", "outline_b", "print_a", "print_b")
+    found = tuples(table.select(end_costs("outline_a", "outline_b", "a.length"), inner, "distance"))
+    assert all(ends + between <= distance for ends, between, distance in found)
+    assert sum(ends + between == distance and between > 0 for ends, between, distance in found) > 100
+
+
 def test_the_search_prunes_no_true_neighbour_among_erratic_paths(spark, cut_small):
     rng = random.Random(3)
     paths = {}
@@ -49,7 +68,7 @@ def test_the_search_prunes_no_true_neighbour_among_erratic_paths(spark, cut_smal
         paths[f"path-{n:03}"] = tuple(cells)
     rows = [((key, len(path), *naive.axes(path).values()),) for key, path in paths.items()]
     table = spark.createDataFrame(rows, "path struct<id string, length int, lat array<int>, lon array<int>>")
-    table = materialize(table.withColumn("outline", outline_of(F.col("path"))))
+    table = materialize(table.withColumn("outline", outline_of("path")))
     is_query = F.col("path.id") < "path-130"
     expected = [
         (query, item, distance, place)
@@ -115,7 +134,7 @@ def test_route_clusters_and_their_template_table(spark, town, town_trips, tmp_pa
         sums = summed_distances([trips[row[0]] for row in rows if row[2] == medoid])
         assert sums[medoid] <= 1.25 * min(sums.values())
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/templates"),
+        read_stored(spark, str(tmp_path), "templates"),
         [
             (number, medoid, pos, lat / 1000, lon / 1000)
             for number, medoid in enumerate(medoids, 1)
@@ -148,6 +167,11 @@ def test_a_depot_that_all_trips_leave_at_once_pairs_nobody_but_still_counts(spar
     for name, n_more in (("pooled-a", 10), ("pooled-b", 10), ("one cell short", 9)):
         rows += drive(name, depot_road + [(70, east) for east in range(n_more)])
     likely_pairs, candidates = companions._likely_pairs, []
-    monkeypatch.setattr(companions, "_likely_pairs", lambda *args: candidates.append(likely_pairs(*args)) or candidates[0])
+
+    def record(*arguments):
+        candidates.append(likely_pairs(*arguments))
+        return candidates[-1]
+
+    monkeypatch.setattr(companions, "_likely_pairs", record)
     assert_rows(companions.co_travelling_trips(fixes_of(spark, rows)), [("pooled-a", "pooled-b", 20, at(6), at(120))])
     assert candidates[0].count() == 1

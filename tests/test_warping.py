@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 from statistics import fmean
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from tripgrid.operators import templates
 from tripgrid.operators.paths import Paths
 from tripgrid.operators.refinement import refine_templates
 from tripgrid.plans import routes
-from tripgrid.settings import BROADCAST_VALUES, PIECE_CELLS, RELAY_PIECES
+from tripgrid.settings import BROADCAST_BYTES, PIECE_CELLS, RELAY_PIECES
 
 SEQUENCES = st.lists(st.integers(0, 3), min_size=1, max_size=14) | st.lists(
     st.integers(-180_000, 180_000), min_size=1, max_size=40
@@ -34,17 +35,14 @@ def positions(matches):
 
 def paths_of(spark, rows, key="order_id"):
     fixes = fixes_of(spark, [(str(row[0]), *row[1:]) for row in rows])
-    keyed = fixes.selectExpr(f"cast(order_id AS {'string' if key == 'order_id' else 'bigint'}) AS {key}", "ts", "lat", "lon")
-    return Paths.from_fixes(keyed, key)
+    keyed = fixes.withColumnRenamed("order_id", key)
+    return Paths.from_fixes(keyed if key == "order_id" else keyed.withColumn(key, keyed[key].cast("bigint")), key)
 
 
 def expected_distances(trips, drives):
-    return [
-        (trip.id, route.id)
-        + tuple(naive.cost(x, y) if x and y else None for x, y in zip(*(naive.axes(t.path).values() for t in (trip, route))))
-        for trip in trips
-        for route in drives
-    ]
+    for trip, route in product(trips, drives):
+        per_axis = zip(naive.axes(trip.path).values(), naive.axes(route.path).values())
+        yield trip.id, route.id, *(naive.cost(x, y) if x and y else None for x, y in per_axis)
 
 
 def expected_matches(trips, drives):
@@ -104,7 +102,7 @@ def test_distances_to_all_templates(spark, town, town_trips, drives, cut_small):
 
 
 def test_nearest_templates_when_they_are_too_large_to_broadcast(spark, town, town_trips, drives, configure):
-    configure({BROADCAST_VALUES: 1})
+    configure({BROADCAST_BYTES: 1})
     expected = []
     for trip in town_trips:
         ranked = sorted((naive.distance(trip.path, one.path), one.id) for one in drives if one.path and trip.path)
@@ -146,10 +144,10 @@ def test_trips_in_pieces_by_relay_and_by_crossing_tables(spark, configure):
     configure({PIECE_CELLS: 8, RELAY_PIECES: 2})
     rng = random.Random(1)
     trip_rows, template_rows = wandering(rng, {"whole": 6, "relayed": 16, "crossed": 41}), wandering(rng, {1: 8, 2: 3})
-    trips, routes_ = paths_of(spark, trip_rows), paths_of(spark, template_rows, "template_id")
+    trips, short_routes = paths_of(spark, trip_rows), paths_of(spark, template_rows, "template_id")
     plain = naive.trips(trip_rows), naive.trips(template_rows)
-    matches = templates.closest_alignments(trips, routes_).select("order_id", "axis", "template_id", *warping.MATCH_FIELDS)
-    assert_rows(matches, expected_matches(*plain))
+    matches = templates.closest_alignments(trips, short_routes)
+    assert_rows(matches.select("order_id", "axis", "template_id", *warping.MATCH_FIELDS), expected_matches(*plain))
 
 
 def test_trips_and_templates_both_in_pieces(spark, configure):

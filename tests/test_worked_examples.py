@@ -16,7 +16,13 @@ from tripgrid.operators.metrics import classification_metrics, regression_metric
 from tripgrid.settings import PIECE_CELLS
 
 TRACKS = {
-    "revisit": [(34.2005, 108.9105), (34.2007, 108.9108), (34.2015, 108.9105), (34.2015, 108.9115), (34.2005, 108.9105)],
+    "revisit": [
+        (34.2005, 108.9105),
+        (34.2007, 108.9108),
+        (34.2015, 108.9105),
+        (34.2015, 108.9115),
+        (34.2005, 108.9105),
+    ],
     "one fix": [(34.2505, 108.9505)],
     "parked": [(34.2101, 108.9201), (34.2109, 108.9209)],
     "east edge": [(34.2005, 109.0005), (34.2015, 108.9105), (34.1995, 108.9105)],
@@ -123,10 +129,8 @@ def test_without_trips_there_is_one_length_in_the_first_bin(fixes):
 
 def test_band_and_minimum_length_boundaries(spark):
     rows = spark.createDataFrame([(n, 1) for n in (29, 30, 49, 50, 119, 120, 150)], ["path_length", "n_trips"])
-    assert_rows(
-        lengths.length_bands(rows).drop("n_trips"),
-        [(29, 0, 29, 1), (30, 1, 0, 3), (49, 1, 19, 3), (50, 1, 20, 3), (119, 3, 29, 1), (120, 4, 0, 2), (150, 4, 30, 2)],
-    )
+    _, _, bands, offsets, totals = zip(*sorted(tuples(lengths.length_bands(rows))))
+    assert (bands, offsets, totals) == ((0, 1, 1, 1, 3, 4, 4), (29, 0, 19, 20, 29, 0, 30), (1, 3, 3, 3, 1, 2, 2))
     assert_rows(trips.long_trips(rows).select("path_length"), [(50,), (119,), (120,), (150,)])
 
 

@@ -71,8 +71,8 @@ def csv_line(row, device="unit-1"):
 
 
 def _noisy_route(rng, corners):
-    cells = []
-    for north, east in cells_along([(north + rng.randint(-1, 1), east + rng.randint(-1, 1)) for north, east in corners]):
+    cells, shifted = [], [(north + rng.randint(-1, 1), east + rng.randint(-1, 1)) for north, east in corners]
+    for north, east in cells_along(shifted):
         cells += [(north, east)] * rng.choices([0, 1, 2, 25], [30, 900, 68, 2])[0]
         if rng.random() < 0.02:
             cells += [(north + rng.choice([1, -1, 12]), east), (north, east)]
@@ -96,7 +96,8 @@ def _unclosed_order(rng):
 def _odd_trips():
     around_zero = [(-0.0005, -0.0005), (0.0005, 0.0005), (-0.0015, 0.0005), (0.0, -0.0), (-0.0125, -0.0031)]
     corners = [(90.0, 180.0), (-90.0, -180.0), (32.0015, 32.0035), (34.201, 108.91), (34.2, 109.0)]
-    broken = [(None, 108.95), (34.25, None), (nan, 108.95), (34.25, inf), (999.0, 108.95), (108.95, 34.25), (nan, 999.0)]
+    broken = [(None, 108.95), (34.25, None), (nan, 108.95), (34.25, inf)]
+    broken += [(999.0, 108.95), (108.95, 34.25), (nan, 999.0)]
     return [
         *(("zero", at(step), *place, at(step)) for step, place in enumerate(around_zero)),
         *(("globe", at(step), *place, at(step)) for step, place in enumerate(corners)),
@@ -115,7 +116,8 @@ def _odd_trips():
 
 
 def _deliveries(rng, feed):
-    fresh = [row for n in range(12) for row in drive(f"csv-{n}", _noisy_route(rng, ROUTES[n % 5])[: 5 * n + 1], 500 * n)]
+    tracks = [_noisy_route(rng, ROUTES[n % 5])[: 5 * n + 1] for n in range(12)]
+    fresh = [row for n, cells in enumerate(tracks) for row in drive(f"csv-{n}", cells, 500 * n)]
     late = [fix("unclosed", 7000 + step, 60, step) for step in range(5)]
     lines = [csv_line(row) for row in fresh + fresh[:9] + late + [row for row in feed if row[0] == "parked"]]
     lines += [
@@ -130,7 +132,8 @@ def _deliveries(rng, feed):
     ]
     rng.shuffle(lines)
     files = {7: [HEADER, *lines[::4]], 8: [HEADER, *lines[1::4]], 5_000_000_000: [HEADER, *lines[2::4]]}
-    files |= {-1: ["looks-good,1,34.25,108.95,but is the header", *lines[3::4]], 9: [HEADER], 10: ["", csv_line(late[0])]}
+    files |= {-1: ["looks-good,1,34.25,108.95,but is the header", *lines[3::4]]}
+    files |= {9: [HEADER], 10: ["", csv_line(late[0])]}
     return [(file_id, number, line) for file_id, text in files.items() for number, line in enumerate(text, 1)]
 
 

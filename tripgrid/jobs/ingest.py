@@ -44,9 +44,8 @@ def _merge(store: TripStore, fixes: DataFrame) -> DataFrame:
     number. A merge that brings nothing new writes nothing.
     """
     batch = max(store.trips.batches(), default=-1) + 1
-    unseen = store.fixes.unseen(fixes, batch)
-    if not batch or not (unseen := materialize(unseen)).isEmpty():
-        store.add(unseen, batch)
+    if not batch or not store.knows_all(fixes, batch):
+        store.add(fixes, batch)
     before = store.trips.read(before=batch).select("order_id", F.col("n_fixes").alias("n_before"))
     n_added = F.col("n_fixes") - F.coalesce("n_before", F.lit(0))
     outcome = F.when(F.col("n_before").isNull(), "inserted").when(n_added == 0, "unchanged").otherwise("updated")

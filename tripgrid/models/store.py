@@ -1,6 +1,7 @@
 """Saving predictors with their recipes, so that another job can score with them."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Row, SparkSession
@@ -8,21 +9,28 @@ from pyspark.sql import Row, SparkSession
 from tripgrid.functions.literals import literal_table
 from tripgrid.models.trees import BOOSTING, FOREST, Predictor, Recipe
 from tripgrid.operators.spreading import concurrently
-from tripgrid.sources.storage import finished_tables, write_table
+from tripgrid.sources.storage import finished_tables, next_version, read_stored, write_table
 
 _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = (
     "recipe struct<model string, axis string, front int, depth int, n_trees int, min_leaf_size int>,"
-    " n_train bigint, mean_label double"
+    " location string, n_train bigint, mean_label double"
 )
 _MODEL_TYPES = {FOREST: RandomForestRegressionModel, BOOSTING: GBTRegressionModel}
 
 
 def save_predictors(spark: SparkSession, predictors: Sequence[Predictor], folder: str) -> None:
-    """Save at most one predictor per model and axis. The manifest comes last and marks the set as complete."""
-    fitted = [predictor for predictor in predictors if predictor.model is not None]
-    concurrently(spark, lambda one: one.model.write().overwrite().save(f"{folder}/{one.recipe.name}"), fitted)
-    records = [{"recipe": vars(one.recipe), "n_train": one.n_train, "mean_label": one.mean_label} for one in predictors]
+    """Make `predictors` the current set in `folder`. The manifest comes last, so a set is never seen half saved."""
+    version = next_version(spark, folder, "fitted").removeprefix(f"{folder}/")
+
+    def save(number: int) -> dict[str, object]:
+        predictor, location = predictors[number], f"{version}/{number}-{predictors[number].recipe.name}"
+        if predictor.model is not None:
+            predictor.model.save(f"{folder}/{location}")
+        described = {"n_train": predictor.n_train, "mean_label": predictor.mean_label}
+        return {"recipe": asdict(predictor.recipe), "location": location, **described}
+
+    records = concurrently(spark, save, range(len(predictors)))
     write_table(literal_table(spark, records, _MANIFEST_SCHEMA), folder, _MANIFEST)
 
 
@@ -33,7 +41,7 @@ def has_predictors(spark: SparkSession, folder: str) -> bool:
 def load_predictors(spark: SparkSession, folder: str) -> list[Predictor]:
     def load(entry: Row) -> Predictor:
         recipe = Recipe(**entry.recipe.asDict())
-        model = _MODEL_TYPES[recipe.model].load(f"{folder}/{recipe.name}") if entry.n_train else None
+        model = _MODEL_TYPES[recipe.model].load(f"{folder}/{entry.location}") if entry.n_train else None
         return Predictor(recipe, entry.n_train, entry.mean_label, model)
 
-    return concurrently(spark, load, spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}").collect())
+    return concurrently(spark, load, read_stored(spark, folder, _MANIFEST).collect())

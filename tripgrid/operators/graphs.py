@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import pack_cell, unpack_cell
 from tripgrid.functions.measures import floor_div
-from tripgrid.operators.spreading import broadcast_if_small, is_broadcastable, spread
+from tripgrid.operators.spreading import broadcast_if_small, is_broadcastable, measure_bytes, spread
 from tripgrid.settings import TILE_CELLS
 from tripgrid.sources.storage import materialize
 
@@ -27,9 +27,9 @@ def propagate(mass: DataFrame, links: DataFrame, n_steps: int, per: Sequence[str
     a time, which lets Spark split the nodes that have very many links.
     """
     links = materialize(links.select(F.col("source").alias("node"), "target", "share"))
-    n_links = links.count()
-    steps_per_job = STEPS_PER_JOB if is_broadcastable(links.sparkSession, n_links) else 1
-    links, target = broadcast_if_small(links, n_links), F.col("target").alias("node")
+    n_bytes = measure_bytes(links)
+    steps_per_job = STEPS_PER_JOB if is_broadcastable(links.sparkSession, n_bytes) else 1
+    links, target = broadcast_if_small(links, n_bytes), F.col("target").alias("node")
     inflow = F.sum(F.col("mass") * F.col("share")).alias("mass")
     for done in range(0, n_steps, steps_per_job):
         if per:
@@ -76,8 +76,8 @@ def least_costs(edges: DataFrame, starts: DataFrame) -> DataFrame:
     known = materialize(starts.select("cell", F.col("cost").cast("bigint"), F.lit(True).alias("is_news")))
     while not known.where("is_news").isEmpty():
         news = known.where("is_news").select(square("cell").alias("square"), "cell", "cost")
-        roads = by_square.join(news, "square", "left_semi")
-        reached = news.groupBy("square").cogroup(roads.groupBy("square")).applyInArrow(search, news.schema.simpleString())
+        roads = by_square.join(news, "square", "left_semi").groupBy("square")
+        reached = news.groupBy("square").cogroup(roads).applyInArrow(search, "square bigint, cell bigint, cost bigint")
         # A cell is news if it got cheaper and the search that found so did not hold the edges leaving it.
         offers = reached.select("cell", "cost", (~F.array_contains(covering("cell"), F.col("square"))).alias("is_news"))
         cheapest = known.withColumn("is_news", F.lit(False)).unionByName(offers).groupBy("cell")

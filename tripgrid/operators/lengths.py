@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import cell_of
 from tripgrid.functions.measures import floor_div
-from tripgrid.operators.spreading import broadcast_if_small, expand_range
+from tripgrid.operators.spreading import VALUE_BYTES, broadcast_if_small, expand_range
 from tripgrid.sources.storage import materialize
 
 BAND_WIDTH = 30
@@ -34,7 +34,8 @@ def fill_lengths(counts: DataFrame) -> DataFrame:
     """Extend stored `length_counts` to every length from 0 to the longest, with zeros where no trip has it."""
     longest, n_counts = counts.agg(longest_path(), F.count("*")).first()
     lengths = counts.sparkSession.range(longest + 1).toDF("path_length")
-    return lengths.join(broadcast_if_small(counts, n_counts), "path_length", "left").fillna(0, ["n_trips"])
+    known = broadcast_if_small(counts, 2 * VALUE_BYTES * n_counts)
+    return lengths.join(known, "path_length", "left").fillna(0, ["n_trips"])
 
 
 def length_distribution(trips: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def length_bands(distribution: DataFrame, width: int = BAND_WIDTH, n_bands: int
     band = F.least(floor_div(F.col("path_length"), width), F.lit(n_bands - 1)).cast("int")
     banded = distribution.withColumns({"band": band, "band_offset": F.col("path_length") - band * width})
     totals = banded.groupBy("band").agg(F.sum("n_trips").alias("band_trips"))
-    return banded.join(broadcast_if_small(totals, n_bands), "band").select(*banded.columns, "band_trips")
+    with_totals = banded.join(broadcast_if_small(totals, 2 * VALUE_BYTES * n_bands), "band")
+    return with_totals.select(*banded.columns, "band_trips")
 
 
 def histogram(rows: DataFrame, column: str = "n_trips", n_bins: int = N_BINS, name: str = "n_lengths") -> DataFrame:

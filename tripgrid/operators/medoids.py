@@ -111,8 +111,7 @@ def _measure(pairs: DataFrame, paths: Paths) -> DataFrame:
 
 def _against(trips: DataFrame, routes: DataFrame, n_routes: int, paths: Paths) -> DataFrame:
     """The distances from `trips` to at most `n_routes` of them."""
-    n_cells = n_routes * min(paths.longest, paths.inline_cells)
-    pairs = pair_with_routes(trips, routes.select(F.col("path").alias("other")), n_routes, n_cells)
+    pairs = pair_with_routes(trips, routes.select(F.col("path").alias("other")), n_routes, paths.max_bytes(n_routes))
     return with_distances(pairs, paths, paths)
 
 

@@ -4,7 +4,7 @@
    own buckets, which bounds the distance of its k-th neighbour.
 2. Every alignment matches the two first cells and the two last cells, so a neighbour must start and end within that
    bound. A grid on the first cell finds those candidates.
-3. Candidates whose outlines alone already differ by more than the bound are dropped, and the rest are measured.
+3. Candidates whose lower bound already exceeds that distance are dropped, and the rest are measured.
 
 Nothing is capped: a poor bound only costs time.
 """
@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.functions.bounds import END_FIELDS, OUTLINE_FIELDS, end_costs, footprint_of, inner_costs
 from tripgrid.functions.grid import AXES
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.spreading import look_up, shard, spread
@@ -21,25 +22,12 @@ from tripgrid.sources.storage import materialize
 
 Measure = Callable[[DataFrame], DataFrame]
 
-_ENDS = [f"{end}_{axis}" for end in ("first", "last") for axis in AXES]
-_OUTLINE = [*_ENDS, *(f"{extreme}_{axis}" for extreme in ("min", "max") for axis in AXES)]
-
 # Sides of the buckets and of the grid squares, as powers of two. The last of each spans the globe.
 _GLOBE = 21
 _BUCKET_LEVELS = (0, 1, 2, 4, 6, _GLOBE)
 _GRID_LEVELS = (0, 1, 2, 3, 4, 6, 9, _GLOBE)
 _FARTHEST_CELLS = 2**19
-
-
-def outline_of(path: Column) -> Column:
-    """The `outline` struct of a path struct that carries its cells."""
-    picks = {
-        "first": lambda cells: F.element_at(cells, 1),
-        "last": lambda cells: F.element_at(cells, -1),
-        "min": F.array_min,
-        "max": F.array_max,
-    }
-    return F.struct(*(pick(path[axis]).alias(f"{name}_{axis}") for axis in AXES for name, pick in picks.items()))
+_NO_BOUND = 2**62
 
 
 def nearest_paths(
@@ -57,43 +45,49 @@ def nearest_paths(
     `distance` between the structs `path` and `other`, which must be at least their summed warping cost.
     """
     queries = queries.select(*within, "path", "outline")
-    items = items.select(*within, F.col("path").alias("other"), "outline.*")
-    starts_near = F.greatest(*(F.abs(_gap(f"first_{axis}")) for axis in AXES)) <= max_start_gap
+    ends = F.struct(*(f"outline.{name}" for name in END_FIELDS))
+    items = items.select(*within, "path", "outline", ends).toDF(*within, "other", "other_outline", "other_ends")
+    start_gaps = (F.abs(F.col(f"outline.first_{axis}") - F.col(f"other_ends.first_{axis}")) for axis in AXES)
+    starts_near = F.greatest(*start_gaps) <= max_start_gap
 
     def nearest(pairs: DataFrame) -> DataFrame:
         measured = measure(pairs).select("path.id", "other.id", "distance").toDF("query_id", "item_id", "distance")
         return first_rows(measured, ["query_id"], ["distance", "item_id"], k)
 
-    kth_seeds = nearest(_bucket_mates(queries, items, within, k, starts_near)).where(F.col("place") == k)
-    bounds = kth_seeds.select("query_id", F.col("distance").alias("bound"), F.col("item_id").alias("bound_id"))
-    bounded = queries.join(bounds, F.col("path.id") == F.col("query_id"), "left")
-    bounded = materialize(bounded.withColumn("bound", F.coalesce("bound", F.lit(2**62))))
-
-    leaf = [*within, *_ENDS]
-    sharded, leaves = shard(items, leaf, F.col("other.id"))
-    lower_bound, bound = _end_costs() + _extreme_costs(), F.col("bound")
+    kth_mates = nearest(_bucket_mates(queries, items, within, k, starts_near)).where(F.col("place") == k)
+    bounds = kth_mates.select("query_id", F.col("distance").alias("bound"), F.col("item_id").alias("bound_id"))
+    bounded = queries.join(bounds, F.col("path.id") == F.col("query_id"), "left").drop("query_id")
+    bounded = materialize(
+        bounded.withColumns({"bound": F.coalesce("bound", F.lit(_NO_BOUND)), "footprint": footprint_of("path")})
+    )
+
+    leaf = [*within, "other_ends"]
+    sharded, leaves = shard(items.withColumn("other_footprint", footprint_of("other")), leaf, F.col("other.id"))
+    slack = F.col("bound") - end_costs("outline", "other_ends", "path.length")
+    probed = _probe_grid(bounded, leaves, within, max_start_gap).withColumn("slack", slack)
+    in_reach = look_up(probed.where(starts_near & (F.col("slack") >= 0)), sharded, [*leaf, "shard"])
     wins_tie = F.coalesce(F.col("other.id") <= F.col("bound_id"), F.lit(True))
-    in_reach = _probe_grid(bounded, leaves, within, max_start_gap).where(starts_near & (_end_costs() <= bound))
-    candidates = look_up(in_reach, sharded, [*leaf, "shard"]).where(lower_bound < bound + wins_tie.cast("int"))
+    at_least = inner_costs("outline", "other_outline", "footprint", "other_footprint")
+    candidates = in_reach.where(at_least < F.col("slack") + wins_tie.cast("int"))
     return nearest(spread(candidates.select("path", "other"), "path.id", "other.id"))
 
 
-def _square(cell: Column, level: Column) -> Column:
-    """The square of side 2^level that holds a cell. The offset keeps the globe in one square of the top level."""
-    return F.call_function("shiftright", cell + 2 ** (_GLOBE - 1), level)
+def _square(cell: str) -> Column:
+    """The square of side 2^`level` that holds a cell. The offset keeps the globe in one square of the top level."""
+    return F.expr(f"shiftright({cell} + {2 ** (_GLOBE - 1)}, level)")
 
 
 def _bucket_mates(queries: DataFrame, items: DataFrame, within: Sequence[str], k: int, allowed: Column) -> DataFrame:
     """Each query beside the `k` lowest ids of each of its buckets."""
 
-    def bucketed(rows: DataFrame, prefix: str) -> DataFrame:
+    def bucketed(rows: DataFrame, outline: str) -> DataFrame:
         levels = rows.withColumn("level", F.explode(F.lit(list(_BUCKET_LEVELS))))
-        squares = (_square(F.col(prefix + name), F.col("level")) for name in _OUTLINE)
+        squares = (_square(f"{outline}.{name}") for name in OUTLINE_FIELDS)
         return levels.withColumn("bucket", F.xxhash64("level", *squares)).drop("level")
 
     bucket = [*within, "bucket"]
-    members = first_rows(bucketed(items, ""), bucket, ["other.id"], k)
-    pairs = look_up(bucketed(queries, "outline."), members, bucket).where(allowed)
+    members = first_rows(bucketed(items, "other_outline"), bucket, ["other.id"], k)
+    pairs = look_up(bucketed(queries, "outline"), members, bucket).where(allowed)
     keyed = pairs.select("path", "other", F.col("path.id").alias("query_id"), F.col("other.id").alias("item_id"))
     return spread(keyed, "query_id").dropDuplicates(["query_id", "item_id"]).select("path", "other")
 
@@ -101,45 +95,11 @@ def _bucket_mates(queries: DataFrame, items: DataFrame, within: Sequence[str], k
 def _probe_grid(queries: DataFrame, leaves: DataFrame, within: Sequence[str], max_start_gap: int) -> DataFrame:
     """Each query beside the leaves that start in the up to four grid squares that cover its search radius."""
     radius = F.least(F.floor(F.sqrt("bound")), F.lit(max_start_gap)).cast("int")
-    level = F.coalesce(*(F.when(2 * F.col("radius") <= 2**level, level) for level in _GRID_LEVELS))
+    level = F.coalesce(*(F.expr(f"if(2 * radius <= {2**level}, {level}, NULL)") for level in _GRID_LEVELS))
     probes = queries.withColumn("radius", radius).withColumn("level", level)
     indexed = leaves.withColumn("level", F.explode(F.lit(list(_GRID_LEVELS))))
     for axis in AXES:
-        start = F.col(f"outline.first_{axis}")
-        low, high = (_square(start + sign * F.col("radius"), F.col("level")) for sign in (-1, 1))
+        low, high = (_square(f"outline.first_{axis} {sign} radius") for sign in "-+")
         probes = probes.withColumn(f"{axis}_square", F.explode(F.sequence(low, high)))
-        indexed = indexed.withColumn(f"{axis}_square", _square(F.col(f"first_{axis}"), F.col("level")))
+        indexed = indexed.withColumn(f"{axis}_square", _square(f"other_ends.first_{axis}"))
     return look_up(probes, indexed, [*within, "level", "lat_square", "lon_square"])
-
-
-def _gap(name: str) -> Column:
-    """The query's outline value minus the item's."""
-    return F.col(f"outline.{name}").cast("bigint") - F.col(name)
-
-
-def _squared(value: Column) -> Column:
-    return value * value
-
-
-def _end_costs() -> Column:
-    """What matching the first cells and the last cells costs. In a one-cell path these may be the same match."""
-    first, last = (_squared(_gap(f"{end}_lat")) + _squared(_gap(f"{end}_lon")) for end in ("first", "last"))
-    return first + F.when(F.col("path.length") > 1, last).otherwise(0)
-
-
-def _extreme_costs() -> Column:
-    """What it costs at least, beyond the ends, to match a path's extreme cells where they overshoot the other's."""
-    total = F.lit(0)
-    for axis in AXES:
-        overshoots = []
-        for extreme, sign in ((f"max_{axis}", 1), (f"min_{axis}", -1)):
-            query_is_inner, item_is_inner = (
-                ~F.col(side + extreme).isin(F.col(f"{side}first_{axis}"), F.col(f"{side}last_{axis}"))
-                for side in ("outline.", "")
-            )
-            is_inner = F.when(sign * _gap(extreme) > 0, query_is_inner).otherwise(item_is_inner)
-            overshoots.append(F.when(is_inner, _squared(_gap(extreme))).otherwise(0))
-        # One match can serve both extremes, by pairing the highest cell of one path with the lowest of the other.
-        span = F.greatest(f"outline.max_{axis}", f"max_{axis}") - F.least(f"outline.min_{axis}", f"min_{axis}")
-        total = total + F.least(overshoots[0] + overshoots[1], _squared(span.cast("bigint")))
-    return total

@@ -66,7 +66,7 @@ def _buckets(sets: DataFrame, min_length: int, n_bands: int) -> DataFrame:
 def _best_partners(candidates: DataFrame, sets: DataFrame, min_overlap: float) -> DataFrame:
     sizes = F.col("n_cells"), F.col("partner_cells")
     possible = candidates.where(F.least(*sizes) / F.greatest(*sizes) >= min_overlap)
-    pairs = possible.where(F.col("order_id") != F.col("partner_order_id")).select("order_id", "partner_order_id", *sizes)
+    pairs = possible.where("order_id != partner_order_id").select("order_id", "partner_order_id", *sizes)
     squares = sets.select("order_id", "square", "cells")
     shared = F.sum(F.size(F.array_intersect("cells", "other_cells")))
     with_own = look_up(spread(pairs.distinct(), "order_id", "partner_order_id"), squares, "order_id")

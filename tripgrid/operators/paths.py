@@ -14,6 +14,8 @@ from tripgrid.sources.storage import materialize
 # Paths up to this length travel inside the rows that pair them up. Longer ones are referred to by id.
 MAX_INLINE_CELLS = 4096
 
+_BYTES_PER_PATH, _BYTES_PER_CELL = 256, 9
+
 
 def path_pieces(fixes: DataFrame, key: str = "order_id") -> DataFrame:
     """Each path in pieces of bounded size: `piece` from 0, the cell arrays `lat` and `lon`, and `path_length`.
@@ -50,13 +52,18 @@ class Paths:
 
     @classmethod
     def from_fixes(cls, fixes: DataFrame, key: str = "order_id") -> "Paths":
-        return cls.from_pieces(path_pieces(fixes, key), key)
-
-    @classmethod
-    def from_pieces(cls, pieces: DataFrame, key: str) -> "Paths":
-        stored = materialize(pieces)
+        stored = materialize(path_pieces(fixes, key))
         sizes = stored.agg(F.count_if(F.col("piece") == 0), F.sum(F.size("lat")), F.max("path_length")).first()
-        return cls(stored, key, PIECE_CELLS.get(pieces.sparkSession), *(size or 0 for size in sizes))
+        return cls(stored, key, PIECE_CELLS.get(fixes.sparkSession), *(size or 0 for size in sizes))
+
+    @property
+    def n_bytes(self) -> int:
+        """An upper bound on the size of `trips`, apart from the text of its keys."""
+        return _BYTES_PER_PATH * self.n_paths + _BYTES_PER_CELL * self.n_cells
+
+    def max_bytes(self, n_paths: int) -> int:
+        """The same bound for any `n_paths` of its rows."""
+        return n_paths * (_BYTES_PER_PATH + _BYTES_PER_CELL * min(self.longest, self.inline_cells))
 
     @property
     def inline_cells(self) -> int:

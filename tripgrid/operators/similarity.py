@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.functions.bounds import outline_of
 from tripgrid.functions.grid import AXES, ZONES_PER_DEGREE, cell_index, cell_of
 from tripgrid.functions.splits import HOLDOUT, TRAIN, in_split, split_of_trip
 from tripgrid.operators.features import labels
-from tripgrid.operators.neighbours import Measure, nearest_paths, outline_of
+from tripgrid.operators.neighbours import Measure, nearest_paths
 from tripgrid.operators.paths import Paths
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.spreading import look_up
@@ -92,7 +93,7 @@ def _train_neighbours(trips: DataFrame, measure: Measure, k: int, **limits: int)
     path = F.struct(F.col("order_id").alias("id"), F.size("cells.lat").alias("length"), "cells.lat", "cells.lon")
     examples = materialize(trips.select("order_id", split_of_trip().alias("split"), cells.alias("cells"), *labels()))
     distinct = first_rows(examples, ["split", "cells"], ["order_id"], k).withColumn("path", path)
-    distinct = materialize(distinct.withColumn("outline", outline_of(F.col("path"))))
+    distinct = materialize(distinct.withColumn("outline", outline_of("path")))
     queries, items = distinct.where(in_split(HOLDOUT) & (F.col("place") == 1)), distinct.where(in_split(TRAIN))
     ends = items.select("order_id", "label_lat", "label_lon").toDF("item_id", "pred_lat", "pred_lon")
     found = look_up(nearest_paths(queries, items, measure, k, **limits), ends, "item_id")

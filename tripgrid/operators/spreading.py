@@ -8,19 +8,47 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
-from tripgrid.settings import BROADCAST_VALUES, CONCURRENT_JOBS, SHARD_ROWS, SLICE_ROWS
+from tripgrid.settings import BROADCAST_BYTES, CONCURRENT_JOBS, SHARD_ROWS, SLICE_ROWS
+from tripgrid.sources.storage import materialize
+
+# What one fixed-width value takes in a Spark row.
+VALUE_BYTES = 8
 
 Task, Result = TypeVar("Task"), TypeVar("Result")
 
 
-def broadcast_if_small(rows: DataFrame, n_values: int) -> DataFrame:
-    """Mark `rows` for broadcast if their counted size allows it; otherwise have the join shuffle them."""
-    return F.broadcast(rows) if is_broadcastable(rows.sparkSession, n_values) else rows.hint("merge")
+def is_broadcastable(spark: SparkSession, n_bytes: int) -> bool:
+    return n_bytes <= BROADCAST_BYTES.get(spark)
+
+
+def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark `rows` for broadcast if their known size allows it; otherwise have the join shuffle them."""
+    return F.broadcast(rows) if is_broadcastable(rows.sparkSession, n_bytes) else rows.hint("merge")
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    """The size of a stored table of numbers, times, text and structs of those."""
+
+    def size(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            sizes = (size(value[field.name], field.dataType) for field in kind)
+            return sum(sizes, F.lit(VALUE_BYTES * (len(kind) + 1)))
+        return F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(kind, StringType | BinaryType) else F.lit(0)
+
+    return rows.agg(F.sum(size(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize and measure a table that is usually small, so that joins with it need not shuffle the other side."""
+    stored = materialize(rows)
+    return broadcast_if_small(stored, measure_bytes(stored))
 
 
-def is_broadcastable(spark: SparkSession, n_values: int) -> bool:
-    return n_values <= BROADCAST_VALUES.get(spark)
+def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct values of `keys` as a `lookup_table`."""
+    return lookup_table(rows.select(*keys).distinct())
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -60,9 +88,9 @@ def shard(rows: DataFrame, keys: Sequence[str], by: Column) -> tuple[DataFrame,
     Looking the other side up first in the directory and then in the rows spreads a hot key over many tasks.
     """
     n_shards = F.ceil(F.col("n_in_group") / SHARD_ROWS.get(rows.sparkSession))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_in_group"))
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("n_in_group")))
     directory = sizes.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    with_sizes = look_up(rows, sizes.where(n_shards > 1), keys, "left")
+    with_sizes = look_up(rows, lookup_table(sizes.where(n_shards > 1)), keys, "left")
     number = F.coalesce(F.pmod(F.xxhash64(by), n_shards), F.lit(0))
     return with_sizes.withColumn("shard", number).drop("n_in_group"), directory
 

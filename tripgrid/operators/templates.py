@@ -8,9 +8,10 @@ from tripgrid.operators.paths import Paths
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.spreading import broadcast_if_small, spread
 from tripgrid.operators.warping import align, with_best_beginning, with_distances
+from tripgrid.sources.storage import materialize
 
 
-def pair_with_routes(trips: DataFrame, routes: DataFrame, n_routes: int, n_route_cells: int) -> DataFrame:
+def pair_with_routes(trips: DataFrame, routes: DataFrame, n_routes: int, n_bytes: int) -> DataFrame:
     """Put each of the counted `routes` (path struct `other`) beside each of `trips` (path struct `path`).
 
     Routes are hashed to slots and every trip visits every slot, so the join has a key to shuffle by when the routes
@@ -19,7 +20,7 @@ def pair_with_routes(trips: DataFrame, routes: DataFrame, n_routes: int, n_route
     n_slots = max(n_routes, 1)
     slotted = routes.withColumn("_slot", F.pmod(F.hash("other.id"), F.lit(n_slots)))
     visitors = spread(trips, "path.id").withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(n_slots - 1))))
-    return visitors.join(broadcast_if_small(slotted, n_routes + 2 * n_route_cells), "_slot").drop("_slot")
+    return visitors.join(broadcast_if_small(slotted, n_bytes), "_slot").drop("_slot")
 
 
 def template_distances(trips: Paths, templates: Paths) -> DataFrame:
@@ -45,7 +46,7 @@ def nearest_templates(trips: Paths, templates: Paths) -> DataFrame:
 
 def align_to(choices: DataFrame, trips: Paths, templates: Paths) -> DataFrame:
     """The matched cells for each row of `order_id`, `axis` and `template_id`."""
-    routes = broadcast_if_small(_as_routes(templates.trips), templates.n_paths + 2 * templates.n_cells)
+    routes = broadcast_if_small(_as_routes(templates.trips), templates.n_bytes)
     with_paths = choices.join(trips.trips.select("order_id", "path"), "order_id")
     return align(spread(with_paths.join(routes, "template_id"), "order_id", "axis"), trips, templates)
 
@@ -57,7 +58,7 @@ def closest_alignments(trips: Paths, templates: Paths) -> DataFrame:
         for axis in AXES
     ]
     choices = _measured(trips, templates).groupBy("order_id").agg(F.inline(F.array(*closest)))
-    return align_to(choices.select("order_id", "axis", "template_id"), trips, templates)
+    return align_to(materialize(choices.select("order_id", "axis", "template_id")), trips, templates)
 
 
 def warp_onto_templates(matches: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def _as_routes(template_rows: DataFrame, *columns: str) -> DataFrame:
 
 def _with_templates(trip_rows: DataFrame, template_rows: DataFrame, templates: Paths, *columns: str) -> DataFrame:
     routes = _as_routes(template_rows, *columns)
-    return pair_with_routes(trip_rows.select("order_id", "path"), routes, templates.n_paths, templates.n_cells)
+    return pair_with_routes(trip_rows.select("order_id", "path"), routes, templates.n_paths, templates.n_bytes)
 
 
 def _measured(trips: Paths, templates: Paths) -> DataFrame:

@@ -22,7 +22,12 @@ def with_distances(pairs: DataFrame, trips: Paths, others: Paths) -> DataFrame:
     """Add `lat_distance` and `lon_distance`, each axis warped by itself, and their sum `distance`."""
 
     def tiled(rows: DataFrame) -> DataFrame:
-        is_self = (F.col("trip_key") == F.col("template_key")) if trips is others else F.lit(False)
+        is_self = F.lit(False)
+        if trips is others:
+            # The cost is symmetric, and tiles are solved fastest with the longer path in the role of the trip.
+            is_self, keep = F.col("trip_key") == F.col("template_key"), F.col("trip_length") >= F.col("template_length")
+            swaps = zip(_IDS, _IDS[2:] + _IDS[:2])
+            rows = rows.withColumns({name: F.when(keep, F.col(name)).otherwise(F.col(other)) for name, other in swaps})
         costs = _axis_costs(rows.where(~is_self), trips, others).where(F.col("n_cells") == F.col("template_length"))
         return rows.join(costs, _IDS, "left").drop("n_cells").fillna(0, ["lat_distance", "lon_distance"])
 
@@ -81,6 +86,10 @@ def _axis_costs(rows: DataFrame, trips: Paths, others: Paths) -> DataFrame:
     return tiled_warping.prefix_costs(matrices, trips, others).groupBy(*_IDS, "n_cells").agg(*per_axis)
 
 
+def _is_inline(side: str, paths: Paths) -> Column:
+    return F.lit(paths.all_inline) | (F.col(f"{side}.length") <= paths.inline_cells)
+
+
 def _by_length(
     pairs: DataFrame,
     trips: Paths,
@@ -90,7 +99,7 @@ def _by_length(
 ) -> DataFrame:
     if trips.all_inline and others.all_inline:
         return inline(pairs)
-    is_inline = F.col("path.lat").isNotNull() & F.col("other.lat").isNotNull()
+    is_inline = _is_inline("path", trips) & _is_inline("other", others)
     ids = dict(zip(_IDS, map(F.col, ["path.id", "path.length", "other.id", "other.length"])))
     long_pairs = materialize(pairs.where(~is_inline).withColumns(ids))
     solved = inline(pairs.where(is_inline))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import ZONES_PER_DEGREE, cell_of, cell_text, changed_cell
 from tripgrid.functions.measures import floor_div
-from tripgrid.operators.spreading import look_up, spread, union_all
+from tripgrid.operators.spreading import broadcast_if_small, look_up, measure_bytes, spread, union_all
 from tripgrid.operators.trips import is_first, trip_steps
 from tripgrid.settings import SHARD_ROWS
 from tripgrid.sources.storage import materialize
@@ -44,12 +44,13 @@ def frequent_zone_sequences(
             .toDF("sequence", "weight", "pattern_text", "end")
         )
         support = extended.groupBy("pattern_text").agg(F.sum("weight").alias("n_trips"))
-        frequent = support.where(F.col("n_trips") >= min_support)
+        frequent = materialize(support.where(F.col("n_trips") >= min_support))
         found.append(frequent.select("pattern_text", F.lit(n_zones).alias("n_zones"), "n_trips"))
+        frequent = broadcast_if_small(frequent, measure_bytes(frequent))
         matches = look_up(extended, frequent, "pattern_text", "left_semi")
         if n_zones == 1:
             common_zones = frequent.select(F.col("pattern_text").alias("zone_text"))
-            next_visits = materialize(look_up(next_visits, common_zones, "zone_text", "left_semi"))
+            next_visits = look_up(next_visits, common_zones, "zone_text", "left_semi")
     return union_all(found[1:])
 
 

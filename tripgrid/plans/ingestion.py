@@ -52,7 +52,8 @@ merged AS (
 {FIXES.format(source="merged")}
 SELECT order_id, n_fixes, n_added, path_length, last_lat AS label_lat, last_lon AS label_lon,
        CASE n_added WHEN n_fixes THEN 'inserted' WHEN 0 THEN 'unchanged' ELSE 'updated' END AS outcome
-FROM trips JOIN (SELECT order_id, count(*) FILTER (is_added) AS n_added FROM fixes GROUP BY order_id) USING (order_id)"""
+FROM trips
+JOIN (SELECT order_id, count(*) FILTER (is_added) AS n_added FROM fixes GROUP BY order_id) USING (order_id)"""
 
 
 def validate_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

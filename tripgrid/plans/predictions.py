@@ -77,7 +77,8 @@ def score_open_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the four destination models, then load them and score the trips still under way."""
     history, models = _locations(spark, data_dir, "models")
     modelling.train_models(spark, history, models)
-    return modelling.score_trips(spark, table_location(data_dir, "open_fixes"), new_work_folder(spark, "scores"), models)
+    under_way = table_location(data_dir, "open_fixes")
+    return modelling.score_trips(spark, under_way, new_work_folder(spark, "scores"), models)
 
 
 def remaining_time_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,10 @@ FROM picks JOIN path USING (order_id, pos)"""
 
 def split_model_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one labelled example per long trip, split 70/20/10, and read its feature vectors back as columns."""
-    stored = modelling.prepare_examples(spark, table_location(data_dir, "gps_fixes"), new_work_folder(spark, "examples"))
-    features = [
-        vector_to_array(F.col(f"{axis}_features"))[i].alias(f"{axis}_{i}") for axis in AXES for i in range(DEFAULT_FRONT)
-    ]
+    folder = new_work_folder(spark, "examples")
+    stored = modelling.prepare_examples(spark, table_location(data_dir, "gps_fixes"), folder)
+    arrays = {axis: vector_to_array(F.col(f"{axis}_features")) for axis in AXES}
+    features = [arrays[axis][i].alias(f"{axis}_{i}") for axis in AXES for i in range(DEFAULT_FRONT)]
     return stored.select("order_id", "split", "path_length", *features, "label_lat", "label_lon")
 
 

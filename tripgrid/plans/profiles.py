@@ -59,7 +59,8 @@ def grid_resolution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WITH_GRID_STEPS = f"""{WITH_TRIPS},
 on_grids AS (
-    SELECT grid_id, order_id, fix_no, ts, is_last, trunc(lat * cells_per_degree) AS y, trunc(lon * cells_per_degree) AS x,
+    SELECT grid_id, order_id, fix_no, ts, is_last,
+           trunc(lat * cells_per_degree) AS y, trunc(lon * cells_per_degree) AS x,
            y BETWEEN lat_min AND lat_max AND x BETWEEN lon_min AND lon_max AS inside,
            (y - lat_min) * (lon_max - lon_min) + x - lon_min AS grid_sector
     FROM steps, grid_specs),

@@ -88,7 +88,8 @@ def stream_zone_load(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_ZONE_LOAD_SQL = f"""{WITH_TRIPS}
 SELECT time_bucket(INTERVAL 5 MINUTE, ts) - to_minutes(age) AS window_start, lat_zone, lon_zone,
        count(DISTINCT (order_id, ts, lat, lon)) AS n_fixes, count(DISTINCT order_id) AS n_trips
-FROM (SELECT *, unnest([0, 5]) AS age FROM fixes WHERE abs(epoch_us(received_at) - epoch_us(ts)) <= 600e6) GROUP BY ALL"""
+FROM (SELECT *, unnest([0, 5]) AS age FROM fixes WHERE abs(epoch_us(received_at) - epoch_us(ts)) <= 600e6)
+GROUP BY ALL"""
 
 
 def stream_destination_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,8 @@ RELAY_PIECES = Setting("spark.tripgrid.relayPieces", 64)
 # Rows of one join key that one task pairs up. Larger keys are sharded.
 SHARD_ROWS = Setting("spark.tripgrid.shardRows", 256)
 
-# Rows or array elements up to which a counted table is broadcast. Larger tables are shuffled.
-BROADCAST_VALUES = Setting("spark.tripgrid.broadcastValues", 1_000_000)
+# Measured size up to which a table is broadcast. Larger tables are shuffled.
+BROADCAST_BYTES = Setting("spark.tripgrid.broadcastBytes", 32 * 2**20)
 
 # Side, in cells, of the map squares that graph searches solve in one task.
 TILE_CELLS = Setting("spark.tripgrid.tileCells", 128)

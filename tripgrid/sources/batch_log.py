@@ -16,7 +16,7 @@ from tripgrid.sources.storage import finished_tables, write_table
 class BatchLog:
     """A table with one subfolder per batch.
 
-    Readers see only finished batches, and writing a batch again replaces it. A job that builds batch n from its
+    Readers see only finished batches, and writing a batch again supersedes it. A job that builds batch n from its
     input and the batches before n can therefore be stopped anywhere and repeated without losing or doubling rows.
 
     With a `key`, a batch holds only the rows that changed and the latest row of each key counts. Every
@@ -30,8 +30,10 @@ class BatchLog:
     partition_by: tuple[str, ...] = ()
     snapshot_every: int = 32
 
-    def batches(self) -> list[int]:
-        return sorted(int(name.removeprefix("batch=")) for name in finished_tables(self.spark, self.folder))
+    def batches(self) -> dict[int, str]:
+        """The location of each finished batch, by number."""
+        finished = finished_tables(self.spark, self.folder)
+        return {int(name.removeprefix("batch=")): location for name, location in finished.items()}
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Append or upsert `rows` as the given batch, and read that batch back."""
@@ -41,15 +43,16 @@ class BatchLog:
         return write_table(rows, self.folder, f"batch={batch}", self.partition_by)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it was `before` a batch, or is now; optionally only rows whose key columns are in `matching`."""
-        batches = [batch for batch in self.batches() if before is None or batch < before]
+        """The table as it is now or was `before` a batch, optionally only the rows with a key in `matching`."""
+        batches = {batch: location for batch, location in self.batches().items() if before is None or batch < before}
         start = max(filter(self._is_snapshot, batches), default=0)
-        locations = [f"{self.folder}/batch={batch}" for batch in batches if batch >= start]
+        locations = [location for batch, location in batches.items() if batch >= start]
         if not locations:
             return literal_table(self.spark, [], self.schema).limit(0)
-        rows = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder).parquet(*locations)
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder)
+        rows = reader.parquet(*locations)
         if matching is not None:
-            rows = look_up(rows, matching.distinct(), matching.columns, "left_semi")
+            rows = look_up(rows, matching, matching.columns, "left_semi")
         if self.key and len(locations) > 1:
             rows = first_rows(rows, self.key, [F.desc("batch")])
         return rows.select(StructType.fromDDL(self.schema).names)

@@ -115,5 +115,6 @@ def restore_deliveries(archive: DataFrame, folder: str) -> None:
         .where("lacks_header")
         .select("file_id", "part", (F.col("first.line_no") - 1).alias("line_no"), F.lit(HEADER).alias("raw_line"))
     )
-    in_order = lines.unionByName(headers).repartition("file_id", "part").sortWithinPartitions("file_id", "part", "line_no")
-    in_order.drop("line_no").write.mode("append").partitionBy("file_id", "part").text(folder)
+    parts = lines.unionByName(headers).repartition("file_id", "part")
+    in_order = parts.sortWithinPartitions("file_id", "part", "line_no").drop("line_no")
+    in_order.write.mode("append").partitionBy("file_id", "part").text(folder)

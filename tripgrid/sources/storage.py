@@ -1,4 +1,8 @@
-"""Shared storage for intermediate results, so that jobs survive the loss of any executor."""
+"""Where results go: shared storage for intermediate ones, and numbered versions for those that a job keeps.
+
+Nothing here deletes or overwrites. Writing a table again adds a folder `version=<n>`, and readers take the highest
+version that was written to its end. A failed rerun therefore leaves the earlier table intact.
+"""
 
 import tempfile
 import uuid
@@ -30,15 +34,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def next_version(spark: SparkSession, folder: str, name: str) -> str:
+    """The location for a new version of `name` in `folder`."""
+    taken = [_version_number(parts[-1]) for parts in _glob(spark, f"{folder}/{name}", "version=*")]
+    return f"{folder}/{name}/version={max(taken, default=-1) + 1}"
+
+
+def finished_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The location of the current version of each table in `folder`, by name."""
+    versions = sorted((parts[-3], _version_number(parts[-2])) for parts in _glob(spark, folder, "*/version=*/_SUCCESS"))
+    return {name: f"{folder}/{name}/version={number}" for name, number in versions}
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Store `rows` as the Parquet table `name` in `folder`, replacing an earlier version, and read them back."""
-    location = f"{folder}/{name}"
-    rows.write.option("partitionOverwriteMode", "static").parquet(location, "overwrite", list(partition_by))
+    """Make `rows` the current version of the Parquet table `name` in `folder`, and read them back."""
+    location = next_version(rows.sparkSession, folder, name)
+    rows.write.parquet(location, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 
-def finished_tables(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the tables directly in `folder` whose write ran to its end."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    markers = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return sorted(marker.getPath().getParent().getName() for marker in markers or [])
+def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current version of a table that `write_table` wrote."""
+    location = finished_tables(spark, folder).get(name)
+    if location is None:
+        raise FileNotFoundError(f"{folder} holds no finished table {name}")
+    return spark.read.parquet(location)
+
+
+def _version_number(folder_name: str) -> int:
+    return int(folder_name.removeprefix("version="))
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
+    """The components of each path that matches `pattern` under `folder`, on whichever file system that is."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString().split("/") for status in found or []]

@@ -7,7 +7,7 @@ from tripgrid.operators.validation import rejected_fixes, valid_fixes
 from tripgrid.sources.csv_files import good_fixes
 from tripgrid.sources.tables import FEED_SCHEMA, FIX_SCHEMA
 from tripgrid.streaming.job import StreamJob
-from tripgrid.streaming.stores import FixStore
+from tripgrid.streaming.stores import FixStore, unseen
 
 
 class FixIngest(StreamJob):
@@ -20,7 +20,8 @@ class FixIngest(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.quarantine.write(batch, rejected_fixes(rows))
-        self.fixes.append(self.fixes.unseen(valid_fixes(rows), batch), batch)
+        fixes = valid_fixes(rows)
+        self.fixes.append(unseen(fixes, self.fixes.in_legs_of(fixes, batch)), batch)
 
     def result(self) -> DataFrame:
         return self.fixes.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripgrid.models.store import has_predictors, load_predictors, save_predictors
 from tripgrid.models.trees import FOREST, Predictor, fit_all, per_axis, predict_all, store_examples
 from tripgrid.operators.features import DEFAULT_FRONT, destination_examples, prefix_features
-from tripgrid.operators.spreading import look_up
+from tripgrid.operators.spreading import distinct_keys, look_up, lookup_table
 from tripgrid.operators.trips import long_trips, trip_prefixes
 from tripgrid.operators.validation import valid_fixes
 from tripgrid.sources.tables import FIX_SCHEMA
@@ -41,9 +41,9 @@ class DestinationScores(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         front, fixes = self.forests[0].recipe.front, valid_fixes(rows)
-        scored = self.predictions.read(before=batch, matching=fixes.select("order_id"))
+        scored = lookup_table(self.predictions.read(before=batch, matching=distinct_keys(fixes, "order_id")))
         early = look_up(fixes, scored, "order_id", "left").where(F.col("ts") <= F.coalesce("ready_ts", "ts"))
-        changed = self.early_fixes.write(batch, early).select("order_id")
+        changed = distinct_keys(self.early_fixes.write(batch, early), "order_id")
         ready = long_trips(trip_prefixes(self.early_fixes.read(before=batch + 1, matching=changed), front), front)
         examples = ready.withColumns({**prefix_features(), "ready_ts": F.element_at("prefix.ts", front)})
         self.predictions.write(batch, predict_all(self.forests, examples, "pred_{axis}"))

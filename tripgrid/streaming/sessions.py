@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import cell_of
 from tripgrid.functions.measures import seconds, time_slot
+from tripgrid.operators.spreading import distinct_keys, lookup_table
 from tripgrid.operators.validation import valid_fixes
 from tripgrid.sources.storage import materialize
 from tripgrid.streaming.job import StreamJob
-from tripgrid.streaming.stores import dates_of, with_date
+from tripgrid.streaming.stores import dates_of, with_leg
 
 _SPAN = "order_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, n_fixes bigint"
 
@@ -30,17 +31,17 @@ class TripSessions(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         visits = self.visits.write(
             batch,
-            with_date(valid_fixes(rows))
+            with_leg(valid_fixes(rows))
             .groupBy("order_id", "date", time_slot(F.col("ts"), self.gap).alias("slot"), cell_of().alias("cell"))
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_fixes")),
         )
-        known = self._current(self.sessions.read(before=batch, matching=visits.select("order_id")))
+        known = self._current(self.sessions.read(before=batch, matching=distinct_keys(visits, "order_id")))
         spans = materialize(self._merge(known, visits))
         changed = spans.where("is_new").select("order_id", "session_start", "session_end").distinct()
-        # A session that is now part of one starting earlier is overwritten by a row without an end.
+        # A session that is now part of one starting earlier is superseded by a row without an end.
         absorbed = spans.where(~F.col("is_new") & (F.col("start_ts") > F.col("session_start")))
-        upserts = self._recount(changed, batch).unionByName(absorbed.select(*self.sessions.key), allowMissingColumns=True)
-        self.sessions.write(batch, upserts)
+        endless = absorbed.select(*self.sessions.key)
+        self.sessions.write(batch, self._recount(changed, batch).unionByName(endless, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
         return self._current(self.sessions.read())
@@ -60,7 +61,8 @@ class TripSessions(StreamJob):
         return (
             spans.withColumn("follows_gap", F.col("start_ts") - reached > seconds(self.gap))
             .withColumn("session", F.count_if("follows_gap").over(along_trip))
-            .withColumns({"session_start": F.min("start_ts").over(session), "session_end": F.max("end_ts").over(session)})
+            .withColumn("session_start", F.min("start_ts").over(session))
+            .withColumn("session_end", F.max("end_ts").over(session))
         )
 
     def _recount(self, changed: DataFrame, batch: int) -> DataFrame:
@@ -70,7 +72,7 @@ class TripSessions(StreamJob):
         return (
             self.visits.read(before=batch + 1)
             .where(F.col("date").isin(dates))
-            .join(slots, ["order_id", "slot"])
+            .join(lookup_table(slots), ["order_id", "slot"])
             .groupBy("order_id", start.alias("start_ts"), end.alias("end_ts"))
             .agg(F.sum("n_fixes").alias("n_fixes"), F.count_distinct("cell").alias("n_cells"))
         )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import cell_of, changed_cell
-from tripgrid.operators.spreading import look_up
+from tripgrid.operators.spreading import distinct_keys, look_up
 from tripgrid.operators.trips import endpoint_aggregates, trip_steps
 from tripgrid.operators.validation import FIX_COLUMNS, FIX_ORDER
 from tripgrid.sources.batch_log import BatchLog
@@ -24,8 +24,17 @@ _SUMMARY = "n_fixes bigint, path_length bigint, first_ts timestamp_ntz"
 _LAST_FIX = "last_ts timestamp_ntz, last_lat double, last_lon double"
 
 
-def with_date(fixes: DataFrame) -> DataFrame:
-    return fixes.withColumn("date", F.col("ts").cast("date"))
+def with_leg(fixes: DataFrame) -> DataFrame:
+    """Add the columns `LEG`. A stored `date` is kept as it is, so that filters on it still skip partitions."""
+    dated = fixes if "date" in fixes.columns else fixes.withColumn("date", F.col("ts").cast("date"))
+    return dated.withColumn("hour", F.hour("ts"))
+
+
+def unseen(fixes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct `fixes` that are not among `stored`."""
+    # Grouping both sides together takes one shuffle, and folds any number of copies before it.
+    both = fixes.select(*FIX_COLUMNS, F.lit(True).alias("is_new")).union(stored.select(*FIX_COLUMNS, F.lit(False)))
+    return both.groupBy(*FIX_COLUMNS).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
 def dates_of(rows: DataFrame) -> list[date]:
@@ -42,25 +51,17 @@ class FixStore:
     def read(self) -> DataFrame:
         return self.log.read().select(*FIX_COLUMNS)
 
-    def unseen(self, fixes: DataFrame, batch: int) -> DataFrame:
-        """The distinct `fixes` that no earlier batch stored."""
-        distinct = fixes.select(*FIX_COLUMNS).distinct()
+    def in_legs_of(self, fixes: DataFrame, batch: int) -> DataFrame:
+        """The fixes that were stored before `batch` in the legs that `fixes` fall into."""
+        stored = with_leg(self.log.read(before=batch))
         if not batch:
-            return distinct
-        stored = self.log.read(before=batch).where(F.col("date").isin(dates_of(with_date(fixes))))
-        return distinct.join(stored, list(FIX_COLUMNS), "left_anti")
+            return stored
+        legs = distinct_keys(with_leg(fixes), *LEG)
+        return look_up(stored.where(F.col("date").isin(dates_of(legs))), legs, LEG, "left_semi")
 
     def append(self, fixes: DataFrame, batch: int) -> DataFrame:
-        """Store `fixes` and read them back."""
-        return self.log.write(batch, with_date(fixes))
-
-    def touched_legs(self, appended: DataFrame, batch: int) -> DataFrame:
-        """All stored fixes, with the columns `LEG`, of the legs that `batch` appended to."""
-        new = appended.withColumn("hour", F.hour("ts"))
-        if not batch:
-            return new
-        earlier = self.log.read(before=batch).where(F.col("date").isin(dates_of(new))).withColumn("hour", F.hour("ts"))
-        return new.unionByName(look_up(earlier, new.select(*LEG).distinct(), LEG, "left_semi"))
+        """Store `fixes` and read them back with their leg."""
+        return with_leg(self.log.write(batch, with_leg(fixes)))
 
 
 class TripStore:
@@ -68,17 +69,22 @@ class TripStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.fixes = FixStore(spark, folder)
-        leg_schema = f"order_id string, date date, hour int, {_SUMMARY}, first_lat double, first_lon double, {_LAST_FIX}"
-        self.legs = BatchLog(spark, f"{folder}/legs", leg_schema, LEG)
+        leg, first_place = "order_id string, date date, hour int", "first_lat double, first_lon double"
+        self.legs = BatchLog(spark, f"{folder}/legs", f"{leg}, {_SUMMARY}, {first_place}, {_LAST_FIX}", LEG)
         self.trips = BatchLog(spark, f"{folder}/trips", f"order_id string, {_SUMMARY}, {_LAST_FIX}", ("order_id",))
 
-    def add(self, unseen: DataFrame, batch: int) -> DataFrame:
-        """Store the result of `fixes.unseen` and upsert the trips it changes. Returns its `order_id` column."""
-        appended = self.fixes.append(unseen, batch)
-        steps = trip_steps(self.fixes.touched_legs(appended, batch), LEG).rows
+    def knows_all(self, fixes: DataFrame, batch: int) -> bool:
+        """Whether the batches before `batch` already stored every one of `fixes`."""
+        return unseen(fixes, self.fixes.in_legs_of(fixes, batch)).isEmpty()
+
+    def add(self, fixes: DataFrame, batch: int) -> DataFrame:
+        """Store the unseen ones of `fixes` and upsert the trips that they change. Returns those trips' `order_id`."""
+        earlier = self.fixes.in_legs_of(fixes, batch)
+        appended = self.fixes.append(unseen(fixes, earlier), batch)
+        steps = trip_steps(appended.unionByName(earlier), LEG).rows
         counts = F.count("*").alias("n_fixes"), F.count_if(changed_cell()).alias("path_length")
         self.legs.write(batch, steps.groupBy(*LEG).agg(*counts, *endpoint_aggregates()))
-        changed = appended.select("order_id")
+        changed = distinct_keys(appended, "order_id")
         self.trips.write(batch, _join_legs(self.legs.read(before=batch + 1, matching=changed)))
         return changed
 

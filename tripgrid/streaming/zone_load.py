@@ -53,7 +53,8 @@ class ZoneLoad(StreamJob):
         # A fix is one sighting of itself, counted in all its windows, and one sighting of its trip per window.
         length, slot, fix = self.slide * self.slides_per_window, F.col("slot"), F.struct(*FIX_ORDER)
         of_fix = F.struct(slot.alias("slot"), fix.alias("fix"))
-        of_trip = [F.struct((slot - age).alias("slot"), F.lit(None).alias("fix")) for age in range(self.slides_per_window)]
+        window_starts = (slot - age for age in range(self.slides_per_window))
+        of_trip = [F.struct(start.alias("slot"), F.lit(None).alias("fix")) for start in window_starts]
         window = F.window("at", f"{length} seconds", f"{self.slide} seconds")
         return (
             fixes.withColumn("slot", time_slot(F.col("ts"), self.slide))
