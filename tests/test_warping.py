@@ -172,6 +172,6 @@ def test_refinement_moves_a_template_onto_its_road_and_ignores_strays(spark):
     refined = refine_templates(paths_of(spark, trip_rows), recorded)
     lons = list(enumerate((108910 + east) / 1000 for east in range(1, 21)))
     assert sorted(tuples(refined)) == [
-        *((1, pos, 34.21, lon, 34.213, lon, 5, 188.0, 5, 8.0, 2, True) for pos, lon in lons),
-        *((2, pos, 34.28, lon, 34.28, lon, 0, None, 0, None, 2, True) for pos, lon in lons),
+        *((1, pos, 34.21, lon, 34.213, lon, 5, 188.0, 8.0, 2, True) for pos, lon in lons),
+        *((2, pos, 34.28, lon, 34.28, lon, 0, None, None, 2, True) for pos, lon in lons),
     ]

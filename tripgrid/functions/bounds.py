@@ -19,7 +19,7 @@ _COST_STEPS = {0: 1, 1: 3, 2: 5, 4: 16}
 
 def outline_of(path: str) -> Column:
     """The outline of a path that carries its cells."""
-    picks = {"first": "{}[0]", "last": "element_at({}, -1)", "min": "array_min({})", "max": "array_max({})"}
+    picks = {"first": "get({}, 0)", "last": "try_element_at({}, -1)", "min": "array_min({})", "max": "array_max({})"}
     fields = (f"{pick.format(f'{path}.{axis}')} AS {name}_{axis}" for axis in AXES for name, pick in picks.items())
     return F.expr(f"struct({', '.join(fields)})")
 

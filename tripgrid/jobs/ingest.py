@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.operators.features import labels
+from tripgrid.operators.spreading import concurrently
 from tripgrid.operators.validation import rejected_fixes, valid_fixes, verdicts_by_day
 from tripgrid.sources.csv_files import good_fixes, read_deliveries
 from tripgrid.sources.storage import materialize, write_table
@@ -15,9 +16,9 @@ from tripgrid.streaming.stores import TripStore
 def validate_feed(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Split a stored feed into the tables `fixes` and `quarantine`, and account for every row in `verdicts`."""
     raw = spark.read.schema(FEED_SCHEMA).parquet(source)
-    write_table(valid_fixes(raw), output, "fixes")
-    write_table(rejected_fixes(raw), output, "quarantine")
-    return write_table(verdicts_by_day(raw), output, "verdicts")
+    tables = {"fixes": valid_fixes(raw), "quarantine": rejected_fixes(raw), "verdicts": verdicts_by_day(raw)}
+    _, _, verdicts = concurrently(spark, lambda name: write_table(tables[name], output, name), tables)
+    return verdicts
 
 
 def load_deliveries(spark: SparkSession, source: str, output: str) -> DataFrame:

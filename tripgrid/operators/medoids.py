@@ -78,26 +78,17 @@ def route_clusters(
     of medoids alternate until no medoid's summed distance exceeds `tolerance` times the best found in its cluster.
     """
     trips = paths.trips.where(stays_inside(grid) & (F.col("path.length") >= min_length)).select("path")
-    medoids = _choose_seeds(trips, k, paths)
-    iterations = 0
-    while True:
-        members = _assign(trips, medoids, paths)
-        apart = F.col("distance") > 0
-        clusters = members.groupBy("medoid_order_id").agg(F.sum("distance").alias("current"))
-        current = dict(clusters.collect())
-        if len(current) < k and any(current.values()):
-            medoids = [*current, *_choose_seeds(members.where(apart).select("path"), k - len(current), paths)]
-            continue
-        if iterations == max_iterations:
-            break
-        best = near_medoids(members, ["medoid_order_id"], paths).select("medoid_order_id", "order_id", "total")
-        rivals = best.collect()
-        if all(current[medoid] <= tolerance * total for medoid, _, total in rivals):
+    members, sums = _cluster_around(trips, _choose_seeds(trips, k, paths), k, paths)
+    for _ in range(max_iterations):
+        found = near_medoids(members, ["medoid_order_id"], paths)
+        rivals = found.select("medoid_order_id", "order_id", "total").collect()
+        if all(sums[medoid] <= tolerance * total for medoid, _, total in rivals):
             break
-        medoids = [rival if total < current[medoid] else medoid for medoid, rival, total in rivals]
-        iterations += 1
-    columns = {"path.id": "order_id", "path.length": "path_length"}
-    return members.select(*(F.col(old).alias(new) for old, new in columns.items()), "medoid_order_id", "distance")
+        better = [rival if total < sums[medoid] else medoid for medoid, rival, total in rivals]
+        different = _choose_seeds(trips.where(F.col("path.id").isin(better)), k, paths)
+        members, sums = _cluster_around(trips, different, k, paths)
+    described = F.col("path.id").alias("order_id"), F.col("path.length").alias("path_length")
+    return members.select(*described, "medoid_order_id", "distance")
 
 
 def _draw(seed: int) -> Column:
@@ -115,28 +106,25 @@ def _against(trips: DataFrame, routes: DataFrame, n_routes: int, paths: Paths) -
     return with_distances(pairs, paths, paths)
 
 
-def _assign(trips: DataFrame, medoids: list[str], paths: Paths) -> DataFrame:
-    """Each trip's nearest medoid. Of two medoids at distance 0, the one with the higher id is left without trips."""
-    routes = trips.where(F.col("path.id").isin(medoids))
-    measured = materialize(
-        _against(trips, routes, len(medoids), paths)
-        .select("path.id", "other.id", "distance")
-        .toDF("order_id", "medoid_order_id", "distance")
-    )
-    is_double = F.col("order_id").isin(medoids) & (F.col("order_id") < F.col("medoid_order_id"))
-    doubles = measured.where(is_double & (F.col("distance") == 0)).select("medoid_order_id")
-    usable = measured.join(F.broadcast(doubles), "medoid_order_id", "left_anti")
-    nearest = first_rows(usable, ["order_id"], ["distance", "medoid_order_id"])
-    with_paths = trips.join(nearest, F.col("path.id") == F.col("order_id"))
-    return materialize(with_paths.select("path", "medoid_order_id", "distance"))
+def _cluster_around(trips: DataFrame, medoids: list[str], k: int, paths: Paths) -> tuple[DataFrame, dict[str, int]]:
+    """Each trip's nearest medoid, and each medoid's summed distance. Medoids are added until there are `k`."""
+    while True:
+        measured = _against(trips, trips.where(F.col("path.id").isin(medoids)), len(medoids), paths)
+        options = measured.select("path.id", "path", F.col("other.id").alias("medoid_order_id"), "distance")
+        members = materialize(first_rows(options, ["id"], ["distance", "medoid_order_id"]).drop("id", "place"))
+        sums = dict(members.groupBy("medoid_order_id").agg(F.sum("distance")).collect())
+        if len(medoids) == k or not any(sums.values()):
+            return members, sums
+        unlike_any = members.where(F.col("distance") > 0).select("path")
+        medoids = medoids + _choose_seeds(unlike_any, k - len(medoids), paths)
 
 
 def _choose_seeds(trips: DataFrame, k: int, paths: Paths) -> list[str]:
     """Up to `k` mutually different trips, picked greedily to fit a sample whose size depends on `k` alone."""
-    size = SEED_TRIPS_PER_CLUSTER * k
-    sample = materialize(trips.orderBy(_draw(2), "path.id").limit(size))
-    pairs = sorted(_against(sample, sample, size, paths).select("path.id", "other.id", "distance").collect())
-    ids = sorted({pair[0] for pair in pairs})
+    drawn = trips.select(_draw(2).alias("lot"), "path.id").orderBy("lot", "id").take(SEED_TRIPS_PER_CLUSTER * k)
+    ids = sorted(row.id for row in drawn)
+    sample = trips.where(F.col("path.id").isin(ids))
+    pairs = sorted(_against(sample, sample, len(ids), paths).select("path.id", "other.id", "distance").collect())
     distances = np.array([pair[2] for pair in pairs], dtype=float).reshape(len(ids), len(ids))
     seeds, nearest = [], np.full(len(ids), np.inf)
     while len(seeds) < k and nearest.any():

@@ -1,47 +1,34 @@
 """Paths as arrays, for the work that needs their cells side by side."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripgrid.functions.bounds import outline_of
 from tripgrid.functions.grid import AXES, Grid, cell_index, changed_cell
 from tripgrid.functions.measures import floor_div
-from tripgrid.operators.trips import ENDPOINT_COLUMNS, endpoint_aggregates, merged_endpoints, trip_steps
+from tripgrid.operators.trips import ENDPOINT_COLUMNS, endpoint_aggregates, trip_steps
 from tripgrid.settings import PIECE_CELLS
 from tripgrid.sources.storage import materialize
 
-# Paths up to this length travel inside the rows that pair them up. Longer ones are referred to by id.
+# Paths up to this length travel inside the rows that pair them up. Longer ones are looked up by id.
 MAX_INLINE_CELLS = 4096
 
 _BYTES_PER_PATH, _BYTES_PER_CELL = 256, 9
-
-
-def path_pieces(fixes: DataFrame, key: str = "order_id") -> DataFrame:
-    """Each path in pieces of bounded size: `piece` from 0, the cell arrays `lat` and `lon`, and `path_length`.
-
-    An ordinary trip is one piece, also when its path is empty. `n_fixes` counts the piece's own fixes, and
-    `ENDPOINT_COLUMNS` are set on the pieces that hold those ends.
-    """
-    piece_cells = PIECE_CELLS.get(fixes.sparkSession)
-    steps = trip_steps(fixes, [key]).with_columns({"_entered": changed_cell()})
-    rows = steps.with_running_total("_so_far", F.col("_entered"), total="path_length").rows
-    piece = floor_div(F.greatest(F.col("_so_far") - 1, F.lit(0)), piece_cells)
-    entry = F.when(F.col("_entered"), F.struct("_so_far", *(cell_index(axis).alias(axis) for axis in AXES)))
-    return (
-        rows.groupBy(key, piece.alias("piece"), "path_length")
-        .agg(
-            F.sort_array(F.collect_list(entry)).alias("cells"),
-            F.sum("copies").alias("n_fixes"),
-            *endpoint_aggregates(),
-        )
-        .select(key, "piece", "path_length", "cells.lat", "cells.lon", "n_fixes", *ENDPOINT_COLUMNS)
-    )
+_TRIP_COLUMNS = ("path_length", "n_fixes", *ENDPOINT_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Paths:
-    """Materialized path pieces and their measured size."""
+    """Materialized paths and their measured size.
+
+    `pieces` holds each path in rows of up to `piece_cells` cells: the `key`, `piece` from 0, the cell arrays `lat`
+    and `lon`, and the whole trip's `path_length`, `n_fixes` and `ENDPOINT_COLUMNS`. An ordinary trip is one piece,
+    also when its path is empty.
+    """
 
     pieces: DataFrame
     key: str
@@ -51,10 +38,19 @@ class Paths:
     longest: int
 
     @classmethod
-    def from_fixes(cls, fixes: DataFrame, key: str = "order_id") -> "Paths":
-        stored = materialize(path_pieces(fixes, key))
-        sizes = stored.agg(F.count_if(F.col("piece") == 0), F.sum(F.size("lat")), F.max("path_length")).first()
-        return cls(stored, key, PIECE_CELLS.get(fixes.sparkSession), *(size or 0 for size in sizes))
+    def from_fixes(cls, fixes: DataFrame, key: str = "order_id") -> Paths:
+        piece_cells = PIECE_CELLS.get(fixes.sparkSession)
+        chunks = materialize(_chunks(fixes, key, piece_cells))
+        has_start, length = F.col("first_ts").isNotNull(), F.size("lat").cast("bigint")
+        is_whole = has_start & F.col("last_ts").isNotNull()
+        sizes = chunks.agg(F.count_if(has_start), F.sum(length), F.max(length), F.count_if(~is_whole)).first()
+        n_paths, n_cells, longest, n_partial = (size or 0 for size in sizes)
+        whole = chunks.where(is_whole).withColumns({"piece": F.lit(0).cast("bigint"), "path_length": length})
+        pieces = whole.select(key, "piece", *AXES, *_TRIP_COLUMNS)
+        if n_partial:
+            recut = materialize(_recut(chunks.where(~is_whole), key, piece_cells))
+            pieces, longest = pieces.unionByName(recut), max(longest, recut.agg(F.max("path_length")).first()[0])
+        return cls(pieces, key, piece_cells, n_paths, n_cells, longest)
 
     @property
     def n_bytes(self) -> int:
@@ -81,29 +77,28 @@ class Paths:
         `outline` has the `first_`, `last_`, `min_` and `max_` cell of each axis, all null for an empty path.
         """
         length = F.col("path_length")
-        holds_end = (F.col("piece") + 1) * self.piece_cells >= length
-        outline = {}
-        for axis in AXES:
-            outline[f"first_{axis}"] = F.when(F.col("piece") == 0, F.get(axis, 0))
-            outline[f"last_{axis}"] = F.when(holds_end, F.get(axis, F.size(axis) - 1))
-            outline[f"min_{axis}"], outline[f"max_{axis}"] = F.array_min(axis), F.array_max(axis)
-
-        def shaped(rows: DataFrame) -> DataFrame:
-            path = F.struct(F.col(self.key).alias("id"), length.alias("length"), *AXES)
-            return rows.select(self.key, *ENDPOINT_COLUMNS, path.alias("path"), "outline")
-
-        whole = F.struct(*(value.alias(name) for name, value in outline.items()))
-        inline = shaped(self.pieces.where(length <= self.inline_cells).withColumn("outline", whole))
+        path = F.struct(F.col(self.key).alias("id"), length.alias("length"), *AXES)
+        rows = self.pieces.where(length <= self.inline_cells).withColumn("path", path)
+        inline = rows.select(self.key, *ENDPOINT_COLUMNS, "path", outline_of("path").alias("outline"))
         if self.all_inline:
             return inline
-        merged = [(F.min if name.startswith("min") else F.max)(value).alias(name) for name, value in outline.items()]
+        outline = [
+            value.alias(f"{name}_{axis}")
+            for axis in AXES
+            for name, value in (
+                ("first", F.min_by(F.element_at(axis, 1), "piece")),
+                ("last", F.max_by(F.element_at(axis, -1), "piece")),
+                ("min", F.min(F.array_min(axis))),
+                ("max", F.max(F.array_max(axis))),
+            )
+        ]
         by_id = (
             self.pieces.where(length > self.inline_cells)
-            .groupBy(self.key, "path_length")
-            .agg(*merged_endpoints(), F.struct(*merged).alias("outline"))
-            .withColumns({axis: F.lit(None).cast("array<int>") for axis in AXES})
+            .groupBy(self.key, *_TRIP_COLUMNS)
+            .agg(F.struct(*outline).alias("outline"), *(F.lit(None).cast("array<int>").alias(axis) for axis in AXES))
+            .withColumn("path", path)
         )
-        return inline.unionByName(shaped(by_id))
+        return inline.union(by_id.select(inline.columns))
 
     @property
     def moving_trips(self) -> DataFrame:
@@ -120,3 +115,40 @@ def stays_inside(grid: Grid) -> Column:
 def on_axis(name: str) -> Column:
     """The column whose name is `name` with the row's `axis` put in."""
     return F.when(F.col("axis") == "lat", F.col(name.format("lat"))).otherwise(F.col(name.format("lon")))
+
+
+def _chunks(fixes: DataFrame, key: str, piece_cells: int) -> DataFrame:
+    """The path cells that each task sees, in arrays of bounded size. `chunk` orders the arrays of a trip."""
+    steps = trip_steps(fixes, [key])
+    so_far = F.count_if("entered").over(steps.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    entry = F.when(F.col("entered"), F.struct("so_far", *(cell_index(axis).alias(axis) for axis in AXES)))
+    cells, n_fixes = F.sort_array(F.collect_list(entry)).alias("cells"), F.sum("copies").alias("n_fixes")
+    chunk = F.struct(*steps.part[1:], "in_part").alias("chunk")
+    return (
+        steps.rows.withColumn("entered", changed_cell())
+        .withColumn("so_far", so_far)
+        .groupBy(*steps.part, floor_div(F.col("so_far"), piece_cells).alias("in_part"))
+        .agg(cells, n_fixes, *endpoint_aggregates())
+        .select(key, chunk, "cells.lat", "cells.lon", "n_fixes", *ENDPOINT_COLUMNS)
+    )
+
+
+def _recut(chunks: DataFrame, key: str, piece_cells: int) -> DataFrame:
+    """Even pieces from the uneven chunks of the few trips that have several. Only their sizes meet in one task."""
+    trip, size = Window.partitionBy(key), F.col("size")
+    totals = {"path_length": F.sum(size), "n_fixes": F.sum("n_fixes")} | {end: F.max(end) for end in ENDPOINT_COLUMNS}
+    index = (
+        chunks.withColumn("size", F.size("lat"))
+        .drop(*AXES)
+        .withColumn("offset", F.sum(size).over(trip.orderBy("chunk")) - size)
+        .withColumns({name: total.over(trip) for name, total in totals.items()})
+    )
+    pos = F.col("offset") + F.col("pos")
+    return (
+        chunks.select(key, "chunk", *AXES)
+        .join(index, [key, "chunk"])
+        .select(key, *_TRIP_COLUMNS, "offset", F.posexplode_outer(F.arrays_zip(*AXES)).alias("pos", "cell"))
+        .groupBy(key, floor_div(F.coalesce(pos, F.lit(0)), piece_cells).alias("piece"), *_TRIP_COLUMNS)
+        .agg(F.sort_array(F.collect_list(F.when(pos.isNotNull(), F.struct(pos, "cell.lat", "cell.lon")))).alias("all"))
+        .select(key, "piece", "all.lat", "all.lon", *_TRIP_COLUMNS)
+    )

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import AXES, cell_degrees
 from tripgrid.operators.paths import Paths
-from tripgrid.operators.templates import align_to, nearest_templates
+from tripgrid.operators.ranks import first_rows
+from tripgrid.operators.templates import align_to, chosen_pairs, warping_distances
+from tripgrid.operators.warping import with_distances
 from tripgrid.sources.storage import materialize
 
 
@@ -24,11 +26,12 @@ def refine_templates(
     trip cell. Other trips go elsewhere, and would only drag the routes away from the roads they describe. The
     routes have settled when an iteration lowers the summed distance by at most `min_gain` of the followers' part.
 
-    One row per template and `template_pos`: the refined and the original cell in degrees, the template's followers
-    and their mean distance before and after, the number of `iterations`, and whether the routes `settled`.
+    One row per template and `template_pos`: the refined and the original cell in degrees, the number of trips that
+    follow the refined route, their mean distance to the original and to the refined route, the number of
+    `iterations`, and whether the routes `settled`.
     """
     routes, fit = templates, _assign(trips, templates, max_offset_cells)
-    first_fit, (loss, _) = fit, _losses(fit)
+    loss, _ = _losses(fit)
     iterations, settled = 0, False
     while not settled and iterations < max_iterations:
         routes = _average(fit.where("follows"), trips, routes)
@@ -38,17 +41,17 @@ def refine_templates(
     return (
         _cells(routes, "refined")
         .join(_cells(templates, "original"), ["template_id", "template_pos"])
-        .join(_followers(first_fit, "before"), "template_id", "left")
-        .join(_followers(fit, "after"), "template_id", "left")
-        .fillna(0, ["n_trips_before", "n_trips_after"])
+        .join(_improvement(fit.where("follows"), trips, templates), "template_id", "left")
+        .fillna(0, ["n_trips"])
         .withColumns({"iterations": F.lit(iterations), "settled": F.lit(settled)})
     )
 
 
 def _assign(trips: Paths, routes: Paths, max_offset_cells: float) -> DataFrame:
-    limits = trips.moving_trips.select("order_id", (F.col("path.length") * max_offset_cells**2).alias("limit"))
-    nearest = nearest_templates(trips, routes).select("order_id", "template_id", "distance").join(limits, "order_id")
-    return materialize(nearest.withColumn("follows", F.col("distance") <= F.col("limit")))
+    nearest = first_rows(warping_distances(trips, routes), ["order_id"], ["distance", "template_id"])
+    limit = F.col("path_length") * max_offset_cells**2
+    follows = (F.col("distance") <= limit).alias("follows")
+    return materialize(nearest.select("order_id", "template_id", "distance", limit.alias("limit"), follows))
 
 
 def _losses(fit: DataFrame) -> tuple[float, float]:
@@ -85,6 +88,14 @@ def _cells(routes: Paths, name: str) -> DataFrame:
     return _positions(routes).select("template_id", "template_pos", *degrees)
 
 
-def _followers(fit: DataFrame, when: str) -> DataFrame:
-    summary = F.count("*").alias(f"n_trips_{when}"), F.avg("distance").alias(f"mean_distance_{when}")
-    return fit.where("follows").groupBy("template_id").agg(*summary)
+def _improvement(followers: DataFrame, trips: Paths, originals: Paths) -> DataFrame:
+    pairs = chosen_pairs(followers.withColumnRenamed("distance", "refined_distance"), trips, originals)
+    return (
+        with_distances(pairs, trips, originals)
+        .groupBy("template_id")
+        .agg(
+            F.count("*").alias("n_trips"),
+            F.avg("distance").alias("mean_distance_before"),
+            F.avg("refined_distance").alias("mean_distance_after"),
+        )
+    )

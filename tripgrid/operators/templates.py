@@ -23,18 +23,26 @@ def pair_with_routes(trips: DataFrame, routes: DataFrame, n_routes: int, n_bytes
     return visitors.join(broadcast_if_small(slotted, n_bytes), "_slot").drop("_slot")
 
 
+def warping_distances(trips: Paths, templates: Paths) -> DataFrame:
+    """The distances from every trip that moves, with its `path_length`, to every template that does."""
+    pairs = _with_templates(trips.moving_trips, templates.moving_trips, templates)
+    return with_distances(pairs, trips, templates).withColumn("path_length", F.col("path.length")).drop("path", "other")
+
+
 def template_distances(trips: Paths, templates: Paths) -> DataFrame:
     """`lat_distance` and `lon_distance` from every trip to every template; null where either path is empty."""
-    pairs = _with_templates(trips.trips, templates.trips, templates)
-    comparable = (F.col("path.length") > 0) & (F.col("other.length") > 0)
-    measured = with_distances(pairs.where(comparable), trips, templates)
-    both = measured.unionByName(pairs.where(~comparable), allowMissingColumns=True)
+    def lengths(paths: Paths) -> DataFrame:
+        return paths.trips.select(paths.key, F.struct("path.id", "path.length").alias("path"))
+
+    pairs = _with_templates(lengths(trips), lengths(templates), templates)
+    incomparable = pairs.where(F.least("path.length", "other.length") == 0).select("order_id", "template_id")
+    both = warping_distances(trips, templates).unionByName(incomparable, allowMissingColumns=True)
     return both.select("order_id", "template_id", "lat_distance", "lon_distance")
 
 
 def nearest_templates(trips: Paths, templates: Paths) -> DataFrame:
     """Each trip's nearest and second nearest template by summed distance; ties go to the lowest template id."""
-    ranked = first_rows(_measured(trips, templates), ["order_id"], ["distance", "template_id"], 2)
+    ranked = first_rows(warping_distances(trips, templates), ["order_id"], ["distance", "template_id"], 2)
     unmatched = trips.trips.select("order_id")
     picks = [
         F.max(F.when(F.col("place") == place, F.col(name))).alias(prefix + name)
@@ -44,11 +52,16 @@ def nearest_templates(trips: Paths, templates: Paths) -> DataFrame:
     return ranked.unionByName(unmatched, allowMissingColumns=True).groupBy("order_id").agg(*picks)
 
 
-def align_to(choices: DataFrame, trips: Paths, templates: Paths) -> DataFrame:
-    """The matched cells for each row of `order_id`, `axis` and `template_id`."""
+def chosen_pairs(choices: DataFrame, trips: Paths, templates: Paths) -> DataFrame:
+    """Add the structs `path` and `other` to rows of `order_id` and `template_id`."""
     routes = broadcast_if_small(_as_routes(templates.trips), templates.n_bytes)
     with_paths = choices.join(trips.trips.select("order_id", "path"), "order_id")
-    return align(spread(with_paths.join(routes, "template_id"), "order_id", "axis"), trips, templates)
+    return spread(with_paths, "order_id", "template_id").join(routes, "template_id")
+
+
+def align_to(choices: DataFrame, trips: Paths, templates: Paths) -> DataFrame:
+    """The matched cells for each stored row of `order_id`, `axis` and `template_id`."""
+    return align(chosen_pairs(choices, trips, templates), trips, templates)
 
 
 def closest_alignments(trips: Paths, templates: Paths) -> DataFrame:
@@ -57,7 +70,7 @@ def closest_alignments(trips: Paths, templates: Paths) -> DataFrame:
         F.min(F.struct(F.col(f"{axis}_distance").alias("distance"), "template_id", F.lit(axis).alias("axis")))
         for axis in AXES
     ]
-    choices = _measured(trips, templates).groupBy("order_id").agg(F.inline(F.array(*closest)))
+    choices = warping_distances(trips, templates).groupBy("order_id").agg(F.inline(F.array(*closest)))
     return align_to(materialize(choices.select("order_id", "axis", "template_id")), trips, templates)
 
 
@@ -101,8 +114,3 @@ def _as_routes(template_rows: DataFrame, *columns: str) -> DataFrame:
 def _with_templates(trip_rows: DataFrame, template_rows: DataFrame, templates: Paths, *columns: str) -> DataFrame:
     routes = _as_routes(template_rows, *columns)
     return pair_with_routes(trip_rows.select("order_id", "path"), routes, templates.n_paths, templates.n_bytes)
-
-
-def _measured(trips: Paths, templates: Paths) -> DataFrame:
-    pairs = _with_templates(trips.moving_trips, templates.moving_trips, templates)
-    return with_distances(pairs, trips, templates).drop("path", "other")

@@ -45,11 +45,6 @@ def endpoint_aggregates() -> list[Column]:
     return [F.max(F.when(ends[end], F.col(name))).alias(f"{end}_{name}") for end in ends for name in FIX_ORDER]
 
 
-def merged_endpoints() -> list[Column]:
-    """Aggregates that join the results of `endpoint_aggregates` over several parts of a trip."""
-    return [F.max(name).alias(name) for name in ENDPOINT_COLUMNS]
-
-
 def number_fixes(fixes: DataFrame) -> DataFrame:
     """Add each fix's `pos` in its trip, from 0, and the trip's `n_fixes`. Copies take consecutive positions."""
     ordered = order_rows(fixes, ["order_id"], FIX_ORDER)
@@ -142,7 +137,7 @@ def trip_prefixes(fixes: DataFrame, front: int, entered: Column | None = None) -
         .groupBy("order_id")
         .agg(
             F.sum("path_length").alias("path_length"),
-            *merged_endpoints(),
+            *(F.max(name).alias(name) for name in ENDPOINT_COLUMNS),
             F.sort_array(F.flatten(F.collect_list(F.when(F.size("prefix") > 0, F.col("prefix"))))).alias("prefix"),
         )
     )

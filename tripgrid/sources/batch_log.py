@@ -1,6 +1,7 @@
 """Parquet tables that grow or change one numbered batch at a time."""
 
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,13 @@ from tripgrid.sources.storage import finished_tables, write_table
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table with one subfolder per batch.
+    """A table with one subfolder per batch. With a `key`, the latest row of each key counts; without, all rows do.
 
     Readers see only finished batches, and writing a batch again supersedes it. A job that builds batch n from its
     input and the batches before n can therefore be stopped anywhere and repeated without losing or doubling rows.
 
-    With a `key`, a batch holds only the rows that changed and the latest row of each key counts. Every
-    `snapshot_every`-th batch holds the whole table, so a reader never goes further back than that.
+    Every `fold`-th batch takes in the rows of the ones before it, and likewise for each power of `fold`. So a reader
+    opens a number of folders, and a row is rewritten a number of times, that grow only with the logarithm of n.
     """
 
     spark: SparkSession
@@ -28,7 +29,7 @@ class BatchLog:
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    snapshot_every: int = 32
+    fold: int = 16
 
     def batches(self) -> dict[int, str]:
         """The location of each finished batch, by number."""
@@ -36,26 +37,38 @@ class BatchLog:
         return {int(name.removeprefix("batch=")): location for name, location in finished.items()}
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Append or upsert `rows` as the given batch, and read that batch back."""
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
-        if self._is_snapshot(batch):
-            rows = rows.unionByName(self.read(before=batch).join(rows, list(self.key), "left_anti"))
-        return write_table(rows, self.folder, f"batch={batch}", self.partition_by)
+        """Append or upsert `rows` as the given batch, and read them back."""
+        typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+        rows = rows.select(*typed, F.lit(batch).cast("bigint").alias("written_in"))
+        if self._first_held_by(batch) < batch:
+            rows = self._latest(rows.unionByName(self._scan(self._first_held_by(batch), batch)))
+        stored = write_table(rows, self.folder, f"batch={batch}", self.partition_by)
+        return stored.where(F.col("written_in") == batch).drop("written_in")
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = inf, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now or was `before` a batch, optionally only the rows with a key in `matching`."""
-        batches = {batch: location for batch, location in self.batches().items() if before is None or batch < before}
-        start = max(filter(self._is_snapshot, batches), default=0)
-        locations = [location for batch, location in batches.items() if batch >= start]
-        if not locations:
-            return literal_table(self.spark, [], self.schema).limit(0)
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder)
-        rows = reader.parquet(*locations)
+        rows = self._scan(0, before)
         if matching is not None:
             rows = look_up(rows, matching, matching.columns, "left_semi")
-        if self.key and len(locations) > 1:
-            rows = first_rows(rows, self.key, [F.desc("batch")])
-        return rows.select(StructType.fromDDL(self.schema).names)
+        return self._latest(rows).drop("written_in")
+
+    def _first_held_by(self, batch: int) -> int:
+        span = 1
+        while (batch + 1) % (span * self.fold) == 0:
+            span *= self.fold
+        return batch + 1 - span
+
+    def _scan(self, first: int, before: float) -> DataFrame:
+        """The rows written from batch `first` on and `before` another."""
+        schema, locations = f"{self.schema}, written_in bigint", []
+        for batch, location in sorted(self.batches().items(), reverse=True):
+            if first <= batch < before:
+                locations.append(location)
+                before = self._first_held_by(batch)
+        if not locations:
+            return literal_table(self.spark, [], schema).limit(0)
+        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*locations)
+        return rows.select(StructType.fromDDL(schema).names)
 
-    def _is_snapshot(self, batch: int) -> bool:
-        return bool(self.key) and batch > 0 and batch % self.snapshot_every == 0
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_rows(rows, self.key, [F.desc("written_in")]).drop("place") if self.key else rows
