@@ -146,10 +146,18 @@ def _tile_rows(
     if not along_trip.is_valid and not along_template.is_valid:
         row[0] = 0
     yield row
+    run, run_of = np.zeros_like(row), None
     for cell, from_side in zip(template.values.to_numpy(), side[1:]):
+        if cell != run_of:
+            np.square(np.subtract(cells, cell, out=run[1:]), out=run[1:])
+            run, run_of = np.cumsum(run), cell
         # Steps along the trip only add a running sum, so the best place to enter the row is a running minimum.
-        run = np.cumsum(np.append(0, (cells - cell) ** 2))
-        row = run + np.minimum.accumulate(np.append(from_side, np.minimum(row[:-1], row[1:]) - run[:-1]))
+        below, row = row, np.empty_like(row)
+        row[0] = from_side
+        np.minimum(below[:-1], below[1:], out=row[1:])
+        row[1:] -= run[:-1]
+        row = np.minimum.accumulate(row)
+        row += run
         yield row
 
 
