@@ -13,7 +13,7 @@ ZONES_PER_DEGREE = 100
 def cell_index(degrees: Column | str, cells_per_degree: int = CELLS_PER_DEGREE) -> Column:
     """The cell of a raw coordinate, truncated toward zero, so cell 0 is twice as wide as the others.
 
-    Do not apply it to a cell that was turned back into degrees: 32.001 * 1000 falls just short of 32001.
+    For a cell that was turned into degrees use `cell_of_degrees`: 32.001 * 1000 falls just short of 32001.
     """
     scaled = (F.col(degrees) if isinstance(degrees, str) else degrees) * float(cells_per_degree)
     return scaled.try_cast("int" if 180 * abs(cells_per_degree) < 2**31 else "bigint")
@@ -24,6 +24,11 @@ def cell_degrees(index: Column, cells_per_degree: int = CELLS_PER_DEGREE) -> Col
     return index / float(cells_per_degree)
 
 
+def cell_of_degrees(degrees: Column, cells_per_degree: int = CELLS_PER_DEGREE) -> Column:
+    """The inverse of `cell_degrees`."""
+    return F.rint(degrees * cells_per_degree).cast("int")
+
+
 def cell_columns(prefix: str = "", cells_per_degree: int = CELLS_PER_DEGREE) -> dict[str, Column]:
     """`lat_cell` and `lon_cell` of the columns `<prefix>lat` and `<prefix>lon`."""
     return {f"{axis}_cell": cell_index(prefix + axis, cells_per_degree) for axis in AXES}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripgrid.jobs.inputs import trips_at
 from tripgrid.operators.lengths import BAND_WIDTH, N_BINS, histogram, length_bands, length_distribution
 from tripgrid.operators.sectors import daily_sector_sketches, roll_up_sketches
 from tripgrid.operators.trips import summarize_trips
@@ -13,17 +14,17 @@ from tripgrid.sources.tables import read_fixes_at
 
 def profile_deliveries(spark: SparkSession, source: str, output: str, n_bins: int = N_BINS) -> DataFrame:
     """From a folder of CSV deliveries, write `trips_per_length` and the `histogram` of those counts."""
-    return _profile(materialize(good_fixes(read_deliveries(spark.read, source))), output, n_bins)
+    return _profile(summarize_trips(materialize(good_fixes(read_deliveries(spark.read, source)))), output, n_bins)
 
 
 def profile_lengths(spark: SparkSession, source: str, output: str, n_bins: int = N_BINS) -> DataFrame:
-    """From a table of fixes, write `trips_per_length` and the `histogram` of those counts."""
-    return _profile(read_fixes_at(spark, source), output, n_bins)
+    """From fixes or stored trips, write `trips_per_length` and the `histogram` of those counts."""
+    return _profile(trips_at(spark, source), output, n_bins)
 
 
 def report_length_bands(spark: SparkSession, source: str, output: str, band_width: int = BAND_WIDTH) -> DataFrame:
     """Write `length_bands`: the trips per path length, as five series with one partition each."""
-    distribution = length_distribution(summarize_trips(read_fixes_at(spark, source)))
+    distribution = length_distribution(trips_at(spark, source))
     return write_table(length_bands(distribution, band_width), output, "length_bands", ("band",))
 
 
@@ -33,6 +34,6 @@ def sketch_sectors(spark: SparkSession, source: str, output: str) -> DataFrame:
     return roll_up_sketches(sketches, F.col("date").cast("string"), F.lit("all"))
 
 
-def _profile(fixes: DataFrame, output: str, n_bins: int) -> DataFrame:
-    distribution = write_table(length_distribution(summarize_trips(fixes)), output, "trips_per_length")
+def _profile(trips: DataFrame, output: str, n_bins: int) -> DataFrame:
+    distribution = write_table(length_distribution(trips), output, "trips_per_length")
     return write_table(histogram(distribution, n_bins=n_bins), output, "histogram")

@@ -9,7 +9,7 @@ from pyspark.sql import Row, SparkSession
 from tripgrid.functions.literals import literal_table
 from tripgrid.models.trees import BOOSTING, FOREST, Predictor, Recipe
 from tripgrid.operators.spreading import concurrently
-from tripgrid.sources.storage import finished_tables, next_version, read_stored, write_table
+from tripgrid.sources.storage import is_stored, next_version, read_stored, write_table
 
 _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = (
@@ -35,7 +35,7 @@ def save_predictors(spark: SparkSession, predictors: Sequence[Predictor], folder
 
 
 def has_predictors(spark: SparkSession, folder: str) -> bool:
-    return _MANIFEST in finished_tables(spark, folder)
+    return is_stored(spark, folder, _MANIFEST)
 
 
 def load_predictors(spark: SparkSession, folder: str) -> list[Predictor]:

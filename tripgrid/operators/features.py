@@ -11,7 +11,7 @@ from tripgrid.functions.layouts import FeatureLayout, window_anchor
 from tripgrid.functions.literals import each_of, named
 from tripgrid.functions.splits import split_of_trip
 from tripgrid.operators.sectors import changed_sector, fixes_in_grid
-from tripgrid.operators.trips import MIN_PATH_LENGTH, long_trips, path_cells, trip_endpoints, trip_prefixes
+from tripgrid.operators.trips import MIN_PATH_LENGTH, long_trips, trip_endpoints, trip_prefixes
 
 DEFAULT_FRONT = FeatureLayout().front
 
@@ -93,23 +93,20 @@ def layout_features(cells: DataFrame, layouts: Mapping[int, FeatureLayout]) -> D
             (F.col("pos") + into_stretch).cast("int").alias("pos"),
             "window_name",
             *(cell_degrees(F.col(f"{axis}_cell")).alias(f"feature_{axis}") for axis in AXES),
+            "path_length",
         )
     )
 
 
 def layout_examples(
-    fixes: DataFrame, layouts: Mapping[int, FeatureLayout], min_length: int = MIN_PATH_LENGTH
+    cells: DataFrame, labelled: DataFrame, layouts: Mapping[int, FeatureLayout], min_length: int = MIN_PATH_LENGTH
 ) -> DataFrame:
-    """One example per long trip and layout (`spec_id`), shaped like `destination_examples`."""
+    """One example per long trip and layout (`spec_id`), from `path_cells` and a table of each trip's `labels`."""
     features = (
-        layout_features(long_trips(path_cells(fixes), min_length), layouts)
-        .groupBy("order_id", "spec_id")
+        layout_features(long_trips(cells, min_length), layouts)
+        .groupBy("order_id", "spec_id", "path_length")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "feature_lat", "feature_lon"))).alias("features"))
+        .withColumns({f"{axis}_features": F.col(f"features.feature_{axis}") for axis in AXES})
+        .withColumn("split", split_of_trip())
     )
-    return features.join(trip_endpoints(fixes), "order_id").select(
-        "order_id",
-        "spec_id",
-        split_of_trip().alias("split"),
-        *(F.col(f"features.feature_{axis}").alias(f"{axis}_features") for axis in AXES),
-        *labels(),
-    )
+    return features.drop("features").join(labelled.select("order_id", "label_lat", "label_lon"), "order_id")

@@ -21,7 +21,7 @@ def _prefixes(spark: SparkSession, data_dir: str, front: int, min_length: int =
 
 def fixed_length_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each path's front, middle and back windows, for every feature layout."""
-    return layout_features(path_cells(read_fixes(spark, data_dir)), read_layouts(spark, data_dir))
+    return layout_features(path_cells(read_fixes(spark, data_dir)), read_layouts(spark, data_dir)).drop("path_length")
 
 
 FIXED_LENGTH_FEATURES_SQL = f"""{WITH_TRIPS},

@@ -42,6 +42,9 @@ class BatchLog:
         rows = rows.select(*typed, F.lit(batch).cast("bigint").alias("written_in"))
         if self._first_held_by(batch) < batch:
             rows = self._latest(rows.unionByName(self._scan(self._first_held_by(batch), batch)))
+        if self.partition_by:
+            # Otherwise every task would write a small file into every partition.
+            rows = rows.hint("rebalance", *self.partition_by)
         stored = write_table(rows, self.folder, f"batch={batch}", self.partition_by)
         return stored.where(F.col("written_in") == batch).drop("written_in")
 

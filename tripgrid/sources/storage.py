@@ -40,22 +40,28 @@ def next_version(spark: SparkSession, folder: str, name: str) -> str:
     return f"{folder}/{name}/version={max(taken, default=-1) + 1}"
 
 
-def finished_tables(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The location of the current version of each table in `folder`, by name."""
-    versions = sorted((parts[-3], _version_number(parts[-2])) for parts in _glob(spark, folder, "*/version=*/_SUCCESS"))
+def finished_tables(spark: SparkSession, folder: str, names: str = "*") -> dict[str, str]:
+    """The location of the current version of each table in `folder` that matches `names`, by name."""
+    markers = _glob(spark, folder, f"{names}/version=*/_SUCCESS")
+    versions = sorted((parts[-3], _version_number(parts[-2])) for parts in markers)
     return {name: f"{folder}/{name}/version={number}" for name, number in versions}
 
 
+def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
+    return name in finished_tables(spark, folder, name)
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Make `rows` the current version of the Parquet table `name` in `folder`, and read them back."""
     location = next_version(rows.sparkSession, folder, name)
-    rows.write.parquet(location, partitionBy=list(partition_by))
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(location, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 
 def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The current version of a table that `write_table` wrote."""
-    location = finished_tables(spark, folder).get(name)
+    location = finished_tables(spark, folder, name).get(name)
     if location is None:
         raise FileNotFoundError(f"{folder} holds no finished table {name}")
     return spark.read.parquet(location)
