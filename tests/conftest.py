@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests import naive
+from tests.support import SMALL_LIMITS, configured
 from tests.town import build_town, write_tables
-from tripgrid import settings
 from tripgrid.session import build_session
 
 
@@ -31,26 +32,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Set Spark options or library settings for one test."""
-    before = {}
-
-    def apply(options):
-        for option, value in options.items():
-            key = getattr(option, "key", option)
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda options: stack.enter_context(configured(spark, options))
 
 
 @pytest.fixture
 def cut_small(configure):
-    """Make the town's unclosed order and crowded keys large enough to be sliced, sharded and tiled."""
-    configure({settings.SLICE_ROWS: 400, settings.SHARD_ROWS: 3, settings.TILE_CELLS: 32})
+    configure(SMALL_LIMITS)
 
 
 @pytest.fixture(scope="session")

@@ -1,13 +1,36 @@
 """Helpers for building and comparing tables."""
 
+from contextlib import contextmanager
+
 import duckdb
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.town import COLUMNS, arrow_table
 from tripgrid.operators.validation import valid_fixes
+from tripgrid.settings import SHARD_ROWS, SLICE_ROWS, TILE_CELLS
 from tripgrid.sources.tables import FEED_SCHEMA
 
+# Low enough that the town's unclosed order and crowded keys are sliced, sharded and tiled.
+SMALL_LIMITS = {SLICE_ROWS: 400, SHARD_ROWS: 3, TILE_CELLS: 32}
+
+
+@contextmanager
+def configured(spark, options):
+    """Set Spark options or library settings for a while."""
+    values = {getattr(option, "key", option): str(value) for option, value in options.items()}
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def feed_of(spark, rows):
     return spark.createDataFrame(arrow_table("gps_fixes", rows), FEED_SCHEMA)

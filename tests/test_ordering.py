@@ -12,6 +12,7 @@ from tripgrid.operators.ordering import order_rows
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.spreading import broadcast_if_small, expand_range, look_up, shard
 from tripgrid.settings import BROADCAST_BYTES, SHARD_ROWS, SLICE_ROWS
+from tripgrid.sources.storage import materialize
 
 
 @pytest.mark.parametrize("slice_rows", [1, 60, 100_000])
@@ -76,9 +77,11 @@ def test_a_hot_key_is_split_when_looked_up_in_its_own_aggregate(spark, configure
     assert "skew=true" in physical_plan(joined)
 
 
-def test_shards_are_bounded_and_all_in_the_directory(spark, configure):
-    configure({SHARD_ROWS: 100})
-    rows, directory = shard(spark.range(9000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key"), ["key"], F.col("id"))
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_shards_are_bounded_and_all_in_the_directory(spark, configure, adaptive):
+    configure({SHARD_ROWS: 100, "spark.sql.adaptive.enabled": adaptive})
+    stored = materialize(spark.range(9000).selectExpr("id", "if(id % 3 = 0, -1, id)"))
+    rows, directory = shard(stored.toDF("member", "key"), ["key"], F.col("member"))
     sizes = rows.join(directory, ["key", "shard"]).groupBy("key", "shard").count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     assert largest < 200

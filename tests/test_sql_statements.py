@@ -1,16 +1,30 @@
 """Every query whose result SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import SMALL_LIMITS, assert_matches_sql, configured
 from tripgrid.plans.catalogue import QUERIES, STATEMENTS
 from tripgrid.settings import PIECE_CELLS
 
 
+@pytest.fixture(scope="module")
+def town_comparisons(spark, town, request):
+    """The outcome of each selected comparison. They run side by side, since one alone leaves most cores idle."""
+
+    def compare(name):
+        return assert_matches_sql(QUERIES[name](spark, town), STATEMENTS[name], town)
+
+    selected = [item for item in request.session.items if "town_comparisons" in item.fixturenames]
+    with configured(spark, {**SMALL_LIMITS, PIECE_CELLS: 100}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in [item.callspec.params["name"] for item in selected][::-1]}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_with_large_groups_cut_up(spark, town, cut_small, configure, name):
-    configure({PIECE_CELLS: 100})
-    assert assert_matches_sql(QUERIES[name](spark, town), STATEMENTS[name], town) > 0
+def test_on_odd_rows_with_large_groups_cut_up(town_comparisons, name):
+    n_rows = town_comparisons[name].result()
+    assert n_rows > 0
 
 
 @pytest.mark.parametrize(

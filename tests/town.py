@@ -107,6 +107,7 @@ def _odd_trips():
         (None, None, None, None, at(2)),
         ("trip-2", datetime(2000, 1, 1), 34.25, 108.95, at(2)),
         ("trip-3", datetime(1969, 12, 31, 23, 59, 59, 500000), 34.25, 108.95, at(2)),
+        ("archived", datetime(1969, 7, 20), 34.25, 108.95, datetime(1969, 7, 20)),
         fix("single", 0, 50, 40),
         *drive("parked", [(10, 10)] * 21),
         *drive("aliased", [(0, 90), (1, 0), (-1, 0), (1, 0), (2, 0)]),

@@ -31,6 +31,7 @@ def warping_distances(trips: Paths, templates: Paths) -> DataFrame:
 
 def template_distances(trips: Paths, templates: Paths) -> DataFrame:
     """`lat_distance` and `lon_distance` from every trip to every template; null where either path is empty."""
+
     def lengths(paths: Paths) -> DataFrame:
         return paths.trips.select(paths.key, F.struct("path.id", "path.length").alias("path"))
 

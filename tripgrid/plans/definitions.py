@@ -1,4 +1,4 @@
-"""The library's basic notions in DuckDB SQL, as the opening common table expressions of the queries' statements."""
+"""The library's basic notions in DuckDB SQL, from which the queries' statements are put together."""
 
 FIXES = """
 fixes AS (
@@ -49,6 +49,12 @@ csv_fixes AS (
         FROM csv_fields)
     WHERE abs(lat) <= 90 AND abs(lon) <= 180)"""
 
+COUNT_HISTOGRAM = """
+SELECT bin::INT AS bin, low + (bin - 1) * (high - low) / 30 AS bin_low, low + bin * (high - low) / 30 AS bin_high,
+       (SELECT count(*) FROM distribution
+        WHERE bin = if(high = low, 1, least(30, 1 + 30 * (n_trips - low) // (high - low)))) AS n_lengths
+FROM (SELECT unnest(range(1, 31)) AS bin, min(n_trips) AS low, max(n_trips) AS high FROM distribution)"""
+
 WITH_TRIPS = f"WITH RECURSIVE {FIXES.format(source='gps_fixes')}"
 WITH_DISTINCT_TRIPS = f"WITH {FIXES.format(source='(SELECT DISTINCT order_id, ts, lat, lon FROM gps_fixes)')}"
 WITH_CSV_TRIPS = f"WITH {CSV_FIXES}, {FIXES.format(source='csv_fixes')}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.jobs import ingest, profiling
-from tripgrid.plans.definitions import CSV_FIXES, FIXES, WITH_CSV_TRIPS
+from tripgrid.plans.definitions import COUNT_HISTOGRAM, CSV_FIXES, FIXES, WITH_CSV_TRIPS
 from tripgrid.sources.csv_files import restore_deliveries
 from tripgrid.sources.storage import new_work_folder
 from tripgrid.sources.tables import read_table, table_location
@@ -20,11 +20,7 @@ def csv_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_deliveries(spark, _delivered_files(spark, data_dir), new_work_folder(spark, "profile"))
 
 
-CSV_LENGTH_HISTOGRAM_SQL = f"""{WITH_CSV_TRIPS}
-SELECT bin::INT AS bin, low + (bin - 1) * (high - low) / 30 AS bin_low, low + bin * (high - low) / 30 AS bin_high,
-       (SELECT count(*) FROM distribution
-        WHERE bin = if(high = low, 1, least(30, 1 + 30 * (n_trips - low) // (high - low)))) AS n_lengths
-FROM (SELECT unnest(range(1, 31)) AS bin, min(n_trips) AS low, max(n_trips) AS high FROM distribution)"""
+CSV_LENGTH_HISTOGRAM_SQL = WITH_CSV_TRIPS + COUNT_HISTOGRAM
 
 
 def csv_fix_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

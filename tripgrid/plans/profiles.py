@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripgrid.jobs import profiling
 from tripgrid.operators import coverage, lengths, sectors
 from tripgrid.operators.trips import summarize_trips
-from tripgrid.plans.definitions import WITH_TRIPS
+from tripgrid.plans.definitions import COUNT_HISTOGRAM, WITH_TRIPS
 from tripgrid.sources.storage import new_work_folder
 from tripgrid.sources.tables import read_fixes, read_grids, table_location
 
@@ -18,6 +18,14 @@ def length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 LENGTH_DISTRIBUTION_SQL = f"{WITH_TRIPS} SELECT * FROM distribution"
 
 
+def feed_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 30-bin histogram of the feed's trip counts per length: how many lengths are rare and how many are common."""
+    return profiling.profile_lengths(spark, table_location(data_dir, "gps_fixes"), new_work_folder(spark, "profile"))
+
+
+FEED_LENGTH_HISTOGRAM_SQL = WITH_TRIPS + COUNT_HISTOGRAM
+
+
 def max_trip_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of cells in the longest path; 0 without trips."""
     return summarize_trips(read_fixes(spark, data_dir)).agg(lengths.longest_path())

@@ -18,5 +18,12 @@ DEFAULTS = {
 
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master, memory and shuffle width come from `options` or from spark-submit."""
-    return SparkSession.builder.appName("tripgrid").config(map={**DEFAULTS, **(options or {})}).getOrCreate()
+    """Start or join a session. The master, memory and shuffle width come from `options` or from spark-submit.
+
+    On a single machine the shuffle width defaults to the number of cores.
+    """
+    spark = SparkSession.builder.appName("tripgrid").config(map={**DEFAULTS, **(options or {})}).getOrCreate()
+    context, width = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(width):
+        spark.conf.set(width, context.defaultParallelism)
+    return spark

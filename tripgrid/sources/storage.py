@@ -31,7 +31,8 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Naming the columns afresh lets Spark tell them from those of `rows` when the two are joined.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def next_version(spark: SparkSession, folder: str, name: str) -> str:

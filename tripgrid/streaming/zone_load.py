@@ -10,6 +10,8 @@ from tripgrid.functions.measures import from_epoch_seconds, seconds, time_slot
 from tripgrid.operators.validation import FIX_ORDER, VALID, with_verdict
 from tripgrid.streaming.job import StreamJob
 
+_SHIFT_SECONDS = 10**11
+
 
 class ZoneLoad(StreamJob):
     """Keeps the distinct fixes and trips per zone and window, for a feed that comes in order of `received_at`.
@@ -56,10 +58,12 @@ class ZoneLoad(StreamJob):
         window_starts = (slot - age for age in range(self.slides_per_window))
         of_trip = [F.struct(start.alias("slot"), F.lit(None).alias("fix")) for start in window_starts]
         window = F.window("at", f"{length} seconds", f"{self.slide} seconds")
+        # A watermark starts at 1970 and would drop anything earlier, so times are moved past that by whole slides.
+        shift = _SHIFT_SECONDS // self.slide * self.slide
         return (
             fixes.withColumn("slot", time_slot(F.col("ts"), self.slide))
             .select("order_id", *named(zone_columns()), F.inline(F.array(of_fix, *of_trip)))
-            .withColumn("at", F.timestamp_seconds(slot * self.slide))
+            .withColumn("at", F.timestamp_seconds(slot * self.slide + shift))
             .drop("slot")
             .withWatermark("at", f"{2 * self.tolerance + length + self.slide} seconds")
             .dropDuplicates()
@@ -67,5 +71,5 @@ class ZoneLoad(StreamJob):
             .where(F.col("fix").isNotNull() | (F.col("at") == F.col("window.start")))
             .groupBy("window", "lat_zone", "lon_zone")
             .agg(F.count("fix").alias("n_fixes"), F.count_if(F.col("fix").isNull()).alias("n_trips"))
-            .withColumn("window_start", from_epoch_seconds(F.unix_seconds("window.start")))
+            .withColumn("window_start", from_epoch_seconds(F.unix_seconds("window.start") - shift))
         )
