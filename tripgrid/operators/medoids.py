@@ -15,8 +15,8 @@ from tripgrid.operators.trips import MIN_PATH_LENGTH
 from tripgrid.operators.warping import with_distances
 from tripgrid.sources.storage import materialize
 
-PANEL_SIZE = 16
-N_FINALISTS = 6
+PANEL_SIZE = 32
+N_FINALISTS = 8
 SEED_TRIPS_PER_CLUSTER = 10
 
 
@@ -69,7 +69,7 @@ def route_clusters(
     k: int = 12,
     grid: Grid = STUDY_GRID,
     min_length: int = MIN_PATH_LENGTH,
-    tolerance: float = 1.15,
+    tolerance: float = 1.1,
     max_iterations: int = 50,
 ) -> DataFrame:
     """Group the long trips inside the grid around `k` of them that differ from each other, or as many as do.

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tripgrid.functions.grid import zone_columns
 from tripgrid.functions.literals import named
 from tripgrid.functions.measures import from_epoch_seconds, seconds, time_slot
-from tripgrid.operators.validation import FIX_ORDER, VALID, with_verdict
+from tripgrid.operators.validation import FIX_COLUMNS, VALID, with_verdict
 from tripgrid.streaming.job import StreamJob
 
+_WINDOW_AND_ZONE = ("window_start", "lat_zone", "lon_zone")
 _SHIFT_SECONDS = 10**11
 
 
@@ -18,8 +19,8 @@ class ZoneLoad(StreamJob):
 
     Only fixes received within `tolerance_seconds` of their time count; the others go to the table `set_aside`. A
     timely fix is at most twice the tolerance older than any before it, so a watermark can bound the state without
-    ever dropping one. Distinct counts are a de-duplication followed by a plain count, so no zone's trips are
-    gathered in one place.
+    ever dropping one. A stream cannot count distinct values, so it counts fixes per trip, zone and window, and each
+    batch totals those rows for the windows that it changed.
     """
 
     def __init__(
@@ -27,13 +28,20 @@ class ZoneLoad(StreamJob):
         spark: SparkSession,
         folder: str,
         slide_seconds: int = 300,
-        slides_per_window: int = 2,
+        window_seconds: int = 600,
         tolerance_seconds: int = 600,
     ):
+        if window_seconds % slide_seconds:
+            raise ValueError(f"a window must last a whole number of slides: {window_seconds} and {slide_seconds}")
         super().__init__(spark, folder)
-        self.slide, self.slides_per_window, self.tolerance = slide_seconds, slides_per_window, tolerance_seconds
-        schema = "window_start timestamp_ntz, lat_zone int, lon_zone int, n_fixes bigint, n_trips bigint"
-        self.load = self.table("zone_load", schema, key=("window_start", "lat_zone", "lon_zone"))
+        self.slide, self.length, self.tolerance = slide_seconds, window_seconds, tolerance_seconds
+        counts = "lat_zone int, lon_zone int, n_fixes bigint"
+        self.presence = self.table(
+            "presence", f"window_start bigint, {counts}, order_id string", key=(*_WINDOW_AND_ZONE, "order_id")
+        )
+        self.load = self.table(
+            "zone_load", f"window_start timestamp_ntz, {counts}, n_trips bigint", key=_WINDOW_AND_ZONE
+        )
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         is_timely = F.abs(F.col("received_at") - F.col("ts")) <= seconds(self.tolerance)
@@ -41,35 +49,36 @@ class ZoneLoad(StreamJob):
         judged = with_verdict(feed).withColumn("verdict", verdict)
         aside = judged.where(F.col("verdict") != VALID).writeStream.trigger(**trigger)
         return [
-            *super().start(self._window_counts(judged.where(F.col("verdict") == VALID)), **trigger),
+            *super().start(self._presence(judged.where(F.col("verdict") == VALID)), **trigger),
             aside.start(f"{self.folder}/set_aside", "parquet", checkpointLocation=f"{self.folder}/progress_aside"),
         ]
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.load.write(batch, rows)
+        oldest = self.presence.write(batch, rows).agg(F.min("window_start")).first()[0]
+        if oldest is None:
+            return
+        totals = (
+            self.presence.read(before=batch + 1)
+            .where(F.col("window_start") >= oldest)
+            .groupBy(*_WINDOW_AND_ZONE)
+            .agg(F.sum("n_fixes").alias("n_fixes"), F.count("*").alias("n_trips"))
+        )
+        self.load.write(batch, totals.withColumn("window_start", from_epoch_seconds(F.col("window_start"))))
 
     def result(self) -> DataFrame:
         return self.load.read()
 
-    def _window_counts(self, fixes: DataFrame) -> DataFrame:
-        # A fix is one sighting of itself, counted in all its windows, and one sighting of its trip per window.
-        length, slot, fix = self.slide * self.slides_per_window, F.col("slot"), F.struct(*FIX_ORDER)
-        of_fix = F.struct(slot.alias("slot"), fix.alias("fix"))
-        window_starts = (slot - age for age in range(self.slides_per_window))
-        of_trip = [F.struct(start.alias("slot"), F.lit(None).alias("fix")) for start in window_starts]
-        window = F.window("at", f"{length} seconds", f"{self.slide} seconds")
+    def _presence(self, fixes: DataFrame) -> DataFrame:
+        """The running number of distinct fixes per trip, zone and `window_start`, in seconds since 1970."""
         # A watermark starts at 1970 and would drop anything earlier, so times are moved past that by whole slides.
         shift = _SHIFT_SECONDS // self.slide * self.slide
+        slide_start = F.timestamp_seconds(time_slot(F.col("ts"), self.slide) * self.slide + shift)
+        window = F.window("at", f"{self.length} seconds", f"{self.slide} seconds")
         return (
-            fixes.withColumn("slot", time_slot(F.col("ts"), self.slide))
-            .select("order_id", *named(zone_columns()), F.inline(F.array(of_fix, *of_trip)))
-            .withColumn("at", F.timestamp_seconds(slot * self.slide + shift))
-            .drop("slot")
-            .withWatermark("at", f"{2 * self.tolerance + length + self.slide} seconds")
+            fixes.select(*FIX_COLUMNS, slide_start.alias("at"))
+            .withWatermark("at", f"{2 * (self.tolerance + self.slide)} seconds")
             .dropDuplicates()
-            .withColumn("window", window)
-            .where(F.col("fix").isNotNull() | (F.col("at") == F.col("window.start")))
-            .groupBy("window", "lat_zone", "lon_zone")
-            .agg(F.count("fix").alias("n_fixes"), F.count_if(F.col("fix").isNull()).alias("n_trips"))
-            .withColumn("window_start", from_epoch_seconds(F.unix_seconds("window.start") - shift))
+            .groupBy(window, *named(zone_columns()), "order_id")
+            .agg(F.count("*").alias("n_fixes"))
+            .withColumn("window_start", F.unix_seconds("window.start") - shift)
         )
