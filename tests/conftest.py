@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
+            # Any join that turns out to have no key fails the test that runs it.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # The made-up town has trips in the hour that this zone skips; no result may notice.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -11,7 +11,7 @@ from tests import naive
 from tests.support import assert_rows, fixes_of, tuples
 from tests.town import at, cells_along, drive
 from tripgrid.functions.bounds import end_costs, footprint_of, inner_costs, outline_of
-from tripgrid.jobs.trip_table import discover_templates
+from tripgrid.jobs.trip_table import discover_templates, match_templates
 from tripgrid.operators import companions
 from tripgrid.operators.medoids import PANEL_SIZE, route_clusters
 from tripgrid.operators.neighbours import nearest_paths
@@ -141,6 +141,9 @@ def test_route_clusters_and_their_template_table(spark, town, town_trips, tmp_pa
             for pos, (lat, lon) in enumerate(trips[medoid].path)
         ],
     )
+    matches = tuples(match_templates(spark, f"{town}/gps_fixes.parquet", str(tmp_path), templates=str(tmp_path)))
+    matched = [(order_id, medoids[number - 1], away) for order_id, number, away, *_ in matches if order_id in trips]
+    assert sorted(matched) == sorted((order_id, medoid, distance) for order_id, _, medoid, distance in rows)
 
 
 def test_rare_routes_among_many_copies_still_get_their_cluster(spark):

@@ -29,6 +29,7 @@ BATCH_JOBS = (
     ingest.merge_deliveries,
     trip_table.build_trips,
     trip_table.discover_templates,
+    trip_table.match_templates,
     profiling.profile_deliveries,
     profiling.profile_lengths,
     profiling.report_length_bands,

@@ -41,7 +41,7 @@ def _from_stored_trips(spark: SparkSession, folder: str, layout: FeatureLayout)
     is_whole = F.size("path_lat") == F.col("path_length")
     features = {f"{axis}_features": layout.cut(F.col(f"path_{axis}")) for axis in AXES}
     examples = trips.where(is_whole).withColumns({"split": split_of_trip(), **features}).select(_EXAMPLE_COLUMNS)
-    overflow = read_stored(spark, folder, "path_overflow")
+    overflow = read_stored(spark, folder, "path_overflow", written_with="trips")
     if overflow.isEmpty():
         return examples
     heads = trips.where(~is_whole)

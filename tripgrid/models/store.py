@@ -21,10 +21,11 @@ _MODEL_TYPES = {FOREST: RandomForestRegressionModel, BOOSTING: GBTRegressionMode
 
 def save_predictors(spark: SparkSession, predictors: Sequence[Predictor], folder: str) -> None:
     """Make `predictors` the current set in `folder`. The manifest comes last, so a set is never seen half saved."""
-    version = next_version(spark, folder, "fitted").removeprefix(f"{folder}/")
+    version = next_version(spark, folder, "fitted")
 
     def save(number: int) -> dict[str, object]:
-        predictor, location = predictors[number], f"{version}/{number}-{predictors[number].recipe.name}"
+        predictor = predictors[number]
+        location = f"fitted/version={version}/{number}-{predictor.recipe.name}"
         if predictor.model is not None:
             predictor.model.save(f"{folder}/{location}")
         described = {"n_train": predictor.n_train, "mean_label": predictor.mean_label}

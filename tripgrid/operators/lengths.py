@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripgrid.functions.grid import cell_of
 from tripgrid.functions.measures import floor_div
 from tripgrid.operators.spreading import VALUE_BYTES, broadcast_if_small, expand_range
+from tripgrid.settings import SLICE_ROWS
 from tripgrid.sources.storage import materialize
 
 BAND_WIDTH = 30
@@ -33,7 +34,8 @@ def longest_path() -> Column:
 def fill_lengths(counts: DataFrame) -> DataFrame:
     """Extend stored `length_counts` to every length from 0 to the longest, with zeros where no trip has it."""
     longest, n_counts = counts.agg(longest_path(), F.count("*")).first()
-    lengths = counts.sparkSession.range(longest + 1).toDF("path_length")
+    spark = counts.sparkSession
+    lengths = spark.range(longest + 1, numPartitions=longest // SLICE_ROWS.get(spark) + 1).toDF("path_length")
     known = broadcast_if_small(counts, 2 * VALUE_BYTES * n_counts)
     return lengths.join(known, "path_length", "left").fillna(0, ["n_trips"])
 

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgrid.functions.bounds import outline_of
-from tripgrid.functions.grid import AXES, Grid, cell_index, changed_cell
+from tripgrid.functions.grid import AXES, Grid, cell_columns, cell_of_degrees, changed_cell
 from tripgrid.functions.measures import floor_div
+from tripgrid.operators.ordering import Ordered
 from tripgrid.operators.trips import ENDPOINT_COLUMNS, endpoint_aggregates, trip_steps
+from tripgrid.operators.validation import FIX_ORDER
 from tripgrid.settings import PIECE_CELLS
 from tripgrid.sources.storage import materialize
 
@@ -39,8 +41,20 @@ class Paths:
 
     @classmethod
     def from_fixes(cls, fixes: DataFrame, key: str = "order_id") -> Paths:
-        piece_cells = PIECE_CELLS.get(fixes.sparkSession)
-        chunks = materialize(_chunks(fixes, key, piece_cells))
+        """The paths of the trips, or recorded drives, that valid `fixes` form."""
+        return cls._from_steps(trip_steps(fixes, [key]).with_columns({"entered": changed_cell(), **cell_columns()}))
+
+    @classmethod
+    def from_cells(cls, cells: DataFrame, key: str) -> Paths:
+        """Paths that are already compressed, from rows of `key`, `pos`, and `path_lat` and `path_lon` in degrees."""
+        steps = trip_steps(cells.select(key, "pos", "path_lat", "path_lon").toDF(key, *FIX_ORDER), [key])
+        indices = {f"{axis}_cell": cell_of_degrees(F.col(axis)) for axis in AXES}
+        return cls._from_steps(steps.with_columns({"entered": F.lit(True), **indices}))
+
+    @classmethod
+    def _from_steps(cls, steps: Ordered) -> Paths:
+        key, piece_cells = steps.keys[0], PIECE_CELLS.get(steps.rows.sparkSession)
+        chunks = materialize(_chunks(steps, piece_cells))
         has_start, length = F.col("first_ts").isNotNull(), F.size("lat").cast("bigint")
         is_whole = has_start & F.col("last_ts").isNotNull()
         sizes = chunks.agg(F.count_if(has_start), F.sum(length), F.max(length), F.count_if(~is_whole)).first()
@@ -117,19 +131,17 @@ def on_axis(name: str) -> Column:
     return F.when(F.col("axis") == "lat", F.col(name.format("lat"))).otherwise(F.col(name.format("lon")))
 
 
-def _chunks(fixes: DataFrame, key: str, piece_cells: int) -> DataFrame:
+def _chunks(steps: Ordered, piece_cells: int) -> DataFrame:
     """The path cells that each task sees, in arrays of bounded size. `chunk` orders the arrays of a trip."""
-    steps = trip_steps(fixes, [key])
     so_far = F.count_if("entered").over(steps.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    entry = F.when(F.col("entered"), F.struct("so_far", *(cell_index(axis).alias(axis) for axis in AXES)))
+    entry = F.when(F.col("entered"), F.struct("so_far", *(F.col(f"{axis}_cell").alias(axis) for axis in AXES)))
     cells, n_fixes = F.sort_array(F.collect_list(entry)).alias("cells"), F.sum("copies").alias("n_fixes")
     chunk = F.struct(*steps.part[1:], "in_part").alias("chunk")
     return (
-        steps.rows.withColumn("entered", changed_cell())
-        .withColumn("so_far", so_far)
+        steps.rows.withColumn("so_far", so_far)
         .groupBy(*steps.part, floor_div(F.col("so_far"), piece_cells).alias("in_part"))
         .agg(cells, n_fixes, *endpoint_aggregates())
-        .select(key, chunk, "cells.lat", "cells.lon", "n_fixes", *ENDPOINT_COLUMNS)
+        .select(*steps.keys, chunk, "cells.lat", "cells.lon", "n_fixes", *ENDPOINT_COLUMNS)
     )
 
 

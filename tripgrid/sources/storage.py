@@ -35,37 +35,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def next_version(spark: SparkSession, folder: str, name: str) -> str:
-    """The location for a new version of `name` in `folder`."""
-    taken = [_version_number(parts[-1]) for parts in _glob(spark, f"{folder}/{name}", "version=*")]
-    return f"{folder}/{name}/version={max(taken, default=-1) + 1}"
+def next_version(spark: SparkSession, folder: str, name: str) -> int:
+    """The lowest version number of `name` in `folder` above all that were ever started."""
+    return max((_version_number(parts[-1]) for parts in _glob(spark, folder, f"{name}/version=*")), default=-1) + 1
 
 
-def finished_tables(spark: SparkSession, folder: str, names: str = "*") -> dict[str, str]:
-    """The location of the current version of each table in `folder` that matches `names`, by name."""
+def current_versions(spark: SparkSession, folder: str, names: str = "*") -> dict[str, int]:
+    """The highest finished version of each table in `folder` that matches `names`."""
     markers = _glob(spark, folder, f"{names}/version=*/_SUCCESS")
-    versions = sorted((parts[-3], _version_number(parts[-2])) for parts in markers)
-    return {name: f"{folder}/{name}/version={number}" for name, number in versions}
+    return dict(sorted((parts[-3], _version_number(parts[-2])) for parts in markers))
+
+
+def finished_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The location of the current version of each table in `folder`, by name."""
+    return {name: _location(folder, name, version) for name, version in current_versions(spark, folder).items()}
 
 
 def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
-    return name in finished_tables(spark, folder, name)
+    return name in current_versions(spark, folder, name)
 
 
-def write_table(rows: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Make `rows` the current version of the Parquet table `name` in `folder`, and read them back."""
-    location = next_version(rows.sparkSession, folder, name)
+def write_table(
+    rows: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = (), version: int | None = None
+) -> DataFrame:
+    """Write `rows` as the next, or the given, version of the Parquet table `name` in `folder`, and read them back."""
+    location = _location(folder, name, next_version(rows.sparkSession, folder, name) if version is None else version)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(location, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 
-def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The current version of a table that `write_table` wrote."""
-    location = finished_tables(spark, folder, name).get(name)
-    if location is None:
-        raise FileNotFoundError(f"{folder} holds no finished table {name}")
-    return spark.read.parquet(location)
+def read_stored(spark: SparkSession, folder: str, name: str, written_with: str | None = None) -> DataFrame:
+    """The current version of a table, or the version that belongs to the current one of the table `written_with`."""
+    leader = written_with or name
+    version = current_versions(spark, folder, leader).get(leader)
+    if version is None:
+        raise FileNotFoundError(f"{folder} holds no finished table {leader}")
+    return spark.read.parquet(_location(folder, name, version))
+
+
+def _location(folder: str, name: str, version: int) -> str:
+    return f"{folder}/{name}/version={version}"
 
 
 def _version_number(folder_name: str) -> int:
