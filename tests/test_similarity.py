@@ -4,22 +4,25 @@ import random
 from collections import defaultdict
 from math import ceil
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import naive
 from tests.support import assert_rows, fixes_of, tuples
 from tests.town import at, cells_along, drive
-from tripgrid.functions.bounds import end_costs, footprint_of, inner_costs, outline_of
+from tripgrid.functions.block_search import _value_bounds
+from tripgrid.functions.bounds import end_costs, inner_costs, outline_of
+from tripgrid.functions.warping import Sequences
 from tripgrid.jobs.trip_table import discover_templates, match_templates
 from tripgrid.operators import companions
 from tripgrid.operators.medoids import PANEL_SIZE, route_clusters
 from tripgrid.operators.neighbours import nearest_paths
 from tripgrid.operators.paths import Paths
-from tripgrid.operators.similarity import most_similar_peers
+from tripgrid.operators.peers import most_similar_peers
 from tripgrid.operators.warping import with_inline_distances
 from tripgrid.plans import prefixes, routes
-from tripgrid.settings import PIECE_CELLS
+from tripgrid.settings import PIECE_CELLS, SHARD_ROWS, SLICE_ROWS
 from tripgrid.sources.storage import materialize, read_stored
 
 
@@ -51,12 +54,18 @@ def test_lower_bounds_never_exceed_the_distance_and_often_reach_it(spark):
     rows = [(*((*naive.axes(one).values(), len(one)) for one in pair), naive.distance(*pair)) for pair in pairs]
     kind = "struct<lat array<int>, lon array<int>, length int>"
     table = spark.createDataFrame(rows, f"a {kind}, b {kind}, distance bigint")
-    for side in "ab":
-        table = table.withColumns({f"outline_{side}": outline_of(side), f"print_{side}": footprint_of(side)})
-    inner = inner_costs("outline_a", "outline_b", "print_a", "print_b")
+    table = table.withColumns({f"outline_{side}": outline_of(side) for side in "ab"})
+    inner = inner_costs("outline_a", "outline_b")
     found = tuples(table.select(end_costs("outline_a", "outline_b", "a.length"), inner, "distance"))
     assert all(ends + between <= distance for ends, between, distance in found)
-    assert sum(ends + between == distance and between > 0 for ends, between, distance in found) > 100
+
+    def on_axis(axis):
+        sides = (Sequences.of(pa.array([naive.axes(one)[axis] for one in side])) for side in zip(*pairs))
+        return _value_bounds(*sides).diagonal()
+
+    in_blocks = [(ends, least, distance) for (ends, _, distance), least in zip(found, on_axis("lat") + on_axis("lon"))]
+    assert all(least <= distance for _, least, distance in in_blocks)
+    assert sum(ends < least == distance for ends, least, distance in in_blocks) > 100
 
 
 def test_the_search_prunes_no_true_neighbour_among_erratic_paths(spark, cut_small):
@@ -84,6 +93,17 @@ def test_most_similar_peers(spark, town, town_trips, cut_small):
     assert_rows(routes.dtw_similar_trips(spark, town), expected_peers(town_trips))
 
 
+@pytest.mark.parametrize("block_size", [24, 256])
+def test_peers_in_a_crowded_group_of_erratic_paths(spark, configure, block_size):
+    configure({SHARD_ROWS: block_size, SLICE_ROWS: 3 * block_size})
+    rng, rows = random.Random(block_size), []
+    for n in range(200):
+        reach = rng.choice([1, 1, 3, 9, 50_000])
+        detour = [(rng.randint(0, reach), rng.randint(0, reach)) for _ in range(rng.randint(0, 6))]
+        rows += drive(f"trip-{n}", [(5, 5), *detour, (rng.randint(0, 4), rng.randint(0, 4))])
+    assert_rows(most_similar_peers(Paths.from_fixes(fixes_of(spark, rows))), expected_peers(naive.trips(rows)))
+
+
 def test_peers_whose_paths_do_not_fit_a_row(spark, configure):
     configure({PIECE_CELLS: 6})
     tracks = {

@@ -1,8 +1,7 @@
 """Cheap lower bounds on the warping distance between two paths, for ruling pairs out before they are measured.
 
-They read two summaries of each path. Its outline has the first, last, least and greatest cell per axis. Its
-footprint has, per axis, bit masks of the values that the path takes or comes near, modulo 64. Arguments name struct
-columns, and the formulas are written in SQL because that is how they read best.
+They read each path's outline: its first, last, least and greatest cell per axis. Arguments name struct columns, and
+the formulas are written in SQL because that is how they read best.
 """
 
 from pyspark.sql import Column
@@ -13,8 +12,7 @@ from tripgrid.functions.grid import AXES
 END_FIELDS = [f"{end}_{axis}" for end in ("first", "last") for axis in AXES]
 OUTLINE_FIELDS = [*END_FIELDS, *(f"{extreme}_{axis}" for extreme in ("min", "max") for axis in AXES)]
 
-# A cell further than r from all cells of the other path costs at least (r + 1)^2: the sum of these steps up to r.
-_COST_STEPS = {0: 1, 1: 3, 2: 5, 4: 16}
+NO_BOUND = 2**62
 
 
 def outline_of(path: str) -> Column:
@@ -24,38 +22,15 @@ def outline_of(path: str) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def footprint_of(path: str) -> Column:
-    """The footprint of a path: the values of its `inner` cells, and those `near<r>` any cell. Null without cells."""
-
-    def mask(cells: str, finish: str) -> str:
-        return f"aggregate({cells}, 0L, (bits, cell) -> bits | shiftleft(1L, pmod(cell, 64)), bits -> {finish})"
-
-    def widened(r: int) -> str:
-        turns = (turn % 64 for turn in range(-r, r + 1))
-        return " | ".join(f"shiftleft(bits, {turn}) | shiftrightunsigned(bits, {-turn % 64})" for turn in turns)
-
-    near = f"struct({', '.join(f'{widened(r)} AS near{r}' for r in _COST_STEPS)})"
-    fields = []
-    for axis in AXES:
-        inner = f"slice({path}.{axis}, 2, greatest(size({path}.{axis}) - 2, 0))"
-        fields += [f"{mask(inner, 'bits')} AS inner_{axis}", f"{mask(f'{path}.{axis}', near)} AS {axis}"]
-    return F.expr(f"struct({', '.join(fields)})")
-
-
 def end_costs(a: str, b: str, length_of_a: str) -> Column:
     """From two outlines: the cost of the first and the last match, which for a one-cell path may be the same."""
     first, last = (" + ".join(_squared_gap(a, b, f"{end}_{axis}") for axis in AXES) for end in ("first", "last"))
     return F.expr(f"{first} + if({length_of_a} > 1, {last}, 0)")
 
 
-def inner_costs(a: str, b: str, footprint_a: str, footprint_b: str) -> Column:
-    """From two outlines and footprints: what the matches between the two ends cost at least."""
-    per_axis = (
-        f"greatest({_overshoots(a, b, axis)}, {_strays(footprint_a, footprint_b, axis)},"
-        f" {_strays(footprint_b, footprint_a, axis)})"
-        for axis in AXES
-    )
-    return F.expr(" + ".join(per_axis))
+def inner_costs(a: str, b: str) -> Column:
+    """From two outlines: what the matches between the two ends cost at least."""
+    return F.expr(" + ".join(_overshoots(a, b, axis) for axis in AXES))
 
 
 def _squared(value: str) -> str:
@@ -76,10 +51,3 @@ def _overshoots(a: str, b: str, axis: str) -> str:
     # One match can serve both extremes, by pairing the highest cell of one path with the lowest of the other.
     span = f"greatest({a}.max_{axis}, {b}.max_{axis}) - least({a}.min_{axis}, {b}.min_{axis})"
     return f"least({' + '.join(costs)}, {_squared(span)})"
-
-
-def _strays(mine: str, other: str, axis: str) -> str:
-    """The cost of the inner cells whose value the other path does not take or come near."""
-    return " + ".join(
-        f"{step} * bit_count({mine}.inner_{axis} & ~{other}.{axis}.near{r})" for r, step in _COST_STEPS.items()
-    )

@@ -11,6 +11,7 @@ anti-diagonal of many pairs' cost matrices at a time. Which pairs meet, and wher
 import sys
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,25 +30,34 @@ _UNREACHABLE = 2**62
 _TEMPLATE_STEP, _TRIP_STEP = 1, 2
 
 
-class _Sequences:
-    """A column of non-empty arrays."""
+class Sequences(NamedTuple):
+    """Non-empty arrays, as stretches of one array of values, with the least and greatest value of each."""
 
-    def __init__(self, lists: pa.Array):
-        self.values = lists.flatten().to_numpy()
-        self.lengths = lists.value_lengths().to_numpy().astype(np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
+    values: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
-    def padded(self, rows: np.ndarray, dtype: type) -> np.ndarray:
+    @staticmethod
+    def of(lists: pa.Array) -> "Sequences":
+        values, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+        starts = np.cumsum(lengths) - lengths
+        return Sequences(values, starts, lengths, *(pick.reduceat(values, starts) for pick in (np.minimum, np.maximum)))
+
+    def take(self, rows: np.ndarray) -> "Sequences":
+        return Sequences(self.values, self.starts[rows], self.lengths[rows], self.low[rows], self.high[rows])
+
+    def padded(self, rows: np.ndarray | slice, dtype: type) -> np.ndarray:
         """The given arrays as the columns of a matrix, each extended by repeating its last value."""
         lengths = self.lengths[rows]
         offsets = np.minimum(np.arange(lengths.max())[:, None], lengths - 1)
         return self.values[self.starts[rows] + offsets].astype(dtype, copy=False)
 
 
-def _blocks(trips: _Sequences, templates: _Sequences, keep_table: bool) -> Iterator[tuple[np.ndarray, ...]]:
+def _blocks(trips: Sequences, templates: Sequences, keep_table: bool) -> Iterator[tuple[np.ndarray, ...]]:
     """Row numbers and padded sequences of cache-sized blocks of pairs with similar lengths, in 32 bits where safe."""
-    high = np.maximum(*(np.maximum.reduceat(side.values, side.starts) for side in (trips, templates)))
-    low = np.minimum(*(np.minimum.reduceat(side.values, side.starts) for side in (trips, templates)))
+    high, low = np.maximum(trips.high, templates.high), np.minimum(trips.low, templates.low)
     is_wide = (high.astype(float) - low) ** 2 * (trips.lengths + templates.lengths) >= 2**30
     trip_size, template_size = ((2 * np.log2(side.lengths)).astype(int) for side in (trips, templates))
     kinds = (trip_size * 64 + template_size) * 2 + is_wide
@@ -90,16 +100,15 @@ def _step_back(in_template: np.ndarray, in_trip: np.ndarray, in_both: np.ndarray
     return np.where(in_template <= np.minimum(in_trip, in_both), np.int8(_TEMPLATE_STEP), otherwise)
 
 
-def _match_lists(trips: _Sequences, templates: _Sequences, row: np.ndarray, i: np.ndarray, j: np.ndarray) -> pa.Array:
+def _match_lists(trips: Sequences, templates: Sequences, row: np.ndarray, i: np.ndarray, j: np.ndarray) -> pa.Array:
     fields = i, j, templates.values[templates.starts[row] + i], trips.values[trips.starts[row] + j]
     order = np.argsort(row, kind="stable")
     matches = pa.StructArray.from_arrays([field[order].astype(np.int32) for field in fields], MATCH_FIELDS)
     return pa.ListArray.from_arrays(np.searchsorted(row[order], np.arange(len(trips.lengths) + 1)), matches)
 
 
-def _costs(trip_lat: pa.Array, trip_lon: pa.Array, template_lat: pa.Array, template_lon: pa.Array) -> pa.Array:
-    trips = _Sequences(pa.concat_arrays([trip_lat, trip_lon]))
-    templates = _Sequences(pa.concat_arrays([template_lat, template_lon]))
+def pair_costs(trips: Sequences, templates: Sequences) -> np.ndarray:
+    """The warping cost of each trip against the template at the same index."""
     costs = np.empty(len(trips.lengths), np.int64)
     for rows, trip, template in _blocks(trips, templates, keep_table=False):
         last_diagonal = trips.lengths[rows] + templates.lengths[rows] - 2
@@ -107,11 +116,17 @@ def _costs(trip_lat: pa.Array, trip_lon: pa.Array, template_lat: pa.Array, templ
         for k, diagonal in enumerate(_fill(trip, template, _new_table(trip, template, 3))):
             if k in ending:
                 costs[rows[ending[k]]] = diagonal[templates.lengths[rows[ending[k]]], ending[k]]
-    return pa.StructArray.from_arrays(np.split(costs, 2), ["lat_distance", "lon_distance"])
+    return costs
+
+
+def _costs(trip_lat: pa.Array, trip_lon: pa.Array, template_lat: pa.Array, template_lon: pa.Array) -> pa.Array:
+    trips = Sequences.of(pa.concat_arrays([trip_lat, trip_lon]))
+    templates = Sequences.of(pa.concat_arrays([template_lat, template_lon]))
+    return pa.StructArray.from_arrays(np.split(pair_costs(trips, templates), 2), ["lat_distance", "lon_distance"])
 
 
 def _open_ends(trip_cells: pa.Array, template_cells: pa.Array) -> pa.Array:
-    trips, templates = _Sequences(trip_cells), _Sequences(template_cells)
+    trips, templates = Sequences.of(trip_cells), Sequences.of(template_cells)
     costs = np.empty(len(templates.values), np.int64)
     for rows, trip, template in _blocks(trips, templates, keep_table=True):
         i, pair = np.nonzero(np.arange(len(template))[:, None] < templates.lengths[rows])
@@ -121,7 +136,7 @@ def _open_ends(trip_cells: pa.Array, template_cells: pa.Array) -> pa.Array:
 
 
 def _alignments(trip_cells: pa.Array, template_cells: pa.Array) -> pa.Array:
-    trips, templates = _Sequences(trip_cells), _Sequences(template_cells)
+    trips, templates = Sequences.of(trip_cells), Sequences.of(template_cells)
     matches = []
     for rows, trip, template in _blocks(trips, templates, keep_table=True):
         table = _full_table(trip, template)
@@ -198,7 +213,7 @@ def _tile_alignments(*columns: pa.Array) -> pa.Array:
             cells.append((number, i, j))
             i, j = i - bool(steps[i][j] & _TEMPLATE_STEP), j - bool(steps[i][j] & _TRIP_STEP)
         matches.append(np.array(cells, np.int32))
-    return _match_lists(_Sequences(columns[0]), _Sequences(columns[1]), *np.concatenate(matches).T)
+    return _match_lists(Sequences.of(columns[0]), Sequences.of(columns[1]), *np.concatenate(matches).T)
 
 
 def warping_costs(trip: Column, template: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Exact nearest-neighbour search among paths, without comparing every path with every other.
+"""Exact nearest-neighbour search among short paths, without comparing every path with every other.
 
 1. Paths are bucketed by their outline at several resolutions. Each query is measured against a few members of its
    own buckets, which bounds the distance of its k-th neighbour.
@@ -9,12 +9,12 @@
 Nothing is capped: a poor bound only costs time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.bounds import END_FIELDS, OUTLINE_FIELDS, end_costs, footprint_of, inner_costs
+from tripgrid.functions.bounds import END_FIELDS, NO_BOUND, OUTLINE_FIELDS, end_costs, inner_costs
 from tripgrid.functions.grid import AXES
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.spreading import look_up, shard, spread
@@ -27,26 +27,20 @@ _GLOBE = 21
 _BUCKET_LEVELS = (0, 1, 2, 4, 6, _GLOBE)
 _GRID_LEVELS = (0, 1, 2, 3, 4, 6, 9, _GLOBE)
 _FARTHEST_CELLS = 2**19
-_NO_BOUND = 2**62
 
 
 def nearest_paths(
-    queries: DataFrame,
-    items: DataFrame,
-    measure: Measure,
-    k: int = 1,
-    within: Sequence[str] = (),
-    max_start_gap: int = _FARTHEST_CELLS,
+    queries: DataFrame, items: DataFrame, measure: Measure, k: int = 1, max_start_gap: int = _FARTHEST_CELLS
 ) -> DataFrame:
     """The `k` nearest items of each query, as `query_id`, `item_id`, `distance` and `place`; ties go to the lowest id.
 
-    Both inputs are read several times and have the structs `path` and `outline`. An item qualifies if it equals the
-    query in the columns `within` and starts at most `max_start_gap` cells from it on each axis. `measure` adds the
-    `distance` between the structs `path` and `other`, which must be at least their summed warping cost.
+    Both inputs are read several times and have the structs `path` and `outline`. An item qualifies if it starts at
+    most `max_start_gap` cells from the query on each axis. `measure` adds the `distance` between the structs `path`
+    and `other`, which must be at least their summed warping cost.
     """
-    queries = queries.select(*within, "path", "outline")
+    queries = queries.select("path", "outline")
     ends = F.struct(*(f"outline.{name}" for name in END_FIELDS))
-    items = items.select(*within, "path", "outline", ends).toDF(*within, "other", "other_outline", "other_ends")
+    items = items.select("path", "outline", ends).toDF("other", "other_outline", "other_ends")
     start_gaps = (F.abs(F.col(f"outline.first_{axis}") - F.col(f"other_ends.first_{axis}")) for axis in AXES)
     starts_near = F.greatest(*start_gaps) <= max_start_gap
 
@@ -54,20 +48,17 @@ def nearest_paths(
         measured = measure(pairs).select("path.id", "other.id", "distance").toDF("query_id", "item_id", "distance")
         return first_rows(measured, ["query_id"], ["distance", "item_id"], k)
 
-    kth_mates = nearest(_bucket_mates(queries, items, within, k, starts_near)).where(F.col("place") == k)
+    kth_mates = nearest(_bucket_mates(queries, items, k, starts_near)).where(F.col("place") == k)
     bounds = kth_mates.select("query_id", F.col("distance").alias("bound"), F.col("item_id").alias("bound_id"))
     bounded = queries.join(bounds, F.col("path.id") == F.col("query_id"), "left").drop("query_id")
-    bounded = materialize(
-        bounded.withColumns({"bound": F.coalesce("bound", F.lit(_NO_BOUND)), "footprint": footprint_of("path")})
-    )
+    bounded = materialize(bounded.withColumn("bound", F.coalesce("bound", F.lit(NO_BOUND))))
 
-    leaf = [*within, "other_ends"]
-    sharded, leaves = shard(items.withColumn("other_footprint", footprint_of("other")), leaf, F.col("other.id"))
+    sharded, leaves = shard(items, ["other_ends"], F.col("other.id"))
     slack = F.col("bound") - end_costs("outline", "other_ends", "path.length")
-    probed = _probe_grid(bounded, leaves, within, max_start_gap).withColumn("slack", slack)
-    in_reach = look_up(probed.where(starts_near & (F.col("slack") >= 0)), sharded, [*leaf, "shard"])
+    probed = _probe_grid(bounded, leaves, max_start_gap).withColumn("slack", slack)
+    in_reach = look_up(probed.where(starts_near & (F.col("slack") >= 0)), sharded, ["other_ends", "shard"])
     wins_tie = F.coalesce(F.col("other.id") <= F.col("bound_id"), F.lit(True))
-    at_least = inner_costs("outline", "other_outline", "footprint", "other_footprint")
+    at_least = inner_costs("outline", "other_outline")
     candidates = in_reach.where(at_least < F.col("slack") + wins_tie.cast("int"))
     return nearest(spread(candidates.select("path", "other"), "path.id", "other.id"))
 
@@ -77,7 +68,7 @@ def _square(cell: str) -> Column:
     return F.expr(f"shiftright({cell} + {2 ** (_GLOBE - 1)}, level)")
 
 
-def _bucket_mates(queries: DataFrame, items: DataFrame, within: Sequence[str], k: int, allowed: Column) -> DataFrame:
+def _bucket_mates(queries: DataFrame, items: DataFrame, k: int, allowed: Column) -> DataFrame:
     """Each query beside the `k` lowest ids of each of its buckets."""
 
     def bucketed(rows: DataFrame, outline: str) -> DataFrame:
@@ -85,14 +76,13 @@ def _bucket_mates(queries: DataFrame, items: DataFrame, within: Sequence[str], k
         squares = (_square(f"{outline}.{name}") for name in OUTLINE_FIELDS)
         return levels.withColumn("bucket", F.xxhash64("level", *squares)).drop("level")
 
-    bucket = [*within, "bucket"]
-    members = first_rows(bucketed(items, "other_outline"), bucket, ["other.id"], k)
-    pairs = look_up(bucketed(queries, "outline"), members, bucket).where(allowed)
+    members = first_rows(bucketed(items, "other_outline"), ["bucket"], ["other.id"], k)
+    pairs = look_up(bucketed(queries, "outline"), members, "bucket").where(allowed)
     keyed = pairs.select("path", "other", F.col("path.id").alias("query_id"), F.col("other.id").alias("item_id"))
     return spread(keyed, "query_id").dropDuplicates(["query_id", "item_id"]).select("path", "other")
 
 
-def _probe_grid(queries: DataFrame, leaves: DataFrame, within: Sequence[str], max_start_gap: int) -> DataFrame:
+def _probe_grid(queries: DataFrame, leaves: DataFrame, max_start_gap: int) -> DataFrame:
     """Each query beside the leaves that start in the up to four grid squares that cover its search radius."""
     radius = F.least(F.floor(F.sqrt("bound")), F.lit(max_start_gap)).cast("int")
     level = F.coalesce(*(F.expr(f"if(2 * radius <= {2**level}, {level}, NULL)") for level in _GRID_LEVELS))
@@ -102,4 +92,4 @@ def _probe_grid(queries: DataFrame, leaves: DataFrame, within: Sequence[str], ma
         low, high = (_square(f"outline.first_{axis} {sign} radius") for sign in "-+")
         probes = probes.withColumn(f"{axis}_square", F.explode(F.sequence(low, high)))
         indexed = indexed.withColumn(f"{axis}_square", _square(f"other_ends.first_{axis}"))
-    return look_up(probes, indexed, [*within, "level", "lat_square", "lon_square"])
+    return look_up(probes, indexed, ["level", "lat_square", "lon_square"])

@@ -1,57 +1,19 @@
-"""Finding, for each trip, the trips most like it. Equal paths are folded together before any search."""
+"""Predicting destinations from the past trips that began most alike. Equal prefixes are searched for once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.bounds import outline_of
-from tripgrid.functions.grid import AXES, ZONES_PER_DEGREE, cell_index, cell_of
+from tripgrid.functions.grid import AXES, cell_index
 from tripgrid.functions.splits import HOLDOUT, TRAIN, in_split, split_of_trip
 from tripgrid.operators.features import labels
 from tripgrid.operators.neighbours import Measure, nearest_paths
-from tripgrid.operators.paths import Paths
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.spreading import look_up
-from tripgrid.operators.warping import with_distances, with_inline_distances
+from tripgrid.operators.warping import with_inline_distances
 from tripgrid.sources.storage import materialize
 
 
-def most_similar_peers(paths: Paths) -> DataFrame:
-    """Each moving trip's nearest peer by warping distance. Peers share start date, start zone and end zone."""
-    group = ["start_date", "from_zone", "to_zone"]
-
-    def without_repeats(cells: Column) -> Column:
-        return F.filter(cells, lambda cell, i: ~cell.eqNullSafe(F.get(cells, i - 1)))
-
-    def identity(lat: Column, lon: Column) -> Column:
-        by_id = F.when(F.col("path.lat").isNull(), F.col("order_id"))
-        return F.unhex(F.md5(F.to_json(F.struct(*group, lat.alias("lat"), lon.alias("lon"), by_id.alias("id")))))
-
-    # Warping ignores repeats on an axis: trips of one shape are at distance 0, so one search serves them all.
-    cells = [F.col("path")[axis] for axis in AXES]
-    places = F.col("first_ts").cast("date"), cell_of("first_", ZONES_PER_DEGREE), cell_of("last_", ZONES_PER_DEGREE)
-    trips = materialize(
-        paths.moving_trips.withColumns(dict(zip(group, places)))
-        .select("order_id", *group, "path", "outline")
-        .withColumns({"cells": identity(*cells), "shape": identity(*map(without_repeats, cells))})
-    )
-    queries = materialize(first_rows(trips, ["shape"], ["order_id"]))
-    items = materialize(first_rows(trips, ["cells"], ["order_id"], 2))
-    # Of the two nearest, one may be the trip itself.
-    found = nearest_paths(queries, items, lambda pairs: with_distances(pairs, paths, paths), k=2, within=group)
-    per_shape = (
-        found.join(queries.select(F.col("order_id").alias("query_id"), "shape"), "query_id")
-        .groupBy("shape")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "item_id"))).alias("nearest"))
-    )
-    peers = trips.groupBy(*group).agg((F.count("*") - 1).alias("n_peers"))
-    nearest = F.get(F.filter("nearest", lambda one: one["item_id"] != F.col("order_id")), 0)
-    return (
-        look_up(look_up(trips, peers, group), per_shape, "shape")
-        .select("order_id", "n_peers", nearest["item_id"], nearest["distance"])
-        .toDF("order_id", "n_peers", "nearest_order_id", "distance")
-    )
-
-
 def nearest_prefix_destinations(trips: DataFrame, k: int = 5) -> DataFrame:
     """Predict each holdout trip's end as the mean end of the `k` train trips whose prefixes lie closest.
 

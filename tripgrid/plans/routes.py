@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.jobs import trip_table
-from tripgrid.operators import medoids, overlap, refinement, similarity, templates
+from tripgrid.operators import medoids, overlap, peers, refinement, templates
 from tripgrid.operators.paths import Paths
 from tripgrid.operators.spreading import concurrently
 from tripgrid.sources.storage import new_work_folder
@@ -56,7 +56,7 @@ def refine_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dtw_similar_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's most similar trip of the same day between the same zones; a large distance reveals a detour."""
-    return similarity.most_similar_peers(Paths.from_fixes(read_fixes(spark, data_dir)))
+    return peers.most_similar_peers(Paths.from_fixes(read_fixes(spark, data_dir)))
 
 
 def dtw_route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
