@@ -3,7 +3,7 @@
 1. Paths are bucketed by their outline at several resolutions. Each query is measured against a few members of its
    own buckets, which bounds the distance of its k-th neighbour.
 2. Every alignment matches the two first cells and the two last cells, so a neighbour must start and end within that
-   bound. A grid on the first cell finds those candidates.
+   bound. Items with the same two ends form a leaf, and a grid on the first cell finds the leaves in reach.
 3. Candidates whose lower bound already exceeds that distance are dropped, and the rest are measured.
 
 Nothing is capped: a poor bound only costs time.

@@ -2,12 +2,10 @@
 
 No fix is ever too late here, so the state is unbounded and lives in tables, not in the executors' state stores.
 A batch reads only the dates that it has fixes for, and recomputes only the hours of a trip that it touches, so an
-order that has been open for months costs no more than a new one.
+order that has been open for months costs little more than a new one.
 """
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import cell_of, changed_cell
@@ -37,9 +35,11 @@ def unseen(fixes: DataFrame, stored: DataFrame) -> DataFrame:
     return both.groupBy(*FIX_COLUMNS).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
-def dates_of(rows: DataFrame) -> list[date]:
-    """The distinct values of `date`, with which a read can skip all other partitions."""
-    return [row.date for row in rows.select("date").distinct().collect()]
+def on_dates_of(rows: DataFrame) -> Column:
+    """Whether `date` is one of those in `rows`, as a constant list with which a scan skips all other partitions."""
+    # Day numbers, because a broken clock can report a year that Python's dates cannot hold.
+    day = F.unix_date("date")
+    return day.isin([row[0] for row in rows.select(day).distinct().collect()])
 
 
 class FixStore:
@@ -57,7 +57,7 @@ class FixStore:
         if not batch:
             return stored
         legs = distinct_keys(with_leg(fixes), *LEG)
-        return look_up(stored.where(F.col("date").isin(dates_of(legs))), legs, LEG, "left_semi")
+        return look_up(stored.where(on_dates_of(legs)), legs, LEG, "left_semi")
 
     def append(self, fixes: DataFrame, batch: int) -> DataFrame:
         """Store `fixes` and read them back with their leg."""
