@@ -9,10 +9,11 @@ from statistics import median_low
 from tests import naive
 from tests.support import assert_rows, fixes_of
 from tests.town import cells_along, fix
-from tripgrid.operators import network
+from tripgrid.operators import graphs, network
 from tripgrid.operators.trips import trip_endpoints
 from tripgrid.plans import traffic
 from tripgrid.settings import BROADCAST_BYTES, TILE_CELLS
+from tripgrid.sources.storage import materialize
 from tripgrid.sources.tables import read_fixes
 
 
@@ -39,6 +40,23 @@ def test_flow_rank_of_a_graph_too_large_to_broadcast(spark, town, town_trips, co
     assert_rows(network.cell_flow_rank(read_fixes(spark, town), n_iterations=3), expected_ranks(town_trips, 3))
 
 
+def test_iterations_survive_losing_all_that_the_executors_hold(spark, town, town_trips, cut_small, monkeypatch):
+    context, losses = spark.sparkContext._jsc, []
+
+    def materialize_and_lose(rows):
+        stored, environment = materialize(rows), context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        losses.append(stored)
+        return stored
+
+    for module in (graphs, network):
+        monkeypatch.setattr(module, "materialize", materialize_and_lose)
+    assert_rows(network.cell_flow_rank(read_fixes(spark, town), n_iterations=9), expected_ranks(town_trips, 9))
+    assert len(losses) > 3
+
+
 def test_travel_times_across_several_map_squares(spark, town, town_trips, cut_small):
     hops = defaultdict(list)
     for trip in town_trips:

@@ -15,6 +15,9 @@ HASHES_PER_BAND = 4
 # A trip's cells are kept as one set per map square of 256 by 256 cells, which bounds the size of a row.
 _SQUARE_BITS = 8
 
+# Each cell flips one bit of a trip's bitmap of this many 64-bit words.
+_BITMAP_WORDS = 4
+
 
 def overlapping_partners(
     fixes: DataFrame, min_overlap: float = 0.6, min_length: int = MIN_PATH_LENGTH, n_bands: int = N_BANDS
@@ -33,9 +36,9 @@ def overlapping_partners(
         .agg(F.count("*").alias("path_length"), F.collect_set("cell").alias("cells"))
     )
     buckets = materialize(_buckets(sets, min_length, n_bands))
-    as_partner = buckets.toDF("partner_order_id", "partner_cells", "bucket")
+    as_partner = buckets.toDF("partner_order_id", "partner_cells", "partner_bitmap", "bucket")
 
-    partner = F.struct("partner_order_id", "partner_cells")
+    partner = F.struct("partner_order_id", "partner_cells", "partner_bitmap")
     leaders = as_partner.groupBy("bucket").agg(
         F.min_by(partner, F.xxhash64("partner_order_id", "bucket")).alias("leader"), F.count("*").alias("n")
     )
@@ -48,24 +51,38 @@ def overlapping_partners(
 
 
 def _buckets(sets: DataFrame, min_length: int, n_bands: int) -> DataFrame:
-    """One row per long trip and band: `order_id`, its number of distinct cells `n_cells`, and the band's `bucket`."""
-    totals = sets.groupBy("order_id").agg(
-        F.sum("path_length").alias("path_length"), F.sum(F.size("cells")).alias("n_cells")
+    """One row per long trip and band: `order_id`, its `n_cells` distinct cells as a `bitmap`, and a `bucket`."""
+    bit = F.pmod(F.hash("cell"), F.lit(64 * _BITMAP_WORDS))
+    flip = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+    words = (F.bit_xor(F.when(F.shiftright(bit, 6) == word, flip).otherwise(0)) for word in range(_BITMAP_WORDS))
+    totals = (
+        sets.select("order_id", "path_length", F.posexplode("cells").alias("place", "cell"))
+        .groupBy("order_id")
+        .agg(
+            F.sum(F.when(F.col("place") == 0, F.col("path_length"))).alias("path_length"),
+            F.count("*").alias("n_cells"),
+            F.array(*words).alias("bitmap"),
+        )
     )
     least_hashes = [F.min(F.xxhash64("cell", F.col("band") * HASHES_PER_BAND + i)) for i in range(HASHES_PER_BAND)]
+    totals = materialize(long_trips(totals, min_length))
     return (
-        spread(sets.drop("path_length").join(long_trips(totals, min_length), "order_id"), "order_id", "square")
+        spread(sets.join(totals, "order_id", "left_semi"), "order_id", "square")
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
         .withColumn("cell", F.explode("cells"))
-        .groupBy("order_id", "n_cells", "band")
+        .groupBy("order_id", "band")
         .agg(F.xxhash64(*least_hashes).alias("bucket"))
-        .drop("band")
+        .join(totals, "order_id")
+        .select("order_id", "n_cells", "bitmap", "bucket")
     )
 
 
 def _best_partners(candidates: DataFrame, sets: DataFrame, min_overlap: float) -> DataFrame:
     sizes = F.col("n_cells"), F.col("partner_cells")
-    possible = candidates.where(F.least(*sizes) / F.greatest(*sizes) >= min_overlap)
+    # Shared cells cancel, so two bitmaps differ in no more bits than there are cells in only one of the trips.
+    unshared = sum(F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("partner_bitmap")[i])) for i in range(_BITMAP_WORDS))
+    unshared = F.greatest(unshared, F.abs(sizes[0] - sizes[1]))
+    possible = candidates.where((sum(sizes) - unshared) / (sum(sizes) + unshared) >= min_overlap)
     pairs = possible.where("order_id != partner_order_id").select("order_id", "partner_order_id", *sizes)
     squares = sets.select("order_id", "square", "cells")
     shared = F.sum(F.size(F.array_intersect("cells", "other_cells")))
@@ -73,7 +90,7 @@ def _best_partners(candidates: DataFrame, sets: DataFrame, min_overlap: float) -
     return (
         look_up(with_own, squares.toDF("partner_order_id", "square", "other_cells"), ["partner_order_id", "square"])
         .groupBy(*pairs.columns)
-        .agg((shared / (sizes[0] + sizes[1] - shared)).alias("overlap"))
+        .agg((shared / (sum(sizes) - shared)).alias("overlap"))
         .where(F.col("overlap") >= min_overlap)
         .groupBy("order_id")
         .agg(F.max(F.struct("overlap", "partner_order_id")).alias("best"))
