@@ -25,9 +25,12 @@ from tripgrid.settings import SLICE_ROWS
 
 # The sample is the only thing collected. There are fewer slices than sampled rows, which bounds every broadcast here.
 MAX_SAMPLE_ROWS = 1_000_000
-SAMPLES_PER_SLICE = 16
 SAMPLE_SEED = 1
 
+# Slices are a quarter the size of the largest whole group, since many small ones hash more evenly over the tasks.
+SAMPLES_PER_WHOLE_GROUP = 32
+SAMPLES_PER_SLICE = 8
+
 
 @dataclass(frozen=True)
 class Ordered:
@@ -162,8 +165,8 @@ def order_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Or
 
 
 def _bounded_sample(rows: DataFrame) -> pa.Table:
-    """About `SAMPLES_PER_SLICE` rows per slice, or evenly fewer where that would exceed `MAX_SAMPLE_ROWS`."""
-    rate = min(1.0, SAMPLES_PER_SLICE / SLICE_ROWS.get(rows.sparkSession))
+    """`SAMPLES_PER_WHOLE_GROUP` out of every `SLICE_ROWS` rows, or evenly fewer to stay within `MAX_SAMPLE_ROWS`."""
+    rate = min(1.0, SAMPLES_PER_WHOLE_GROUP / SLICE_ROWS.get(rows.sparkSession))
     sample = rows.sample(rate, SAMPLE_SEED).persist()
     try:
         thinning = min(1.0, MAX_SAMPLE_ROWS / max(sample.count(), 1))
@@ -181,7 +184,7 @@ def _run_bounds(table: pa.Table) -> np.ndarray:
 
 
 def _choose_cuts(sample: pa.Table, keys: tuple[str, ...]) -> tuple[pa.Table, bool]:
-    """Evenly spaced, distinct rows of each group of the sorted sample, and whether one row alone fills a slice.
+    """Evenly spaced, distinct rows of the sorted sample's oversized groups, and whether any row is itself a flood.
 
     A group's greatest sampled row is never a cut, so no slice is empty.
     """
@@ -189,7 +192,8 @@ def _choose_cuts(sample: pa.Table, keys: tuple[str, ...]) -> tuple[pa.Table, boo
     group = np.searchsorted(groups, values[:-1], side="right") - 1
     before, through = values[:-1] - groups[group], values[1:] - groups[group]
     is_cut = (through // SAMPLES_PER_SLICE > before // SAMPLES_PER_SLICE) & (values[1:] < groups[group + 1])
-    return sample.take(values[:-1][is_cut]), bool((through - before >= SAMPLES_PER_SLICE).any())
+    is_oversized = np.diff(groups)[group] > SAMPLES_PER_WHOLE_GROUP
+    return sample.take(values[:-1][is_cut & is_oversized]), bool((through - before > SAMPLES_PER_WHOLE_GROUP).any())
 
 
 def _cut_tables(whole: Ordered, cuts: pa.Table) -> tuple[DataFrame, DataFrame]:

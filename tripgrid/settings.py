@@ -19,7 +19,7 @@ class Setting:
         return value
 
 
-# Rows of one trip, or of any other ordered group, that one task sorts. Larger groups are sliced.
+# Rows of one trip, or of any other ordered group, up to which one task sorts it whole. Larger groups are sliced.
 SLICE_ROWS = Setting("spark.tripgrid.sliceRows", 131_072)
 
 # Path cells held in one row. Longer paths continue in further rows.
