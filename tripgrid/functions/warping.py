@@ -241,9 +241,14 @@ def tile_edges(trip: Column, template: Column, along_template: Column, along_tri
     return function(trip, template, along_template, along_trip)
 
 
+def rim_edge(costs: Column) -> Column:
+    """An edge with the given costs whose corner lies on the matrix's rim, where no alignment passes."""
+    return F.array_prepend(costs, F.lit(_UNREACHABLE))
+
+
 def entry_edge(n_cells: Column) -> Column:
     """An edge along `n_cells` cells that can only be left from its first cell, at no cost."""
-    return F.array_insert(F.array_repeat(F.lit(_UNREACHABLE), n_cells), 2, F.lit(0).cast("bigint"))
+    return rim_edge(F.array_prepend(F.array_repeat(F.lit(_UNREACHABLE), n_cells - 1), F.lit(0).cast("bigint")))
 
 
 def tile_exits(trip: Column, template: Column, along_template: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.measures import floor_div
-from tripgrid.functions.warping import entry_edge, tile_edges, tile_exits, tile_matches
+from tripgrid.functions.warping import entry_edge, rim_edge, tile_edges, tile_exits, tile_matches
 from tripgrid.operators.paths import Paths, on_axis
 from tripgrid.operators.spreading import spread, union_all
 from tripgrid.settings import RELAY_PIECES
@@ -62,13 +62,13 @@ def _no_edge() -> Column:
     return F.lit(None).cast("array<bigint>")
 
 
-def _with_cells(tiles: DataFrame, trips: Paths, templates: Paths, *also_spread_by: str) -> DataFrame:
+def _with_cells(tiles: DataFrame, trips: Paths, templates: Paths) -> DataFrame:
     """Add the arrays `trip` and `template` that each tile runs along."""
     for side, paths in (("template", templates), ("trip", trips)):
         piece = [f"{side}_key", f"{side}_piece"]
         pieces = paths.pieces.select(paths.key, "piece", "lat", "lon").toDF(*piece, "lat", "lon")
         tiles = tiles.join(pieces, piece).withColumn(side, on_axis("{}")).drop("lat", "lon")
-    return spread(tiles, *_TILE, *also_spread_by)
+    return spread(tiles, *_TILE)
 
 
 def _near_edges(pairs: DataFrame, trips: Paths, templates: Paths) -> DataFrame:
@@ -108,27 +108,24 @@ def _cross_at_once(pairs: DataFrame, trips: Paths, templates: Paths) -> DataFram
     """Near edges from crossing tables. A source or target counts the template cells that an alignment has used."""
     is_first = F.col("trip_piece") == 0
     sources = F.when(is_first, F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), F.col("template_length").cast("int")))
-    entries = (
-        pairs.withColumn("trip_piece", F.explode(F.sequence(F.lit(0), _last_piece("trip", trips) - 1)))
-        .withColumn("template_piece", _last_piece("template", templates))
-        .withColumn("source", F.explode(sources))
-    )
+    all_but_last = F.explode(F.sequence(F.lit(0), _last_piece("trip", trips) - 1)).alias("trip_piece")
+    tiles = pairs.select(*PAIR, all_but_last, _last_piece("template", templates).alias("template_piece"))
     skipped = F.greatest(F.col("source") - 1, F.lit(0))
     rest = F.slice("template", skipped + 1, F.size("template"))
     far = tile_edges(F.col("trip"), rest, F.when(~is_first, entry_edge(F.size(rest))), _no_edge())
     crossings = (
-        _with_cells(entries, trips, templates, "source")
+        _with_cells(tiles, trips, templates)
+        .withColumn("source", F.explode(sources))
         .select(*PAIR, F.col("trip_piece").alias("step"), "source", F.posexplode(far["along_template"]))
         .where(F.col("pos") > 0)
         .select(*PAIR, "step", "source", (skipped + F.col("pos")).alias("target"), F.col("col").alias("cost"))
     )
     reached = _scan(materialize(crossings), pairs.select(*PAIR, F.lit(0).alias("source")))
     costs = F.sort_array(F.collect_list(F.struct("source", "cost")))["cost"]
-    corner = F.slice(entry_edge(F.lit(1)), 1, 1)
     return (
         reached.withColumnRenamed("step", "trip_piece")
         .groupBy(*PAIR, "trip_piece", _last_piece("template", templates).alias("template_piece"))
-        .agg(F.when(~is_first, F.concat(corner, costs)).alias("along_template"), _no_edge().alias("along_trip"))
+        .agg(F.when(~is_first, rim_edge(costs)).alias("along_template"), _no_edge().alias("along_trip"))
     )
 
 
