@@ -1,6 +1,7 @@
 """NumPy helpers for many short sequences that are laid end to end in one array."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,13 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return totals
 
 
+def sort_each(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sort each sequence in place."""
+    for start, end in pairwise(bounds.tolist()):
+        values[start:end].sort()
+    return values
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Which rows differ from the one before. The first row does."""
     differs = np.ones(len(columns[0]), bool)
@@ -57,12 +65,6 @@ def run_bounds(is_first: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(is_first), len(is_first))
 
 
-def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the maximal runs of true values."""
-    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
-    return edges[::2], edges[1::2]
-
-
 def find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of those `values` that the sorted `table` holds, and their first positions in it."""
     places = np.searchsorted(table, values)

@@ -13,7 +13,6 @@ interest, so a large group of near copies costs in proportion to its size. Tasks
 """
 
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.llm.arrays import GOLDEN, as_lists, bounds_of, changes, mix, owners, ranges, run_bounds, sums
+from tripgrid.llm.arrays import GOLDEN, as_lists, bounds_of, changes, mix, owners, ranges, run_bounds, sort_each, sums
 from tripgrid.llm.census import COUNT_SHIFT, DOC, number_shared_keys
 from tripgrid.llm.components import LINKS, connected_components
 from tripgrid.llm.settings import BLOCK_ENTRIES
@@ -90,13 +89,13 @@ def _incidence_rows(texts: DataFrame, shingle_words: int, share: Fraction) -> Da
         padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], shingle_words - 1), 0)
         counts = np.maximum(words.window_counts(shingle_words), np.diff(words.bounds) > 0)
         starts = ranges(words.bounds[:-1] + np.arange(len(batch)) * (shingle_words - 1), counts)
-        keys, rows = _sort_each(gram_hashes(padded, shingle_words)[starts], bounds_of(counts)), owners(counts)
+        keys, rows = sort_each(gram_hashes(padded, shingle_words)[starts], bounds_of(counts)), owners(counts)
         return np.stack([batch["doc_id"].to_numpy()[rows], keys.view(np.int64)]).compress(changes(rows, keys), axis=1)
 
     def assemble(entries: np.ndarray) -> pa.Table:
         ids, columns = entries.take(np.argsort(entries[DOC], kind="stable"), axis=1)
         bounds = run_bounds(changes(ids))
-        columns = _sort_each(columns, bounds)
+        columns = sort_each(columns, bounds)
         shared = changes(ids, columns) & (columns > 0)
         n_shared = sums(shared, bounds)
         sizes = n_shared + sums(columns == 0, bounds)
@@ -117,12 +116,6 @@ def _incidence_rows(texts: DataFrame, shingle_words: int, share: Fraction) -> Da
     return number_shared_keys(texts, shingles, assemble, _ROWS, Words.TYPICAL_SIZE, keep_unshared=True)
 
 
-def _sort_each(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    for start, end in pairwise(bounds.tolist()):
-        values[start:end].sort()
-    return values
-
-
 def _parts(rows: DataFrame) -> Column:
     """An aggregate: into how many parts a group of matrix rows must be cut to give each about half a block."""
     return F.ceil(2 * F.sum("size") / BLOCK_ENTRIES.get(rows.sparkSession)).alias("n_parts")

@@ -3,17 +3,73 @@
 Texts and token lists are reported as digests, so that results stay small and can be compared between runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripgrid.llm import bpe
+from tripgrid.llm.decontamination import find_contamination
 from tripgrid.llm.jaccard import near_duplicate_groups
+from tripgrid.llm.quality import score_quality
 from tripgrid.llm.substring_dedup import repeated_passages
 from tripgrid.llm.suffix_dedup import repeated_byte_spans
-from tripgrid.llm.tables import read_corpus_table
+from tripgrid.llm.tables import read_corpus_table, settle
+from tripgrid.llm.toxicity import TOXIC_FROM, fit_toxicity
+from tripgrid.llm.url_filter import judge_urls
+from tripgrid.llm.vector_search import build_index, quantize_vectors, top_k
+from tripgrid.llm.warc import read_archives, write_archives
+from tripgrid.sources.storage import new_work_folder
+
+GOOD_FROM = 0.3
+
+# The verdict, host and path of each rule for crawled pages.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 
 _N_REMOVED = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is good. A fifth of the documents are held out from learning."""
+    held_out = _in_fold(0, n_folds=5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return _predictions(score_quality(read_corpus_table(spark, data_dir, "documents"), labels), held_out, GOOD_FROM)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of BPE tokens, and digests of their ids and of the bytes that they decode to."""
+    vocabulary, ids = bpe.load_vocabulary(), F.col("ids")
+    return bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(bpe.packed_ids(ids), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 100, the ten others with the highest quantised inner product."""
+    vectors = settle(quantize_vectors(read_corpus_table(spark, data_dir, "embeddings")))
+    return top_k(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per document and benchmark item that it contains, with the place and similarity of the match."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in a new folder of shared storage, and describe each record as it is read back."""
+    folder = new_work_folder(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many bytes lie in 100-byte strings that started earlier, and a digest of the rest."""
     return repeated_byte_spans(read_corpus_table(spark, data_dir, "documents")).select(
@@ -34,3 +90,25 @@ def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 50-word passages of earlier documents, and a digest of the rest."""
     passages = repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     return passages.select("doc_id", "n_words", F.expr(_N_REMOVED), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic. A quarter of the documents are held out from learning."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, n_folds=4)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(docs.select("doc_id", model.score(F.col("text")).alias("score")), held_out, TOXIC_FROM)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether its url is allowed or blocked: by `URL_RULES`, or else by its host's place among the links."""
+    rules = spark.tvf.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)))
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules.toDF("verdict", "host", "path"))
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
+def _predictions(scores: DataFrame, held_out: Column, positive_from: float) -> DataFrame:
+    predicted = (F.col("score") >= positive_from).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

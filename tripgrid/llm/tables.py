@@ -19,6 +19,12 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
+def known_labels(labels: DataFrame, column: str) -> DataFrame:
+    """One `label` of 0 or 1 per `doc_id`, from the rows that have both. If they conflict, 1 counts."""
+    known = labels.select(F.col("doc_id").cast("long"), (F.col(column).cast("int") > 0).cast("int").alias("label"))
+    return known.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Materialize `rows` and have Spark free the shuffles behind them now, not at some later garbage collection."""
     conf = rows.sparkSession.conf

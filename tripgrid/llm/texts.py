@@ -103,7 +103,7 @@ class Words(Bytes):
         joined[self.bounds] = False
         self.starts = np.flatnonzero(inside & ~joined[:-1])
         self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
-        self.bounds = np.searchsorted(self.starts, self.bounds)
+        self.byte_bounds, self.bounds = self.bounds, np.searchsorted(self.starts, self.bounds)
 
     def hashes(self) -> np.ndarray:
         return hash_stretches(self.data, self.starts, self.ends - self.starts)
