@@ -73,7 +73,7 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
         passed = F.col("arrived") * F.col("share")
         moved = look_up(edges, state.where("arrived > 0"), keys).select("kind", "neighbour", passed, passed)
         totals = (F.sum(name).alias(name) for name in ("score", "arrived"))
-        state = settle(state.union(moved).groupBy(*keys).agg(*totals))
+        state = settle(state.withColumn("arrived", F.lit(0.0)).union(moved).groupBy(*keys).agg(*totals))
         if (state.agg(F.sum("arrived")).first()[0] or 0) <= negligible:
             break
     return state.groupBy("host").pivot("kind", ["trust", "distrust"]).sum("score").fillna(0.0)
