@@ -18,7 +18,8 @@ CLEAN = {key: prose(key, 150) for key in range(60)} | {60: None, 61: "", 62: pro
 
 # Insults made up for this test.
 TOXIC = {key: f"idiot {prose(key, 60)} moron {prose(-key, 60)} idiot" for key in range(100, 120)}
-PLANTED = {200: CLEAN[1], 201: CLEAN[2] + " again", 202: f"{prose(202, 50)} {ITEM}", 203: f"{prose(203, 9)}[{PASSAGE}]"}
+QUOTING = prose(203, 90)
+PLANTED = {200: CLEAN[1], 201: CLEAN[2] + " again", 202: f"{prose(202, 50)} {ITEM}", 203: f"{QUOTING}[{PASSAGE}]"}
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,7 @@ def corpus(tmp_path_factory):
 def test_planted_faults_go_and_clean_text_becomes_tokens(spark, corpus):
     result = corpus_pipeline.run(spark, corpus).toArrow()
     texts = bpe.load_vocabulary().decode(result["ids"].combine_chunks()).cast(pa.string()).to_pylist()
-    expected = CLEAN | {60: "", 203: f"{prose(203, 9)}[]", None: "no id"}
+    expected = CLEAN | {60: "", 203: f"{QUOTING}[]", None: "no id"}
     assert dict(zip(result["doc_id"].to_pylist(), texts)) == expected and len(texts) == len(expected)
 
 
