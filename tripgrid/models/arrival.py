@@ -9,9 +9,6 @@ from tripgrid.models.destinations import predict_holdout
 from tripgrid.models.trees import FOREST, Recipe
 from tripgrid.operators.trips import MIN_PATH_LENGTH, long_trips, trip_prefixes
 
-# Reset clocks and unclosed orders give labels of days or years. Training treats them as this long.
-MAX_LEARNED_SECONDS = 2 * 3600
-
 
 def remaining_times(fixes: DataFrame, front: int = 10) -> DataFrame:
     """For each holdout trip, the true and predicted seconds from entering its `front`-th path cell to its last fix.
@@ -33,7 +30,7 @@ def remaining_times(fixes: DataFrame, front: int = 10) -> DataFrame:
         cut["ts"].alias("cut_ts"),
         seconds_left.alias("label_seconds"),
         F.array(*features).alias("log_seconds_features"),
-        F.log1p(F.least(seconds_left, F.lit(MAX_LEARNED_SECONDS))).alias("label_log_seconds"),
+        F.log1p(seconds_left).alias("label_log_seconds"),
     )
     scored = predict_holdout(examples, [Recipe(FOREST, "log_seconds", len(features), depth=9, min_leaf_size=5)])
     return scored.select("order_id", "cut_ts", "label_seconds", F.expm1("pred_log_seconds").alias("pred_seconds"))

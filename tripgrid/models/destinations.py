@@ -12,17 +12,7 @@ from pyspark.sql import functions as F
 from tripgrid.functions.grid import AXES, STUDY_ZONES, Grid
 from tripgrid.functions.measures import metres_between
 from tripgrid.functions.splits import HOLDOUT, TRAIN, fold_of_trip, in_split
-from tripgrid.models.trees import (
-    FOREST,
-    MIN_BOOTSTRAP_ROWS,
-    MODEL_SEED,
-    N_TREES,
-    Recipe,
-    fit_all,
-    per_axis,
-    predict_all,
-    store_examples,
-)
+from tripgrid.models.trees import FOREST, MODEL_SEED, N_TREES, Recipe, fit_all, per_axis, predict_all, store_examples
 from tripgrid.operators.features import DEFAULT_FRONT, destination_examples, sector_examples
 from tripgrid.operators.spreading import concurrently, union_all
 
@@ -82,14 +72,11 @@ def classify_sectors(
     examples = store_examples(sector_examples(fixes, label_grid, front=front))
     examples = examples.withColumn("features", array_to_vector(F.col("sector_features")))
     train, holdout = examples.where(in_split(TRAIN)), examples.where(in_split(HOLDOUT))
-    n_train = train.count()
-    if not n_train:
+    if train.isEmpty():
         return holdout.select("order_id", "label_sector", F.lit(None).cast("bigint").alias("predicted_sector"))
 
     # A sector number runs along a grid row, so telling east from west takes more thresholds than the default.
-    forest = RandomForestClassifier(
-        numTrees=N_TREES, maxDepth=depth, maxBins=64, bootstrap=n_train >= MIN_BOOTSTRAP_ROWS, seed=MODEL_SEED
-    )
+    forest = RandomForestClassifier(numTrees=N_TREES, maxDepth=depth, maxBins=64, seed=MODEL_SEED)
     pipeline = Pipeline(stages=[StringIndexer(inputCol="class_name", outputCol="label"), forest])
     classes, fitted = pipeline.fit(train.withColumn("class_name", F.col("label_sector").cast("string"))).stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=classes.labels)

@@ -20,9 +20,6 @@ MODELS = (FOREST, BOOSTING)
 N_TREES = 20
 MODEL_SEED = 6
 
-# With fewer examples a bootstrap sample can be empty, and its tree would predict 0.
-MIN_BOOTSTRAP_ROWS = 32
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -59,7 +56,10 @@ def per_axis(models: Iterable[str] = MODELS, **settings: int) -> list[Recipe]:
 
 @dataclass(frozen=True)
 class Predictor:
-    """A fitted recipe. Without training examples it has no model and predicts null."""
+    """A fitted recipe. Without training examples it has no model and predicts null.
+
+    The model learns a label's distance from `mean_label`, so a tree whose bootstrap sample is empty predicts the mean.
+    """
 
     recipe: Recipe
     n_train: int
@@ -70,7 +70,7 @@ class Predictor:
         if self.model is None:
             return rows.withColumn(output, F.lit(None).cast("double"))
         scored = self.model.transform(rows.withColumn("features", array_to_vector(self.recipe.features)))
-        return scored.drop("features").withColumnRenamed("prediction", output)
+        return scored.select(*rows.columns, (F.col("prediction") + self.mean_label).alias(output))
 
 
 def store_examples(examples: DataFrame) -> DataFrame:
@@ -80,16 +80,22 @@ def store_examples(examples: DataFrame) -> DataFrame:
 
 def fit_all(recipes: Sequence[Recipe], train: DataFrame) -> list[Predictor]:
     """Fit every recipe on the same stored examples."""
-    n_train, *mean_labels = train.agg(F.count("*"), *(F.avg(recipe.label) for recipe in recipes)).first()
-    models = concurrently(train.sparkSession, lambda recipe: _fit(recipe, train, n_train) if n_train else None, recipes)
-    return [Predictor(recipe, n_train, *fitted) for recipe, *fitted in zip(recipes, mean_labels, models)]
+    labels = {recipe.axis: recipe.label for recipe in recipes}
+    totals = train.agg(F.count("*").alias("n_train"), *(F.avg(label).alias(axis) for axis, label in labels.items()))
+    totals = totals.first()
+
+    def fit(recipe: Recipe) -> Predictor:
+        mean = totals[recipe.axis]
+        return Predictor(recipe, totals.n_train, mean, _fit(recipe, train, mean) if totals.n_train else None)
+
+    return concurrently(train.sparkSession, fit, recipes)
 
 
-def _fit(recipe: Recipe, train: DataFrame, n_train: int) -> RandomForestRegressionModel | GBTRegressionModel:
-    examples = train.select(recipe.features.alias("features"), recipe.label.alias("label"))
+def _fit(recipe: Recipe, train: DataFrame, mean_label: float) -> RandomForestRegressionModel | GBTRegressionModel:
+    examples = train.select(recipe.features.alias("features"), (recipe.label - mean_label).alias("label"))
     shared = {"maxDepth": recipe.depth, "minInstancesPerNode": recipe.min_leaf_size, "seed": MODEL_SEED}
     if recipe.model == FOREST:
-        learner = RandomForestRegressor(numTrees=recipe.n_trees, bootstrap=n_train >= MIN_BOOTSTRAP_ROWS, **shared)
+        learner = RandomForestRegressor(numTrees=recipe.n_trees, **shared)
     else:
         # Under squared loss, trips with equal features act as one weighted example with their mean label. Boosting
         # reads its input once per tree level, and short prefixes have few distinct values however many trips come.
