@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from itertools import product
 from statistics import fmean
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -94,7 +95,9 @@ def test_batches_of_mixed_lengths_and_ranges(pairs):
     assert warping._open_ends(x, y).to_pylist() == ends
     assert [edges["along_template"][1:] for edges in warping._tile_edges(x, y, rim, rim).to_pylist()] == ends
     assert list(map(positions, warping._alignments(x, y).to_pylist())) == paths
-    assert list(map(positions, warping._tile_alignments(x, y, rim).to_pylist())) == paths
+    for step_bytes in (warping._STEP_BYTES, 5):
+        with patch.object(warping, "_STEP_BYTES", step_bytes):
+            assert list(map(positions, warping._tile_alignments(x, y, rim).field("matches").to_pylist())) == paths
 
 
 def test_distances_to_all_templates(spark, town, town_trips, drives, cut_small):
@@ -158,18 +161,20 @@ def test_trips_and_templates_both_in_pieces(spark, configure):
     plain = naive.trips(trip_rows), naive.trips(template_rows)
     assert_rows(templates.template_distances(trips, long_routes), expected_distances(*plain))
     assert_rows(templates.match_open_trips(trips, long_routes), expected_beginnings(*plain))
-    choices = spark.createDataFrame([("long", "lat", 1)], ["order_id", "axis", "template_id"])
-    with pytest.raises(ValueError, match="at most 8 cells"):
-        templates.align_to(choices, trips, long_routes)
+    matches = templates.closest_alignments(trips, long_routes)
+    assert_rows(matches.select("order_id", "axis", "template_id", *warping.MATCH_FIELDS), expected_matches(*plain))
+    assert max(match[3] for match in expected_matches(*plain)) >= 8
 
 
-def test_refinement_moves_a_template_onto_its_road_and_ignores_strays(spark):
+def test_refinement_moves_a_template_onto_its_road_and_ignores_strays_on_request(spark):
     def road(north):
         return cells_along([(north, 0), (north, 20)])
 
     trip_rows = [row for n, north in enumerate([9, 10, 10, 10, 11, 40]) for row in drive(f"trip-{n}", road(north))]
     recorded = paths_of(spark, drive(1, road(13)) + drive(2, road(80)) + drive(3, [(0, 0)]), "template_id")
-    refined = refine_templates(paths_of(spark, trip_rows), recorded)
+    by_all = refine_templates(paths_of(spark, trip_rows), recorded).select("template_id", "refined_lat", "n_trips")
+    assert set(tuples(by_all)) == {(1, 34.215, 6), (2, 34.28, 0)}
+    refined = refine_templates(paths_of(spark, trip_rows), recorded, max_offset_cells=5)
     lons = list(enumerate((108910 + east) / 1000 for east in range(1, 21)))
     assert sorted(tuples(refined)) == [
         *((1, pos, 34.21, lon, 34.213, lon, 5, 188.0, 8.0, 2, True) for pos, lon in lons),

@@ -9,6 +9,7 @@ anti-diagonal of many pairs' cost matrices at a time. Which pairs meet, and wher
 """
 
 import sys
+from collections import deque
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -26,6 +27,7 @@ MATCH_FIELDS = ("template_pos", "trip_pos", "template_cell", "trip_cell")
 _MATCHES = f"array<struct<{', '.join(f'{name} int' for name in MATCH_FIELDS)}>>"
 _DIAGONAL_VALUES = 2**15
 _TABLE_VALUES = 2**22
+_STEP_BYTES = 2**26
 _UNREACHABLE = 2**62
 _TEMPLATE_STEP, _TRIP_STEP = 1, 2
 
@@ -149,20 +151,24 @@ def _alignments(trip_cells: pa.Array, template_cells: pa.Array) -> pa.Array:
     return _match_lists(trips, templates, *map(np.concatenate, zip(*matches)))
 
 
-def _tile_rows(
+def _tile(
     trip: pa.Scalar, template: pa.Scalar, along_template: pa.Scalar, along_trip: pa.Scalar = pa.NA
-) -> Iterator[np.ndarray]:
-    """The rows of one tile of a cost matrix, one per template cell, preceded by and starting with its near edges."""
-    cells = trip.values.to_numpy().astype(np.int64)
+) -> tuple[np.ndarray, ...]:
+    """One tile of a cost matrix: the cells of the trip and the template, and the near edges."""
     row, side = (
         edge.values.to_numpy() if edge.is_valid else np.full(len(beside) + 1, _UNREACHABLE)
         for edge, beside in ((along_trip, trip), (along_template, template))
     )
     if not along_trip.is_valid and not along_template.is_valid:
         row[0] = 0
+    return trip.values.to_numpy().astype(np.int64), template.values.to_numpy(), side, row
+
+
+def _tile_rows(cells: np.ndarray, template: np.ndarray, side: np.ndarray, row: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of a tile, one per template cell, preceded by and starting with its near edges."""
     yield row
     run, run_of = np.zeros_like(row), None
-    for cell, from_side in zip(template.values.to_numpy(), side[1:]):
+    for cell, from_side in zip(template, side[1:]):
         if cell != run_of:
             np.square(np.subtract(cells, cell, out=run[1:]), out=run[1:])
             run, run_of = np.cumsum(run), cell
@@ -178,7 +184,7 @@ def _tile_rows(
 
 def _tile_edges(*columns: pa.Array) -> pa.Array:
     last_columns, last_rows = [], []
-    for tile in zip(*columns):
+    for tile in map(_tile, *columns):
         last_columns.append([])
         for row in _tile_rows(*tile):
             last_columns[-1].append(row[-1])
@@ -187,13 +193,13 @@ def _tile_edges(*columns: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(edges, ["along_template", "along_trip"])
 
 
-def _tile_steps(tile: tuple[pa.Scalar, ...]) -> Iterator[np.ndarray]:
+def _tile_steps(tile: tuple[np.ndarray, ...]) -> Iterator[np.ndarray]:
     return (_step_back(below[1:], row[:-1], below[:-1]) for below, row in pairwise(_tile_rows(*tile)))
 
 
 def _tile_exits(*columns: pa.Array) -> pa.Array:
     exits = []
-    for tile in zip(*columns):
+    for tile in map(_tile, *columns):
         exits.append([])
         places = np.arange(len(tile[0]) + 1)
         row = np.full_like(places, -1)
@@ -204,16 +210,34 @@ def _tile_exits(*columns: pa.Array) -> pa.Array:
     return pa.array(exits, pa.list_(pa.int32()))
 
 
+def _trace_back(trip: np.ndarray, template: np.ndarray, side: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Template and trip positions from a tile's far corner back to the first pair outside it.
+
+    A tile with too many steps to remember is halved, at the price of computing its near half twice.
+    """
+    half = len(template) // 2
+    if half and len(trip) * len(template) > _STEP_BYTES:
+        (middle,) = deque(_tile_rows(trip, template[:half], side, row), maxlen=1)
+        far = _trace_back(trip, template[half:], side[half:], middle) + (half, 0)
+        n_left = far[-1, 1] + 1
+        if not n_left:
+            return far
+        return np.concatenate([far[:-1], _trace_back(trip[:n_left], template[:half], side, row[: n_left + 1])])
+    steps = [step.tobytes() for step in _tile_steps((trip, template, side, row))]
+    i, j, cells = len(template) - 1, len(trip) - 1, []
+    while i >= 0 and j >= 0:
+        cells.append((i, j))
+        i, j = i - bool(steps[i][j] & _TEMPLATE_STEP), j - bool(steps[i][j] & _TRIP_STEP)
+    return np.array([*cells, (i, j)])
+
+
 def _tile_alignments(*columns: pa.Array) -> pa.Array:
-    matches = []
-    for number, tile in enumerate(zip(*columns)):
-        steps = [step.tobytes() for step in _tile_steps(tile)]
-        i, j, cells = len(steps) - 1, len(steps[0]) - 1, []
-        while i >= 0 and j >= 0:
-            cells.append((number, i, j))
-            i, j = i - bool(steps[i][j] & _TEMPLATE_STEP), j - bool(steps[i][j] & _TRIP_STEP)
-        matches.append(np.array(cells, np.int32))
-    return _match_lists(Sequences.of(columns[0]), Sequences.of(columns[1]), *np.concatenate(matches).T)
+    ways = [_trace_back(*tile) for tile in map(_tile, *columns)]
+    numbers = np.repeat(np.arange(len(ways)), [len(way) - 1 for way in ways])
+    inside = np.concatenate([way[:-1] for way in ways]).T
+    matches = _match_lists(Sequences.of(columns[0]), Sequences.of(columns[1]), numbers, *inside)
+    exits = np.transpose([way[-1] for way in ways])
+    return pa.StructArray.from_arrays([matches, *exits], ["matches", "template_exit", "trip_exit"])
 
 
 def warping_costs(trip: Column, template: Column) -> Column:
@@ -256,6 +280,7 @@ def tile_exits(trip: Column, template: Column, along_template: Column) -> Column
     return F.arrow_udf(_tile_exits, "array<int>")(trip, template, along_template)
 
 
-def tile_matches(trip: Column, template: Column, along_template: Column) -> Column:
-    """The matched cells from a tile's far corner back to its near edge."""
-    return F.arrow_udf(_tile_alignments, _MATCHES)(trip, template, along_template)
+def tile_alignment(trip: Column, template: Column, along_template: Column, along_trip: Column) -> Column:
+    """The `matches` from a tile's far corner back to a near edge, and the positions of the next match beyond it."""
+    function = F.arrow_udf(_tile_alignments, f"matches {_MATCHES}, template_exit bigint, trip_exit bigint")
+    return function(trip, template, along_template, along_trip)

@@ -5,6 +5,7 @@ so that the result is again a template.
 """
 
 from dataclasses import replace
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,13 @@ from tripgrid.sources.storage import materialize
 
 
 def refine_templates(
-    trips: Paths, templates: Paths, max_offset_cells: float = 5.0, min_gain: float = 0.01, max_iterations: int = 20
+    trips: Paths, templates: Paths, max_offset_cells: float = inf, min_gain: float = 0.01, max_iterations: int = 20
 ) -> DataFrame:
     """Move every template cell to the mean of the trip cells matched to it, until the routes settle.
 
-    A trip follows its nearest template if it lies no more than `max_offset_cells` off it, as a root mean square per
-    trip cell. Other trips go elsewhere, and would only drag the routes away from the roads they describe. The
-    routes have settled when an iteration lowers the summed distance by at most `min_gain` of the followers' part.
+    Every moving trip follows its nearest template. Setting `max_offset_cells` leaves out the trips that lie further
+    off it, as a root mean square per trip cell, so that they cannot drag a route away from its roads. The routes have
+    settled when an iteration lowers the summed distance by at most `min_gain` of the followers' part.
 
     One row per template and `template_pos`: the refined and the original cell in degrees, the number of trips that
     follow the refined route, their mean distance to the original and to the refined route, the number of
@@ -61,8 +62,9 @@ def _losses(fit: DataFrame) -> tuple[float, float]:
 
 
 def _positions(routes: Paths) -> DataFrame:
-    cells = F.posexplode(F.arrays_zip(*AXES)).alias("template_pos", "cell")
-    return routes.pieces.select("template_id", cells).select("template_id", "template_pos", "cell.*")
+    cells = routes.pieces.select("template_id", "piece", F.posexplode(F.arrays_zip(*AXES)).alias("offset", "cell"))
+    position = (F.col("piece") * routes.piece_cells + F.col("offset")).cast("int").alias("template_pos")
+    return cells.select("template_id", "piece", position, "cell.*")
 
 
 def _average(followers: DataFrame, trips: Paths, routes: Paths) -> Paths:
@@ -76,11 +78,11 @@ def _average(followers: DataFrame, trips: Paths, routes: Paths) -> Paths:
     paths = (
         _positions(routes)
         .join(means, ["template_id", "template_pos"], "left")
-        .groupBy("template_id")
+        .groupBy("template_id", "piece")
         .agg(F.sort_array(F.collect_list(F.struct("template_pos", *moved))).alias("cells"))
-        .select("template_id", "cells.lat", "cells.lon")
+        .select("template_id", "piece", "cells.lat", "cells.lon")
     )
-    return replace(routes, pieces=materialize(routes.pieces.drop(*AXES).join(paths, "template_id")))
+    return replace(routes, pieces=materialize(routes.pieces.drop(*AXES).join(paths, ["template_id", "piece"])))
 
 
 def _cells(routes: Paths, name: str) -> DataFrame:

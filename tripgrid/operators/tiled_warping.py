@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.measures import floor_div
-from tripgrid.functions.warping import entry_edge, rim_edge, tile_edges, tile_exits, tile_matches
+from tripgrid.functions.warping import entry_edge, rim_edge, tile_alignment, tile_edges, tile_exits
 from tripgrid.operators.paths import Paths, on_axis
 from tripgrid.operators.spreading import spread, union_all
 from tripgrid.settings import RELAY_PIECES
@@ -38,20 +38,45 @@ def prefix_costs(pairs: DataFrame, trips: Paths, templates: Paths) -> DataFrame:
 
 
 def matched_cells(pairs: DataFrame, trips: Paths, templates: Paths) -> DataFrame:
-    """Per `PAIR`, one row for each match of the cheapest alignment. Every template must be a single piece."""
-    tiles = _with_cells(materialize(_near_edges(pairs, trips, templates)), trips, templates)
+    """Per `PAIR`, one row for each match of the cheapest alignment."""
+    edges, one_piece = materialize(_near_edges(pairs, trips, templates)), _last_piece("template", templates) == 0
+    traced = [_trace_at_once(pairs.where(one_piece), edges.where(one_piece), trips, templates)]
+    if templates.longest > templates.piece_cells:
+        traced += _trace_by_relay(pairs.where(~one_piece), edges, trips, templates)
+    positions = {
+        f"{side}_pos": (F.col(f"{side}_piece") * paths.piece_cells + F.col(f"{side}_pos")).cast("int")
+        for side, paths in (("trip", trips), ("template", templates))
+    }
+    matches = union_all(traced).select(*_TILE, F.inline("way.matches"))
+    return matches.withColumns(positions).drop("trip_piece", "template_piece")
+
+
+def _trace_at_once(pairs: DataFrame, edges: DataFrame, trips: Paths, templates: Paths) -> DataFrame:
+    """The `way` back through each tile for templates of one piece. A scan of the tiles' exits gives the starts."""
+    tiles = _with_cells(edges, trips, templates)
     trip, template, edge = F.col("trip"), F.col("template"), F.col("along_template")
     from_end = (_last_piece("trip", trips) - F.col("trip_piece")).alias("step")
     ways_back = tiles.select(*PAIR, from_end, F.posexplode(tile_exits(trip, template, edge)).alias("source", "target"))
     last_cell = pairs.select(*PAIR, (F.col("template_length") - 1).cast("int").alias("source"))
     ends = _scan(materialize(ways_back.withColumn("cost", F.lit(0))), last_cell)
-    matches = tile_matches(trip, F.slice(template, 1, F.col("source") + 1), edge)
-    return (
-        spread(tiles.withColumn("step", from_end).join(ends, [*PAIR, "step"]), *_TILE)
-        .select(*PAIR, "trip_piece", F.inline(matches))
-        .withColumn("trip_pos", (F.col("trip_piece") * trips.piece_cells + F.col("trip_pos")).cast("int"))
-        .drop("trip_piece")
-    )
+    way = tile_alignment(trip, F.slice(template, 1, F.col("source") + 1), edge, _no_edge()).alias("way")
+    return spread(tiles.withColumn("step", from_end).join(ends, [*PAIR, "step"]), *_TILE).select(*_TILE, way)
+
+
+def _trace_by_relay(pairs: DataFrame, edges: DataFrame, trips: Paths, templates: Paths) -> list[DataFrame]:
+    """The `way` back through the tiles that an alignment passes, one tile of every pair per step."""
+    sides, steps = {"trip": trips.piece_cells, "template": templates.piece_cells}, []
+    pieces = {f"{side}_piece": floor_div(F.col(f"{side}_end"), size) for side, size in sides.items()}
+    used = {side: (F.col(f"{side}_end") % size + 1).cast("int") for side, size in sides.items()}
+    cells = (F.slice(side, 1, used[side]) for side in sides)
+    way = tile_alignment(*cells, F.col("along_template"), F.slice("along_trip", 1, used["trip"] + 1)).alias("way")
+    onward = [f"{side}_piece * {size} + way.{side}_exit AS {side}_end" for side, size in sides.items()]
+    ends = pairs.selectExpr(*PAIR, *(f"{side}_length - 1 AS {side}_end" for side in sides))
+    while not ends.isEmpty():
+        tiles = _with_cells(ends.withColumns(pieces).join(edges, _TILE), trips, templates)
+        steps.append(materialize(tiles.select(*_TILE, way)))
+        ends = steps[-1].selectExpr(*PAIR, *onward).where("trip_end >= 0")
+    return steps
 
 
 def _last_piece(side: str, paths: Paths) -> Column:

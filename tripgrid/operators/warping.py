@@ -58,8 +58,6 @@ def with_best_beginning(pairs: DataFrame, trips: Paths, others: Paths) -> DataFr
 
 def align(pairs: DataFrame, trips: Paths, others: Paths) -> DataFrame:
     """Expand each pair, on its `axis`, into the matches (`MATCH_FIELDS`) of its cheapest alignment."""
-    if not others.all_inline:
-        raise ValueError(f"a route to align to can have at most {others.inline_cells} cells, not {others.longest}")
 
     def inline(rows: DataFrame) -> DataFrame:
         return rows.select("*", F.inline(warping_matches(on_axis("path.{}"), on_axis("other.{}"))))
