@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 from math import ceil
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tripgrid.functions.bounds import end_costs, inner_costs, outline_of
 from tripgrid.functions.warping import Sequences
 from tripgrid.jobs.trip_table import discover_templates, match_templates
 from tripgrid.operators import companions
+from tripgrid.operators.medoid_proof import better_medoids
 from tripgrid.operators.medoids import PANEL_SIZE, route_clusters
 from tripgrid.operators.neighbours import nearest_paths
 from tripgrid.operators.paths import Paths
@@ -166,6 +168,40 @@ def test_route_clusters_and_their_template_table(spark, town, town_trips, tmp_pa
     assert sorted(matched) == sorted((order_id, medoid, distance) for order_id, _, medoid, distance in rows)
 
 
+def scattered_roads(n_roads, n_trips):
+    rng, rows = random.Random(5), []
+    for road, n in product(range(n_roads), range(n_trips)):
+        corners = [(road // 4 * 28 + far + rng.randrange(4), road % 4 * 22 + far + rng.randrange(4)) for far in (0, 6)]
+        rows += drive(f"trip-{road}-{n}", cells_along(corners))
+    return rows
+
+
+def test_twelve_large_clusters_have_medoids_within_the_guarantee(spark):
+    rows = scattered_roads(12, PANEL_SIZE + 4)
+    trips, clusters = {trip.id: trip for trip in naive.trips(rows)}, defaultdict(list)
+    for order_id, _, medoid, _ in tuples(route_clusters(Paths.from_fixes(fixes_of(spark, rows)), min_length=1)):
+        clusters[medoid].append(trips[order_id])
+    assert len(clusters) == 12 and max(map(len, clusters.values())) > PANEL_SIZE
+    for medoid, sums in zip(clusters, map(summed_distances, clusters.values())):
+        assert sums[medoid] <= 1.25 * min(sums.values())
+
+
+def test_the_proof_replaces_exactly_the_medoids_that_miss_the_guarantee(spark):
+    rows = scattered_roads(3, 30) + drive("trip-0-far", cells_along([(80, 80), (70, 85)]))
+    members, expected = [], {}
+    for road in range(3):
+        group = {trip.id: trip for trip in naive.trips(rows) if trip.id.startswith(f"trip-{road}")}
+        sums = summed_distances(group.values())
+        ranked = sorted(sums, key=lambda key: (sums[key], key))
+        n_good = sum(total <= 1.25 * sums[ranked[0]] for total in sums.values())
+        medoid = ranked[n_good - road % 2]
+        members += [(key, medoid, naive.distance(trip.path, group[medoid].path)) for key, trip in group.items()]
+        expected |= {} if road % 2 else {medoid: ranked[0]}
+    paths = Paths.from_fixes(fixes_of(spark, rows))
+    assigned = spark.createDataFrame(members, ["order_id", "medoid_order_id", "distance"]).join(paths.trips, "order_id")
+    assert better_medoids(materialize(assigned), 1.25, paths) == expected
+
+
 def test_rare_routes_among_many_copies_still_get_their_cluster(spark):
     norths = [10] * 400 + [20, 30]
     rows = [row for n, north in enumerate(norths) for row in drive(f"trip-{n}", [(north, 0), (north, 1), (north, 2)])]

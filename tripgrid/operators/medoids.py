@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import STUDY_GRID, Grid, zone_columns
+from tripgrid.operators.medoid_proof import better_medoids
 from tripgrid.operators.paths import Paths, stays_inside
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.spreading import look_up, spread
@@ -70,25 +71,29 @@ def route_clusters(
     grid: Grid = STUDY_GRID,
     min_length: int = MIN_PATH_LENGTH,
     tolerance: float = 1.1,
-    max_iterations: int = 50,
+    guarantee: float = 1.25,
+    max_iterations: int = 200,
 ) -> DataFrame:
     """Group the long trips inside the grid around `k` of them that differ from each other, or as many as do.
 
     One row per trip with `path_length`, its nearest `medoid_order_id` and the `distance` to it. Assignment and choice
-    of medoids alternate until no medoid's summed distance exceeds `tolerance` times the best found in its cluster.
+    of medoids alternate until no medoid's summed distance exceeds `tolerance` times the best found in its cluster,
+    and it is proven that none exceeds `guarantee` times the true least. Not getting there in time is an error.
     """
     trips = paths.trips.where(stays_inside(grid) & (F.col("path.length") >= min_length)).select("path")
     members, sums = _cluster_around(trips, _choose_seeds(trips, k, paths), k, paths)
     for _ in range(max_iterations):
         found = near_medoids(members, ["medoid_order_id"], paths)
         rivals = found.select("medoid_order_id", "order_id", "total").collect()
+        better = {medoid: rival for medoid, rival, total in rivals if total < sums[medoid]}
         if all(sums[medoid] <= tolerance * total for medoid, _, total in rivals):
-            break
-        better = [rival if total < sums[medoid] else medoid for medoid, rival, total in rivals]
-        different = _choose_seeds(trips.where(F.col("path.id").isin(better)), k, paths)
-        members, sums = _cluster_around(trips, different, k, paths)
-    described = F.col("path.id").alias("order_id"), F.col("path.length").alias("path_length")
-    return members.select(*described, "medoid_order_id", "distance")
+            better = better_medoids(members, guarantee, paths)
+        if not better:
+            described = F.col("path.id").alias("order_id"), F.col("path.length").alias("path_length")
+            return members.select(*described, "medoid_order_id", "distance")
+        proposed = trips.where(F.col("path.id").isin([better.get(medoid, medoid) for medoid in sums]))
+        members, sums = _cluster_around(trips, _choose_seeds(proposed, k, paths), k, paths)
+    raise RuntimeError(f"the {k} route clusters did not settle within {max_iterations} iterations")
 
 
 def _draw(seed: int) -> Column:
