@@ -44,7 +44,7 @@ def _merge(store: TripStore, fixes: DataFrame) -> DataFrame:
     A batch counts once its trips are written, so a merge that stopped earlier is simply done again under the same
     number. A merge that brings nothing new writes nothing.
     """
-    batch = max(store.trips.batches(), default=-1) + 1
+    batch = store.n_batches()
     if not batch or not store.knows_all(fixes, batch):
         store.add(fixes, batch)
     before = store.trips.read(before=batch).select("order_id", F.col("n_fixes").alias("n_before"))

@@ -1,7 +1,6 @@
 """Parquet tables that grow or change one numbered batch at a time."""
 
 from dataclasses import dataclass
-from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql.types import StructType
 from tripgrid.functions.literals import literal_table
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.spreading import look_up
-from tripgrid.sources.storage import finished_tables, write_table
+from tripgrid.sources.storage import finished_tables, has_files, write_table
 
 
 @dataclass(frozen=True)
@@ -31,10 +30,10 @@ class BatchLog:
     partition_by: tuple[str, ...] = ()
     fold: int = 16
 
-    def batches(self) -> dict[int, str]:
-        """The location of each finished batch, by number."""
-        finished = finished_tables(self.spark, self.folder)
-        return {int(name.removeprefix("batch=")): location for name, location in finished.items()}
+    def n_batches(self) -> int:
+        """The number after that of the latest finished batch. Only this lists the folders of all batches."""
+        finished = finished_tables(self.spark, self.folder, "batch=*")
+        return max((int(name.removeprefix("batch=")) for name in finished), default=-1) + 1
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Append or upsert `rows` as the given batch, and read them back."""
@@ -48,12 +47,18 @@ class BatchLog:
         stored = write_table(rows, self.folder, f"batch={batch}", self.partition_by)
         return stored.where(F.col("written_in") == batch).drop("written_in")
 
-    def read(self, before: float = inf, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now or was `before` a batch, optionally only the rows with a key in `matching`."""
-        rows = self._scan(0, before)
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now or was `before` a batch, optionally only the rows with a key in `matching`.
+
+        If `matching` has the first partition column, no other partitions than its own are listed or opened.
+        """
+        partitions = None
+        if matching is not None and self.partition_by and (name := self.partition_by[0]) in matching.columns:
+            partitions = [f"{name}={value}" for (value,) in matching.select(name).distinct().collect()]
+        rows = self._scan(0, self.n_batches() if before is None else before, partitions)
         if matching is not None:
             rows = look_up(rows, matching, matching.columns, "left_semi")
-        return self._latest(rows).drop("written_in")
+        return self._latest(rows).select(StructType.fromDDL(self.schema).names)
 
     def _first_held_by(self, batch: int) -> int:
         span = 1
@@ -61,13 +66,15 @@ class BatchLog:
             span *= self.fold
         return batch + 1 - span
 
-    def _scan(self, first: int, before: float) -> DataFrame:
-        """The rows written from batch `first` on and `before` another."""
+    def _scan(self, first: int, before: int, partitions: list[str] | None = None) -> DataFrame:
+        """The rows written from batch `first` on and `before` another. The numbers tell which folders hold them."""
         schema, locations = f"{self.schema}, written_in bigint", []
-        for batch, location in sorted(self.batches().items(), reverse=True):
-            if first <= batch < before:
-                locations.append(location)
-                before = self._first_held_by(batch)
+        while before > first:
+            finished = finished_tables(self.spark, self.folder, f"batch={before - 1}")
+            locations += finished.values()
+            before = self._first_held_by(before - 1) if finished else before - 1
+        if partitions is not None:
+            locations = [f"{at}/{name}" for at in locations for name in partitions if has_files(self.spark, at, name)]
         if not locations:
             return literal_table(self.spark, [], schema).limit(0)
         rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*locations)

@@ -6,6 +6,7 @@ version that was written to its end. A failed rerun therefore leaves the earlier
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,15 +47,19 @@ def current_versions(spark: SparkSession, folder: str, names: str = "*") -> dict
     return dict(sorted((parts[-3], _version_number(parts[-2])) for parts in markers))
 
 
-def finished_tables(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The location of the current version of each table in `folder`, by name."""
-    return {name: _location(folder, name, version) for name, version in current_versions(spark, folder).items()}
+def finished_tables(spark: SparkSession, folder: str, names: str = "*") -> dict[str, str]:
+    """The location of the current version of each table in `folder` that matches `names`, by name."""
+    return {name: _location(folder, name, version) for name, version in current_versions(spark, folder, names).items()}
 
 
 def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
     return name in current_versions(spark, folder, name)
 
 
+def has_files(spark: SparkSession, folder: str, pattern: str) -> bool:
+    return bool(_matches(spark, folder, pattern))
+
+
 def write_table(
     rows: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = (), version: int | None = None
 ) -> DataFrame:
@@ -84,6 +89,9 @@ def _version_number(folder_name: str) -> int:
 
 def _glob(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     """The components of each path that matches `pattern` under `folder`, on whichever file system that is."""
+    return [status.getPath().toString().split("/") for status in _matches(spark, folder, pattern)]
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString().split("/") for status in found or []]
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []

@@ -1,0 +1,50 @@
+"""Per-trip tables in which a batch finds its trips without reading those that closed long ago.
+
+Every trip is filed under a `home`: the day of its earliest fix in the batch that first showed it. All its rows go to
+that partition, however late they come. The trips of a batch have few homes, so the batch opens few partitions. Only
+the directory of homes, two numbers per trip, is searched whole.
+"""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tripgrid.operators.spreading import look_up, lookup_table
+from tripgrid.sources.batch_log import BatchLog
+
+
+class TripDirectory:
+    """The home of each trip, by a hash of its id. Trips whose hashes collide just share a home."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.log = BatchLog(spark, f"{folder}/homes", "trip bigint, home int")
+
+    def locate(self, rows: DataFrame, batch: int, time: str = "ts") -> DataFrame:
+        """A lookup table of `order_id` and `home` for the trips in `rows`. Unknown trips are filed under this batch."""
+        first_day = F.unix_date(F.min(time).cast("date")).alias("first_day")
+        seen = lookup_table(rows.groupBy("order_id", F.xxhash64("order_id").alias("trip")).agg(first_day))
+        known = self.log.read(before=batch, matching=seen.select("trip"))
+        home = F.coalesce("home", F.min("first_day").over(Window.partitionBy("trip"))).alias("home")
+        is_new = F.col("home").isNull().alias("is_new")
+        located = lookup_table(seen.join(known, "trip", "left").select("order_id", "trip", is_new, home))
+        self.log.write(batch, located.where("is_new").select("trip", "home").distinct())
+        return located.select("order_id", "home")
+
+
+@dataclass(frozen=True)
+class FiledLog:
+    """A `BatchLog` with the column `order_id` whose rows lie in the partitions of their trips' homes."""
+
+    log: BatchLog
+
+    @classmethod
+    def of(cls, plain: BatchLog) -> "FiledLog":
+        return cls(replace(plain, schema=f"{plain.schema}, home int", partition_by=("home",)))
+
+    def write(self, batch: int, rows: DataFrame, located: DataFrame) -> DataFrame:
+        return self.log.write(batch, look_up(rows, located, "order_id")).drop("home")
+
+    def read(self, before: int | None = None, located: DataFrame | None = None) -> DataFrame:
+        """The rows of all trips, or just of the `located` ones."""
+        return self.log.read(before, located).drop("home")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tripgrid.models.store import has_predictors, load_predictors, save_predictors
 from tripgrid.models.trees import FOREST, Predictor, fit_all, per_axis, predict_all, store_examples
 from tripgrid.operators.features import DEFAULT_FRONT, destination_examples, prefix_features
-from tripgrid.operators.spreading import distinct_keys, look_up, lookup_table
+from tripgrid.operators.spreading import look_up, lookup_table
 from tripgrid.operators.trips import long_trips, trip_prefixes
 from tripgrid.operators.validation import valid_fixes
 from tripgrid.sources.tables import FIX_SCHEMA
+from tripgrid.streaming.filing import FiledLog, TripDirectory
 from tripgrid.streaming.job import StreamJob
 
 
@@ -25,9 +26,10 @@ class DestinationScores(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.model_folder = f"{folder}/models"
-        self.early_fixes = self.table("early_fixes", FIX_SCHEMA)
+        self.directory = TripDirectory(spark, folder)
+        self.early_fixes = FiledLog.of(self.table("early_fixes", FIX_SCHEMA))
         schema = "order_id string, ready_ts timestamp_ntz, pred_lat double, pred_lon double"
-        self.predictions = self.table("predictions", schema, key=("order_id",))
+        self.predictions = FiledLog.of(self.table("predictions", schema, key=("order_id",)))
 
     def train_once(self, history: DataFrame, front: int = DEFAULT_FRONT) -> None:
         """Fit and save a forest per axis on finished trips. A resumed job keeps the forests that it started with."""
@@ -41,12 +43,14 @@ class DestinationScores(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         front, fixes = self.forests[0].recipe.front, valid_fixes(rows)
-        scored = lookup_table(self.predictions.read(before=batch, matching=distinct_keys(fixes, "order_id")))
+        touched = self.directory.locate(fixes, batch)
+        scored = lookup_table(self.predictions.read(batch, touched))
         early = look_up(fixes, scored, "order_id", "left").where(F.col("ts") <= F.coalesce("ready_ts", "ts"))
-        changed = distinct_keys(self.early_fixes.write(batch, early), "order_id")
-        ready = long_trips(trip_prefixes(self.early_fixes.read(before=batch + 1, matching=changed), front), front)
+        with_news = self.early_fixes.write(batch, early, touched).select("order_id").distinct()
+        changed = lookup_table(with_news.join(touched, "order_id"))
+        ready = long_trips(trip_prefixes(self.early_fixes.read(batch + 1, changed), front), front)
         examples = ready.withColumns({**prefix_features(), "ready_ts": F.element_at("prefix.ts", front)})
-        self.predictions.write(batch, predict_all(self.forests, examples, "pred_{axis}"))
+        self.predictions.write(batch, predict_all(self.forests, examples, "pred_{axis}"), changed)
 
     def result(self) -> DataFrame:
         return self.predictions.read()

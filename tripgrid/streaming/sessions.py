@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import cell_of
 from tripgrid.functions.measures import seconds, time_slot
-from tripgrid.operators.spreading import distinct_keys, lookup_table
+from tripgrid.operators.spreading import lookup_table
 from tripgrid.operators.validation import valid_fixes
 from tripgrid.sources.storage import materialize
+from tripgrid.streaming.filing import FiledLog, TripDirectory
 from tripgrid.streaming.job import StreamJob
 from tripgrid.streaming.stores import on_dates_of, with_leg
 
@@ -26,7 +27,8 @@ class TripSessions(StreamJob):
         super().__init__(spark, folder)
         self.gap = max_gap_seconds
         self.visits = self.table("visits", f"{_SPAN}, slot bigint, cell bigint, date date", partition_by=("date",))
-        self.sessions = self.table("sessions", f"{_SPAN}, n_cells bigint", key=("order_id", "start_ts"))
+        self.sessions = FiledLog.of(self.table("sessions", f"{_SPAN}, n_cells bigint", key=("order_id", "start_ts")))
+        self.directory = TripDirectory(spark, folder)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         visits = self.visits.write(
@@ -35,13 +37,15 @@ class TripSessions(StreamJob):
             .groupBy("order_id", "date", time_slot(F.col("ts"), self.gap).alias("slot"), cell_of().alias("cell"))
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_fixes")),
         )
-        known = self._current(self.sessions.read(before=batch, matching=distinct_keys(visits, "order_id")))
+        touched = self.directory.locate(visits, batch, "start_ts")
+        known = self._current(self.sessions.read(batch, touched))
         spans = materialize(self._merge(known, visits))
         changed = spans.where("is_new").select("order_id", "session_start", "session_end").distinct()
         # A session that is now part of one starting earlier is superseded by a row without an end.
         absorbed = spans.where(~F.col("is_new") & (F.col("start_ts") > F.col("session_start")))
-        endless = absorbed.select(*self.sessions.key)
-        self.sessions.write(batch, self._recount(changed, batch).unionByName(endless, allowMissingColumns=True))
+        endless = absorbed.select("order_id", "start_ts")
+        sessions = self._recount(changed, batch).unionByName(endless, allowMissingColumns=True)
+        self.sessions.write(batch, sessions, touched)
 
     def result(self) -> DataFrame:
         return self._current(self.sessions.read())

@@ -14,6 +14,7 @@ from tripgrid.operators.trips import endpoint_aggregates, trip_steps
 from tripgrid.operators.validation import FIX_COLUMNS, FIX_ORDER
 from tripgrid.sources.batch_log import BatchLog
 from tripgrid.sources.tables import FIX_SCHEMA
+from tripgrid.streaming.filing import FiledLog, TripDirectory
 
 # A leg is one clock hour of one trip.
 LEG = ("order_id", "date", "hour")
@@ -48,8 +49,8 @@ class FixStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.log = BatchLog(spark, f"{folder}/fixes", f"{FIX_SCHEMA}, date date", partition_by=("date",))
 
-    def read(self) -> DataFrame:
-        return self.log.read().select(*FIX_COLUMNS)
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.log.read(before).select(*FIX_COLUMNS)
 
     def in_legs_of(self, fixes: DataFrame, batch: int) -> DataFrame:
         """The fixes that were stored before `batch` in the legs that `fixes` fall into."""
@@ -70,22 +71,27 @@ class TripStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.fixes = FixStore(spark, folder)
         leg, first_place = "order_id string, date date, hour int", "first_lat double, first_lon double"
-        self.legs = BatchLog(spark, f"{folder}/legs", f"{leg}, {_SUMMARY}, {first_place}, {_LAST_FIX}", LEG)
-        self.trips = BatchLog(spark, f"{folder}/trips", f"order_id string, {_SUMMARY}, {_LAST_FIX}", ("order_id",))
+        legs = BatchLog(spark, f"{folder}/legs", f"{leg}, {_SUMMARY}, {first_place}, {_LAST_FIX}", LEG)
+        trips = BatchLog(spark, f"{folder}/trips", f"order_id string, {_SUMMARY}, {_LAST_FIX}", ("order_id",))
+        self.directory, self.legs, self.trips = TripDirectory(spark, folder), FiledLog.of(legs), FiledLog.of(trips)
+
+    def n_batches(self) -> int:
+        """How many batches were applied to their end."""
+        return self.trips.log.n_batches()
 
     def knows_all(self, fixes: DataFrame, batch: int) -> bool:
         """Whether the batches before `batch` already stored every one of `fixes`."""
         return unseen(fixes, self.fixes.in_legs_of(fixes, batch)).isEmpty()
 
     def add(self, fixes: DataFrame, batch: int) -> DataFrame:
-        """Store the unseen ones of `fixes` and upsert the trips that they change. Returns those trips' `order_id`."""
+        """Store the unseen ones of `fixes` and upsert the trips that they change. Returns those trips, located."""
         earlier = self.fixes.in_legs_of(fixes, batch)
         appended = self.fixes.append(unseen(fixes, earlier), batch)
         steps = trip_steps(appended.unionByName(earlier), LEG).rows
         counts = F.count("*").alias("n_fixes"), F.count_if(changed_cell()).alias("path_length")
-        self.legs.write(batch, steps.groupBy(*LEG).agg(*counts, *endpoint_aggregates()))
-        changed = distinct_keys(appended, "order_id")
-        self.trips.write(batch, _join_legs(self.legs.read(before=batch + 1, matching=changed)))
+        changed = self.directory.locate(appended, batch)
+        self.legs.write(batch, steps.groupBy(*LEG).agg(*counts, *endpoint_aggregates()), changed)
+        self.trips.write(batch, _join_legs(self.legs.read(batch + 1, changed)), changed)
         return changed
 
 

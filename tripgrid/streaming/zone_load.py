@@ -1,5 +1,8 @@
 """How busy each zone is, over sliding windows."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +11,7 @@ from tripgrid.functions.grid import zone_columns
 from tripgrid.functions.literals import named
 from tripgrid.functions.measures import from_epoch_seconds, seconds, time_slot
 from tripgrid.operators.validation import FIX_COLUMNS, VALID, with_verdict
+from tripgrid.sources.tables import FIX_SCHEMA
 from tripgrid.streaming.job import StreamJob
 
 _WINDOW_AND_ZONE = ("window_start", "lat_zone", "lon_zone")
@@ -70,12 +74,20 @@ class ZoneLoad(StreamJob):
 
     def _presence(self, fixes: DataFrame) -> DataFrame:
         """The running number of distinct fixes per trip, zone and `window_start`, in seconds since 1970."""
+
+        def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # A stream's deduplication has no partial step, so a flood of one fix would all go to one task.
+            for batch in batches:
+                yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
         # A watermark starts at 1970 and would drop anything earlier, so times are moved past that by whole slides.
         shift = _SHIFT_SECONDS // self.slide * self.slide
         slide_start = F.timestamp_seconds(time_slot(F.col("ts"), self.slide) * self.slide + shift)
         window = F.window("at", f"{self.length} seconds", f"{self.slide} seconds")
         return (
-            fixes.select(*FIX_COLUMNS, slide_start.alias("at"))
+            fixes.select(*FIX_COLUMNS)
+            .mapInArrow(fold_copies, FIX_SCHEMA)
+            .withColumn("at", slide_start)
             .withWatermark("at", f"{2 * (self.tolerance + self.slide)} seconds")
             .dropDuplicates()
             .groupBy(window, *named(zone_columns()), "order_id")
