@@ -10,19 +10,23 @@ from tripgrid.functions.measures import floor_div
 
 
 class Stretch(NamedTuple):
-    """`size` consecutive path cells that start `offset` after their window's anchor and go to `pos` in the features."""
+    """`size` consecutive path cells that start `offset` after their window's anchor and go to `pos` in the features.
+
+    A path of even length has two midpoints. A `lean` of 1 anchors the window at the later one.
+    """
 
     window_name: str
     offset: int
     size: int
     pos: int
+    lean: int
 
 
-def window_anchor(window_name: Column, path_length: Column) -> Column:
+def window_anchor(window_name: Column, path_length: Column, lean: Column | int) -> Column:
     """The path index that a window is measured from: the start, the midpoint, or just past the end."""
     return (
         F.when(window_name == "front", 0)
-        .when(window_name == "middle", floor_div(path_length - 1, 2))
+        .when(window_name == "middle", floor_div(path_length - 1 + lean, 2))
         .otherwise(path_length)
     )
 
@@ -33,7 +37,7 @@ class FeatureLayout:
 
     With midpoint c and q = max(middle // 2 - 1, 0), the middle window holds cells c-q to c and then the q cells
     that end at c+1, so from a size of 6 some cells come twice. `centered` takes exactly `middle` consecutive cells
-    around the midpoint instead.
+    from index (path length - middle) // 2 instead.
     """
 
     front: int = 3
@@ -63,15 +67,16 @@ class FeatureLayout:
     @property
     def stretches(self) -> list[Stretch]:
         if self.centered or not self.middle:
-            middle = [(-((self.middle - 1) // 2), self.middle)]
+            middle = [(-(self.middle // 2), self.middle)]
         else:
             wing = max(self.middle // 2 - 1, 0)
             middle = [(-wing, wing + 1), (2 - wing, wing)]
         spans = [("front", 0, self.front), *(("middle", *span) for span in middle), ("back", -self.back, self.back)]
+        lean = int(self.centered and self.middle % 2 == 0)
         stretches: list[Stretch] = []
         for name, offset, size in spans:
             if size:
-                stretches.append(Stretch(name, offset, size, sum(earlier.size for earlier in stretches)))
+                stretches.append(Stretch(name, offset, size, sum(earlier.size for earlier in stretches), lean))
         return stretches
 
     @property
@@ -82,7 +87,7 @@ class FeatureLayout:
         """The features of a path held as an array; empty if the path is too short."""
         length, nothing = F.size(path), F.slice(path, 1, 0)
         windows = [
-            F.slice(path, (window_anchor(F.lit(name), length) + offset + 1).cast("int"), size)
-            for name, offset, size, _ in self.stretches
+            F.slice(path, (window_anchor(F.lit(name), length, lean) + offset + 1).cast("int"), size)
+            for name, offset, size, _, lean in self.stretches
         ]
         return F.when(length >= self.min_length, F.concat(nothing, *windows)).otherwise(nothing)

@@ -81,8 +81,9 @@ def layout_features(cells: DataFrame, layouts: Mapping[int, FeatureLayout]) -> D
         for spec_id, layout in layouts.items()
         for stretch in layout.stretches
     ]
-    fields = "spec_id bigint, min_length bigint, window_name string, offset bigint, size bigint, pos bigint"
-    into_stretch = F.col("path_pos") - window_anchor(F.col("window_name"), F.col("path_length")) - F.col("offset")
+    fields = "spec_id bigint, min_length bigint, window_name string, offset bigint, size bigint, pos bigint, lean int"
+    anchor = window_anchor(F.col("window_name"), F.col("path_length"), F.col("lean"))
+    into_stretch = F.col("path_pos") - anchor - F.col("offset")
     return (
         cells.withColumnRenamed("pos", "path_pos")
         .select("*", each_of(stretches, fields))
