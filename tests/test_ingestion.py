@@ -7,6 +7,8 @@ import pytest
 from tests.support import assert_rows
 from tests.town import HEADER, csv_line, drive, fix, write_tables
 from tripgrid.jobs import ingest
+from tripgrid.jobs.profiling import profile_lengths
+from tripgrid.jobs.trip_table import import_export
 from tripgrid.sources.batch_log import BatchLog
 from tripgrid.sources.storage import read_stored
 from tripgrid.sources.tables import read_fixes_at
@@ -70,6 +72,41 @@ def test_other_exports_are_read_by_their_column_names(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    "times",
+    [
+        ("999999999999", "1709510400000", "1709510400001"),
+        ("-10.5", "-9.25", "0.000001"),
+        ("2024-03-04T12:00:00+08:00", "2024-03-04 04:30:00", "2024-03-04T05:00:00Z"),
+        ("2024/03/04 17:05:09", "2024/03/04 17:05:10", "2024/03/05 01:00:00"),
+    ],
+)
+def test_an_export_becomes_trips_whatever_its_kind_of_time(spark, tmp_path, times):
+    lines = [f"{time},{step}.5,1,007 " for step, time in enumerate(times)][::-1]
+    lines += ["n/a,1,1,007 ", f"{times[0]},1,1,", f'{times[0]},9,1,"two\nlines"']
+    write_csv(tmp_path / "in" / "export.csv", lines, header="TimeStamp,lat,lon,OrderID")
+    assert_rows(
+        import_export(spark, f"{tmp_path}/in", str(tmp_path)),
+        [("007 ", 3, 2, [1.5, 2.5], [1.0, 1.0], 2.5, 1.0), ("two\nlines", 1, 0, [], [], 9.0, 1.0)],
+    )
+    assert_rows(read_stored(spark, str(tmp_path), "import_report"), [(6, 2, 1, 1, 0, 0)])
+
+
+def test_a_folder_with_times_in_milliseconds_is_profiled(spark, tmp_path):
+    files = {"a": ["x,1709510400002,1,1", "y,5,1,1"], "b": ["x,1709510400001,2,2", "x,1709510400000,1,1"]}
+    for name, lines in files.items():
+        write_csv(tmp_path / "in" / f"{name}.csv", lines, header="OrderID,TimeStamp,lat,lon")
+    profile_lengths(spark, f"{tmp_path}/in", str(tmp_path))
+    assert_rows(read_stored(spark, str(tmp_path), "trips_per_length"), [(0, 1), (1, 0), (2, 1)])
+
+
+@pytest.mark.parametrize("job", [import_export, profile_lengths])
+def test_an_export_without_any_readable_time_is_refused(spark, tmp_path, job):
+    write_csv(tmp_path / "export.csv", ["a,,1,1", "a,n/a,1,1"], header="OrderID,TimeStamp,lat,lon")
+    with pytest.raises(ValueError, match="TimeStamp"):
+        job(spark, f"{tmp_path}/export.csv", f"{tmp_path}/out")
+
+
 def test_validation_stores_every_row_in_one_of_two_tables(spark, town, town_rows, town_trips, tmp_path):
     ingest.validate_feed(spark, f"{town}/gps_fixes.parquet", str(tmp_path))
     valid = [(trip.id, *one) for trip in town_trips for one in trip.fixes]

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tripgrid.functions.grid import Grid
-from tripgrid.jobs import ingest, modelling, profiling, trip_table
+from tripgrid.jobs import ingest, modelling, profiling, retraining, trip_table
 from tripgrid.plans.catalogue import QUERIES
 from tripgrid.session import build_session
 from tripgrid.sources.csv_files import read_deliveries
@@ -28,6 +28,7 @@ BATCH_JOBS = (
     ingest.merge_fixes,
     ingest.merge_deliveries,
     trip_table.build_trips,
+    trip_table.import_export,
     trip_table.discover_templates,
     trip_table.match_templates,
     profiling.profile_deliveries,
@@ -44,6 +45,8 @@ BATCH_JOBS = (
     modelling.cluster_destinations,
     modelling.train_models,
     modelling.score_trips,
+    retraining.start_serving,
+    retraining.retrain,
 )
 STREAM_JOBS = {
     "fixes": FixIngest,
@@ -102,6 +105,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         option = {"type": parameter.annotation, "default": parameter.default, "help": "default: %(default)s"}
         if parameter.annotation is Grid:
             option |= {"type": _parse_grid, "metavar": "LAT_MIN,LAT_MAX,LON_MIN,LON_MAX,CELLS_PER_DEGREE"}
+        if parameter.annotation is bool:
+            option = {"action": "store_true"}
         if parameter.default is parameter.empty:
             option = {"type": option["type"], "required": True}
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)

@@ -1,4 +1,4 @@
-"""What profiling and model jobs start from: a table of fixes, or the output folder of `build_trips`.
+"""What jobs start from: a table of fixes, a store that fixes were merged into, or the output of `build_trips`.
 
 Starting from stored trips saves shuffling and sorting the fixes again.
 """
@@ -6,19 +6,30 @@ Starting from stored trips saves shuffling and sorting the fixes again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgrid.functions.grid import AXES, cell_of_degrees
+from tripgrid.functions.grid import AXES
 from tripgrid.functions.layouts import FeatureLayout
 from tripgrid.functions.splits import split_of_trip
 from tripgrid.operators.features import destination_examples, labels, layout_examples
 from tripgrid.operators.trips import MIN_PATH_LENGTH, long_trips, path_cells, summarize_trips, trip_endpoints
 from tripgrid.sources.storage import is_stored, read_stored
 from tripgrid.sources.tables import read_fixes_at
+from tripgrid.streaming.stores import TripStore
 
 _EXAMPLE_COLUMNS = ["order_id", "split", "path_length", "lat_features", "lon_features", "label_lat", "label_lon"]
 
 
+def fixes_at(spark: SparkSession, source: str) -> DataFrame:
+    """The valid fixes of a table, or those of all finished merges into a store."""
+    store = TripStore(spark, source)
+    n_batches = store.n_batches()
+    return store.fixes.read(before=n_batches) if n_batches else read_fixes_at(spark, source)
+
+
 def trips_at(spark: SparkSession, source: str) -> DataFrame:
     """One row per trip with at least `order_id`, `n_fixes` and `path_length`."""
+    store = TripStore(spark, source)
+    if store.n_batches():
+        return store.trips.read()
     if is_stored(spark, source, "trips"):
         return read_stored(spark, source, "trips")
     return summarize_trips(read_fixes_at(spark, source))
@@ -27,29 +38,12 @@ def trips_at(spark: SparkSession, source: str) -> DataFrame:
 def examples_at(spark: SparkSession, source: str, layout: FeatureLayout) -> DataFrame:
     """One example per long trip: its split, `path_length`, the layout's features on each axis, and its labels."""
     if is_stored(spark, source, "trips"):
-        examples = _from_stored_trips(spark, source, layout)
+        trips = long_trips(read_stored(spark, source, "trips"), max(MIN_PATH_LENGTH, layout.min_length))
+        features = {f"{axis}_features": layout.cut(F.col(f"path_{axis}")) for axis in AXES}
+        examples = trips.withColumns({"split": split_of_trip(), **features})
     elif layout.needs_finished_trip:
-        fixes = read_fixes_at(spark, source)
+        fixes = fixes_at(spark, source)
         examples = layout_examples(path_cells(fixes), trip_endpoints(fixes).select("order_id", *labels()), {0: layout})
     else:
-        examples = destination_examples(read_fixes_at(spark, source), layout.front)
+        examples = destination_examples(fixes_at(spark, source), layout.front)
     return examples.select(_EXAMPLE_COLUMNS)
-
-
-def _from_stored_trips(spark: SparkSession, folder: str, layout: FeatureLayout) -> DataFrame:
-    trips = long_trips(read_stored(spark, folder, "trips"), max(MIN_PATH_LENGTH, layout.min_length))
-    is_whole = F.size("path_lat") == F.col("path_length")
-    features = {f"{axis}_features": layout.cut(F.col(f"path_{axis}")) for axis in AXES}
-    examples = trips.where(is_whole).withColumns({"split": split_of_trip(), **features}).select(_EXAMPLE_COLUMNS)
-    overflow = read_stored(spark, folder, "path_overflow", written_with="trips")
-    if overflow.isEmpty():
-        return examples
-    heads = trips.where(~is_whole)
-    pieces = heads.withColumn("first_pos", F.lit(0)).select(overflow.columns).union(overflow)
-    cells = pieces.select("*", F.posexplode(F.arrays_zip("path_lat", "path_lon"))).select(
-        "order_id",
-        "path_length",
-        (F.col("first_pos") + F.col("pos")).alias("pos"),
-        *(cell_of_degrees(F.col(f"col.path_{axis}")).alias(f"{axis}_cell") for axis in AXES),
-    )
-    return examples.union(layout_examples(cells, heads, {0: layout}).select(_EXAMPLE_COLUMNS))

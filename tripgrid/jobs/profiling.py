@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgrid.jobs.inputs import trips_at
+from tripgrid.jobs.inputs import fixes_at, trips_at
 from tripgrid.operators.lengths import BAND_WIDTH, N_BINS, histogram, length_bands, length_distribution
 from tripgrid.operators.sectors import daily_sector_sketches, roll_up_sketches
 from tripgrid.operators.trips import summarize_trips
 from tripgrid.sources.csv_files import good_fixes, read_deliveries
 from tripgrid.sources.storage import materialize, write_table
-from tripgrid.sources.tables import read_fixes_at
 
 
 def profile_deliveries(spark: SparkSession, source: str, output: str, n_bins: int = N_BINS) -> DataFrame:
@@ -30,7 +29,7 @@ def report_length_bands(spark: SparkSession, source: str, output: str, band_widt
 
 def sketch_sectors(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write `sector_sketches` per date, and from them estimate each sector's trips per date and for 'all' dates."""
-    sketches = write_table(daily_sector_sketches(read_fixes_at(spark, source)), output, "sector_sketches")
+    sketches = write_table(daily_sector_sketches(fixes_at(spark, source)), output, "sector_sketches")
     return roll_up_sketches(sketches, F.col("date").cast("string"), F.lit("all"))
 
 

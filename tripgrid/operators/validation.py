@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 FIX_ORDER = ("ts", "lat", "lon")
 FIX_COLUMNS = ("order_id", *FIX_ORDER)
 VALID = "valid"
+FLAWS = ("no_id", "no_time", "no_position", "out_of_range")
 
 
 def on_earth() -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgrid.jobs import ingest, profiling
+from tripgrid.jobs import ingest, profiling, retraining
 from tripgrid.plans.definitions import COUNT_HISTOGRAM, CSV_FIXES, FIXES, WITH_CSV_TRIPS
 from tripgrid.sources.csv_files import restore_deliveries
 from tripgrid.sources.storage import new_work_folder
@@ -52,6 +52,13 @@ FROM trips
 JOIN (SELECT order_id, count(*) FILTER (is_added) AS n_added FROM fixes GROUP BY order_id) USING (order_id)"""
 
 
+def retrain_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the feed, merge the CSV deliveries, retrain, and tell which model of each kind and axis now serves."""
+    store, models = new_work_folder(spark, "trip-store"), new_work_folder(spark, "models")
+    retraining.start_serving(spark, table_location(data_dir, "gps_fixes"), store, models)
+    return retraining.retrain(spark, _delivered_files(spark, data_dir), store, models)
+
+
 def validate_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate usable from broken fixes, and count both by day of arrival."""
     return ingest.validate_feed(spark, table_location(data_dir, "gps_fixes"), new_work_folder(spark, "validation"))

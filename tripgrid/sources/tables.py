@@ -6,6 +6,7 @@ from tripgrid.functions.grid import Grid
 from tripgrid.functions.layouts import FeatureLayout
 from tripgrid.operators.validation import valid_fixes
 from tripgrid.sources.csv_files import read_fix_csv
+from tripgrid.sources.storage import has_files
 
 FIX_SCHEMA = "order_id string, ts timestamp_ntz, lat double, lon double"
 FEED_SCHEMA = f"{FIX_SCHEMA}, received_at timestamp_ntz"
@@ -31,8 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_fixes_at(spark: SparkSession, location: str) -> DataFrame:
-    """The valid fixes of a Parquet table, or of CSV files if the location ends in `.csv`."""
-    is_csv = location.lower().endswith(".csv")
+    """The valid fixes of a Parquet table, or of a file or a folder of files whose names end in `.csv`."""
+    is_csv = location.lower().endswith(".csv") or has_files(spark, location, "*.csv")
     return valid_fixes(read_fix_csv(spark, location) if is_csv else spark.read.schema(FIX_SCHEMA).parquet(location))
 
 
