@@ -46,6 +46,8 @@ def cut_small(configure):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,8 +1,8 @@
 """Models learn from the right trips only, report true metrics, and beat the trivial predictor on unseen trips."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
-from statistics import fmean, median, pvariance
+from statistics import correlation, fmean, median, pstdev, pvariance
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +16,7 @@ from tripgrid.functions.layouts import FeatureLayout
 from tripgrid.jobs import modelling
 from tripgrid.models import areas, destinations, experiments, trees
 from tripgrid.models.store import load_predictors
-from tripgrid.plans import predictions
+from tripgrid.plans import predictions, streams
 from tripgrid.sources.storage import read_stored
 from tripgrid.sources.tables import read_fixes
 
@@ -50,20 +50,74 @@ def fitted_on(monkeypatch):
     """Records the trips that each fit sees. Ensembles shrink to two trees, since these tests are not about accuracy."""
     fit, seen = trees._fit, []
 
-    def record(recipe, train, n_train):
+    def record(recipe, train, mean):
         seen.append(frozenset(row.order_id for row in train.select("order_id").collect()))
-        return fit(trees.Recipe(**vars(recipe) | {"n_trees": 2}), train, n_train)
+        return fit(trees.Recipe(**vars(recipe) | {"n_trees": 2}), train, mean)
 
     monkeypatch.setattr(trees, "_fit", record)
     return seen
 
 
+def sample_trips(data_dir, name):
+    table = pq.read_table(f"{data_dir}/{name}.parquet", columns=["order_id", "ts", "lat", "lon"])
+    return naive.trips(zip(*(column.to_numpy().tolist() for column in table.columns)))
+
+
+@pytest.fixture(scope="module")
+def long_sample_trips(sample_data):
+    return naive.long_trips(sample_trips(sample_data / "sf0.1", "gps_fixes"))
+
+
 @pytest.fixture(scope="module")
-def large_sample(sample_data):
+def large_sample(sample_data, long_sample_trips):
     """The largest sample folder, and its train and holdout trips."""
-    table = pq.read_table(sample_data / "sf0.1" / "gps_fixes.parquet", columns=["order_id", "ts", "lat", "lon"])
-    trips = naive.trips(zip(*(column.to_numpy().tolist() for column in table.columns)))
-    return str(sample_data / "sf0.1"), naive.long_trips(trips, "train"), naive.long_trips(trips, "holdout")
+    return str(sample_data / "sf0.1"), *(naive.long_trips(long_sample_trips, split) for split in ("train", "holdout"))
+
+
+def test_a_long_prefix_predicts_better_than_a_short_one(spark, large_sample, tmp_path):
+    source, errors = f"{large_sample[0]}/gps_fixes.parquet", []
+    for front in (1, 49):
+        series = modelling.sweep_prefixes(spark, source, str(tmp_path), front, front).collect()
+        assert min(row.metric_value for row in series if row.metric == "r2") > 0.25
+        errors.append(fmean(row.metric_value for row in series if row.metric == "rmse"))
+    assert errors[1] < errors[0]
+
+
+def test_out_of_fold_errors_are_well_below_the_spread_of_the_labels(spark, large_sample):
+    rows = predictions.cross_validated_forest(spark, large_sample[0]).collect()
+    for axis in AXES:
+        labels = [row[f"label_{axis}"] for row in rows]
+        assert rms(row[f"pred_{axis}"] - label for row, label in zip(rows, labels)) < 0.85 * pstdev(labels)
+
+
+def test_busy_days_of_the_backtest_beat_the_train_mean(spark, large_sample):
+    rows = predictions.daily_backtest(spark, large_sample[0]).where("n_train >= 200 AND n_test >= 200").collect()
+    assert max(row.rmse / row.mean_rmse for row in rows) < 0.95
+
+
+def test_the_selected_models_beat_the_train_mean(spark, large_sample):
+    rows = predictions.validation_model_selection(spark, large_sample[0]).where("chosen").collect()
+    assert max(row.validation_rmse / row.mean_rmse for row in rows) < 0.85
+
+
+@pytest.mark.parametrize("query", [predictions.score_open_trips, streams.stream_destination_scores])
+def test_open_trips_are_sent_where_trips_from_their_first_cell_end(spark, large_sample, long_sample_trips, query):
+    first_cells = {trip.id: trip.path[0] for trip in sample_trips(large_sample[0], "open_fixes") if trip.path}
+    scored = query(spark, large_sample[0]).dropna()
+    rows = scored.collect()
+    for column, axis in ((name, AXES[name[-3:]]) for name in scored.columns if name[-3:] in AXES):
+        ends = defaultdict(list)
+        for trip in long_sample_trips:
+            ends[trip.path[0][axis]].append(trip.label[axis])
+        known = [(row[column], ends[first_cells[row.order_id][axis]]) for row in rows]
+        assert correlation(*zip(*((score, fmean(labels)) for score, labels in known if labels))) > 0.6
+
+
+def test_destination_areas_leave_little_of_the_spread(spark, large_sample):
+    left, spread = "avg(pow(last_lat - centre_lat, 2) + pow(last_lon - centre_lon, 2))", "var_pop(last_{})"
+    areas_found = predictions.destination_clusters(spark, large_sample[0])
+    unexplained, *variances = areas_found.selectExpr(left, *map(spread.format, AXES)).first()
+    assert unexplained <= 0.06 * sum(variances)
 
 
 @pytest.mark.parametrize("query", [predictions.forest_destinations, predictions.boosted_destinations])
@@ -244,6 +298,21 @@ def test_forests_with_no_or_one_train_trip(spark, parts, tmp_path, n_train):
     assert_rows(predictions.forest_destinations(spark, data_dir), [(trip.id, *trip.label, *prediction)])
 
 
+@pytest.mark.parametrize("n_train", [1, 2, 31, 32])
+def test_small_forests_are_bagged_and_stay_within_their_labels(spark, n_train):
+    train = spark.range(n_train).selectExpr("array(double(id)) AS lat_features", "34 + id / 100 AS label_lat")
+    (forest,) = trees.fit_all([trees.Recipe(trees.FOREST, "lat", front=1)], train)
+    assert forest.model.getBootstrap() and forest.model.getNumTrees == 20
+    assert all(34 - 1e-9 <= row.guess <= 34 + n_train / 100 for row in forest.predict(train, "guess").collect())
+
+
+def test_a_sweep_adds_the_middle_and_back_windows_to_each_prefix(spark, town, parts, fitted_on, tmp_path):
+    series = modelling.sweep_prefixes(spark, f"{town}/gps_fixes.parquet", str(tmp_path), 49, 49, middle=10, back=4)
+    long_enough = [trip for trip in parts[0] if len(trip.path) >= 63]
+    assert fitted_on == [ids(long_enough)] * 4 and 0 < len(long_enough) < len(parts[0])
+    assert series.where("metric = 'r2'").agg(F.min("metric_value")).first()[0] > 0.9
+
+
 def assert_settled(rows, k):
     centres = {row.cluster_id: (row.centre_lat, row.centre_lon) for row in rows}
     assert sorted(centres) == list(range(k))
