@@ -26,7 +26,7 @@ from tripgrid.llm.census import number_shared_keys
 from tripgrid.llm.settings import SHARD_BYTES
 from tripgrid.llm.tables import settle
 from tripgrid.llm.texts import Bytes, small_batches
-from tripgrid.operators.spreading import look_up, spread, union_all
+from tripgrid.operators.spreading import look_up, lookup_table, spread, union_all
 
 # Takes a shard's excerpts in corpus order, the rank of each one's document and the window length. Says of each
 # symbol whether the window that starts there is a repeat.
@@ -176,7 +176,7 @@ def _shards(suspect_texts: DataFrame, split: type[Bytes], window: int) -> DataFr
     levels = [distinct_excerpts(suspect_texts, stretches, first_length)]
     for length in longer:
         last = levels[-1]
-        crowded = settle(last.groupBy("anchor").agg(size).where(F.col("n_bytes") > 2 * shard_bytes).select("anchor"))
+        crowded = lookup_table(last.groupBy("anchor").agg(size).where(F.col("n_bytes") > 2 * shard_bytes))
         if crowded.isEmpty():
             break
         refined = distinct_excerpts(look_up(last, crowded, "anchor", "left_semi"), iter, length)
