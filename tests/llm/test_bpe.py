@@ -3,6 +3,7 @@
 import os
 import random
 import struct
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -47,12 +48,13 @@ def test_seams_do_not_change_the_ids(spark, vocabulary, library, sizes):
     tricky = ["".join(rng.choices(TRICKY, k=rng.randrange(200))) for _ in range(80)]
     texts = [*ODD_TEXTS, *tricky, prose(1, 12_000), " " * 300 + "x", "é" * 20, "<|endoftext|>"]
     rows = [*enumerate(texts), (7, texts[7]), (7, texts[6]), (None, texts[7])]
-    encoded, ids = bpe.encode(documents(spark, rows), vocabulary, **sizes), F.col("ids")
-    expected = [(key, library.encode_ordinary(text or ""), (text or "").encode()) for key, text in rows]
-    assert_rows(
-        encoded.select("doc_id", ids, bpe.decode(ids, vocabulary), bpe.packed_ids(ids)),
-        [(*row, struct.pack(f"<{len(row[1])}I", *row[1])) for row in expected],
-    )
+    described = bpe.round_trip(bpe.encode(documents(spark, rows), vocabulary, **sizes), vocabulary)
+
+    def expected(key, text):
+        ids, raw = library.encode_ordinary(text or ""), (text or "").encode()
+        return key, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), sha256(raw).hexdigest(), ids, raw
+
+    assert_rows(described.select("*", bpe.decode(F.col("ids"), vocabulary)), [expected(*row) for row in rows])
 
 
 def test_lists_with_unknown_ids_decode_to_null(vocabulary):

@@ -8,6 +8,7 @@ seams are encoded in parallel. A text that fits one chunk has no seam and is enc
 
 import os
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -15,9 +16,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from tripgrid.llm.arrays import slices_by_weight
 from tripgrid.llm.tables import id_and_text
-from tripgrid.llm.texts import small_batches, small_slices
+from tripgrid.llm.texts import BATCH_BYTES, small_batches, small_slices
 from tripgrid.llm.vocabulary import Vocabulary
 from tripgrid.operators.spreading import spread
 
@@ -85,15 +88,28 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return token_bytes(ids)
 
 
-def packed_ids(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the layout in which training jobs map them into memory."""
+def round_trip(encoded: DataFrame, vocabulary: Vocabulary, keep_ids: bool = True) -> DataFrame:
+    """Add to the result of `encode` its `n_tokens`, and as `ids_sha256` and `decoded_sha256` digests to verify it by.
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        packed = [row.values.to_numpy().astype("<u4").tobytes() if row.is_valid else None for row in lists]
-        return pa.array(packed, pa.binary())
+    Ids are hashed as little-endian unsigned 32-bit integers. This is one function so that Spark chains it to the
+    encoder in the same Python worker, and the decoded bytes never travel.
+    """
+    fields = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+    result = pa.struct(fields | ({"ids": pa.list_(pa.int32())} if keep_ids else {}))
+
+    @F.arrow_udf(from_arrow_type(result))
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for ids in (batch[rows] for rows in slices_by_weight(batch.value_lengths().to_numpy(), BATCH_BYTES // 4)):
+                columns = [
+                    ids.value_lengths().cast(pa.int64()),
+                    pa.array(sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids),
+                    pa.array(sha256(text).hexdigest() for text in vocabulary.decode(ids).to_pylist()),
+                    ids,
+                ]
+                yield pa.StructArray.from_arrays(columns[: result.num_fields], type=result)
 
-    return pack(ids)
+    return encoded.select("doc_id", describe("ids").alias("tokens")).select("doc_id", "tokens.*")
 
 
 def _pre_tokenised_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:

@@ -42,13 +42,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of BPE tokens, and digests of their ids and of the bytes that they decode to."""
-    vocabulary, ids = bpe.load_vocabulary(), F.col("ids")
-    return bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
-    )
+    vocabulary = bpe.load_vocabulary()
+    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    return bpe.round_trip(encoded, vocabulary, keep_ids=False)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
