@@ -18,8 +18,9 @@ from tripgrid.sources.storage import new_work_folder, write_table
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model learned from the labels finds toxic. Only the text counts; a null one is empty."""
-    return drop_toxic(docs, fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")))
+    """Drop the rows that a model of the folder's labelled documents finds toxic. A null text counts as empty."""
+    known, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, fit_toxicity(known, labels))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +45,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: `doc_id`, its token `ids`, `n_tokens` and a digest of what they decode to. A null text has no tokens."""
-    vocabulary, ids = bpe.load_vocabulary(), F.col("ids")
-    decoded = F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256")
-    return bpe.encode(docs, vocabulary).select("doc_id", ids, F.size(ids).cast("long").alias("n_tokens"), decoded)
+    """Per row: `doc_id`, its token `ids`, and digests of them and of what they decode to. A null text has no tokens."""
+    vocabulary = bpe.load_vocabulary()
+    return bpe.round_trip(bpe.encode(docs, vocabulary), vocabulary)
 
 
 STAGES = [
