@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tripgrid.settings import BROADCAST_BYTES, CONCURRENT_JOBS, SHARD_ROWS, SLICE_ROWS
 from tripgrid.sources.storage import materialize
@@ -29,12 +29,16 @@ def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """The size of a stored table of numbers, times, text and structs of those."""
+    """The size of a stored table of numbers, times and text, and of structs and arrays of those."""
 
     def size(value: Column, kind: DataType) -> Column:
         if isinstance(kind, StructType):
             sizes = (size(value[field.name], field.dataType) for field in kind)
             return sum(sizes, F.lit(VALUE_BYTES * (len(kind) + 1)))
+        if isinstance(kind, ArrayType):
+            start = F.lit(2 * VALUE_BYTES).cast("bigint")
+            total = F.aggregate(value, start, lambda so_far, item: so_far + VALUE_BYTES + size(item, kind.elementType))
+            return F.coalesce(total, F.lit(0))
         return F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(kind, StringType | BinaryType) else F.lit(0)
 
     return rows.agg(F.sum(size(F.struct("*"), rows.schema))).first()[0] or 0
