@@ -58,10 +58,10 @@ def assert_rows(frame, expected):
     assert len(found) == len(expected)
 
 
-def assert_matches_sql(frame, statement, data_dir):
+def assert_matches_sql(frame, statement, data_dir, tables=tuple(COLUMNS)):
     """Compare names, types and rows with the result of a DuckDB statement, and return the number of rows."""
     with duckdb.connect() as database:
-        for table in COLUMNS:
+        for table in tables:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
         expected = database.sql(statement).to_arrow_table()
     assert frame.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()

@@ -307,10 +307,14 @@ def test_small_forests_are_bagged_and_stay_within_their_labels(spark, n_train):
 
 
 def test_a_sweep_adds_the_middle_and_back_windows_to_each_prefix(spark, town, parts, fitted_on, tmp_path):
-    series = modelling.sweep_prefixes(spark, f"{town}/gps_fixes.parquet", str(tmp_path), 49, 49, middle=10, back=4)
+    series = modelling.sweep_prefixes(spark, f"{town}/gps_fixes.parquet", str(tmp_path), 49, 49, middle=3, back=11)
     long_enough = [trip for trip in parts[0] if len(trip.path) >= 63]
     assert fitted_on == [ids(long_enough)] * 4 and 0 < len(long_enough) < len(parts[0])
-    assert series.where("metric = 'r2'").agg(F.min("metric_value")).first()[0] > 0.9
+    assert_rows(series.select("front", "n_train"), [(49, len(long_enough))] * 8)
+    features = dict(tuples(read_stored(spark, str(tmp_path), "examples").select("order_id", "lat_features")))
+    for trip in long_enough:
+        cells = trip.path[(len(trip.path) - 1) // 2], *trip.path[-11:], *trip.path[:49]
+        assert features[trip.id] == [lat / 1000 for lat, _ in cells]
 
 
 def assert_settled(rows, k):
