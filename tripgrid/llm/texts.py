@@ -87,7 +87,9 @@ class Bytes:
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The text from each start to its end."""
-        return as_binary(bounds_of(ends - starts), self.data[ranges(starts, ends - starts)])
+        lengths = ends - starts
+        parts = (self.data[ranges(starts[some], lengths[some])] for some in slices_by_weight(lengths, BATCH_BYTES))
+        return as_binary(bounds_of(lengths), np.concatenate([self.data[:0], *parts]))
 
 
 class Words(Bytes):
