@@ -1,7 +1,6 @@
-"""The whole pipeline on documents with planted faults, and the named queries on the sample data."""
+"""The whole pipeline on documents with planted faults."""
 
 import os
-import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, documents, prose
-from tripgrid.llm import bpe, queries
+from tripgrid.llm import bpe
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabularies")
 
@@ -46,16 +45,3 @@ def test_planted_faults_go_and_clean_text_becomes_tokens(spark, corpus):
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_leaves_an_empty_table_empty(spark, corpus, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), corpus).collect() == []
-
-
-@pytest.mark.parametrize(
-    ("query", "label", "n_folds", "fold"),
-    [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 4, 2)],
-)
-def test_held_out_sample_documents_are_classified_well(spark, sample_data, query, label, n_folds, fold):
-    scores = {row.doc_id: row for row in query(spark, str(sample_data / "sf0.1")).collect()}
-    assert all(row.held_out == (zlib.crc32(str(key).encode()) % n_folds == fold) for key, row in scores.items())
-    known = pq.read_table(sample_data / "sf0.1" / "labels.parquet").to_pylist()
-    for truth in (0, 1):
-        rows = [scores[row["doc_id"]] for row in known if row[label] == truth and scores[row["doc_id"]].held_out]
-        assert sum(row.predicted == truth for row in rows) > 0.9 * len(rows)

@@ -1,6 +1,7 @@
 """Named queries over the corpus tables of a data folder. Each applies one operator to a whole table.
 
 Texts and token lists are reported as digests, so that results stay small and can be compared between runs.
+Where SQL can state a result, a constant beside the query does so in DuckDB's dialect, and the tests compare the two.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +54,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 100 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 10"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document and benchmark item that it contains, with the place and similarity of the match."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -66,6 +78,16 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+ARCHIVE_ROUND_TRIP_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+referred AS (
+    SELECT *, nullif(if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), NULL), page_id) AS refers_to
+    FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM referred"""
+
+
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many bytes lie in 100-byte strings that started earlier, and a digest of the rest."""
     return repeated_byte_spans(read_corpus_table(spark, data_dir, "documents")).select(
@@ -88,6 +110,19 @@ def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.select("doc_id", "n_words", F.expr(_N_REMOVED), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_REPORT_SQL = r"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
+judged AS (SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats FROM windows),
+covered AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the probability that it is toxic. A quarter of the documents are held out from learning."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, n_folds=4)
