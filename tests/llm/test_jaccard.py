@@ -1,7 +1,7 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -31,8 +31,8 @@ def expected_groups(rows, width, threshold):
     del sets[None]
     pairs = combinations([key for key in sets if sets[key]], 2)
     links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b])]
-    groups = least_reachable(sets, links)
-    return [(None, None, None) if key is None else (key, len(sets[key]), groups[key]) for key, _ in rows]
+    groups, n_links = least_reachable(sets, links), Counter(key for link in links for key in link)
+    return [(None,) * 4 if key is None else (key, len(sets[key]), groups[key], n_links[key]) for key, _ in rows]
 
 
 @pytest.mark.parametrize(
@@ -47,7 +47,7 @@ def test_groups_are_the_components_of_all_links(spark, configure, width, thresho
     loose = [edited(prose("loose", 90), seed, seed % 7) for seed in range(60)]
     texts = [*chain, *on_the_threshold, *just_below, *loose, "Two WORDS", "É", "é"]
     rows = repetitive_corpus() + list(zip(random.Random(2).sample(range(1000, 2000), len(texts)), texts))
-    found = near_duplicate_groups(documents(spark, rows), width, float(threshold))
+    found = near_duplicate_groups(documents(spark, rows), width, float(threshold), count_links=True)
     assert_rows(found, expected_groups(rows, width, threshold))
 
 

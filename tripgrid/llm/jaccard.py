@@ -12,6 +12,7 @@ Rows first visit the blocks where they most likely find a link. After that, only
 interest, so a large group of near copies costs in proportion to its size. Tasks emit spanning trees, never all pairs.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -20,11 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.functions.literals import named
 from tripgrid.llm.arrays import GOLDEN, as_lists, bounds_of, changes, mix, owners, ranges, run_bounds, sort_each, sums
 from tripgrid.llm.census import COUNT_SHIFT, DOC, number_shared_keys
 from tripgrid.llm.components import LINKS, connected_components
 from tripgrid.llm.settings import BLOCK_ENTRIES
-from tripgrid.llm.sparse_product import spanning_links
+from tripgrid.llm.sparse_product import link_counts, spanning_links
 from tripgrid.llm.tables import id_and_text, settle
 from tripgrid.llm.texts import Words, gram_hashes
 from tripgrid.operators.spreading import look_up, spread
@@ -36,7 +38,7 @@ _ROWS = "doc_id long, size long, columns array<long>, families array<long>, comm
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, count_links: bool = False
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, and as `component_id` the least `doc_id` that it reaches over links.
 
@@ -45,21 +47,29 @@ def near_duplicate_groups(
     if their sets have a Jaccard similarity of `threshold` or more. One without words links to nothing.
 
     Rows that share a `doc_id` are one document with the union of their sets. Rows without an id get nulls.
+
+    `count_links` adds `n_links`, the number of other documents that a document links to. It emits no pairs either,
+    but has to multiply all distinct sets of a group with each other.
     """
     share = Fraction(threshold).limit_denominator(10_000)
     if not 0 < share <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
     rows = settle(_incidence_rows(id_and_text(docs).dropna(), shingle_words, share))
     copies, matrix = _lay_out(rows.where(F.size("columns") > 0))
-    likely = connected_components(_multiply(matrix, _likely_visits(matrix), share))
-    remaining = _multiply(matrix, _remaining_visits(matrix, likely, share), share)
+
+    def connect(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        return spanning_links(visitors, residents, share)
+
+    likely = connected_components(_multiply(matrix, _likely_visits(matrix), connect, LINKS))
+    remaining = _multiply(matrix, _remaining_visits(matrix, likely, share), connect, LINKS)
     components = connected_components(likely.union(remaining).union(copies)).toDF("doc_id", "component_id")
     known = rows.select("doc_id", "size").join(components, "doc_id", "left")
-    return look_up(id_and_text(docs).select("doc_id"), known, "doc_id", "left").select(
-        "doc_id",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("size", F.lit(0))).alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-    )
+    zero = F.when(F.col("doc_id").isNotNull(), 0)
+    results = {"n_shingles": F.coalesce("size", zero), "component_id": F.coalesce("component_id", "doc_id")}
+    if count_links:
+        known = known.join(_link_counts(matrix, copies, share), "doc_id", "left")
+        results["n_links"] = F.coalesce("n_links", zero)
+    return look_up(id_and_text(docs).select("doc_id"), known, "doc_id", "left").select("doc_id", *named(results))
 
 
 def drop_near_duplicates(
@@ -170,21 +180,33 @@ def _remaining_visits(matrix: DataFrame, components: DataFrame, share: Fraction)
     return visits.select("doc_id", "size", "block").distinct()
 
 
-def _multiply(matrix: DataFrame, visits: DataFrame, share: Fraction) -> DataFrame:
-    """Links that connect each visitor with all rows of the visited block that are similar enough."""
+def _link_counts(matrix: DataFrame, copies: DataFrame, share: Fraction) -> DataFrame:
+    """The `n_links` of the matrix's rows and of their copies."""
 
-    def links(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return spanning_links(visitors, residents, share)
+    def count(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        return link_counts(visitors, residents, share)
+
+    members = copies.union(matrix.select("doc_id", "doc_id"))
+    sizes = members.groupBy(F.col("parent").alias("doc_id")).agg(F.count("*").alias("n_copies"))
+    visits = _remaining_visits(matrix, copies.limit(0), share)
+    to_others = _multiply(matrix.join(sizes, "doc_id"), visits, count, "doc_id long, n_links long")
+    totals = to_others.union(sizes.select("doc_id", F.col("n_copies") - 1)).groupBy(F.col("doc_id").alias("parent"))
+    return look_up(members, totals.agg(F.sum("n_links").alias("n_links")), "parent").drop("parent")
 
+
+def _multiply(
+    matrix: DataFrame, visits: DataFrame, product: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply `product` to each slice of a block's visitors and to the rows of that block."""
     visits = settle(visits)
     loads = visits.groupBy("block").agg(_parts(matrix))
-    rows = matrix.withColumn("family", F.col("families")[0])
+    rows = matrix.withColumn("family", F.col("families")[0]).drop("families", "commonness")
     part = F.pmod(F.xxhash64("doc_id", "block"), "n_parts").alias("part")
     visitors = look_up(look_up(visits, loads, "block").select("doc_id", "block", part), rows.drop("block"), "doc_id")
     tiles = loads.select("block", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"))
-    columns = ["block", "part", "doc_id", "family", "size", "columns"]
+    columns = ["block", "part", *rows.drop("block").columns]
     left, right = (
         spread(side.select(columns).toDF(*columns), "block", "part").groupBy("block", "part")
         for side in (visitors, look_up(tiles, rows, "block"))
     )
-    return left.cogroup(right).applyInArrow(links, LINKS)
+    return left.cogroup(right).applyInArrow(product, schema)

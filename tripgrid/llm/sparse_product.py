@@ -1,5 +1,6 @@
 """The product of two blocks of an incidence matrix, reduced to the links between similar rows."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -43,14 +44,34 @@ def spanning_links(left: pa.Table, right: pa.Table, share: Fraction) -> pa.Table
     Rows have a `doc_id`, the `size` of their set, its shared `columns`, and a `family` that keeps similar ones close.
     """
     nodes = np.union1d(left["doc_id"].to_numpy(), right["doc_id"].to_numpy())
-    roots, right_strips = np.arange(len(nodes)), _strips(right)
+    roots = np.arange(len(nodes))
+    for ends in _links_by_tile(left, right, nodes, share):
+        roots = merge_roots(roots, *ends)
+    return star_links(nodes, roots)
+
+
+def link_counts(left: pa.Table, right: pa.Table, share: Fraction) -> pa.Table:
+    """Count each link from a left row to a right row with a larger id at both ends, by the partner's `n_copies`."""
+    ids, n_copies = (np.append(left[name].to_numpy(), right[name].to_numpy()) for name in ("doc_id", "n_copies"))
+    nodes, first = np.unique(ids, return_index=True)
+    n_copies, n_links = n_copies[first], np.zeros(len(nodes), np.int64)
+    for ours, theirs in _links_by_tile(left, right, nodes, share):
+        smaller, larger = ours[ours < theirs], theirs[ours < theirs]
+        np.add.at(n_links, smaller, n_copies[larger])
+        np.add.at(n_links, larger, n_copies[smaller])
+    return pa.table({"doc_id": nodes, "n_links": n_links})
+
+
+def _links_by_tile(
+    left: pa.Table, right: pa.Table, nodes: np.ndarray, share: Fraction
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs whose overlap reaches the bound that their sizes set, as positions in the sorted ids `nodes`."""
+    right_strips = _strips(right)
     for ours in _strips(left):
         for theirs in right_strips:
             needed = share.numerator * (ours.sizes[:, None] + theirs.sizes)
             rows, partners = np.nonzero(overlaps(ours, theirs) * (share.numerator + share.denominator) >= needed)
-            ends = np.searchsorted(nodes, ours.ids)[rows], np.searchsorted(nodes, theirs.ids)[partners]
-            roots = merge_roots(roots, *ends)
-    return star_links(nodes, roots)
+            yield np.searchsorted(nodes, ours.ids)[rows], np.searchsorted(nodes, theirs.ids)[partners]
 
 
 def overlaps(left: Strip, right: Strip) -> np.ndarray:
