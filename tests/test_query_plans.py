@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan
 from tripgrid.operators.trips import summarize_trips, trip_steps
-from tripgrid.plans.catalogue import QUERIES
+from tripgrid.plans.catalogue import QUERIES, STATEMENTS
 from tripgrid.settings import SLICE_ROWS
 from tripgrid.sources.tables import read_fixes
 
@@ -52,3 +52,13 @@ def test_slicing_a_large_trip_does_not_shuffle_or_sort_the_fixes_again(spark, da
     assert plan.count("FileScan") == plan.count("Sort [") == 1
     assert below_the_partial_aggregate.count("Exchange hashpartitioning") == 1
     assert "slice" in below_the_partial_aggregate.split("Exchange hashpartitioning")[1].splitlines()[0]
+
+
+@pytest.mark.parametrize("name", ["compress_trips", "ordered_trip_fixes", "path_noise_audit"])
+def test_offsets_and_seams_of_slices_come_from_the_one_shuffle_of_the_fixes(spark, data_dir, configure, name):
+    configure({SLICE_ROWS: 100})
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
+    as_run = physical_plan(result).split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in as_run and "ReusedExchange" in as_run
+    assert as_run.count("FileScan") == 1

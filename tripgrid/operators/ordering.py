@@ -82,7 +82,7 @@ class Ordered:
         return local._patch(self.slices, patched)
 
     def with_running_total(self, name: str, amount: Column, total: str | None = None) -> Ordered:
-        """Add `name`, the sum of `amount` up to and including each row, and optionally the group's `total`."""
+        """Add `name`, the sum of a count `amount` up to and including each row, and optionally the group's `total`."""
         amount = amount.cast("bigint")
         sums = {name: F.sum(amount).over(self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))}
         if total:
@@ -93,7 +93,7 @@ class Ordered:
             return local
         group = Window.partitionBy(*self.keys)
         offsets = (
-            self._sliced_rows()
+            _sliced_only(local.rows, after=name)
             .groupBy(*self.part)
             .agg(F.sum(amount).alias("_sum"))
             .select(
@@ -134,17 +134,13 @@ class Ordered:
         place = {"_place": F.row_number().over(self.window)}
         across_cuts = Window.partitionBy(*self.keys).orderBy("slice", "_place")
         seams = (
-            self._sliced_rows()
-            .withColumns({**place, "_near_cut": near_cut})
+            _sliced_only(self.rows.withColumns({**place, "_near_cut": near_cut}), after="_place")
             .where("_near_cut")
             .select("slice", "_place", *(shifted(*wanted[name], across_cuts).alias(f"_{name}") for name in wanted))
         )
         patched = {name: F.coalesce(name, f"_{name}") for name in wanted}
         return local.with_columns(place)._patch(seams, patched, on=("slice", "_place"))
 
-    def _sliced_rows(self) -> DataFrame:
-        return self.rows.where(F.col("slice").isNotNull())
-
     def _patch(self, patches: DataFrame, columns: dict[str, Column], on: Sequence[str] = ("slice",)) -> Ordered:
         joined = self.rows.join(F.broadcast(patches), list(on), "left").withColumns(columns)
         return replace(self, rows=joined.drop(*(name for name in patches.columns if name != "slice")))
@@ -164,6 +160,16 @@ def order_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Or
     return _slice_at(whole, cuts) if cuts.num_rows else whole
 
 
+def _sliced_only(rows: DataFrame, after: str) -> DataFrame:
+    """The rows of sliced groups, picked only once the window column `after`, a count, is computed.
+
+    A plain filter would be pushed below the shuffle, which Spark could then no longer share with the other rows.
+    """
+    always = ~F.col(after).eqNullSafe(-1)
+    held_back = F.when(always, F.col("slice"))
+    return rows.withColumn("slice", held_back).where(F.col("slice").isNotNull())
+
+
 def _bounded_sample(rows: DataFrame) -> pa.Table:
     """`SAMPLES_PER_WHOLE_GROUP` out of every `SLICE_ROWS` rows, or evenly fewer to stay within `MAX_SAMPLE_ROWS`."""
     rate = min(1.0, SAMPLES_PER_WHOLE_GROUP / SLICE_ROWS.get(rows.sparkSession))
