@@ -95,7 +95,7 @@ def test_most_similar_peers(spark, town, town_trips, cut_small):
     assert_rows(routes.dtw_similar_trips(spark, town), expected_peers(town_trips))
 
 
-@pytest.mark.parametrize("block_size", [24, 256])
+@pytest.mark.parametrize("block_size", [9, 24, 256])
 def test_peers_in_a_crowded_group_of_erratic_paths(spark, configure, block_size):
     configure({SHARD_ROWS: block_size, SLICE_ROWS: 3 * block_size})
     rng, rows = random.Random(block_size), []

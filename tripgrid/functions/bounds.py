@@ -33,6 +33,19 @@ def inner_costs(a: str, b: str) -> Column:
     return F.expr(" + ".join(_overshoots(a, b, axis) for axis in AXES))
 
 
+def envelope_costs(a: str, length_of_a: str) -> Column:
+    """From an outline: the least cost against any path whose fields lie between the columns `low_` and `high_`."""
+
+    def gap(field: str) -> str:
+        return _squared(f"greatest(low_{field} - {a}.{field}, {a}.{field} - high_{field}, 0)")
+
+    def on(axis: str) -> str:
+        first, last, lowest, highest = (gap(f"{name}_{axis}") for name in ("first", "last", "min", "max"))
+        return f"greatest({first} + if({length_of_a} > 1, {last}, 0), {lowest}, {highest})"
+
+    return F.expr(" + ".join(map(on, AXES)))
+
+
 def _squared(value: str) -> str:
     return f"bigint({value}) * ({value})"
 

@@ -1,10 +1,13 @@
 """Trips that cover mostly the same cells, found by MinHash banding."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import cell_of, changed_cell, pack_cell, unpack_cell
-from tripgrid.operators.spreading import look_up, shard, spread
+from tripgrid.operators.ranks import first_rows
+from tripgrid.operators.spreading import look_up, shard, spread, union_all
 from tripgrid.operators.trips import MIN_PATH_LENGTH, long_trips, trip_steps
 from tripgrid.sources.storage import materialize
 
@@ -12,6 +15,9 @@ from tripgrid.sources.storage import materialize
 N_BANDS = 40
 HASHES_PER_BAND = 4
 
+# Each round tries this many times as many members of a bucket as the one before.
+_ROUND_GROWTH = 8
+
 # A trip's cells are kept as one set per map square of 256 by 256 cells, which bounds the size of a row.
 _SQUARE_BITS = 8
 
@@ -25,7 +31,8 @@ def overlapping_partners(
     """For nearly every long trip that has one, a partner whose set of cells has Jaccard `overlap` >= `min_overlap`.
 
     The overlap reported is exact. A trip is first tried against one member of each of its buckets, which settles
-    the crowded routes in linear time. Only the trips still without a partner meet the rest of their buckets.
+    the crowded routes in linear time. Trips still without a partner meet the other members in rounds of growing
+    size, and stop at the first round with one. So more traffic adds work only for the trips that have no partner.
     """
     square = pack_cell(*(F.shiftright(index, _SQUARE_BITS) for index in unpack_cell(F.col("cell"))))
     sets = materialize(
@@ -36,22 +43,35 @@ def overlapping_partners(
         .agg(F.count("*").alias("path_length"), F.collect_set("cell").alias("cells"))
     )
     buckets = materialize(_buckets(sets, min_length, n_bands))
-    as_partner = buckets.toDF("partner_order_id", "partner_cells", "partner_bitmap", "bucket")
+    as_partner = buckets.where("is_offered").drop("is_offered")
+    as_partner = as_partner.toDF("partner_order_id", "partner_cells", "partner_bitmap", "bucket")
 
     partner = F.struct("partner_order_id", "partner_cells", "partner_bitmap")
-    leaders = as_partner.groupBy("bucket").agg(
-        F.min_by(partner, F.xxhash64("partner_order_id", "bucket")).alias("leader"), F.count("*").alias("n")
-    )
-    led = look_up(buckets, leaders.where(F.col("n") > 1).select("bucket", "leader.*"), "bucket")
-    settled = materialize(_best_partners(led, sets, min_overlap))
+    lot = F.xxhash64("partner_order_id", "bucket") / 2.0**64 + 0.5
+    leaders = as_partner.groupBy("bucket").agg(F.min_by(partner, lot).alias("leader"), F.count("*").alias("n"))
+    leaders = materialize(leaders.where(F.col("n") > 1))
+    led = look_up(buckets, leaders.select("bucket", "leader.*"), "bucket")
+    found = [materialize(_best_partners(led, sets, min_overlap))]
 
-    members, shards = shard(as_partner, ["bucket"], F.col("partner_order_id"))
-    unsettled = look_up(buckets.join(settled, "order_id", "left_anti"), shards.where(F.col("n_in_group") > 1), "bucket")
-    return settled.unionByName(_best_partners(look_up(unsettled, members, ["bucket", "shard"]), sets, min_overlap))
+    turn = F.floor(F.log(float(_ROUND_GROWTH), F.greatest(lot * F.col("n"), F.lit(1.0)))).alias("turn")
+    waiting = look_up(as_partner, leaders.select("bucket", "n"), "bucket").select(*as_partner.columns, turn)
+    unsettled = buckets
+    for number in count():
+        unsettled = materialize(unsettled.join(found[-1], "order_id", "left_anti"))
+        wanted = unsettled.select("bucket").distinct()
+        waiting = materialize(look_up(waiting.where(F.col("turn") >= number), wanted, "bucket", "left_semi"))
+        if waiting.isEmpty():
+            return union_all(found)
+        members, shards = shard(waiting.where(F.col("turn") == number), ["bucket"], F.col("partner_order_id"))
+        candidates = look_up(look_up(unsettled, shards, "bucket"), members, ["bucket", "shard"])
+        found.append(materialize(_best_partners(candidates, sets, min_overlap)))
 
 
 def _buckets(sets: DataFrame, min_length: int, n_bands: int) -> DataFrame:
-    """One row per long trip and band: `order_id`, its `n_cells` distinct cells as a `bitmap`, and a `bucket`."""
+    """One row per long trip and band: `order_id`, its `n_cells` distinct cells as a `bitmap`, and a `bucket`.
+
+    Of trips with the same cells only two are offered as partners, which gives each of them one.
+    """
     bit = F.pmod(F.hash("cell"), F.lit(64 * _BITMAP_WORDS))
     flip = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
     words = (F.bit_xor(F.when(F.shiftright(bit, 6) == word, flip).otherwise(0)) for word in range(_BITMAP_WORDS))
@@ -62,18 +82,20 @@ def _buckets(sets: DataFrame, min_length: int, n_bands: int) -> DataFrame:
             F.sum(F.when(F.col("place") == 0, F.col("path_length"))).alias("path_length"),
             F.count("*").alias("n_cells"),
             F.array(*words).alias("bitmap"),
+            F.bit_xor(F.xxhash64("cell")).alias("digest"),
         )
     )
     least_hashes = [F.min(F.xxhash64("cell", F.col("band") * HASHES_PER_BAND + i)) for i in range(HASHES_PER_BAND)]
     totals = materialize(long_trips(totals, min_length))
+    offered = first_rows(totals, ["n_cells", "digest"], ["order_id"], 2).select("order_id", "place")
     return (
         spread(sets.join(totals, "order_id", "left_semi"), "order_id", "square")
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
         .withColumn("cell", F.explode("cells"))
         .groupBy("order_id", "band")
         .agg(F.xxhash64(*least_hashes).alias("bucket"))
-        .join(totals, "order_id")
-        .select("order_id", "n_cells", "bitmap", "bucket")
+        .join(totals.join(offered, "order_id", "left"), "order_id")
+        .select("order_id", "n_cells", "bitmap", "bucket", F.col("place").isNotNull().alias("is_offered"))
     )
 
 

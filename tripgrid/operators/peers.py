@@ -4,13 +4,14 @@ Trips that differ only by repeats on an axis have the same shape and are at dist
 The other trips are searched for among the distinct paths of their group. Those are sorted by where they start and
 end, and cut into blocks of bounded size. A trip is first searched for in its own block, which for most groups is
 the whole group. The distance found there limits which other blocks it has to visit, and what it measures in them.
+It finds those blocks by descending a tree of envelopes, so it is never paired with all blocks of its group.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.block_search import nearest_in_block
-from tripgrid.functions.bounds import END_FIELDS, NO_BOUND
+from tripgrid.functions.bounds import NO_BOUND, OUTLINE_FIELDS, envelope_costs, outline_of
 from tripgrid.functions.grid import AXES, ZONES_PER_DEGREE, cell_of
 from tripgrid.functions.literals import named
 from tripgrid.functions.measures import floor_div
@@ -23,6 +24,7 @@ from tripgrid.settings import SHARD_ROWS
 from tripgrid.sources.storage import materialize
 
 _GROUP = ["start_date", "from_zone", "to_zone"]
+_BRANCHES = 8
 
 
 def most_similar_peers(paths: Paths) -> DataFrame:
@@ -68,7 +70,7 @@ def _identified(paths: Paths) -> DataFrame:
     places = F.col("first_ts").cast("date"), cell_of("first_", ZONES_PER_DEGREE), cell_of("last_", ZONES_PER_DEGREE)
     return (
         paths.moving_trips.withColumns(dict(zip(_GROUP, places)))
-        .select("order_id", *_GROUP, "path", *(f"outline.{name}" for name in END_FIELDS))
+        .select("order_id", *_GROUP, "path", "outline.*")
         .withColumns({"cells": digest(*cells), "shape": digest(*map(without_repeats, cells))})
     )
 
@@ -77,16 +79,25 @@ def _as_query(path: Column, bound: Column) -> Column:
     return path.withField("bound", bound)
 
 
+def _envelope(source: str) -> list[Column]:
+    """Aggregates for the `low_` and `high_` of every outline field, from the columns that `source` spells out."""
+    return [
+        extreme(source.format(side=side, name=name)).alias(f"{side}_{name}")
+        for name in OUTLINE_FIELDS
+        for side, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
 def _search_blocks(distinct: DataFrame) -> list[DataFrame]:
     """Tables of `query_id`, `item_id` and `distance` that hold each query's nearest path."""
-    numbered = order_rows(distinct, _GROUP, [*END_FIELDS, "order_id"]).with_position(total="n_paths").rows
+    numbered = order_rows(distinct, _GROUP, [*OUTLINE_FIELDS, "order_id"]).with_position(total="n_paths").rows
     block_size = SHARD_ROWS.get(distinct.sparkSession)
     places = {"block": floor_div(F.col("pos"), block_size), "last_block": floor_div(F.col("n_paths") - 1, block_size)}
-    box = (extreme(name).alias(f"{extreme.__name__}_{name}") for name in END_FIELDS for extreme in (F.min, F.max))
+    item = F.col("path").withField("is_query", F.col("is_query"))
     blocks = materialize(
         numbered.where(F.col("n_paths") > 1)
         .groupBy(*_GROUP, *named(places))
-        .agg(F.collect_list(F.col("path").withField("is_query", F.col("is_query"))).alias("items"), *box)
+        .agg(F.collect_list(item).alias("items"), *_envelope("{name}"))
     )
     queries = F.filter("items", lambda item: item["is_query"])
     unbounded = F.transform(queries, lambda query: _as_query(query, F.lit(NO_BOUND)))
@@ -97,12 +108,6 @@ def _search_blocks(distinct: DataFrame) -> list[DataFrame]:
 
 
 def _visit_other_blocks(blocks: DataFrame, at_home: DataFrame) -> DataFrame:
-    def cost_of_reaching(name: str) -> Column:
-        end, axis = name.split("_")
-        cell = F.element_at(F.col("query")[axis], 1 if end == "first" else -1).cast("bigint")
-        gap = F.greatest(F.col(f"min_{name}") - cell, cell - F.col(f"max_{name}"), F.lit(0))
-        return F.when(F.lit(end == "first") | (F.col("query.length") > 1), gap * gap).otherwise(0)
-
     bounds = at_home.groupBy("query_id").agg(F.min("distance").alias("bound"))
     queries = (
         blocks.select(*_GROUP, "last_block", F.col("block").alias("home"), F.explode("items").alias("path"))
@@ -110,10 +115,19 @@ def _visit_other_blocks(blocks: DataFrame, at_home: DataFrame) -> DataFrame:
         .join(bounds, F.col("path.id") == F.col("query_id"), "left")
         .withColumn("query", _as_query(F.col("path"), F.coalesce("bound", F.lit(NO_BOUND))))
     )
-    touring = spread(queries, *_GROUP, "home").withColumn("block", F.explode(F.sequence(F.lit(0), "last_block")))
+    touring = spread(queries, *_GROUP, "home").withColumns({"outline": outline_of("query"), "block": F.lit(0)})
+    touring = touring.select(*_GROUP, "home", "query", "outline", F.col("block").cast("bigint"))
+    last_block, spans = blocks.agg(F.max("last_block")).first()[0], [1]
+    while spans[-1] * _BRANCHES <= last_block:
+        spans.append(spans[-1] * _BRANCHES)
+    for span in reversed(spans):
+        nodes = blocks.groupBy(*_GROUP, floor_div(F.col("block"), span).alias("block")).agg(*_envelope("{side}_{name}"))
+        first_child = F.col("block") * _BRANCHES
+        children = touring.withColumn("block", F.explode(F.sequence(first_child, first_child + (_BRANCHES - 1))))
+        reachable = envelope_costs("outline", "query.length") <= F.col("query.bound")
+        touring = look_up(children, lookup_table(nodes), [*_GROUP, "block"]).where(reachable).select(touring.columns)
     visits = (
-        look_up(touring, lookup_table(blocks.drop("items", "last_block")), [*_GROUP, "block"])
-        .where((F.col("block") != F.col("home")) & (sum(map(cost_of_reaching, END_FIELDS)) <= F.col("query.bound")))
+        touring.where(F.col("block") != F.col("home"))
         .groupBy(*_GROUP, "home", "block")
         .agg(F.collect_list("query").alias("queries"))
     )
