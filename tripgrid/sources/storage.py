@@ -70,12 +70,11 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 
-def read_stored(spark: SparkSession, folder: str, name: str, written_with: str | None = None) -> DataFrame:
-    """The current version of a table, or the version that belongs to the current one of the table `written_with`."""
-    leader = written_with or name
-    version = current_versions(spark, folder, leader).get(leader)
+def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current version of a table."""
+    version = current_versions(spark, folder, name).get(name)
     if version is None:
-        raise FileNotFoundError(f"{folder} holds no finished table {leader}")
+        raise FileNotFoundError(f"{folder} holds no finished table {name}")
     return spark.read.parquet(_location(folder, name, version))
 
 
