@@ -74,7 +74,7 @@ def test_quality_is_calibrated_on_held_out_documents(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None)]])
 def test_without_labels_quality_is_undecided_and_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
-    assert sorted(tuples(score_quality(docs, labels(spark, [], "quality")))) == [(key, 0.5) for key, _ in rows]
+    assert_rows(score_quality(docs, labels(spark, [], "quality")), [(key, 0.5 if text else 0.0) for key, text in rows])
     assert drop_toxic(docs, fit_toxicity(docs, labels(spark, [], "toxic"))).count() == len(rows)
 
 

@@ -48,7 +48,7 @@ class QualityModel(NamedTuple):
     probabilities: np.ndarray
 
     def score(self, statistics: Column) -> Column:
-        """The probability that a text with these `text_statistics` is good."""
+        """The probability that a text with these `text_statistics` is good; 0 for one without words."""
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -57,14 +57,14 @@ class QualityModel(NamedTuple):
                     scores = self.features(_matrix(batch.slice(start, _ROWS_AT_ONCE))) @ self.weights
                     yield pa.array(np.interp(scores, self.ridge_scores, self.probabilities))
 
-        return probability(statistics)
+        return F.when(statistics[STATISTICS.index("log_words")] > 0, probability(statistics)).otherwise(0.0)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, **options: float) -> DataFrame:
     """Learn from the `doc_id` and `quality` (0 or 1) in `labels`, and give each row of `docs` its `doc_id` and `score`.
 
-    Null labels and ids teach nothing, and of conflicting labels 1 counts. Every row is scored by its text alone, null
-    and empty ones too. Without any label all scores are 0.5. The `options` are those of `fit_quality`.
+    Null labels and ids teach nothing, and of conflicting labels 1 counts. Every row is scored by its text alone. A null
+    text or one without words scores 0, and without any label all others 0.5. The `options` are those of `fit_quality`.
     """
     measured = settle(id_and_text(docs).select("doc_id", text_statistics(F.col("text")).alias("statistics")))
     model = fit_quality(look_up(measured, known_labels(labels, "quality"), "doc_id"), **options)
