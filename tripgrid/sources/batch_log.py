@@ -47,14 +47,17 @@ class BatchLog:
         stored = write_table(rows, self.folder, f"batch={batch}", self.partition_by)
         return stored.where(F.col("written_in") == batch).drop("written_in")
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, partitions_of: DataFrame | None = None
+    ) -> DataFrame:
         """The table as it is now or was `before` a batch, optionally only the rows with a key in `matching`.
 
-        If `matching` has the first partition column, no other partitions than its own are listed or opened.
+        Given `partitions_of`, only the partitions that its rows would go to are listed and opened.
         """
         partitions = None
-        if matching is not None and self.partition_by and (name := self.partition_by[0]) in matching.columns:
-            partitions = [f"{name}={value}" for (value,) in matching.select(name).distinct().collect()]
+        if partitions_of is not None:
+            names = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by)
+            partitions = [row[0] for row in partitions_of.select(F.concat_ws("/", *names)).distinct().collect()]
         rows = self._scan(0, self.n_batches() if before is None else before, partitions)
         if matching is not None:
             rows = look_up(rows, matching, matching.columns, "left_semi")

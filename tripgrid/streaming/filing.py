@@ -47,4 +47,4 @@ class FiledLog:
 
     def read(self, before: int | None = None, located: DataFrame | None = None) -> DataFrame:
         """The rows of all trips, or just of the `located` ones."""
-        return self.log.read(before, located).drop("home")
+        return self.log.read(before, matching=located, partitions_of=located).drop("home")

@@ -10,7 +10,7 @@ from tripgrid.operators.validation import valid_fixes
 from tripgrid.sources.storage import materialize
 from tripgrid.streaming.filing import FiledLog, TripDirectory
 from tripgrid.streaming.job import StreamJob
-from tripgrid.streaming.stores import on_dates_of, with_leg
+from tripgrid.streaming.stores import with_leg
 
 _SPAN = "order_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, n_fixes bigint"
 
@@ -74,8 +74,7 @@ class TripSessions(StreamJob):
         dates = changed.select(F.explode(F.sequence(start.cast("date"), end.cast("date"))).alias("date"))
         slots = changed.withColumn("slot", F.explode(F.sequence(time_slot(start, self.gap), time_slot(end, self.gap))))
         return (
-            self.visits.read(before=batch + 1)
-            .where(on_dates_of(dates))
+            self.visits.read(before=batch + 1, partitions_of=dates)
             .join(lookup_table(slots), ["order_id", "slot"])
             .groupBy("order_id", start.alias("start_ts"), end.alias("end_ts"))
             .agg(F.sum("n_fixes").alias("n_fixes"), F.count_distinct("cell").alias("n_cells"))

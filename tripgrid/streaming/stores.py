@@ -5,7 +5,7 @@ A batch reads only the dates that it has fixes for, and recomputes only the hour
 order that has been open for months costs little more than a new one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import cell_of, changed_cell
@@ -36,13 +36,6 @@ def unseen(fixes: DataFrame, stored: DataFrame) -> DataFrame:
     return both.groupBy(*FIX_COLUMNS).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
-def on_dates_of(rows: DataFrame) -> Column:
-    """Whether `date` is one of those in `rows`, as a constant list with which a scan skips all other partitions."""
-    # Day numbers, because a broken clock can report a year that Python's dates cannot hold.
-    day = F.unix_date("date")
-    return day.isin([row[0] for row in rows.select(day).distinct().collect()])
-
-
 class FixStore:
     """Valid fixes, partitioned by the date of their time."""
 
@@ -54,11 +47,10 @@ class FixStore:
 
     def in_legs_of(self, fixes: DataFrame, batch: int) -> DataFrame:
         """The fixes that were stored before `batch` in the legs that `fixes` fall into."""
-        stored = with_leg(self.log.read(before=batch))
         if not batch:
-            return stored
+            return with_leg(self.log.read(before=0))
         legs = distinct_keys(with_leg(fixes), *LEG)
-        return look_up(stored.where(on_dates_of(legs)), legs, LEG, "left_semi")
+        return look_up(with_leg(self.log.read(before=batch, partitions_of=legs)), legs, LEG, "left_semi")
 
     def append(self, fixes: DataFrame, batch: int) -> DataFrame:
         """Store `fixes` and read them back with their leg."""
