@@ -29,7 +29,7 @@ from tripgrid.llm.settings import BLOCK_ENTRIES
 from tripgrid.llm.sparse_product import link_counts, spanning_links
 from tripgrid.llm.tables import id_and_text, settle
 from tripgrid.llm.texts import Words, gram_hashes
-from tripgrid.operators.spreading import look_up, spread
+from tripgrid.operators.spreading import look_up, lookup_table, spread
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -142,11 +142,12 @@ def _lay_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     firsts = settle(heads.groupBy(*same_set).agg(F.min("doc_id").alias("parent")))
     copies = look_up(heads, firsts, same_set).where(F.col("doc_id") > F.col("parent")).select("doc_id", "parent")
     n_blocks = max(firsts.agg(_parts(rows)).first()[0] or 0, rows.sparkSession.sparkContext.defaultParallelism)
-    part = F.pmod(F.xxhash64("parent"), "n_parts")
-    homes = look_up(firsts, firsts.groupBy("family").agg(_parts(rows)), "family").select(
+    oversized = lookup_table(firsts.groupBy("family").agg(_parts(rows)).where("n_parts > 1"))
+    part = F.coalesce(F.pmod(F.xxhash64("parent"), "n_parts"), F.lit(0))
+    homes = look_up(firsts, oversized, "family", "left").select(
         F.col("parent").alias("doc_id"), F.pmod(F.shiftright("family", 1) + part, F.lit(n_blocks)).alias("block")
     )
-    return copies, settle(rows.join(homes, "doc_id"))
+    return settle(copies), settle(rows.join(homes, "doc_id"))
 
 
 def _likely_visits(matrix: DataFrame) -> DataFrame:
@@ -199,7 +200,7 @@ def _multiply(
 ) -> DataFrame:
     """Apply `product` to each slice of a block's visitors and to the rows of that block."""
     visits = settle(visits)
-    loads = visits.groupBy("block").agg(_parts(matrix))
+    loads = lookup_table(visits.groupBy("block").agg(_parts(matrix)))
     rows = matrix.withColumn("family", F.col("families")[0]).drop("families", "commonness")
     part = F.pmod(F.xxhash64("doc_id", "block"), "n_parts").alias("part")
     visitors = look_up(look_up(visits, loads, "block").select("doc_id", "block", part), rows.drop("block"), "doc_id")
