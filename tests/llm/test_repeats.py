@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, prose, repetitive_corpus
 from tests.support import assert_rows, tuples
 from tripgrid.llm.arrays import bounds_of
-from tripgrid.llm.fm_index import FMIndex
+from tripgrid.llm.fm_index import FMIndex, HuffmanWaveletTree
 from tripgrid.llm.settings import BLOCK_ENTRIES, FAN_OUT, SHARD_BYTES
 from tripgrid.llm.substring_dedup import repeated_passages
 from tripgrid.llm.suffix_dedup import remove_repeated_bytes, repeated_byte_spans
@@ -72,6 +72,20 @@ def test_matching_statistics_count_the_words_found_in_earlier_documents(texts):
     assert FMIndex(*layout).matching_statistics(*layout).tolist() == expected
 
 
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.integers(0, 2) | st.integers(0, 40), min_size=1, max_size=200))
+def test_the_compressed_tree_counts_occurrences_in_the_bits_of_a_huffman_code(values):
+    tree, alphabet = HuffmanWaveletTree(np.array(values)), np.arange(max(values) + 1)
+    for end in range(len(values) + 1):
+        first, last = tree.descend(alphabet, np.array([[0], [end]]).repeat(len(alphabet), axis=1))
+        assert (last - first).tolist() == [values[:end].count(value) for value in alphabet]
+    weights, n_bits = [values.count(value) for value in alphabet], 0
+    while len(weights) > 1:
+        lightest, second, *rest = sorted(weights)
+        weights, n_bits = [lightest + second, *rest], n_bits + lightest + second
+    assert sum(level.n_bits for level in tree.levels) == n_bits
+
+
 @pytest.mark.parametrize(("window", "limits"), [(100, TIGHT), (9, {})])
 def test_repeated_bytes_are_those_of_a_scan_over_all_windows(spark, configure, window, limits):
     configure(limits)

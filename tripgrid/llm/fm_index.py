@@ -8,47 +8,100 @@ import numpy as np
 from tripgrid.llm.arrays import changes, owners
 
 
-class WaveletTree:
-    """A sequence of numbers in one bit per element and level, laid out level by level as a wavelet matrix."""
+class BitVector:
+    """Packed bits with running counts of their ones."""
+
+    def __init__(self, bits: np.ndarray):
+        self.words = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
+        self.ones_through = np.cumsum(np.bitwise_count(self.words), dtype=np.int32)
+        self.n_bits, self.n_zeros = len(bits), len(bits) - int(self.ones_through[-1])
+
+    def ones_before(self, positions: np.ndarray) -> np.ndarray:
+        at = positions >> 6
+        return self.ones_through.take(at) - np.bitwise_count(self.words.take(at) >> (positions & 63).view(np.uint64))
+
+
+class HuffmanWaveletTree:
+    """A sequence of numbers in as many bits as its Huffman code takes, so frequent ones are short and quick to count.
+
+    The levels are laid out as a wavelet matrix (Claude, Navarro and Ordóñez, 2015).
+    """
 
     def __init__(self, values: np.ndarray):
-        self.levels = []
-        for shift in reversed(range(max(int(values.max()).bit_length(), 1))):
-            bits = (values >> shift & 1).astype(bool)
-            words = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
-            ones = np.bitwise_count(words)
-            zeros = np.flatnonzero(~bits)
-            self.levels.append((shift, words, np.cumsum(ones, dtype=np.int64), len(zeros)))
-            values = values[np.concatenate([zeros, np.flatnonzero(bits)])]
+        self.lengths = _code_lengths(np.bincount(values))
+        self.codes, self.levels = _matrix_codes(self.lengths), []
+        codes, n_ending = self.codes[values], np.bincount(self.lengths[values], minlength=self.lengths.max() + 1)
+        for level in range(self.lengths.max()):
+            bits = (codes >> level & 1).astype(bool)
+            self.levels.append(BitVector(bits))
+            codes = _zeros_first(codes, bits)[: len(codes) - n_ending[level + 1]]
 
     def descend(self, values: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Follow positions down to the leaves of `values`. Two results differ by the occurrences between them."""
-        for shift, words, ones_through, n_zeros in self.levels:
-            ones = _ones_before(words, ones_through, positions)
-            positions = np.where(values >> shift & 1, n_zeros + ones, positions - ones)
-        return positions
+        order = np.argsort(self.lengths[values], kind="stable")
+        values, moved, leaves = values[order], positions.take(order, axis=-1), np.empty_like(positions)
+        codes, n_arrived = self.codes[values], np.cumsum(np.bincount(self.lengths[values]))
+        for level, (bits, first) in enumerate(zip(self.levels, n_arrived[:-1])):
+            going = moved[..., first:]
+            ones = bits.ones_before(going)
+            going[...] = np.where(codes[first:] >> level & 1, bits.n_zeros + ones, going - ones)
+        leaves[..., order] = moved
+        return leaves
+
+
+class OrderedWaveletTree:
+    """A sequence of numbers by their binary digits, the highest first, laid out as a wavelet matrix."""
+
+    def __init__(self, values: np.ndarray):
+        self.levels = []
+        for shift in reversed(range(int(values.max()).bit_length())):
+            bits = (values >> shift & 1).astype(bool)
+            self.levels.append(BitVector(bits))
+            values = _zeros_first(values, bits)
 
     def least(self, ranges: np.ndarray) -> np.ndarray:
         """The least value in each non-empty range, given as a row of starts and a row of ends."""
         least = np.zeros(ranges.shape[1], np.int64)
-        for _, words, ones_through, n_zeros in self.levels:
-            ones = _ones_before(words, ones_through, ranges)
+        for bits in self.levels:
+            ones = bits.ones_before(ranges)
             zeros = ranges - ones
             only_ones = zeros[0] == zeros[1]
-            least, ranges = 2 * least + only_ones, np.where(only_ones, n_zeros + ones, zeros)
+            least, ranges = 2 * least + only_ones, np.where(only_ones, bits.n_zeros + ones, zeros)
         return least
 
 
-def _ones_before(words: np.ndarray, ones_through: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    at = positions >> 6
-    return ones_through.take(at) - np.bitwise_count(words.take(at) >> (positions & 63).view(np.uint64))
+def _zeros_first(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return np.concatenate([values.compress(~bits), values.compress(bits)])
+
+
+def _code_lengths(weights: np.ndarray) -> np.ndarray:
+    """Huffman's code lengths. A round pairs up all trees that weigh no more than the two lightest together."""
+    trees, lengths = np.arange(len(weights)), np.zeros(len(weights), np.uint8)
+    while len(weights) > 1:
+        order = np.argsort(weights)
+        weights, trees = weights[order], np.argsort(order)[trees]
+        n_pairs = np.searchsorted(weights, weights[0] + weights[1], "right") // 2
+        is_paired = trees < 2 * n_pairs
+        lengths += is_paired
+        trees = np.where(is_paired, trees // 2, trees - n_pairs)
+        weights = np.concatenate([weights[: 2 * n_pairs].reshape(-1, 2).sum(axis=1), weights[2 * n_pairs :]])
+    return lengths
+
+
+def _matrix_codes(lengths: np.ndarray) -> np.ndarray:
+    """Prefix-free codes, lowest bit first. Those that end at a level sort last there, so the next level is a prefix."""
+    codes, nodes = np.zeros(len(lengths), np.int64), np.zeros(1, np.int64)
+    for level in range(lengths.max()):
+        children, ending = np.concatenate([nodes, nodes | 1 << level]), np.flatnonzero(lengths == level + 1)
+        nodes, codes[ending] = np.split(children, [len(children) - len(ending)])
+    return codes
 
 
 class FMIndex:
     """An index of texts of numbered words, each text with the rank of its document. It keeps no text or suffix array.
 
-    One wavelet tree holds the Burrows-Wheeler transform, and a second the document of each suffix. The lengths of
-    the common prefixes of neighbouring suffixes let a search give up words at the end of its match.
+    One wavelet tree holds the compressed Burrows-Wheeler transform, and a second the document of each suffix. The
+    lengths of the common prefixes of neighbouring suffixes let a search give up words at the end of its match.
     """
 
     def __init__(self, words: np.ndarray, bounds: np.ndarray, documents: np.ndarray):
@@ -56,8 +109,8 @@ class FMIndex:
         text = np.insert(words, bounds[1:], separator)
         # Separators sort as if they all differed, so that no common prefix runs past the end of a text.
         suffixes, self.common = _sort_by_doubling(np.insert(words, bounds[1:], separator + np.arange(len(documents))))
-        self.transform = WaveletTree(text[suffixes - 1])
-        self.documents = WaveletTree(documents.astype(np.int32)[owners(np.diff(bounds) + 1)[suffixes]])
+        self.transform = HuffmanWaveletTree(text[suffixes - 1])
+        self.documents = OrderedWaveletTree(documents.astype(np.int32)[owners(np.diff(bounds) + 1)[suffixes]])
         alphabet, counts = np.arange(separator + 1), np.bincount(text)
         self.leaf_to_row = np.cumsum(counts) - counts - self.transform.descend(alphabet, np.zeros_like(alphabet))
         self.shorter_before = _previous_smaller(self.common)
