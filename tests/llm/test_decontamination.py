@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 from tripgrid.llm.decontamination import Criteria, drop_contaminated, find_contamination
 from tripgrid.llm.settings import BENCHMARK_BYTES
 from tripgrid.llm.simhash import HammingIndex, simhashes
@@ -57,6 +57,15 @@ def test_at_the_full_radius_matches_are_those_of_all_windows(spark, configure):
     assert_rows(found.select("doc_id", "item_id", "similarity"), [pair for pair in pairs if pair[2] >= 0.6])
 
 
+def test_the_default_radius_misses_few_edited_passages(spark):
+    planted = [(key, item, edited(item, seed, 1 + seed % (key // 6))) for key, item in ITEMS[:4] for seed in range(150)]
+    rows = [(n, f"{prose(n, 6)} {passage} {prose(-n, 6)}") for n, (*_, passage) in enumerate(planted)]
+    expected = {(n, key) for (n, text), (key, item, _) in zip(rows, planted) if best_similarity(text, item) >= 0.6}
+    found = {row[:2] for row in tuples(find_contamination(documents(spark, rows), benchmark(spark, ITEMS)))}
+    assert len(rows) / 2 < len(expected) < len(rows)
+    assert found <= expected and len(found) >= 0.98 * len(expected)
+
+
 def test_disguised_items_are_dropped_and_clean_documents_stay(spark):
     item = ITEMS[3][1]
     leaks = [item, item.upper(), item.replace(" ", " | "), edited(item, 1, 2), f"{prose(1, 20_000)}\n“{item}”"]
