@@ -5,47 +5,50 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import cell_of
 from tripgrid.functions.measures import seconds, time_slot
-from tripgrid.operators.spreading import lookup_table
+from tripgrid.operators.spreading import look_up
 from tripgrid.operators.validation import valid_fixes
 from tripgrid.sources.storage import materialize
 from tripgrid.streaming.filing import FiledLog, TripDirectory
 from tripgrid.streaming.job import StreamJob
-from tripgrid.streaming.stores import with_leg
 
-_SPAN = "order_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, n_fixes bigint"
+_SESSION = ["order_id", "start_ts"]
 
 
 class TripSessions(StreamJob):
     """Keeps each trip's sessions: runs of fixes that follow each other within `max_gap_seconds`.
 
     Spark's session windows drop what comes after the watermark, while here a fix of any age can still join two
-    sessions. Time is cut into slots as long as the gap, so that a trip's fixes in one slot share a session, and only
-    counts per slot and cell are stored. A trip's work then follows its duration, not its number of fixes.
+    sessions. A batch is cut into slots as long as the gap, so that a trip's fixes in one slot share a session, and
+    the slots are merged with the trip's known sessions. Only the totals and the distinct cells of a session are
+    stored, so extending one costs the same however long it has lasted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap_seconds: int = 300):
         super().__init__(spark, folder)
         self.gap = max_gap_seconds
-        self.visits = self.table("visits", f"{_SPAN}, slot bigint, cell bigint, date date", partition_by=("date",))
-        self.sessions = FiledLog.of(self.table("sessions", f"{_SPAN}, n_cells bigint", key=("order_id", "start_ts")))
+        key, totals = "order_id string, start_ts timestamp_ntz", "end_ts timestamp_ntz, n_fixes bigint, n_cells bigint"
+        self.sessions = FiledLog.of(self.table("sessions", f"{key}, {totals}", key=tuple(_SESSION)))
+        self.cells = FiledLog.of(self.table("cells", f"{key}, cell bigint"))
         self.directory = TripDirectory(spark, folder)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        visits = self.visits.write(
-            batch,
-            with_leg(valid_fixes(rows))
-            .groupBy("order_id", "date", time_slot(F.col("ts"), self.gap).alias("slot"), cell_of().alias("cell"))
-            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_fixes")),
+        visits = materialize(
+            valid_fixes(rows)
+            .groupBy("order_id", time_slot(F.col("ts"), self.gap).alias("slot"), cell_of().alias("cell"))
+            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_fixes"))
         )
         touched = self.directory.locate(visits, batch, "start_ts")
-        known = self._current(self.sessions.read(batch, touched))
-        spans = materialize(self._merge(known, visits))
-        changed = spans.where("is_new").select("order_id", "session_start", "session_end").distinct()
+        spans = materialize(self._merge(self._current(self.sessions.read(batch, touched)), visits))
+        cells = materialize(self._merged_cells(spans, self.cells.read(batch, touched), visits))
+        self.cells.write(batch, cells.where(~F.col("is_stored")), touched)
+        changed = (
+            spans.groupBy("order_id", F.col("session_start").alias("start_ts"))
+            .agg(F.max("end_ts").alias("end_ts"), F.sum("n_fixes").alias("n_fixes"))
+            .join(cells.groupBy(_SESSION).agg(F.count("*").alias("n_cells")), _SESSION)
+        )
         # A session that is now part of one starting earlier is superseded by a row without an end.
-        absorbed = spans.where(~F.col("is_new") & (F.col("start_ts") > F.col("session_start")))
-        endless = absorbed.select("order_id", "start_ts")
-        sessions = self._recount(changed, batch).unionByName(endless, allowMissingColumns=True)
-        self.sessions.write(batch, sessions, touched)
+        absorbed = spans.where(F.col("slot").isNull() & (F.col("start_ts") > F.col("session_start"))).select(_SESSION)
+        self.sessions.write(batch, changed.unionByName(absorbed, allowMissingColumns=True), touched)
 
     def result(self) -> DataFrame:
         return self._current(self.sessions.read())
@@ -55,27 +58,30 @@ class TripSessions(StreamJob):
         return sessions.where(F.col("end_ts").isNotNull())
 
     def _merge(self, known: DataFrame, visits: DataFrame) -> DataFrame:
-        """Every known session and new slot, with the bounds of the session that it now belongs to."""
-        bounds = F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")
-        new = visits.groupBy("order_id", "slot").agg(*bounds, F.lit(True).alias("is_new")).drop("slot")
-        spans = new.union(known.select("order_id", "start_ts", "end_ts", F.lit(False)))
+        """Every new `slot`, and without one every known session that it joins, with their common `session_start`."""
+        totals = F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n_fixes").alias("n_fixes")
+        new = visits.groupBy("order_id", "slot").agg(*totals)
         along_trip = Window.partitionBy("order_id").orderBy("start_ts")
         reached = F.max("end_ts").over(along_trip.rowsBetween(Window.unboundedPreceding, -1))
         session = Window.partitionBy("order_id", "session")
         return (
-            spans.withColumn("follows_gap", F.col("start_ts") - reached > seconds(self.gap))
+            new.unionByName(known.drop("n_cells"), allowMissingColumns=True)
+            .withColumn("follows_gap", F.col("start_ts") - reached > seconds(self.gap))
             .withColumn("session", F.count_if("follows_gap").over(along_trip))
-            .withColumn("session_start", F.min("start_ts").over(session))
-            .withColumn("session_end", F.max("end_ts").over(session))
+            .withColumns({"session_start": F.min("start_ts").over(session), "n_new": F.count("slot").over(session)})
+            .where(F.col("n_new") > 0)
+            .select(*new.columns, "session_start")
         )
 
-    def _recount(self, changed: DataFrame, batch: int) -> DataFrame:
-        start, end = F.col("session_start"), F.col("session_end")
-        dates = changed.select(F.explode(F.sequence(start.cast("date"), end.cast("date"))).alias("date"))
-        slots = changed.withColumn("slot", F.explode(F.sequence(time_slot(start, self.gap), time_slot(end, self.gap))))
-        return (
-            self.visits.read(before=batch + 1, partitions_of=dates)
-            .join(lookup_table(slots), ["order_id", "slot"])
-            .groupBy("order_id", start.alias("start_ts"), end.alias("end_ts"))
-            .agg(F.sum("n_fixes").alias("n_fixes"), F.count_distinct("cell").alias("n_cells"))
-        )
+    @staticmethod
+    def _merged_cells(spans: DataFrame, stored: DataFrame, visits: DataFrame) -> DataFrame:
+        """The distinct cells of the merged sessions, and whether each `is_stored` under its session's present start.
+
+        Starts only ever move back, so cells under a superseded start are never matched again.
+        """
+        old = look_up(stored, spans.where(F.col("slot").isNull()), _SESSION)
+        old = old.select("order_id", "session_start", "cell", F.col("start_ts") == F.col("session_start"))
+        new = look_up(visits.select("order_id", "slot", "cell"), spans, ["order_id", "slot"])
+        new = new.select("order_id", "session_start", "cell", F.lit(False))
+        both = old.union(new).toDF(*_SESSION, "cell", "is_stored")
+        return both.groupBy(*_SESSION, "cell").agg(F.bool_or("is_stored").alias("is_stored"))

@@ -10,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tripgrid.functions.grid import zone_columns
 from tripgrid.functions.literals import named
 from tripgrid.functions.measures import from_epoch_seconds, seconds, time_slot
+from tripgrid.operators.spreading import distinct_keys
 from tripgrid.operators.validation import FIX_COLUMNS, VALID, with_verdict
 from tripgrid.sources.tables import FIX_SCHEMA
 from tripgrid.streaming.job import StreamJob
 
 _WINDOW_AND_ZONE = ("window_start", "lat_zone", "lon_zone")
 _SHIFT_SECONDS = 10**11
+_DAY_SECONDS = 86_400
 
 
 class ZoneLoad(StreamJob):
@@ -24,7 +26,7 @@ class ZoneLoad(StreamJob):
     Only fixes received within `tolerance_seconds` of their time count; the others go to the table `set_aside`. A
     timely fix is at most twice the tolerance older than any before it, so a watermark can bound the state without
     ever dropping one. A stream cannot count distinct values, so it counts fixes per trip, zone and window, and each
-    batch totals those rows for the windows that it changed.
+    batch totals those rows for the windows and zones that it changed, opening only the days of those windows.
     """
 
     def __init__(
@@ -40,9 +42,8 @@ class ZoneLoad(StreamJob):
         super().__init__(spark, folder)
         self.slide, self.length, self.tolerance = slide_seconds, window_seconds, tolerance_seconds
         counts = "lat_zone int, lon_zone int, n_fixes bigint"
-        self.presence = self.table(
-            "presence", f"window_start bigint, {counts}, order_id string", key=(*_WINDOW_AND_ZONE, "order_id")
-        )
+        per_trip = f"window_start bigint, {counts}, order_id string, day int"
+        self.presence = self.table("presence", per_trip, key=(*_WINDOW_AND_ZONE, "order_id"), partition_by=("day",))
         self.load = self.table(
             "zone_load", f"window_start timestamp_ntz, {counts}, n_trips bigint", key=_WINDOW_AND_ZONE
         )
@@ -58,12 +59,12 @@ class ZoneLoad(StreamJob):
         ]
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        oldest = self.presence.write(batch, rows).agg(F.min("window_start")).first()[0]
-        if oldest is None:
+        written = self.presence.write(batch, rows.withColumn("day", F.floor(F.col("window_start") / _DAY_SECONDS)))
+        if written.isEmpty():
             return
+        changed = distinct_keys(written, "day", *_WINDOW_AND_ZONE)
         totals = (
-            self.presence.read(before=batch + 1)
-            .where(F.col("window_start") >= oldest)
+            self.presence.read(before=batch + 1, matching=changed, partitions_of=changed)
             .groupBy(*_WINDOW_AND_ZONE)
             .agg(F.sum("n_fixes").alias("n_fixes"), F.count("*").alias("n_trips"))
         )
