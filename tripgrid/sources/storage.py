@@ -67,7 +67,8 @@ def write_table(
     location = _location(folder, name, next_version(rows.sparkSession, folder, name) if version is None else version)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(location, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
+    quoted = [f"`{column.replace('`', '``')}`" for column in rows.columns]
+    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(quoted)
 
 
 def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
