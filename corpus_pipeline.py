@@ -5,6 +5,8 @@ A stage takes the session, what the stage before it kept, and the data folder, w
 An empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tripgrid.llm.jaccard import drop_near_duplicates
 from tripgrid.llm.suffix_dedup import remove_repeated_bytes
 from tripgrid.llm.tables import read_corpus_table
 from tripgrid.llm.toxicity import drop_toxic, fit_toxicity
-from tripgrid.sources.storage import new_work_folder, write_table
+from tripgrid.session import build_session
+from tripgrid.sources.storage import is_stored, new_work_folder, read_stored, write_table
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +62,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet to shared storage and read back."""
-    folder, docs = new_work_folder(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+def prepare_corpus(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply all stages to `documents`. Each result is written to `output` as a Parquet table and read back.
+
+    Running again with the same `output` goes on after the last finished stage; use a new `output` for new data.
+    """
+    docs, remaining = read_corpus_table(spark, sf_dir, "documents"), STAGES
+    for n_done, (name, _) in enumerate(STAGES, 1):
+        if is_stored(spark, output, name):
+            docs, remaining = read_stored(spark, output, name), STAGES[n_done:]
+    for name, stage in remaining:
+        docs = write_table(stage(spark, docs, sf_dir), output, name)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to `documents`, with their tables in a new folder of shared storage."""
+    return prepare_corpus(spark, sf_dir, new_work_folder(spark, "corpus"))
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for one table per stage; a stopped run resumes from it")
+    arguments = parser.parse_args()
+    prepare_corpus(build_session(), arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
