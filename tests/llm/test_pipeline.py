@@ -9,6 +9,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, documents, prose
 from tripgrid.llm import bpe
+from tripgrid.llm.tables import read_corpus_table
+from tripgrid.sources.storage import current_versions, read_stored
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabularies")
 
@@ -21,27 +23,63 @@ QUOTING = prose(203, 90)
 PLANTED = {200: CLEAN[1], 201: CLEAN[2] + " again", 202: f"{prose(202, 50)} {ITEM}", 203: f"{QUOTING}[{PASSAGE}]"}
 
 
+def other_columns(key):
+    """The columns that no stage reads; null in every third row."""
+    return dict.fromkeys(["lang", "source", "meta.origin", "`", *CLASHING], str(key) if key and key % 3 else None)
+
+
 @pytest.fixture(scope="module")
 def corpus(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     rows = [*(CLEAN | TOXIC | PLANTED).items(), (5, CLEAN[5]), (None, "no id")]
+    labels = [*((key, int(key in TOXIC)) for key in [*CLEAN, *TOXIC] if key % 5), (None, 1), (10, None), (1, 0)]
     tables = {
-        "documents": [{"doc_id": key, "text": text, "n_chars": 0} | dict.fromkeys(CLASHING, 1) for key, text in rows],
-        "labels": [{"doc_id": key, "toxic": int(key in TOXIC)} for key in [*CLEAN, *TOXIC] if key % 5],
-        "benchmark": [{"item_id": 1, "text": ITEM}],
+        "documents": [{"doc_id": key, "text": text, "n_chars": key} | other_columns(key) for key, text in rows],
+        "labels": [{"doc_id": key, "toxic": toxic} for key, toxic in labels],
+        "benchmark": [{"item_id": key, "text": text} for key, text in [(1, ITEM), (1, ITEM), (2, None), (None, "")]],
     }
     for name, records in tables.items():
         pq.write_table(pa.Table.from_pylist(records), folder / f"{name}.parquet")
     return str(folder)
 
 
-def test_planted_faults_go_and_clean_text_becomes_tokens(spark, corpus):
-    result = corpus_pipeline.run(spark, corpus).toArrow()
+@pytest.fixture(scope="module")
+def stopped(spark, corpus, tmp_path_factory):
+    """The output folder of a run that failed in its last stage."""
+    output = str(tmp_path_factory.mktemp("output"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(bpe, "encode", stop)
+        corpus_pipeline.prepare_corpus(spark, corpus, output)
+    return output
+
+
+def assert_clean_tokens(tokens):
+    result = tokens.toArrow()
     texts = bpe.load_vocabulary().decode(result["ids"].combine_chunks()).cast(pa.string()).to_pylist()
     expected = CLEAN | {60: "", 203: f"{QUOTING}[]", None: "no id"}
     assert dict(zip(result["doc_id"].to_pylist(), texts)) == expected and len(texts) == len(expected)
 
 
+def test_planted_faults_go_and_clean_text_becomes_tokens(spark, corpus):
+    assert_clean_tokens(corpus_pipeline.run(spark, corpus))
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, corpus, stopped):
+    assert_clean_tokens(corpus_pipeline.prepare_corpus(spark, corpus, stopped))
+    assert current_versions(spark, stopped) == {name: 0 for name, _ in corpus_pipeline.STAGES}
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES[:-1]))
+def test_a_stage_passes_other_columns_through(spark, corpus, stopped, name):
+    kept = read_stored(spark, stopped, name)
+    assert kept.dtypes == read_corpus_table(spark, corpus, "documents").dtypes
+    assert all(other_columns(row.doc_id).items() <= row.asDict().items() for row in kept.collect())
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_leaves_an_empty_table_empty(spark, corpus, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), corpus).collect() == []
