@@ -138,6 +138,7 @@ def _visit_other_blocks(blocks: DataFrame, at_home: DataFrame) -> DataFrame:
 def _measure_long_paths(distinct: DataFrame, paths: Paths) -> DataFrame:
     """The few paths too long for a block are measured against each distinct path of their group."""
     long_paths = distinct.where(F.col("path.length") > paths.inline_cells).select(*_GROUP, F.col("path").alias("other"))
-    pairs = look_up(distinct.select(*_GROUP, "path"), long_paths, _GROUP).where("path.id != other.id")
+    only_once = (F.col("path.length") <= paths.inline_cells) | (F.col("path.id") < F.col("other.id"))
+    pairs = look_up(distinct.select(*_GROUP, "path"), long_paths, _GROUP).where(only_once)
     both_ways = F.stack(F.lit(2), "path.id", "other.id", "other.id", "path.id").alias("query_id", "item_id")
     return with_distances(pairs, paths, paths).select(both_ways, "distance")
