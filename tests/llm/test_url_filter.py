@@ -53,6 +53,18 @@ def test_linking_to_blocked_hosts_blocks_unless_trusted_hosts_vouch(spark):
     assert_rows(judged.select("page_id", "verdict"), enumerate(verdict for _, verdict in sites.values()))
 
 
+@pytest.mark.parametrize("n_unrelated", [0, 5000])
+def test_a_chain_keeps_its_verdicts_among_unrelated_hosts(spark, n_unrelated):
+    # Made-up hosts, each linking to the one before it.
+    chain = ["bad.com", "shill.net", "behind.net", "further.net"]
+    links = [None, *(f'<a href="http://{host}/">' for host in chain)]
+    rows = [(hops, f"http://{host}/de/", links[hops]) for hops, host in enumerate(chain)]
+    unrelated = [(None, f"http://site{n}.org/", None) for n in range(n_unrelated)]
+    judged = judge(spark, rows + unrelated).dropna(subset="page_id").orderBy("page_id").collect()
+    assert [row.distrust for row in judged] == pytest.approx([0.85**hops for hops in range(len(chain))])
+    assert [row.verdict for row in judged] == ["block"] * len(chain)
+
+
 def test_scores_solve_the_pagerank_equations(spark):
     rng = np.random.default_rng(1)
     linked, seeds = rng.random((12, 12)) < 0.25, rng.random((2, 12)) * (rng.random((2, 12)) < 0.4)

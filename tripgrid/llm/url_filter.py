@@ -5,8 +5,6 @@ against links from the hosts whose pages they block, since a host chooses whom i
 and Raj, 2006). Everything here is built-in DataFrame functions.
 """
 
-from math import ceil, log
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +56,8 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
 
     A score is the host's seed plus `damping` times what its neighbours pass on, each in equal shares. Scores are not
     scaled to sum to 1, so a threshold means the same in a graph of any size. Hosts that nothing reaches have no row.
-    Iteration ends once the mass still on its way is below `tolerance` times that of the seeds.
+    Iteration ends once all further steps together could add at most `tolerance` to the scores, so no score is off by
+    more than that, however many hosts there are. The mass on its way shrinks by the factor `damping` or faster.
     """
     if not 0 < damping < 1 or not 0 < tolerance < 1:
         raise ValueError("the damping and the tolerance must lie between 0 and 1")
@@ -68,14 +67,11 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     edges = lookup_table(look_up(edges, degrees, keys))
     masses = seeds.selectExpr("stack(2, 'trust', host, trust, 'distrust', host, distrust) AS (kind, host, score)")
     state = settle(masses.where("score > 0").withColumn("arrived", F.col("score")))
-    negligible = tolerance * (state.agg(F.sum("score")).first()[0] or 0)
-    for _ in range(ceil(log(tolerance, damping))):
+    while (state.agg(F.sum("arrived")).first()[0] or 0) * damping / (1 - damping) > tolerance:
         passed = F.col("arrived") * F.col("share")
         moved = look_up(edges, state.where("arrived > 0"), keys).select("kind", "neighbour", passed, passed)
         totals = (F.sum(name).alias(name) for name in ("score", "arrived"))
         state = settle(state.withColumn("arrived", F.lit(0.0)).union(moved).groupBy(*keys).agg(*totals))
-        if (state.agg(F.sum("arrived")).first()[0] or 0) <= negligible:
-            break
     return state.groupBy("host").pivot("kind", ["trust", "distrust"]).sum("score").fillna(0.0)
 
 
