@@ -66,6 +66,23 @@ def test_the_default_radius_misses_few_edited_passages(spark):
     assert found <= expected and len(found) >= 0.98 * len(expected)
 
 
+def test_no_truncated_or_block_edited_passage_that_reaches_the_threshold_is_missed(spark):
+    # Made-up items, cut short or with one block of words replaced for this test.
+    items, planted = [(key, prose(f"long {key}", 30 + key % 40)) for key in range(100)], []
+    for key, item in items:
+        parts = item.split()
+        head, block = " ".join(parts[: round(0.78 * len(parts))]), len(parts) // (5 + key % 3)
+        rewritten = " ".join([*parts[: key % 20], prose(key, block), *parts[key % 20 + block :]])
+        planted += [(key, text) for text in (head, f"{head} {prose(key, 20)}", f"{prose(-key, 6)} {rewritten}")]
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(planted)])
+    pairs = [(n, key, best_similarity(text, items[key][1])) for n, (key, text) in enumerate(planted)]
+    expected = [pair for pair in pairs if pair[2] >= 0.6]
+    found = find_contamination(docs, benchmark(spark, items))
+    assert len(planted) / 2 < found.count() == len(expected) < len(planted)
+    assert_rows(found.select("doc_id", "item_id", "similarity"), expected)
+    assert drop_contaminated(docs, benchmark(spark, items)).count() == len(planted) - len(expected)
+
+
 def test_disguised_items_are_dropped_and_clean_documents_stay(spark):
     item = ITEMS[3][1]
     leaks = [item, item.upper(), item.replace(" ", " | "), edited(item, 1, 2), f"{prose(1, 20_000)}\n“{item}”"]
