@@ -95,6 +95,35 @@ def test_disguises_are_undone_and_plain_text_is_not(spark, toxicity):
     assert restored == {text: meant.casefold() for text, meant in cases.items()}
 
 
+def restored(toxicity, texts):
+    return pa.chunked_array(toxicity.characters.restore_batches([pa.array(texts)])).to_pylist()
+
+
+def test_doubled_letters_and_gaps_of_any_width_are_undone(toxicity):
+    # Disguises made up for this test.
+    cases = {
+        "iddiot": "idiot",
+        "mooronn": "moron",
+        "id iot": "idiot",
+        "id 10t": "idiot",
+        "idd iot": "idiot",
+        "st up id": "stupid",
+        "stupi d": "stupid",
+        "l   o   s   e   r": "loser",
+        (" " * 40).join("m0r0n"): "moron",
+        "you s c u m you": "you scum you",
+        "baññññe": "bañe",
+    }
+    assert dict(zip(cases, restored(toxicity, list(cases)))) == cases
+
+
+def test_decoding_in_stretches_equals_decoding_the_whole_text(toxicity):
+    # Made-up texts without punctuation, corrupted at random with blanks and repeated letters.
+    rng, texts = random.Random(3), [abusive(seed, INSULTS).casefold().replace(".", "") for seed in range(150)]
+    texts = ["".join(rng.choice([c] * 12 + [c * 2, c * 5, f"{c} ", f"{c}   "]) for c in text) for text in texts]
+    assert restored(toxicity, texts) == list(map(toxicity.characters.decode, texts))
+
+
 def test_unseen_documents_are_rejected_whether_or_not_their_insults_are_disguised(spark, toxicity):
     toxic = [abusive(1000 + seed, [insult] * 3) for seed, insult in enumerate([*INSULTS, *DISGUISES])]
     toxic.append(f"{prose(1, 30_000)} {abusive(1, INSULTS)}")

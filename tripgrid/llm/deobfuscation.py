@@ -3,12 +3,17 @@
 The channel says how a writer may disguise a word and what each disguise costs. The source is a character language
 model counted over the whole corpus. A stretch of text with several readings becomes a lattice, and Viterbi's
 algorithm picks the reading that is cheapest under both. Other text has one reading and only has its case folded.
+
+Any repeated letter may be a disguise, and so may any gap of blanks between words or their fragments. Stretches end at
+the gaps that the cheapest reading is sure to keep. Plain numbers and punctuation after a word are taken as written.
 """
 
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
-from string import ascii_lowercase
+from itertools import pairwise
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.llm.arrays import ranges
 from tripgrid.llm.texts import small_batches, small_slices
 
 # The letters that each digit or sign commonly stands for in leetspeak.
@@ -29,6 +35,9 @@ SEPARATORS = "*-._~"
 # Channel costs, in nats.
 _SUBSTITUTION, _STRAY_SIGN, _PUNCTUATION, _REPETITION = 2.0, 7.0, 1.0, 3.0
 _SPACED_OUT, _SPLIT_WORD = 0.5, 4.0
+# Ordinary spelling doubles letters too. In a word that looks plain, padding a letter is given a chance of one in a
+# thousand, and so is being foreign to the corpus. The model cannot judge a foreign word, which stays as written.
+_PLAIN_DOUBLE = _FOREIGN_WORD = log(1000)
 
 # The model sees a word boundary, a-z, and all other letters folded into the remaining symbols.
 _ORDER, _N_SYMBOLS, _N_OTHER = 4, 32, 5
@@ -36,16 +45,19 @@ _N_CONTEXTS = _N_SYMBOLS ** (_ORDER - 1)
 
 _LETTER, _SIGNS, _GAPS = r"[a-z\x{C0}-\x{1FFF}]", re.escape("".join(LEET)), re.escape(SEPARATORS)
 _SINGLE = rf"(?:{_LETTER}|[0-9!$@])"
-_SPACED = rf"(?:^|[^\pL\pN])(?:{_SINGLE}[ {_GAPS}]{{1,2}}){{2,}}{_SINGLE}(?:[^\pL\pN]|$)"
+_SPACED = rf"(?:^|[^\pL\pN])(?:{_SINGLE}[ {_GAPS}]+){{2,}}{_SINGLE}(?:[^\pL\pN]|$)"
 _DISGUISES = (
     rf"[{_SIGNS}]{_LETTER}",
     rf"{_LETTER}[0-9$+@]",
     rf"{_LETTER}[{_GAPS}]+{_LETTER}",
-    *(letter * 3 for letter in ascii_lowercase),
-    rf"(?:{'|'.join(letter * 2 for letter in ascii_lowercase)}){{3}}",
 )
-_DOUBTFUL = rf"{_SPACED}|\S*(?:{'|'.join(_DISGUISES)})\S*"
-_UNITS = re.compile(r"(([^\W\d_])\2*|.)", re.DOTALL)
+# Where digits, signs and separators may be part of a word.
+_SIGNED = rf"{_SPACED}|\S*(?:{'|'.join(_DISGUISES)})\S*"
+_UNITS = re.compile(r"(([^\W\d_])\2*| +|.)", re.DOTALL)
+_GAP_OF_SINGLES = re.compile(rf"(?<![^\W_].)(?<=[^ {_GAPS}])[ {_GAPS}]+(?=[^ {_GAPS}](?![^\W_]))")
+_BLANKS = re.compile("( +)")
+_PADDED = re.compile(r"(.)\1(?:\1|(.)\2(.)\3)")
+_GAPS_AT_ONCE = 2**13
 
 
 class CharacterModel(NamedTuple):
@@ -66,7 +78,7 @@ class CharacterModel(NamedTuple):
             seen = np.flatnonzero(counts[1:]) + 1
             yield pa.record_batch({"gram": seen, "count": counts[seen]})
 
-        alphabet = np.array([_symbol(chr(code)) for code in range(2**16)], np.uint8)
+        alphabet = _alphabet()[: 2**16]
         texts = docs.select(F.col("text").cast("string")).dropna()
         totals = texts.mapInArrow(count, "gram long, count long").groupBy("gram").sum("count").toArrow()
         counts = np.zeros((_N_SYMBOLS,) * _ORDER)
@@ -91,55 +103,166 @@ class CharacterModel(NamedTuple):
 
     def restore_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """The restored texts in order, in small batches."""
-        decode = lru_cache(2**15)(self.decode)
+        decode, alphabet = lru_cache(2**15)(self.decode), _alphabet()
         for texts in (batch[rows] for batch in batches for rows in small_slices(batch)):
-            folded = pa.array([(text or "").casefold().replace("\0", " ") for text in texts.to_pylist()])
-            restored = []
-            for marked in pc.replace_substring_regex(folded, _DOUBTFUL, "\0\\0\0").to_pylist():
-                parts = marked.split("\0")
-                parts[1::2] = map(decode, parts[1::2])
-                restored.append("".join(parts))
-            yield pa.array(restored, pa.string())
+            folded = [(text or "").casefold().replace("\0", " ") for text in texts.to_pylist()]
+            joined, bounds = "\0".join(folded), self._stretches(folded, alphabet).tolist()
+            parts = [joined[start:end] for start, end in pairwise([0, *bounds, None])]
+            parts[1::2] = map(decode, parts[1::2])
+            yield pa.array("".join(parts).split("\0")[: len(folded)], pa.string())
 
     def decode(self, stretch: str) -> str:
         """The cheapest path through the lattice of a stretch of whole words. A state is the model's context."""
         costs, paths = memoryview(self.costs), {0: (0.0, None)}
+        word, before_word = "", paths[0]
         for readings in [*lattice(stretch), [(" ", 0.0)]]:
-            longer = {}
+            longer, written = {}, readings[0][0]
             for letters, channel_cost in readings:
-                symbols = list(map(_symbol, letters))
+                symbol = _symbol(letters[:1])
                 for context, (cost, path) in paths.items():
                     cost += channel_cost
-                    for symbol in symbols:
+                    for _ in letters:
                         gram = context * _N_SYMBOLS + symbol
                         cost, context = cost + costs[gram], gram % _N_CONTEXTS if symbol else 0
                     if context not in longer or cost < longer[context][0]:
                         longer[context] = cost, (path, letters)
             paths = longer
+            if written[0] == " ":
+                as_foreign = before_word[0] + _FOREIGN_WORD + (len(word) + 1) * log(_N_SYMBOLS)
+                if as_foreign < paths[0][0] and _looks_plain(word):
+                    paths[0] = as_foreign, ((before_word[1], word), written)
+                word, before_word = "", paths[0]
+            else:
+                word += written
         (path, _), backwards = paths[0][1], []
         while path:
             path, letters = path
             backwards.append(letters)
         return "".join(reversed(backwards))
 
+    def _stretches(self, texts: list[str], alphabet: np.ndarray) -> np.ndarray:
+        """In turn the start and the end of each stretch to decode, in the texts joined by one character."""
+        marked = pc.replace_substring_regex(pa.array(texts, pa.string()), _SIGNED, "\0\\0\0").to_pylist()
+        codes = np.frombuffer("\n".join(["", *marked, "\n"]).encode("utf-32-le"), "<u4")
+        is_mark = codes == 0
+        codes, signed = codes[~is_mark], np.logical_xor.accumulate(is_mark)[~is_mark]
+        symbols, repeated = alphabet.take(codes), codes == np.roll(codes, 1)
+        signed[signed] = np.isin(codes[signed], [*map(ord, [*LEET, *SEPARATORS])])
+        in_word, doubtful = signed | (symbols > 0), signed | repeated & (symbols > 0)
+        gaps = _runs(codes == ord(" "))
+        gaps = gaps[in_word[gaps[:, 0] - 1] & in_word[gaps[:, 1]]]
+        starts, ends = gaps[self._may_close(symbols, repeated, signed, gaps[:, 0])].T
+        blanks = ranges(starts, ends - starts)
+        in_word[blanks] = doubtful[blanks] = True
+        stretches = _runs(in_word)
+        return stretches[np.logical_or.reduceat(doubtful, stretches[:, 0])].ravel() - 1
+
+    def _may_close(self, symbols: np.ndarray, repeated: np.ndarray, signed: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """False for the gaps that are cheaper to keep than to close, however the text around them is read."""
+        starts = np.flatnonzero(~repeated | signed)
+        places, lengths = np.searchsorted(starts, gaps), np.diff(starts, append=len(symbols))
+        units = _Units(symbols[starts], lengths, signed[starts], np.zeros(len(starts), bool))
+        units.is_gap[places] = True
+        # Gaps between single letters are cheap to close.
+        doubtful = (units.symbols[places - 2] == 0) & (units.symbols[places + 2] == 0)
+        for first in range(0, len(places), _GAPS_AT_ONCE):
+            some, found = places[first : first + _GAPS_AT_ONCE], doubtful[first : first + _GAPS_AT_ONCE]
+            left_of, before, signed_before = units.readings_beside(some, -1)
+            right_of, after, signed_after = units.readings_beside(some, 1)
+            counts = np.bincount(right_of, minlength=len(some))
+            left = np.repeat(np.arange(len(left_of)), counts[left_of])
+            right = np.argsort(right_of, kind="stable")[ranges((np.cumsum(counts) - counts)[left_of], counts[left_of])]
+            found[left_of[left[self._saved_by_joining(before[left], after[right]) >= _SPLIT_WORD]]] = True
+            found |= signed_before | signed_after
+        return doubtful
+
+    def _saved_by_joining(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """How much less the model charges without a boundary between each context and the three symbols after it."""
+        joined, apart, saved = before, 0, self.costs[before * _N_SYMBOLS].astype(float)
+        for power in reversed(range(_ORDER - 1)):
+            symbols = after // _N_SYMBOLS**power % _N_SYMBOLS
+            joined, apart = joined * _N_SYMBOLS + symbols, apart * _N_SYMBOLS + symbols
+            saved = saved + self.costs[apart] - self.costs[joined]
+            joined, apart = (grams % _N_CONTEXTS * (symbols > 0) for grams in (joined, apart))
+        return saved
+
+
+class _Units(NamedTuple):
+    """A text as runs of one character. The last is a boundary, which also stands before the first."""
+
+    symbols: np.ndarray
+    lengths: np.ndarray
+    signed: np.ndarray
+    is_gap: np.ndarray
+
+    def readings_beside(self, places: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The gap and the gram of each way to read three symbols on one side of it, and which gaps meet a sign."""
+        gaps, meets_sign, finished = np.arange(len(places)), np.zeros(len(places), bool), []
+        grams, places, n_used = np.zeros_like(gaps), places + step, np.ones_like(gaps)
+        for n_read in range(1, _ORDER):
+            meets_sign[gaps[self.signed[places]]] = True
+            symbols = self.symbols[places].astype(np.int64)
+            grams = grams + symbols * _N_SYMBOLS ** (n_read - 1 if step < 0 else _ORDER - 1 - n_read)
+            if n_read == _ORDER - 1:
+                break
+            ended, onward = np.flatnonzero(symbols == 0), np.flatnonzero(symbols)
+            finished.append((gaps[ended], grams[ended]))
+            again = onward[n_used[onward] < self.lengths[places[onward]]]
+            across = onward[self.is_gap[places[onward] + step]]
+            places = np.concatenate([places[onward] + step, places[across] + 2 * step, places[again]])
+            n_used = np.concatenate([np.ones(len(onward) + len(across), np.int64), n_used[again] + 1])
+            ways = np.concatenate([onward, across, again])
+            gaps, grams = gaps[ways], grams[ways]
+        return *map(np.concatenate, zip(*finished, (gaps, grams))), meets_sign
+
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
-    """For each character, or run of one letter, what the writer may have meant and the channel's cost of that."""
-    units = [unit for unit, _ in _UNITS.findall(stretch)]
-    is_spaced_out = not any(a.isalpha() and b.isalpha() for a, b in zip(units, units[1:]))
+    """For each sign or run of one letter or of blanks, what may be meant and its channel cost, as written first."""
+    units, repetition = [], []
+    for word in _BLANKS.split(stretch):
+        units += [unit for unit, _ in _UNITS.findall(word)]
+        repetition += [_PLAIN_DOUBLE if _looks_plain(word) else _REPETITION] * (len(units) - len(repetition))
+    spaced_out = () if stretch.isalpha() else set(_between_singles(units))
     for place, unit in enumerate(units):
         if unit.isalpha():
-            yield [(unit, 0.0), *((unit[:kept], _REPETITION) for kept in (1, 2) if kept < len(unit))]
+            readings = [(unit, 0.0)]
+            if len(unit) > 1:
+                readings += [(unit[:kept], repetition[place]) for kept in (1, 2) if kept < len(unit)]
+            yield readings
             continue
         inside = 0 < place < len(units) - 1
         is_stray = unit in LEET and (unit != "!" or inside and units[place + 1].isalnum())
         readings = [(unit, _STRAY_SIGN if is_stray else 0.0 if unit.isspace() else _PUNCTUATION)]
         readings += [(letter, _SUBSTITUTION) for letter in LEET.get(unit, "")]
-        if inside and unit in f" {SEPARATORS}":
-            readings.append(("", _SPACED_OUT if is_spaced_out else _SPLIT_WORD))
+        if inside and unit[0] in f" {SEPARATORS}":
+            readings.append(("", _SPACED_OUT if place in spaced_out else _SPLIT_WORD))
         yield readings
 
 
+def _looks_plain(word: str) -> bool:
+    return word.isalpha() and not _PADDED.search(word)
+
+
+def _between_singles(units: list[str]) -> Iterator[int]:
+    """The places of the blanks and separators that have a lone letter or sign on either side."""
+    firsts = "".join([unit[0] for unit in units])
+    for gap in _GAP_OF_SINGLES.finditer(firsts):
+        yield from range(*gap.span())
+
+
+def _runs(mask: np.ndarray) -> np.ndarray:
+    """The start and the end of each run of true values, in a mask that starts and ends with a false one."""
+    return np.flatnonzero(mask[1:] != mask[:-1]).reshape(-1, 2) + 1
+
+
+def _alphabet() -> np.ndarray:
+    """The symbol of each code point."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    symbols, is_letter = np.zeros(len(characters), np.uint8), np.strings.isalpha(characters)
+    symbols[is_letter] = list(map(_symbol, characters[is_letter].tolist()))
+    return symbols
+
+
 def _symbol(character: str) -> int:
     if "a" <= character <= "z":
         return ord(character) - ord("a") + 1
