@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tripgrid.llm import bpe
 from tripgrid.llm.decontamination import find_contamination
+from tripgrid.llm.filter_audit import STANDARD_FILTERS, audit_filters, standard_failures
 from tripgrid.llm.jaccard import near_duplicate_groups
+from tripgrid.llm.licenses import scan_licenses
 from tripgrid.llm.quality import score_quality
 from tripgrid.llm.substring_dedup import repeated_passages
 from tripgrid.llm.suffix_dedup import repeated_byte_spans
@@ -31,6 +33,9 @@ URL_RULES = (
     ("block", "com", "/de/"),
 )
 
+# The notice phrases whose places the licence report counts.
+BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
+
 _N_REMOVED = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"
 
 
@@ -136,6 +141,60 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules.toDF("verdict", "host", "path"))
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where `BASE_PHRASES` stand, the labels of those and of all its licences, and its reuse score."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return scanned.withColumn("base", F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_PHRASES))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of the five standard filters removes at each step of all their 120 orders."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    audit = audit_filters(standard_failures(docs, labels), STANDARD_FILTERS, ["good", "toxic"])
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)),
+steps AS (
+    SELECT filter_order, step::INT AS step, filter_order[step] AS letter
+    FROM orders, range(1, 6) AS numbers(step) WHERE len(filter_order) = 5),
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS (
+    SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           concat(if(len(words) < 100, 'A', ''), if(100 * list_unique(words) < 80 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * len(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts),
+outcomes AS (
+    SELECT *, contains(failed, letter) AS fails, translate(failed, left(filter_order, step - 1), '') = failed AS present
+    FROM judged, steps),
+counts AS (
+    SELECT part, filter_order, step, letter, count(*) FILTER (present AND NOT fails) AS kept,
+           count(*) FILTER (present AND fails) AS removed, count(*) FILTER (fails AND NOT present) AS redundant,
+           count(*) FILTER (failed = letter) AS unique_fails, count(*) FILTER (present AND fails AND good) AS good_lost,
+           count(*) FILTER (present AND fails AND toxic) AS toxic_lost
+    FROM outcomes GROUP BY ALL)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counts"""
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 
