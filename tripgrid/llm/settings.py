@@ -20,3 +20,6 @@ BLOCK_QUERIES = Setting("spark.tripgrid.llm.blockQueries", 1024)
 
 # Bytes of benchmark text that are indexed for one pass over the corpus.
 BENCHMARK_BYTES = Setting("spark.tripgrid.llm.benchmarkBytes", 16 * 2**20)
+
+# Turns of conversations that one task peels at a time.
+BLOCK_TURNS = Setting("spark.tripgrid.llm.blockTurns", 2**18)

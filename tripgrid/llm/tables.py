@@ -10,7 +10,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `benchmark`, `embeddings` and `pages`."""
+    """One of `documents`, `labels`, `benchmark`, `embeddings`, `pages` and `conversations`."""
     return spark.read.parquet(table_location(data_dir, name))
 
 
