@@ -14,12 +14,12 @@ from tripgrid.llm.bit_slices import at_least, kth_largest, marked_rows, to_bitma
 from tripgrid.llm.settings import BLOCK_QUERIES, BLOCK_VECTORS
 from tripgrid.llm.vector_search import build_index, quantize_vectors, top_k
 
-UNUSABLE = [(900, None), (901, [nan]), (902, [1.0, None]), (903, [-inf]), (904, [1e30]), (None, [1.0])]
+UNUSABLE = [(900, None), (901, [nan]), (902, [1.0, None]), (903, [-inf]), (None, [1.0])]
 
 
-def search_all(spark, rows):
+def search_all(spark, rows, asking="true"):
     vectors = quantize_vectors(table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float64())))
-    return top_k(build_index(vectors), vectors)
+    return top_k(build_index(vectors), vectors.where(asking))
 
 
 def expected_neighbours(rows):
@@ -50,3 +50,18 @@ def test_neighbours_are_exact_across_blocks_and_ties(spark, configure):
 @pytest.mark.parametrize("rows", [[], [(1, [0.5]), (2, [-0.0001]), (3, [0.25])]])
 def test_few_candidates_are_all_returned(spark, rows):
     assert_rows(search_all(spark, rows), expected_neighbours(rows))
+
+
+def test_oversized_vectors_are_scored_exactly_as_candidates_and_as_queries(spark, configure):
+    configure({BLOCK_VECTORS: 6})
+    queries = [(-1, [1.0, 0.0, 0.0, 1.0, 1.0]), (-2, [0.5, 0.0, 1e30])]
+    oversized = [(50, [2.0, 5e15]), (51, [1.5, 0.0, 0.0, 1e300, -1e300]), (52, [-1e30])]
+    rows = [*queries, *oversized, *((key, [key / 20, 0.25]) for key in range(20))]
+    expected = [row for row in expected_neighbours(rows) if row[0] < 0]
+    assert expected[:2] == [(-1, 1, 50, 2_097_152), (-1, 2, 51, 1_572_864)]
+    assert_rows(search_all(spark, rows, "vec_id < 0"), expected)
+
+
+def test_a_best_score_beyond_64_bits_is_an_error_that_names_its_vectors(spark):
+    with pytest.raises(Exception, match="the score of vector 2 for query 1 is beyond 64 bits"):
+        search_all(spark, [(1, [1e7, 0.0]), (2, [1e7, 0.0])], "vec_id = 1").collect()

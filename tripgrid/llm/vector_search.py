@@ -4,9 +4,14 @@ The index holds the leading bits of every attribute as bitmaps, in blocks of bou
 with bitmap arithmetic, and finds the k-th best sum from the most significant slice down. The dropped bits can change
 a sum only by a known amount, so just the rows within that much of the boundary need their exact scores. Every block
 of queries meets every block of the index, and Spark merges the blocks' best rows.
+
+A vector with a component beyond 62 bits is oversized. It stays out of the slices and is a boundary row for every
+query, and for an oversized query every row is one. Their scores are computed in integers of any size.
 """
 
-from math import ceil
+import json
+from collections.abc import Iterator
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -19,52 +24,66 @@ from tripgrid.llm.settings import BLOCK_QUERIES, BLOCK_VECTORS
 from tripgrid.llm.tables import settle
 from tripgrid.operators.spreading import spread
 
-_SCORE_LIMIT = 2.0**62
+_SAFE_LIMIT = 2.0**62
+_WHOLE_FROM = 2.0**52
+_LONG = np.iinfo(np.int64)
+_HIT = ("query_id", "vec_id", "score", "overflows")
 
 
 def quantize_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """One row per `vec_id`, with floor(scale * x) of each component x of its `embedding` as `vector`.
+    """One row per `vec_id`, with floor(scale * x) of each component x of its `embedding` as `vector`, in doubles.
 
-    Rows take no part if the id or the vector is null, or if a component is null, not finite or beyond 62 bits once
-    scaled. Of several vectors under one id, the smallest counts.
+    Rows take no part if the id or the vector is null, or if a component is null or not finite. Of several vectors
+    under one id, the smallest counts. A component that is no longer finite once scaled is an error.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    usable = F.col("vec_id").isNotNull() & F.forall(scaled, lambda x: F.abs(x) < _SCORE_LIMIT)
+
+    def quantized(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        too_large = F.raise_error(F.format_string("vector %s is too large to be scaled", "vec_id"))
+        size = F.abs(scaled)
+        return F.when(size < _WHOLE_FROM, F.floor(scaled)).when(size < inf, scaled).otherwise(too_large)
+
+    usable = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.abs(x.cast("double")) < inf)
     by_id = embeddings.where(usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.min(F.transform(scaled, lambda x: F.floor(x))).alias("vector"))
+    return by_id.agg(F.min("embedding").alias("vector")).withColumn("vector", F.transform("vector", quantized))
 
 
 def build_index(vectors: DataFrame, n_slices: int = 7) -> DataFrame:
-    """Index all rows of unique `vec_id` and integer `vector`. The result has one row per block and can be stored."""
+    """Index all rows of unique `vec_id` and whole-numbered `vector`. The result, a row per block, can be stored."""
 
     def index_block(block: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
-        values = _matrix(rows["vector"])
+        matrix = _matrix(rows["vector"])
+        is_oversized = _is_oversized(matrix)
+        oversized = [(row, _exact(matrix[row]).tolist()) for row in np.flatnonzero(is_oversized).tolist()]
+        values = np.where(is_oversized[:, None], 0, matrix).astype(np.int64)
         offsets = values - values.min(axis=0)
         n_dropped = max(int(offsets.max(initial=0)).bit_length() - n_slices, 0)
         slices = np.stack([to_bitmap(offsets.T >> (n_dropped + digit) & 1 == 1) for digit in range(n_slices)])
-        arrays = {"ids": rows["vec_id"].to_numpy(), "slices": slices, "values": values}
+        narrow = values.astype(np.min_scalar_type(-1 - int(np.abs(values).max(initial=0))))
         sizes = {"block": block[0].as_py(), "n_slices": n_slices, "n_dropped": n_dropped, "width": values.shape[1]}
-        return pa.Table.from_pylist([sizes | {name: array.tobytes() for name, array in arrays.items()}])
+        arrays = {"ids": rows["vec_id"].to_numpy(), "slices": slices, "values": narrow}
+        rest = {"value_type": narrow.dtype.name, "oversized": json.dumps(oversized)}
+        return pa.Table.from_pylist([sizes | {name: array.tobytes() for name, array in arrays.items()} | rest])
 
     n_blocks = ceil(vectors.count() / BLOCK_VECTORS.get(vectors.sparkSession))
     schema = "block long, n_slices long, n_dropped long, width long, ids binary, slices binary, values binary"
     blocks = vectors.select(_block(n_blocks).alias("block"), "vec_id", "vector").groupBy("block")
-    return settle(blocks.applyInArrow(index_block, schema))
+    return settle(blocks.applyInArrow(index_block, f"{schema}, value_type string, oversized string"))
 
 
 def top_k(index: DataFrame, queries: DataFrame, k: int = 10, skip_own_id: bool = True) -> DataFrame:
     """For each row of unique `vec_id` and `vector` in `queries`, its `query_id`, `rank`, `vec_id` and `score`.
 
     Ranks run from 1 to `k`, or to the number of candidates, and ties go to the smaller id. A shorter vector counts as
-    filled up with zeros. A best score beyond 64 bits is an error.
+    filled up with zeros. A score among the `k` best that is beyond 64 bits is an error, which names its two vectors.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
 
     def search(asked: pa.Table, blocks: pa.Table) -> pa.Table:
         found = [hits for block in blocks.to_pylist() for hits in _search_block(block, asked, k, skip_own_id)]
-        return pa.table(list(np.hstack([np.zeros((3, 0), np.int64), *found])), ["query_id", "vec_id", "score"])
+        return pa.table(list(np.hstack([np.zeros((len(_HIT), 0), np.int64), *found])), list(_HIT))
 
     n_blocks = (index.agg(F.max("block")).first()[0] or 0) + 1
     n_batches = max(ceil(queries.count() / BLOCK_QUERIES.get(queries.sparkSession)), 1)
@@ -73,9 +92,12 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = 10, skip_own_id: bool =
         spread(side, "block", "batch").groupBy("block", "batch")
         for side in (asked, index.withColumn("batch", _every(n_batches)))
     )
-    hits = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    hits = left.cogroup(right).applyInArrow(search, ", ".join(f"{name} long" for name in _HIT))
+    beyond = F.col("overflows") * F.signum("score")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), beyond.desc(), "vec_id"))
+    complaint = F.format_string("the score of vector %s for query %s is beyond 64 bits", "vec_id", "query_id")
+    score = F.when(F.col("overflows") == 0, F.col("score")).otherwise(F.raise_error(complaint)).alias("score")
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", score)
 
 
 def _block(n_blocks: int) -> Column:
@@ -88,24 +110,40 @@ def _every(n_blocks: int) -> Column:
 
 def _matrix(vectors: pa.ChunkedArray, least_width: int = 0) -> np.ndarray:
     vectors = vectors.combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=least_width)), np.int64)
-    matrix[owners(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
+    lengths, components = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=least_width)), components.dtype)
+    matrix[owners(lengths), ranges(0, lengths)] = components
     return matrix
 
 
-def _search_block(block: dict, asked: pa.Table, k: int, skip_own_id: bool) -> list[np.ndarray]:
-    """Per query, a matrix with its id, the ids of its best rows and their scores."""
-    ids, width = np.frombuffer(block["ids"], np.int64), block["width"]
-    values = np.frombuffer(block["values"], np.int64).reshape(len(ids), width)
+def _is_oversized(vectors: np.ndarray) -> np.ndarray:
+    return (np.abs(vectors.astype(float)) >= _SAFE_LIMIT).any(axis=-1)
+
+
+def _exact(vector: np.ndarray) -> np.ndarray:
+    return np.array(list(map(int, vector)), object)
+
+
+def _search_block(block: dict, asked: pa.Table, k: int, skip_own_id: bool) -> Iterator[np.ndarray]:
+    """Per query, the `_HIT` fields of its best rows. A score that overflows is given as the nearest that does not."""
+    ids, width, oversized = np.frombuffer(block["ids"], np.int64), block["width"], dict(json.loads(block["oversized"]))
+    values = np.frombuffer(block["values"], block["value_type"]).reshape(len(ids), width).astype(np.int64)
     slices = np.frombuffer(block["slices"], np.uint64).reshape(block["n_slices"], width, ceil(len(ids) / 64))
-    largest, found = np.abs(values).max(axis=0).astype(float), []
+    largest, is_sliced = np.abs(values).max(axis=0).astype(float), ~np.isin(np.arange(len(ids)), list(oversized))
     for query_id, query in zip(asked["vec_id"].to_pylist(), _matrix(asked["vector"], width)[:, :width]):
-        candidates = to_bitmap((ids != query_id) | (not skip_own_id))
-        sums = weighted_sum(slices, query)
-        doubt = sum(np.abs(query).tolist()) if block["n_dropped"] else 0
-        rows = marked_rows(at_least(sums, candidates, max(kth_largest(sums, candidates, k) - doubt, 0)))
-        scores = values[rows] @ (query if largest @ np.abs(query) < _SCORE_LIMIT else query.astype(object))
+        is_candidate, is_wide = (ids != query_id) | (not skip_own_id), _is_oversized(query)
+        boundary = to_bitmap(is_candidate & is_sliced)
+        if not is_wide:
+            query = query.astype(np.int64)
+            sums = weighted_sum(slices, query)
+            doubt = sum(np.abs(query).tolist()) if block["n_dropped"] else 0
+            boundary = at_least(sums, boundary, max(kth_largest(sums, boundary, k) - doubt, 0))
+        rows = marked_rows(boundary | to_bitmap(is_candidate & ~is_sliced))
+        if oversized or is_wide or largest @ np.abs(query) >= _SAFE_LIMIT:
+            exact = [oversized.get(row) or values[row].tolist() for row in rows.tolist()]
+            scores = np.array(exact, object).reshape(len(rows), width) @ _exact(query)
+        else:
+            scores = values[rows] @ query
         best = np.argsort(-scores, kind="stable")[:k]
-        found.append(np.array([np.full(len(best), query_id), ids[rows[best]], scores[best]], np.int64))
-    return found
+        fitting = np.maximum(np.minimum(scores[best], _LONG.max), _LONG.min)
+        yield np.array([np.full(len(best), query_id), ids[rows[best]], fitting, fitting != scores[best]], np.int64)
