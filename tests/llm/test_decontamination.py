@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
 from tests.support import assert_rows, tuples
+from tripgrid.llm import decontamination
 from tripgrid.llm.decontamination import Criteria, drop_contaminated, find_contamination
 from tripgrid.llm.settings import BENCHMARK_BYTES
 from tripgrid.llm.simhash import HammingIndex, simhashes
@@ -37,7 +38,7 @@ def test_a_fingerprint_has_the_bits_of_the_majority():
     assert simhashes(hashes, np.array([0, 1, 2]), np.array([3, 4, 2])).tolist() == [0b0101, 1 | 1 << 63, 0]
 
 
-@pytest.mark.parametrize("radius", [0, 3, 10, 15])
+@pytest.mark.parametrize("radius", [0, 3, 10, 15, 19])
 def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     rng = np.random.default_rng(radius)
     known = rng.integers(0, 2**64, 400, np.uint64)
@@ -66,7 +67,7 @@ def test_the_default_radius_misses_few_edited_passages(spark):
     assert found <= expected and len(found) >= 0.98 * len(expected)
 
 
-def test_no_truncated_or_block_edited_passage_that_reaches_the_threshold_is_missed(spark):
+def test_truncated_and_block_edited_passages_that_reach_the_threshold_are_found(spark):
     # Made-up items, cut short or with one block of words replaced for this test.
     items, planted = [(key, prose(f"long {key}", 30 + key % 40)) for key in range(100)], []
     for key, item in items:
@@ -77,10 +78,25 @@ def test_no_truncated_or_block_edited_passage_that_reaches_the_threshold_is_miss
     docs = documents(spark, [(n, text) for n, (_, text) in enumerate(planted)])
     pairs = [(n, key, best_similarity(text, items[key][1])) for n, (key, text) in enumerate(planted)]
     expected = [pair for pair in pairs if pair[2] >= 0.6]
-    found = find_contamination(docs, benchmark(spark, items))
+    wide = Criteria(radius=23)
+    found = find_contamination(docs, benchmark(spark, items), wide)
     assert len(planted) / 2 < found.count() == len(expected) < len(planted)
     assert_rows(found.select("doc_id", "item_id", "similarity"), expected)
-    assert drop_contaminated(docs, benchmark(spark, items)).count() == len(planted) - len(expected)
+    assert drop_contaminated(docs, benchmark(spark, items), wide).count() == len(planted) - len(expected)
+    by_default = {row[:2] for row in tuples(find_contamination(docs, benchmark(spark, items)))}
+    assert by_default <= {pair[:2] for pair in expected} and len(by_default) >= 0.99 * len(expected)
+
+
+def test_random_fingerprints_lose_the_matches(monkeypatch):
+    items = pa.table({"item_id": range(200), "text": [prose(f"item {key}", 40) for key in range(200)]})
+
+    def n_found():
+        return sum(map(len, decontamination._BenchmarkIndex(items, Criteria()).search(items["text"].combine_chunks())))
+
+    assert n_found() == 200
+    draw = np.random.default_rng(1).integers
+    monkeypatch.setattr(decontamination, "simhashes", lambda _, starts, ends: draw(0, 2**64, len(starts), np.uint64))
+    assert n_found() <= 2
 
 
 def test_disguised_items_are_dropped_and_clean_documents_stay(spark):

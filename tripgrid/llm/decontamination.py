@@ -6,18 +6,18 @@ document if that is shorter. It matches the item if their SimHash fingerprints,
 many bytes as its words have, so a run of short, common words counts little. Windows that have too little weight in
 common with all items of their size together cannot match, and need no fingerprint.
 
-A Hamming index finds the near fingerprints. A cut or rewritten passage can lie further off and still reach the
-threshold, so the rest of the radius is searched by the shingles that a window shares with each item. The default
-radius spans all bits, and so misses no window that reaches the threshold.
+Every candidate comes from the Hamming index, which finds all fingerprints within the radius. A verbatim passage is at
+distance 0. Fingerprints are random projections, so one that barely reaches the threshold can lie beyond the radius and
+is then missed. A wider radius misses fewer and takes more probes.
 
 The corpus is never shuffled. The benchmark is measured and sent to the tasks in parts of bounded size, with one pass
 over the corpus for each. Items without an id or without words match nothing, and neither do null or empty texts.
-Every row of the corpus is judged by its text alone, also a repeated one or one without an id.
+Every row of the corpus is judged by its text alone, also a repeated one or one without an id. A very long text is
+searched whole by one task, in some tens of times its size of memory.
 """
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 from math import ceil
 from typing import NamedTuple
 
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.llm.arrays import bounds_of, changes, find_all, owners, ranges, run_bounds, slices_by_weight
+from tripgrid.llm.arrays import bounds_of, changes, find_all, ranges, slices_by_weight
 from tripgrid.llm.settings import BENCHMARK_BYTES
 from tripgrid.llm.simhash import HammingIndex, simhashes
 from tripgrid.llm.tables import settle
@@ -35,14 +35,13 @@ from tripgrid.operators.spreading import union_all
 
 _MATCH = {"item_id": "long", "first_word": "long", "n_words": "long", "distance": "long", "similarity": "double"}
 _FILTER_BITS = 22
-_INDEXED_RADIUS = 15
 _WORDS_AT_ONCE = 2**16
 
 
 class Criteria(NamedTuple):
     shingle_words: int = 3
     threshold: float = 0.6
-    radius: int = 64
+    radius: int = 19
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -116,50 +115,18 @@ class _Passages:
         return np.concatenate(parts)
 
 
-class _Postings:
-    """For the items of one size, which of them have each shingle, and the total weight of those items."""
-
-    def __init__(self, items: np.ndarray, shingles: np.ndarray, weights: np.ndarray):
-        """`shingles` and `weights` have one row per item."""
-        self.items, self.totals = items, weights.sum(axis=1)
-        order = np.argsort(shingles, axis=None, kind="stable")
-        known, members = shingles.ravel()[order], order // shingles.shape[1]
-        distinct = changes(known, members)
-        self.known, self.members = known[distinct], members[distinct]
-        self.longest = np.diff(run_bounds(changes(self.known))).max()
-
-    def similarity_bounds(
-        self, shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, counts: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """In parts, the windows and items that share a shingle, and a similarity that each pair cannot exceed."""
-        for some in slices_by_weight(counts * self.longest, _WORDS_AT_ONCE):
-            positions, of_window = ranges(starts[some], counts[some]), owners(counts[some])
-            hits, places = find_all(self.known, shingles[positions])
-            pairs, of_pair = np.unique(of_window[hits] << 32 | self.members[places], return_inverse=True)
-            windows, members = np.divmod(pairs, 2**32)
-            ours, theirs = np.bincount(of_window, weights[positions])[windows], self.totals[members]
-            shared = np.minimum(np.bincount(of_pair, weights[positions[hits]]), theirs)
-            yield some.start + windows, self.items[members], shared / (ours + theirs - shared)
-
-
 class _BenchmarkIndex:
     """The items' fingerprints, grouped by size, and for each of their shingles the sizes of the items that have it."""
 
     def __init__(self, items: pa.Table, criteria: Criteria):
         self.criteria, self.ids, self.items = criteria, items["item_id"].to_numpy(), _Passages(items["text"])
         starts, sizes = self.items.bounds[:-1], np.diff(self.items.bounds)
-        self.fingerprints = self.items.fingerprints(starts, starts + sizes)
-        self.neighbours = HammingIndex(self.fingerprints, sizes, min(criteria.radius, _INDEXED_RADIUS))
+        self.neighbours = HammingIndex(self.items.fingerprints(starts, starts + sizes), sizes, criteria.radius)
         widths = np.minimum(sizes, criteria.shingle_words)
-        self.tables, self.postings, self.maybe_known = {}, {}, np.zeros(2**_FILTER_BITS, bool)
+        self.tables, self.maybe_known = {}, np.zeros(2**_FILTER_BITS, bool)
         for width in np.unique(widths[widths > 0]).tolist():
             counts = np.where(widths == width, sizes - width + 1, 0)
-            shingles, weights = self.items.shingles(width)
-            for size in np.unique(sizes[widths == width]).tolist():
-                members = np.flatnonzero(sizes == size)
-                positions = starts[members, None] + np.arange(size - width + 1)
-                self.postings[size] = _Postings(members, shingles[positions], weights[positions])
-            shingles, of_size = shingles[ranges(starts, counts)], np.repeat(sizes, counts)
+            shingles, of_size = self.items.shingles(width)[0][ranges(starts, counts)], np.repeat(sizes, counts)
             order = np.lexsort((of_size, shingles))
             distinct = order[changes(shingles[order], of_size[order])]
             self.tables[width] = shingles[distinct], of_size[distinct]
@@ -168,14 +135,12 @@ class _BenchmarkIndex:
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the fields of its best match with each item that it contains."""
         passages, best = _Passages(texts), [{} for _ in texts]
-        shingled = {width: passages.shingles(width) for width in self.tables}
-        for width, size, rows, starts, ends in self._promising_windows(passages, shingled):
-            bounded = self.postings[size].similarity_bounds(*shingled[width], starts, ends - starts - width + 1)
-            candidates = self._candidates(passages.fingerprints(starts, ends), size, bounded)
-            for distance, window, item, at_most in sorted(candidates):
+        for width, size, rows, starts, ends in self._promising_windows(passages):
+            windows, items, distances = self.neighbours.near(passages.fingerprints(starts, ends), size)
+            for distance, window, item in sorted(zip(distances.tolist(), windows.tolist(), items.tolist())):
                 row, start, end = rows[window], starts[window], ends[window]
                 so_far = best[row][item][-1] if item in best[row] else 0
-                if so_far < at_most:
+                if so_far < 1:
                     ours = passages.bag(width, start, end)
                     theirs = self.items.bag(width, *self.items.bounds[item : item + 2])
                     similarity = (ours & theirs).total() / (ours | theirs).total()
@@ -184,23 +149,10 @@ class _BenchmarkIndex:
                         best[row][item] = self.ids[item], *place, distance, similarity
         return [list(matches.values()) for matches in best]
 
-    def _candidates(self, fingerprints: np.ndarray, size: int, bounded: Iterator[tuple]) -> Iterator[tuple]:
-        """The distance, window, item and highest possible similarity of each pair within the radius that may match."""
-        windows, items, distances = self.neighbours.near(fingerprints, size)
-        yield from zip(distances.tolist(), windows.tolist(), items.tolist(), repeat(1))
-        if self.criteria.radius > self.neighbours.radius:
-            for windows, items, bounds in bounded:
-                distances = np.bitwise_count(fingerprints[windows] ^ self.fingerprints[items])
-                further = (distances > self.neighbours.radius) & (distances <= self.criteria.radius)
-                kept = further & (bounds >= self.criteria.threshold)
-                yield from zip(*(values[kept].tolist() for values in (distances, windows, items, bounds)))
-
-    def _promising_windows(
-        self, passages: _Passages, shingled: dict[int, tuple[np.ndarray, np.ndarray]]
-    ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    def _promising_windows(self, passages: _Passages) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
         """By shingle width and item size, the texts, starts and ends of the windows that could reach the threshold."""
         for width, (known, sizes) in self.tables.items():
-            shingles, weights = shingled[width]
+            shingles, weights = passages.shingles(width)
             likely = np.flatnonzero(self.maybe_known.take((shingles >> (64 - _FILTER_BITS)).view(np.int64)))
             hits, places = find_all(known, shingles[likely])
             weight_before = bounds_of(weights)
