@@ -1,6 +1,8 @@
 """Quality and toxicity scores on held-out documents."""
 
 import random
+import tracemalloc
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words
 from tests.support import assert_rows, tuples
-from tripgrid.llm.quality import FourierFeatures, isotonic_curve, score_quality
+from tripgrid.llm import deobfuscation
+from tripgrid.llm.quality import FourierFeatures, fit_quality, isotonic_curve, score_quality
+from tripgrid.llm.text_statistics import STATISTICS
+from tripgrid.llm.texts import plain_word_slabs, plain_words
 from tripgrid.llm.toxicity import drop_toxic, fit_toxicity
 
 # Mild insults and disguises of them, made up for these tests.
@@ -56,6 +61,22 @@ def test_isotonic_regression_pools_the_bins_that_fall():
     assert (scores.tolist(), shares.tolist()) == ([0, 1.75, 3], [0, 0.25, 1])
 
 
+def test_the_summed_fit_and_its_calibration_equal_dense_ridge_solves(spark):
+    inputs = np.random.default_rng(1).normal(size=(120, len(STATISTICS)))
+    targets = (inputs[:, 0] + inputs[:, 1] ** 2 > 0.5).astype(float)
+    examples = spark.createDataFrame(pa.table({"statistics": inputs.tolist(), "label": targets})).repartition(3)
+    model = fit_quality(examples, n_features=24, ridge=0.3)
+    features = model.features(inputs)
+
+    def solve(rows):
+        return np.linalg.solve(features[rows].T @ features[rows] + 0.3 * np.eye(25), features[rows].T @ targets[rows])
+
+    assert model.weights == pytest.approx(solve(slice(None)))
+    left_out = np.array([round(512 * features[row] @ solve(np.arange(120) != row)) / 512 for row in range(120)])
+    bins = [(score, sum(left_out == score), targets[left_out == score].sum()) for score in np.unique(left_out)]
+    assert np.array([model.ridge_scores, model.probabilities]) == pytest.approx(np.array(isotonic_curve(bins)))
+
+
 def test_quality_is_calibrated_on_held_out_documents(spark):
     texts = [junk(key) if key % 4 == 0 else prose(key, 30 + key % 200) for key in range(1500)]
     rng = random.Random(1)
@@ -124,6 +145,53 @@ def test_decoding_in_stretches_equals_decoding_the_whole_text(toxicity):
     assert restored(toxicity, texts) == list(map(toxicity.characters.decode, texts))
 
 
+def test_the_decoder_finds_the_cheapest_of_all_paths_through_the_lattice(toxicity):
+    def cost(path):
+        total, context = sum(channel_cost for _, channel_cost in path), 0
+        for symbol in map(deobfuscation._symbol, spelled(path) + " "):
+            total += float(toxicity.characters.costs[context * 32 + symbol])
+            context = (context * 32 + symbol) % 32**3 if symbol else 0
+        return total
+
+    def spelled(path):
+        return "".join(letters for letters, _ in path)
+
+    # Made-up words, each with a sign in it, so that none can pass as a foreign word.
+    rng, signs = random.Random(4), "10*$@.-!"
+    for _ in range(200):
+        parts = (rng.sample([rng.choice(signs), *rng.choices([*"idt1", "oo", "sss"], k=2)], 3) for _ in range(2))
+        text = " ".join(map("".join, parts))
+        paths, decoded = list(product(*deobfuscation.lattice(text))), toxicity.characters.decode(text)
+        assert min(cost(path) for path in paths if spelled(path) == decoded) == pytest.approx(min(map(cost, paths)))
+
+
+def test_slabs_and_joined_steps_change_no_reading(toxicity, monkeypatch):
+    text = " ".join([*(abusive(seed, DISGUISES) for seed in range(20)), random.Random(1).randbytes(900).hex()])
+    whole = restored(toxicity, [text, ""])[0]
+    monkeypatch.setattr(deobfuscation, "_SLAB", 501)
+    monkeypatch.setattr(deobfuscation, "_STEPS_AT_ONCE", 3)
+    assert restored(toxicity, [text]) == [whole]
+    in_slabs = [word for slab in plain_word_slabs(pa.array([text]), 50) for word in slab.listed().to_pylist()]
+    assert in_slabs == plain_words(pa.array([text])).listed().to_pylist()
+
+
+def test_an_unbroken_stretch_is_decoded_in_a_few_bytes_a_character(toxicity):
+    peaks = []
+    for n_characters in (10_000, 60_000):
+        tracemalloc.start()
+        toxicity.characters.decode(random.Random(1).randbytes(n_characters // 2).hex())
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] - peaks[0] < 12 * 50_000
+
+
+def test_every_striking_word_becomes_a_marker(spark):
+    # Made-up insults: each of 9,000 words is in all toxic documents and in no other.
+    texts = [" ".join(f"q{chr(0x4E00 + number)}" for number in range(9000))] * 3 + [prose(key, 20) for key in range(40)]
+    known = labels(spark, [(key, int(key < 3)) for key in range(len(texts))], "toxic")
+    assert len(fit_toxicity(documents(spark, list(enumerate(texts))), known).markers.hashes) >= 9000
+
+
 def test_unseen_documents_are_rejected_whether_or_not_their_insults_are_disguised(spark, toxicity):
     toxic = [abusive(1000 + seed, [insult] * 3) for seed, insult in enumerate([*INSULTS, *DISGUISES])]
     toxic.append(f"{prose(1, 30_000)} {abusive(1, INSULTS)}")

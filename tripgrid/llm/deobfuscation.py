@@ -6,13 +6,17 @@ algorithm picks the reading that is cheapest under both. Other text has one read
 
 Any repeated letter may be a disguise, and so may any gap of blanks between words or their fragments. Stretches end at
 the gaps that the cheapest reading is sure to keep. Plain numbers and punctuation after a word are taken as written.
+
+A very long text is searched for stretches in overlapping slabs. A very long stretch is decoded whole while its lattice
+streams by, and the surviving paths are kept as plain strings, so memory stays at a few copies of the text.
 """
 
 import re
 import sys
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from io import StringIO
+from itertools import chain, islice
 from math import log
 from typing import NamedTuple
 
@@ -23,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.llm.arrays import ranges
-from tripgrid.llm.texts import small_batches, small_slices
+from tripgrid.llm.texts import BATCH_BYTES, small_batches, small_slices
 
 # The letters that each digit or sign commonly stands for in leetspeak.
 LEET = {
@@ -53,11 +57,15 @@ _DISGUISES = (
 )
 # Where digits, signs and separators may be part of a word.
 _SIGNED = rf"{_SPACED}|\S*(?:{'|'.join(_DISGUISES)})\S*"
-_UNITS = re.compile(r"(([^\W\d_])\2*| +|.)", re.DOTALL)
+_UNITS = re.compile(r"([^\W\d_])\1*+| +|.", re.DOTALL)
+_REPEATS = re.compile(r"(?<=([^\W\d_]| ))\1++")
 _GAP_OF_SINGLES = re.compile(rf"(?<![^\W_].)(?<=[^ {_GAPS}])[ {_GAPS}]+(?=[^ {_GAPS}](?![^\W_]))")
-_BLANKS = re.compile("( +)")
+_WORDS_AND_GAPS = re.compile(" +|[^ ]+")
 _PADDED = re.compile(r"(.)\1(?:\1|(.)\2(.)\3)")
 _GAPS_AT_ONCE = 2**13
+_STEPS_AT_ONCE = 2**12
+_LONGEST_REMEMBERED = 256
+_SLAB, _MARGIN = BATCH_BYTES, 2**12
 
 
 class CharacterModel(NamedTuple):
@@ -73,8 +81,9 @@ class CharacterModel(NamedTuple):
             counts = np.zeros(_N_CONTEXTS * _N_SYMBOLS, np.int64)
             for batch in small_batches(batches):
                 folded = " ".join([" " * _ORDER, *batch["text"].to_pylist(), ""]).casefold()
-                symbols = alphabet.take(np.frombuffer(folded.encode("utf-16-le"), "<u2"))
-                counts += np.bincount(_grams(symbols), minlength=len(counts))
+                for start in range(_ORDER - 1, len(folded), _SLAB):
+                    codes = np.frombuffer(folded[start + 1 - _ORDER : start + _SLAB].encode("utf-32-le"), "<u4")
+                    counts += np.bincount(_grams(alphabet.take(codes, mode="clip")), minlength=len(counts))
             seen = np.flatnonzero(counts[1:]) + 1
             yield pa.record_batch({"gram": seen, "count": counts[seen]})
 
@@ -103,45 +112,65 @@ class CharacterModel(NamedTuple):
 
     def restore_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """The restored texts in order, in small batches."""
-        decode, alphabet = lru_cache(2**15)(self.decode), _alphabet()
+        remembered, alphabet = lru_cache(2**15)(self.decode), _alphabet()
         for texts in (batch[rows] for batch in batches for rows in small_slices(batch)):
             folded = [(text or "").casefold().replace("\0", " ") for text in texts.to_pylist()]
-            joined, bounds = "\0".join(folded), self._stretches(folded, alphabet).tolist()
-            parts = [joined[start:end] for start, end in pairwise([0, *bounds, None])]
-            parts[1::2] = map(decode, parts[1::2])
-            yield pa.array("".join(parts).split("\0")[: len(folded)], pa.string())
+            joined, restored, done = "\0".join(folded), StringIO(), 0
+            bounds = memoryview(self._stretches(folded, alphabet))
+            for start, end in zip(bounds[::2], bounds[1::2]):
+                decode = remembered if end - start <= _LONGEST_REMEMBERED else self.decode
+                restored.write(joined[done:start] + decode(joined[start:end]))
+                done = end
+            restored.write(joined[done:])
+            yield pa.array(restored.getvalue().split("\0")[: len(folded)], pa.string())
 
     def decode(self, stretch: str) -> str:
         """The cheapest path through the lattice of a stretch of whole words. A state is the model's context."""
         costs, paths = memoryview(self.costs), {0: (0.0, None)}
-        word, before_word = "", paths[0]
-        for readings in [*lattice(stretch), [(" ", 0.0)]]:
-            longer, written = {}, readings[0][0]
-            for letters, channel_cost in readings:
-                symbol = _symbol(letters[:1])
-                for context, (cost, path) in paths.items():
-                    cost += channel_cost
-                    for _ in letters:
-                        gram = context * _N_SYMBOLS + symbol
-                        cost, context = cost + costs[gram], gram % _N_CONTEXTS if symbol else 0
-                    if context not in longer or cost < longer[context][0]:
-                        longer[context] = cost, (path, letters)
-            paths = longer
-            if written[0] == " ":
-                as_foreign = before_word[0] + _FOREIGN_WORD + (len(word) + 1) * log(_N_SYMBOLS)
-                if as_foreign < paths[0][0] and _looks_plain(word):
-                    paths[0] = as_foreign, ((before_word[1], word), written)
-                word, before_word = "", paths[0]
-            else:
-                word += written
-        (path, _), backwards = paths[0][1], []
+        word, before_word, steps = "", paths[0], chain(lattice(stretch), [[(" ", 0.0)]])
+        while some_steps := list(islice(steps, _STEPS_AT_ONCE)):
+            for readings in some_steps:
+                longer, written = {}, readings[0][0]
+                for letters, channel_cost in readings:
+                    symbol = _symbol(letters[:1])
+                    for context, (cost, path) in paths.items():
+                        cost += channel_cost
+                        for _ in letters:
+                            gram = context * _N_SYMBOLS + symbol
+                            cost, context = cost + costs[gram], gram % _N_CONTEXTS if symbol else 0
+                        if context not in longer or cost < longer[context][0]:
+                            longer[context] = cost, (path, letters)
+                paths = longer
+                if written[0] == " ":
+                    as_foreign = before_word[0] + _FOREIGN_WORD + (len(word) + 1) * log(_N_SYMBOLS)
+                    if as_foreign < paths[0][0] and _looks_plain(word):
+                        paths[0] = as_foreign, ((before_word[1], word), written)
+                    word, before_word = "", paths[0]
+                else:
+                    word += written
+            if len(some_steps) == _STEPS_AT_ONCE:
+                paths = {context: (cost, _spelled_out(path)) for context, (cost, path) in paths.items()}
+        path, backwards = paths[0][1], []
         while path:
             path, letters = path
             backwards.append(letters)
-        return "".join(reversed(backwards))
+        return "".join(reversed(backwards))[:-1]
 
     def _stretches(self, texts: list[str], alphabet: np.ndarray) -> np.ndarray:
         """In turn the start and the end of each stretch to decode, in the texts joined by one character."""
+        if len(texts) == 1:
+            masks = np.zeros((2, len(texts[0]) + 2), bool)
+            for start in range(0, len(texts[0]), _SLAB):
+                first, end = max(start - _MARGIN, 0), min(start + _SLAB, len(texts[0]))
+                around = self._masks([texts[0][first : end + _MARGIN]], alphabet)
+                masks[:, 1 + start : 1 + end] = around[:, 1 + start - first : 1 + end - first]
+        else:
+            masks = self._masks(texts, alphabet)
+        stretches = _runs(masks[0])
+        return stretches[np.logical_or.reduceat(masks[1], stretches[:, 0])].ravel() - 1
+
+    def _masks(self, texts: list[str], alphabet: np.ndarray) -> np.ndarray:
+        """Which characters may be part of a word, and which have several readings. A line end precedes each text."""
         marked = pc.replace_substring_regex(pa.array(texts, pa.string()), _SIGNED, "\0\\0\0").to_pylist()
         codes = np.frombuffer("\n".join(["", *marked, "\n"]).encode("utf-32-le"), "<u4")
         is_mark = codes == 0
@@ -154,8 +183,7 @@ class CharacterModel(NamedTuple):
         starts, ends = gaps[self._may_close(symbols, repeated, signed, gaps[:, 0])].T
         blanks = ranges(starts, ends - starts)
         in_word[blanks] = doubtful[blanks] = True
-        stretches = _runs(in_word)
-        return stretches[np.logical_or.reduceat(doubtful, stretches[:, 0])].ravel() - 1
+        return np.stack([in_word, doubtful])
 
     def _may_close(self, symbols: np.ndarray, repeated: np.ndarray, signed: np.ndarray, gaps: np.ndarray) -> np.ndarray:
         """False for the gaps that are cheaper to keep than to close, however the text around them is read."""
@@ -216,38 +244,54 @@ class _Units(NamedTuple):
         return *map(np.concatenate, zip(*finished, (gaps, grams))), meets_sign
 
 
+class _Spelled(NamedTuple):
+    """A step of a path that stands for many."""
+
+    earlier: "_Spelled | None"
+    letters: str
+
+
+def _spelled_out(path: tuple) -> _Spelled:
+    """The same path with its latest single steps joined. What lies before them stays shared with the other paths."""
+    backwards = []
+    while path and not isinstance(path, _Spelled):
+        path, letters = path
+        backwards.append(letters)
+    return _Spelled(path, "".join(reversed(backwards)))
+
+
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each sign or run of one letter or of blanks, what may be meant and its channel cost, as written first."""
-    units, repetition = [], []
-    for word in _BLANKS.split(stretch):
-        units += [unit for unit, _ in _UNITS.findall(word)]
-        repetition += [_PLAIN_DOUBLE if _looks_plain(word) else _REPETITION] * (len(units) - len(repetition))
-    spaced_out = () if stretch.isalpha() else set(_between_singles(units))
-    for place, unit in enumerate(units):
-        if unit.isalpha():
-            readings = [(unit, 0.0)]
-            if len(unit) > 1:
-                readings += [(unit[:kept], repetition[place]) for kept in (1, 2) if kept < len(unit)]
+    firsts = "" if stretch.isalpha() else _REPEATS.sub("", stretch)
+    spaced_out, place = _between_singles(firsts), -1
+    for word in _WORDS_AND_GAPS.finditer(stretch):
+        repetition = _PLAIN_DOUBLE if _looks_plain(word[0]) else _REPETITION
+        for place, unit in enumerate(map(re.Match.group, _UNITS.finditer(word[0])), place + 1):
+            if unit.isalpha():
+                readings = [(unit, 0.0)]
+                if len(unit) > 1:
+                    readings += [(unit[:kept], repetition) for kept in (1, 2) if kept < len(unit)]
+                yield readings
+                continue
+            inside = 0 < place < len(firsts) - 1
+            is_stray = unit in LEET and (unit != "!" or inside and firsts[place + 1].isalnum())
+            readings = [(unit, _STRAY_SIGN if is_stray else 0.0 if unit.isspace() else _PUNCTUATION)]
+            readings += [(letter, _SUBSTITUTION) for letter in LEET.get(unit, "")]
+            if inside and unit[0] in f" {SEPARATORS}":
+                readings.append(("", _SPACED_OUT if spaced_out[place] else _SPLIT_WORD))
             yield readings
-            continue
-        inside = 0 < place < len(units) - 1
-        is_stray = unit in LEET and (unit != "!" or inside and units[place + 1].isalnum())
-        readings = [(unit, _STRAY_SIGN if is_stray else 0.0 if unit.isspace() else _PUNCTUATION)]
-        readings += [(letter, _SUBSTITUTION) for letter in LEET.get(unit, "")]
-        if inside and unit[0] in f" {SEPARATORS}":
-            readings.append(("", _SPACED_OUT if place in spaced_out else _SPLIT_WORD))
-        yield readings
 
 
 def _looks_plain(word: str) -> bool:
     return word.isalpha() and not _PADDED.search(word)
 
 
-def _between_singles(units: list[str]) -> Iterator[int]:
-    """The places of the blanks and separators that have a lone letter or sign on either side."""
-    firsts = "".join([unit[0] for unit in units])
+def _between_singles(firsts: str) -> bytearray:
+    """Of the first characters of all units, which are blanks or separators between lone letters or signs."""
+    marks = bytearray(len(firsts))
     for gap in _GAP_OF_SINGLES.finditer(firsts):
-        yield from range(*gap.span())
+        marks[gap.start() : gap.end()] = b"\1" * len(gap[0])
+    return marks
 
 
 def _runs(mask: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Batches of texts seen as sequences of bytes or of words, without a Python object per word."""
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ def byte_set(members: Iterable[int]) -> np.ndarray:
 
 NOT_SPACE = ~byte_set(b" \t\n\v\f\r")
 _ALPHANUMERIC = byte_set(value for value in range(256) if value > 127 or chr(value).isalnum())
+_ASCII_BREAK = re.compile(r"[^0-9A-Za-z\x80-\U0010FFFF]|\Z")
 
 
 def small_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
@@ -128,6 +130,18 @@ def plain_words(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(folded, r"[^\x00-\x7F\pL\pN\pM]+", " "), _ALPHANUMERIC)
 
 
+def plain_word_slabs(texts: pa.Array, slab: int = BATCH_BYTES) -> Iterator[Words]:
+    """The `plain_words` of a small batch. Those of a single, very long text come in slabs that end between words."""
+    if len(texts) != 1:
+        yield plain_words(texts)
+        return
+    text, start = texts[0].as_py() or " ", 0
+    while start < len(text):
+        end = _ASCII_BREAK.search(text, start + slab).end()
+        yield plain_words(pa.array([text[start:end]]))
+        start = end
+
+
 def hash_stretches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty stretch of bytes."""
     n_parts = (lengths + 7) >> 3

@@ -1,7 +1,7 @@
 """Score texts for toxicity after undoing their disguises.
 
 Texts are restored first, both to learn and to score. The classifier counts markers: the words and word beginnings
-that are most over-represented in toxic examples. Logistic regression with sparse, non-negative weights combines
+that are clearly over-represented in toxic examples. Logistic regression with sparse, non-negative weights combines
 them, so that no harmless word can outweigh an insult.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripgrid.llm.arrays import GOLDEN, as_lists, changes, find, mix, owners, run_bounds, sums
 from tripgrid.llm.deobfuscation import CharacterModel
 from tripgrid.llm.tables import id_and_text, known_labels, settle
-from tripgrid.llm.texts import Words, plain_words, small_batches
+from tripgrid.llm.texts import Words, plain_word_slabs, small_batches
 from tripgrid.operators.spreading import look_up, lookup_table
 
 TOXIC_FROM = 0.3
@@ -33,15 +33,16 @@ class Markers(NamedTuple):
 
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The text, marker and damped count of each marker that a text has, and the log length of every text."""
-        words, plausible = plain_words(texts), np.zeros(2**_FILTER_BITS, bool)
+        plausible, cells, n_words = np.zeros(2**_FILTER_BITS, bool), [], 0
         plausible[self.hashes % len(plausible)] = True
-        cells = []
-        for rows, hashes in _features(words):
-            likely = np.flatnonzero(plausible.take(hashes & (len(plausible) - 1)))
-            found, markers = find(self.hashes, hashes[likely])
-            cells.append(rows[likely[found]] << 32 | markers)
+        for words in plain_word_slabs(texts):
+            n_words += np.diff(words.bounds)
+            for rows, hashes in _features(words):
+                likely = np.flatnonzero(plausible.take(hashes & (len(plausible) - 1)))
+                found, markers = find(self.hashes, hashes[likely])
+                cells.append(rows[likely[found]] << 32 | markers)
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        return *np.divmod(cells, 2**32), np.log2(1 + counts), np.log((1 + np.diff(words.bounds)) / 150)
+        return *np.divmod(cells, 2**32), np.log2(1 + counts), np.log((1 + n_words) / 150)
 
 
 class ToxicityModel(NamedTuple):
@@ -52,7 +53,7 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is toxic. A null text scores as an empty one."""
+        """The probability that a text is toxic. A null text counts as empty; a very long one is read in slabs."""
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -63,13 +64,13 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 24_000, max_markers: int = 8192, sparsity: float = 0.5
+    docs: DataFrame, labels: DataFrame, max_examples: int = 24_000, sparsity: float = 0.5
 ) -> ToxicityModel:
     """Learn from the texts in `docs` and from the `doc_id` and `toxic` (0 or 1) in `labels`.
 
     The character model is counted over all texts. The classifier learns from at most `max_examples` labelled
-    documents, picked by a hash of their ids. Null labels and ids teach nothing, of conflicting labels 1 counts, and of
-    several texts under one id the greatest. Without any label nothing is toxic.
+    documents, picked by a hash of their ids, and uses every marker that they give. Null labels and ids teach nothing,
+    of conflicting labels 1 counts, and of several texts under one id the greatest. Without any label nothing is toxic.
     """
     texts = id_and_text(docs)
     characters = CharacterModel.fit(texts)
@@ -77,7 +78,7 @@ def fit_toxicity(
     labelled = look_up(texts, lookup_table(present.orderBy(F.xxhash64("doc_id")).limit(max_examples)), "doc_id")
     examples = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     examples = settle(examples.select("doc_id", "label", characters.restored(F.col("text")).alias("text")))
-    markers = _pick_markers(examples, max_markers)
+    markers = _pick_markers(examples)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -109,14 +110,20 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         rows, positions, ends, state = rows[longer], positions[longer] + 1, ends[longer], state[longer]
 
 
-def _pick_markers(examples: DataFrame, max_markers: int) -> Markers:
-    """The features whose share of toxic documents lies the most standard errors above that of all examples."""
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    values = np.sort(np.concatenate(parts))
+    return values[changes(values)]
+
+
+def _pick_markers(examples: DataFrame) -> Markers:
+    """All features whose share of toxic documents lies enough standard errors above that of all examples."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            cells = np.concatenate([key << _ROW_BITS | rows for rows, key in _features(plain_words(batch["text"]))])
-            cells.sort()
-            features, rows = np.divmod(cells[changes(cells)], 2**_ROW_BITS)
+            cells = np.zeros(0, np.int64)
+            for words in plain_word_slabs(batch["text"]):
+                cells = _distinct([cells, *(key << _ROW_BITS | rows for rows, key in _features(words))])
+            features, rows = np.divmod(cells, 2**_ROW_BITS)
             bounds = run_bounds(changes(features))
             n_toxic = sums(batch["label"].to_numpy()[rows], bounds)
             yield pa.record_batch({"feature": features[bounds[:-1]], "n_docs": np.diff(bounds), "n_toxic": n_toxic})
@@ -126,7 +133,7 @@ def _pick_markers(examples: DataFrame, max_markers: int) -> Markers:
     z_score = (F.sum("n_toxic") - share * F.sum("n_docs")) / F.sqrt(share * (1 - share) * F.sum("n_docs"))
     counts = examples.mapInArrow(count, "feature long, n_docs long, n_toxic long")
     striking = counts.groupBy("feature").agg(z_score.alias("z")).where(F.col("z") >= _LEAST_Z_SCORE)
-    return Markers(np.sort(striking.orderBy(F.desc("z"), "feature").limit(max_markers).toArrow()["feature"].to_numpy()))
+    return Markers(np.sort(striking.toArrow()["feature"].to_numpy()))
 
 
 def _probabilities(
@@ -137,7 +144,10 @@ def _probabilities(
 
 
 def _regress(examples: pa.Table, n_markers: int, sparsity: float, n_steps: int = 400) -> np.ndarray:
-    """Minimise the log loss plus `sparsity` times the marker weights by Adam's steps, keeping those at 0 or above."""
+    """Minimise the log loss plus `sparsity` times the marker weights by Adam's steps, keeping those at 0 or above.
+
+    The weight of the length stays at 0 or below, so that no text is toxic merely for being longer than all examples.
+    """
     markers, counts = (examples[name].combine_chunks() for name in ("markers", "counts"))
     rows, markers, counts = owners(markers.value_lengths()), markers.flatten().to_numpy(), counts.flatten().to_numpy()
     lengths, labels = examples["length"].to_numpy(), examples["label"].to_numpy()
@@ -150,5 +160,5 @@ def _regress(examples: pa.Table, n_markers: int, sparsity: float, n_steps: int =
         momentum, energy = 0.9 * momentum + 0.1 * slopes, 0.99 * energy + 0.01 * slopes**2
         rate = 0.2 * (1 - step / n_steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         weights -= rate * momentum / (np.sqrt(energy) + 1e-9)
-        weights[:n_markers] = weights[:n_markers].clip(0)
+        weights[:n_markers], weights[-2] = weights[:n_markers].clip(0), min(weights[-2], 0)
     return weights
