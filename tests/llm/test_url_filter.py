@@ -2,11 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import table
 from tests.support import assert_rows, physical_plan
-from tripgrid.llm.queries import URL_RULES
+from tripgrid.llm import url_filter
+from tripgrid.llm.queries import URL_RULES, url_verdicts
+from tripgrid.llm.settings import HOST_LINKS
 from tripgrid.llm.url_filter import judge_urls, propagate_trust
 
 # Made-up urls with their host, path, rule and verdict.
@@ -28,9 +31,9 @@ CASES = [
 ]
 
 
-def judge(spark, rows, rules=URL_RULES):
+def judge(spark, rows, rules=URL_RULES, **options):
     pages = table(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())
-    return judge_urls(pages, table(spark, rules, verdict=pa.string(), host=pa.string(), path=pa.string()))
+    return judge_urls(pages, table(spark, rules, verdict=pa.string(), host=pa.string(), path=pa.string()), **options)
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -79,5 +82,59 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert scores == pytest.approx(np.linalg.solve(np.eye(12) - 0.4 * shares.T, seed), abs=2e-3)
 
 
+def test_from_pages_to_verdicts_on_a_cyclic_graph_with_a_hub(spark, configure, tmp_path):
+    # Made-up hosts that link to each other at random, and all to the first.
+    configure({HOST_LINKS: 4})
+    rng, hosts = np.random.default_rng(2), [f"h{n}.{('com', 'net', 'com', 'net', 'org')[n % 5]}" for n in range(25)]
+    linked = ((rng.random((25, 25)) < 0.04) | (np.arange(25) == 0)) & ~np.eye(25, dtype=bool)
+    htmls = ["".join(f'<a href="http://{hosts[other]}/">' for other in np.flatnonzero(row)) for row in linked]
+    sites = [(n, path) for n in range(25) for path in ("/de/", "/x")]
+    rows = [(key, f"http://{hosts[n]}{path}", htmls[n]) for key, (n, path) in enumerate(sites)]
+    pages = table(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())
+    pq.write_table(pages.toArrow(), tmp_path / "pages.parquet")
+
+    def solve(edges, ending, seed):
+        shares = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
+        return np.linalg.solve(np.eye(25) - 0.85 * shares.T, [seed * host.endswith(ending) for host in hosts])
+
+    margins, expected = solve(linked.T, "com", 0.5) - solve(linked, "org", 1.0), []
+    for key, (n, path) in enumerate(sites):
+        ruled = {"org/de/": ("org/", "allow"), "org/x": ("org/", "allow"), "com/de/": ("com/de/", "block")}
+        by_graph = None, "block" if margins[n] >= 0.25 else "allow"
+        expected.append((key, hosts[n], path, *ruled.get(hosts[n][-3:] + path, by_graph)))
+    judged = sorted(url_verdicts(spark, str(tmp_path)).collect())
+    assert [row[:5] for row in judged] == expected and {(None, "block"), (None, "allow")} < {r[3:] for r in expected}
+    assert [row.distrust - row.trust for row in judged[::2]] == pytest.approx(margins, abs=1e-3)
+
+
+def test_steps_do_not_shuffle_the_links_again(spark, configure):
+    configure({HOST_LINKS: 10})
+    links = spark.range(1, 100).selectExpr("string(id) AS source", "'hub' AS target")
+    adjacency, hubs = url_filter._adjacency(links, damping=0.5)
+    assert adjacency.persist().where("host = 'hub'").count() == 10
+    seed = spark.range(1).selectExpr("'distrust' AS kind", "'hub' AS host", "1d AS gain", "1d AS arrived")
+    reached = url_filter._pass_on(url_filter.settle(seed), adjacency, hubs)
+    assert_rows(reached.drop("kind"), [("hub", 1.0, 0.0), *((str(n), 0.5 / 99, 0.5 / 99) for n in range(1, 100))])
+    above_the_links = physical_plan(reached).split("TableCacheQueryStage")[0].splitlines()[-3:]
+    adjacency.unpersist()
+    assert not any("Exchange" in line and "shard" in line for line in above_the_links)
+
+
+def test_a_link_farm_is_blocked_although_as_many_unrelated_linkers_are_not(spark):
+    # Made-up hosts: four link to one blocked host each, and the four of the farm also to each other.
+    anchor = '<a href="http://{}/">'.format
+    rows = [(None, "http://bad.com/de/", None), (None, "http://worse.com/de/", None)]
+    rows += [(n, f"http://lone{n}.net/", anchor("bad.com")) for n in range(4)]
+    rows += [(4 + n, f"http://farm{n}.net/", anchor("worse.com") + anchor(f"farm{n ^ 1}.net")) for n in range(4)]
+    judged = judge(spark, rows, tolerance=0.9).dropna(subset="page_id")
+    assert_rows(judged.select("page_id", "verdict"), enumerate(["allow"] * 4 + ["block"] * 4))
+
+
+def test_of_equally_long_rules_a_blocking_one_wins_and_then_the_longer_path(spark):
+    rules = [("allow", "a.net", "/"), ("block", "net", "/xy"), ("allow", "net", "/ab"), ("block", "b.net", "/")]
+    rows = [(key, f"http://{site}", None) for key, site in enumerate(["a.net/xy", "a.net/ab", "b.net/ab"])]
+    assert_rows(judge(spark, rows, rules).select("page_id", "rule"), enumerate(["net/xy", "net/ab", "b.net/"]))
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge(spark, []).collect() == []

@@ -14,6 +14,9 @@ SHARD_BYTES = Setting("spark.tripgrid.llm.shardBytes", 2**20)
 # Links that one task merges into components.
 TASK_LINKS = Setting("spark.tripgrid.llm.taskLinks", 2**19)
 
+# Links of one host that are kept in one row. Those of a hub are spread over several.
+HOST_LINKS = Setting("spark.tripgrid.llm.hostLinks", 2**14)
+
 # Vectors in one block of the bit-sliced index, and queries that one task runs against a block.
 BLOCK_VECTORS = Setting("spark.tripgrid.llm.blockVectors", 8192)
 BLOCK_QUERIES = Setting("spark.tripgrid.llm.blockQueries", 1024)

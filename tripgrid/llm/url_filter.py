@@ -8,12 +8,15 @@ and Raj, 2006). Everything here is built-in DataFrame functions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.llm.settings import HOST_LINKS
 from tripgrid.llm.tables import settle
-from tripgrid.operators.spreading import look_up, lookup_table
+from tripgrid.operators.spreading import look_up, lookup_table, spread, union_all
 
 _ANCHOR_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)"""
 _NOT_SHOWN = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_NODE = ["kind", "host"]
+_STEPS_PER_CHECKPOINT = 6
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.25, **options: float) -> DataFrame:
@@ -22,10 +25,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.25, **op
     `rules` has a `verdict` (allow or block), a `host` and a `path`. A rule fits its host and all subdomains if the
     url's path starts with its own. The longest rule wins, then a blocking one, then that with the longer path. Rules
     with a null are ignored. Where none fits, `rule` is null and the page is blocked if its host's distrust exceeds
-    its trust by `threshold` or more. A host's seeds are the shares of its pages that rules allow and block.
+    its trust by `threshold` or more. A host's seeds are the shares of its pages that rules allow and block. PageRank
+    divides a blocked host's distrust among all that link to it, so one link to a popular blocked host does not block.
+    A farm whose hosts also link to each other keeps its distrust in circulation, and is blocked sooner.
 
     A url that is null or lacks `://` has an empty host and path, takes no part in the graph and is allowed. A null
-    `html` has no links. Repeated rows are each judged and counted. The `options` are those of `propagate_trust`.
+    `html` has no links, and a very long one is searched whole where it is read. Repeated rows are each judged and
+    counted. The `options` are those of `propagate_trust`.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = _ascii_lower(F.regexp_extract(url, r"://([^/?#]*)", 1)).alias("host")
@@ -58,21 +64,53 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     scaled to sum to 1, so a threshold means the same in a graph of any size. Hosts that nothing reaches have no row.
     Iteration ends once all further steps together could add at most `tolerance` to the scores, so no score is off by
     more than that, however many hosts there are. The mass on its way shrinks by the factor `damping` or faster.
+
+    The links are partitioned once and stay where they are. A step shuffles only the hosts that were reached since the
+    last checkpoint, and the gains between checkpoints are added up at the end.
     """
     if not 0 < damping < 1 or not 0 < tolerance < 1:
         raise ValueError("the damping and the tolerance must lie between 0 and 1")
+    adjacency, hubs = _adjacency(links, damping)
+    masses = seeds.selectExpr("stack(2, 'trust', host, trust, 'distrust', host, distrust) AS (kind, host, gain)")
+    gains = [settle(masses.where("gain > 0").withColumn("arrived", F.col("gain")))]
+    try:
+        has_links = adjacency.persist().count() > 0
+        while has_links and (gains[-1].agg(F.sum("arrived")).first()[0] or 0) * damping / (1 - damping) > tolerance:
+            reached = gains[-1].where("arrived > 0").withColumn("gain", F.lit(0.0))
+            for _ in range(min(2 * len(gains), _STEPS_PER_CHECKPOINT)):
+                reached = _pass_on(reached, adjacency, hubs)
+            gains.append(settle(reached))
+    finally:
+        adjacency.unpersist()
+    return union_all(gains).groupBy("host").pivot("kind", ["trust", "distrust"]).sum("gain").fillna(0.0)
+
+
+def _adjacency(links: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """The `neighbours` and their `share` per node and `shard`, laid out for a merge join, and the hubs' `n_shards`."""
     both_ways = "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, neighbour)"
-    edges, keys = settle(links.selectExpr(both_ways)), ["kind", "host"]
-    degrees = edges.groupBy(*keys).agg((damping / F.count("*")).alias("share"))
-    edges = lookup_table(look_up(edges, degrees, keys))
-    masses = seeds.selectExpr("stack(2, 'trust', host, trust, 'distrust', host, distrust) AS (kind, host, score)")
-    state = settle(masses.where("score > 0").withColumn("arrived", F.col("score")))
-    while (state.agg(F.sum("arrived")).first()[0] or 0) * damping / (1 - damping) > tolerance:
-        passed = F.col("arrived") * F.col("share")
-        moved = look_up(edges, state.where("arrived > 0"), keys).select("kind", "neighbour", passed, passed)
-        totals = (F.sum(name).alias(name) for name in ("score", "arrived"))
-        state = settle(state.withColumn("arrived", F.lit(0.0)).union(moved).groupBy(*keys).agg(*totals))
-    return state.groupBy("host").pivot("kind", ["trust", "distrust"]).sum("score").fillna(0.0)
+    edges = settle(links.selectExpr(both_ways))
+    n_shards = F.ceil(F.count("*") / HOST_LINKS.get(links.sparkSession)).alias("n_shards")
+    degrees = settle(edges.groupBy(_NODE).agg((damping / F.count("*")).alias("share"), n_shards))
+    sharded = look_up(edges, degrees, _NODE).withColumn("shard", F.pmod(F.xxhash64("neighbour"), "n_shards"))
+    lists = F.first("share").alias("share"), F.collect_list("neighbour").alias("neighbours")
+    adjacency = spread(sharded, *_NODE, "shard").groupBy(*_NODE, "shard").agg(*lists)
+    return adjacency.sortWithinPartitions(*_NODE, "shard"), lookup_table(degrees.where("n_shards > 1").drop("share"))
+
+
+def _pass_on(reached: DataFrame, adjacency: DataFrame, hubs: DataFrame) -> DataFrame:
+    """One step: every node keeps its `gain` so far, and passes on what has just `arrived`."""
+    shards = F.explode(F.sequence(F.lit(0), F.coalesce("n_shards", F.lit(1)) - 1))
+    visiting = look_up(reached, hubs, _NODE, "left").withColumn("shard", shards)
+    onward = F.coalesce(F.when(F.col("arrived") > 0, F.col("neighbours")), F.array())
+    receivers = F.posexplode(F.array_prepend(onward, F.col("host"))).alias("place", "receiver")
+    passed = F.when(F.col("place") > 0, F.col("arrived") * F.col("share")).otherwise(0.0)
+    kept = F.when(F.col("place") + F.col("shard") == 0, F.col("gain")).otherwise(0.0)
+    return (
+        visiting.join(adjacency.hint("merge"), [*_NODE, "shard"], "left")
+        .select("*", receivers)
+        .groupBy("kind", F.col("receiver").alias("host"))
+        .agg(F.sum(kept + passed).alias("gain"), F.sum(passed).alias("arrived"))
+    )
 
 
 def _ascii_lower(text: Column) -> Column:
