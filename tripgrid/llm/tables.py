@@ -1,5 +1,7 @@
 """The corpus tables of a data folder, and intermediate tables in shared storage."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ from tripgrid.sources.tables import table_location
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, how many calls of `settle` are under way, and the value of the option before the first of them.
+_settling: dict[SparkSession, tuple[int, str]] = {}
+_settling_lock = Lock()
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `benchmark`, `embeddings`, `pages` and `conversations`."""
@@ -27,10 +33,17 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Materialize `rows` and have Spark free the shuffles behind them now, not at some later garbage collection."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
+    spark = rows.sparkSession
+    with _settling_lock:
+        n_calls, before = _settling.get(spark, (0, spark.conf.get(_RELEASE_SHUFFLES)))
+        _settling[spark] = n_calls + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        with _settling_lock:
+            n_calls, before = _settling.pop(spark)
+            if n_calls > 1:
+                _settling[spark] = n_calls - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
