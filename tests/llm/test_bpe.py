@@ -6,6 +6,7 @@ import struct
 from hashlib import sha256
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import regex
 import tiktoken
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows
 from tripgrid.llm import bpe
+from tripgrid.llm.queries import token_round_trip
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabularies")
 
@@ -64,3 +66,14 @@ def test_lists_with_unknown_ids_decode_to_null(vocabulary):
 
 def test_an_empty_table_has_no_tokens(spark, vocabulary):
     assert bpe.encode(documents(spark, []), vocabulary).collect() == []
+
+
+def test_the_round_trip_query_reports_the_ids_of_the_library(spark, library, tmp_path):
+    rows = list(enumerate([*ODD_TEXTS, "".join(TRICKY), f"{prose(1, 2000)}\n" * 200]))
+    pq.write_table(documents(spark, rows).toArrow(), tmp_path / "documents.parquet")
+    expected = []
+    for key, text in rows:
+        ids = library.encode_ordinary(text or "")
+        digests = (sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()))
+        expected.append((key, len(ids), *digests))
+    assert_rows(token_round_trip(spark, str(tmp_path)), expected)

@@ -1,11 +1,16 @@
-"""The named queries on the sample data."""
+"""The named queries, on the sample data and on made-up documents."""
 
 import zlib
+from hashlib import sha256
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.llm.corpus import documents, prose, repetitive_corpus
+from tests.llm.test_jaccard import expected_groups
+from tests.llm.test_repeats import expected_rows
+from tests.support import assert_matches_sql, assert_rows, tuples
 from tripgrid.llm import queries
 
 
@@ -46,3 +51,41 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_data, query
     for truth in (0, 1):
         rows = [scores[row["doc_id"]] for row in known if row[label] == truth and scores[row["doc_id"]].held_out]
         assert sum(row.predicted == truth for row in rows) > 0.9 * len(rows)
+
+
+@pytest.fixture(scope="module")
+def repetitive_folder(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("repetitive")
+    pq.write_table(documents(spark, repetitive_corpus()).toArrow(), folder / "documents.parquet")
+    return str(folder)
+
+
+def test_the_report_of_repeated_bytes_is_that_of_all_windows(spark, repetitive_folder):
+    cut = expected_rows(repetitive_corpus(), lambda text: (text or "").encode(), bytes, 100, within_document=True)
+    assert_rows(
+        queries.repeated_bytes_report(spark, repetitive_folder),
+        [(key, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for key, size, spans, kept in cut],
+    )
+
+
+def test_the_reported_components_are_those_of_all_pairs(spark, repetitive_folder):
+    expected = [row[:3] for row in expected_groups(repetitive_corpus(), 3, "0.9")]
+    assert_rows(queries.near_duplicate_components(spark, repetitive_folder), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "n_folds", "fold"), [(queries.quality_scores, 5, 0), (queries.toxicity_scores, 4, 2)]
+)
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path_factory, query, n_folds, fold):
+    def scores(flipped):
+        # A made-up insult marks every third document.
+        folder, keys = tmp_path_factory.mktemp("labels"), range(90)
+        marks = [int((key % 3 == 0) ^ (flipped and zlib.crc32(b"%d" % key) % n_folds == fold)) for key in keys]
+        texts = [prose(key, 40) + " IDIOT!" * (5 * (key % 3 == 0)) for key in keys]
+        pq.write_table(pa.table({"doc_id": keys, "text": texts}), folder / "documents.parquet")
+        pq.write_table(pa.table({"doc_id": keys, "quality": marks, "toxic": marks}), folder / "labels.parquet")
+        return query(spark, str(folder))
+
+    unflipped = tuples(scores(flipped=False))
+    assert {predicted for *_, predicted in unflipped} == {0, 1}
+    assert_rows(scores(flipped=True), unflipped)

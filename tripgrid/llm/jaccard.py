@@ -46,7 +46,8 @@ def near_duplicate_groups(
     shingles, which 63-bit hashes stand for; a text with fewer words than a shingle is one shingle. Two documents link
     if their sets have a Jaccard similarity of `threshold` or more. One without words links to nothing.
 
-    Rows that share a `doc_id` are one document with the union of their sets. Rows without an id get nulls.
+    Rows that share a `doc_id` are one document with the union of their sets. Rows without an id get nulls. A very
+    long text is one row of the matrix, with eight bytes for each shingle that it shares with another document.
 
     `count_links` adds `n_links`, the number of other documents that a document links to. It emits no pairs either,
     but has to multiply all distinct sets of a group with each other.

@@ -65,6 +65,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, **options: float) -> DataF
 
     Null labels and ids teach nothing, and of conflicting labels 1 counts. Every row is scored by its text alone. A null
     text or one without words scores 0, and without any label all others 0.5. The `options` are those of `fit_quality`.
+    A repeated row weighs as often in the fit as it occurs. A very long text is measured whole by one task, in some tens
+    of times its size of memory.
     """
     measured = settle(id_and_text(docs).select("doc_id", text_statistics(F.col("text")).alias("statistics")))
     model = fit_quality(look_up(measured, known_labels(labels, "quality"), "doc_id"), **options)

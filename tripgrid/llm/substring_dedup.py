@@ -29,7 +29,8 @@ _RESULT = "doc_id long, n_words long, spans array<struct<start: long, end: long>
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Per row: `doc_id`, `n_words`, the maximal removed `spans` of words, and the words `kept`, joined by a space.
 
-    A span has the number of its first word as `start` and an exclusive `end`.
+    A span has the number of its first word as `start` and an exclusive `end`. A very long text is read and cut whole
+    by one task, in some tens of times its size of memory.
     """
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

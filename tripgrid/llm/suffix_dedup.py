@@ -5,6 +5,7 @@ smaller `doc_id`, or earlier in the same one. Strings may overlap, never cross d
 
 Rows that repeat both `doc_id` and `text` count as one document, and each gets its result. Different texts under one
 id are different documents in a fixed but arbitrary order. Rows without an id take no part and stay whole.
+A very long text is read and cut whole by one task, in some tens of times its size of memory.
 """
 
 from collections.abc import Iterator

@@ -63,6 +63,7 @@ def write_archives(
     Of pages with equal payloads of `min_revisit_bytes` or more, the one with the largest id is a response and the
     others are revisit records that refer to it. Rows that repeat that id are responses too, and a null id is the
     smallest. A null html is an empty payload, a null url is `about:blank`, and what a URI cannot hold is escaped.
+    A very long html is one record, written whole, which may take its archive beyond `archive_bytes`.
     """
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = _captures(pages, min_revisit_bytes)
