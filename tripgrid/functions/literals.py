@@ -20,3 +20,7 @@ def each_of(records: Sequence[Mapping[str, object]], fields: str) -> Column:
 def literal_table(spark: SparkSession, records: Sequence[Mapping[str, object]], fields: str) -> DataFrame:
     """A few parameter records as a table."""
     return spark.range(1, numPartitions=1).select(each_of(records, fields))
+
+
+def empty_table(spark: SparkSession, fields: str) -> DataFrame:
+    return literal_table(spark, [], fields).limit(0)

@@ -1,8 +1,4 @@
-"""GPS fixes in CSV files.
-
-Deliveries have the fixed header `OrderID,TimeStamp,lat,lon,device` and are checked line by line.
-`read_export` and `read_fix_csv` take other exports, whose header names the first four of those columns in any order.
-"""
+"""Deliveries: CSV files of fixes with the header `OrderID,TimeStamp,lat,lon,device`, checked line by line."""
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,68 +7,32 @@ from pyspark.sql.streaming import DataStreamReader
 from tripgrid.functions.measures import floor_div, from_epoch_seconds
 from tripgrid.operators.validation import FIX_COLUMNS, on_earth
 from tripgrid.settings import SLICE_ROWS
+from tripgrid.sources.csv_records import FIELD, NEEDED_COLUMNS, CsvRecords, Rules
 
-DELIVERY_COLUMNS = ("OrderID", "TimeStamp", "lat", "lon", "device")
+DELIVERY_COLUMNS = (*NEEDED_COLUMNS, "device")
 HEADER = ",".join(DELIVERY_COLUMNS)
 DELIVERY_SCHEMA = ", ".join(f"{name} string" for name in DELIVERY_COLUMNS)
 
-# A field is either quoted, with inner quotes doubled, or does not start with a quote and holds no comma.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_FIVE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{4}}\z"
+_FIVE_FIELDS = rf"\A{FIELD}(?:,{FIELD}){{4}}\z"
 _EPOCH_SECONDS = r"\A[0-9]{1,10}\z"
 _PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
-_OPEN_QUOTE = rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
-_ISO_TIME = r"\A\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_ZONE_OFFSET = r":[0-9.]+ ?(?:Z|UTC|[+-][0-9]{2}(?::?[0-9]{2})?)\s*\z"
-
-
-def read_export(spark: SparkSession, location: str, require_times: bool = True) -> DataFrame:
-    """The rows of CSV files with one common header, with a `ts` that is only good for ordering them.
-
-    `TimeStamp` is taken as whichever most rows hold: a number, an ISO time, or other text with a digit, which sorts
-    bytewise. Other columns are ignored and unreadable values become null.
-    """
-    rows, written = _export_rows(spark, location), F.col("ts")
-    number, time = written.try_cast("decimal(38,12)"), _iso_time(written)
-    text = F.when(written.rlike("[0-9]"), written)
-    only_text = F.when(number.isNull() & time.isNull(), text)
-    n_rows, *counts = rows.agg(F.count("*"), *map(F.count, (number, time, only_text))).first()
-    if require_times and n_rows and not any(counts):
-        raise ValueError(f"none of the {n_rows} rows in {location} has a usable TimeStamp")
-    return rows.withColumn("ts", (number, time, text)[counts.index(max(counts))])
 
 
-def read_fix_csv(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of CSV files with one common header, with real times. Rows without any readable time are an error.
-
-    `TimeStamp` is a date and time that starts with the year, or counts from 1970. Its size tells whether in seconds
-    (below 10^11), milliseconds, microseconds or nanoseconds.
-    """
-    rows, number = _export_rows(spark, location), F.col("ts").try_cast("decimal(26,6)")
-    per_second = F.coalesce(*(F.when(F.abs(number) / 10**11 < unit, unit) for unit in (1, 10**3, 10**6, 10**9)))
-    counted = from_epoch_seconds((number / per_second).cast("decimal(18,6)"))
-    fixes = rows.withColumn("ts", F.coalesce(counted, _iso_time(F.translate("ts", "/", "-"))))
-    if fixes.where(F.col("ts").isNotNull()).isEmpty() and not rows.isEmpty():
-        raise ValueError(f"no row in {location} has a TimeStamp that reads as a time; import-export takes any order")
-    return fixes
-
-
-def _export_rows(spark: SparkSession, location: str) -> DataFrame:
-    # Files can be split between tasks only if no quoted field runs over a line end.
-    spans_lines = not spark.read.text(location).where(F.col("value").rlike(_OPEN_QUOTE)).isEmpty()
-    text = spark.read.csv(location, header=True, escape='"', enforceSchema=False, multiLine=spans_lines)
-    missing = [name for name in DELIVERY_COLUMNS[:4] if name.lower() not in map(str.lower, text.columns)]
-    if missing:
-        raise ValueError(f"the header in {location} lacks {', '.join(missing)}")
-    place = (F.col(axis).try_cast("double").alias(axis) for axis in ("lat", "lon"))
-    return text.select(F.nullif("OrderID", F.lit("")).alias("order_id"), F.col("TimeStamp").alias("ts"), *place)
+def read_damaged_deliveries(spark: SparkSession, location: str) -> tuple[CsvRecords, DataFrame]:
+    """The judged lines of deliveries whose columns may come in any order, and their clean and salvaged fixes."""
+    rules = Rules(
+        kind_of_time=lambda text: F.when(text.rlike(_EPOCH_SECONDS), "seconds"),
+        degrees=lambda text: F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")),
+        salvages_extra_fields=False,
+    )
+    records = CsvRecords.read(spark, location, rules)
+    fixes = records.fixes.withColumn("ts", from_epoch_seconds(F.col("ts").cast("bigint")))
+    return records, fixes.select(*FIX_COLUMNS)
 
 
-def _iso_time(text: Column) -> Column:
-    """A time that names its offset is converted to UTC."""
-    instant = from_epoch_seconds(text.try_cast("timestamp").cast("decimal(18,6)"))
-    time = F.when(text.rlike(_ZONE_OFFSET), instant).otherwise(text.try_cast("timestamp_ntz"))
-    return F.when(text.rlike(_ISO_TIME), time)
+def file_id_of(file: Column) -> Column:
+    """The number of the folder named `file_id=<number>` on a file's path, or null."""
+    return F.regexp_extract(file, r"/file_id=(-?[0-9]+)/", 1).try_cast("bigint")
 
 
 def read_deliveries(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -95,7 +55,7 @@ def read_deliveries(reader: DataFrameReader | DataStreamReader, folder: str) ->
     return check_lines(
         lines.select(
             file.alias("file"),
-            F.regexp_extract(file, r"/file_id=(-?[0-9]+)/", 1).try_cast("bigint").alias("file_id"),
+            file_id_of(file).alias("file_id"),
             F.rtrim(F.coalesce("unsplit", "line"), F.lit("\r")).alias("line"),
         )
     )

@@ -6,7 +6,7 @@ version that was written to its end. A failed rerun therefore leaves the earlier
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,9 +47,15 @@ def current_versions(spark: SparkSession, folder: str, names: str = "*") -> dict
     return dict(sorted((parts[-3], _version_number(parts[-2])) for parts in markers))
 
 
+def finished_versions(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """All versions of a table that were written to their end, in ascending order."""
+    return sorted(_version_number(parts[-2]) for parts in _glob(spark, folder, f"{name}/version=*/_SUCCESS"))
+
+
 def finished_tables(spark: SparkSession, folder: str, names: str = "*") -> dict[str, str]:
     """The location of the current version of each table in `folder` that matches `names`, by name."""
-    return {name: _location(folder, name, version) for name, version in current_versions(spark, folder, names).items()}
+    versions = current_versions(spark, folder, names)
+    return {name: version_location(folder, name, version) for name, version in versions.items()}
 
 
 def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
@@ -61,11 +67,17 @@ def has_files(spark: SparkSession, folder: str, pattern: str) -> bool:
 
 
 def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = (), version: int | None = None
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: tuple[str, ...] = (),
+    version: int | None = None,
+    options: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Write `rows` as the next, or the given, version of the Parquet table `name` in `folder`, and read them back."""
-    location = _location(folder, name, next_version(rows.sparkSession, folder, name) if version is None else version)
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    version = next_version(rows.sparkSession, folder, name) if version is None else version
+    location = version_location(folder, name, version)
+    writer = rows.write.options(**options or {}).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(location, partitionBy=list(partition_by))
     quoted = [f"`{column.replace('`', '``')}`" for column in rows.columns]
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(quoted)
@@ -76,13 +88,19 @@ def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     version = current_versions(spark, folder, name).get(name)
     if version is None:
         raise FileNotFoundError(f"{folder} holds no finished table {name}")
-    return spark.read.parquet(_location(folder, name, version))
+    return spark.read.parquet(version_location(folder, name, version))
 
 
-def _location(folder: str, name: str, version: int) -> str:
+def version_location(folder: str, name: str, version: int) -> str:
     return f"{folder}/{name}/version={version}"
 
 
+def full_location(spark: SparkSession, location: str) -> str:
+    """The location with its file system and from its root. The catalog would look for a relative one elsewhere."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _version_number(folder_name: str) -> int:
     return int(folder_name.removeprefix("version="))
 

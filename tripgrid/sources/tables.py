@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tripgrid.functions.grid import Grid
 from tripgrid.functions.layouts import FeatureLayout
 from tripgrid.operators.validation import valid_fixes
-from tripgrid.sources.csv_files import read_fix_csv
+from tripgrid.sources.csv_exports import read_fix_csv
 from tripgrid.sources.storage import has_files
 
 FIX_SCHEMA = "order_id string, ts timestamp_ntz, lat double, lon double"
@@ -48,9 +48,13 @@ def read_template_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_grids(spark: SparkSession, data_dir: str) -> dict[int, Grid]:
     """The candidate grids by id."""
+    return read_grids_at(spark, table_location(data_dir, "grid_specs"))
+
+
+def read_grids_at(spark: SparkSession, location: str) -> dict[int, Grid]:
     return {
         row.grid_id: Grid(row.lat_min, row.lat_max, row.lon_min, row.lon_max, row.cells_per_degree)
-        for row in _parameter_rows(spark, data_dir, "grid_specs")
+        for row in _parameter_rows(spark, location, "grid_specs")
     }
 
 
@@ -58,13 +62,13 @@ def read_layouts(spark: SparkSession, data_dir: str) -> dict[int, FeatureLayout]
     """The feature layouts by id. Rows with a negative window size describe no layout."""
     return {
         row.spec_id: FeatureLayout(row.front, row.middle, row.back)
-        for row in _parameter_rows(spark, data_dir, "feature_specs")
+        for row in _parameter_rows(spark, table_location(data_dir, "feature_specs"), "feature_specs")
         if min(row.front, row.middle, row.back) >= 0
     }
 
 
-def _parameter_rows(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
-    rows = read_table(spark, data_dir, name).take(MAX_PARAMETER_ROWS + 1)
+def _parameter_rows(spark: SparkSession, location: str, name: str) -> list[Row]:
+    rows = spark.read.schema(SCHEMAS[name]).parquet(location).take(MAX_PARAMETER_ROWS + 1)
     if len(rows) > MAX_PARAMETER_ROWS:
         raise ValueError(f"{name} has over {MAX_PARAMETER_ROWS} rows; run the job on one part of it at a time")
     return rows
