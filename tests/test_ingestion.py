@@ -9,7 +9,7 @@ from tests.town import HEADER, csv_line, drive, fix, write_tables
 from tripgrid.jobs import ingest
 from tripgrid.jobs.profiling import profile_lengths
 from tripgrid.jobs.trip_table import import_export
-from tripgrid.sources.batch_log import BatchLog
+from tripgrid.sources import trip_store
 from tripgrid.sources.storage import read_stored
 from tripgrid.sources.tables import read_fixes_at
 from tripgrid.streaming.ingest import DeliveryIngest
@@ -59,7 +59,7 @@ def test_each_file_is_loaded_once_and_each_bad_line_has_its_reason(spark, tmp_pa
     assert_rows(ingest.load_deliveries(*arguments), loaded)
     write_csv(tmp_path / "in" / "unnumbered.csv", ["new,60,1,2,unit"] * 2)
     assert_rows(ingest.load_deliveries(*arguments), loaded + [(None, "new", MINUTE, 1.0, 2.0)] * 2)
-    quarantine = DeliveryIngest(spark, f"{tmp_path}/out").quarantine.read()
+    quarantine = DeliveryIngest(spark, f"{tmp_path}/out").quarantine()
     assert_rows(quarantine.where("file LIKE '%/day.csv'").drop("file"), [(3, *item) for item in BAD_LINES.items()])
 
 
@@ -89,7 +89,7 @@ def test_an_export_becomes_trips_whatever_its_kind_of_time(spark, tmp_path, time
         import_export(spark, f"{tmp_path}/in", str(tmp_path)),
         [("007 ", 3, 2, [1.5, 2.5], [1.0, 1.0], 2.5, 1.0), ("two\nlines", 1, 0, [], [], 9.0, 1.0)],
     )
-    assert_rows(read_stored(spark, str(tmp_path), "import_report"), [(6, 2, 1, 1, 0, 0)])
+    assert_rows(read_stored(spark, str(tmp_path), "import_report"), [(6, 2, 1, 1, 0, 0, 0, 0, 0, 0, 4, 0)])
 
 
 def test_a_folder_with_times_in_milliseconds_is_profiled(spark, tmp_path):
@@ -121,15 +121,15 @@ def test_a_merge_can_be_stopped_rerun_and_repeated(spark, tmp_path, monkeypatch)
     ingest.merge_fixes(spark, f"{write_tables(tmp_path, gps_fixes=stored)}/gps_fixes.parquet", str(store))
     new = fix("new", 0, 9, 9)
     write_csv(tmp_path / "in" / "day.csv", map(csv_line, [fix("old", 3, 7, 7), stored[2], new, new]))
-    arguments, write = (spark, f"{tmp_path}/in", str(store)), BatchLog.write
+    arguments, write = (spark, f"{tmp_path}/in", str(store)), trip_store.write_table
 
-    def stop_before_the_trips(log, batch, rows):
-        if log.folder.endswith("/trips"):
+    def stop_before_the_trips(rows, folder, name, *layout, **options):
+        if name == trip_store.TRIPS:
             raise InterruptedError
-        return write(log, batch, rows)
+        return write(rows, folder, name, *layout, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BatchLog, "write", stop_before_the_trips)
+        patch.setattr(trip_store, "write_table", stop_before_the_trips)
         ingest.merge_deliveries(*arguments)
     expected = [
         ("old", 3, 1, 2, *stored[1][2:4], "updated"),

@@ -13,7 +13,7 @@ from tripgrid.models.trees import evaluate, fit_all, per_axis, store_examples
 from tripgrid.operators.features import DEFAULT_FRONT
 from tripgrid.operators.spreading import union_all
 from tripgrid.sources.storage import is_stored, materialize, read_stored, write_table
-from tripgrid.streaming.stores import TripStore
+from tripgrid.sources.trip_store import TripStore
 
 
 def start_serving(spark: SparkSession, source: str, output: str, models: str, front: int = DEFAULT_FRONT) -> None:
@@ -28,9 +28,10 @@ def retrain(spark: SparkSession, source: str, output: str, models: str) -> DataF
 
     Saved and refitted models are judged on the same validation trips of the merged store, and a tie keeps the saved
     one. The comparison is recorded last, per state of the store, so a delivery that adds nothing changes nothing.
+    The examples are cut from the stored paths, so no fixes are sorted beyond the legs that the delivery adds to.
     """
     merge_deliveries(spark, source, output)
-    comparisons, state = f"{models}/comparisons", f"merges={TripStore(spark, output).n_batches()}"
+    comparisons, state = f"{models}/comparisons", f"merges={len(TripStore.open(spark, output).versions)}"
     if is_stored(spark, comparisons, state):
         return read_stored(spark, comparisons, state)
     profile_lengths(spark, output, output)

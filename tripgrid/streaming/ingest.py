@@ -1,47 +1,49 @@
 """Landing raw input as clean tables, with everything else set aside."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from tripgrid.operators.validation import rejected_fixes, valid_fixes
-from tripgrid.sources.csv_files import good_fixes
+from tripgrid.operators.validation import rejected_fixes
 from tripgrid.sources.tables import FEED_SCHEMA, FIX_SCHEMA
 from tripgrid.streaming.job import StreamJob
-from tripgrid.streaming.stores import FixStore, unseen
+from tripgrid.streaming.state import comparable_fixes
 
 
 class FixIngest(StreamJob):
     """Keeps every valid fix of the feed exactly once, however late it is sent again, and quarantines the rest."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.fixes = FixStore(spark, folder)
-        self.quarantine = self.table("quarantine", f"{FEED_SCHEMA}, verdict string")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        self.quarantine.write(batch, rejected_fixes(rows))
-        fixes = valid_fixes(rows)
-        self.fixes.append(unseen(fixes, self.fixes.in_legs_of(fixes, batch)), batch)
+    def steps(self, feed: DataFrame) -> Iterator[DataStreamWriter]:
+        fixes = comparable_fixes(feed).dropDuplicates().withColumn("date", F.col("ts").cast("date"))
+        yield self.append_to("fixes", fixes).partitionBy("date")
+        yield self.append_to("quarantine", rejected_fixes(feed))
 
     def result(self) -> DataFrame:
-        return self.fixes.read()
+        return self.read("fixes", f"{FIX_SCHEMA}, date date").drop("date")
+
+    def quarantine(self) -> DataFrame:
+        return self.read("quarantine", f"{FEED_SCHEMA}, verdict string")
 
 
 class DeliveryIngest(StreamJob):
-    """Loads each CSV file of `read_deliveries` once: good lines as typed fixes, bad ones with file, text and reason."""
+    """Loads each CSV file of `read_deliveries` once: good lines as typed fixes, bad ones with file, text and reason.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.fixes = self.table("fixes", f"file_id bigint, {FIX_SCHEMA}")
-        self.quarantine = self.table("quarantine", "file_id bigint, file string, line string, reason string")
+    They are the two partitions of one table, so that a file is parsed once and loaded whole or not at all.
+    """
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            self.quarantine.write(batch, rows.where(F.col("reason").isNotNull()))
-            self.fixes.write(batch, good_fixes(rows, "file_id"))
-        finally:
-            rows.unpersist()
+    def steps(self, feed: DataFrame) -> Iterator[DataStreamWriter]:
+        is_bad = F.col("reason").isNotNull()
+        outcome = {"outcome": F.when(is_bad, "quarantine").otherwise("fixes"), "line": F.when(is_bad, F.col("line"))}
+        yield self.append_to("lines", feed.withColumns(outcome)).partitionBy("outcome")
 
     def result(self) -> DataFrame:
-        return self.fixes.read()
+        return self._partition("fixes", FIX_SCHEMA)
+
+    def quarantine(self) -> DataFrame:
+        return self._partition("quarantine", "file string, line string, reason string")
+
+    def _partition(self, outcome: str, fields: str) -> DataFrame:
+        lines = self.read("lines", f"file_id bigint, {fields}, outcome string")
+        return lines.where(F.col("outcome") == outcome).drop("outcome")

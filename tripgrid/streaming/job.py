@@ -1,18 +1,21 @@
 """The frame that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripgrid.sources.batch_log import BatchLog
+from tripgrid.functions.literals import empty_table
+from tripgrid.sources.storage import has_files
 
 
 class StreamJob(ABC):
     """A job that keeps tables under `folder` current. Starting it again on the same folder resumes it.
 
-    Spark repeats an unfinished batch with the same number and rows. `apply` writes only to `BatchLog`s under that
-    number, so the tables end up as if every batch had run exactly once.
+    A job is a few streaming queries, of which later ones may follow the tables of earlier ones. Their running state is
+    in Spark's state store and their tables are written by Spark's file sink, so each row takes effect exactly once
+    wherever a job is stopped.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -20,8 +23,8 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """Bring the tables up to date with one batch of the stream."""
+    def steps(self, feed: DataFrame) -> Iterator[DataStreamWriter]:
+        """The job's queries. Each is started before the next is asked for, so that its table exists by then."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -29,18 +32,30 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Follow `feed` in the background. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
-        writer = feed.writeStream.outputMode("update").foreachBatch(self.apply)
-        return [writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")]
+        return [step.trigger(**trigger).start() for step in self.steps(feed)]
 
     def catch_up(self, feed: DataFrame) -> None:
-        """Process everything that has arrived since the last run, then stop."""
-        queries = self.start(feed, availableNow=True)
-        try:
-            for query in queries:
+        """Take everything that has arrived since the last run through all steps, then stop."""
+        for step in self.steps(feed):
+            query = step.trigger(availableNow=True).start()
+            try:
                 query.awaitTermination()
-        finally:
-            for query in queries:
+            finally:
                 query.stop()
 
-    def table(self, name: str, schema: str, **layout: tuple[str, ...]) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/{name}", schema, **layout)
+    def writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        """A query that keeps its progress and state under `progress/<name>`."""
+        return rows.writeStream.option("checkpointLocation", f"{self.folder}/progress/{name}")
+
+    def append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        return self.writer(name, rows).format("parquet").option("path", f"{self.folder}/{name}")
+
+    def follow(self, name: str, schema: str) -> DataFrame:
+        """The table of an earlier step, as a stream."""
+        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{name}")
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """One of the job's tables; empty before the job first ran."""
+        if not has_files(self.spark, self.folder, name):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")

@@ -1,35 +1,30 @@
 """Destination predictions for trips under way."""
 
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from tripgrid.functions.grid import AXES, cell_of
 from tripgrid.models.store import has_predictors, load_predictors, save_predictors
 from tripgrid.models.trees import FOREST, Predictor, fit_all, per_axis, predict_all, store_examples
 from tripgrid.operators.features import DEFAULT_FRONT, destination_examples, prefix_features
-from tripgrid.operators.spreading import look_up, lookup_table
-from tripgrid.operators.trips import long_trips, trip_prefixes
-from tripgrid.operators.validation import valid_fixes
-from tripgrid.sources.tables import FIX_SCHEMA
-from tripgrid.streaming.filing import FiledLog, TripDirectory
+from tripgrid.streaming import state
 from tripgrid.streaming.job import StreamJob
+from tripgrid.streaming.state import LEG_SCHEMA, Leg, opens_with_move
 
+_PREFIX = "ready_ts bigint, lat array<double>, lon array<double>"
+_PREDICTION = "ready_ts bigint, pred_lat double, pred_lon double"
 
-class DestinationScores(StreamJob):
-    """Scores each trip once it has entered enough cells, and again if late fixes change those cells.
 
-    More fixes can only bring `ready_ts`, the time at which the prefix was complete, forward. Fixes after it can
-    never matter and are not stored.
-    """
+class DestinationScores(StreamJob):
+    """Scores each trip once it has entered enough cells, and again if late fixes change how it entered them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.model_folder = f"{folder}/models"
-        self.directory = TripDirectory(spark, folder)
-        self.early_fixes = FiledLog.of(self.table("early_fixes", FIX_SCHEMA))
-        schema = "order_id string, ready_ts timestamp_ntz, pred_lat double, pred_lon double"
-        self.predictions = FiledLog.of(self.table("predictions", schema, key=("order_id",)))
 
     def train_once(self, history: DataFrame, front: int = DEFAULT_FRONT) -> None:
         """Fit and save a forest per axis on finished trips. A resumed job keeps the forests that it started with."""
@@ -41,16 +36,26 @@ class DestinationScores(StreamJob):
     def forests(self) -> list[Predictor]:
         return load_predictors(self.spark, self.model_folder)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        front, fixes = self.forests[0].recipe.front, valid_fixes(rows)
-        touched = self.directory.locate(fixes, batch)
-        scored = lookup_table(self.predictions.read(batch, touched))
-        early = look_up(fixes, scored, "order_id", "left").where(F.col("ts") <= F.coalesce("ready_ts", "ts"))
-        with_news = self.early_fixes.write(batch, early, touched).select("order_id").distinct()
-        changed = lookup_table(with_news.join(touched, "order_id"))
-        ready = long_trips(trip_prefixes(self.early_fixes.read(batch + 1, changed), front), front)
-        examples = ready.withColumns({**prefix_features(), "ready_ts": F.element_at("prefix.ts", front)})
-        self.predictions.write(batch, predict_all(self.forests, examples, "pred_{axis}"), changed)
+    def steps(self, feed: DataFrame) -> Iterator[DataStreamWriter]:
+        front = self.forests[0].recipe.front
+
+        def prefix(legs: list[Leg]) -> Iterator[tuple]:
+            moves = []
+            for leg, opens in zip(legs, opens_with_move(legs)):
+                if opens:
+                    moves.append((leg.first_ts, leg.first_lat, leg.first_lon))
+                moves += zip(leg.move_ts, leg.move_lat, leg.move_lon)
+                if len(moves) >= front:
+                    times, *position = zip(*moves[:front])
+                    yield times[-1], *position
+                    return
+
+        yield self.append_to("legs", state.follow_legs(feed, cell_of(), front))
+        prefixes = state.follow_trips(self.follow("legs", LEG_SCHEMA), prefix, _PREFIX)
+        examples = prefixes.withColumn("prefix", F.arrays_zip(*AXES)).withColumns(prefix_features())
+        scored = predict_all(self.forests, examples, "pred_{axis}")
+        yield self.append_to("prediction_changes", scored.drop("prefix", *AXES, *prefix_features()))
 
     def result(self) -> DataFrame:
-        return self.predictions.read()
+        predictions = state.current_rows(self.read("prediction_changes", state.change_log(_PREDICTION)))
+        return state.with_times(predictions, "ready_ts")

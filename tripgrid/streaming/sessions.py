@@ -1,87 +1,62 @@
 """Stretches of unbroken reporting in the live feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import chain
+from operator import itemgetter
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from tripgrid.functions.grid import cell_of
-from tripgrid.functions.measures import seconds, time_slot
-from tripgrid.operators.spreading import look_up
+from tripgrid.functions.measures import MICROS_PER_SECOND, epoch, micros_between, time_slot
 from tripgrid.operators.validation import valid_fixes
-from tripgrid.sources.storage import materialize
-from tripgrid.streaming.filing import FiledLog, TripDirectory
+from tripgrid.streaming import state
 from tripgrid.streaming.job import StreamJob
+from tripgrid.streaming.state import changes, plain_rows
 
-_SESSION = ["order_id", "start_ts"]
+_SESSION = "start_ts bigint, end_ts bigint, n_fixes bigint"
+_LOG = state.change_log(f"{_SESSION}, n_cells bigint")
 
 
 class TripSessions(StreamJob):
     """Keeps each trip's sessions: runs of fixes that follow each other within `max_gap_seconds`.
 
     Spark's session windows drop what comes after the watermark, while here a fix of any age can still join two
-    sessions. A batch is cut into slots as long as the gap, so that a trip's fixes in one slot share a session, and
-    the slots are merged with the trip's known sessions. Only the totals and the distinct cells of a session are
-    stored, so extending one costs the same however long it has lasted.
+    sessions. Each task first sums its fixes up by slots as long as the gap, since a trip's fixes in one slot share a
+    session. A trip's state is then only the totals and the distinct cells of its sessions, however many fixes it has.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap_seconds: int = 300):
         super().__init__(spark, folder)
         self.gap = max_gap_seconds
-        key, totals = "order_id string, start_ts timestamp_ntz", "end_ts timestamp_ntz, n_fixes bigint, n_cells bigint"
-        self.sessions = FiledLog.of(self.table("sessions", f"{key}, {totals}", key=tuple(_SESSION)))
-        self.cells = FiledLog.of(self.table("cells", f"{key}, cell bigint"))
-        self.directory = TripDirectory(spark, folder)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        visits = materialize(
-            valid_fixes(rows)
-            .groupBy("order_id", time_slot(F.col("ts"), self.gap).alias("slot"), cell_of().alias("cell"))
-            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_fixes"))
-        )
-        touched = self.directory.locate(visits, batch, "start_ts")
-        spans = materialize(self._merge(self._current(self.sessions.read(batch, touched)), visits))
-        cells = materialize(self._merged_cells(spans, self.cells.read(batch, touched), visits))
-        self.cells.write(batch, cells.where(~F.col("is_stored")), touched)
-        changed = (
-            spans.groupBy("order_id", F.col("session_start").alias("start_ts"))
-            .agg(F.max("end_ts").alias("end_ts"), F.sum("n_fixes").alias("n_fixes"))
-            .join(cells.groupBy(_SESSION).agg(F.count("*").alias("n_cells")), _SESSION)
-        )
-        # A session that is now part of one starting earlier is superseded by a row without an end.
-        absorbed = spans.where(F.col("slot").isNull() & (F.col("start_ts") > F.col("session_start"))).select(_SESSION)
-        self.sessions.write(batch, changed.unionByName(absorbed, allowMissingColumns=True), touched)
+    def steps(self, feed: DataFrame) -> Iterator[DataStreamWriter]:
+        gap = self.gap * MICROS_PER_SECOND
+        totals = [("ts", "min"), ("ts", "max"), ("ts", "count"), ("cell", "distinct")]
+
+        def update(slots: Iterator[pd.DataFrame], stored: GroupState) -> list[tuple]:
+            known, merged = stored.get[0] if stored.exists else [], []
+            arrived = plain_rows(slots, ["_".join(total) for total in totals])
+            for start, end, n_fixes, cells in sorted(chain(known, arrived), key=itemgetter(0)):
+                if not merged or start - merged[-1][1] > gap:
+                    merged.append((start, end, 0, set()))
+                first, reached, n_before, visited = merged[-1]
+                visited.update(cells)
+                merged[-1] = first, max(reached, end), n_before + n_fixes, visited
+            stored.update(([(*session, sorted(cells)) for *session, cells in merged],))
+            before, after = ([(*session, len(cells)) for *session, cells in sessions] for sessions in (known, merged))
+            return changes(sum(n_fixes for _, _, n_fixes, _ in after), before, after)
+
+        ts = F.col("ts")
+        visits = valid_fixes(feed).select("order_id", time_slot(ts, self.gap), micros_between(epoch(), ts), cell_of())
+        fields = "ts_min bigint, ts_max bigint, ts_count bigint, cell_distinct array<bigint>"
+        slots = state.fold_in_tasks(visits.toDF("order_id", "slot", "ts", "cell"), ["order_id", "slot"], totals, fields)
+        kept = f"sessions array<struct<{_SESSION}, cells array<bigint>>>"
+        yield self.append_to("session_changes", state.with_state(slots, ["order_id"], update, _LOG, kept))
 
     def result(self) -> DataFrame:
-        return self._current(self.sessions.read())
-
-    @staticmethod
-    def _current(sessions: DataFrame) -> DataFrame:
-        return sessions.where(F.col("end_ts").isNotNull())
-
-    def _merge(self, known: DataFrame, visits: DataFrame) -> DataFrame:
-        """Every new `slot`, and without one every known session that it joins, with their common `session_start`."""
-        totals = F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n_fixes").alias("n_fixes")
-        new = visits.groupBy("order_id", "slot").agg(*totals)
-        along_trip = Window.partitionBy("order_id").orderBy("start_ts")
-        reached = F.max("end_ts").over(along_trip.rowsBetween(Window.unboundedPreceding, -1))
-        session = Window.partitionBy("order_id", "session")
-        return (
-            new.unionByName(known.drop("n_cells"), allowMissingColumns=True)
-            .withColumn("follows_gap", F.col("start_ts") - reached > seconds(self.gap))
-            .withColumn("session", F.count_if("follows_gap").over(along_trip))
-            .withColumns({"session_start": F.min("start_ts").over(session), "n_new": F.count("slot").over(session)})
-            .where(F.col("n_new") > 0)
-            .select(*new.columns, "session_start")
-        )
-
-    @staticmethod
-    def _merged_cells(spans: DataFrame, stored: DataFrame, visits: DataFrame) -> DataFrame:
-        """The distinct cells of the merged sessions, and whether each `is_stored` under its session's present start.
-
-        Starts only ever move back, so cells under a superseded start are never matched again.
-        """
-        old = look_up(stored, spans.where(F.col("slot").isNull()), _SESSION)
-        old = old.select("order_id", "session_start", "cell", F.col("start_ts") == F.col("session_start"))
-        new = look_up(visits.select("order_id", "slot", "cell"), spans, ["order_id", "slot"])
-        new = new.select("order_id", "session_start", "cell", F.lit(False))
-        both = old.union(new).toDF(*_SESSION, "cell", "is_stored")
-        return both.groupBy(*_SESSION, "cell").agg(F.bool_or("is_stored").alias("is_stored"))
+        sessions = state.current_rows(self.read("session_changes", _LOG), "start_ts")
+        return state.with_times(sessions, "start_ts", "end_ts")

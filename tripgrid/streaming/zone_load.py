@@ -2,22 +2,20 @@
 
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tripgrid.functions.grid import zone_columns
 from tripgrid.functions.literals import named
 from tripgrid.functions.measures import from_epoch_seconds, seconds, time_slot
-from tripgrid.operators.spreading import distinct_keys
-from tripgrid.operators.validation import FIX_COLUMNS, VALID, with_verdict
-from tripgrid.sources.tables import FIX_SCHEMA
+from tripgrid.operators.validation import FIX_ORDER, VALID, with_verdict
 from tripgrid.streaming.job import StreamJob
+from tripgrid.streaming.state import comparable_fixes
 
 _WINDOW_AND_ZONE = ("window_start", "lat_zone", "lon_zone")
+_LOAD = "window_start timestamp_ntz, lat_zone int, lon_zone int, n_fixes bigint, n_trips bigint"
 _SHIFT_SECONDS = 10**11
-_DAY_SECONDS = 86_400
 
 
 class ZoneLoad(StreamJob):
@@ -25,8 +23,9 @@ class ZoneLoad(StreamJob):
 
     Only fixes received within `tolerance_seconds` of their time count; the others go to the table `set_aside`. A
     timely fix is at most twice the tolerance older than any before it, so a watermark can bound the state without
-    ever dropping one. A stream cannot count distinct values, so it counts fixes per trip, zone and window, and each
-    batch totals those rows for the windows and zones that it changed, opening only the days of those windows.
+    ever dropping one. A stream cannot count distinct values, so each fix leaves two marks in each of its windows, one
+    for itself and one for its trip, and the distinct marks are counted. Every batch appends the counts that it changed.
+    They only ever grow, so the highest is the current one, and a batch that is repeated does no harm.
     """
 
     def __init__(
@@ -41,57 +40,31 @@ class ZoneLoad(StreamJob):
             raise ValueError(f"a window must last a whole number of slides: {window_seconds} and {slide_seconds}")
         super().__init__(spark, folder)
         self.slide, self.length, self.tolerance = slide_seconds, window_seconds, tolerance_seconds
-        counts = "lat_zone int, lon_zone int, n_fixes bigint"
-        per_trip = f"window_start bigint, {counts}, order_id string, day int"
-        self.presence = self.table("presence", per_trip, key=(*_WINDOW_AND_ZONE, "order_id"), partition_by=("day",))
-        self.load = self.table(
-            "zone_load", f"window_start timestamp_ntz, {counts}, n_trips bigint", key=_WINDOW_AND_ZONE
-        )
 
-    def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+    def steps(self, feed: DataFrame) -> Iterator[DataStreamWriter]:
         is_timely = F.abs(F.col("received_at") - F.col("ts")) <= seconds(self.tolerance)
         verdict = F.when((F.col("verdict") != VALID) | is_timely, F.col("verdict")).otherwise("untimely")
         judged = with_verdict(feed).withColumn("verdict", verdict)
-        aside = judged.where(F.col("verdict") != VALID).writeStream.trigger(**trigger)
-        return [
-            *super().start(self._presence(judged.where(F.col("verdict") == VALID)), **trigger),
-            aside.start(f"{self.folder}/set_aside", "parquet", checkpointLocation=f"{self.folder}/progress_aside"),
-        ]
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        written = self.presence.write(batch, rows.withColumn("day", F.floor(F.col("window_start") / _DAY_SECONDS)))
-        if written.isEmpty():
-            return
-        changed = distinct_keys(written, "day", *_WINDOW_AND_ZONE)
-        totals = (
-            self.presence.read(before=batch + 1, matching=changed, partitions_of=changed)
-            .groupBy(*_WINDOW_AND_ZONE)
-            .agg(F.sum("n_fixes").alias("n_fixes"), F.count("*").alias("n_trips"))
-        )
-        self.load.write(batch, totals.withColumn("window_start", from_epoch_seconds(F.col("window_start"))))
+        counts = self.writer("zone_load", self._counts(judged.where(F.col("verdict") == VALID))).outputMode("update")
+        yield counts.foreachBatch(lambda rows, _: rows.write.parquet(f"{self.folder}/zone_load", mode="append"))
+        yield self.append_to("set_aside", judged.where(F.col("verdict") != VALID))
 
     def result(self) -> DataFrame:
-        return self.load.read()
+        latest = (F.max(name).alias(name) for name in ("n_fixes", "n_trips"))
+        return self.read("zone_load", _LOAD).groupBy(*_WINDOW_AND_ZONE).agg(*latest)
 
-    def _presence(self, fixes: DataFrame) -> DataFrame:
-        """The running number of distinct fixes per trip, zone and `window_start`, in seconds since 1970."""
-
-        def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # A stream's deduplication has no partial step, so a flood of one fix would all go to one task.
-            for batch in batches:
-                yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-        # A watermark starts at 1970 and would drop anything earlier, so times are moved past that by whole slides.
-        shift = _SHIFT_SECONDS // self.slide * self.slide
-        slide_start = F.timestamp_seconds(time_slot(F.col("ts"), self.slide) * self.slide + shift)
-        window = F.window("at", f"{self.length} seconds", f"{self.slide} seconds")
+    def _counts(self, feed: DataFrame) -> DataFrame:
+        # A watermark starts at 1970 and would drop anything earlier, so times are moved past that.
+        latest_start = time_slot(F.col("ts"), self.slide) * self.slide + _SHIFT_SECONDS
+        starts = F.sequence(latest_start - (self.length - self.slide), latest_start, F.lit(self.slide))
+        marks = F.explode(F.array(F.struct(*FIX_ORDER), F.lit(None))).alias("fix")
         return (
-            fixes.select(*FIX_COLUMNS)
-            .mapInArrow(fold_copies, FIX_SCHEMA)
-            .withColumn("at", slide_start)
-            .withWatermark("at", f"{2 * (self.tolerance + self.slide)} seconds")
+            comparable_fixes(feed)
+            .withColumn("start", F.explode(starts))
+            .select(F.timestamp_seconds("start").alias("window_start"), *named(zone_columns()), "order_id", marks)
+            .withWatermark("window_start", f"{2 * self.tolerance + self.length + self.slide} seconds")
             .dropDuplicates()
-            .groupBy(window, *named(zone_columns()), "order_id")
-            .agg(F.count("*").alias("n_fixes"))
-            .withColumn("window_start", F.unix_seconds("window.start") - shift)
+            .groupBy(*_WINDOW_AND_ZONE)
+            .agg(F.count("fix").alias("n_fixes"), F.count_if(F.col("fix").isNull()).alias("n_trips"))
+            .withColumn("window_start", from_epoch_seconds(F.unix_seconds("window_start") - _SHIFT_SECONDS))
         )
