@@ -71,3 +71,21 @@ def assert_matches_sql(frame, statement, data_dir, tables=tuple(COLUMNS)):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def scan_metric(frame, name):
+    """Run a frame, and add up a metric of the file scans in its plan."""
+    frame.collect()
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            total += node.metrics().apply(name).value()
+        elif kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return total

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripgrid.jobs.inputs import fixes_at
 from tripgrid.operators.features import labels
 from tripgrid.operators.spreading import concurrently
 from tripgrid.operators.validation import rejected_fixes, valid_fixes, verdicts_by_day
-from tripgrid.sources.csv_files import good_fixes, read_deliveries
+from tripgrid.sources.csv_files import good_fixes, read_damaged_deliveries, read_deliveries
 from tripgrid.sources.storage import materialize, write_table
-from tripgrid.sources.tables import FEED_SCHEMA, read_fixes_at
+from tripgrid.sources.tables import FEED_SCHEMA
+from tripgrid.sources.trip_store import TripStore
 from tripgrid.streaming.ingest import DeliveryIngest
-from tripgrid.streaming.stores import TripStore
 
 
 def validate_feed(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -28,30 +29,37 @@ def load_deliveries(spark: SparkSession, source: str, output: str) -> DataFrame:
     return job.result()
 
 
+def salvage_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Recover the readable `fixes` of a damaged CSV file or folder, and write its `quarantine` and its `account`.
+
+    Each line is judged alone, so a stray quote costs that line at most. The account gives each file's lines and trips
+    by verdict, and nothing is written unless it adds up to the file's physical lines. A rerun replaces the tables, and
+    trip jobs can start from `output`.
+    """
+    records, fixes = read_damaged_deliveries(spark, source)
+    account, tables = records.account(), {"fixes": fixes, "quarantine": records.quarantine()}
+    concurrently(spark, lambda name: write_table(tables[name], output, name), tables)
+    return write_table(account, output, "account")
+
+
 def merge_fixes(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Upsert a table of fixes into the stored `fixes` and `trips`, creating them on the first run."""
-    return _merge(TripStore(spark, output), read_fixes_at(spark, source))
+    """Upsert a table of fixes into the stored fixes, paths and trips, creating them on the first run."""
+    return _merge(TripStore.open(spark, output), fixes_at(spark, source))
 
 
 def merge_deliveries(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Upsert CSV deliveries into the stored `fixes` and `trips`: new trips appear and late fixes correct old ones."""
-    return _merge(TripStore(spark, output), materialize(good_fixes(read_deliveries(spark.read, source))))
+    """Upsert CSV deliveries into a store of fixes and trips: new trips appear and late fixes correct old ones."""
+    return _merge(TripStore.open(spark, output), materialize(good_fixes(read_deliveries(spark.read, source))))
 
 
 def _merge(store: TripStore, fixes: DataFrame) -> DataFrame:
-    """Apply `fixes` as the next batch and report what that did to every trip.
-
-    A batch counts once its trips are written, so a merge that stopped earlier is simply done again under the same
-    number. A merge that brings nothing new writes nothing.
-    """
-    batch = store.n_batches()
-    if not batch or not store.knows_all(fixes, batch):
-        store.add(fixes, batch)
-    before = store.trips.read(before=batch).select("order_id", F.col("n_fixes").alias("n_before"))
+    """Merge `fixes` and report what that did to every trip."""
+    before = store.trips().select("order_id", F.col("n_fixes").alias("n_before"))
     n_added = F.col("n_fixes") - F.coalesce("n_before", F.lit(0))
     outcome = F.when(F.col("n_before").isNull(), "inserted").when(n_added == 0, "unchanged").otherwise("updated")
     return (
-        store.trips.read()
+        store.merge(fixes)
+        .trips()
         .join(before, "order_id", "left")
         .select("order_id", "n_fixes", n_added.alias("n_added"), "path_length", *labels(), outcome.alias("outcome"))
     )

@@ -1,6 +1,6 @@
-"""What jobs start from: a table of fixes, a store that fixes were merged into, or the output of `build_trips`.
+"""What jobs start from: a table of fixes, or the output folder of a job that stored fixes or trips.
 
-Starting from stored trips saves shuffling and sorting the fixes again.
+Sorted fixes save the shuffle. Built trips and a store that fixes were merged into save reading the fixes at all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,40 +10,55 @@ from tripgrid.functions.grid import AXES
 from tripgrid.functions.layouts import FeatureLayout
 from tripgrid.functions.splits import split_of_trip
 from tripgrid.operators.features import destination_examples, labels, layout_examples
-from tripgrid.operators.trips import MIN_PATH_LENGTH, long_trips, path_cells, summarize_trips, trip_endpoints
+from tripgrid.operators.spreading import expand_range
+from tripgrid.operators.trips import MIN_PATH_LENGTH, Fixes, long_trips, path_cells, summarize_trips, trip_endpoints
+from tripgrid.operators.validation import FIX_COLUMNS
+from tripgrid.sources.sorted_fixes import has_sorted_fixes, read_sorted_fixes
 from tripgrid.sources.storage import is_stored, read_stored
 from tripgrid.sources.tables import read_fixes_at
-from tripgrid.streaming.stores import TripStore
+from tripgrid.sources.trip_store import TripStore
 
 _EXAMPLE_COLUMNS = ["order_id", "split", "path_length", "lat_features", "lon_features", "label_lat", "label_lon"]
 
 
 def fixes_at(spark: SparkSession, source: str) -> DataFrame:
-    """The valid fixes of a table, or those of all finished merges into a store."""
-    store = TripStore(spark, source)
-    n_batches = store.n_batches()
-    return store.fixes.read(before=n_batches) if n_batches else read_fixes_at(spark, source)
+    """The valid fixes of a table, of a store that they were merged into, or of a job that sorted or cleaned them."""
+    if (store := TripStore.open(spark, source)).versions:
+        return store.fixes()
+    if has_sorted_fixes(spark, source):
+        stored = read_sorted_fixes(spark, source)
+        first = F.lit(1).cast("bigint")
+        rows = expand_range(stored.rows, "copy", first, F.col("copies")) if stored.has_copies else stored.rows
+        return rows.select(*FIX_COLUMNS)
+    return read_stored(spark, source, "fixes") if is_stored(spark, source, "fixes") else read_fixes_at(spark, source)
+
+
+def trip_fixes_at(spark: SparkSession, source: str) -> Fixes:
+    """The same for work that follows each trip in order, which sorted fixes are ready for."""
+    return read_sorted_fixes(spark, source) if has_sorted_fixes(spark, source) else fixes_at(spark, source)
 
 
 def trips_at(spark: SparkSession, source: str) -> DataFrame:
     """One row per trip with at least `order_id`, `n_fixes` and `path_length`."""
-    store = TripStore(spark, source)
-    if store.n_batches():
-        return store.trips.read()
+    if (store := TripStore.open(spark, source)).versions:
+        return store.trips()
     if is_stored(spark, source, "trips"):
         return read_stored(spark, source, "trips")
-    return summarize_trips(read_fixes_at(spark, source))
+    return summarize_trips(trip_fixes_at(spark, source))
 
 
 def examples_at(spark: SparkSession, source: str, layout: FeatureLayout) -> DataFrame:
     """One example per long trip: its split, `path_length`, the layout's features on each axis, and its labels."""
-    if is_stored(spark, source, "trips"):
+    if (store := TripStore.open(spark, source)).versions:
+        cells = store.path_cells(None if layout.needs_finished_trip else layout.front)
+        examples = layout_examples(cells, store.trips().select("order_id", *labels()), {0: layout})
+    elif is_stored(spark, source, "trips"):
         trips = long_trips(read_stored(spark, source, "trips"), max(MIN_PATH_LENGTH, layout.min_length))
         features = {f"{axis}_features": layout.cut(F.col(f"path_{axis}")) for axis in AXES}
         examples = trips.withColumns({"split": split_of_trip(), **features})
     elif layout.needs_finished_trip:
-        fixes = fixes_at(spark, source)
-        examples = layout_examples(path_cells(fixes), trip_endpoints(fixes).select("order_id", *labels()), {0: layout})
+        labelled = trip_endpoints(fixes_at(spark, source)).select("order_id", *labels())
+        examples = layout_examples(path_cells(trip_fixes_at(spark, source)), labelled, {0: layout})
     else:
-        examples = destination_examples(fixes_at(spark, source), layout.front)
+        examples = destination_examples(trip_fixes_at(spark, source), layout.front)
     return examples.select(_EXAMPLE_COLUMNS)

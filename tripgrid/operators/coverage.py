@@ -1,6 +1,6 @@
 """How well candidate grids fit the trips. All grids are judged in the same pass over the fixes."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,26 @@ def _inside(prefix: str = "") -> Column:
     return lat & lon
 
 
+def _near_any(grids: Sequence[Grid]) -> Column:
+    """Whether a position lies in any of the grids or up to two cells beyond, in terms that a file scan can use."""
+    if len(grids) > 1:
+        return _near_any(grids[::2]) | _near_any(grids[1::2])
+    if not grids or not grids[0].cells_per_degree:
+        return F.lit(bool(grids))
+    (grid,) = grids
+    lat, lon = (
+        F.col(axis).between(*sorted(cell / grid.cells_per_degree for cell in (low - 2, high + 2)))
+        for axis, low, high in (("lat", grid.lat_min, grid.lat_max), ("lon", grid.lon_min, grid.lon_max))
+    )
+    return lat & lon
+
+
+def fixes_in_grids(fixes: DataFrame, grids: Mapping[int, Grid]) -> DataFrame:
+    """Each fix once for every grid that it lies in, with that `grid_id`. The scan skips data from other regions."""
+    near = fixes.where(_near_any(list(grids.values())))
+    return _per_grid(near, grids).where(_inside()).select("grid_id", *fixes.columns)
+
+
 def resolution_profile(fixes: DataFrame, grids: Mapping[int, Grid], min_length: int = MIN_PATH_LENGTH) -> DataFrame:
     """Per grid, how long paths become at its resolution, and how many of its cells and destination sectors occur."""
     moved = (_cell("lat") != _cell("prev_lat")) | (_cell("lon") != _cell("prev_lon"))

@@ -11,7 +11,7 @@ from tripgrid.functions.layouts import FeatureLayout, window_anchor
 from tripgrid.functions.literals import each_of, named
 from tripgrid.functions.splits import split_of_trip
 from tripgrid.operators.sectors import changed_sector, fixes_in_grid
-from tripgrid.operators.trips import MIN_PATH_LENGTH, long_trips, trip_endpoints, trip_prefixes
+from tripgrid.operators.trips import MIN_PATH_LENGTH, Fixes, long_trips, trip_endpoints, trip_prefixes
 
 DEFAULT_FRONT = FeatureLayout().front
 
@@ -29,7 +29,7 @@ def prefix_features() -> dict[str, Column]:
     }
 
 
-def destination_examples(fixes: DataFrame, front: int = DEFAULT_FRONT, min_length: int = MIN_PATH_LENGTH) -> DataFrame:
+def destination_examples(fixes: Fixes, front: int = DEFAULT_FRONT, min_length: int = MIN_PATH_LENGTH) -> DataFrame:
     """One example per long trip: its split, its first `front` path cells per axis, its labels and its `end_date`."""
     trips = long_trips(trip_prefixes(fixes, front), max(min_length, front))
     return trips.select(

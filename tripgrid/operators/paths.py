@@ -11,7 +11,7 @@ from tripgrid.functions.bounds import outline_of
 from tripgrid.functions.grid import AXES, Grid, cell_columns, cell_of_degrees, changed_cell
 from tripgrid.functions.measures import floor_div
 from tripgrid.operators.ordering import Ordered
-from tripgrid.operators.trips import ENDPOINT_COLUMNS, endpoint_aggregates, trip_steps
+from tripgrid.operators.trips import ENDPOINT_COLUMNS, Fixes, endpoint_aggregates, trip_steps
 from tripgrid.operators.validation import FIX_ORDER
 from tripgrid.settings import PIECE_CELLS
 from tripgrid.sources.storage import materialize
@@ -40,7 +40,7 @@ class Paths:
     longest: int
 
     @classmethod
-    def from_fixes(cls, fixes: DataFrame, key: str = "order_id") -> Paths:
+    def from_fixes(cls, fixes: Fixes, key: str = "order_id") -> Paths:
         """The paths of the trips, or recorded drives, that valid `fixes` form."""
         return cls._from_steps(trip_steps(fixes, [key]).with_columns({"entered": changed_cell(), **cell_columns()}))
 

@@ -22,10 +22,21 @@ from tripgrid.settings import PIECE_CELLS
 MIN_PATH_LENGTH = 50
 ENDPOINT_COLUMNS = tuple(f"{end}_{name}" for end in ("first", "last") for name in FIX_ORDER)
 
+# Valid fixes: a table, or those of `sources.sorted_fixes`, which are in trip order already.
+Fixes = DataFrame | Ordered
 
-def trip_steps(fixes: DataFrame, keys: Sequence[str] = ("order_id",)) -> Ordered:
+
+def in_trip_order(fixes: Fixes, keys: Sequence[str] = ("order_id",)) -> Ordered:
+    if not isinstance(fixes, Ordered):
+        return order_rows(fixes, keys, FIX_ORDER)
+    if (fixes.keys, fixes.order) != (tuple(keys), FIX_ORDER):
+        raise ValueError(f"these rows are ordered by {fixes.keys + fixes.order}, not as trips of {tuple(keys)}")
+    return fixes
+
+
+def trip_steps(fixes: Fixes, keys: Sequence[str] = ("order_id",)) -> Ordered:
     """Every fix with the fix before it in its trip (`prev_ts`, `prev_lat`, `prev_lon`) and the flag `is_last`."""
-    return order_rows(fixes, keys, FIX_ORDER).with_previous()
+    return in_trip_order(fixes, keys).with_previous()
 
 
 def is_first() -> Column:
@@ -45,16 +56,16 @@ def endpoint_aggregates() -> list[Column]:
     return [F.max(F.when(ends[end], F.col(name))).alias(f"{end}_{name}") for end in ends for name in FIX_ORDER]
 
 
-def number_fixes(fixes: DataFrame) -> DataFrame:
+def number_fixes(fixes: Fixes) -> DataFrame:
     """Add each fix's `pos` in its trip, from 0, and the trip's `n_fixes`. Copies take consecutive positions."""
-    ordered = order_rows(fixes, ["order_id"], FIX_ORDER)
+    ordered = in_trip_order(fixes)
     counted = ordered.with_running_total("_through", F.col("copies"), total="n_fixes").rows
     last = F.col("_through") - 1
     if ordered.has_copies:
         numbered = expand_range(counted, "pos", F.col("_through") - F.col("copies"), last)
     else:
         numbered = counted.withColumn("pos", last)
-    return numbered.select("order_id", "pos", *fixes.drop("order_id").columns, "n_fixes")
+    return numbered.select("order_id", "pos", *ordered.rows.drop(*ordered.part, "copies").columns, "n_fixes")
 
 
 def assemble_trips(fixes: DataFrame) -> DataFrame:
@@ -85,7 +96,7 @@ def quantize(fixes: DataFrame, grid: Grid = STUDY_GRID) -> DataFrame:
     return snapped.withColumns({**degrees, "in_grid": grid.contains_cell(F.col("lat_cell"), F.col("lon_cell"))})
 
 
-def path_cells(fixes: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE, keep_first: bool = False) -> DataFrame:
+def path_cells(fixes: Fixes, cells_per_degree: int = CELLS_PER_DEGREE, keep_first: bool = False) -> DataFrame:
     """One row per path cell: `pos`, `entered_at`, `lat_cell`, `lon_cell` and the trip's `path_length`.
 
     `keep_first` makes the starting cell part of the path.
@@ -96,7 +107,7 @@ def path_cells(fixes: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE, keep_
     return entries.select("order_id", "pos", F.col("ts").alias("entered_at"), *cell, "path_length")
 
 
-def summarize_trips(fixes: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
+def summarize_trips(fixes: Fixes, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """One row per trip: `n_fixes`, copies included, `path_length` and `ENDPOINT_COLUMNS`."""
     return (
         trip_steps(fixes)
@@ -109,7 +120,7 @@ def summarize_trips(fixes: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE)
     )
 
 
-def trip_prefixes(fixes: DataFrame, front: int, entered: Column | None = None) -> DataFrame:
+def trip_prefixes(fixes: Fixes, front: int, entered: Column | None = None) -> DataFrame:
     """One row per trip: `path_length`, `ENDPOINT_COLUMNS` and `prefix`, the fixes that enter its first `front` cells.
 
     `entered` replaces the rule for which fixes are on the path. No row ever holds more than `front` fixes.

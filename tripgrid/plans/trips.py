@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import AXES, cell_degrees
-from tripgrid.jobs import trip_table
+from tripgrid.jobs import archiving, trip_table
 from tripgrid.operators import motion, sectors, trips
 from tripgrid.plans.definitions import WITH_DISTINCT_TRIPS, WITH_TRIPS, metres
+from tripgrid.sources.sorted_fixes import read_sorted_fixes
 from tripgrid.sources.storage import new_work_folder
 from tripgrid.sources.tables import read_fixes, table_location
 
@@ -143,3 +144,33 @@ findings AS (
 SELECT order_id, path_length, count(*) FILTER (kind = 'spike') AS n_spikes,
        count(*) FILTER (kind = 'clean') AS clean_length, count(*) FILTER (kind = 'return') AS n_returns
 FROM trips LEFT JOIN findings USING (order_id) GROUP BY ALL"""
+
+
+def presorted_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fixes once in trip order, then give each trip's size and ends from them without shuffling any."""
+    folder = new_work_folder(spark, "sorted")
+    archiving.sort_fixes(spark, table_location(data_dir, "gps_fixes"), folder)
+    return trips.summarize_trips(read_sorted_fixes(spark, folder))
+
+
+PRESORTED_TRIP_SUMMARY_SQL = f"""{WITH_TRIPS}
+SELECT order_id, n_fixes, path_length, first_ts, first_lat, first_lon, last_ts, last_lat, last_lon FROM trips"""
+
+
+def archive_and_clip_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the fixes by area, then cut every unbroken passage of a trip through each grid out of the archive."""
+    folder = new_work_folder(spark, "archive")
+    archiving.archive_fixes(spark, table_location(data_dir, "gps_fixes"), folder)
+    return archiving.clip_trips(spark, folder, folder, table_location(data_dir, "grid_specs"))
+
+
+ARCHIVE_AND_CLIP_TRIPS_SQL = f"""{WITH_TRIPS},
+inside AS (
+    SELECT grid_id, fixes.*, fix_no - row_number() OVER (PARTITION BY grid_id, order_id ORDER BY fix_no) AS n_outside
+    FROM fixes JOIN grid_specs ON trunc(lat * cells_per_degree) BETWEEN lat_min AND lat_max
+                              AND trunc(lon * cells_per_degree) BETWEEN lon_min AND lon_max)
+SELECT grid_id, order_id, row_number() OVER (PARTITION BY grid_id, order_id ORDER BY n_outside) - 1 AS passage_no,
+       min(fix_no) - 1 AS first_pos, count(*) AS n_fixes,
+       min(ts) AS start_ts, arg_min(lat, fix_no) AS start_lat, arg_min(lon, fix_no) AS start_lon,
+       max(ts) AS end_ts, arg_max(lat, fix_no) AS end_lat, arg_max(lon, fix_no) AS end_lon
+FROM inside GROUP BY grid_id, order_id, n_outside"""
