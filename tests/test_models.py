@@ -6,6 +6,7 @@ from statistics import correlation, fmean, median, pstdev, pvariance
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests import naive
@@ -15,7 +16,7 @@ from tripgrid.functions.grid import STUDY_GRID
 from tripgrid.functions.layouts import FeatureLayout
 from tripgrid.jobs import modelling
 from tripgrid.models import areas, destinations, experiments, trees
-from tripgrid.models.store import load_predictors
+from tripgrid.models.store import load_predictors, pipeline_locations, save_predictors
 from tripgrid.plans import predictions, streams
 from tripgrid.sources.storage import read_stored
 from tripgrid.sources.tables import read_fixes
@@ -50,9 +51,9 @@ def fitted_on(monkeypatch):
     """Records the trips that each fit sees. Ensembles shrink to two trees, since these tests are not about accuracy."""
     fit, seen = trees._fit, []
 
-    def record(recipe, train, mean):
+    def record(recipe, train, *others):
         seen.append(frozenset(row.order_id for row in train.select("order_id").collect()))
-        return fit(trees.Recipe(**vars(recipe) | {"n_trees": 2}), train, mean)
+        return fit(trees.Recipe(**vars(recipe) | {"n_trees": 2}), train, *others)
 
     monkeypatch.setattr(trees, "_fit", record)
     return seen
@@ -200,10 +201,10 @@ def test_the_comparison_fits_four_models_on_the_train_trips(spark, town, parts,
 def test_a_stopped_sweep_keeps_its_finished_prefixes(spark, town, parts, fitted_on, monkeypatch, tmp_path):
     arguments, compare = (spark, f"{town}/gps_fixes.parquet", str(tmp_path), 48, 49), experiments.compare_models
 
-    def stop_at_the_last(examples, front):
+    def stop_at_the_last(examples, front, roll_ups):
         if front == 49:
             raise InterruptedError
-        return compare(examples, front)
+        return compare(examples, front, roll_ups)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(experiments, "compare_models", stop_at_the_last)
@@ -290,6 +291,19 @@ def test_saved_models_score_open_trips_without_refitting(spark, town, town_rows,
     )
 
 
+def test_plain_spark_ml_loads_a_saved_model_and_predicts_degrees(spark, tmp_path):
+    rows = spark.range(60).selectExpr("array(id % 3 / 1000, 0d, 9d) AS lon_features", "id % 3 / 100 - 108 AS label_lon")
+    predictors = trees.fit_all([trees.Recipe(model, "lon", front=2, n_trees=1) for model in trees.MODELS], rows)
+    predictors.append(trees.Predictor(trees.Recipe(trees.FOREST, "lat"), 0, None, None))
+    save_predictors(spark, predictors, str(tmp_path))
+    scored, locations = rows, pipeline_locations(spark, str(tmp_path))
+    for predictor in predictors:
+        scored = PipelineModel.load(locations[predictor.recipe]).transform(scored)
+    assert scored.columns == [*rows.columns, "rf_lon", "gbt_lon", "rf_lat"]
+    assert_rows(scored, [(features, label, label, label, None) for features, label in tuples(rows)])
+    assert_rows(trees.predict_all(load_predictors(spark, str(tmp_path)), rows), tuples(scored))
+
+
 @pytest.mark.parametrize("n_train", [0, 1])
 def test_forests_with_no_or_one_train_trip(spark, parts, tmp_path, n_train):
     train, trip = parts[0][:n_train], parts[2][0]

@@ -1,13 +1,17 @@
-"""Saving predictors with their recipes, so that another job can score with them."""
+"""Saving predictors, so that another job can score with them.
+
+Each is saved as a self-contained `PipelineModel` that predicts degrees, which Spark ML loads in any language without
+this library. The table `manifest` says which ones are current, and how they were trained.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml import PipelineModel, PredictionModel
 from pyspark.sql import Row, SparkSession
 
 from tripgrid.functions.literals import literal_table
-from tripgrid.models.trees import BOOSTING, FOREST, Predictor, Recipe
+from tripgrid.models.trees import Predictor, Recipe
 from tripgrid.operators.spreading import concurrently
 from tripgrid.sources.storage import is_stored, next_version, read_stored, write_table
 
@@ -16,7 +20,6 @@ _MANIFEST_SCHEMA = (
     "recipe struct<model string, axis string, front int, depth int, n_trees int, min_leaf_size int>,"
     " location string, n_train bigint, mean_label double"
 )
-_MODEL_TYPES = {FOREST: RandomForestRegressionModel, BOOSTING: GBTRegressionModel}
 
 
 def save_predictors(spark: SparkSession, predictors: Sequence[Predictor], folder: str) -> None:
@@ -26,8 +29,7 @@ def save_predictors(spark: SparkSession, predictors: Sequence[Predictor], folder
     def save(number: int) -> dict[str, object]:
         predictor = predictors[number]
         location = f"fitted/version={version}/{number}-{predictor.recipe.name}"
-        if predictor.model is not None:
-            predictor.model.save(f"{folder}/{location}")
+        predictor.as_pipeline().save(f"{folder}/{location}")
         described = {"n_train": predictor.n_train, "mean_label": predictor.mean_label}
         return {"recipe": asdict(predictor.recipe), "location": location, **described}
 
@@ -39,10 +41,16 @@ def has_predictors(spark: SparkSession, folder: str) -> bool:
     return is_stored(spark, folder, _MANIFEST)
 
 
+def pipeline_locations(spark: SparkSession, folder: str) -> dict[Recipe, str]:
+    """Where `PipelineModel.load` finds each of the current predictors."""
+    entries = read_stored(spark, folder, _MANIFEST).collect()
+    return {Recipe(**entry.recipe.asDict()): f"{folder}/{entry.location}" for entry in entries}
+
+
 def load_predictors(spark: SparkSession, folder: str) -> list[Predictor]:
     def load(entry: Row) -> Predictor:
-        recipe = Recipe(**entry.recipe.asDict())
-        model = _MODEL_TYPES[recipe.model].load(f"{folder}/{entry.location}") if entry.n_train else None
-        return Predictor(recipe, entry.n_train, entry.mean_label, model)
+        stages = PipelineModel.load(f"{folder}/{entry.location}").stages
+        model = next((stage for stage in stages if isinstance(stage, PredictionModel)), None)
+        return Predictor(Recipe(**entry.recipe.asDict()), entry.n_train, entry.mean_label, model)
 
     return concurrently(spark, load, read_stored(spark, folder, _MANIFEST).collect())

@@ -1,8 +1,10 @@
 """Fitting, applying and judging tree regressors from Spark ML."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import AXES
 from tripgrid.functions.literals import each_of, literal_table
+from tripgrid.models.rollup import weighted_examples
 from tripgrid.operators.features import DEFAULT_FRONT
 from tripgrid.operators.metrics import regression_metrics, rmse_of
 from tripgrid.operators.spreading import concurrently
@@ -72,26 +75,49 @@ class Predictor:
         scored = self.model.transform(rows.withColumn("features", array_to_vector(self.recipe.features)))
         return scored.select(*rows.columns, (F.col("prediction") + self.mean_label).alias(output))
 
+    def as_pipeline(self) -> PipelineModel:
+        """The same prediction from Spark's own stages alone: it reads `<axis>_features` and adds `<model>_<axis>`."""
+
+        def select(*columns: str) -> SQLTransformer:
+            return SQLTransformer(statement=f"SELECT {', '.join(columns)} FROM __THIS__")
+
+        if self.model is None:
+            return PipelineModel([select("*", f"double(NULL) AS {self.recipe.name}")])
+        cells = {f"_cell_{place}": f"{self.recipe.axis}_features[{place}]" for place in range(self.recipe.front)}
+        given = f"* EXCEPT ({', '.join(cells)}, features, prediction)"
+        return PipelineModel(
+            [
+                select("*", *(f"{value} AS {name}" for name, value in cells.items())),
+                VectorAssembler(inputCols=list(cells), outputCol="features"),
+                self.model,
+                select(given, f"prediction + {self.mean_label!r}D AS {self.recipe.name}"),
+            ]
+        )
+
 
 def store_examples(examples: DataFrame) -> DataFrame:
     """Materialize examples for many fits: in partitions sized to the data, and in an order that makes fits repeat."""
     return materialize(examples.repartition(F.xxhash64("order_id")).sortWithinPartitions("order_id"))
 
 
-def fit_all(recipes: Sequence[Recipe], train: DataFrame) -> list[Predictor]:
-    """Fit every recipe on the same stored examples."""
+def fit_all(
+    recipes: Sequence[Recipe], train: DataFrame, roll_ups: Mapping[str, DataFrame] | None = None
+) -> list[Predictor]:
+    """Fit every recipe on the same stored examples. Boosting reads an axis's `roll_up_prefixes` of them, if given."""
     labels = {recipe.axis: recipe.label for recipe in recipes}
     totals = train.agg(F.count("*").alias("n_train"), *(F.avg(label).alias(axis) for axis, label in labels.items()))
     totals = totals.first()
 
     def fit(recipe: Recipe) -> Predictor:
-        mean = totals[recipe.axis]
-        return Predictor(recipe, totals.n_train, mean, _fit(recipe, train, mean) if totals.n_train else None)
+        mean, rolled_up = totals[recipe.axis], (roll_ups or {}).get(recipe.axis)
+        return Predictor(recipe, totals.n_train, mean, _fit(recipe, train, mean, rolled_up) if totals.n_train else None)
 
     return concurrently(train.sparkSession, fit, recipes)
 
 
-def _fit(recipe: Recipe, train: DataFrame, mean_label: float) -> RandomForestRegressionModel | GBTRegressionModel:
+def _fit(
+    recipe: Recipe, train: DataFrame, mean_label: float, rolled_up: DataFrame | None
+) -> RandomForestRegressionModel | GBTRegressionModel:
     examples = train.select(recipe.features.alias("features"), (recipe.label - mean_label).alias("label"))
     shared = {"maxDepth": recipe.depth, "minInstancesPerNode": recipe.min_leaf_size, "seed": MODEL_SEED}
     if recipe.model == FOREST:
@@ -99,7 +125,10 @@ def _fit(recipe: Recipe, train: DataFrame, mean_label: float) -> RandomForestReg
     else:
         # Under squared loss, trips with equal features act as one weighted example with their mean label. Boosting
         # reads its input once per tree level, and short prefixes have few distinct values however many trips come.
-        examples = examples.groupBy("features").agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+        if rolled_up is None:
+            examples = examples.groupBy("features").agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+        else:
+            examples = weighted_examples(rolled_up, recipe.front).withColumn("label", F.col("label") - mean_label)
         learner = GBTRegressor(maxIter=recipe.n_trees, stepSize=0.1, weightCol="weight", **shared)
     return learner.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
 

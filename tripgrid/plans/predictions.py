@@ -68,6 +68,11 @@ def sector_destination_classifier(spark: SparkSession, data_dir: str) -> DataFra
     return modelling.classify_sectors(spark, *_locations(spark, data_dir, "sector-classes"))
 
 
+def destination_sector_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the five likeliest destination sectors of each holdout trip, out of all sectors of the study grid."""
+    return modelling.shortlist_sectors(spark, *_locations(spark, data_dir, "sector-shortlists"))
+
+
 def sector_destination_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the number of the sector in which a trip ends from its first sectors."""
     return modelling.regress_sectors(spark, *_locations(spark, data_dir, "sector-numbers"))
