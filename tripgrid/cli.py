@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tripgrid.functions.grid import Grid
-from tripgrid.jobs import ingest, modelling, profiling, retraining, trip_table
+from tripgrid.jobs import archiving, ingest, modelling, profiling, retraining, trip_table
 from tripgrid.plans.catalogue import QUERIES
 from tripgrid.session import build_session
 from tripgrid.sources.csv_files import read_deliveries
@@ -25,8 +25,12 @@ from tripgrid.streaming.zone_load import ZoneLoad
 BATCH_JOBS = (
     ingest.validate_feed,
     ingest.load_deliveries,
+    ingest.salvage_csv,
     ingest.merge_fixes,
     ingest.merge_deliveries,
+    archiving.sort_fixes,
+    archiving.archive_fixes,
+    archiving.clip_trips,
     trip_table.build_trips,
     trip_table.import_export,
     trip_table.discover_templates,
@@ -41,6 +45,7 @@ BATCH_JOBS = (
     modelling.select_models,
     modelling.cross_validate,
     modelling.classify_sectors,
+    modelling.shortlist_sectors,
     modelling.regress_sectors,
     modelling.cluster_destinations,
     modelling.train_models,
