@@ -100,20 +100,25 @@ def _encode_turn(turn: Column) -> Column:
 
 def _peel_passes(paths: DataFrame) -> Iterator[DataFrame]:
     """The nodes that each pass finishes. The first pass is always spread over the cluster, so there are two or more."""
-    block_turns, n_tasks = BLOCK_TURNS.get(paths.sparkSession), max(shuffle_width(paths.sparkSession), 2)
+    block_turns, n_cores = BLOCK_TURNS.get(paths.sparkSession), paths.sparkSession.sparkContext.defaultParallelism
     rows = paths.withColumns({name: F.lit(int(name == "n_convs")).cast("long") for name in _TOTALS[1:]})
-    n_turns_before = float("inf")
+    n_turns = _count_turns(rows)
+    n_tasks = max(ceil(n_turns / block_turns), n_cores, 2)
     while True:
-        peeled = settle(_peel_pass(rows, n_tasks, block_turns))
+        peeled = settle(_peel_pass(rows, min(n_tasks, max(shuffle_width(paths.sparkSession), 2)), block_turns))
         yield peeled.where(F.col("path").isNull()).drop("path")
         if n_tasks == 1:
             return
         rows = peeled.where(F.col("path").isNotNull())
-        n_turns = rows.agg(F.sum(F.length("path") / _TURN.itemsize + 1)).first()[0] or 1
+        n_turns_before, n_turns = n_turns, _count_turns(rows)
         # Many conversations that end along one deep path can leave a whole block open; they need a larger one.
         if 2 * n_turns > n_turns_before:
             block_turns *= 4
-        n_tasks, n_turns_before = ceil(n_turns / block_turns), n_turns
+        n_tasks = ceil(n_turns / block_turns)
+
+
+def _count_turns(rows: DataFrame) -> float:
+    return rows.agg(F.sum(F.length("path") / _TURN.itemsize + 1)).first()[0] or 1
 
 
 def _peel_pass(rows: DataFrame, n_tasks: int, block_turns: int) -> DataFrame:
