@@ -2,7 +2,8 @@
 
 A stage takes the session, what the stage before it kept, and the data folder, which also holds the `labels` and the
 `benchmark`. All stages but the last return the columns they were given, so extra columns pass through untouched.
-An empty table stays empty.
+An empty table stays empty. No stage shortens a very long text to cope with it: toxicity and encoding work through it
+in slabs, and the other stages hold it whole in one task, in some tens of times its size of memory.
 """
 
 from argparse import ArgumentParser
