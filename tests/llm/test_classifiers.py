@@ -15,7 +15,7 @@ from tripgrid.llm import deobfuscation
 from tripgrid.llm.quality import FourierFeatures, fit_quality, isotonic_curve, score_quality
 from tripgrid.llm.text_statistics import STATISTICS
 from tripgrid.llm.texts import plain_word_slabs, plain_words
-from tripgrid.llm.toxicity import drop_toxic, fit_toxicity
+from tripgrid.llm.toxicity import _pick_markers, _weigh_markers, drop_toxic, fit_toxicity
 
 # Mild insults and disguises of them, made up for these tests.
 INSULTS = ["idiot", "stupid", "loser", "moron", "scum"]
@@ -188,8 +188,16 @@ def test_an_unbroken_stretch_is_decoded_in_a_few_bytes_a_character(toxicity):
 def test_every_striking_word_becomes_a_marker(spark):
     # Made-up insults: each of 9,000 words is in all toxic documents and in no other.
     texts = [" ".join(f"q{chr(0x4E00 + number)}" for number in range(9000))] * 3 + [prose(key, 20) for key in range(40)]
-    known = labels(spark, [(key, int(key < 3)) for key in range(len(texts))], "toxic")
-    assert len(fit_toxicity(documents(spark, list(enumerate(texts))), known).markers.hashes) >= 9000
+    examples = spark.createDataFrame(pa.table({"text": texts, "label": [1] * 3 + [0] * 40}))
+    assert len(_pick_markers(examples).hashes) >= 9000
+
+
+def test_markers_keep_joining_the_fit_until_none_would_help(spark, monkeypatch):
+    monkeypatch.setattr("tripgrid.llm.toxicity._FIRST_MARKERS", 3)
+    entry = "array(struct(least(id % 40, 12L) AS marker, 1d AS count)) AS entries"
+    measured = spark.range(400).selectExpr("id AS doc_id", "int(id % 40 < 12) AS label", "0d AS length", entry)
+    markers, weights = _weigh_markers(measured, sparsity=0.5)
+    assert markers.hashes.tolist() == list(range(12)) and (weights[:-2] + weights[-1] > 2).all()
 
 
 def test_unseen_documents_are_rejected_whether_or_not_their_insults_are_disguised(spark, toxicity):

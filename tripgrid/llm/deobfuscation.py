@@ -57,7 +57,7 @@ _DISGUISES = (
 )
 # Where digits, signs and separators may be part of a word.
 _SIGNED = rf"{_SPACED}|\S*(?:{'|'.join(_DISGUISES)})\S*"
-_UNITS = re.compile(r"([^\W\d_])\1*+| +|.", re.DOTALL)
+_UNITS = re.compile(r"(?P<undoubted>(?:([a-zß-öø-ÿ])(?!\2)){1,12})|([^\W\d_])\3*+| +|.", re.DOTALL)
 _REPEATS = re.compile(r"(?<=([^\W\d_]| ))\1++")
 _GAP_OF_SINGLES = re.compile(rf"(?<![^\W_].)(?<=[^ {_GAPS}])[ {_GAPS}]+(?=[^ {_GAPS}](?![^\W_]))")
 _WORDS_AND_GAPS = re.compile(" +|[^ ]+")
@@ -132,10 +132,13 @@ class CharacterModel(NamedTuple):
             for readings in some_steps:
                 longer, written = {}, readings[0][0]
                 for letters, channel_cost in readings:
-                    symbol = _symbol(letters[:1])
+                    if letters < "\u0100":
+                        symbols = letters.encode("latin-1").translate(_LATIN_SYMBOLS)
+                    else:
+                        symbols = bytes([_symbol(letters[0])]) * len(letters)
                     for context, (cost, path) in paths.items():
                         cost += channel_cost
-                        for _ in letters:
+                        for symbol in symbols:
                             gram = context * _N_SYMBOLS + symbol
                             cost, context = cost + costs[gram], gram % _N_CONTEXTS if symbol else 0
                         if context not in longer or cost < longer[context][0]:
@@ -261,12 +264,21 @@ def _spelled_out(path: tuple) -> _Spelled:
 
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
-    """For each sign or run of one letter or of blanks, what may be meant and its channel cost, as written first."""
+    """For each sign or run of one letter or of blanks, what may be meant and its channel cost, as written first.
+
+    Most letters have one reading only. Where those are Latin, several in a row make one step.
+    """
     firsts = "" if stretch.isalpha() else _REPEATS.sub("", stretch)
     spaced_out, place = _between_singles(firsts), -1
     for word in _WORDS_AND_GAPS.finditer(stretch):
         repetition = _PLAIN_DOUBLE if _looks_plain(word[0]) else _REPETITION
-        for place, unit in enumerate(map(re.Match.group, _UNITS.finditer(word[0])), place + 1):
+        for match in _UNITS.finditer(word[0]):
+            unit = match[0]
+            if match["undoubted"]:
+                place += len(unit)
+                yield [(unit, 0.0)]
+                continue
+            place += 1
             if unit.isalpha():
                 readings = [(unit, 0.0)]
                 if len(unit) > 1:
@@ -313,6 +325,9 @@ def _symbol(character: str) -> int:
     return _N_SYMBOLS - _N_OTHER + ord(character) % _N_OTHER if character.isalpha() else 0
 
 
+_LATIN_SYMBOLS = bytes(_symbol(chr(code)) for code in range(256))
+
+
 def _grams(symbols: np.ndarray) -> np.ndarray:
     """Each symbol with those before it in its word, as one number."""
     grams, in_word = symbols[_ORDER - 1 :].astype(np.int32), True

@@ -2,7 +2,8 @@
 
 Texts are restored first, both to learn and to score. The classifier counts markers: the words and word beginnings
 that are clearly over-represented in toxic examples. Logistic regression with sparse, non-negative weights combines
-them, so that no harmless word can outweigh an insult.
+them, so that no harmless word can outweigh an insult. The counts stay in Spark, and only those of the markers that
+may get a weight are fetched for the fit.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ TOXIC_FROM = 0.3
 _BEGINNING_BYTES = range(3, 13)
 _ROW_BITS, _FILTER_BITS = 20, 20
 _LEAST_Z_SCORE = 3.0
+_FIRST_MARKERS = 512
 
 
 class Markers(NamedTuple):
@@ -46,7 +48,7 @@ class Markers(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """`weights` has one weight per marker, then that of the log length, then the intercept."""
+    """`weights` has one per marker, then that of the log length, then the intercept. Markers of weight 0 are gone."""
 
     characters: CharacterModel
     markers: Markers
@@ -69,7 +71,7 @@ def fit_toxicity(
     """Learn from the texts in `docs` and from the `doc_id` and `toxic` (0 or 1) in `labels`.
 
     The character model is counted over all texts. The classifier learns from at most `max_examples` labelled
-    documents, picked by a hash of their ids, and uses every marker that they give. Null labels and ids teach nothing,
+    documents, picked by a hash of their ids, and weighs every marker that they give. Null labels and ids teach nothing,
     of conflicting labels 1 counts, and of several texts under one id the greatest. Without any label nothing is toxic.
     """
     texts = id_and_text(docs)
@@ -84,12 +86,13 @@ def fit_toxicity(
         for batch in small_batches(batches):
             rows, numbers, counts, lengths = markers.measure(batch["text"])
             bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
-            lists = {"markers": as_lists(bounds, numbers), "counts": as_lists(bounds, counts), "length": lengths}
+            entries = pa.StructArray.from_arrays([markers.hashes[numbers], counts], ["marker", "count"])
+            lists = {"length": lengths, "entries": as_lists(bounds, entries)}
             yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"]} | lists)
 
-    schema = "doc_id long, label int, markers array<long>, counts array<double>, length double"
-    measured = examples.mapInArrow(measure, schema).toArrow().sort_by("doc_id")
-    return ToxicityModel(characters, markers, _regress(measured, len(markers.hashes), sparsity))
+    schema = "doc_id long, label int, length double, entries array<struct<marker long, count double>>"
+    measured = examples.mapInArrow(measure, schema).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    return ToxicityModel(characters, *_weigh_markers(settle(measured), sparsity))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
@@ -143,18 +146,46 @@ def _probabilities(
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _regress(examples: pa.Table, n_markers: int, sparsity: float, n_steps: int = 400) -> np.ndarray:
+def _weigh_markers(measured: DataFrame, sparsity: float) -> tuple[Markers, np.ndarray]:
+    """The markers with a positive weight, and the model's weights.
+
+    Spark works out the slope of the loss along every marker. The most promising of those along which it falls join the
+    fit, twice as many each time, until none is left. All others rightly have the weight 0.
+    """
+    examples = measured.select("doc_id", "label", "length").toArrow().sort_by("doc_id")
+    ids, labels, lengths = (column.to_numpy() for column in examples.columns)
+    entries, spark = measured.select("doc_id", F.inline("entries")), measured.sparkSession
+    fetched = pa.table({"doc_id": ids[:0], "marker": ids[:0], "count": lengths[:0]})
+    while True:
+        hashes, numbers = np.unique(fetched["marker"].to_numpy(), return_inverse=True)
+        matrix = np.searchsorted(ids, fetched["doc_id"].to_numpy()), numbers, fetched["count"].to_numpy(), lengths
+        weights = _regress(matrix, labels, len(hashes), sparsity)
+        errors = spark.createDataFrame(pa.table({"doc_id": ids, "error": _probabilities(weights, *matrix) - labels}))
+        descent = -(F.sum(F.col("error") * F.col("count")) + sparsity) / F.sqrt(F.sum(F.col("count") ** 2))
+        scored = measured.join(F.broadcast(errors), "doc_id").select("error", F.inline("entries"))
+        falling = scored.groupBy("marker").agg(F.round(descent, 9).alias("descent")).where("descent > 0")
+        steepest = falling.orderBy(F.desc("descent"), "marker").limit(2 * len(hashes) + _FIRST_MARKERS).toArrow()
+        joining = pa.table({"marker": np.setdiff1d(steepest["marker"].to_numpy(), hashes)})
+        if not len(joining):
+            weighty = np.flatnonzero(weights[:-2])
+            return Markers(hashes[weighty]), np.append(weights[weighty], weights[-2:])
+        columns = entries.join(F.broadcast(spark.createDataFrame(joining)), "marker").select(entries.columns).toArrow()
+        fetched = pa.concat_tables([fetched, columns.cast(fetched.schema)])
+        fetched = fetched.sort_by([("doc_id", "ascending"), ("marker", "ascending")])
+
+
+def _regress(
+    matrix: tuple[np.ndarray, ...], labels: np.ndarray, n_markers: int, sparsity: float, n_steps: int = 400
+) -> np.ndarray:
     """Minimise the log loss plus `sparsity` times the marker weights by Adam's steps, keeping those at 0 or above.
 
     The weight of the length stays at 0 or below, so that no text is toxic merely for being longer than all examples.
     """
-    markers, counts = (examples[name].combine_chunks() for name in ("markers", "counts"))
-    rows, markers, counts = owners(markers.value_lengths()), markers.flatten().to_numpy(), counts.flatten().to_numpy()
-    lengths, labels = examples["length"].to_numpy(), examples["label"].to_numpy()
+    rows, markers, counts, lengths = matrix
     prior = np.append(np.zeros(n_markers + 1), -3.0)
     weights, momentum, energy = prior.copy(), 0.0, 0.0
     for step in range(1, n_steps + 1):
-        errors = _probabilities(weights, rows, markers, counts, lengths) - labels
+        errors = _probabilities(weights, *matrix) - labels
         slopes = np.bincount(markers, errors[rows] * counts, n_markers) + sparsity
         slopes = np.append(slopes, [errors @ lengths, errors.sum()]) + 0.01 * (weights - prior)
         momentum, energy = 0.9 * momentum + 0.1 * slopes, 0.99 * energy + 0.01 * slopes**2
