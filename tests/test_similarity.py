@@ -13,7 +13,8 @@ from tests import naive
 from tests.support import assert_rows, fixes_of, tuples
 from tests.town import cells_along, drive
 from tripgrid.functions.block_search import _value_bounds
-from tripgrid.functions.bounds import end_costs, inner_costs, outline_of
+from tripgrid.functions.bounds import end_costs, envelope_costs, inner_costs, outline_of
+from tripgrid.functions.travel import travel_of
 from tripgrid.functions.warping import Sequences
 from tripgrid.jobs.trip_table import discover_templates, match_templates
 from tripgrid.operators.medoid_proof import better_medoids
@@ -69,6 +70,26 @@ def test_lower_bounds_never_exceed_the_distance_and_often_reach_it(spark):
     assert sum(ends < least == distance for ends, least, distance in in_blocks) > 100
 
 
+def test_travel_bounds_the_distance_of_paths_with_equal_ends_and_extremes(spark):
+    rng = random.Random(6)
+
+    def path():
+        north = [step for cell in range(-20, 21) for step in rng.choice([[cell]] * 9 + [[cell, cell - 1, cell]])]
+        return tuple((cell, 0) for cell in [-21, *north, 21])
+
+    pairs = [(path(), path()) for _ in range(200)]
+    rows = [(*((*naive.axes(one).values(), len(one)) for one in pair), naive.distance(*pair)) for pair in pairs]
+    kind = "struct<lat array<int>, lon array<int>, length int>"
+    table = spark.createDataFrame(rows, f"a {kind}, b {kind}, distance bigint")
+    for side in "ab":
+        table = table.withColumns({"outline": outline_of(side), "travel": travel_of(side)})
+        table = table.withColumn(f"of_{side}", F.struct("outline.*", "travel.*"))
+    fields = table.schema["of_b"].dataType.names
+    table = table.withColumns({f"{end}_{name}": F.col("of_b")[name] for end in ("low", "high") for name in fields})
+    bounds, distances = zip(*tuples(table.select(envelope_costs("of_a", "a.length"), "distance")))
+    assert all(bound <= distance for bound, distance in zip(bounds, distances)) and sum(bounds) > sum(distances) / 2
+
+
 def test_the_search_prunes_no_true_neighbour_among_erratic_paths(spark, cut_small):
     rng = random.Random(3)
     paths = {}

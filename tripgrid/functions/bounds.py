@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import AXES
+from tripgrid.functions.travel import TRAVEL_FIELDS
 
 END_FIELDS = [f"{end}_{axis}" for end in ("first", "last") for axis in AXES]
 OUTLINE_FIELDS = [*END_FIELDS, *(f"{extreme}_{axis}" for extreme in ("min", "max") for axis in AXES)]
@@ -34,14 +35,15 @@ def inner_costs(a: str, b: str) -> Column:
 
 
 def envelope_costs(a: str, length_of_a: str) -> Column:
-    """From an outline: the least cost against any path whose fields lie between the columns `low_` and `high_`."""
+    """From an outline and travel: the least cost against any path whose fields lie between `low_` and `high_`."""
 
     def gap(field: str) -> str:
-        return _squared(f"greatest(low_{field} - {a}.{field}, {a}.{field} - high_{field}, 0)")
+        return f"greatest(low_{field} - {a}.{field}, {a}.{field} - high_{field}, 0)"
 
     def on(axis: str) -> str:
-        first, last, lowest, highest = (gap(f"{name}_{axis}") for name in ("first", "last", "min", "max"))
-        return f"greatest({first} + if({length_of_a} > 1, {last}, 0), {lowest}, {highest})"
+        first, last, lowest, highest = (_squared(gap(f"{name}_{axis}")) for name in ("first", "last", "min", "max"))
+        travel = " + ".join(gap(field) for field in TRAVEL_FIELDS if field.endswith(axis))
+        return f"greatest({first} + if({length_of_a} > 1, {last}, 0), {lowest}, {highest}, ({travel} + 1) div 2)"
 
     return F.expr(" + ".join(map(on, AXES)))
 

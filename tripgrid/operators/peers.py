@@ -1,20 +1,22 @@
 """Each trip's most similar peer, exactly, without ever forming the pairs of a peer group as rows.
 
 Trips that differ only by repeats on an axis have the same shape and are at distance 0, so grouping settles them.
-The other trips are searched for among the distinct paths of their group. Those are sorted by where they start and
-end, and cut into blocks of bounded size. A trip is first searched for in its own block, which for most groups is
+The other trips are searched for among the distinct paths of their group. Those are sorted by their outline and
+travel, and cut into blocks of bounded size. A trip is first searched for in its own block, which for most groups is
 the whole group. The distance found there limits which other blocks it has to visit, and what it measures in them.
-It finds those blocks by descending a tree of envelopes, so it is never paired with all blocks of its group.
+It finds those blocks by descending a tree of envelopes. Only paths that neither outline nor travel tells apart from
+its nearest peer are met in full.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.block_search import nearest_in_block
-from tripgrid.functions.bounds import NO_BOUND, OUTLINE_FIELDS, envelope_costs, outline_of
+from tripgrid.functions.bounds import NO_BOUND, OUTLINE_FIELDS, envelope_costs
 from tripgrid.functions.grid import AXES, ZONES_PER_DEGREE, cell_of
 from tripgrid.functions.literals import named
 from tripgrid.functions.measures import floor_div
+from tripgrid.functions.travel import TRAVEL_FIELDS, travel_of
 from tripgrid.operators.ordering import order_rows
 from tripgrid.operators.paths import Paths
 from tripgrid.operators.ranks import first_rows
@@ -25,6 +27,7 @@ from tripgrid.sources.storage import materialize
 
 _GROUP = ["start_date", "from_zone", "to_zone"]
 _BRANCHES = 8
+_SUMMARY = [*OUTLINE_FIELDS, *TRAVEL_FIELDS]
 
 
 def most_similar_peers(paths: Paths) -> DataFrame:
@@ -36,7 +39,8 @@ def most_similar_peers(paths: Paths) -> DataFrame:
     twins = first_rows(trips.select("shape", "order_id"), ["shape"], ["order_id"], 2)
     twins = twins.groupBy("shape").agg(F.sort_array(F.collect_list("order_id")).alias("twins"))
     distinct = look_up(first_rows(trips, ["cells"], ["order_id"]), twins, "shape")
-    distinct = materialize(distinct.withColumn("is_query", F.size("twins") == 1).drop("twins", "shape", "place"))
+    distinct = distinct.withColumns({"is_query": F.size("twins") == 1, "travel": travel_of("path")})
+    distinct = materialize(distinct.select("*", "travel.*").drop("twins", "shape", "place", "travel"))
 
     found = _search_blocks(distinct.where(F.col("path.length") <= paths.inline_cells))
     if not paths.all_inline:
@@ -80,20 +84,20 @@ def _as_query(path: Column, bound: Column) -> Column:
 
 
 def _envelope(source: str) -> list[Column]:
-    """Aggregates for the `low_` and `high_` of every outline field, from the columns that `source` spells out."""
+    """Aggregates for the `low_` and `high_` of every summary field, from the columns that `source` spells out."""
     return [
         extreme(source.format(side=side, name=name)).alias(f"{side}_{name}")
-        for name in OUTLINE_FIELDS
+        for name in _SUMMARY
         for side, extreme in (("low", F.min), ("high", F.max))
     ]
 
 
 def _search_blocks(distinct: DataFrame) -> list[DataFrame]:
     """Tables of `query_id`, `item_id` and `distance` that hold each query's nearest path."""
-    numbered = order_rows(distinct, _GROUP, [*OUTLINE_FIELDS, "order_id"]).with_position(total="n_paths").rows
+    numbered = order_rows(distinct, _GROUP, [*_SUMMARY, "order_id"]).with_position(total="n_paths").rows
     block_size = SHARD_ROWS.get(distinct.sparkSession)
     places = {"block": floor_div(F.col("pos"), block_size), "last_block": floor_div(F.col("n_paths") - 1, block_size)}
-    item = F.col("path").withField("is_query", F.col("is_query"))
+    item = F.col("path").withField("is_query", F.col("is_query")).withField("summary", F.struct(*_SUMMARY))
     blocks = materialize(
         numbered.where(F.col("n_paths") > 1)
         .groupBy(*_GROUP, *named(places))
@@ -115,8 +119,7 @@ def _visit_other_blocks(blocks: DataFrame, at_home: DataFrame) -> DataFrame:
         .join(bounds, F.col("path.id") == F.col("query_id"), "left")
         .withColumn("query", _as_query(F.col("path"), F.coalesce("bound", F.lit(NO_BOUND))))
     )
-    touring = spread(queries, *_GROUP, "home").withColumns({"outline": outline_of("query"), "block": F.lit(0)})
-    touring = touring.select(*_GROUP, "home", "query", "outline", F.col("block").cast("bigint"))
+    touring = spread(queries, *_GROUP, "home").select(*_GROUP, "home", "query", F.lit(0).cast("bigint").alias("block"))
     last_block, spans = blocks.agg(F.max("last_block")).first()[0], [1]
     while spans[-1] * _BRANCHES <= last_block:
         spans.append(spans[-1] * _BRANCHES)
@@ -124,7 +127,7 @@ def _visit_other_blocks(blocks: DataFrame, at_home: DataFrame) -> DataFrame:
         nodes = blocks.groupBy(*_GROUP, floor_div(F.col("block"), span).alias("block")).agg(*_envelope("{side}_{name}"))
         first_child = F.col("block") * _BRANCHES
         children = touring.withColumn("block", F.explode(F.sequence(first_child, first_child + (_BRANCHES - 1))))
-        reachable = envelope_costs("outline", "query.length") <= F.col("query.bound")
+        reachable = envelope_costs("query.summary", "query.length") <= F.col("query.bound")
         touring = look_up(children, lookup_table(nodes), [*_GROUP, "block"]).where(reachable).select(touring.columns)
     visits = (
         touring.where(F.col("block") != F.col("home"))
