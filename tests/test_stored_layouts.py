@@ -1,7 +1,5 @@
 """Fixes that were merged, sorted or archived give the answers of the raw feed, for less work."""
 
-from datetime import timedelta
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,13 +109,14 @@ def test_the_curve_interleaves_the_bits_of_the_cell(spark):
 
 
 def test_passages_worked_by_hand(spark, tmp_path):
-    rows = drive("a", [(9, 9), (0, 0), (0, 1), (0, 2), (0, 1), (9, 9), (1, 1)], pace=timedelta(days=1).total_seconds())
+    rows = drive("a", [(9, 9), (0, 0), (0, 1), (0, 2), (0, 1), (9, 9), (1, 1)], pace=86_400)
     write_archive(fixes_of(spark, drive("replaced", [(0, 0)])), str(tmp_path))
     write_archive(fixes_of(spark, [*rows, rows[1]]), str(tmp_path))
     areas = {1: Grid(34200, 34201, 108910, 108911), 2: Grid(-34200, -34200, -108912, -108911, -1000)}
     passages = summarize_passages(clip_to_areas(read_archive(spark, str(tmp_path)), areas))
     expected = [(1, 0, 1, 3, 1, 2), (1, 1, 5, 1, 4, 4), (1, 2, 7, 1, 6, 6), (2, 0, 3, 3, 2, 4)]
-    assert_rows(passages.drop("order_id"), [(*row, *rows[start][1:4], *rows[end][1:4]) for *row, start, end in expected])
+    expected = [(*numbers, *rows[start][1:4], *rows[end][1:4]) for *numbers, start, end in expected]
+    assert_rows(passages.drop("order_id"), expected)
 
 
 def test_a_search_for_a_small_area_leaves_most_of_the_archive_unread(spark, tmp_path):

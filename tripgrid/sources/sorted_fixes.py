@@ -6,6 +6,7 @@ therefore external, and any session that reads it enters it there under a name m
 """
 
 from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from tripgrid.operators.validation import FIX_ORDER
 from tripgrid.sources.storage import full_location, is_stored, next_version, read_stored, version_location, write_table
 
 _FIXES, _CUTS, _LAYOUT = "sorted_fixes", "slice_cuts", "sort_layout"
-_LAYOUT_SCHEMA = "number int, columns string, bucketed_by array<string>, n_buckets int, has_copies boolean"
+_LAYOUT_SCHEMA = "number int, stamp string, columns string, bucketed_by array<string>, n_buckets int, has_copies boolean"
 
 
 def write_sorted_fixes(fixes: DataFrame, folder: str, n_buckets: int | None = None) -> None:
@@ -27,13 +28,13 @@ def write_sorted_fixes(fixes: DataFrame, folder: str, n_buckets: int | None = No
     """
     spark, ordered = fixes.sparkSession, in_trip_order(fixes)
     n_buckets, version = n_buckets or shuffle_width(spark), next_version(spark, folder, _FIXES)
-    location = full_location(spark, version_location(folder, _FIXES, version))
+    location, stamp = full_location(spark, version_location(folder, _FIXES, version)), uuid4().hex
     writer = ordered.rows.repartition(n_buckets, *ordered.part).write.bucketBy(n_buckets, *ordered.part)
-    writer.sortBy(*ordered.part, *FIX_ORDER).saveAsTable(_table_name(location), "parquet", path=location)
+    writer.sortBy(*ordered.part, *FIX_ORDER).saveAsTable(_table_name(location, stamp), "parquet", path=location)
     if ordered.is_sliced:
         write_table(ordered.slices, folder, _CUTS, version=version)
     layout = {"number": version, "columns": ", ".join(map(" ".join, ordered.rows.dtypes)), "bucketed_by": ordered.part}
-    layout |= {"n_buckets": n_buckets, "has_copies": ordered.has_copies}
+    layout |= {"stamp": stamp, "n_buckets": n_buckets, "has_copies": ordered.has_copies}
     write_table(literal_table(spark, [layout], _LAYOUT_SCHEMA), folder, _LAYOUT)
 
 
@@ -45,16 +46,17 @@ def read_sorted_fixes(spark: SparkSession, folder: str) -> Ordered:
     """The stored fixes, for the operators that take `Fixes`. They then neither sample nor shuffle them."""
     layout = read_stored(spark, folder, _LAYOUT).first()
     location = full_location(spark, version_location(folder, _FIXES, layout.number))
-    part = ", ".join(layout.bucketed_by)
+    name, part = _table_name(location, layout.stamp), ", ".join(layout.bucketed_by)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_table_name(location)} ({layout.columns}) USING parquet CLUSTERED BY ({part})"
+        f"CREATE TABLE IF NOT EXISTS {name} ({layout.columns}) USING parquet CLUSTERED BY ({part})"
         f" SORTED BY ({part}, {', '.join(FIX_ORDER)}) INTO {layout.n_buckets} BUCKETS LOCATION :location",
         {"location": location},
     )
     is_sliced = "slice" in layout.bucketed_by
     slices = spark.read.parquet(version_location(folder, _CUTS, layout.number)) if is_sliced else None
-    return Ordered(spark.table(_table_name(location)), ("order_id",), FIX_ORDER, slices, layout.has_copies)
+    return Ordered(spark.table(name), ("order_id",), FIX_ORDER, slices, layout.has_copies)
 
 
-def _table_name(location: str) -> str:
-    return f"sorted_fixes_{sha256(location.encode()).hexdigest()[:32]}"
+def _table_name(location: str, stamp: str) -> str:
+    """The stamp tells apart tables that were written to the same place, one after the other was expired."""
+    return f"sorted_fixes_{sha256((location + stamp).encode()).hexdigest()[:32]}"

@@ -75,7 +75,7 @@ class TripStore:
         return listed if front is None else listed.where(F.col("pos") < front)
 
     def merge(self, fixes: DataFrame) -> "TripStore":
-        """Add the unseen ones of the valid `fixes`, and return the store afterwards. Without any, nothing is written."""
+        """Add the unseen ones of the valid `fixes` and return the new store. Without any, nothing is written."""
         earlier = self.fixes_in_legs_of(fixes)
         unseen = _unseen(fixes, earlier)
         if self.versions and (unseen := materialize(unseen)).isEmpty():

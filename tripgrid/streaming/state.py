@@ -11,7 +11,7 @@ Inside the state and in these tables, times are microseconds since 1970.
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEG_SECONDS = 3600
 
-_ROWS_FOLDED_AT_ONCE = 2**19
+_BATCHES_FOLDED_AT_ONCE = 50
 _FIX = np.dtype([("ts", "<i8"), ("lat", "<f8"), ("lon", "<f8"), ("place", "<i8")])
 _LEG_FIELDS = (
     "leg bigint, n_fixes bigint, n_moves bigint,"
@@ -154,12 +154,8 @@ def fold_in_tasks(rows: DataFrame, keys: list[str], aggregates: list[tuple[str,
     schema = rows.select(keys).schema.toDDL() + (fields and f", {fields}")
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in chain(batches, [None]):
-            held += [] if batch is None else [batch]
-            if held and (batch is None or sum(map(len, held)) >= _ROWS_FOLDED_AT_ONCE):
-                grouped, held = pa.Table.from_batches(held).group_by(keys, use_threads=False), []
-                yield from grouped.aggregate(aggregates).to_batches()
+        while held := list(islice(batches, _BATCHES_FOLDED_AT_ONCE)):
+            yield from pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate(aggregates).to_batches()
 
     return rows.mapInArrow(fold, schema)
 
