@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpus import documents, edited, prose, repetitive_corpus, table, words
 from tests.support import assert_rows
+from tripgrid.llm import sparse_product
 from tripgrid.llm.components import connected_components
 from tripgrid.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from tripgrid.llm.settings import BLOCK_ENTRIES, FAN_OUT, TASK_LINKS
@@ -51,6 +52,16 @@ def test_groups_are_the_components_of_all_links(spark, configure, width, thresho
     assert_rows(found, expected_groups(rows, width, threshold))
 
 
+def test_tiles_of_very_different_sizes_are_skipped_and_no_link_with_them(monkeypatch):
+    sizes, multiplied, overlaps = [*range(1, 40), *range(90, 101)], [], sparse_product.overlaps
+    rows = {"doc_id": sizes, "size": sizes, "columns": [list(range(size)) for size in sizes], "n_copies": [1] * 50}
+    monkeypatch.setattr(sparse_product, "TILE_ROWS", 3)
+    monkeypatch.setattr(sparse_product, "overlaps", lambda *strips: multiplied.append(strips) or overlaps(*strips))
+    counted = sparse_product.link_counts(pa.table(rows), pa.table(rows), Fraction(9, 10))
+    assert counted["n_links"].to_pylist() == [sum(10 * min(a, b) >= 9 * max(a, b) for b in sizes) - 1 for a in sizes]
+    assert len(multiplied) < 17 * 17 / 4
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     kept = [(3, text), (4, other), (6, None), (7, ""), (None, text)]

@@ -26,10 +26,10 @@ from tripgrid.llm.arrays import GOLDEN, as_lists, bounds_of, changes, mix, owner
 from tripgrid.llm.census import COUNT_SHIFT, DOC, number_shared_keys
 from tripgrid.llm.components import LINKS, connected_components
 from tripgrid.llm.settings import BLOCK_ENTRIES
-from tripgrid.llm.sparse_product import link_counts, spanning_links
+from tripgrid.llm.sparse_product import TILE_ROWS, link_counts, spanning_links
 from tripgrid.llm.tables import id_and_text, settle
 from tripgrid.llm.texts import Words, gram_hashes
-from tripgrid.operators.spreading import look_up, lookup_table, spread
+from tripgrid.operators.spreading import look_up, lookup_table, shuffle_width, spread
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -199,10 +199,15 @@ def _link_counts(matrix: DataFrame, copies: DataFrame, share: Fraction) -> DataF
 def _multiply(
     matrix: DataFrame, visits: DataFrame, product: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply `product` to each slice of a block's visitors and to the rows of that block."""
+    """Apply `product` to each slice of a block's visitors and to the rows of that block.
+
+    Slices are bounded in bytes. Since work goes by pairs, none is far above a task's even share of all visits either.
+    """
     visits = settle(visits)
-    loads = lookup_table(visits.groupBy("block").agg(_parts(matrix)))
-    rows = matrix.withColumn("family", F.col("families")[0]).drop("families", "commonness")
+    even_share = max(visits.count() / shuffle_width(matrix.sparkSession), TILE_ROWS)
+    n_parts = F.greatest(_parts(matrix), F.round(F.count("*") / even_share).cast("long"))
+    loads = lookup_table(visits.groupBy("block").agg(n_parts.alias("n_parts")))
+    rows = matrix.drop("families", "commonness")
     part = F.pmod(F.xxhash64("doc_id", "block"), "n_parts").alias("part")
     visitors = look_up(look_up(visits, loads, "block").select("doc_id", "block", part), rows.drop("block"), "doc_id")
     tiles = loads.select("block", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"))

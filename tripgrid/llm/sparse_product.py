@@ -10,7 +10,7 @@ import pyarrow as pa
 from tripgrid.llm.arrays import changes, find, owners, ranges, run_bounds, slices_by_weight
 from tripgrid.llm.components import merge_roots, star_links
 
-_TILE_ROWS = 256
+TILE_ROWS = 256
 _PANEL_COLUMNS = 2048
 _PAIRS_AT_ONCE = 2**18
 
@@ -19,7 +19,7 @@ _DENSE_SHARE = 1 / 128
 
 
 class Strip(NamedTuple):
-    """Some rows of the matrix, stored by column: `columns[i]` has its entries in `rows[bounds[i]:bounds[i + 1]]`."""
+    """Rows of ascending size, stored by column: `columns[i]` has its entries in `rows[bounds[i]:bounds[i + 1]]`."""
 
     ids: np.ndarray
     sizes: np.ndarray
@@ -32,6 +32,10 @@ class Strip(NamedTuple):
         counts = self.bounds[places + 1] - self.bounds[places]
         return self.rows[ranges(self.bounds[places], counts)], owners(counts)
 
+    def is_too_small_for(self, other: "Strip", share: Fraction) -> bool:
+        """Whether even the largest of these sets is less than `share` of the smallest of the others."""
+        return self.sizes[-1] * share.denominator < other.sizes[0] * share.numerator
+
     def dense(self, places: np.ndarray) -> np.ndarray:
         panel = np.zeros((len(self.ids), len(places)), np.float32)
         panel[self.entries(places)] = 1
@@ -41,7 +45,7 @@ class Strip(NamedTuple):
 def spanning_links(left: pa.Table, right: pa.Table, share: Fraction) -> pa.Table:
     """Stars that connect every left and right row with a Jaccard similarity of at least `share`.
 
-    Rows have a `doc_id`, the `size` of their set, its shared `columns`, and a `family` that keeps similar ones close.
+    Rows have a `doc_id`, the `size` of their set and its shared `columns`.
     """
     nodes = np.union1d(left["doc_id"].to_numpy(), right["doc_id"].to_numpy())
     roots = np.arange(len(nodes))
@@ -69,6 +73,8 @@ def _links_by_tile(
     right_strips = _strips(right)
     for ours in _strips(left):
         for theirs in right_strips:
+            if ours.is_too_small_for(theirs, share) or theirs.is_too_small_for(ours, share):
+                continue
             needed = share.numerator * (ours.sizes[:, None] + theirs.sizes)
             rows, partners = np.nonzero(overlaps(ours, theirs) * (share.numerator + share.denominator) >= needed)
             yield np.searchsorted(nodes, ours.ids)[rows], np.searchsorted(nodes, theirs.ids)[partners]
@@ -93,7 +99,7 @@ def overlaps(left: Strip, right: Strip) -> np.ndarray:
 
 def _strips(rows: pa.Table) -> list[Strip]:
     strips = []
-    for batch in rows.sort_by("family").combine_chunks().to_batches(_TILE_ROWS):
+    for batch in rows.sort_by("size").combine_chunks().to_batches(TILE_ROWS):
         columns = batch["columns"].flatten().to_numpy()
         order = np.argsort(columns, kind="stable")
         bounds = run_bounds(changes(columns[order]))
