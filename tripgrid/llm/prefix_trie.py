@@ -16,11 +16,12 @@ from hashlib import sha256
 from itertools import groupby, islice
 from math import ceil
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -45,46 +46,70 @@ _ID_RANGE_BITS = 14
 _DIGESTS_AT_ONCE = 2**13
 
 
-def ordered_turns() -> Column:
-    """An aggregate over rows of `turn`, `role` and `text`: their roles and texts as an array, with null made empty.
+class PrefixTrie(NamedTuple):
+    """The `nodes` of a trie, and in `ends` each conversation's `conv_id` with the `key` of the node that it ends in.
 
-    The order is by `turn`, null first, then by role and text. A repeated row is a turn of its own.
+    A node's members are the conversations that start with it. It has `conv_id`, its smallest member; its `depth`, 0
+    for the textless root; `parent_conv_id`, null for the root; `n_convs`; `n_children`; `n_leaves`, the childless
+    nodes of its subtree; `saved_tokens`, the UTF-8 bytes of text saved by storing each node of its subtree once; and a
+    `key`, at least if a conversation ends in it.
     """
-    rows = F.sort_array(F.collect_list(F.struct("turn", *(_filled(F.col(n)).alias(n) for n in ("role", "text")))))
-    return F.transform(rows, lambda row: row.dropFields("turn"))
+
+    nodes: DataFrame
+    ends: DataFrame
+
+    def with_end_digests(self) -> DataFrame:
+        """The nodes with `ends_sha256`, the digest of the ascending, comma-joined ids of the members that end there."""
+        has_key = F.col("key").isNotNull()
+        keyed = self.nodes.where(has_key).join(_end_digests(self.ends), "key", "left")
+        nodes = keyed.unionByName(self.nodes.where(~has_key), allowMissingColumns=True)
+        return nodes.drop("key").fillna(sha256().hexdigest(), "ends_sha256")
+
+    def with_last_turns(self, rows: DataFrame) -> DataFrame:
+        """The nodes with the `role` and `text` of their last turn, from the `rows` that `gather_turns` was given."""
+        turns = _plain_turns(rows)
+        depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text")).cast("long")
+        return self.nodes.join(turns.withColumn("depth", depth).drop("turn"), ["conv_id", "depth"], "left")
+
+
+def encode_turn(role: Column, text: Column) -> Column:
+    """The 20 bytes that stand for a turn, however long its text is. A null role or text counts as empty."""
+    role, text = _filled(role), _filled(text)
+    digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
+    return F.unhex(F.concat(F.substring(digest, 1, 32), F.lpad(F.hex(F.octet_length(text)), 8, "0")))
 
 
 def gather_turns(rows: DataFrame) -> DataFrame:
-    """From one row per turn to one per `conv_id`, with its `ordered_turns` as `turns`."""
-    return rows.groupBy("conv_id").agg(ordered_turns().alias("turns"))
+    """From rows of `conv_id`, `turn`, `role` and `text`, one per conversation with its encoded `turns` in order.
 
+    The order is by `turn`, null first, then by role and text. A repeated row is a turn of its own, and a row without a
+    `conv_id` is none. Texts are hashed where they are read; only those that have to break a tie are shuffled.
+    """
+    turns = _plain_turns(rows)
+    tied = turns.groupBy("conv_id", "turn").count().where(F.col("count") > 1)
+    tied = lookup_table(tied.select("conv_id", F.lit(True).alias("has_ties")).distinct())
+    tie_break, code = F.when(F.col("has_ties"), F.struct("role", "text")), encode_turn(F.col("role"), F.col("text"))
+    sortable = F.struct("turn", tie_break, code.alias("code")).alias("sortable")
+    by_conversation = look_up(turns, tied, "conv_id", "left").select("conv_id", sortable).groupBy("conv_id")
+    return by_conversation.agg(F.sort_array(F.collect_list("sortable"))["code"].alias("turns"))
 
-def prefix_trie(conversations: DataFrame) -> DataFrame:
-    """One row per distinct prefix of the `turns`, an array of `role` and `text`, of the rows with a `conv_id`.
 
-    A node's members are the conversations that start with it. It has `conv_id`, its smallest member; its `depth`, 0
-    for the textless root; `parent_conv_id`, null for the root; `n_convs`; `n_children`; `n_leaves`, the childless
-    nodes of its subtree; `saved_tokens`, the UTF-8 bytes of text saved by storing each node of its subtree once; and
-    `ends_sha256`, the digest of the ascending, comma-joined ids of the members that end in it.
+def prefix_trie(conversations: DataFrame) -> PrefixTrie:
+    """The trie with one node per distinct prefix of the `turns`, an array of `encode_turn`, of rows with a `conv_id`.
 
-    A null role or text is empty, and null `turns` are none. Rows that repeat an id each count as a member. Without
-    conversations there is no root either. Texts are hashed where they are read, so their length costs nothing further.
-    A conversation is then one row of 20 bytes a turn.
+    Null `turns` are none. Rows that repeat an id each count as a member. Without conversations there is no root either.
+    A conversation stays one row of 20 bytes a turn.
     """
-    path = F.unhex(F.array_join(F.transform("turns", _encode_turn), ""))
+    path = F.unhex(F.array_join(F.transform("turns", lambda code: F.hex(code)), ""))
     paths = conversations.select(F.col("conv_id").cast("long"), F.coalesce(path, F.lit(b"")).alias("path"))
-    paths = settle(paths.dropna())
+    paths = settle(paths.where(F.col("conv_id").isNotNull()))
     first, *later = _peel_passes(paths)
     parents = union_all(later).select(F.col("key").alias("parent_key"), F.col("conv_id").alias("finished_as"))
     nodes = look_up(union_all([first, *later]), lookup_table(parents.dropna()), "parent_key", "left")
-    is_end = F.col("key").isNotNull()
-    with_ends = nodes.where(is_end).join(_end_digests(paths), "key", "left")
-    return with_ends.unionByName(nodes.where(~is_end), allowMissingColumns=True).select(
-        "conv_id",
-        "depth",
-        F.when(F.col("depth") > 0, F.coalesce("finished_as", "parent_conv_id")).alias("parent_conv_id"),
-        *_TOTALS[1:],
-        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    parent = F.when(F.col("depth") > 0, F.coalesce("finished_as", "parent_conv_id")).alias("parent_conv_id")
+    return PrefixTrie(
+        nodes.select("conv_id", "depth", parent, *_TOTALS[1:], "key"),
+        paths.select("conv_id", F.unhex(F.sha2("path", 256)).alias("key")),
     )
 
 
@@ -92,10 +117,9 @@ def _filled(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(""))
 
 
-def _encode_turn(turn: Column) -> Column:
-    role, text = _filled(turn["role"]), _filled(turn["text"])
-    digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
-    return F.concat(F.substring(digest, 1, 32), F.lpad(F.hex(F.octet_length(text)), 8, "0"))
+def _plain_turns(rows: DataFrame) -> DataFrame:
+    texts = (_filled(F.col(name)).alias(name) for name in ("role", "text"))
+    return rows.select(F.col("conv_id").cast("long"), "turn", *texts).where(F.col("conv_id").isNotNull())
 
 
 def _peel_passes(paths: DataFrame) -> Iterator[DataFrame]:
@@ -211,8 +235,8 @@ def _turns_shared_with_an_end(shared: np.ndarray, lengths: np.ndarray) -> np.nda
     return np.maximum(with_first, with_last)
 
 
-def _end_digests(paths: DataFrame) -> DataFrame:
-    """The `key` of each distinct path and the `ends_sha256` of its ids.
+def _end_digests(ends: DataFrame) -> DataFrame:
+    """Each `key` with the `ends_sha256` of its ids.
 
     A SHA-256 cannot be put together from parts. So ids are sorted and joined in bounded ranges, in parallel, and only
     those texts stream through the hash, one at a time.
@@ -224,9 +248,8 @@ def _end_digests(paths: DataFrame) -> DataFrame:
         while some := list(islice(digests, _DIGESTS_AT_ONCE)):
             yield pa.record_batch(list(map(pa.array, zip(*some))), ["key", "ends_sha256"])
 
-    key, id_range = F.unhex(F.sha2("path", 256)).alias("key"), F.shiftright("conv_id", _ID_RANGE_BITS).alias("id_range")
     ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").cast("binary")
-    parts = paths.groupBy(key, id_range).agg(ids.alias("ids"))
+    parts = ends.groupBy("key", F.shiftright("conv_id", _ID_RANGE_BITS).alias("id_range")).agg(ids.alias("ids"))
     in_order = parts.repartition("key").sortWithinPartitions("key", "id_range")
     return in_order.mapInArrow(digest, "key binary, ends_sha256 string")
 
