@@ -18,7 +18,7 @@ from tripgrid.operators.validation import FIX_ORDER
 from tripgrid.sources.storage import full_location, is_stored, next_version, read_stored, version_location, write_table
 
 _FIXES, _CUTS, _LAYOUT = "sorted_fixes", "slice_cuts", "sort_layout"
-_LAYOUT_SCHEMA = "number int, stamp string, columns string, bucketed_by array<string>, n_buckets int, has_copies boolean"
+_LAYOUT_DDL = "number int, stamp string, columns string, bucketed_by array<string>, n_buckets int, has_copies boolean"
 
 
 def write_sorted_fixes(fixes: DataFrame, folder: str, n_buckets: int | None = None) -> None:
@@ -35,7 +35,7 @@ def write_sorted_fixes(fixes: DataFrame, folder: str, n_buckets: int | None = No
         write_table(ordered.slices, folder, _CUTS, version=version)
     layout = {"number": version, "columns": ", ".join(map(" ".join, ordered.rows.dtypes)), "bucketed_by": ordered.part}
     layout |= {"stamp": stamp, "n_buckets": n_buckets, "has_copies": ordered.has_copies}
-    write_table(literal_table(spark, [layout], _LAYOUT_SCHEMA), folder, _LAYOUT)
+    write_table(literal_table(spark, [layout], _LAYOUT_DDL), folder, _LAYOUT)
 
 
 def has_sorted_fixes(spark: SparkSession, folder: str) -> bool:
