@@ -9,6 +9,9 @@ keeps every subtree together, and each task peels blocks of bounded size through
 block's first and last conversation can have members elsewhere. Those few stay open and are peeled in the next pass, as
 conversations with partial totals, until one block holds what is left. A prefix that is shared by any part of the
 corpus is just an open node of many blocks.
+
+Conversations too long for a row are cut into layers of depth, and all layers are peeled side by side. The lower ones
+are peeled twice: first to learn what each adds to the subtrees above it, then starting from those totals.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,22 +24,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tripgrid.functions.literals import named
 from tripgrid.llm.arrays import bounds_of, owners, ranges
-from tripgrid.llm.settings import BLOCK_TURNS
+from tripgrid.llm.conversations import TURN, in_layers, n_turns_in, number_turns
+from tripgrid.llm.settings import BLOCK_TURNS, PIECE_TURNS
 from tripgrid.llm.tables import settle
 from tripgrid.llm.texts import Bytes
-from tripgrid.operators.spreading import look_up, lookup_table, shuffle_width, union_all
-
-# In a path, a turn is 128 bits of the SHA-256 of its role and text, and the size of its text.
-_TURN = np.dtype([("digest", "V16"), ("n_bytes", ">u4")])
+from tripgrid.operators.spreading import distinct_keys, look_up, lookup_table, shuffle_width, union_all
 
 # What a node gathers. `saved_tokens` and `n_leaves` cover only its finished children until it is finished itself.
-_TOTALS = ("conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
-_CONV_ID, _N_CONVS, _N_CHILDREN, _N_LEAVES, _SAVED = range(len(_TOTALS))
+_TOTALS = ("conv_id", "start", "n_convs", "n_children", "n_leaves", "saved_tokens")
+_CONV_ID, _START, _N_CONVS, _N_CHILDREN, _N_LEAVES, _SAVED = range(len(_TOTALS))
+_LEAST = [_CONV_ID, _START]
 _NUMBERS = (*_TOTALS, "depth", "parent_conv_id")
 
 # An open node has its `path`. A finished one has a `key` if a path ended in it, and a `parent_key` if that is open.
@@ -67,69 +70,73 @@ class PrefixTrie(NamedTuple):
 
     def with_last_turns(self, rows: DataFrame) -> DataFrame:
         """The nodes with the `role` and `text` of their last turn, from the `rows` that `gather_turns` was given."""
-        turns = _plain_turns(rows)
-        depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text")).cast("long")
-        return self.nodes.join(turns.withColumn("depth", depth).drop("turn"), ["conv_id", "depth"], "left")
-
-
-def encode_turn(role: Column, text: Column) -> Column:
-    """The 20 bytes that stand for a turn, however long its text is. A null role or text counts as empty."""
-    role, text = _filled(role), _filled(text)
-    digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
-    return F.unhex(F.concat(F.substring(digest, 1, 32), F.lpad(F.hex(F.octet_length(text)), 8, "0")))
-
-
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """From rows of `conv_id`, `turn`, `role` and `text`, one per conversation with its encoded `turns` in order.
-
-    The order is by `turn`, null first, then by role and text. A repeated row is a turn of its own, and a row without a
-    `conv_id` is none. Texts are hashed where they are read; only those that have to break a tie are shuffled.
-    """
-    turns = _plain_turns(rows)
-    tied = turns.groupBy("conv_id", "turn").count().where(F.col("count") > 1)
-    tied = lookup_table(tied.select("conv_id", F.lit(True).alias("has_ties")).distinct())
-    tie_break, code = F.when(F.col("has_ties"), F.struct("role", "text")), encode_turn(F.col("role"), F.col("text"))
-    sortable = F.struct("turn", tie_break, code.alias("code")).alias("sortable")
-    by_conversation = look_up(turns, tied, "conv_id", "left").select("conv_id", sortable).groupBy("conv_id")
-    return by_conversation.agg(F.sort_array(F.collect_list("sortable"))["code"].alias("turns"))
+        return self.nodes.join(number_turns(rows), ["conv_id", "depth"], "left")
 
 
 def prefix_trie(conversations: DataFrame) -> PrefixTrie:
     """The trie with one node per distinct prefix of the `turns`, an array of `encode_turn`, of rows with a `conv_id`.
 
-    Null `turns` are none. Rows that repeat an id each count as a member. Without conversations there is no root either.
-    A conversation stays one row of 20 bytes a turn.
+    If the rows have a `piece` from 0, as those of `gather_turns` do, all pieces of an id are one conversation, which
+    may be of any length. Otherwise each row is a member of its own, also if it repeats an id. Null `turns` are none.
+    Without conversations there is no root either.
     """
-    path = F.unhex(F.array_join(F.transform("turns", lambda code: F.hex(code)), ""))
-    paths = conversations.select(F.col("conv_id").cast("long"), F.coalesce(path, F.lit(b"")).alias("path"))
+    path = F.coalesce(F.unhex(F.array_join(F.transform("turns", lambda code: F.hex(code)), "")), F.lit(b""))
+    piece = ["piece"] if "piece" in conversations.columns else []
+    paths = conversations.select(F.col("conv_id").cast("long"), *piece, path.alias("path"))
     paths = settle(paths.where(F.col("conv_id").isNotNull()))
-    first, *later = _peel_passes(paths)
+    is_deep = (F.col("piece") > 0) | (n_turns_in("path") >= PIECE_TURNS.get(paths.sparkSession))
+    if not piece or paths.where(is_deep).isEmpty():
+        return PrefixTrie(_peel(paths).drop("start"), _ends(paths))
+    return _trie_in_layers(paths, distinct_keys(paths.where(is_deep), "conv_id"))
+
+
+def _ends(paths: DataFrame) -> DataFrame:
+    return paths.select("conv_id", F.unhex(F.sha2("path", 256)).alias("key"))
+
+
+def _trie_in_layers(pieces: DataFrame, deep_ids: DataFrame) -> PrefixTrie:
+    """In a lower layer the node at depth 1 is the anchor, which the layer above already has among its deepest nodes."""
+    shallow = look_up(pieces, deep_ids, "conv_id", "left_anti").drop("piece")
+    layers = settle(in_layers(look_up(pieces, deep_ids, "conv_id", "left_semi")))
+    is_lower = F.col("start") > 0
+    given = settle(layers.join(_totals_below(layers), ["conv_id", "start"]))
+    top = _peel(given.where(~is_lower).unionByName(shallow, allowMissingColumns=True).fillna(0))
+    lower = _peel(given.where(is_lower)).where("depth > 1").withColumn("depth", F.col("start") + F.col("depth") - 1)
+    return PrefixTrie(top.union(lower).drop("start"), _ends(shallow).union(_ends(layers.where("last"))))
+
+
+def _totals_below(layers: DataFrame) -> DataFrame:
+    """What each row of `layers` brings up from beneath: the totals of the later anchors whose smallest member it is."""
+    # Whether a full row ends in a leaf shows only at the next anchor, so it must not count as one here.
+    is_full = n_turns_in("path") > PIECE_TURNS.get(layers.sparkSession)
+    lower_nodes = _peel(layers.where("start > 0").withColumn("n_children", is_full.cast("long")))
+    along = Window.partitionBy("conv_id").orderBy(F.desc("start"))
+    later = along.rowsBetween(Window.unboundedPreceding, -1)
+    n_children = F.lag("n_children").over(along)
+    # A next anchor without children is the very node that the row ends in, which counts itself as a leaf.
+    n_leaves = F.sum("n_leaves").over(later) - n_children.eqNullSafe(0).cast("long")
+    totals = {"n_children": n_children, "n_leaves": n_leaves, "saved_tokens": F.sum("saved_tokens").over(later)}
+    anchors = layers.select("conv_id", "start").join(lower_nodes.where("depth = 1"), ["conv_id", "start"], "left")
+    return anchors.select("conv_id", "start", *named(totals)).fillna(0)
+
+
+def _peel(paths: DataFrame) -> DataFrame:
+    """The nodes of these paths. A path that has no totals of its own is one member and nothing else."""
+    defaults = {name: F.lit(int(name == "n_convs")).cast("long") for name in _TOTALS if name not in paths.columns}
+    first, *later = _peel_passes(paths.withColumns(defaults))
     parents = union_all(later).select(F.col("key").alias("parent_key"), F.col("conv_id").alias("finished_as"))
     nodes = look_up(union_all([first, *later]), lookup_table(parents.dropna()), "parent_key", "left")
     parent = F.when(F.col("depth") > 0, F.coalesce("finished_as", "parent_conv_id")).alias("parent_conv_id")
-    return PrefixTrie(
-        nodes.select("conv_id", "depth", parent, *_TOTALS[1:], "key"),
-        paths.select("conv_id", F.unhex(F.sha2("path", 256)).alias("key")),
-    )
-
-
-def _filled(value: Column) -> Column:
-    return F.coalesce(value.cast("string"), F.lit(""))
-
-
-def _plain_turns(rows: DataFrame) -> DataFrame:
-    texts = (_filled(F.col(name)).alias(name) for name in ("role", "text"))
-    return rows.select(F.col("conv_id").cast("long"), "turn", *texts).where(F.col("conv_id").isNotNull())
+    return nodes.select("conv_id", "depth", parent, *_TOTALS[1:], "key")
 
 
-def _peel_passes(paths: DataFrame) -> Iterator[DataFrame]:
+def _peel_passes(rows: DataFrame) -> Iterator[DataFrame]:
     """The nodes that each pass finishes. The first pass is always spread over the cluster, so there are two or more."""
-    block_turns, n_cores = BLOCK_TURNS.get(paths.sparkSession), paths.sparkSession.sparkContext.defaultParallelism
-    rows = paths.withColumns({name: F.lit(int(name == "n_convs")).cast("long") for name in _TOTALS[1:]})
+    block_turns, n_cores = BLOCK_TURNS.get(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
     n_turns = _count_turns(rows)
     n_tasks = max(ceil(n_turns / block_turns), n_cores, 2)
     while True:
-        peeled = settle(_peel_pass(rows, min(n_tasks, max(shuffle_width(paths.sparkSession), 2)), block_turns))
+        peeled = settle(_peel_pass(rows, min(n_tasks, max(shuffle_width(rows.sparkSession), 2)), block_turns))
         yield peeled.where(F.col("path").isNull()).drop("path")
         if n_tasks == 1:
             return
@@ -141,8 +148,8 @@ def _peel_passes(paths: DataFrame) -> Iterator[DataFrame]:
         n_tasks = ceil(n_turns / block_turns)
 
 
-def _count_turns(rows: DataFrame) -> float:
-    return rows.agg(F.sum(F.length("path") / _TURN.itemsize + 1)).first()[0] or 1
+def _count_turns(rows: DataFrame) -> int:
+    return rows.agg(F.sum(n_turns_in("path") + 1)).first()[0] or 1
 
 
 def _peel_pass(rows: DataFrame, n_tasks: int, block_turns: int) -> DataFrame:
@@ -160,7 +167,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_turns: int) -> Iterator[pa.
     def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
         n_turns = 0
         for batch in batches:
-            bounds = n_turns + bounds_of(pc.binary_length(batch["path"]).to_numpy() // _TURN.itemsize + 1)
+            bounds = n_turns + bounds_of(pc.binary_length(batch["path"]).to_numpy() // TURN.itemsize + 1)
             n_turns = bounds[-1]
             for number, start, size in zip(*np.unique(bounds[:-1] // block_turns, True, return_counts=True)):
                 yield number, batch.slice(start, size)
@@ -172,8 +179,8 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_turns: int) -> Iterator[pa.
 def _peel_block(block: pa.Table, is_alone: bool) -> pa.RecordBatch:
     """Peel sorted paths down to the root. A node is known by one of the paths that start with it, its `row`."""
     paths = Bytes(block["path"])
-    turns, starts = paths.data.view(_TURN), paths.bounds[:-1] // _TURN.itemsize
-    lengths = np.diff(paths.bounds) // _TURN.itemsize
+    turns, starts = paths.data.view(TURN), paths.bounds[:-1] // TURN.itemsize
+    lengths = np.diff(paths.bounds) // TURN.itemsize
     shared = _turns_shared_with_previous(turns, starts, lengths)
     open_depth = np.full(len(block), -1) if is_alone else _turns_shared_with_an_end(shared, lengths)
     given = np.stack([block[name].to_numpy() for name in _TOTALS])
@@ -189,7 +196,7 @@ def _peel_block(block: pa.Table, is_alone: bool) -> pa.RecordBatch:
         merged, gathered = merged[order], np.hstack([stripped, given[:, ended]])[:, order]
         firsts = np.flatnonzero((shared[merged] < depth) | (np.arange(len(merged)) == 0))
         node_rows, node_totals = merged[firsts], np.add.reduceat(gathered, firsts, axis=1)
-        node_totals[_CONV_ID] = np.minimum.reduceat(gathered[_CONV_ID], firsts)
+        node_totals[_LEAST] = np.minimum.reduceat(gathered[_LEAST], firsts, axis=1)
         is_open = open_depth[node_rows] >= depth
 
         parents = np.searchsorted(node_rows, rows, "right") - 1

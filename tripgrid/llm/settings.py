@@ -26,3 +26,6 @@ BENCHMARK_BYTES = Setting("spark.tripgrid.llm.benchmarkBytes", 16 * 2**20)
 
 # Turns of conversations that one task peels at a time.
 BLOCK_TURNS = Setting("spark.tripgrid.llm.blockTurns", 2**18)
+
+# Turns of one conversation that are kept in one row.
+PIECE_TURNS = Setting("spark.tripgrid.llm.pieceTurns", 2**11)
