@@ -1,6 +1,7 @@
 """Every line of a damaged CSV file is kept or reported. All lines here, the corrupted ones too, are made up."""
 
 import csv
+import gzip
 import random
 from collections import Counter
 from dataclasses import replace
@@ -19,6 +20,7 @@ from tripgrid.sources import csv_records
 from tripgrid.sources.csv_exports import read_export
 from tripgrid.sources.csv_files import read_damaged_deliveries
 from tripgrid.sources.storage import read_stored
+from tripgrid.sources.tables import read_fixes_at
 
 KEPT = {
     "a,60,1,2,unit": ("a", "clean"),
@@ -134,3 +136,37 @@ def test_quoted_line_breaks_read_back_as_written_wherever_tasks_split_the_file(s
     records, _ = read_export(spark, str(tmp_path))
     assert_rows(records.fixes.select("order_id", "ts", "lat", "lon"), [row[:4] for row in rows])
     assert {row.verdict for row in records.account().collect()} == {"header", "clean"}
+
+
+def test_each_file_of_a_folder_reads_back_as_written_in_its_own_dialect(spark, tmp_path):
+    rng, expected = random.Random(2), []
+
+    def text():
+        return "".join(rng.choices(["é", "è", "1", '"', "\n", *csv_records.DELIMITERS], k=rng.randint(1, 5)))
+
+    for number, delimiter in enumerate(csv_records.DELIMITERS * 2):
+        point, encoding = "." if delimiter == "," else ",", "utf-8" if number < 4 else "latin-1"
+        rows = [(text(), f"{second}{point}5", f"1{point}25", f"-25{point}0E-1", text()) for second in range(60)]
+        with gzip.open(tmp_path / f"{number}.csv.gz", "wt", encoding=encoding, newline="") as file:
+            csv.writer(file, delimiter=delimiter).writerows([HEADER.split(","), *rows])
+        expected += [(row[0], f"{second}.5", 1.25, -2.5) for second, row in enumerate(rows)]
+    records, _ = read_export(spark, str(tmp_path))
+    assert_rows(records.fixes.select("order_id", "ts", "lat", "lon"), expected)
+    assert {row.verdict for row in records.account().collect()} == {"header", "clean"}
+
+
+def test_a_character_cut_in_half_does_not_change_the_id_of_its_line(spark, tmp_path):
+    lines = "\n".join([HEADER, "车,60,1,2,unit", "车,60,1,2,车"]).replace(",", "\t")
+    (tmp_path / "day.tsv.gz").write_bytes(gzip.compress(lines.encode()[:-1]))
+    assert_rows(read_fixes_at(spark, str(tmp_path)), [("车", MINUTE, 1.0, 2.0)] * 2)
+
+
+def test_lines_that_end_in_carriage_returns_alone_never_pass_for_a_header(spark, tmp_path):
+    write_csv(tmp_path / "in" / "windows.csv", ["b,60,1,2,unit\r"], HEADER + "\r")
+    write_csv(tmp_path / "in" / "old.csv", [], "\r".join([HEADER, "a,60,1,2,unit", "a,61,1,2,unit"]))
+    with pytest.raises(ValueError, match="old.csv ends lines with carriage returns alone"):
+        import_export(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    main(["import-export", f"{tmp_path}/in", f"{tmp_path}/out", "--carriage-returns"], spark)
+    assert_rows(trips_at(spark, f"{tmp_path}/out").select("order_id", "n_fixes"), [("a", 2), ("b", 1)])
+    account = read_stored(spark, f"{tmp_path}/out", "account").select("verdict", "n_lines")
+    assert_rows(account, [("header", 1), ("header", 1), ("clean", 1), ("clean", 2)])

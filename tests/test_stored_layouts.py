@@ -10,6 +10,8 @@ from tripgrid.cli import main
 from tripgrid.functions.grid import Grid
 from tripgrid.functions.layouts import FeatureLayout
 from tripgrid.jobs.inputs import examples_at, fixes_at, trips_at
+from tripgrid.jobs.retraining import review_merges
+from tripgrid.jobs.trip_table import build_trips
 from tripgrid.operators import ordering
 from tripgrid.operators.coverage import fixes_in_grids
 from tripgrid.operators.passages import clip_to_areas, summarize_passages
@@ -17,6 +19,7 @@ from tripgrid.operators.trips import number_fixes, path_cells, trip_steps
 from tripgrid.settings import PIECE_CELLS
 from tripgrid.sources.archive import read_archive, with_z_value, write_archive
 from tripgrid.sources.sorted_fixes import read_sorted_fixes, write_sorted_fixes
+from tripgrid.sources.storage import read_stored
 from tripgrid.sources.trip_store import FIXES, TripStore
 
 
@@ -57,6 +60,42 @@ def test_examples_come_from_the_merged_paths_without_reading_fixes(
     assert not any(FIXES in file for file in examples.inputFiles())
 
 
+def test_labelled_trips_come_from_the_merged_paths_without_sorting(
+    spark, merged_town, town_trips, no_sampling, tmp_path
+):
+    no_sampling()
+    expected = []
+    for trip in town_trips:
+        path = ([cell[axis] / 1000 for cell in trip.path] for axis in (0, 1))
+        expected.append((trip.id, len(set(trip.fixes)), len(trip.path), *path, *trip.label))
+    assert_rows(build_trips(spark, merged_town.folder, str(tmp_path)), expected)
+
+
+def test_a_review_tells_what_late_fixes_did_to_each_example(spark, tmp_path):
+    folder, road = f"{tmp_path}/store", [(0, east) for east in range(51)]
+    with pytest.raises(FileNotFoundError):
+        review_merges(spark, folder, str(tmp_path))
+    feed = [row for name in ("left alone", "waits", "swerves", "early", "late", "both") for row in drive(name, road)]
+    late = [fix("waits", 1, 0, 0), fix("swerves", 19, 1, 3), fix("early", 13, 1, 2), fix("late", 999, 1, 50), feed[0]]
+    late += [fix("both", -1, 1, 0), fix("both", 999, 1, 50), fix("grows", 999, 1, 49), fix("new", 0, 0, 0)]
+    TripStore.open(spark, folder).merge(fixes_of(spark, feed + drive("grows", road[:-1]))).merge(fixes_of(spark, late))
+    main(["review-merges", folder, str(tmp_path)], spark)
+    assert_rows(
+        read_stored(spark, str(tmp_path), "revisions").withColumn("label_shift_m", F.floor("label_shift_m")),
+        [
+            ("waits", 1, 50, 50, 0, None, "unchanged"),
+            ("swerves", 1, 50, 51, 0, 3, "unchanged"),
+            ("early", 1, 50, 51, 0, 2, "features"),
+            ("late", 1, 50, 51, 111, 50, "label"),
+            ("both", 2, 50, 52, 111, 0, "features_and_label"),
+            ("grows", 1, 49, 50, 111, 49, "new"),
+            ("new", 1, None, 0, None, None, "too_short"),
+        ],
+    )
+    from_nothing = review_merges(spark, folder, str(tmp_path), since=0)
+    assert_rows(from_nothing.groupBy("first_changed_pos", "example").count(), [(0, "new", 7), (None, "too_short", 1)])
+
+
 def test_a_merge_opens_only_the_stored_dates_that_it_touches(spark, tmp_path):
     def fixes(*days):
         ts = F.col("ts") + F.make_dt_interval(F.col("day"))

@@ -19,7 +19,7 @@ from tripgrid.streaming.ingest import DeliveryIngest, FixIngest
 from tripgrid.streaming.job import StreamJob
 from tripgrid.streaming.scoring import DestinationScores
 from tripgrid.streaming.sessions import TripSessions
-from tripgrid.streaming.trips import GridCrossings, LengthDistribution, TripTable
+from tripgrid.streaming.trips import GridCrossings, LengthDistribution, TripPaths, TripTable
 from tripgrid.streaming.zone_load import ZoneLoad
 
 BATCH_JOBS = (
@@ -51,11 +51,13 @@ BATCH_JOBS = (
     modelling.train_models,
     modelling.score_trips,
     retraining.start_serving,
+    retraining.review_merges,
     retraining.retrain,
 )
 STREAM_JOBS = {
     "fixes": FixIngest,
     "trips": TripTable,
+    "paths": TripPaths,
     "sessions": TripSessions,
     "crossings": GridCrossings,
     "zone-load": ZoneLoad,

@@ -29,14 +29,14 @@ def load_deliveries(spark: SparkSession, source: str, output: str) -> DataFrame:
     return job.result()
 
 
-def salvage_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
+def salvage_csv(spark: SparkSession, source: str, output: str, carriage_returns: bool = False) -> DataFrame:
     """Recover the readable `fixes` of a damaged CSV file or folder, and write its `quarantine` and its `account`.
 
     Each line is judged alone, so a stray quote costs that line at most. The account gives each file's lines and trips
     by verdict, and nothing is written unless it adds up to the file's physical lines. A rerun replaces the tables, and
-    trip jobs can start from `output`.
+    trip jobs can start from `output`. With `carriage_returns`, one of those also ends a line by itself.
     """
-    records, fixes = read_damaged_deliveries(spark, source)
+    records, fixes = read_damaged_deliveries(spark, source, carriage_returns)
     account, tables = records.account(), {"fixes": fixes, "quarantine": records.quarantine()}
     concurrently(spark, lambda name: write_table(tables[name], output, name), tables)
     return write_table(account, output, "account")

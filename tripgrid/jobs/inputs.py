@@ -1,6 +1,7 @@
 """What jobs start from: a table of fixes, or the output folder of a job that stored fixes or trips.
 
-Sorted fixes save the shuffle. Built trips and a store that fixes were merged into save reading the fixes at all.
+Sorted fixes save the shuffle. Built trips, a store that fixes were merged into and the paths that a stream keeps
+save reading the fixes at all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from tripgrid.operators.spreading import expand_range
 from tripgrid.operators.trips import MIN_PATH_LENGTH, Fixes, long_trips, path_cells, summarize_trips, trip_endpoints
 from tripgrid.operators.validation import FIX_COLUMNS
 from tripgrid.sources.sorted_fixes import has_sorted_fixes, read_sorted_fixes
-from tripgrid.sources.storage import is_stored, read_stored
+from tripgrid.sources.storage import has_files, is_stored, read_stored
 from tripgrid.sources.tables import read_fixes_at
 from tripgrid.sources.trip_store import TripStore
+from tripgrid.streaming.trips import TripPaths
 
 _EXAMPLE_COLUMNS = ["order_id", "split", "path_length", "lat_features", "lon_features", "label_lat", "label_lon"]
 
@@ -38,10 +40,17 @@ def trip_fixes_at(spark: SparkSession, source: str) -> Fixes:
     return read_sorted_fixes(spark, source) if has_sorted_fixes(spark, source) else fixes_at(spark, source)
 
 
+def kept_paths_at(spark: SparkSession, source: str) -> TripStore | TripPaths | None:
+    """The `trips` and `path_cells` that merges or a stream keep current in `source`, if either does."""
+    if (store := TripStore.open(spark, source)).versions:
+        return store
+    return TripPaths(spark, source) if has_files(spark, source, TripPaths.legs_table) else None
+
+
 def trips_at(spark: SparkSession, source: str) -> DataFrame:
     """One row per trip with at least `order_id`, `n_fixes` and `path_length`."""
-    if (store := TripStore.open(spark, source)).versions:
-        return store.trips()
+    if kept := kept_paths_at(spark, source):
+        return kept.trips()
     if is_stored(spark, source, "trips"):
         return read_stored(spark, source, "trips")
     return summarize_trips(trip_fixes_at(spark, source))
@@ -49,9 +58,9 @@ def trips_at(spark: SparkSession, source: str) -> DataFrame:
 
 def examples_at(spark: SparkSession, source: str, layout: FeatureLayout) -> DataFrame:
     """One example per long trip: its split, `path_length`, the layout's features on each axis, and its labels."""
-    if (store := TripStore.open(spark, source)).versions:
-        cells = store.path_cells(None if layout.needs_finished_trip else layout.front)
-        examples = layout_examples(cells, store.trips().select("order_id", *labels()), {0: layout})
+    if kept := kept_paths_at(spark, source):
+        cells = kept.path_cells(None if layout.needs_finished_trip else layout.front)
+        examples = layout_examples(cells, kept.trips().select("order_id", *labels()), {0: layout})
     elif is_stored(spark, source, "trips"):
         trips = long_trips(read_stored(spark, source, "trips"), max(MIN_PATH_LENGTH, layout.min_length))
         features = {f"{axis}_features": layout.cut(F.col(f"path_{axis}")) for axis in AXES}

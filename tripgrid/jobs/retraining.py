@@ -11,7 +11,8 @@ from tripgrid.jobs.profiling import profile_lengths
 from tripgrid.models.store import load_predictors, save_predictors
 from tripgrid.models.trees import evaluate, fit_all, per_axis, store_examples
 from tripgrid.operators.features import DEFAULT_FRONT
-from tripgrid.operators.spreading import union_all
+from tripgrid.operators.revisions import first_changes, revised_trips, with_example_effect
+from tripgrid.operators.spreading import lookup_table, union_all
 from tripgrid.sources.storage import is_stored, materialize, read_stored, write_table
 from tripgrid.sources.trip_store import TripStore
 
@@ -23,6 +24,24 @@ def start_serving(spark: SparkSession, source: str, output: str, models: str, fr
     save_predictors(spark, fit_all(per_axis(front=front), examples.where(in_split(TRAIN))), models)
 
 
+def review_merges(
+    spark: SparkSession, source: str, output: str, since: int = -1, front: int = DEFAULT_FRONT
+) -> DataFrame:
+    """Write `revisions`: what merges into the store `source` did to each trip's path, label and training example.
+
+    The store is compared with its state after the first `since` merges; a negative number counts from the end, so by
+    default the last merge is reviewed. No fixes are read, and only the paths of the trips that gained any are compared.
+    """
+    after = TripStore.open(spark, source)
+    if not after.versions:
+        raise FileNotFoundError(f"no fixes were merged into {source}")
+    before = TripStore(spark, source, after.versions[:since])
+    revised = materialize(revised_trips(before.trips(), after.trips()))
+    order_ids = lookup_table(revised.select("order_id"))
+    changes = first_changes(before.path_cells(of_trips=order_ids), after.path_cells(of_trips=order_ids))
+    return write_table(with_example_effect(revised.join(changes, "order_id", "left"), front), output, "revisions")
+
+
 def retrain(spark: SparkSession, source: str, output: str, models: str) -> DataFrame:
     """Merge CSV deliveries into the store `output`, profile it, and replace those `models` that a refit beats.
 

@@ -55,6 +55,11 @@ SELECT bin::INT AS bin, low + (bin - 1) * (high - low) / 30 AS bin_low, low + bi
         WHERE bin = if(high = low, 1, least(30, 1 + 30 * (n_trips - low) // (high - low)))) AS n_lengths
 FROM (SELECT unnest(range(1, 31)) AS bin, min(n_trips) AS low, max(n_trips) AS high FROM distribution)"""
 
+TRIPS_AS_TEXT = """
+SELECT order_id, n_fixes, path_length, coalesce(cells, '') AS path_text, last_lat AS label_lat, last_lon AS label_lon
+FROM trips
+LEFT JOIN (SELECT order_id, string_agg(cell, ',' ORDER BY pos) AS cells FROM path GROUP BY order_id) USING (order_id)"""
+
 WITH_TRIPS = f"WITH RECURSIVE {FIXES.format(source='gps_fixes')}"
 WITH_DISTINCT_TRIPS = f"WITH {FIXES.format(source='(SELECT DISTINCT order_id, ts, lat, lon FROM gps_fixes)')}"
 WITH_CSV_TRIPS = f"WITH {CSV_FIXES}, {FIXES.format(source='csv_fixes')}"

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgrid.jobs import ingest, profiling, retraining
-from tripgrid.plans.definitions import COUNT_HISTOGRAM, CSV_FIXES, FIXES, WITH_CSV_TRIPS
+from tripgrid.jobs import ingest, profiling, retraining, trip_table
+from tripgrid.plans.definitions import COUNT_HISTOGRAM, CSV_FIXES, FIXES, TRIPS_AS_TEXT, WITH_CSV_TRIPS, metres
 from tripgrid.sources.csv_files import restore_deliveries
 from tripgrid.sources.storage import new_work_folder
 from tripgrid.sources.tables import read_table, table_location
@@ -15,6 +15,18 @@ def _delivered_files(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def _merged_store(spark: SparkSession, data_dir: str) -> str:
+    store = new_work_folder(spark, "trip-store")
+    ingest.merge_fixes(spark, table_location(data_dir, "gps_fixes"), store)
+    ingest.merge_deliveries(spark, _delivered_files(spark, data_dir), store)
+    return store
+
+
+_FEED = "SELECT DISTINCT order_id, ts, lat, lon FROM gps_fixes"
+_FEED_TRIPS = FIXES.format(source=f"({_FEED})")
+_MERGED_TRIPS = FIXES.format(source=f"({_FEED} UNION SELECT order_id, ts, lat, lon FROM csv_fixes)")
+
+
 def csv_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV files to compressed trips, the trips per length, and a 30-bin histogram of those counts."""
     return profiling.profile_deliveries(spark, _delivered_files(spark, data_dir), new_work_folder(spark, "profile"))
@@ -52,6 +64,37 @@ FROM trips
 JOIN (SELECT order_id, count(*) FILTER (is_added) AS n_added FROM fixes GROUP BY order_id) USING (order_id)"""
 
 
+def merged_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the CSV deliveries into the feed's store, and build the labelled trip table from the stored paths alone."""
+    folder = new_work_folder(spark, "trip-table")
+    trip_table.build_trips(spark, _merged_store(spark, data_dir), folder)
+    return trip_table.read_trips_as_text(spark, folder)
+
+
+MERGED_TRIP_TABLE_SQL = f"WITH {CSV_FIXES}, {_MERGED_TRIPS} {TRIPS_AS_TEXT}"
+
+
+def delivery_trip_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each trip that the CSV deliveries add to how its path, its label and its training example changed."""
+    return retraining.review_merges(spark, _merged_store(spark, data_dir), new_work_folder(spark, "review"), since=1)
+
+
+_WHOLE_PATHS = """
+SELECT order_id, n_fixes, path_length, last_lat AS lat, last_lon AS lon, cells
+FROM trips LEFT JOIN (SELECT order_id, list(cell ORDER BY pos) AS cells FROM path GROUP BY order_id) USING (order_id)"""
+
+DELIVERY_TRIP_REVISIONS_SQL = f"""
+WITH {CSV_FIXES}, earlier AS (WITH {_FEED_TRIPS} {_WHOLE_PATHS}), later AS (WITH {_MERGED_TRIPS} {_WHOLE_PATHS})
+SELECT order_id, b.n_fixes - coalesce(a.n_fixes, 0) AS n_added, a.path_length AS length_before, b.path_length,
+       {metres("a.", "b.")} AS label_shift_m,
+       list_min([p FOR p IN range(b.path_length) IF a.cells[p + 1] IS DISTINCT FROM b.cells[p + 1]])
+           AS first_changed_pos,
+       CASE WHEN b.path_length < 50 THEN 'too_short' WHEN coalesce(a.path_length, 0) < 50 THEN 'new'
+            WHEN a.cells[:3] <> b.cells[:3] THEN if((a.lat, a.lon) = (b.lat, b.lon), 'features', 'features_and_label')
+            ELSE if((a.lat, a.lon) = (b.lat, b.lon), 'unchanged', 'label') END AS example
+FROM later b LEFT JOIN earlier a USING (order_id) WHERE n_added > 0"""
+
+
 def retrain_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the feed, merge the CSV deliveries, retrain, and tell which model of each kind and axis now serves."""
     store, models = new_work_folder(spark, "trip-store"), new_work_folder(spark, "models")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.plans.definitions import WITH_CSV_TRIPS, WITH_DISTINCT_TRIPS, WITH_TRIPS
+from tripgrid.plans.trips import COMPRESS_TRIPS_SQL
 from tripgrid.sources.csv_files import read_deliveries, restore_deliveries
 from tripgrid.sources.feeds import in_arrival_order, read_feed
 from tripgrid.sources.storage import new_work_folder
@@ -15,7 +16,7 @@ from tripgrid.streaming.ingest import FixIngest
 from tripgrid.streaming.job import StreamJob
 from tripgrid.streaming.scoring import DestinationScores
 from tripgrid.streaming.sessions import TripSessions
-from tripgrid.streaming.trips import GridCrossings, LengthDistribution, TripTable
+from tripgrid.streaming.trips import GridCrossings, LengthDistribution, TripPaths, TripTable
 from tripgrid.streaming.zone_load import ZoneLoad
 
 
@@ -44,6 +45,14 @@ STREAM_TRIP_TABLE_SQL = f"""{WITH_DISTINCT_TRIPS}
 SELECT order_id, n_fixes, path_length, first_ts, last_ts, last_lat, last_lon FROM trips"""
 
 
+def stream_compress_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the cells that each trip enters from the live feed, rerouting and renumbering its path for late fixes."""
+    return _replay(TripPaths(spark, new_work_folder(spark, "paths")), data_dir)
+
+
+STREAM_COMPRESS_TRIPS_SQL = COMPRESS_TRIPS_SQL
+
+
 def stream_csv_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the number of trips per path length current as CSV files arrive."""
     job, landing = LengthDistribution(spark, new_work_folder(spark, "lengths")), new_work_folder(spark, "landing")

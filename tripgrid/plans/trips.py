@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripgrid.functions.grid import AXES, cell_degrees
 from tripgrid.jobs import archiving, trip_table
 from tripgrid.operators import motion, sectors, trips
-from tripgrid.plans.definitions import WITH_DISTINCT_TRIPS, WITH_TRIPS, metres
+from tripgrid.plans.definitions import TRIPS_AS_TEXT, WITH_DISTINCT_TRIPS, WITH_TRIPS, metres
 from tripgrid.sources.sorted_fixes import read_sorted_fixes
 from tripgrid.sources.storage import new_work_folder
 from tripgrid.sources.tables import read_fixes, table_location
@@ -62,10 +62,7 @@ def build_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_table.read_trips_as_text(spark, folder)
 
 
-BUILD_TRIP_TABLE_SQL = f"""{WITH_TRIPS}
-SELECT order_id, n_fixes, path_length, coalesce(cells, '') AS path_text, last_lat AS label_lat, last_lon AS label_lon
-FROM trips
-LEFT JOIN (SELECT order_id, string_agg(cell, ',' ORDER BY pos) AS cells FROM path GROUP BY order_id) USING (order_id)"""
+BUILD_TRIP_TABLE_SQL = WITH_TRIPS + TRIPS_AS_TEXT
 
 
 def sector_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,17 @@ _ISO_TIME = r"\A\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ZONE_OFFSET = r":[0-9.]+ ?(?:Z|UTC|[+-][0-9]{2}(?::?[0-9]{2})?)\s*\z"
 
 
-def read_export(spark: SparkSession, location: str, require_times: bool = True) -> tuple[CsvRecords, list[DataFrame]]:
+def read_export(
+    spark: SparkSession, location: str, require_times: bool = True, carriage_returns: bool = False
+) -> tuple[CsvRecords, list[DataFrame]]:
     """The records of an export, and its fixes in one table per kind of time, with a `ts` that is only good for order.
 
     A `TimeStamp` is a number, an ISO time, or other text with a digit, which sorts bytewise. Trips may differ in their
     kind. Within a trip different kinds have no order, so its commonest kind stays, of equally common ones the first
     named here, and its other rows are quarantined as `MIXED_TIME`.
     """
-    records = CsvRecords.read(spark, location, Rules(_kind_of_time, _degrees, True)).with_line_breaks_in_quotes()
+    rules = Rules(_kind_of_time, _degrees, True)
+    records = CsvRecords.read(spark, location, rules, carriage_returns).with_line_breaks_in_quotes()
     n_rows, kinds = records.rows.where(_is_data()).agg(F.count("*"), F.collect_set("kind_of_time")).first()
     if require_times and n_rows and not kinds:
         raise ValueError(f"none of the {n_rows} rows in {location} has a usable TimeStamp")

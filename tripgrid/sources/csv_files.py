@@ -18,14 +18,16 @@ _EPOCH_SECONDS = r"\A[0-9]{1,10}\z"
 _PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def read_damaged_deliveries(spark: SparkSession, location: str) -> tuple[CsvRecords, DataFrame]:
+def read_damaged_deliveries(
+    spark: SparkSession, location: str, carriage_returns: bool = False
+) -> tuple[CsvRecords, DataFrame]:
     """The judged lines of deliveries whose columns may come in any order, and their clean and salvaged fixes."""
     rules = Rules(
         kind_of_time=lambda text: F.when(text.rlike(_EPOCH_SECONDS), "seconds"),
         degrees=lambda text: F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")),
         salvages_extra_fields=False,
     )
-    records = CsvRecords.read(spark, location, rules)
+    records = CsvRecords.read(spark, location, rules, carriage_returns)
     fixes = records.fixes.withColumn("ts", from_epoch_seconds(F.col("ts").cast("bigint")))
     return records, fixes.select(*FIX_COLUMNS)
 

@@ -9,6 +9,9 @@ close right before a comma or the line's end. The verdicts are:
 - `clean`: it holds a fix, and as many sound fields as the header has;
 - `salvaged`: it holds a fix, but a later field is missing or unsound;
 - `quarantined`: anything else, with a `reason`.
+
+A file's header also tells which of the `DELIMITERS` it uses. Where that is no comma, it takes the comma's part in these
+rules, and numbers may have a decimal comma. Text that is not UTF-8 is read as Latin-1, so that ids stay distinct.
 """
 
 from collections.abc import Callable
@@ -25,6 +28,7 @@ from tripgrid.operators.validation import FLAWS, VALID, with_verdict
 from tripgrid.sources.storage import materialize, new_work_folder, write_table
 
 NEEDED_COLUMNS = ("OrderID", "TimeStamp", "lat", "lon")
+DELIMITERS = (",", ";", "\t", "|")
 HEADER_LINE, BLANK, CLEAN, SALVAGED, QUARANTINED = "header", "blank", "clean", "salvaged", "quarantined"
 REASONS = (*FLAWS, "broken_quote", "too_few_fields", "too_many_fields")
 
@@ -38,6 +42,7 @@ _ALL_SOUND = rf"\A(?:{FIELD},)*+{FIELD}\z"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CLOSES_QUOTE = rf'\A{_QUOTED_TEXT}"(?:,|\z)'
 _FITS_IN_QUOTE = rf'\A{_QUOTED_TEXT}(?:",|"?\z)'
+_DECIMAL_COMMA = r"\A(\s*[+-]?[0-9]+),([0-9]+(?:[eE][+-]?[0-9]+)?\s*)\z"
 _PLACE = ("file", "block", "serial")
 
 
@@ -66,10 +71,15 @@ class CsvRecords:
     has_open_quotes: bool
 
     @classmethod
-    def read(cls, spark: SparkSession, location: str, rules: Rules) -> "CsvRecords":
-        """One record per line of a file, or of all files under a folder. A header that lacks a column is an error."""
-        files, observed = _describe_files(_physical_lines(spark, location)), Observation()
-        judged = _judge(_physical_lines(spark, location).withColumn("n_lines", F.lit(1).cast("long")), files, rules)
+    def read(cls, spark: SparkSession, location: str, rules: Rules, carriage_returns: bool = False) -> "CsvRecords":
+        """One record per line of a file, or of all files under a folder. A header that lacks a column is an error.
+
+        Lines end with a line feed, and if so asked also with `carriage_returns` alone. A file of that kind is otherwise
+        refused, since all of it would pass for its header.
+        """
+        files, observed = _describe_files(_physical_lines(spark, location, carriage_returns)), Observation()
+        lines = _physical_lines(spark, location, carriage_returns).withColumn("n_lines", F.lit(1).cast("long"))
+        judged = _judge(lines, files, rules)
         judged = judged.observe(observed, F.count("*").alias("n_lines"), F.bool_and("is_sound").alias("all_sound"))
         rows = write_table(judged, new_work_folder(spark, "csv"), "lines")
         n_physical = files.agg(F.sum("n_physical_lines")).first()[0] or 0
@@ -139,19 +149,35 @@ def holds_fix() -> Column:
     return F.col("verdict").isin(CLEAN, SALVAGED)
 
 
-def _physical_lines(spark: SparkSession, location: str) -> DataFrame:
+def _physical_lines(spark: SparkSession, location: str, carriage_returns: bool) -> DataFrame:
     """Each `line` with its `file`, the `block` of the file that a task read, and a `serial` that counts up in that."""
-    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(location, lineSep=None if carriage_returns else "\n", recursiveFileLookup=True)
     lines = lines.select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
     return lines.toDF(*_PLACE, "line")
 
 
 def _text() -> Column:
-    """The `line` without the carriage return of a Windows line end."""
-    line = F.col("line")
+    """The `line`, as Latin-1 if it is not UTF-8, without the carriage return of a Windows line end."""
+    line = F.coalesce(F.try_validate_utf8("line"), F.decode(F.col("line").cast("binary"), "ISO-8859-1"))
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def _in_own_encoding(field: Column) -> Column:
+    """A field of `_text` that is UTF-8 by itself stays so, even if damage elsewhere made its line Latin-1."""
+    as_written = F.when(~F.is_valid_utf8("line"), F.encode(field, "ISO-8859-1").cast("string"))
+    return F.coalesce(F.try_validate_utf8(as_written), field)
+
+
+def _swapped(text: Column, delimiter: Column) -> Column:
+    """The text with commas and `delimiter` exchanged, so that the rules for commas apply. Twice gives the text back."""
+    pair = F.concat(delimiter, F.lit(","))
+    return F.when(delimiter == ",", text).otherwise(F.call_function("translate", text, pair, F.reverse(pair)))
+
+
+def _with_decimal_point(field: Column) -> Column:
+    return F.when(F.col("delimiter") == ",", field).otherwise(F.regexp_replace(field, _DECIMAL_COMMA, "$1.$2"))
+
+
 def _sound_fields(text: Column) -> Column:
     """The fields before the first unsound one, as written."""
     quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD), 1)
@@ -164,29 +190,44 @@ def _unquoted(field: Column) -> Column:
 
 
 def _describe_files(lines: DataFrame) -> DataFrame:
-    """A lookup table of each file's `header`, `n_physical_lines`, `width`, and the `places` of the needed columns."""
+    """A lookup table of each file's `header`, `n_physical_lines`, `delimiter`, `width` and needed columns' `places`."""
     may_be_header = (F.col("block") == 0) & (_text() != "")
     header = F.min(F.when(may_be_header, F.struct("serial", _text().alias("text"))))["text"]
-    names = F.transform(_sound_fields(F.col("header")), lambda name: F.lower(F.trim(_unquoted(name))))
-    places = F.array(*(F.array_position(names, name.lower()).cast("int") - 1 for name in NEEDED_COLUMNS))
     files = lines.groupBy("file").agg(header.alias("header"), F.count("*").alias("n_physical_lines"))
-    files = lookup_table(files.withColumns({"width": F.size(names), "places": places}))
-    if faulty := files.where(F.array_min("places") < 0).first():
+    files = files.withColumn("best", F.array_max(F.array(*map(_header_reading, DELIMITERS))))
+    files = lookup_table(files.select("*", "best.delimiter", "best.width", "best.places").drop("best"))
+    checked = files.select("file", "places", F.col("header").rlike(r"\r[^\r]").alias("has_more_lines"))
+    if faulty := checked.where(F.col("has_more_lines") | (F.array_min("places") < 0)).first():
+        if faulty.has_more_lines:
+            raise ValueError(f"{faulty.file} ends lines with carriage returns alone; read it with `carriage_returns`")
         missing = (name for name, place in zip(NEEDED_COLUMNS, faulty.places) if place < 0)
         raise ValueError(f"the header of {faulty.file} lacks {', '.join(missing)}")
     return files
 
 
+def _header_reading(delimiter: str) -> Column:
+    """The `header` cut at a delimiter. The greatest reading names the most needed columns, by the first delimiter."""
+    fields = _sound_fields(_swapped(F.col("header"), F.lit(delimiter)))
+    names = F.transform(fields, lambda name: F.lower(F.trim(_unquoted(name))))
+    places = F.array(*(F.array_position(names, name.lower()).cast("int") - 1 for name in NEEDED_COLUMNS))
+    rank = {"n_found": F.size(F.array_remove(places, -1)), "preference": F.lit(-DELIMITERS.index(delimiter))}
+    return F.struct(*named({**rank, "delimiter": F.lit(delimiter), "width": F.size(names), "places": places}))
+
+
 def _judge(lines: DataFrame, files: DataFrame, rules: Rules) -> DataFrame:
     """Add the columns of `CsvRecords.rows`, whether the record `is_sound`, and whether it also `is_complete`."""
-    order_id, time, lat, lon = (F.col("needed")[place] for place in range(len(NEEDED_COLUMNS)))
-    needed = F.array(*(_unquoted(F.get("fields", F.col("places")[place])) for place in range(len(NEEDED_COLUMNS))))
-    text, is_sound, n_fields = F.col("text"), F.col("is_sound"), F.size("fields")
+    names = [f"{name}_field" for name in NEEDED_COLUMNS]
+    order_id, time, lat, lon = map(F.col, names)
+    needed = {name: _unquoted(F.get("fields", F.col("places")[place])) for place, name in enumerate(names)}
+    text, delimiter, is_sound, n_fields = F.col("text"), F.col("delimiter"), F.col("is_sound"), F.size("fields")
     read = (
         look_up(lines, files, "file")
-        .withColumn("text", _text())
+        .withColumn("as_written", _text())
+        .withColumn("text", _swapped(F.col("as_written"), delimiter))
         .withColumns({"fields": _sound_fields(text), "is_sound": ~text.contains('"') | text.rlike(_ALL_SOUND)})
-        .withColumns({"needed": needed, "is_complete": is_sound & (n_fields == F.col("width"))})
+        .withColumns({**needed, "is_complete": is_sound & (n_fields == F.col("width"))})
+        .withColumns({name: _swapped(F.col(name), delimiter) for name in names})
+        .withColumns(dict(zip(names, [_in_own_encoding(order_id), *map(_with_decimal_point, (time, lat, lon))])))
         .withColumns({"kind_of_time": rules.kind_of_time(time), "lat": rules.degrees(lat), "lon": rules.degrees(lon)})
         .withColumns({"order_id": F.nullif(order_id, F.lit("")), "ts": F.col("kind_of_time")})
     )
@@ -198,7 +239,7 @@ def _judge(lines: DataFrame, files: DataFrame, rules: Rules) -> DataFrame:
     )
     verdict = (
         F.when(text == "", BLANK)
-        .when(text == F.col("header"), HEADER_LINE)
+        .when(F.col("as_written") == F.col("header"), HEADER_LINE)
         .when(F.col("reason").isNotNull(), QUARANTINED)
         .otherwise(F.when(F.col("is_complete"), CLEAN).otherwise(SALVAGED))
     )
@@ -207,7 +248,7 @@ def _judge(lines: DataFrame, files: DataFrame, rules: Rules) -> DataFrame:
         "reason": F.when(F.col("verdict") == QUARANTINED, F.col("reason")),
         "ts": time,
     }
-    kept = ["verdict", "order_id", "kind_of_time", "lat", "lon", "is_sound", "is_complete"]
+    kept = ["verdict", "order_id", "kind_of_time", "lat", "lon", "delimiter", "is_sound", "is_complete"]
     judged = with_verdict(read).withColumn("reason", reason).withColumn("verdict", verdict)
     return judged.select(*lines.drop("line").columns, *named(outcome), *kept)
 
@@ -215,7 +256,8 @@ def _judge(lines: DataFrame, files: DataFrame, rules: Rules) -> DataFrame:
 def _pair_up_quotes(lines: DataFrame) -> DataFrame:
     """Number each `run` of lines that could continue each other, and in it each `record` between two odd quotes."""
     steps = order_rows(lines, ["file"], ["line_no"]).with_previous()
-    continues = F.col("line_no").eqNullSafe(F.col("prev_line_no") + 1) & _text().rlike(_FITS_IN_QUOTE)
+    fits = _swapped(_text(), F.col("delimiter")).rlike(_FITS_IN_QUOTE)
+    continues = F.col("line_no").eqNullSafe(F.col("prev_line_no") + 1) & fits
     runs = steps.with_running_total("run", ~continues)
     is_odd = (F.regexp_count("line", F.lit('"')) % 2 == 1) & (continues | ~F.col("is_sound"))
     runs = materialize(runs.rows.select(*lines.columns, "run", is_odd.alias("is_odd")))

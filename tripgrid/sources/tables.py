@@ -19,6 +19,8 @@ SCHEMAS = {
     "feature_specs": "spec_id bigint, front int, middle int, back int",
 }
 
+_CSV_ENDINGS = (".csv", ".csv.gz", ".tsv", ".tsv.gz")
+
 # Grids and feature layouts are job parameters: each one adds a pass of work over every trip.
 MAX_PARAMETER_ROWS = 10_000
 
@@ -32,8 +34,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_fixes_at(spark: SparkSession, location: str) -> DataFrame:
-    """The valid fixes of a Parquet table, or of a file or a folder of files whose names end in `.csv`."""
-    is_csv = location.lower().endswith(".csv") or has_files(spark, location, "*.csv")
+    """The valid fixes of a Parquet table, or of a file or a folder of files named `.csv` or `.tsv`, also gzipped."""
+    is_csv = location.lower().endswith(_CSV_ENDINGS) or has_files(spark, location, "*{" + ",".join(_CSV_ENDINGS) + "}")
     return valid_fixes(read_fix_csv(spark, location) if is_csv else spark.read.schema(FIX_SCHEMA).parquet(location))
 
 

@@ -58,9 +58,14 @@ class TripStore:
         """Each trip's `n_fixes`, `path_length`, `first_ts` and last fix."""
         return first_rows(self._read(TRIPS), ["order_id"], [F.desc("version")]).drop("version", "place")
 
-    def path_cells(self, front: int | None = None) -> DataFrame:
-        """`pos`, `lat_cell`, `lon_cell` and `path_length` of every cell of every path, or of its first `front`."""
+    def path_cells(self, front: int | None = None, of_trips: DataFrame | None = None) -> DataFrame:
+        """`pos`, `lat_cell`, `lon_cell` and `path_length` of every cell of every path, or of its first `front`.
+
+        With `of_trips`, a table of distinct `order_id`s, only their paths are put together.
+        """
         key, stored = [*_PIECE, "version"], self._read(PATHS)
+        if of_trips is not None:
+            stored = look_up(stored, of_trips, "order_id", "left_semi")
         pieces, cells = _placed(stored).select(*key, "start", "n_skipped", "path_length"), F.col("cells")
         if front is not None:
             pieces, cells = pieces.where(F.col("start") < front), F.slice(cells, 1, front + 1)
