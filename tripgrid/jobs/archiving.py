@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.jobs.inputs import fixes_at, trip_fixes_at
-from tripgrid.operators.passages import clip_to_areas, summarize_passages
+from tripgrid.operators.corridors import corridor_cells
+from tripgrid.operators.passages import clip_to_areas, clip_to_cells, summarize_passages
+from tripgrid.operators.validation import valid_fixes
 from tripgrid.sources.archive import ROW_GROUP_BYTES, read_archive, write_archive
 from tripgrid.sources.sorted_fixes import write_sorted_fixes
 from tripgrid.sources.storage import write_table
-from tripgrid.sources.tables import read_grids_at
+from tripgrid.sources.tables import SCHEMAS, read_grids_at
 
 
 def sort_fixes(spark: SparkSession, source: str, output: str, n_buckets: int = 0) -> None:
@@ -18,15 +20,38 @@ def sort_fixes(spark: SparkSession, source: str, output: str, n_buckets: int = 0
     write_sorted_fixes(fixes_at(spark, source), output, n_buckets)
 
 
-def archive_fixes(spark: SparkSession, source: str, output: str, row_group_bytes: int = ROW_GROUP_BYTES) -> DataFrame:
-    """Write `archive`: every valid fix with its position in its trip, laid out by area. A rerun replaces it."""
-    return write_archive(trip_fixes_at(spark, source), output, row_group_bytes)
+def archive_fixes(
+    spark: SparkSession, source: str, output: str, row_group_bytes: int = ROW_GROUP_BYTES, period_days: int = 0
+) -> DataFrame:
+    """Write `archive`: every valid fix with its position in its trip, laid out by area. A rerun replaces it.
+
+    If searches will name their times, give their usual span as `period_days`, and they skip the other periods.
+    """
+    return write_archive(trip_fixes_at(spark, source), output, row_group_bytes, period_days)
 
 
-def clip_trips(spark: SparkSession, source: str, output: str, areas: str) -> DataFrame:
+def clip_trips(
+    spark: SparkSession, source: str, output: str, areas: str, since: str = "", until: str = ""
+) -> DataFrame:
     """Cut every unbroken passage through each area out of an archive, and write `area_fixes` and `passages`.
 
-    `areas` is a Parquet table with the columns of `grid_specs`. They may overlap.
+    `areas` is a Parquet table with the columns of `grid_specs`. They may overlap. Passages are also cut at the ISO
+    times `since` and `until`, if given.
     """
-    clipped = clip_to_areas(read_archive(spark, source), read_grids_at(spark, areas))
+    clipped = clip_to_areas(read_archive(spark, source, since, until), read_grids_at(spark, areas))
     return write_table(summarize_passages(write_table(clipped, output, "area_fixes", ("grid_id",))), output, "passages")
+
+
+def clip_corridors(
+    spark: SparkSession, source: str, output: str, routes: str, reach: int = 1, since: str = "", until: str = ""
+) -> DataFrame:
+    """Cut every unbroken passage along each route out of an archive, and write `corridor_fixes` and `passages`.
+
+    `routes` is a Parquet table with the columns of `template_fixes`. A route's corridor is the cells within `reach`
+    cells of its fixes. Passages are also cut at the ISO times `since` and `until`, if given.
+    """
+    drives = valid_fixes(spark.read.schema(SCHEMAS["template_fixes"]).parquet(routes), "template_id")
+    corridors = corridor_cells(drives, "template_id", reach)
+    clipped = clip_to_cells(read_archive(spark, source, since, until), corridors, "template_id")
+    passages = summarize_passages(write_table(clipped, output, "corridor_fixes"), "template_id")
+    return write_table(passages, output, "passages")

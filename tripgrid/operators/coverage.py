@@ -30,10 +30,10 @@ def _inside(prefix: str = "") -> Column:
     return lat & lon
 
 
-def _near_any(grids: Sequence[Grid]) -> Column:
+def near_any(grids: Sequence[Grid]) -> Column:
     """Whether a position lies in any of the grids or up to two cells beyond, in terms that a file scan can use."""
     if len(grids) > 1:
-        return _near_any(grids[::2]) | _near_any(grids[1::2])
+        return near_any(grids[::2]) | near_any(grids[1::2])
     if not grids or not grids[0].cells_per_degree:
         return F.lit(bool(grids))
     (grid,) = grids
@@ -46,7 +46,7 @@ def _near_any(grids: Sequence[Grid]) -> Column:
 
 def fixes_in_grids(fixes: DataFrame, grids: Mapping[int, Grid]) -> DataFrame:
     """Each fix once for every grid that it lies in, with that `grid_id`. The scan skips data from other regions."""
-    near = fixes.where(_near_any(list(grids.values())))
+    near = fixes.where(near_any(list(grids.values())))
     return _per_grid(near, grids).where(_inside()).select("grid_id", *fixes.columns)
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tripgrid.functions.grid import cell_of, cells_apart, changed_cell, unpack_cell, zone_columns
 from tripgrid.functions.literals import named
 from tripgrid.functions.measures import metres_between, seconds, seconds_between
-from tripgrid.operators.trips import endpoint_aggregates, is_repeat, trip_steps
+from tripgrid.operators.trips import Fixes, endpoint_aggregates, is_repeat, trip_steps
 from tripgrid.sources.storage import materialize
 
 
-def motion_summary(fixes: DataFrame) -> DataFrame:
+def motion_summary(fixes: Fixes) -> DataFrame:
     """Per trip, its duration, direct and driven distance, longest signal gap, and driven over direct distance."""
     trips = (
         trip_steps(fixes)
@@ -30,7 +30,7 @@ def motion_summary(fixes: DataFrame) -> DataFrame:
     return trips.select("order_id", "n_fixes", duration, "direct_m", "driven_m", "max_gap_s", detour)
 
 
-def stops(fixes: DataFrame, min_seconds: int = 120) -> DataFrame:
+def stops(fixes: Fixes, min_seconds: int = 120) -> DataFrame:
     """The runs of a trip's fixes in one cell that last at least `min_seconds`, numbered along the trip."""
     steps = trip_steps(fixes).with_running_total("stay", changed_cell())
     is_long = F.col("end_ts") - F.col("start_ts") >= seconds(min_seconds)
@@ -54,7 +54,7 @@ def stops(fixes: DataFrame, min_seconds: int = 120) -> DataFrame:
     return numbered.select("order_id", "stop_no", *unpack_cell(F.col("cell")), "start_ts", "end_ts", "n_fixes")
 
 
-def noise_audit(fixes: DataFrame, max_jump_cells: int = 5) -> DataFrame:
+def noise_audit(fixes: Fixes, max_jump_cells: int = 5) -> DataFrame:
     """Per trip, how much spikes and flicker add to its path. Copies of a fix count once.
 
     A spike is a fix more than `max_jump_cells` from both its neighbours while those are close to each other.
@@ -81,7 +81,7 @@ def noise_audit(fixes: DataFrame, max_jump_cells: int = 5) -> DataFrame:
     )
 
 
-def zone_speeds(fixes: DataFrame, min_seconds: int = 1, max_seconds: int = 60, max_mps: float = 50.0) -> DataFrame:
+def zone_speeds(fixes: Fixes, min_seconds: int = 1, max_seconds: int = 60, max_mps: float = 50.0) -> DataFrame:
     """Mean speed per zone and hour of day, over steps between consecutive fixes that are plausible in time and speed.
 
     A step belongs to the zone and hour of its earlier fix. Standing still counts.

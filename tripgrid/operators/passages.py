@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import Grid
+from tripgrid.operators.corridors import fixes_in_cells
 from tripgrid.operators.coverage import fixes_in_grids
 from tripgrid.operators.ordering import order_rows
 from tripgrid.operators.validation import FIX_ORDER
+from tripgrid.sources.storage import materialize
 
 
 def clip_to_areas(numbered: DataFrame, areas: Mapping[int, Grid]) -> DataFrame:
@@ -16,15 +18,23 @@ def clip_to_areas(numbered: DataFrame, areas: Mapping[int, Grid]) -> DataFrame:
 
     A gap in the positions shows that the trip was outside, so the fixes outside are never needed.
     """
-    steps = order_rows(fixes_in_grids(numbered, areas), ["grid_id", "order_id"], ["pos"]).with_previous()
-    returns = F.coalesce(F.col("pos") > F.col("prev_pos") + 1, F.lit(False))
-    clipped = steps.with_running_total("passage_no", returns).rows
-    return clipped.select("grid_id", "order_id", "passage_no", "pos", *FIX_ORDER)
+    return _number_passages(fixes_in_grids(numbered, areas), "grid_id")
+
+
+def clip_to_cells(numbered: DataFrame, cells: DataFrame, key: str) -> DataFrame:
+    """The same for areas of any shape and number, given as rows of their `key`, `lat_cell` and `lon_cell`."""
+    return _number_passages(materialize(fixes_in_cells(numbered, cells, key)), key)
 
 
-def summarize_passages(clipped: DataFrame) -> DataFrame:
+def summarize_passages(clipped: DataFrame, key: str = "grid_id") -> DataFrame:
     """Per passage: its `first_pos` in the trip, `n_fixes`, and the fixes at its `start_` and `end_`."""
     picks = {"start": F.min_by, "end": F.max_by}
     ends = (pick(name, "pos").alias(f"{end}_{name}") for end, pick in picks.items() for name in FIX_ORDER)
-    passages = clipped.groupBy("grid_id", "order_id", "passage_no")
+    passages = clipped.groupBy(key, "order_id", "passage_no")
     return passages.agg(F.min("pos").alias("first_pos"), F.count("*").alias("n_fixes"), *ends)
+
+
+def _number_passages(inside: DataFrame, key: str) -> DataFrame:
+    steps = order_rows(inside, [key, "order_id"], ["pos"]).with_previous()
+    returns = F.coalesce(F.col("pos") > F.col("prev_pos") + 1, F.lit(False))
+    return steps.with_running_total("passage_no", returns).rows.select(key, "order_id", "passage_no", "pos", *FIX_ORDER)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import AXES, cell_degrees
-from tripgrid.jobs import archiving, trip_table
+from tripgrid.jobs import archiving, movement, trip_table
 from tripgrid.operators import motion, sectors, trips
 from tripgrid.plans.definitions import TRIPS_AS_TEXT, WITH_DISTINCT_TRIPS, WITH_TRIPS, metres
 from tripgrid.sources.sorted_fixes import read_sorted_fixes
@@ -154,6 +154,28 @@ PRESORTED_TRIP_SUMMARY_SQL = f"""{WITH_TRIPS}
 SELECT order_id, n_fixes, path_length, first_ts, first_lat, first_lon, last_ts, last_lat, last_lon FROM trips"""
 
 
+def resample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From fixes stored in trip order, every trip's position and speed at each half minute of a common clock."""
+    folder = new_work_folder(spark, "sorted")
+    archiving.sort_fixes(spark, table_location(data_dir, "gps_fixes"), folder)
+    return movement.resample_trips(spark, folder, new_work_folder(spark, "resampled"))
+
+
+RESAMPLE_TRIPS_SQL = f"""{WITH_TRIPS},
+spans AS (
+    SELECT *, epoch_us(ts) AS until, if(until - epoch_us(prev_ts) <= 300e6, until - epoch_us(prev_ts), NULL) AS span,
+           lon - prev_lon - if(abs(lon - prev_lon) > 180, 360 * sign(lon - prev_lon)::INT, 0) AS eastward
+    FROM steps),
+ticks AS (
+    SELECT *, (until - tick) / span AS ahead, coalesce(lon - ahead * eastward, lon) AS unwrapped
+    FROM (SELECT *, 30000000 * (until // 30000000 - unnest(range(12))) AS tick FROM spans)
+    WHERE tick <= until AND tick > until - coalesce(span, 1))
+SELECT order_id, make_timestamp(tick) AS ts, coalesce(lat - ahead * (lat - prev_lat), lat) AS lat,
+       unwrapped - if(abs(unwrapped) > 180, 360 * sign(unwrapped)::INT, 0) AS lon,
+       {metres("prev_", "ticks.")} / (span / 1e6) AS speed_mps
+FROM ticks"""
+
+
 def archive_and_clip_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the fixes by area, then cut every unbroken passage of a trip through each grid out of the archive."""
     folder = new_work_folder(spark, "archive")
@@ -161,13 +183,33 @@ def archive_and_clip_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return archiving.clip_trips(spark, folder, folder, table_location(data_dir, "grid_specs"))
 
 
+_PASSAGES = """
+SELECT {key}, order_id, row_number() OVER (PARTITION BY {key}, order_id ORDER BY n_outside) - 1 AS passage_no,
+       min(fix_no) - 1 AS first_pos, count(*) AS n_fixes,
+       min(ts) AS start_ts, arg_min(lat, fix_no) AS start_lat, arg_min(lon, fix_no) AS start_lon,
+       max(ts) AS end_ts, arg_max(lat, fix_no) AS end_lat, arg_max(lon, fix_no) AS end_lon
+FROM (SELECT *, fix_no - row_number() OVER (PARTITION BY {key}, order_id ORDER BY fix_no) AS n_outside FROM inside)
+GROUP BY {key}, order_id, n_outside"""
+
 ARCHIVE_AND_CLIP_TRIPS_SQL = f"""{WITH_TRIPS},
 inside AS (
-    SELECT grid_id, fixes.*, fix_no - row_number() OVER (PARTITION BY grid_id, order_id ORDER BY fix_no) AS n_outside
+    SELECT grid_id, fixes.*
     FROM fixes JOIN grid_specs ON trunc(lat * cells_per_degree) BETWEEN lat_min AND lat_max
                               AND trunc(lon * cells_per_degree) BETWEEN lon_min AND lon_max)
-SELECT grid_id, order_id, row_number() OVER (PARTITION BY grid_id, order_id ORDER BY n_outside) - 1 AS passage_no,
-       min(fix_no) - 1 AS first_pos, count(*) AS n_fixes,
-       min(ts) AS start_ts, arg_min(lat, fix_no) AS start_lat, arg_min(lon, fix_no) AS start_lon,
-       max(ts) AS end_ts, arg_max(lat, fix_no) AS end_lat, arg_max(lon, fix_no) AS end_lon
-FROM inside GROUP BY grid_id, order_id, n_outside"""
+{_PASSAGES.format(key="grid_id")}"""
+
+
+def template_corridor_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the fixes by week and area, then cut out every unbroken passage of a trip along each template route."""
+    folder = new_work_folder(spark, "archive")
+    archiving.archive_fixes(spark, table_location(data_dir, "gps_fixes"), folder, period_days=7)
+    return archiving.clip_corridors(spark, folder, folder, table_location(data_dir, "template_fixes"))
+
+
+TEMPLATE_CORRIDOR_PASSAGES_SQL = f"""{WITH_TRIPS},
+corridors AS (
+    SELECT DISTINCT template_id, trunc(lat * 1000)::INT + north AS lat_cell, trunc(lon * 1000)::INT + east AS lon_cell
+    FROM template_fixes, range(-1, 2) AS northward(north), range(-1, 2) AS eastward(east)
+    WHERE template_id IS NOT NULL AND ts IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180),
+inside AS (SELECT * FROM fixes JOIN corridors USING (lat_cell, lon_cell))
+{_PASSAGES.format(key="template_id")}"""

@@ -1,14 +1,17 @@
-"""An archive of numbered fixes that can be searched by area.
+"""An archive of numbered fixes that can be searched by area and time.
 
 The fixes are stored in the order of a Z-curve through their cells, so each file and row group covers a small patch
 of the map, and Parquet's own statistics let a search skip the others. Every fix keeps its position in its trip. What
 a search finds can therefore be put back in order, and its gaps can be seen, without the rest of the trip.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import CELLS_PER_DEGREE, cell_columns
+from tripgrid.functions.measures import time_slot
 from tripgrid.operators.trips import Fixes, number_fixes
 from tripgrid.operators.validation import FIX_COLUMNS
 from tripgrid.sources.storage import read_stored, write_table
@@ -18,17 +21,38 @@ ROW_GROUP_BYTES = 16 * 2**20
 _ARCHIVE = "archive"
 
 
-def write_archive(fixes: Fixes, folder: str, row_group_bytes: int = ROW_GROUP_BYTES) -> DataFrame:
-    """Store every valid fix with its `pos`. Smaller row groups let a search skip more, and compress less well."""
+def write_archive(fixes: Fixes, folder: str, row_group_bytes: int = ROW_GROUP_BYTES, period_days: int = 0) -> DataFrame:
+    """Store every valid fix with its `pos`. Smaller row groups let a search skip more, and compress less well.
+
+    With `period_days`, the curve is run through once per such period. A search then also skips other times, but reads
+    at least one row group for each period that it asks for.
+    """
+    if period_days < 0:
+        raise ValueError(f"a period must not be negative: {period_days}")
+    period = {"period": time_slot(F.col("ts"), period_days * 86_400)} if period_days else {}
     # The trip and position let a crowded cell be split over many files.
-    order = ["z", "order_id", "pos"]
-    along_curve = with_z_value(number_fixes(fixes).select(*FIX_COLUMNS, "pos")).repartitionByRange(*order)
-    rows = along_curve.sortWithinPartitions(order).drop("z")
-    return write_table(rows, folder, _ARCHIVE, options={"parquet.block.size": row_group_bytes})
+    order = [*period, "z", "order_id", "pos"]
+    along_curve = with_z_value(number_fixes(fixes).select(*FIX_COLUMNS, "pos")).withColumns(period)
+    rows = along_curve.repartitionByRange(*order).sortWithinPartitions(order).drop(*period, "z")
+    # Spark hands Parquet no filter on a time without a zone, but does on a date.
+    rows = rows.withColumn("day", F.col("ts").cast("date")) if period else rows
+    # Where the curve jumps, a row group has wide bounds. Its pages have their own, by which most are still skipped.
+    sizes = {"parquet.block.size": row_group_bytes, "parquet.page.row.count.limit": max(row_group_bytes // 2**12, 100)}
+    return write_table(rows, folder, _ARCHIVE, options=sizes).drop("day")
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    return read_stored(spark, folder, _ARCHIVE)
+def read_archive(spark: SparkSession, folder: str, since: str = "", until: str = "") -> DataFrame:
+    """The archived fixes from `since` and before `until`. These are ISO dates or times without a zone, or empty."""
+    fixes = read_stored(spark, folder, _ARCHIVE)
+    ts = F.col("ts")
+    day = F.col("day") if "day" in fixes.columns else ts.cast("date")
+    if since:
+        first = _clock_time(since)
+        fixes = fixes.where((day >= first.cast("date")) & (ts >= first))
+    if until:
+        last = _clock_time(until) - F.lit(timedelta.resolution)
+        fixes = fixes.where((day <= last.cast("date")) & (ts <= last))
+    return fixes.drop("day")
 
 
 def with_z_value(fixes: DataFrame) -> DataFrame:
@@ -40,3 +64,10 @@ def with_z_value(fixes: DataFrame) -> DataFrame:
         spread = {name: F.shiftleft(name, width).bitwiseOR(F.col(name)) for name in indices}
         rows = rows.withColumns({name: bits.bitwiseAND(every_other_run) for name, bits in spread.items()})
     return rows.select(*fixes.columns, (2 * F.col("lat_cell") + F.col("lon_cell")).alias("z"))
+
+
+def _clock_time(text: str) -> Column:
+    time = datetime.fromisoformat(text)
+    if time.tzinfo:
+        raise ValueError(f"fixes have no time zone, so give the time as their clocks show it, not as {text}")
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
