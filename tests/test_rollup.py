@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from statistics import pvariance
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tests.support import assert_rows, physical_plan, tuples
 from tripgrid.functions.layouts import FeatureLayout
 from tripgrid.jobs import modelling
 from tripgrid.models import trees
-from tripgrid.models.rollup import roll_up_prefixes, weighted_examples
+from tripgrid.models.rollup import error_floors, roll_up_prefixes, weighted_examples
 
 SCHEMA = "order_id string, lat_features array<double>, label_lat double"
 
@@ -37,6 +38,31 @@ def test_each_length_has_the_weights_and_labels_of_its_own_grouping(spark, confi
         assert weighted.count() <= len(groups) + len(rows) // batch_rows and "Exchange" not in physical_plan(weighted)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_error_floors_do_not_depend_on_where_batches_end(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    rows, expected = [*random_examples([0, 1, 3, 4, 4, 6]), ("alone", [-1.0] * 7, 3.0)], []
+    for length in (1, 2, 6, 7):
+        groups = defaultdict(list)
+        for _, cells, label in rows:
+            if len(cells) >= length:
+                groups[tuple(cells[:length])].append(label)
+        sizes, scatter = list(map(len, groups.values())), sum(len(one) * pvariance(one) for one in groups.values())
+        n_train, n_shared = sum(sizes), sum(sizes) - sizes.count(1)
+        noise = (scatter / (n_train - len(groups))) ** 0.5 if n_shared else None
+        expected.append((length, n_train, len(groups), n_shared, (scatter / n_train) ** 0.5, noise))
+    lengths = [1, 2, 6, 7, 9]
+    assert_rows(error_floors(roll_up_prefixes(spark.createDataFrame(rows, SCHEMA), "lat", lengths), lengths), expected)
+
+
+def test_a_deep_enough_tree_reaches_the_floor_and_a_shallow_one_stays_above(spark):
+    train = trees.store_examples(spark.createDataFrame(random_examples([2]), SCHEMA))
+    floor = error_floors(roll_up_prefixes(train, "lat", [2]), [2]).first().floor_rmse
+    recipes = [trees.Recipe(trees.BOOSTING, "lat", front=2, depth=depth, n_trees=1) for depth in (1, 5)]
+    errors = dict(tuples(trees.evaluate(trees.fit_all(recipes, train), train).select("depth", "rmse")))
+    assert errors[1] > floor == pytest.approx(errors[5])
+
+
 def test_boosting_on_the_roll_up_gives_the_same_predictions(spark):
     train = trees.store_examples(spark.createDataFrame(random_examples([4]), SCHEMA))
     recipes = [trees.Recipe(trees.BOOSTING, "lat", front=2, depth=2, n_trees=3)]

@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, fixes_of, tuples
+from tests.town import cells_along, drive
+from tripgrid.functions.grid import Grid
 from tripgrid.jobs import modelling
-from tripgrid.models.shortlist import SectorRanker, hit_rates, shortlist_sectors
+from tripgrid.models.shortlist import SectorRanker, ShortlistModel, hit_rates, shortlist_sectors
 from tripgrid.models.trees import store_examples
 from tripgrid.operators.features import sector_examples
 from tripgrid.sources.storage import read_stored
@@ -78,6 +80,23 @@ def test_few_train_labels_give_short_lists_and_unseen_ones_are_misses(spark, lab
     assert_rows(hit_rates(listed, 2), [(2, *rates)])
 
 
+def test_a_saved_model_lists_open_trips_as_the_fitted_one_does_until_it_is_replaced(spark, tmp_path):
+    grid = Grid(34200, 34299, 108910, 109009, unique_sectors=True)
+    routes = [[(0, 0), (0, 60)]] * 9 + [[(0, 0), (0, 61)]] * 3 + [[(99, 99), (30, 99)]] * 9
+    history = [row for number, route in enumerate(routes) for row in drive(str(number), cells_along(route))]
+    begun = {"east": [(0, -1), (0, 3)], "south": [(99, 99), (97, 99)], "new": [(0, 0), (0, 1)], "outside": [(-9, 0)]}
+    under_way = fixes_of(spark, [row for name, route in begun.items() for row in drive(name, cells_along(route))])
+    fitted = ShortlistModel.fit(fixes_of(spark, history), grid, front=2, length=2)
+    fitted.save(spark, str(tmp_path))
+    listed = tuples(ShortlistModel.load(spark, str(tmp_path)).shortlist(under_way))
+    assert_rows(fitted.shortlist(under_way), listed)
+    assert len(listed) == 4
+    assert {row[:4] for row in listed} > {("east", 3, 1, 60), ("east", 3, 2, 61), ("south", 2, 1, 3099)}
+
+    ShortlistModel.fit(under_way, grid, front=2).save(spark, str(tmp_path))
+    assert ShortlistModel.load(spark, str(tmp_path)).shortlist(under_way).isEmpty()
+
+
 def test_shortlists_beat_the_commonest_destinations_on_held_out_trips(spark, sample_data, tmp_path):
     examples = tuples(sector_examples(read_fixes(spark, str(sample_data / "sf0.1"))).select("split", "label_sector"))
     train, holdout = (Counter(label for part, label in examples if part == split) for split in ("train", "holdout"))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tripgrid.functions.grid import Grid
-from tripgrid.jobs import archiving, ingest, modelling, profiling, retraining, trip_table
+from tripgrid.jobs import archiving, ingest, modelling, movement, profiling, retraining, trip_table
 from tripgrid.plans.catalogue import QUERIES
 from tripgrid.session import build_session
 from tripgrid.sources.csv_files import read_deliveries
@@ -31,6 +31,9 @@ BATCH_JOBS = (
     archiving.sort_fixes,
     archiving.archive_fixes,
     archiving.clip_trips,
+    archiving.clip_corridors,
+    movement.describe_trips,
+    movement.resample_trips,
     trip_table.build_trips,
     trip_table.import_export,
     trip_table.discover_templates,
@@ -42,14 +45,18 @@ BATCH_JOBS = (
     modelling.prepare_examples,
     modelling.compare_models,
     modelling.sweep_prefixes,
+    modelling.measure_error_floors,
     modelling.select_models,
     modelling.cross_validate,
     modelling.classify_sectors,
     modelling.shortlist_sectors,
+    modelling.train_shortlists,
+    modelling.shortlist_trips,
     modelling.regress_sectors,
     modelling.cluster_destinations,
     modelling.train_models,
     modelling.score_trips,
+    modelling.export_models,
     retraining.start_serving,
     retraining.review_merges,
     retraining.retrain,

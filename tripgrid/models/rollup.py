@@ -4,6 +4,9 @@ Under squared loss, examples with equal features act as one, with their number a
 Sorted by their features, the examples that agree on the first n are neighbours for every n at once. So one pass
 gives the first of each such run a weight and a label per length, and a fit reads its own columns without a shuffle.
 A run that crosses the end of a batch becomes two weighted examples, which leaves the loss as it is.
+
+The squared distances of a run's labels from their mean are the part of the loss that no model can remove. They are
+kept too, and give the floor under a sweep's errors.
 """
 
 import sys
@@ -12,13 +15,15 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgrid.sources.storage import new_work_folder, write_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_RUN_FIELDS = ("weight", "label", "scatter")
+
 
 def roll_up_prefixes(examples: DataFrame, axis: str, lengths: Sequence[int]) -> DataFrame:
     """Store the roll-up of `<axis>_features` and `label_<axis>`. An example counts for the lengths that it reaches."""
@@ -27,7 +32,8 @@ def roll_up_prefixes(examples: DataFrame, axis: str, lengths: Sequence[int]) ->
         return (_roll_up_batch(batch, lengths) for batch in batches if len(batch))
 
     fields = [f"feature_{place} double" for place in range(max(lengths))]
-    fields += [f"weight_{length} bigint, label_{length} double" for length in lengths]
+    fields += [f"weight_{length} bigint, label_{length} double, scatter_{length} double" for length in lengths]
+    fields += ["open_length bigint"]
     features, label = F.slice(f"{axis}_features", 1, max(lengths)), F.col(f"label_{axis}").cast("double")
     # The trip's id lets a common route be split over many tasks.
     rows = examples.select(features.alias("features"), "order_id", label.alias("label"))
@@ -43,6 +49,42 @@ def weighted_examples(rolled_up: DataFrame, length: int) -> DataFrame:
     return examples.where(F.col("weight") > 0)
 
 
+def error_floors(rolled_up: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Per rolled-up `length` that any example reaches, how well a model of those features could fit the examples.
+
+    `n_train` examples have `n_prefixes` distinct values, and `n_shared` of them have a value that another one has too.
+    `floor_rmse` is the least error on these examples, that of the mean label per value. It falls to 0 as values become
+    unique, so `noise_rmse` corrects it for the number of means taken; that is null if no value is shared.
+
+    Only runs at the ends of a batch are grouped again. All others are summed where they are read.
+    """
+    weight, label, scatter = F.col("weight"), F.col("label"), F.col("scatter")
+    runs = (
+        F.struct(F.lit(n).alias("length"), *(F.col(f"{name}_{n}").alias(name) for name in _RUN_FIELDS)) for n in lengths
+    )
+    runs = rolled_up.select("*", F.inline(F.array(*runs))).where(weight > 0)
+    is_open = F.col("length") <= F.col("open_length")
+    features = F.slice(F.array(*(f"feature_{place}" for place in range(max(lengths)))), 1, F.col("length"))
+    # A value has at most two open runs per batch, however many examples share it.
+    together = Window.partitionBy("length", "features")
+    mean = F.sum(weight * label).over(together) / F.sum(weight).over(together)
+    joined = (
+        runs.where((F.col("open_length") > 0) & is_open)
+        .select("length", features.alias("features"), *_RUN_FIELDS)
+        .withColumn("scatter", scatter + weight * (label - mean) ** 2)
+        .groupBy("length", "features")
+        .agg(F.sum(weight).alias("weight"), F.sum(scatter).alias("scatter"))
+    )
+    whole = runs.where(~is_open).select("length", "weight", "scatter").unionByName(joined.drop("features"))
+    return whole.groupBy("length").agg(
+        F.sum(weight).alias("n_train"),
+        F.count("*").alias("n_prefixes"),
+        (F.sum(weight) - F.count_if(weight == 1)).alias("n_shared"),
+        F.sqrt(F.sum(scatter) / F.sum(weight)).alias("floor_rmse"),
+        F.sqrt(F.try_divide(F.sum(scatter), F.sum(weight - 1))).alias("noise_rmse"),
+    )
+
+
 def _roll_up_batch(batch: pa.RecordBatch, lengths: Sequence[int]) -> pa.RecordBatch:
     sizes, labels = batch["features"].value_lengths().to_numpy(), batch["label"].to_numpy()
     features = np.full((len(batch), max(lengths)), -np.inf)
@@ -51,8 +93,12 @@ def _roll_up_batch(batch: pa.RecordBatch, lengths: Sequence[int]) -> pa.RecordBa
     starts_run[1:] = np.logical_or.accumulate(features[1:] != features[:-1], axis=1)
     columns = {f"feature_{place}": values for place, values in enumerate(features.T)}
     for length in lengths:
-        starts, weights, means = np.flatnonzero(starts_run[:, length - 1]), np.zeros_like(sizes, np.int64), 0 * labels
-        counts = np.diff(starts, append=len(batch))
+        starts, weights = np.flatnonzero(starts_run[:, length - 1]), np.zeros_like(sizes, np.int64)
+        counts, (means, scatters) = np.diff(starts, append=len(batch)), np.zeros((2, len(batch)))
         weights[starts], means[starts] = counts * (sizes[starts] >= length), np.add.reduceat(labels, starts) / counts
-        columns |= {f"weight_{length}": weights, f"label_{length}": means}
+        scatters[starts] = np.add.reduceat((labels - np.repeat(means[starts], counts)) ** 2, starts)
+        columns |= {f"{name}_{length}": values for name, values in zip(_RUN_FIELDS, (weights, means, scatters))}
+    # Up to this length, a row's run touches an end of the batch and may go on in another.
+    columns["open_length"] = np.logical_and.accumulate(features == features[-1], axis=1).sum(axis=1)
+    columns["open_length"][0] = max(lengths)
     return pa.record_batch(columns).filter(starts_run[:, -1])

@@ -7,20 +7,23 @@ over those that started in the same sector, each smoothed towards the one before
 ends stays a class of its own, and no table is larger than the grid makes it, however many trips there are.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from math import ceil
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import STUDY_GRID, Grid
+from tripgrid.functions.literals import literal_table
 from tripgrid.functions.measures import floor_div
-from tripgrid.models.trees import MODEL_SEED, N_TREES
+from tripgrid.models.trees import MODEL_SEED, N_TREES, store_examples
+from tripgrid.operators.features import sector_examples, sector_prefixes
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.spreading import look_up, lookup_table
-from tripgrid.sources.storage import materialize
+from tripgrid.operators.trips import long_trips
+from tripgrid.sources.storage import materialize, next_version, read_stored, version_location, write_table
 
 SHORTLIST_LENGTH = 5
 
@@ -33,6 +36,14 @@ _POPULARITY_SHARE = 0.01
 # Probabilities are rounded down to multiples of this, so that rounding never takes their sum above 1.
 _PRECISION = 2.0**-48
 
+_LISTED = {"place": "int", "predicted_sector": "bigint", "probability": "double"}
+_PARTS, _MANIFEST = "ranker", "ranker_manifest"
+_TABLES = ("popularity", *(f"likeliest_{number}" for number in range(len(_CONTEXTS))))
+_MANIFEST_SCHEMA = (
+    "number int, front int, length int,"
+    " grid struct<lat_min int, lat_max int, lon_min int, lon_max int, cells_per_degree int, unique_sectors boolean>"
+)
+
 
 @dataclass(frozen=True)
 class SectorRanker:
@@ -88,17 +99,55 @@ class SectorRanker:
         sectors = candidates.select("sector_features", of_district.alias("of_district"), F.inline(closest_context))
         sectors = sectors.withColumns({"predicted_sector": F.col("sector"), "probability": probability})
         best = first_rows(sectors, ["sector_features"], [F.desc("probability"), "sector"], self.length)
-        listed = ["place", "predicted_sector", "probability"]
-        return look_up(examples, best, "sector_features").select(*examples.columns, *listed)
+        return look_up(examples, best, "sector_features").select(*examples.columns, *_LISTED)
+
+
+@dataclass(frozen=True)
+class ShortlistModel:
+    """A ranker with the `grid` and `front` that its features come from. Without train trips there is no ranker."""
+
+    grid: Grid
+    front: int
+    ranker: SectorRanker | None
+
+    @classmethod
+    def fit(cls, fixes: DataFrame, grid: Grid, front: int, length: int = SHORTLIST_LENGTH) -> "ShortlistModel":
+        """Learn from all long trips in these valid fixes that end in the grid."""
+        train = store_examples(sector_examples(fixes, grid, grid, front))
+        return cls(grid, front, None if train.isEmpty() else SectorRanker.fit(train, grid, length))
+
+    def shortlist(self, fixes: DataFrame) -> DataFrame:
+        """The list of each trip in these valid fixes that has entered `front` sectors, with `n_sectors` so far."""
+        ready = long_trips(sector_prefixes(fixes, self.grid, self.front), self.front)
+        listed = self.ranker.shortlist(materialize(ready)) if self.ranker else _unlisted(ready)
+        return listed.select("order_id", F.col("path_length").alias("n_sectors"), *_LISTED)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Make this the current model in `folder`. The manifest comes last, so a model is never seen half saved."""
+        manifest = {"grid": asdict(self.grid), "front": self.front}
+        if self.ranker:
+            manifest |= {"number": next_version(spark, folder, _PARTS), "length": self.ranker.length}
+            parts = version_location(folder, _PARTS, manifest["number"])
+            self.ranker.forest.save(f"{parts}/forest")
+            for name, table in zip(_TABLES, (self.ranker.popularity, *self.ranker.likeliest)):
+                write_table(table, parts, name)
+        write_table(literal_table(spark, [manifest], _MANIFEST_SCHEMA), folder, _MANIFEST)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ShortlistModel":
+        manifest = read_stored(spark, folder, _MANIFEST).first()
+        grid = Grid(**manifest.grid.asDict())
+        if manifest.number is None:
+            return cls(grid, manifest.front, None)
+        parts = version_location(folder, _PARTS, manifest.number)
+        popularity, *likeliest = (lookup_table(read_stored(spark, parts, name)) for name in _TABLES)
+        forest = RandomForestClassificationModel.load(f"{parts}/forest")
+        return cls(grid, manifest.front, SectorRanker(grid, manifest.length, forest, popularity, tuple(likeliest)))
 
 
 def shortlist_sectors(train: DataFrame, test: DataFrame, length: int = SHORTLIST_LENGTH) -> DataFrame:
     """The shortlist of each test example with its `label_sector`. There are no rows without train examples."""
-    if train.isEmpty():
-        types = {"place": "int", "predicted_sector": "bigint", "probability": "double"}
-        listed = test.limit(0).withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
-    else:
-        listed = SectorRanker.fit(train, length=length).shortlist(test)
+    listed = _unlisted(test) if train.isEmpty() else SectorRanker.fit(train, length=length).shortlist(test)
     return listed.select("order_id", "place", "label_sector", "predicted_sector", "probability")
 
 
@@ -113,6 +162,10 @@ def hit_rates(shortlists: DataFrame, n_trips: int) -> DataFrame:
     )
 
 
+def _unlisted(examples: DataFrame) -> DataFrame:
+    return examples.limit(0).withColumns({name: F.lit(None).cast(kind) for name, kind in _LISTED.items()})
+
+
 def _row_and_column(sector: Column, grid: Grid) -> tuple[Column, Column]:
     sector = sector.cast("bigint")
     return floor_div(sector, grid.row_length), sector % grid.row_length

@@ -11,9 +11,10 @@ from pyspark.ml import PipelineModel, PredictionModel
 from pyspark.sql import Row, SparkSession
 
 from tripgrid.functions.literals import literal_table
+from tripgrid.models.serving import scoring_statement, track_pipeline
 from tripgrid.models.trees import Predictor, Recipe
 from tripgrid.operators.spreading import concurrently
-from tripgrid.sources.storage import is_stored, next_version, read_stored, write_table
+from tripgrid.sources.storage import is_stored, next_version, read_stored, version_location, write_table
 
 _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = (
@@ -54,3 +55,15 @@ def load_predictors(spark: SparkSession, folder: str) -> list[Predictor]:
         return Predictor(Recipe(**entry.recipe.asDict()), entry.n_train, entry.mean_label, model)
 
     return concurrently(spark, load, read_stored(spark, folder, _MANIFEST).collect())
+
+
+def export_predictors(spark: SparkSession, predictors: Sequence[Predictor], folder: str, table: str) -> str:
+    """Save all `predictors` as one `pipeline` over tracks and as one `statement` over `table`, and return where.
+
+    The statement comes last, so an export is complete if that has its `_SUCCESS`.
+    """
+    statement = scoring_statement(spark, predictors, table)
+    location = version_location(folder, "export", next_version(spark, folder, "export"))
+    track_pipeline(predictors).save(f"{location}/pipeline")
+    literal_table(spark, [{"value": statement}], "value string").write.text(f"{location}/statement")
+    return location

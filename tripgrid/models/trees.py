@@ -76,25 +76,29 @@ class Predictor:
         return scored.select(*rows.columns, (F.col("prediction") + self.mean_label).alias(output))
 
     def as_pipeline(self) -> PipelineModel:
-        """The same prediction from Spark's own stages alone: it reads `<axis>_features` and adds `<model>_<axis>`."""
-
-        def select(*columns: str) -> SQLTransformer:
-            return SQLTransformer(statement=f"SELECT {', '.join(columns)} FROM __THIS__")
+        """The same prediction from Spark's own stages alone: it reads `<axis>_features` and adds `<model>_<axis>`.
 
+        That is null where the features are too few.
+        """
         if self.model is None:
-            return PipelineModel([select("*", f"double(NULL) AS {self.recipe.name}")])
-        cells = {f"_cell_{place}": f"{self.recipe.axis}_features[{place}]" for place in range(self.recipe.front)}
-        given = f"* EXCEPT ({', '.join(cells)}, features, prediction)"
+            return PipelineModel([selecting("*", f"double(NULL) AS {self.recipe.name}")])
+        cells = {f"_cell_{place}": f"get({self.recipe.axis}_features, {place})" for place in range(self.recipe.front)}
+        given, is_ready = f"* EXCEPT ({', '.join(cells)}, features, prediction)", f"isnotnull({' + '.join(cells)})"
         return PipelineModel(
             [
-                select("*", *(f"{value} AS {name}" for name, value in cells.items())),
-                VectorAssembler(inputCols=list(cells), outputCol="features"),
+                selecting("*", *(f"{value} AS {name}" for name, value in cells.items())),
+                VectorAssembler(inputCols=list(cells), outputCol="features", handleInvalid="keep"),
                 self.model,
-                select(given, f"prediction + {self.mean_label!r}D AS {self.recipe.name}"),
+                selecting(given, f"if({is_ready}, prediction + {self.mean_label!r}D, NULL) AS {self.recipe.name}"),
             ]
         )
 
 
+def selecting(*columns: str) -> SQLTransformer:
+    """A pipeline stage that selects these SQL expressions."""
+    return SQLTransformer(statement=f"SELECT {', '.join(columns)} FROM __THIS__")
+
+
 def store_examples(examples: DataFrame) -> DataFrame:
     """Materialize examples for many fits: in partitions sized to the data, and in an order that makes fits repeat."""
     return materialize(examples.repartition(F.xxhash64("order_id")).sortWithinPartitions("order_id"))

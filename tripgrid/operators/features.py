@@ -48,6 +48,16 @@ def with_feature_vectors(examples: DataFrame) -> DataFrame:
     return examples.where(F.size("lat_features") > 0).withColumns(vectors)
 
 
+def sector_prefixes(fixes: DataFrame, grid: Grid = STUDY_GRID, front: int = DEFAULT_FRONT) -> DataFrame:
+    """Per trip with a fix in `grid`: its `path_length` in sectors, and the first of them as `sector_features`."""
+
+    def sector(fix: Column) -> Column:
+        return grid.sector_of_cell(*(cell_index(fix[axis], grid.cells_per_degree) for axis in AXES)).cast("double")
+
+    entering = trip_prefixes(fixes_in_grid(fixes, grid), front, changed_sector(grid))
+    return entering.select("order_id", "path_length", F.transform("prefix", sector).alias("sector_features"))
+
+
 def sector_examples(
     fixes: DataFrame,
     label_grid: Grid = STUDY_GRID,
@@ -59,14 +69,8 @@ def sector_examples(
 
     `sector_features` are the first `front` sectors entered, and `label_sector` is the destination in `label_grid`.
     """
-    entering = trip_prefixes(fixes_in_grid(fixes, grid), front, changed_sector(grid))
-
-    def sector(fix: Column) -> Column:
-        return grid.sector_of_cell(*(cell_index(fix[axis], grid.cells_per_degree) for axis in AXES)).cast("double")
-
-    features = long_trips(entering, max(min_length, front)).select(
-        "order_id", split_of_trip().alias("split"), F.transform("prefix", sector).alias("sector_features")
-    )
+    entering = long_trips(sector_prefixes(fixes, grid, front), max(min_length, front))
+    features = entering.select("order_id", split_of_trip().alias("split"), "sector_features")
     ending_inside = trip_endpoints(fixes).where(grid.contains("last_"))
     return features.join(ending_inside.select("order_id", label_grid.sector("last_").alias("label_sector")), "order_id")
 

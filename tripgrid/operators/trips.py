@@ -154,6 +154,15 @@ def trip_prefixes(fixes: Fixes, front: int, entered: Column | None = None) -> Da
     )
 
 
+def opening_tracks(fixes: Fixes, front: int) -> DataFrame:
+    """Per trip: `path_length`, and as raw arrays `lat` and `lon` the shortest track with the same first `front` cells.
+
+    That is its first fix and those that enter the cells, so a trip of any size has a row of bounded size.
+    """
+    track = {axis: F.array_prepend(f"prefix.{axis}", F.col(f"first_{axis}")) for axis in AXES}
+    return trip_prefixes(fixes, front).select("order_id", "path_length", *named(track))
+
+
 def long_trips(trips: DataFrame, min_length: int = MIN_PATH_LENGTH) -> DataFrame:
     """The rows whose `path_length` is at least `min_length`."""
     return trips.where(F.col("path_length") >= min_length)

@@ -1,10 +1,14 @@
 """Queries that fit models of where and when trips end."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.jobs import modelling
 from tripgrid.models import arrival, destinations, experiments
 from tripgrid.models.trees import BOOSTING, FOREST
+from tripgrid.operators.features import DEFAULT_FRONT
+from tripgrid.operators.trips import opening_tracks
+from tripgrid.plans.definitions import WITH_TRIPS
 from tripgrid.sources.storage import new_work_folder
 from tripgrid.sources.tables import read_fixes, read_layouts, table_location
 
@@ -33,6 +37,23 @@ def prefix_sweep_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.sweep_prefixes(spark, *_locations(spark, data_dir, "sweep"))
 
 
+def prefix_error_floors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For prefixes of 1 to 49 cells, how many differ on each axis and the least error that any model of them has."""
+    return modelling.measure_error_floors(spark, *_locations(spark, data_dir, "floors"))
+
+
+PREFIX_ERROR_FLOORS_SQL = f"""{WITH_TRIPS},
+beginnings AS (
+    SELECT axis, (pos + 1)::INT AS front, if(axis = 'lat', last_lat, last_lon) AS label,
+           list(if(axis = 'lat', lat_cell, lon_cell)) OVER (PARTITION BY axis, order_id ORDER BY pos) AS cells
+    FROM long_trips JOIN path USING (order_id), unnest(['lat', 'lon']) AS axes(axis)
+    WHERE split = 'train' AND pos < 49),
+alike AS (SELECT axis, front, cells, count(*) AS n, n * var_pop(label) AS scatter FROM beginnings GROUP BY 1, 2, 3)
+SELECT axis, front, sum(n)::BIGINT AS n_train, count(*) AS n_prefixes, sum(if(n > 1, n, 0))::BIGINT AS n_shared,
+       sqrt(sum(scatter) / n_train) AS floor_rmse, sqrt(sum(scatter) / nullif(n_train - n_prefixes, 0)) AS noise_rmse
+FROM alike GROUP BY axis, front"""
+
+
 def feature_spec_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the models across feature layouts, flagging the layouts that leak the destination."""
     return experiments.compare_layouts(read_fixes(spark, data_dir), read_layouts(spark, data_dir))
@@ -73,6 +94,14 @@ def destination_sector_shortlist(spark: SparkSession, data_dir: str) -> DataFram
     return modelling.shortlist_sectors(spark, *_locations(spark, data_dir, "sector-shortlists"))
 
 
+def open_trip_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the sector ranker, then load it and list five likely destinations of each trip under way."""
+    history, models = _locations(spark, data_dir, "ranker")
+    modelling.train_shortlists(spark, history, models)
+    under_way = table_location(data_dir, "open_fixes")
+    return modelling.shortlist_trips(spark, under_way, new_work_folder(spark, "shortlists"), models)
+
+
 def sector_destination_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the number of the sector in which a trip ends from its first sectors."""
     return modelling.regress_sectors(spark, *_locations(spark, data_dir, "sector-numbers"))
@@ -86,6 +115,15 @@ def score_open_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.score_trips(spark, under_way, new_work_folder(spark, "scores"), models)
 
 
+def exported_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the four destination models as one pipeline, and score the raw tracks of open trips with Spark alone."""
+    history, models = _locations(spark, data_dir, "models")
+    modelling.train_models(spark, history, models)
+    pipeline = PipelineModel.load(f"{modelling.export_models(spark, models, models)}/pipeline")
+    tracks = opening_tracks(read_fixes(spark, data_dir, "open_fixes"), DEFAULT_FRONT)
+    return pipeline.transform(tracks).drop("lat", "lon")
+
+
 def remaining_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from a trip's first ten cells how many seconds it has left."""
     return arrival.remaining_times(read_fixes(spark, data_dir))
