@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, physical_plan
+from tripgrid.llm import licenses
 from tripgrid.llm.license_expressions import parse_expression
 from tripgrid.llm.licenses import Family, Policy, _Scanner, keep_reusable, scan_licenses
 from tripgrid.llm.queries import license_report
@@ -39,12 +40,28 @@ JUDGED = {
     f"{TAG} MIT OR": (["mit", "unknown"], 0.5),
     f"{TAG}": (["unknown"], 0.5),
     f"{TAG} {'(' * 5000}ISC{')' * 5000}": (["isc"], 0.9),
+    f"{TAG[:-1]} : GPLv3+": (["gpl"], 0.4),
+    "License-Expression: MPL-2.0 AND Made-Up-1.0": (["mpl", "unknown"], 0.5),
+    "PackageLicenseDeclared: (LGPL-2.0-only OR ISC)": (["isc", "lgpl"], 0.9),
+    '{"name": "x", "license": "(MIT AND GPL-3.0)", "main": "x.js"}': (["gpl", "mit"], 0.4),
+    "[package]\nlicense = 'AGPL-3.0 OR Apache-2.0'": (["agpl", "apache"], 0.9),
+    "Files: *\r\nLicense: GPL-2+ or Artistic\r\n": (["gpl", "unknown"], 0.5),
+    "---\nlicense: cc-by-nc-4.0\n---": (["cc-by", "cc-by-nc"], 0.1),
+    "Her licence: revoked\nThe license: MIT wrote it.\nlicense = load(path)\nlicense: MIT OR": ([], 0.5),
+    "License: GNU GPL": (["gpl"], 0.4),
+    "under either the GNU GPL, version 2.0, or (at your option) the MIT License": (["gpl", "mit"], 0.9),
+    "CC BY-NC 4.0 or CC BY-SA 4.0 or CC BY-ND": (["cc-by", "cc-by-nc", "cc-by-nd", "cc-by-sa"], 0.4),
+    "the GNU GPL v2 or any later version. The MIT License covers the rest.": (["gpl", "mit"], 0.4),
+    "the GNU GPL v2 or later, or the ISC License": (["gpl", "isc"], 0.9),
+    "the MIT License for code or data, and the GNU GPL": (["gpl", "mit"], 0.4),
+    "GNU GPL or MIT License. Pictures: CC BY-ND": (["cc-by", "cc-by-nd", "gpl", "mit"], 0.2),
 }
 
 
 def jumble(seed):
     rng = random.Random(seed)
     parts = [*BASE, *"gnu general CC BY Mit LICENSE apache cc é İ K by2".split(), f"{TAG} MIT OR cc-by-4.0"]
+    parts += ["or", "or the", "license: isc", 'license = "gpl-2.0 or mit"']
     gaps = [" ", " ", "\n", "-", "_", "\x00", ", ", "\x7f", "\xa0", "", "\x1c"]
     return "".join(word + rng.choice(gaps) for _ in range(seed % 40) for word in rng.choice(parts).split())
 
@@ -98,6 +115,13 @@ def test_findings_do_not_depend_on_where_slabs_end(slab_bytes):
         assert scanner.scan(text, slab_bytes) == scanner.scan(text)
 
 
+@pytest.mark.parametrize(("piece", "n_tags"), [(TAG, 1), (f"{TAG}MIT OR ", 1), ("license:", 0)])
+def test_a_line_of_nothing_but_tags_is_parsed_once(monkeypatch, piece, n_tags):
+    starts = []
+    monkeypatch.setattr(licenses, "parse_expression", lambda text, at: starts.append(at) or parse_expression(text, at))
+    assert len(_Scanner(Policy()).scan(piece.encode() * 5000)[2]) == n_tags and len(starts) == 1
+
+
 def combined(operands):
     """Expressions with their value and binding strength, written with no more brackets than they need."""
 

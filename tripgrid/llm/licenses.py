@@ -1,7 +1,7 @@
 """Find the licences that documents state, and score how freely each document may be reused.
 
-One Aho-Corasick automaton finds all notice phrases and `SPDX-License-Identifier` tags in a single pass over a text's
-words. The expression after a tag is parsed and evaluated. Texts are scanned where they are read; nothing is shuffled.
+One Aho-Corasick automaton finds all notice phrases and identifier tags in a single pass over a text's words. The
+expression after a tag is parsed and evaluated. Texts are scanned where they are read; nothing is shuffled.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII, with A-Z lower-cased. So a phrase is found
 whatever punctuation, comment marks or line ends stand between its words.
@@ -70,7 +70,18 @@ class Policy(NamedTuple):
     relief: float = 0.25
 
 
-_TAG = "spdx license identifier"
+# The fields that hold an expression in source headers, Python package metadata and SPDX documents.
+_TAGS = ("spdx license identifier", "license expression", "packagelicensedeclared", "packagelicenseconcluded")
+# Their counterpart in package manifests and front matter. It is also an ordinary word.
+_LOOSE_TAGS = ("license", "licence")
+_ASSIGNMENT = re.compile(rb"""["']?[ \t]*+[:=][ \t]*+["']?""")
+_END_OF_VALUE = re.compile(rb"""[ \t]*+(?:["'\r\n]|\*/|-->|\Z)""")
+
+# Besides version numbers, the words that may stand between two notices that offer a choice, and how many at most.
+_CHOICE_WORDS = frozenset(b"a any at either later license licence of option or terms the under version your".split())
+_VERSION = re.compile(rb"v?[0-9]+")
+_LONGEST_CHOICE = 16
+
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _REST_OF_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]*")
 _FOLDED = bytes(value if _WORD.match(bytes([value])) else ord(" ") for value in range(256)).lower()
@@ -88,7 +99,9 @@ def scan_licenses(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     A notice has the number of its first `word`, from 0, its `phrase`, `label` and `score`; all places count, also
     overlapping ones. A tag has its `word`, `expression`, `labels` and `score`. A phrase inside an expression has no
     score of its own. An expression that is not well formed is labelled unknown and scores as its worst licence does,
-    but no better than undecided. The worst of the notices and tags gives the document's score.
+    but no better than undecided. A plain `license` field is a tag only if its whole value is a well-formed expression
+    with a known licence. Notices joined by "or", as in "under the MIT License or the GNU GPL", each score at least as
+    the best of them does. The worst of the notices and tags gives the document's score.
 
     Every row is judged by its text alone, also a repeated one or one without an id. A null text counts as empty. A
     very long text is scanned whole, a megabyte at a time, and takes memory for one copy of it and for its findings.
@@ -127,7 +140,8 @@ class _Scanner:
         families = policy.families.items()
         self.policy, self.automaton, self.most_words = policy, ahocorasick.Automaton(), 0
         self.label_of = {identifier.lower(): label for label, family in families for identifier in family.identifiers}
-        for phrase, label in [(_TAG, None), *((one, label) for label, family in families for one in family.phrases)]:
+        tags = [(tag, None) for tag in _TAGS + _LOOSE_TAGS]
+        for phrase, label in tags + [(one, label) for label, family in families for one in family.phrases]:
             if words := phrase.encode().translate(_FOLDED).split():
                 meanings = [*self.automaton.get(_spelled(words), []), (len(words), phrase, label)]
                 self.automaton.add_word(_spelled(words), meanings)
@@ -136,33 +150,44 @@ class _Scanner:
 
     def scan(self, text: bytes, slab_bytes: int = BATCH_BYTES) -> tuple[int, list[tuple], list[tuple]]:
         """The fields of `_FINDINGS`. A slab ends with a word, and its last words are read again before the next."""
-        notices, tags, carried, n_words, start, tagged_until = [], [], [], 0, 0, 0
+        choices, tags, carried, n_words, start, tagged_until, parsed_until = _Choices(), [], [], 0, 0, 0, 0
         while start < len(text):
             end = _REST_OF_WORD.match(text, start + slab_bytes).end()
-            words, word_ends = text[start:end].translate(_FOLDED).split(), None
-            for last, (length, phrase, label) in self._matches(carried, words):
-                first = n_words + last + 1 - length
+            words, word_ends = carried + text[start:end].translate(_FOLDED).split(), None
+            offset = n_words - len(carried)
+            for last, (length, phrase, label) in self._matches(words, len(carried)):
+                first = offset + last + 1 - length
                 if label is not None:
                     score = self.policy.families[label].score if first >= tagged_until else None
-                    notices.append((first, phrase, label, score))
+                    is_near = 0 < first - choices.end <= _LONGEST_CHOICE
+                    between = words[choices.end - offset : first - offset] if is_near else []
+                    is_grant = score is not None and label not in self.policy.reservations
+                    choices.add((first, phrase, label, score), length, is_grant, _offers_choice(between))
                     continue
                 word_ends = word_ends or [word.end() for word in _WORD.finditer(text, start, end)]
-                if text.startswith(b":", word_ends[last]):
-                    expression = parse_expression(text, word_ends[last] + 1)
-                    written = text[word_ends[last] + 1 : expression.end].strip()
-                    tags.append((first, written.decode(), *self._judge(expression)))
-                    tagged_until = first + length + len(_WORD.findall(written))
-            carried, n_words, start = (carried + words)[1 - self.most_words :], n_words + len(words), end
-        return n_words, notices, tags
-
-    def _matches(self, carried: list[bytes], words: list[bytes]) -> Iterator[tuple[int, tuple]]:
-        """Each phrase that ends in one of `words`, after the number of that word."""
-        spelled, counted, last = _spelled(carried + words), 0, -1 - len(carried)
+                # No byte is parsed twice, or a line of nothing but tags would take quadratic time.
+                tag_end = word_ends[last - len(carried)]
+                if tag_end > parsed_until and (assignment := _ASSIGNMENT.match(text, tag_end)):
+                    expression = parse_expression(text, assignment.end())
+                    written, parsed_until = text[assignment.end() : expression.end].strip(), expression.end
+                    if phrase in _TAGS or self._is_whole_value(text, expression):
+                        tags.append((first, written.decode(), *self._judge(expression)))
+                        tagged_until = first + length + len(_WORD.findall(written))
+            carried, n_words, start = words[-self.most_words - _LONGEST_CHOICE :], offset + len(words), end
+        return n_words, choices.notices(), tags
+
+    def _matches(self, words: list[bytes], n_carried: int) -> Iterator[tuple[int, tuple]]:
+        """Each phrase that ends beyond the carried words, after the number of its last word; longer ones first."""
+        spelled, counted, last = _spelled(words), 0, -1
         for end, meanings in self.automaton.iter(spelled):
             last, counted = last + spelled.count(" ", counted, end), end
-            if last >= 0:
+            if last >= n_carried:
                 yield from ((last, meaning) for meaning in meanings)
 
+    def _is_whole_value(self, text: bytes, expression: Expression) -> bool:
+        is_known = any(self._label(identifier) != UNKNOWN for identifier in expression.licenses())
+        return expression.is_well_formed and is_known and bool(_END_OF_VALUE.match(text, expression.end))
+
     def _judge(self, expression: Expression) -> tuple[list[str], float]:
         labels = {self._label(identifier) for identifier in expression.licenses()}
         if expression.is_well_formed:
@@ -182,10 +207,39 @@ class _Scanner:
         return score + is_known * self.policy.relief * (1 - score)
 
 
+class _Choices:
+    """A text's notices. Grants that overlap are one option, and options that are joined by "or" are one choice."""
+
+    def __init__(self):
+        self.found, self.choices, self.end = [], [], -_LONGEST_CHOICE - 1
+
+    def add(self, notice: tuple, length: int, is_grant: bool, is_alternative: bool) -> None:
+        first, *_, score = notice
+        if is_grant:
+            if first < self.end:
+                score = min(score, self.choices[-1].pop())
+            elif not is_alternative:
+                self.choices.append([])
+            self.choices[-1].append(score)
+            self.end = first + length
+        self.found.append((notice, len(self.choices) - 1 if is_grant else None))
+
+    def notices(self) -> list[tuple]:
+        best = list(map(max, self.choices))
+        return [one if choice is None else (*one[:-1], max(one[-1], best[choice])) for one, choice in self.found]
+
+
+def _offers_choice(words: list[bytes]) -> bool:
+    """Whether these words between two notices say "or" and little else. "Or later" is about one licence's versions."""
+    is_plain = all(word in _CHOICE_WORDS or _VERSION.fullmatch(word) for word in words)
+    return is_plain and words.count(b"or") > words.count(b"later")
+
+
 def _spelled(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
 def _begins(identifier: str, beginning: str) -> bool:
-    """Whether the identifier starts with these whole parts: `gpl-2.0+` with `gpl`, but `mitre` not with `mit`."""
-    return identifier.startswith(beginning) and not identifier[len(beginning) : len(beginning) + 1].isalpha()
+    """Whether the identifier starts with these whole parts: `gpl-2.0+` and `gplv3` with `gpl`, but not `gplus`."""
+    rest = identifier[len(beginning) : len(beginning) + 2]
+    return identifier.startswith(beginning) and (not rest[:1].isalpha() or bool(_VERSION.match(rest.encode())))
