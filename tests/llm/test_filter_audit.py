@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, table
-from tests.support import assert_matches_sql, assert_rows, physical_plan
-from tripgrid.llm.filter_audit import audit_filters, standard_failures
+from tests.support import assert_matches_sql, assert_rows, physical_plan, tuples
+from tripgrid.llm.filter_audit import audit_filters, order_costs, standard_failures
 from tripgrid.llm.queries import FILTER_INTERACTIONS_SQL, filter_interactions
 
 
@@ -83,6 +83,7 @@ def test_each_filter_at_its_boundary(spark):
     failures = standard_failures(*tables(spark, [(key, text, "en") for key, text in enumerate(cases)], []))
     expected = [(key, *(name in fails for name in "ABCDE")) for key, fails in enumerate(cases.values())]
     assert_rows(failures.select("doc_id", *"ABCDE"), expected)
+    assert_rows(failures.select("doc_id", "n_words"), enumerate([99, 100, 100, 1, 1, 1]))
 
 
 def test_filters_of_ones_own(spark):
@@ -101,6 +102,35 @@ def test_filters_of_ones_own(spark):
         audit_filters(failures, ["spam", "spam"])
 
 
+def random_failures(spark):
+    """Rows with a weight, of which those that fail `a` mostly fail `b` too."""
+    rng = random.Random(2)
+    draws = [(rng.random(), rng.random(), rng.random()) for _ in range(200)]
+    rows = [("web", x < 0.5, 0.05 < x < 0.6, y < 0.3, z < 0.5, rng.choice([None, 0, 1, 7])) for x, y, z in draws]
+    return rows, spark.createDataFrame(rows, "part string, a boolean, b boolean, c boolean, good boolean, mask int")
+
+
+def test_a_weight_counts_like_that_many_copies(spark):
+    rows, failures = random_failures(spark)
+    copies = spark.createDataFrame([row for row in rows for _ in range(row[-1] or 0)], failures.schema)
+    assert_rows(audit_filters(failures, "abc", ["good"], "mask"), tuples(audit_filters(copies, "abc", ["good"])))
+
+
+@pytest.mark.parametrize("unit_costs", [{"a": 1, "b": 1.25, "c": 1}, {"c": 2}])
+def test_orders_cost_what_running_them_would(spark, unit_costs):
+    def cost(order):
+        left, total = rows, 0.0
+        for name in order:
+            total += unit_costs.get(name, 0) * len(left)
+            left = [row for row in left if not row[1 + "abc".index(name)]]
+        return total
+
+    rows, failures = random_failures(spark)
+    ranked = enumerate(sorted(permutations("abc"), key=cost), 1)
+    expected = [("web", list(order), cost(order), place) for place, order in ranked]
+    assert_rows(order_costs(audit_filters(failures, "abc"), unit_costs), expected)
+
+
 def test_an_empty_table_has_no_parts(spark):
     assert audit_filters(standard_failures(*tables(spark, [], [])), "ABCDE").collect() == []
 

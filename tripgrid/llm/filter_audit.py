@@ -9,7 +9,7 @@ Everything here is built-in DataFrame functions.
 from collections.abc import Mapping, Sequence
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripgrid.functions.literals import literal_table, named
@@ -26,7 +26,7 @@ _COUNTS = ("kept", "removed", "redundant", "unique_fails")
 
 
 def standard_failures(docs: DataFrame, labels: DataFrame, part: str = "lang") -> DataFrame:
-    """Per row of `docs`: `doc_id`, its `part`, whether it fails each standard filter, and whether `good` or `toxic`.
+    """Per row of `docs`: `doc_id`, `part`, `n_words`, whether it fails each standard filter, `good` and `toxic`.
 
     Words are runs of anything but ASCII white space, and keep their case. A text fails A with under 100 words, B if
     under 80% of them are distinct, C if over 10% of its code points are A-Z, D if it holds any of `#$%&*|`, and E if
@@ -46,7 +46,8 @@ def standard_failures(docs: DataFrame, labels: DataFrame, part: str = "lang") ->
         "D": F.col("text").rlike("[#$%&*|]"),
     }
     with_words = rows.withColumn("words", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0))
-    judged = settle(with_words.select("doc_id", "part", *named(by_text), F.unhex(F.sha2("text", 256)).alias("digest")))
+    measured = {"n_words": n_words, **by_text, "digest": F.unhex(F.sha2("text", 256))}
+    judged = settle(with_words.select("doc_id", "part", *named(measured)))
 
     id_ranges = judged.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     copied = lookup_table(id_ranges.where("first_id < last_id").drop("last_id"))
@@ -55,12 +56,14 @@ def standard_failures(docs: DataFrame, labels: DataFrame, part: str = "lang") ->
     marked = marked.agg(*(F.bool_or(mark).alias(name) for name, mark in marks.items()))
     return (
         look_up(look_up(judged, copied, "digest", "left"), marked, "doc_id", "left")
-        .select("doc_id", "part", *by_text, (F.col("doc_id") > F.col("first_id")).alias("E"), *marks)
+        .select("doc_id", "part", "n_words", *by_text, (F.col("doc_id") > F.col("first_id")).alias("E"), *marks)
         .fillna(False)
     )
 
 
-def audit_filters(failures: DataFrame, filters: Sequence[str], classes: Sequence[str] = ()) -> DataFrame:
+def audit_filters(
+    failures: DataFrame, filters: Sequence[str], classes: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """One row per `part` of `failures`, `filter_order` (an array) and `step` from 1, with that step's `filter`.
 
     `filters` name the boolean columns that tell which filters a row fails, and `classes` further ones whose losses
@@ -72,14 +75,18 @@ def audit_filters(failures: DataFrame, filters: Sequence[str], classes: Sequence
     - `<class>_lost`: they are of that class and removed by the step;
     - `shapley`: its filter's `removed`, summed over all orders. Divided by their number, this is the Shapley value.
 
+    With `weight`, a row counts as many times as that whole-number column says, and not at all if it is null. So the
+    audit can be taken in words or bytes, where a filter of short texts looks far milder than in documents.
+
     Every row counts, also a repeated one, and a null part is a part of its own. An empty table gives no rows.
     """
     if not 1 <= len(set(filters)) == len(filters) <= MAX_FILTERS:
         raise ValueError(f"an audit takes 1 to {MAX_FILTERS} different filters, not {list(filters)}")
     losses = [f"{name}_lost" for name in classes]
     mask = sum(F.when(F.col(name), 1 << place).otherwise(0) for place, name in enumerate(filters))
-    weights = (F.count_if(name).alias(loss) for name, loss in zip(classes, losses))
-    cells = failures.groupBy("part", mask.alias("mask")).agg(F.count("*").alias("n_rows"), *weights)
+    amount = F.coalesce(F.col(weight) if weight else F.lit(1), F.lit(0)).cast("long")
+    weights = (F.sum(F.when(F.col(name), amount).otherwise(0)).alias(loss) for name, loss in zip(classes, losses))
+    cells = failures.groupBy("part", mask.alias("mask")).agg(F.sum(amount).alias("n_rows"), *weights)
 
     def add(ours: Column, theirs: Column) -> Column:
         return F.struct(ours["bit"].alias("bit"), *((ours[n] + theirs[n]).alias(n) for n in (*_COUNTS, *losses)))
@@ -108,6 +115,21 @@ def audit_filters(failures: DataFrame, filters: Sequence[str], classes: Sequence
     )
 
 
+def order_costs(audit: DataFrame, unit_costs: Mapping[str, float]) -> DataFrame:
+    """From `audit_filters`, each part's orders with their `cost` and their `place` from 1, the cheapest first.
+
+    All orders keep the same rows, but a filter is paid only for those that reach it: its `unit_costs` entry for each,
+    or nothing without one. Overlaps are counted, so the best order need not be that of cost per row removed. Ties go
+    to the order that sorts first.
+    """
+    entries = (F.when(F.col("filter") == name, float(cost)) for name, cost in unit_costs.items())
+    paid = F.coalesce(*entries, F.lit(0.0)) * (F.col("kept") + F.col("removed"))
+    # Adding in sorted order makes equal costs tie exactly.
+    cost = F.aggregate(F.sort_array(F.collect_list(paid)), F.lit(0.0), lambda total, more: total + more)
+    place = F.row_number().over(Window.partitionBy("part").orderBy("cost", "filter_order"))
+    return audit.groupBy("part", "filter_order").agg(cost.alias("cost")).withColumn("place", place)
+
+
 def _all_orders(spark: SparkSession, filters: Sequence[str]) -> Column:
     """The `names` and mask `bits` of every order, as one constant array that Spark sends to all tasks."""
     bit_of = {name: 1 << place for place, name in enumerate(filters)}
