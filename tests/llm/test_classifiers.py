@@ -138,6 +138,11 @@ def test_doubled_letters_and_gaps_of_any_width_are_undone(toxicity):
     assert dict(zip(cases, restored(toxicity, list(cases)))) == cases
 
 
+def test_codes_ordinals_and_compounds_stay_as_written(toxicity):
+    texts = ["mp3 h2o", "e-mail 3rd", "play the mp3.", "x86 utf8 b2b"]
+    assert restored(toxicity, [*texts, "mp3 l0ser"]) == [*texts, "mp3 loser"]
+
+
 def test_decoding_in_stretches_equals_decoding_the_whole_text(toxicity):
     # Made-up texts without punctuation, corrupted at random with blanks and repeated letters.
     rng, texts = random.Random(3), [abusive(seed, INSULTS).casefold().replace(".", "") for seed in range(150)]
@@ -146,7 +151,7 @@ def test_decoding_in_stretches_equals_decoding_the_whole_text(toxicity):
 
 
 def test_the_decoder_finds_the_cheapest_of_all_paths_through_the_lattice(toxicity):
-    def cost(path):
+    def modelled(path):
         total, context = sum(channel_cost for _, channel_cost in path), 0
         for symbol in map(deobfuscation._symbol, spelled(path) + " "):
             total += float(toxicity.characters.costs[context * 32 + symbol])
@@ -156,7 +161,17 @@ def test_the_decoder_finds_the_cheapest_of_all_paths_through_the_lattice(toxicit
     def spelled(path):
         return "".join(letters for letters, _ in path)
 
-    # Made-up words, each with a sign in it, so that none can pass as a foreign word.
+    def of_word(part, word):
+        is_foreign = spelled(part) == word and deobfuscation._may_be_foreign(word)
+        return min(modelled(part), np.log(1000) + (len(word) + 1) * np.log(32) if is_foreign else np.inf)
+
+    def cost(path):
+        if (" ", 0.0) not in path:
+            return modelled(path)
+        gap = path.index((" ", 0.0))
+        return sum(map(of_word, (path[:gap], path[gap + 1 :]), text.split()))
+
+    # Pairs of made-up words, each with a sign in it.
     rng, signs = random.Random(4), "10*$@.-!"
     for _ in range(200):
         parts = (rng.sample([rng.choice(signs), *rng.choices([*"idt1", "oo", "sss"], k=2)], 3) for _ in range(2))

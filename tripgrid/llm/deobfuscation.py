@@ -41,6 +41,7 @@ _SUBSTITUTION, _STRAY_SIGN, _PUNCTUATION, _REPETITION = 2.0, 7.0, 1.0, 3.0
 _SPACED_OUT, _SPLIT_WORD = 0.5, 4.0
 # Ordinary spelling doubles letters too. In a word that looks plain, padding a letter is given a chance of one in a
 # thousand, and so is being foreign to the corpus. The model cannot judge a foreign word, which stays as written.
+# Codes, ordinals and compounds, such as mp3, 3rd and e-mail, can be foreign in this sense too.
 _PLAIN_DOUBLE = _FOREIGN_WORD = log(1000)
 
 # The model sees a word boundary, a-z, and all other letters folded into the remaining symbols.
@@ -62,6 +63,7 @@ _REPEATS = re.compile(r"(?<=([^\W\d_]| ))\1++")
 _GAP_OF_SINGLES = re.compile(rf"(?<![^\W_].)(?<=[^ {_GAPS}])[ {_GAPS}]+(?=[^ {_GAPS}](?![^\W_]))")
 _WORDS_AND_GAPS = re.compile(" +|[^ ]+")
 _PADDED = re.compile(r"(.)\1(?:\1|(.)\2(.)\3)")
+_NAME = re.compile(r"[^\W_]++(?:-[^\W_]++)?[.!]?")
 _GAPS_AT_ONCE = 2**13
 _STEPS_AT_ONCE = 2**12
 _LONGEST_REMEMBERED = 256
@@ -146,7 +148,7 @@ class CharacterModel(NamedTuple):
                 paths = longer
                 if written[0] == " ":
                     as_foreign = before_word[0] + _FOREIGN_WORD + (len(word) + 1) * log(_N_SYMBOLS)
-                    if as_foreign < paths[0][0] and _looks_plain(word):
+                    if as_foreign < paths[0][0] and _may_be_foreign(word):
                         paths[0] = as_foreign, ((before_word[1], word), written)
                     word, before_word = "", paths[0]
                 else:
@@ -298,6 +300,10 @@ def _looks_plain(word: str) -> bool:
     return word.isalpha() and not _PADDED.search(word)
 
 
+def _may_be_foreign(word: str) -> bool:
+    return bool(_NAME.fullmatch(word)) and not _PADDED.search(word)
+
+
 def _between_singles(firsts: str) -> bytearray:
     """Of the first characters of all units, which are blanks or separators between lone letters or signs."""
     marks = bytearray(len(firsts))
