@@ -1,6 +1,7 @@
 """Helpers for building and comparing tables."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -89,3 +90,19 @@ def scan_metric(frame, name):
         else:
             nodes += [node.children().apply(number) for number in range(node.children().size())]
     return total
+
+
+def shuffled_bytes(spark, work):
+    """Call `work` in a local session, and add up the shuffle files that it wrote."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes():
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    work()
+    return sum(size for file, size in sizes().items() if file not in before)

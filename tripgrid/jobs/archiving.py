@@ -8,7 +8,7 @@ from tripgrid.operators.passages import clip_to_areas, clip_to_cells, summarize_
 from tripgrid.operators.validation import valid_fixes
 from tripgrid.sources.archive import ROW_GROUP_BYTES, read_archive, write_archive
 from tripgrid.sources.sorted_fixes import write_sorted_fixes
-from tripgrid.sources.storage import write_table
+from tripgrid.sources.storage import COMPACT, write_table
 from tripgrid.sources.tables import SCHEMAS, read_grids_at
 
 
@@ -39,7 +39,8 @@ def clip_trips(
     times `since` and `until`, if given.
     """
     clipped = clip_to_areas(read_archive(spark, source, since, until), read_grids_at(spark, areas))
-    return write_table(summarize_passages(write_table(clipped, output, "area_fixes", ("grid_id",))), output, "passages")
+    passages = summarize_passages(write_table(clipped, output, "area_fixes", options=COMPACT))
+    return write_table(passages, output, "passages")
 
 
 def clip_corridors(
@@ -53,5 +54,5 @@ def clip_corridors(
     drives = valid_fixes(spark.read.schema(SCHEMAS["template_fixes"]).parquet(routes), "template_id")
     corridors = corridor_cells(drives, "template_id", reach)
     clipped = clip_to_cells(read_archive(spark, source, since, until), corridors, "template_id")
-    passages = summarize_passages(write_table(clipped, output, "corridor_fixes"), "template_id")
+    passages = summarize_passages(write_table(clipped, output, "corridor_fixes", options=COMPACT), "template_id")
     return write_table(passages, output, "passages")

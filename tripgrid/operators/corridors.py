@@ -35,9 +35,15 @@ def corridor_cells(routes: DataFrame, key: str, reach: int = 1) -> DataFrame:
 
 def fixes_in_cells(fixes: DataFrame, cells: DataFrame, key: str) -> DataFrame:
     """Each fix once for every area that it lies in, with its `key`. `cells` has `key`, `lat_cell` and `lon_cell`."""
+    return search_cells(fixes, cells, key)[1]
+
+
+def search_cells(fixes: DataFrame, cells: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The fixes that lie in any of the areas, once each, and `fixes_in_cells`."""
     cells = lookup_table(cells.select(key, *(F.col(name).cast("int") for name in _CELL)).dropna().distinct())
     near = fixes.where(near_any(covering_rectangles(cells))).withColumns(cell_columns())
-    return look_up(near, cells, _CELL).select(key, *fixes.columns)
+    in_any = look_up(near, cells, _CELL, "left_semi").select(fixes.columns)
+    return in_any, look_up(near, cells, _CELL).select(key, *fixes.columns)
 
 
 def covering_rectangles(cells: DataFrame, most: int = MAX_RECTANGLES) -> list[Grid]:

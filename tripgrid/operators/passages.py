@@ -1,29 +1,36 @@
-"""Passages: the unbroken runs of a trip's fixes inside an area. One fix outside ends a passage; a pause does not."""
+"""Passages: the unbroken runs of a trip's fixes inside an area. One fix outside ends a passage; a pause does not.
+
+Passages are numbered on bitmaps, in which one word tells which of 64 consecutive fixes of a trip are inside an area.
+The fixes themselves are shuffled once, to meet their words, however many areas they lie in.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import Grid
-from tripgrid.operators.corridors import fixes_in_cells
-from tripgrid.operators.coverage import fixes_in_grids
+from tripgrid.operators.corridors import search_cells
+from tripgrid.operators.coverage import fixes_in_grids, near_any
 from tripgrid.operators.ordering import order_rows
-from tripgrid.operators.validation import FIX_ORDER
+from tripgrid.operators.validation import FIX_COLUMNS, FIX_ORDER
 from tripgrid.sources.storage import materialize
 
+_WORD_SHIFT = 6
+_LAST_BIT = 2**_WORD_SHIFT - 1
+
 
 def clip_to_areas(numbered: DataFrame, areas: Mapping[int, Grid]) -> DataFrame:
     """From fixes with their `pos`, those inside each area, with its `grid_id` and their `passage_no` from 0.
 
     A gap in the positions shows that the trip was outside, so the fixes outside are never needed.
     """
-    return _number_passages(fixes_in_grids(numbered, areas), "grid_id")
+    return _number_passages(numbered.where(near_any(list(areas.values()))), fixes_in_grids(numbered, areas), "grid_id")
 
 
 def clip_to_cells(numbered: DataFrame, cells: DataFrame, key: str) -> DataFrame:
     """The same for areas of any shape and number, given as rows of their `key`, `lat_cell` and `lon_cell`."""
-    return _number_passages(materialize(fixes_in_cells(numbered, cells, key)), key)
+    return _number_passages(*search_cells(numbered, cells, key), key)
 
 
 def summarize_passages(clipped: DataFrame, key: str = "grid_id") -> DataFrame:
@@ -34,7 +41,29 @@ def summarize_passages(clipped: DataFrame, key: str = "grid_id") -> DataFrame:
     return passages.agg(F.min("pos").alias("first_pos"), F.count("*").alias("n_fixes"), *ends)
 
 
-def _number_passages(inside: DataFrame, key: str) -> DataFrame:
-    steps = order_rows(inside, [key, "order_id"], ["pos"]).with_previous()
-    returns = F.coalesce(F.col("pos") > F.col("prev_pos") + 1, F.lit(False))
-    return steps.with_running_total("passage_no", returns).rows.select(key, "order_id", "passage_no", "pos", *FIX_ORDER)
+def _number_passages(fixes: DataFrame, inside: DataFrame, key: str) -> DataFrame:
+    """`inside` has a fix once for each area that it lies in. `fixes` has it once, and may have others too."""
+    word, bit = F.shiftright("pos", _WORD_SHIFT).alias("word"), F.col("pos").bitwiseAND(_LAST_BIT).cast("int")
+    bits = F.bit_or(_shifted(F.lit(1).cast("bigint"), bit)).alias("bits")
+    words = _with_starts(materialize(inside.groupBy(key, "order_id", word).agg(bits)), key)
+    passage_no = F.col("n_before") + F.bit_count(_shifted(F.col("starts"), _LAST_BIT - bit)) - 1
+    return (
+        fixes.select(*FIX_COLUMNS, "pos", word)
+        .join(words.hint("merge"), ["order_id", "word"])
+        .where(F.getbit("bits", bit) == 1)
+        .select(key, "order_id", passage_no.alias("passage_no"), "pos", *FIX_ORDER)
+    )
+
+
+def _with_starts(words: DataFrame, key: str) -> DataFrame:
+    """Add the bits at which a passage `starts`, and the number of passages that start in earlier words."""
+    steps, bits = order_rows(words, [key, "order_id"], ["word", "bits"]).with_previous(), F.col("bits")
+    was_inside = F.when(F.col("prev_word") + 1 == F.col("word"), F.shiftrightunsigned("prev_bits", _LAST_BIT))
+    follows_inside = F.shiftleft(bits, 1).bitwiseOR(was_inside.otherwise(0))
+    starts, n_starts = bits.bitwiseAND(F.bitwise_not(follows_inside)), F.bit_count("starts")
+    counted = steps.with_columns({"starts": starts}).with_running_total("n_through", n_starts).rows
+    return counted.select(*words.columns, "starts", (F.col("n_through") - n_starts).alias("n_before"))
+
+
+def _shifted(bits: Column, by: Column) -> Column:
+    return F.call_function("shiftleft", bits, by)

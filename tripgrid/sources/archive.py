@@ -14,7 +14,7 @@ from tripgrid.functions.grid import CELLS_PER_DEGREE, cell_columns
 from tripgrid.functions.measures import time_slot
 from tripgrid.operators.trips import Fixes, number_fixes
 from tripgrid.operators.validation import FIX_COLUMNS
-from tripgrid.sources.storage import read_stored, write_table
+from tripgrid.sources.storage import COMPACT, read_stored, write_table
 
 ROW_GROUP_BYTES = 16 * 2**20
 
@@ -38,7 +38,7 @@ def write_archive(fixes: Fixes, folder: str, row_group_bytes: int = ROW_GROUP_BY
     rows = rows.withColumn("day", F.col("ts").cast("date")) if period else rows
     # Where the curve jumps, a row group has wide bounds. Its pages have their own, by which most are still skipped.
     sizes = {"parquet.block.size": row_group_bytes, "parquet.page.row.count.limit": max(row_group_bytes // 2**12, 100)}
-    return write_table(rows, folder, _ARCHIVE, options=sizes).drop("day")
+    return write_table(rows, folder, _ARCHIVE, options=COMPACT | sizes).drop("day")
 
 
 def read_archive(spark: SparkSession, folder: str, since: str = "", until: str = "") -> DataFrame:
