@@ -4,18 +4,16 @@ from collections.abc import Iterator
 from itertools import chain
 from operator import itemgetter
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState
 
 from tripgrid.functions.grid import cell_of
 from tripgrid.functions.measures import MICROS_PER_SECOND, epoch, micros_between, time_slot
 from tripgrid.operators.validation import valid_fixes
 from tripgrid.streaming import state
 from tripgrid.streaming.job import StreamJob
-from tripgrid.streaming.state import changes, plain_rows
+from tripgrid.streaming.state import changes
 
 _SESSION = "start_ts bigint, end_ts bigint, n_fixes bigint"
 _LOG = state.change_log(f"{_SESSION}, n_cells bigint")
@@ -37,25 +35,24 @@ class TripSessions(StreamJob):
         gap = self.gap * MICROS_PER_SECOND
         totals = [("ts", "min"), ("ts", "max"), ("ts", "count"), ("cell", "distinct")]
 
-        def update(slots: Iterator[pd.DataFrame], stored: GroupState) -> list[tuple]:
-            known, merged = stored.get[0] if stored.exists else [], []
-            arrived = plain_rows(slots, ["_".join(total) for total in totals])
+        def update(arrived: list[list], known: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+            merged = []
             for start, end, n_fixes, cells in sorted(chain(known, arrived), key=itemgetter(0)):
                 if not merged or start - merged[-1][1] > gap:
                     merged.append((start, end, 0, set()))
                 first, reached, n_before, visited = merged[-1]
                 visited.update(cells)
                 merged[-1] = first, max(reached, end), n_before + n_fixes, visited
-            stored.update(([(*session, sorted(cells)) for *session, cells in merged],))
+            stored = [(*session, sorted(cells)) for *session, cells in merged]
             before, after = ([(*session, len(cells)) for *session, cells in sessions] for sessions in (known, merged))
-            return changes(sum(n_fixes for _, _, n_fixes, _ in after), before, after)
+            return stored, changes(sum(n_fixes for _, _, n_fixes, _ in after), before, after)
 
         ts = F.col("ts")
         visits = valid_fixes(feed).select("order_id", time_slot(ts, self.gap), micros_between(epoch(), ts), cell_of())
         fields = "ts_min bigint, ts_max bigint, ts_count bigint, cell_distinct array<bigint>"
         slots = state.fold_in_tasks(visits.toDF("order_id", "slot", "ts", "cell"), ["order_id", "slot"], totals, fields)
         kept = f"sessions array<struct<{_SESSION}, cells array<bigint>>>"
-        yield self.append_to("session_changes", state.with_state(slots, ["order_id"], update, _LOG, kept))
+        yield self.append_to("session_changes", state.with_state(slots.drop("slot"), update, _LOG, kept))
 
     def result(self) -> DataFrame:
         sessions = state.current_rows(self.read("session_changes", _LOG), "start_ts")

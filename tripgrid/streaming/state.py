@@ -2,14 +2,17 @@
 
 A leg is one clock hour of one trip. `follow_legs` keeps each leg's distinct fixes as its state, because a late fix can
 fall between any two of them, and emits a small summary whenever a leg changes. `follow_trips` keeps only those
-summaries. So the fixes of an order that is never closed are spread over all tasks by their hours, and a batch reads
-and writes only the state of the legs and trips that it has fixes for.
+summaries. So the fixes of an order that is never closed are spread over all tasks by their hours.
+
+A call into Python costs far more than a trip's own work. Trips therefore share state rows by a hash of their id, and a
+batch reads and writes only the rows that it has fixes for.
 
 Tables about trips are change logs. A row with `change` 1 holds from its `revision` on, until it comes again with -1.
 Inside the state and in these tables, times are microseconds since 1970.
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, islice
 from typing import NamedTuple
@@ -24,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tripgrid.functions.grid import AXES
-from tripgrid.functions.measures import epoch, micros_between, time_slot
+from tripgrid.functions.measures import epoch, time_slot
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.validation import valid_fixes
 
@@ -32,7 +35,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEG_SECONDS = 3600
 
+# State rows for the legs of one hour, and for all trips. A job can only be resumed with the numbers it started with.
+LEG_BUCKETS, TRIP_BUCKETS = 64, 8192
+
 _BATCHES_FOLDED_AT_ONCE = 50
+# A watermark starts at 1970 and would drop anything earlier, so the clock of legs starts well after that.
+_LEG_ZERO_MILLIS = 10**12
 _FIX = np.dtype([("ts", "<i8"), ("lat", "<f8"), ("lon", "<f8"), ("place", "<i8")])
 _LEG_FIELDS = (
     "leg bigint, n_fixes bigint, n_moves bigint,"
@@ -69,36 +77,47 @@ def follow_legs(feed: DataFrame, place: Column, n_listed: int | None = 0, leg_se
     all for None. The state takes 32 bytes a fix, so choose shorter legs if one order sends millions of fixes an hour.
     """
 
-    def update(batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[tuple]:
-        known = np.frombuffer(state.get[0] if state.exists else b"", _FIX)
-        arrived = (np.rec.fromarrays([batch[name].to_numpy() for name in _FIX.names], _FIX) for batch in batches)
-        leg = np.concatenate([known, *arrived])
-        leg = leg[np.lexsort((leg["lon"], leg["lat"], leg["ts"]))]
-        leg = leg[np.append(True, leg[1:] != leg[:-1])]
-        if len(leg) > len(known):
-            state.update((leg.tobytes(),))
-            moves = leg[1:][leg["place"][1:] != leg["place"][:-1]]
-            listed = (moves[name][:n_listed].tolist() for name in _FIX.names[:-1])
-            yield len(leg), len(moves), *leg[0].item(), *leg[-1].item(), *listed
+    def summarize(leg: np.ndarray, _: np.ndarray) -> tuple:
+        moves = np.flatnonzero(leg["place"][1:] != leg["place"][:-1]) + 1
+        listed = (leg[name][moves[:n_listed]].tolist() for name in _FIX.names[:-1])
+        return len(leg), len(moves), *leg.item(0), *leg.item(-1), *listed
+
+    return follow_fixes(feed, time_slot(F.col("ts"), leg_seconds), place, summarize, LEG_SCHEMA)
+
+
+def follow_fixes(
+    feed: DataFrame, leg: Column, place: Column, describe: Callable, output: str, n_open_legs: int | None = None
+) -> DataFrame:
+    """Keep each trip's distinct valid fixes by `leg`, and emit a row whenever a leg gains some.
 
-    times = {"leg": time_slot(F.col("ts"), leg_seconds), "ts": micros_between(epoch(), F.col("ts"))}
-    keyed = comparable_fixes(feed).withColumns({**times, "place": place.cast("bigint")})
-    return with_state(keyed, ["order_id", "leg"], update, LEG_SCHEMA, "fixes binary")
+    The `output` is `order_id`, `leg`, and what `describe` makes of the leg's ordered fixes and of a mask of the new
+    ones. With `n_open_legs`, legs that lie further than that before the newest are forgotten and take no more fixes.
+    """
+
+    def update(arrived: list[list], known: list[bytes]) -> tuple[list[bytes], list[tuple]]:
+        both = np.frombuffer(b"".join(chain(known, *arrived)), _FIX)
+        # The sort is stable, so of equal fixes the known one stays.
+        kept = _distinct(both.view("<i8").reshape(len(both), -1), np.lexsort((both["lon"], both["lat"], both["ts"])))
+        fixes, n_known = both.take(kept), sum(map(len, known)) // _FIX.itemsize
+        return [fixes.tobytes()], [describe(fixes, kept >= n_known)] if len(kept) > n_known else []
+
+    # Adding zero turns minus zero into zero, so that equal fixes have equal bytes.
+    fixes = valid_fixes(feed).withColumns({axis: F.col(axis) + 0.0 for axis in AXES})
+    packed = _packed(fixes.withColumn("place", place.cast("bigint")).withColumn("leg", leg))
+    return with_state(packed, update, output, "fixes array<binary>", by_leg=True, n_open_legs=n_open_legs)
 
 
 def follow_trips(legs: DataFrame, describe: Callable[[list[Leg]], Iterable[tuple]], fields: str) -> DataFrame:
     """The change log of the rows, with these `fields`, that `describe` makes of each trip's legs in their order."""
-    given = [name for name in Leg._fields if name in legs.columns]
 
-    def update(batches: Iterator[pd.DataFrame], state: GroupState) -> list[tuple]:
-        known = [Leg(*leg) for leg in state.get[0]] if state.exists else []
-        arrived = (Leg(*values) for values in plain_rows(batches, given))
-        latest = list({leg.leg: leg for leg in sorted(chain(known, arrived), key=lambda leg: leg[:2])}.values())
-        state.update((list(map(tuple, latest)),))
+    def update(arrived: list[list], stored: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+        known, new = ([Leg(*leg) for leg in rows] for rows in (stored, arrived))
+        latest = list({leg.leg: leg for leg in sorted(known + new, key=lambda leg: leg[:2])}.values())
         before = describe(known) if known else []
-        return changes(sum(leg.n_fixes for leg in latest), before, describe(latest))
+        return list(map(tuple, latest)), changes(sum(leg.n_fixes for leg in latest), before, describe(latest))
 
-    return with_state(legs, ["order_id"], update, change_log(fields), f"legs array<struct<{_LEG_FIELDS}>>")
+    given = legs.select("order_id", *(name for name in Leg._fields if name in legs.columns))
+    return with_state(given, update, change_log(fields), f"legs array<struct<{_LEG_FIELDS}>>")
 
 
 def opens_with_move(legs: list[Leg]) -> list[bool]:
@@ -128,15 +147,44 @@ def with_times(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: epoch() + microsecond * F.col(name) for name in names})
 
 
-def with_state(rows: DataFrame, keys: list[str], update: Callable, output: str, state: str) -> DataFrame:
-    """Run `update` on each key's new rows and its state, which never expires. It gives output rows without the key."""
-    names = StructType.fromDDL(output).names
+def with_state(
+    rows: DataFrame, update: Callable, output: str, state: str, by_leg: bool = False, n_open_legs: int | None = None
+) -> DataFrame:
+    """Keep a list, described by the array field `state`, for each `order_id`, or for each `leg` of one.
+
+    `update` takes the new rows and the list, and gives the next list and the output rows; rows go without their key.
+    State expires only with `n_open_legs`.
+    """
+    names, keys = StructType.fromDDL(output).names, ["leg"] if by_leg else []
+    given, expires = rows.drop("order_id", *keys).columns, n_open_legs is not None
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-        if emitted := [(*key, *row) for row in update(batches, stored)]:
+        if stored.hasTimedOut:
+            stored.remove()
+            return
+        known, arrived, emitted = defaultdict(list), defaultdict(list), []
+        for order_id, item in zip(*stored.get) if stored.exists else ():
+            known[order_id].append(item)
+        for order_id, *row in plain_rows(batches, ["order_id", *given]):
+            arrived[order_id].append(row)
+        for order_id, new in arrived.items():
+            known[order_id], changed = update(new, known[order_id])
+            emitted += ((order_id, *key[1:], *row) for row in changed)
+        owners = [order_id for order_id, items in known.items() for _ in items]
+        stored.update((owners, list(chain.from_iterable(known.values()))))
+        if expires:
+            stored.setTimeoutTimestamp(max(_LEG_ZERO_MILLIS + int(key[1]), stored.getCurrentWatermarkMs()) + 1)
+        if emitted:
             yield pd.DataFrame(emitted, columns=names, dtype=object)
 
-    return rows.groupBy(keys).applyInPandasWithState(run, output, state, "append", GroupStateTimeout.NoTimeout)
+    if expires:
+        # The watermark's clock advances one millisecond per leg, which keeps any year within the times of pandas.
+        rows = rows.withColumn("clock", F.timestamp_millis(F.col("leg") + _LEG_ZERO_MILLIS))
+        rows = rows.withWatermark("clock", f"{n_open_legs + 1} milliseconds")
+    timeout = GroupStateTimeout.EventTimeTimeout if expires else GroupStateTimeout.NoTimeout
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(LEG_BUCKETS if by_leg else TRIP_BUCKETS))
+    buckets = rows.withColumn("bucket", bucket).groupBy("bucket", *keys)
+    return buckets.applyInPandasWithState(run, output, f"owners array<string>, {state}", "append", timeout)
 
 
 def plain_rows(batches: Iterable[pd.DataFrame], names: Sequence[str]) -> Iterator[tuple]:
@@ -160,6 +208,33 @@ def fold_in_tasks(rows: DataFrame, keys: list[str], aggregates: list[tuple[str,
     return rows.mapInArrow(fold, schema)
 
 
+def _packed(fixes: DataFrame) -> DataFrame:
+    """Within each task, the distinct `fixes` of each `order_id` and `leg` as the bytes of one or a few rows."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(filter(len, batches), _BATCHES_FOLDED_AT_ONCE)):
+            table = pa.Table.from_batches(held)
+            ids = table["order_id"].combine_chunks().dictionary_encode()
+            values = (table[name].to_numpy().view("<i8") for name in ("leg", *_FIX.names))
+            columns = [ids.indices.to_numpy(), *values]
+            words = np.column_stack(columns)
+            words = words.take(_distinct(words, np.lexsort(columns[-2::-1])), axis=0)
+            starts = _distinct(words[:, :2], np.arange(len(words)))
+            offsets = (np.append(starts, len(words)) * _FIX.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(words[:, 2:]))]
+            packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+            keys = {"order_id": ids.dictionary.take(words[starts, 0]), "leg": words[starts, 1]}
+            yield pa.record_batch({**keys, "fixes": packed})
+
+    return fixes.mapInArrow(pack, "order_id string, leg bigint, fixes binary")
+
+
+def _distinct(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Those of the indices in `order` whose row differs from that of the index before."""
+    ordered = rows.take(order, axis=0)
+    return order[np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))]
+
+
 def comparable_fixes(feed: DataFrame) -> DataFrame:
     """The valid fixes, with floods of copies thinned to a few. Minus zero, which a state key tells apart, becomes 0."""
     fixes = valid_fixes(feed).withColumns({axis: F.col(axis) + 0.0 for axis in AXES})
