@@ -2,22 +2,30 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripgrid.operators.validation import rejected_fixes
+from tripgrid.functions.measures import time_slot
+from tripgrid.operators.validation import FIX_ORDER, rejected_fixes
 from tripgrid.sources.tables import FEED_SCHEMA, FIX_SCHEMA
 from tripgrid.streaming.job import StreamJob
-from tripgrid.streaming.state import comparable_fixes
+from tripgrid.streaming.state import LEG_SECONDS, follow_fixes, with_times
+
+_UNSEEN = "order_id string, leg bigint, ts array<bigint>, lat array<double>, lon array<double>"
 
 
 class FixIngest(StreamJob):
     """Keeps every valid fix of the feed exactly once, however late it is sent again, and quarantines the rest."""
 
     def steps(self, feed: DataFrame) -> Iterator[DataStreamWriter]:
-        fixes = comparable_fixes(feed).dropDuplicates().withColumn("date", F.col("ts").cast("date"))
-        yield self.append_to("fixes", fixes).partitionBy("date")
+        def unseen(leg: np.ndarray, is_new: np.ndarray) -> tuple:
+            return tuple(leg[name][is_new].tolist() for name in FIX_ORDER)
+
+        legs = follow_fixes(feed, time_slot(F.col("ts"), LEG_SECONDS), F.lit(0), unseen, _UNSEEN)
+        fixes = with_times(legs.select("order_id", F.inline(F.arrays_zip(*FIX_ORDER))), "ts")
+        yield self.append_to("fixes", fixes.withColumn("date", F.col("ts").cast("date"))).partitionBy("date")
         yield self.append_to("quarantine", rejected_fixes(feed))
 
     def result(self) -> DataFrame:

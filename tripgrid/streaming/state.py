@@ -233,9 +233,3 @@ def _distinct(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Those of the indices in `order` whose row differs from that of the index before."""
     ordered = rows.take(order, axis=0)
     return order[np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))]
-
-
-def comparable_fixes(feed: DataFrame) -> DataFrame:
-    """The valid fixes, with floods of copies thinned to a few. Minus zero, which a state key tells apart, becomes 0."""
-    fixes = valid_fixes(feed).withColumns({axis: F.col(axis) + 0.0 for axis in AXES})
-    return fold_in_tasks(fixes, fixes.columns, [])
