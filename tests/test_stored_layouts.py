@@ -17,6 +17,7 @@ from tripgrid.operators.coverage import fixes_in_grids
 from tripgrid.operators.passages import clip_to_areas, summarize_passages
 from tripgrid.operators.trips import number_fixes, path_cells, trip_steps
 from tripgrid.settings import PIECE_CELLS
+from tripgrid.sources import trip_store
 from tripgrid.sources.archive import read_archive, with_z_value, write_archive
 from tripgrid.sources.sorted_fixes import read_sorted_fixes, write_sorted_fixes
 from tripgrid.sources.storage import read_stored
@@ -168,3 +169,20 @@ def test_a_search_for_a_small_area_leaves_most_of_the_archive_unread(spark, tmp_
     area = Grid(34225, 34234, 108930, 108939)
     found = fixes_in_grids(read_archive(spark, str(tmp_path)), {1: area})
     assert 0 < fixes.where(area.contains()).count() == found.count() <= scan_metric(found, "numOutputRows") < 20_000
+
+
+@pytest.mark.parametrize(("n_copies", "n_shuffles"), [(2, 1), (3000, 2)])
+def test_new_fixes_are_stored_after_one_shuffle_unless_one_of_them_is_a_flood(
+    spark, cut_small, monkeypatch, tmp_path, n_copies, n_shuffles
+):
+    plans, write = {}, trip_store.write_table
+
+    def record(rows, folder, name, *layout, **options):
+        plans[name] = physical_plan(rows)
+        return write(rows, folder, name, *layout, **options)
+
+    monkeypatch.setattr(trip_store, "write_table", record)
+    rows = drive("a", [(0, 0), (1, 1), (2, 2)], pace=86_400)
+    store = TripStore.open(spark, str(tmp_path)).merge(fixes_of(spark, rows + rows[:1] * n_copies))
+    assert_rows(store.fixes(), [row[:4] for row in rows])
+    assert plans[FIXES].count("Exchange") == n_shuffles

@@ -13,19 +13,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripgrid.functions.grid import cell_of, changed_cell, unpack_cell
+from tripgrid.functions.grid import AXES, cell_of, changed_cell, unpack_cell
 from tripgrid.functions.literals import empty_table
 from tripgrid.functions.measures import floor_div
+from tripgrid.operators.ordering import without_floods
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.spreading import distinct_keys, look_up, lookup_table
 from tripgrid.operators.trips import is_first, trip_steps
 from tripgrid.operators.validation import FIX_COLUMNS, FIX_ORDER
 from tripgrid.settings import PIECE_CELLS
-from tripgrid.sources.storage import finished_versions, materialize, next_version, write_table
+from tripgrid.sources.storage import COMPACT, finished_versions, materialize, next_version, write_table
 from tripgrid.sources.tables import FIX_SCHEMA
 
 FIXES, PATHS, TRIPS = "merged_fixes", "merged_paths", "merged_trips"
 
+_N_LOTS = 256
 _LEG = ("order_id", "date", "hour")
 _PIECE = (*_LEG, "piece")
 _ENDS = "first_ts timestamp_ntz, last_ts timestamp_ntz, last_lat double, last_lon double"
@@ -87,9 +89,7 @@ class TripStore:
             return self
         version = next_version(self.spark, self.folder, FIXES)
         merged = TripStore(self.spark, self.folder, (*self.versions, version))
-        # Without the rebalancing every task would write a small file for every date.
-        dated = _with_leg(unseen).drop("hour").hint("rebalance", "date")
-        added = _with_leg(write_table(dated, self.folder, FIXES, ("date",), version))
+        added = _with_leg(write_table(unseen, self.folder, FIXES, ("date",), version, COMPACT))
         changed = added
         if self.versions:
             changed = added.unionByName(look_up(earlier, distinct_keys(added, *_LEG), _LEG, "left_semi"))
@@ -123,9 +123,18 @@ def _with_leg(fixes: DataFrame) -> DataFrame:
 
 
 def _unseen(fixes: DataFrame, stored: DataFrame) -> DataFrame:
-    # Grouping both sides together takes one shuffle, and folds any number of copies before it.
-    both = fixes.select(*FIX_COLUMNS, F.lit(True).alias("is_new")).union(stored.select(*FIX_COLUMNS, F.lit(False)))
-    return both.groupBy(*FIX_COLUMNS).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+    """The distinct `fixes` that are not `stored`, with their `date`, in the order in which they are to be stored.
+
+    One shuffle by ranges brings copies together, gives each task few dates to write files for, and leaves each trip's
+    fixes side by side, where they compress well.
+    """
+    new = without_floods(fixes.select(*FIX_COLUMNS)).withColumn("is_new", F.lit(True))
+    both, order = new.union(stored.select(*FIX_COLUMNS, F.lit(False))), ["date", "order_id", "ts", "lot"]
+    # The lot spreads the fixes of a stuck clock. After ranges of the coordinates themselves, Spark would shuffle again.
+    lot = F.pmod(F.hash(*AXES), F.lit(_N_LOTS))
+    comes_first = F.lag("is_new").over(Window.partitionBy(*order, *AXES).orderBy("is_new")).isNull()
+    ranged = _with_leg(both).drop("hour").withColumn("lot", lot).repartitionByRange(*order)
+    return ranged.withColumn("is_unseen", F.col("is_new") & comes_first).where("is_unseen").select(*FIX_COLUMNS, "date")
 
 
 def _cut_paths(fixes: DataFrame) -> DataFrame:
