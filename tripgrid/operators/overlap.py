@@ -2,12 +2,12 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import cell_of, changed_cell, pack_cell, unpack_cell
 from tripgrid.operators.ranks import first_rows
-from tripgrid.operators.spreading import look_up, shard, spread, union_all
+from tripgrid.operators.spreading import distinct_keys, look_up, lookup_table, pair_up, spread, union_all, with_serial
 from tripgrid.operators.trips import MIN_PATH_LENGTH, long_trips, trip_steps
 from tripgrid.sources.storage import materialize
 
@@ -22,7 +22,7 @@ _ROUND_GROWTH = 8
 _SQUARE_BITS = 8
 
 # Each cell flips one bit of a trip's bitmap of this many 64-bit words.
-_BITMAP_WORDS = 4
+_BITMAP_WORDS = 8
 
 
 def overlapping_partners(
@@ -33,6 +33,7 @@ def overlapping_partners(
     The overlap reported is exact. A trip is first tried against one member of each of its buckets, which settles
     the crowded routes in linear time. Trips still without a partner meet the other members in rounds of growing
     size, and stop at the first round with one. So more traffic adds work only for the trips that have no partner.
+    In buckets a trip is only a number; its id, bitmap and cells are stored once and fetched where they are needed.
     """
     square = pack_cell(*(F.shiftright(index, _SQUARE_BITS) for index in unpack_cell(F.col("cell"))))
     sets = materialize(
@@ -42,33 +43,48 @@ def overlapping_partners(
         .groupBy("order_id", square.alias("square"))
         .agg(F.count("*").alias("path_length"), F.collect_set("cell").alias("cells"))
     )
-    buckets = materialize(_buckets(sets, min_length, n_bands))
-    as_partner = buckets.where("is_offered").drop("is_offered")
-    as_partner = as_partner.toDF("partner_order_id", "partner_cells", "partner_bitmap", "bucket")
-
-    partner = F.struct("partner_order_id", "partner_cells", "partner_bitmap")
-    lot = F.xxhash64("partner_order_id", "bucket") / 2.0**64 + 0.5
-    leaders = as_partner.groupBy("bucket").agg(F.min_by(partner, lot).alias("leader"), F.count("*").alias("n"))
+    sketches = with_serial(_sketches(sets, min_length, n_bands), "trip")
+    ids = sketches.select("order_id", "trip")
+    places = F.transform("cells", _place_in_square).alias("cells")
+    squares = materialize(sets.select("order_id", "square", places).join(ids, "order_id"))
+    own, bucket = sketches.select("trip", "n_cells", "bitmap"), F.explode("buckets").alias("bucket")
+    as_partner = own.toDF("partner", "partner_cells", "partner_bitmap")
+
+    lot = (F.xxhash64("order_id", "bucket") / 2.0**64 + 0.5).alias("lot")
+    offers = sketches.where("is_offered").select("order_id", F.col("trip").alias("partner"), bucket)
+    offers = offers.select("partner", "bucket", lot)
+    leaders = offers.groupBy("bucket").agg(F.min_by("partner", "lot").alias("leader"), F.count("*").alias("n"))
     leaders = materialize(leaders.where(F.col("n") > 1))
-    led = look_up(buckets, leaders.select("bucket", "leader.*"), "bucket")
-    found = [materialize(_best_partners(led, sets, min_overlap))]
+    led = look_up(sketches.select("trip", bucket), leaders, "bucket")
+    led = led.repartition("trip").groupBy("trip").agg(F.collect_set("leader").alias("leaders")).join(own, "trip")
+    led = look_up(led.select(*own.columns, F.explode("leaders").alias("partner")), as_partner, "partner")
+    found = [materialize(_best_partners(led, squares, min_overlap))]
 
-    turn = F.floor(F.log(float(_ROUND_GROWTH), F.greatest(lot * F.col("n"), F.lit(1.0)))).alias("turn")
-    waiting = look_up(as_partner, leaders.select("bucket", "n"), "bucket").select(*as_partner.columns, turn)
-    unsettled = buckets
+    turn = F.floor(F.log(float(_ROUND_GROWTH), F.greatest(F.col("lot") * F.col("n"), F.lit(1.0)))).alias("turn")
+    unsettled, waiting = sketches.select(*own.columns, "buckets"), None
     for number in count():
-        unsettled = materialize(unsettled.join(found[-1], "order_id", "left_anti"))
-        wanted = unsettled.select("bucket").distinct()
-        waiting = materialize(look_up(waiting.where(F.col("turn") >= number), wanted, "bucket", "left_semi"))
+        unsettled = materialize(unsettled.join(found[-1], "trip", "left_anti"))
+        seeking = unsettled.select(*own.columns, bucket)
+        wanted = distinct_keys(seeking, "bucket")
+        if waiting is None:
+            sizes = lookup_table(look_up(leaders.drop("leader"), wanted, "bucket", "left_semi"))
+            waiting = materialize(look_up(offers, sizes, "bucket").select("partner", "bucket", turn))
+        else:
+            waiting = materialize(look_up(waiting.where(F.col("turn") >= number), wanted, "bucket", "left_semi"))
         if waiting.isEmpty():
-            return union_all(found)
-        members, shards = shard(waiting.where(F.col("turn") == number), ["bucket"], F.col("partner_order_id"))
-        candidates = look_up(look_up(unsettled, shards, "bucket"), members, ["bucket", "shard"])
-        found.append(materialize(_best_partners(candidates, sets, min_overlap)))
+            return union_all(found).join(ids, "trip").select("order_id", "partner_order_id", "overlap")
+        members = look_up(waiting.where(F.col("turn") == number), as_partner, "partner")
+        candidates = pair_up(seeking, members, ["bucket"], F.col("partner"))
+        found.append(materialize(_best_partners(candidates, squares, min_overlap)))
+
+
+def _place_in_square(cell: Column) -> Column:
+    north, east = (index.bitwiseAND(2**_SQUARE_BITS - 1) for index in (F.shiftright(cell, 32), cell))
+    return (F.shiftleft(north, _SQUARE_BITS) + east - 2**15).cast("smallint")
 
 
-def _buckets(sets: DataFrame, min_length: int, n_bands: int) -> DataFrame:
-    """One row per long trip and band: `order_id`, its `n_cells` distinct cells as a `bitmap`, and a `bucket`.
+def _sketches(sets: DataFrame, min_length: int, n_bands: int) -> DataFrame:
+    """One row per long trip: `order_id`, its `n_cells` distinct cells as a `bitmap`, and its `buckets`, one per band.
 
     Of trips with the same cells only two are offered as partners, which gives each of them one.
     """
@@ -89,32 +105,44 @@ def _buckets(sets: DataFrame, min_length: int, n_bands: int) -> DataFrame:
     totals = materialize(long_trips(totals, min_length))
     offered = first_rows(totals, ["n_cells", "digest"], ["order_id"], 2).select("order_id", "place")
     return (
-        spread(sets.join(totals, "order_id", "left_semi"), "order_id", "square")
+        spread(sets.join(totals, "order_id", "left_semi"), "order_id")
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
         .withColumn("cell", F.explode("cells"))
         .groupBy("order_id", "band")
         .agg(F.xxhash64(*least_hashes).alias("bucket"))
+        .groupBy("order_id")
+        .agg(F.collect_list("bucket").alias("buckets"))
         .join(totals.join(offered, "order_id", "left"), "order_id")
-        .select("order_id", "n_cells", "bitmap", "bucket", F.col("place").isNotNull().alias("is_offered"))
+        .select("order_id", "n_cells", "bitmap", "buckets", F.col("place").isNotNull().alias("is_offered"))
     )
 
 
-def _best_partners(candidates: DataFrame, sets: DataFrame, min_overlap: float) -> DataFrame:
+def _best_partners(candidates: DataFrame, squares: DataFrame, min_overlap: float) -> DataFrame:
+    """Each trip's best candidate. The most promising one is measured first, and then only those that could equal it."""
     sizes = F.col("n_cells"), F.col("partner_cells")
     # Shared cells cancel, so two bitmaps differ in no more bits than there are cells in only one of the trips.
     unshared = sum(F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("partner_bitmap")[i])) for i in range(_BITMAP_WORDS))
     unshared = F.greatest(unshared, F.abs(sizes[0] - sizes[1]))
-    possible = candidates.where((sum(sizes) - unshared) / (sum(sizes) + unshared) >= min_overlap)
-    pairs = possible.where("order_id != partner_order_id").select("order_id", "partner_order_id", *sizes)
-    squares = sets.select("order_id", "square", "cells")
-    shared = F.sum(F.size(F.array_intersect("cells", "other_cells")))
-    with_own = look_up(spread(pairs.distinct(), "order_id", "partner_order_id"), squares, "order_id")
+    bound = ((sum(sizes) - unshared) / (sum(sizes) + unshared)).alias("bound")
+    pairs = candidates.where("trip != partner").select("trip", "partner", sum(sizes).alias("n_summed"), bound)
+    pairs = materialize(pairs.where(F.col("bound") >= min_overlap).distinct())
+    first = materialize(_with_overlap(first_rows(pairs, ["trip"], [F.desc("bound"), "partner"]), squares))
+    tried = first.select("trip", "partner", "overlap").toDF("trip", "tried", "reached")
+    rivals = look_up(pairs, tried, "trip").where("partner != tried AND bound >= reached")
     return (
-        look_up(with_own, squares.toDF("partner_order_id", "square", "other_cells"), ["partner_order_id", "square"])
-        .groupBy(*pairs.columns)
-        .agg((shared / (sum(sizes) - shared)).alias("overlap"))
+        first.union(_with_overlap(rivals, squares))
         .where(F.col("overlap") >= min_overlap)
-        .groupBy("order_id")
+        .groupBy("trip")
         .agg(F.max(F.struct("overlap", "partner_order_id")).alias("best"))
-        .select("order_id", "best.partner_order_id", "best.overlap")
+        .select("trip", "best.partner_order_id", "best.overlap")
+    )
+
+
+def _with_overlap(pairs: DataFrame, squares: DataFrame) -> DataFrame:
+    shared, own = F.sum(F.size(F.array_intersect("cells", "other_cells"))), squares.select("trip", "square", "cells")
+    other = squares.select(*own.columns, "order_id").toDF("partner", "square", "other_cells", "partner_order_id")
+    return (
+        look_up(look_up(pairs, own, "trip"), other, ["partner", "square"])
+        .groupBy("trip", "partner", "partner_order_id")
+        .agg((shared / (F.max("n_summed") - shared)).alias("overlap"))
     )
