@@ -40,3 +40,13 @@ def test_a_fix_in_many_areas_is_shuffled_once(spark):
         return shuffled_bytes(spark, lambda: passages.clip_to_areas(fixes, areas).toArrow())
 
     assert cost(10) < 2 * cost(1)
+
+
+def test_a_fix_in_many_corridors_is_shuffled_once(spark):
+    fixes = fixes_in_one_cell(spark)
+
+    def cost(n_routes):
+        cells = spark.range(n_routes).selectExpr("id AS route", "34210 AS lat_cell", "108920 AS lon_cell")
+        return shuffled_bytes(spark, lambda: passages.clip_to_cells(fixes, cells, "route").toArrow())
+
+    assert cost(10) < 2 * cost(1)
