@@ -170,3 +170,17 @@ def test_lines_that_end_in_carriage_returns_alone_never_pass_for_a_header(spark,
     assert_rows(trips_at(spark, f"{tmp_path}/out").select("order_id", "n_fixes"), [("a", 2), ("b", 1)])
     account = read_stored(spark, f"{tmp_path}/out", "account").select("verdict", "n_lines")
     assert_rows(account, [("header", 1), ("header", 1), ("clean", 1), ("clean", 2)])
+
+
+def test_lines_without_quotes_are_cut_at_their_own_delimiter(spark, tmp_path, monkeypatch):
+    swapped = csv_records._swapped
+
+    def only_headers(text, delimiter):
+        return F.when(text.contains("plain"), F.raise_error("a line was rewritten")).otherwise(swapped(text, delimiter))
+
+    monkeypatch.setattr(csv_records, "_swapped", only_headers)
+    for number, delimiter in enumerate(csv_records.DELIMITERS[1:]):
+        line = delimiter.join(["plain, 1,5", "60,5", "1,25", "-2", ""])
+        write_csv(tmp_path / f"{number}.csv", [line], HEADER.replace(",", delimiter))
+    fixes = read_export(spark, str(tmp_path))[0].fixes.select("order_id", "ts", "lat", "lon", "verdict")
+    assert_rows(fixes, [("plain, 1,5", "60.5", 1.25, -2.0, "clean")] * 3)
