@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripgrid.functions.grid import AXES, cell_degrees
 from tripgrid.operators.paths import Paths
 from tripgrid.operators.ranks import first_rows
-from tripgrid.operators.spreading import broadcast_if_small, spread
+from tripgrid.operators.spreading import broadcast_if_small, fold_in_tasks, spread
 from tripgrid.operators.warping import align, with_best_beginning, with_distances
 from tripgrid.sources.storage import materialize
 
@@ -76,10 +76,16 @@ def closest_alignments(trips: Paths, templates: Paths) -> DataFrame:
 
 
 def warp_onto_templates(matches: DataFrame) -> DataFrame:
-    """From `closest_alignments`: per template position, the mean in degrees of the trip cells matched to it."""
-    return matches.groupBy("order_id", "axis", "template_id", "template_pos").agg(
-        F.count("*").alias("n_matched"), cell_degrees(F.avg("trip_cell")).alias("warped_degrees")
-    )
+    """From `closest_alignments`: per template position, the mean in degrees of the trip cells matched to it.
+
+    The partial sums are shuffled by trip, not by position. A trip's rows then stay side by side, where its id
+    compresses to almost nothing, and however long it is, it has only a few rows per template position.
+    """
+    keys, totals = ["order_id", "axis", "template_id", "template_pos"], [("trip_cell", "count"), ("trip_cell", "sum")]
+    sums = spread(fold_in_tasks(matches, keys, totals, "trip_cell_count bigint, trip_cell_sum bigint"), "order_id")
+    n_matched = F.sum("trip_cell_count")
+    mean = cell_degrees(F.sum("trip_cell_sum") / n_matched)
+    return sums.groupBy(keys).agg(n_matched.alias("n_matched"), mean.alias("warped_degrees"))
 
 
 def deviation_profile(matches: DataFrame) -> DataFrame:

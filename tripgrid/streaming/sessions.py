@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripgrid.functions.grid import cell_of
 from tripgrid.functions.measures import MICROS_PER_SECOND, epoch, micros_between, time_slot
+from tripgrid.operators.spreading import fold_in_tasks
 from tripgrid.operators.validation import valid_fixes
 from tripgrid.streaming import state
 from tripgrid.streaming.job import StreamJob
@@ -50,7 +51,7 @@ class TripSessions(StreamJob):
         ts = F.col("ts")
         visits = valid_fixes(feed).select("order_id", time_slot(ts, self.gap), micros_between(epoch(), ts), cell_of())
         fields = "ts_min bigint, ts_max bigint, ts_count bigint, cell_distinct array<bigint>"
-        slots = state.fold_in_tasks(visits.toDF("order_id", "slot", "ts", "cell"), ["order_id", "slot"], totals, fields)
+        slots = fold_in_tasks(visits.toDF("order_id", "slot", "ts", "cell"), ["order_id", "slot"], totals, fields)
         kept = f"sessions array<struct<{_SESSION}, cells array<bigint>>>"
         yield self.append_to("session_changes", state.with_state(slots.drop("slot"), update, _LOG, kept))
 

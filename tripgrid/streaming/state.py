@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from tripgrid.functions.grid import AXES
 from tripgrid.functions.measures import epoch, time_slot
 from tripgrid.operators.ranks import first_rows
+from tripgrid.operators.spreading import BATCHES_FOLDED_AT_ONCE
 from tripgrid.operators.validation import valid_fixes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,7 +39,6 @@ LEG_SECONDS = 3600
 # State rows for the legs of one hour, and for all trips. A job can only be resumed with the numbers it started with.
 LEG_BUCKETS, TRIP_BUCKETS = 64, 8192
 
-_BATCHES_FOLDED_AT_ONCE = 50
 # A watermark starts at 1970 and would drop anything earlier, so the clock of legs starts well after that.
 _LEG_ZERO_MILLIS = 10**12
 _FIX = np.dtype([("ts", "<i8"), ("lat", "<f8"), ("lon", "<f8"), ("place", "<i8")])
@@ -194,25 +194,11 @@ def plain_rows(batches: Iterable[pd.DataFrame], names: Sequence[str]) -> Iterato
             yield tuple(value.tolist() if isinstance(value, np.ndarray) else value for value in row)
 
 
-def fold_in_tasks(rows: DataFrame, keys: list[str], aggregates: list[tuple[str, str]], fields: str = "") -> DataFrame:
-    """Group rows within each task by `keys`, adding Arrow's `aggregates` as the further `fields`.
-
-    A stateful step has no partial aggregation of its own, so without this all rows of a hot key would go to one task.
-    """
-    schema = rows.select(keys).schema.toDDL() + (fields and f", {fields}")
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(batches, _BATCHES_FOLDED_AT_ONCE)):
-            yield from pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate(aggregates).to_batches()
-
-    return rows.mapInArrow(fold, schema)
-
-
 def _packed(fixes: DataFrame) -> DataFrame:
     """Within each task, the distinct `fixes` of each `order_id` and `leg` as the bytes of one or a few rows."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(filter(len, batches), _BATCHES_FOLDED_AT_ONCE)):
+        while held := list(islice(filter(len, batches), BATCHES_FOLDED_AT_ONCE)):
             table = pa.Table.from_batches(held)
             ids = table["order_id"].combine_chunks().dictionary_encode()
             values = (table[name].to_numpy().view("<i8") for name in ("leg", *_FIX.names))
