@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.town import COLUMNS, arrow_table
@@ -41,6 +42,20 @@ def fixes_of(spark, rows):
     return valid_fixes(feed_of(spark, rows))
 
 
+def made_up_traffic(spark, n_trips, n_fixes):
+    """Fixes, made up for tests, of trips that all report every five seconds while they drift north-east."""
+    trip, step = F.col("id") % n_trips, F.floor(F.col("id") / n_trips)
+
+    def degrees(axis, origin):
+        start, jitter = (F.pmod(F.xxhash64(by, F.lit(axis)), F.lit(most)) for by, most in ((trip, 3000), ("id", 20)))
+        return ((origin + start + 20 * step + jitter) / 100_000).alias(axis)
+
+    ts = F.lit("2024-03-04").cast("timestamp_ntz") + F.make_dt_interval(secs=5 * step)
+    position = degrees("lat", 3_420_000), degrees("lon", 10_891_000)
+    order_id = F.md5(trip.cast("string")).alias("order_id")
+    return spark.range(n_trips * n_fixes).select(order_id, ts.alias("ts"), *position)
+
+
 def tuples(frame):
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 

@@ -8,7 +8,7 @@ from tripgrid.operators.features import labels
 from tripgrid.operators.spreading import concurrently
 from tripgrid.operators.validation import rejected_fixes, valid_fixes, verdicts_by_day
 from tripgrid.sources.csv_files import good_fixes, read_damaged_deliveries, read_deliveries
-from tripgrid.sources.storage import materialize, write_table
+from tripgrid.sources.storage import stash, write_table
 from tripgrid.sources.tables import FEED_SCHEMA
 from tripgrid.sources.trip_store import TripStore
 from tripgrid.streaming.ingest import DeliveryIngest
@@ -49,7 +49,7 @@ def merge_fixes(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def merge_deliveries(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Upsert CSV deliveries into a store of fixes and trips: new trips appear and late fixes correct old ones."""
-    return _merge(TripStore.open(spark, output), materialize(good_fixes(read_deliveries(spark.read, source))))
+    return _merge(TripStore.open(spark, output), stash(good_fixes(read_deliveries(spark.read, source))))
 
 
 def _merge(store: TripStore, fixes: DataFrame) -> DataFrame:

@@ -10,24 +10,25 @@ that has been open for months costs little more than a new one, and models are r
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripgrid.functions.grid import AXES, cell_of, changed_cell, unpack_cell
+from tripgrid.functions.grid import AXES, pack_cell, unpack_cell
 from tripgrid.functions.literals import empty_table
-from tripgrid.functions.measures import floor_div
-from tripgrid.operators.ordering import without_floods
+from tripgrid.operators.packing import Groups, map_groups, run_starts
 from tripgrid.operators.ranks import first_rows
-from tripgrid.operators.spreading import distinct_keys, look_up, lookup_table
-from tripgrid.operators.trips import is_first, trip_steps
+from tripgrid.operators.spreading import distinct_keys, look_up, lookup_table, narrow_batches
+from tripgrid.operators.stretches import cut_stretches
+from tripgrid.operators.trips import in_trip_order
 from tripgrid.operators.validation import FIX_COLUMNS, FIX_ORDER
-from tripgrid.settings import PIECE_CELLS
-from tripgrid.sources.storage import COMPACT, finished_versions, materialize, next_version, write_table
+from tripgrid.settings import BROADCAST_BYTES, PIECE_CELLS
+from tripgrid.sources.storage import COMPACT, finished_versions, next_version, stash, write_table
 from tripgrid.sources.tables import FIX_SCHEMA
 
 FIXES, PATHS, TRIPS = "merged_fixes", "merged_paths", "merged_trips"
 
-_N_LOTS = 256
+_BYTES_PER_WORD = 32
 _LEG = ("order_id", "date", "hour")
 _PIECE = (*_LEG, "piece")
 _ENDS = "first_ts timestamp_ntz, last_ts timestamp_ntz, last_lat double, last_lon double"
@@ -82,18 +83,20 @@ class TripStore:
         return listed if front is None else listed.where(F.col("pos") < front)
 
     def merge(self, fixes: DataFrame) -> "TripStore":
-        """Add the unseen ones of the valid `fixes` and return the new store. Without any, nothing is written."""
+        """Add the unseen ones of the valid `fixes` and return the new store. Without any, it stays as it is."""
         earlier = self.fixes_in_legs_of(fixes)
-        unseen = _unseen(fixes, earlier)
-        if self.versions and (unseen := materialize(unseen)).isEmpty():
-            return self
-        version = next_version(self.spark, self.folder, FIXES)
-        merged = TripStore(self.spark, self.folder, (*self.versions, version))
-        added = _with_leg(write_table(unseen, self.folder, FIXES, ("date",), version, COMPACT))
-        changed = added
-        if self.versions:
-            changed = added.unionByName(look_up(earlier, distinct_keys(added, *_LEG), _LEG, "left_semi"))
-        pieces = write_table(_cut_paths(changed), self.folder, PATHS, version=version)
+        earlier = stash(earlier) if self.versions else earlier
+        with narrow_batches(self.spark):
+            unseen = _unseen(fixes, earlier)
+            if self.versions and (unseen := stash(unseen)).isEmpty():
+                return self
+            version = next_version(self.spark, self.folder, FIXES)
+            merged = TripStore(self.spark, self.folder, (*self.versions, version))
+            added = _with_leg(write_table(unseen, self.folder, FIXES, ("date",), version, COMPACT))
+            changed = added
+            if self.versions:
+                changed = added.unionByName(look_up(earlier, distinct_keys(added, *_LEG), _LEG, "left_semi"))
+            pieces = write_table(_cut_paths(changed), self.folder, PATHS, version=version)
         of_changed_trips = look_up(merged._read(PATHS), distinct_keys(pieces, "order_id"), "order_id", "left_semi")
         write_table(_sum_up(_placed(of_changed_trips)), self.folder, TRIPS, version=version)
         return merged
@@ -106,7 +109,7 @@ class TripStore:
         legs = distinct_keys(_with_leg(fixes), *_LEG)
         # Spark prunes partitions through a join only if the other side is filtered, be the filter ever so idle.
         dates = lookup_table(legs.groupBy("date").count()).where(F.col("count") > 0)
-        return look_up(stored.join(dates, "date", "left_semi"), legs, _LEG, "left_semi")
+        return look_up(_in_likely_legs(stored.join(dates, "date", "left_semi"), legs), legs, _LEG, "left_semi")
 
     def _read(self, name: str) -> DataFrame:
         schema = f"{_SCHEMAS[name]}, version int"
@@ -122,43 +125,61 @@ def _with_leg(fixes: DataFrame) -> DataFrame:
     return dated.withColumn("hour", F.hour("ts"))
 
 
+def _in_likely_legs(fixes: DataFrame, legs: DataFrame) -> DataFrame:
+    """The `fixes` of the `legs` and a few others, by a bitmap of the legs' hashes that can always be broadcast.
+
+    Where the legs themselves are too many to broadcast, the join with them would otherwise shuffle all of `fixes`.
+    """
+    hashed, n_words = F.xxhash64(*_LEG), max(BROADCAST_BYTES.get(fixes.sparkSession) // _BYTES_PER_WORD, 1)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(n_words)), hashed.bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits")
+    bitmap = F.broadcast(legs.groupBy(word.alias("word")).agg(bits))
+    return fixes.join(bitmap, (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
+
+
 def _unseen(fixes: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct `fixes` that are not `stored`, with their `date`, in the order in which they are to be stored.
 
-    One shuffle by ranges brings copies together, gives each task few dates to write files for, and leaves each trip's
-    fixes side by side, where they compress well.
+    One shuffle of packs by ranges brings copies together, gives each task few dates to write files for, and leaves each
+    trip's fixes side by side, where they compress well.
     """
-    new = without_floods(fixes.select(*FIX_COLUMNS)).withColumn("is_new", F.lit(True))
-    both, order = new.union(stored.select(*FIX_COLUMNS, F.lit(False))), ["date", "order_id", "ts", "lot"]
-    # The lot spreads the fixes of a stuck clock. After ranges of the coordinates themselves, Spark would shuffle again.
-    lot = F.pmod(F.hash(*AXES), F.lit(_N_LOTS))
-    comes_first = F.lag("is_new").over(Window.partitionBy(*order, *AXES).orderBy("is_new")).isNull()
-    ranged = _with_leg(both).drop("hour").withColumn("lot", lot).repartitionByRange(*order)
-    return ranged.withColumn("is_unseen", F.col("is_new") & comes_first).where("is_unseen").select(*FIX_COLUMNS, "date")
+
+    def first_copies(legs: Groups) -> pa.RecordBatch:
+        *fix, is_new = legs.columns.values()
+        # Of equal fixes, a stored one comes first.
+        kept = is_new & run_starts(legs.group, *fix)
+        return legs.rows(kept, **{name: column[kept] for name, column in zip(FIX_ORDER, fix)})
+
+    new = fixes.select(*FIX_COLUMNS, F.lit(True).alias("is_new"))
+    legs = in_trip_order(_with_leg(new.union(stored.select(*FIX_COLUMNS, F.lit(False)))), ("date", "order_id", "hour"))
+    unseen = map_groups(legs, first_copies, "ts timestamp_ntz, lat double, lon double", ["is_new"], by_range=True)
+    return unseen.select(*FIX_COLUMNS, "date")
 
 
 def _cut_paths(fixes: DataFrame) -> DataFrame:
-    """The packed cells that each leg starts in and enters, in pieces of bounded length."""
-    steps = trip_steps(fixes, _LEG).with_columns({"enters": is_first() | changed_cell()})
-    piece = floor_div(F.col("so_far") - 1, PIECE_CELLS.get(fixes.sparkSession)).alias("piece")
-    entries = F.collect_list(F.when(F.col("enters"), F.struct("so_far", cell_of().alias("cell"))))
-    last = (F.max(F.struct(*FIX_ORDER))[name].alias(f"last_{name}") for name in FIX_ORDER)
-    totals = F.count("*").alias("n_fixes"), F.min("ts").alias("first_ts"), *last
+    """The packed cells that each leg starts in and enters, in pieces of bounded length whose numbers rise along it."""
+    legs, piece = in_trip_order(fixes, _LEG), F.col("stretch")
+    if legs.is_sliced:
+        piece += F.shiftleft(F.coalesce("slice", F.lit(0)), 32)
+    totals = "n_fixes", "first_ts", *(f"last_{name}" for name in FIX_ORDER)
     outline = {"n_cells": F.size("cells"), "first_cell": F.get("cells", 0), "last_cell": F.element_at("cells", -1)}
-    pieces = steps.with_running_total("so_far", F.col("enters")).rows.groupBy(*_LEG, piece)
-    return pieces.agg(*totals, F.sort_array(entries)["cell"].alias("cells")).withColumns(outline)
+    pieces, cells = cut_stretches(legs, PIECE_CELLS.get(fixes.sparkSession)), F.zip_with(*AXES, pack_cell)
+    return pieces.select(*_LEG, piece.alias("piece"), *totals, cells.alias("cells")).withColumns(outline)
 
 
 def _placed(pieces: DataFrame) -> DataFrame:
     """The current pieces, without their cells, and the path position at which each would `start`.
 
-    A piece's first cell is skipped where the trip starts or already is in it. A trip has about one piece per hour,
-    however many fixes it has, so its pieces fit one window.
+    A leg's newest pieces replace all its earlier ones. A piece's first cell is skipped where the trip starts or already
+    is in it. A trip has about one piece per hour, or per slice of a crowded hour, so its pieces fit one window.
     """
     trip = Window.partitionBy("order_id")
     along, n_entered = trip.orderBy(*_PIECE[1:]), F.col("n_cells") - F.col("n_skipped")
     return (
-        first_rows(pieces.drop("cells"), _PIECE, [F.desc("version")])
+        pieces.drop("cells")
+        .repartition("order_id")
+        .withColumn("newest", F.max("version").over(Window.partitionBy(*_LEG)))
+        .where(F.col("version") == F.col("newest"))
         .withColumn("n_skipped", F.when(F.col("first_cell") != F.lag("last_cell").over(along), 0).otherwise(1))
         .withColumn("start", F.sum(n_entered).over(along) - F.col("n_cells"))
         .withColumn("path_length", F.sum(n_entered).over(trip))
