@@ -165,7 +165,7 @@ def with_state(
         known, arrived, emitted = defaultdict(list), defaultdict(list), []
         for order_id, item in zip(*stored.get) if stored.exists else ():
             known[order_id].append(item)
-        for order_id, *row in plain_rows(batches, ["order_id", *given]):
+        for order_id, *row in plain_rows(batch["row"] for batch in batches):
             arrived[order_id].append(row)
         for order_id, new in arrived.items():
             known[order_id], changed = update(new, known[order_id])
@@ -177,21 +177,23 @@ def with_state(
         if emitted:
             yield pd.DataFrame(emitted, columns=names, dtype=object)
 
+    # Each column is turned into pandas anew for each state row, so the fields travel as a single one.
+    rows = rows.select(*keys, F.struct("order_id", *given).alias("row"))
     if expires:
         # The watermark's clock advances one millisecond per leg, which keeps any year within the times of pandas.
         rows = rows.withColumn("clock", F.timestamp_millis(F.col("leg") + _LEG_ZERO_MILLIS))
         rows = rows.withWatermark("clock", f"{n_open_legs + 1} milliseconds")
     timeout = GroupStateTimeout.EventTimeTimeout if expires else GroupStateTimeout.NoTimeout
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(LEG_BUCKETS if by_leg else TRIP_BUCKETS))
+    bucket = F.pmod(F.xxhash64("row.order_id"), F.lit(LEG_BUCKETS if by_leg else TRIP_BUCKETS))
     buckets = rows.withColumn("bucket", bucket).groupBy("bucket", *keys)
     return buckets.applyInPandasWithState(run, output, f"owners array<string>, {state}", "append", timeout)
 
 
-def plain_rows(batches: Iterable[pd.DataFrame], names: Sequence[str]) -> Iterator[tuple]:
-    """These columns as tuples of Python's own numbers and lists, which is what the state store takes."""
+def plain_rows(batches: Iterable[pd.Series]) -> Iterator[list]:
+    """The fields of each struct as Python's own numbers and lists, which is what the state store takes."""
     for batch in batches:
-        for row in zip(*(batch[name].tolist() for name in names)):
-            yield tuple(value.tolist() if isinstance(value, np.ndarray) else value for value in row)
+        for row in batch.tolist():
+            yield [value.tolist() if isinstance(value, np.ndarray) else value for value in row.values()]
 
 
 def _packed(fixes: DataFrame) -> DataFrame:
