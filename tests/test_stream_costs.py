@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from tests.support import assert_rows, feed_of
 from tests.town import fix
 from tripgrid.sources.feeds import read_feed
+from tripgrid.streaming.sessions import TripSessions
 from tripgrid.streaming.trips import GridCrossings
 
 
@@ -42,3 +43,8 @@ def test_only_the_jobs_own_batches_go_unmeasured(spark, tmp_path):
     job.catch_up(read_feed(spark, f"{tmp_path}/landing"))
     assert_rows(job.read("limits", "order_id string"), [(str(2**31 - 1),)])
     assert spark.sparkContext.getLocalProperty(key) is None
+
+
+def test_the_steps_of_sessions_are_lean(spark, tmp_path):
+    for plan in plans_of(TripSessions(spark, f"{tmp_path}/job"), tmp_path):
+        assert_lean(plan)
