@@ -13,6 +13,7 @@ from tripgrid.functions.grid import Grid
 from tripgrid.operators.corridors import search_cells
 from tripgrid.operators.coverage import fixes_in_grids, near_any
 from tripgrid.operators.ordering import order_rows
+from tripgrid.operators.packing import task_count
 from tripgrid.operators.validation import FIX_COLUMNS, FIX_ORDER
 from tripgrid.sources.storage import materialize
 
@@ -45,10 +46,14 @@ def _number_passages(fixes: DataFrame, inside: DataFrame, key: str) -> DataFrame
     """`inside` has a fix once for each area that it lies in. `fixes` has it once, and may have others too."""
     word, bit = F.shiftright("pos", _WORD_SHIFT).alias("word"), F.col("pos").bitwiseAND(_LAST_BIT).cast("int")
     bits = F.bit_or(_shifted(F.lit(1).cast("bigint"), bit)).alias("bits")
-    words = _with_starts(materialize(inside.groupBy(key, "order_id", word).agg(bits)), key)
+    bitmaps = materialize(inside.groupBy(key, "order_id", word).agg(bits))
+    # The tasks grow in number with the fixes, so that none has to spill its share to sort it.
+    n_tasks = task_count(fixes.sparkSession, bitmaps.agg(F.sum(F.bit_count("bits"))).first()[0] or 0)
+    words = _with_starts(bitmaps, key).repartition(n_tasks, "order_id", "word")
     passage_no = F.col("n_before") + F.bit_count(_shifted(F.col("starts"), _LAST_BIT - bit)) - 1
     return (
         fixes.select(*FIX_COLUMNS, "pos", word)
+        .repartition(n_tasks, "order_id", "word")
         .join(words.hint("merge"), ["order_id", "word"])
         .where(F.getbit("bits", bit) == 1)
         .select(key, "order_id", passage_no.alias("passage_no"), "pos", *FIX_ORDER)

@@ -1,24 +1,30 @@
 """An archive of numbered fixes that can be searched by area and time.
 
-The fixes are stored in the order of a Z-curve through their cells, so each file and row group covers a small patch
-of the map, and Parquet's own statistics let a search skip the others. Every fix keeps its position in its trip. What
-a search finds can therefore be put back in order, and its gaps can be seen, without the rest of the trip.
+The fixes are stored in the order of a Z-curve through squares of four by four cells, so each file and row group covers
+a small patch of the map, and Parquet's own statistics let a search skip the others. Within a square a trip's fixes stay
+together, which keeps shuffles and files small. Every fix keeps its position in its trip. What a search finds can
+therefore be put back in order, and its gaps can be seen, without the rest of the trip.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import CELLS_PER_DEGREE, cell_columns
 from tripgrid.functions.measures import time_slot
-from tripgrid.operators.trips import Fixes, number_fixes
-from tripgrid.operators.validation import FIX_COLUMNS
+from tripgrid.operators.ordering import Ordered
+from tripgrid.operators.packing import Groups, map_groups, places_in_runs, sort_packed
+from tripgrid.operators.spreading import narrow_batches
+from tripgrid.operators.trips import Fixes, in_trip_order, is_packable, number_fixes
+from tripgrid.operators.validation import FIX_COLUMNS, FIX_ORDER
 from tripgrid.sources.storage import COMPACT, read_stored, write_table
 
 ROW_GROUP_BYTES = 16 * 2**20
 
 _ARCHIVE = "archive"
+_SQUARE_BITS, _RUN_BITS = 4, 12
 
 
 def write_archive(fixes: Fixes, folder: str, row_group_bytes: int = ROW_GROUP_BYTES, period_days: int = 0) -> DataFrame:
@@ -30,15 +36,19 @@ def write_archive(fixes: Fixes, folder: str, row_group_bytes: int = ROW_GROUP_BY
     if period_days < 0:
         raise ValueError(f"a period must not be negative: {period_days}")
     period = {"period": time_slot(F.col("ts"), period_days * 86_400)} if period_days else {}
-    # The trip and position let a crowded cell be split over many files.
-    order = [*period, "z", "order_id", "pos"]
-    along_curve = with_z_value(number_fixes(fixes).select(*FIX_COLUMNS, "pos")).withColumns(period)
-    rows = along_curve.repartitionByRange(*order).sortWithinPartitions(order).drop(*period, "z")
+    trips = in_trip_order(fixes)
+    numbered = _numbered_in_packs(trips) if is_packable(fixes) and not trips.has_copies else number_fixes(trips)
+    # The trip and its run of positions let a crowded square be split over many files.
+    place = {**period, "z": F.shiftright("z", _SQUARE_BITS), "run": F.shiftright("pos", _RUN_BITS)}
+    along_curve = with_z_value(numbered.select(*FIX_COLUMNS, "pos")).withColumns(place)
+    n_fixes = trips.estimated_rows or trips.rows.agg(F.sum("copies")).first()[0] or 0
+    rows = sort_packed(along_curve, [*period, "z", "order_id", "run"], n_fixes).select(*FIX_COLUMNS, "pos")
     # Spark hands Parquet no filter on a time without a zone, but does on a date.
     rows = rows.withColumn("day", F.col("ts").cast("date")) if period else rows
     # Where the curve jumps, a row group has wide bounds. Its pages have their own, by which most are still skipped.
     sizes = {"parquet.block.size": row_group_bytes, "parquet.page.row.count.limit": max(row_group_bytes // 2**12, 100)}
-    return write_table(rows, folder, _ARCHIVE, options=COMPACT | sizes).drop("day")
+    with narrow_batches(rows.sparkSession):
+        return write_table(rows, folder, _ARCHIVE, options=COMPACT | sizes).drop("day")
 
 
 def read_archive(spark: SparkSession, folder: str, since: str = "", until: str = "") -> DataFrame:
@@ -66,6 +76,22 @@ def with_z_value(fixes: DataFrame) -> DataFrame:
     return rows.select(*fixes.columns, (2 * F.col("lat_cell") + F.col("lon_cell")).alias("z"))
 
 
+def _numbered_in_packs(trips: Ordered) -> DataFrame:
+    """Each fix with its `pos` in its trip."""
+
+    def number(parts: Groups) -> pa.RecordBatch:
+        return parts.rows(slice(None), **parts.columns, pos=places_in_runs(parts.group))
+
+    fields = ", ".join(map(" ".join, trips.rows.select(*FIX_ORDER).dtypes))
+    numbered = map_groups(trips, number, f"{fields}, pos bigint")
+    if not trips.is_sliced:
+        return numbered
+    sizes = trips.rows.where(F.col("slice").isNotNull()).groupBy(*trips.part).count()
+    before = F.sum("count").over(Window.partitionBy(*trips.keys).orderBy("slice")) - F.col("count")
+    offsets = F.broadcast(sizes.select("slice", before.alias("before")))
+    return numbered.join(offsets, "slice", "left").withColumn("pos", F.col("pos") + F.coalesce("before", F.lit(0)))
+
+
 def _clock_time(text: str) -> Column:
     time = datetime.fromisoformat(text)
     if time.tzinfo:
