@@ -16,6 +16,7 @@ DELIVERY_SCHEMA = ", ".join(f"{name} string" for name in DELIVERY_COLUMNS)
 _FIVE_FIELDS = rf"\A{FIELD}(?:,{FIELD}){{4}}\z"
 _EPOCH_SECONDS = r"\A[0-9]{1,10}\z"
 _PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+_PLAIN_LINE = r"\A[\w.-]++,[0-9]{1,10}+(?:,-?[0-9]++(?:\.[0-9]++)?){2},[\w .-]*+\z"
 
 
 def read_damaged_deliveries(
@@ -72,10 +73,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
     def matches(name: str, pattern: str) -> Column:
         return F.coalesce(F.col(name).rlike(pattern), F.lit(False))
 
-    fields = F.from_csv("line", DELIVERY_SCHEMA, {"escape": '"'})
+    # Most lines have no quotes and no flaw. One pattern tells those, and they need no parser and no further check.
+    parts, is_plain = F.when(F.col("line").rlike(_PLAIN_LINE), F.split("line", ",")), F.col("_parts").isNotNull()
+    plain = F.struct(*(F.get("_parts", place).alias(name) for place, name in enumerate(DELIVERY_COLUMNS)))
+    fields = F.when(is_plain, plain).otherwise(F.from_csv("line", DELIVERY_SCHEMA, {"escape": '"'}))
     is_header = F.concat_ws(",", *DELIVERY_COLUMNS) == HEADER
     flaw = (
-        F.when(~matches("line", _FIVE_FIELDS), "not_five_fields")
+        F.when(is_plain, None)
+        .when(~matches("line", _FIVE_FIELDS), "not_five_fields")
         .when(is_header, "header")
         .when(F.coalesce(F.col("OrderID") == "", F.lit(True)), "no_id")
         .when(~matches("TimeStamp", _EPOCH_SECONDS), "bad_time")
@@ -90,6 +95,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     # Generators keep later filters from being pushed down here, where they would parse each line again.
     return (
         lines.where(F.trim("line") != "")
+        .withColumn("_parts", parts)
         .select("*", F.inline(F.array(fields)))
         .select(*lines.columns, F.inline(F.array(typed)))
         .where(~F.col("reason").eqNullSafe("header"))
