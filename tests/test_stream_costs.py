@@ -8,7 +8,7 @@ from tests.support import assert_rows, feed_of
 from tests.town import fix
 from tripgrid.sources.feeds import read_feed
 from tripgrid.streaming.sessions import TripSessions
-from tripgrid.streaming.trips import GridCrossings
+from tripgrid.streaming.trips import GridCrossings, TripTable
 
 
 def plans_of(job, landing):
@@ -48,3 +48,8 @@ def test_only_the_jobs_own_batches_go_unmeasured(spark, tmp_path):
 def test_the_steps_of_sessions_are_lean(spark, tmp_path):
     for plan in plans_of(TripSessions(spark, f"{tmp_path}/job"), tmp_path):
         assert_lean(plan)
+
+
+def test_the_steps_of_the_trip_table_are_lean(spark, tmp_path):
+    for plan in plans_of(TripTable(spark, f"{tmp_path}/job"), tmp_path):
+        assert_lean(plan)
