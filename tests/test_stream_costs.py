@@ -8,7 +8,7 @@ from tests.support import assert_rows, feed_of
 from tests.town import fix
 from tripgrid.sources.feeds import read_feed
 from tripgrid.streaming.sessions import TripSessions
-from tripgrid.streaming.trips import GridCrossings, TripTable
+from tripgrid.streaming.trips import GridCrossings, TripPaths, TripTable
 
 
 def plans_of(job, landing):
@@ -53,3 +53,8 @@ def test_the_steps_of_sessions_are_lean(spark, tmp_path):
 def test_the_steps_of_the_trip_table_are_lean(spark, tmp_path):
     for plan in plans_of(TripTable(spark, f"{tmp_path}/job"), tmp_path):
         assert_lean(plan)
+
+
+def test_the_steps_of_live_paths_are_lean(spark, tmp_path):
+    for plan in plans_of(TripPaths(spark, f"{tmp_path}/job"), tmp_path):
+        assert_lean(plan)
