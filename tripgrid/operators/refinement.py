@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import AXES, cell_degrees
 from tripgrid.operators.paths import Paths
-from tripgrid.operators.ranks import first_rows
-from tripgrid.operators.templates import align_to, chosen_pairs, warping_distances
+from tripgrid.operators.templates import align_to, chosen_pairs, with_nearest_route
 from tripgrid.operators.warping import with_distances
 from tripgrid.sources.storage import materialize
 
@@ -49,8 +48,10 @@ def refine_templates(
 
 
 def _assign(trips: Paths, routes: Paths, max_offset_cells: float) -> DataFrame:
-    nearest = first_rows(warping_distances(trips, routes), ["order_id"], ["distance", "template_id"])
-    limit = F.col("path_length") * max_offset_cells**2
+    others = routes.moving_trips.select(F.col("path").alias("other"))
+    nearest = with_nearest_route(trips.moving_trips, others, routes.n_paths, trips, routes)
+    nearest = nearest.withColumns({"order_id": F.col("path.id"), "template_id": F.col("route_id")})
+    limit = F.col("path.length") * max_offset_cells**2
     follows = (F.col("distance") <= limit).alias("follows")
     return materialize(nearest.select("order_id", "template_id", "distance", limit.alias("limit"), follows))
 

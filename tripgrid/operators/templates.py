@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import AXES, cell_degrees
+from tripgrid.functions.nearest import nearest_route
 from tripgrid.operators.paths import Paths
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.spreading import broadcast_if_small, fold_in_tasks, spread
 from tripgrid.operators.warping import align, with_best_beginning, with_distances
 from tripgrid.sources.storage import materialize
 
+# Up to this many routes travel with the tasks that search them. More are joined to the trips.
+MAX_CARRIED_ROUTES = 1024
+
 
 def pair_with_routes(trips: DataFrame, routes: DataFrame, n_routes: int, n_bytes: int) -> DataFrame:
     """Put each of the counted `routes` (path struct `other`) beside each of `trips` (path struct `path`).
@@ -23,6 +27,29 @@ def pair_with_routes(trips: DataFrame, routes: DataFrame, n_routes: int, n_bytes
     return visitors.join(broadcast_if_small(slotted, n_bytes), "_slot").drop("_slot")
 
 
+def with_nearest_route(rows: DataFrame, routes: DataFrame, n_routes: int, trips: Paths, others: Paths) -> DataFrame:
+    """For each `path` of `rows`, the `route_id` of the nearest of the counted `routes` (`other`), and the `distance`.
+
+    Ties go to the lowest id. The paths are non-empty ones of `trips`, and the routes of `others`.
+    """
+
+    def by_all_pairs(paths: DataFrame) -> DataFrame:
+        pairs = pair_with_routes(paths, routes, n_routes, min(others.max_bytes(n_routes), others.n_bytes))
+        options = with_distances(pairs, trips, others).withColumn("route_id", F.col("other.id"))
+        options = options.select("path.id", "path", "route_id", "distance")
+        return first_rows(options, ["id"], ["distance", "route_id"]).drop("id", "place")
+
+    paths, is_inline = rows.select("path"), F.col("path.length") <= trips.inline_cells
+    carried = sorted(routes.select("other.*").collect()) if n_routes <= MAX_CARRIED_ROUTES else []
+    if not carried or any(route.lat is None for route in carried):
+        return by_all_pairs(paths)
+    ids = F.lit([route.id for route in carried]).cast(f"array<{dict(routes.select('other.*').dtypes)['id']}>")
+    searched = spread(paths.where(is_inline), "path.id").withColumn("found", nearest_route(F.col("path"), carried))
+    nearest = searched.select("path", ids[F.col("found.number")].alias("route_id"), "found.distance")
+    long_paths = paths.where(~is_inline)
+    return nearest if trips.all_inline or long_paths.isEmpty() else nearest.union(by_all_pairs(long_paths))
+
+
 def warping_distances(trips: Paths, templates: Paths) -> DataFrame:
     """The distances from every trip that moves, with its `path_length`, to every template that does."""
     pairs = _with_templates(trips.moving_trips, templates.moving_trips, templates)
