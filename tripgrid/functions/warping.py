@@ -28,6 +28,7 @@ _MATCHES = f"array<struct<{', '.join(f'{name} int' for name in MATCH_FIELDS)}>>"
 _DIAGONAL_VALUES = 2**15
 _TABLE_VALUES = 2**22
 _STEP_BYTES = 2**26
+_CROSSED_PAIRS = 2**18
 _UNREACHABLE = 2**62
 _TEMPLATE_STEP, _TRIP_STEP = 1, 2
 
@@ -127,6 +128,20 @@ def _costs(trip_lat: pa.Array, trip_lon: pa.Array, template_lat: pa.Array, templ
     return pa.StructArray.from_arrays(np.split(pair_costs(trips, templates), 2), ["lat_distance", "lon_distance"])
 
 
+def _cross_costs(trip_lat: pa.Array, trip_lon: pa.Array, template_lat: pa.Array, template_lon: pa.Array) -> pa.Array:
+    n, m = (lists.value_lengths().to_numpy().astype(np.int64) for lists in (trip_lat, template_lat))
+    bounds = np.append(0, np.cumsum(n * m))
+    costs = np.zeros(bounds[-1], np.int64)
+    for axis in ((trip_lat, template_lat), (trip_lon, template_lon)):
+        trips, templates = (Sequences.of(lists.flatten()) for lists in axis)
+        for start in range(0, len(costs), _CROSSED_PAIRS):
+            pair = np.arange(start, min(start + _CROSSED_PAIRS, len(costs)))
+            row = bounds.searchsorted(pair, side="right") - 1
+            i, j = np.divmod(pair - bounds[row], m[row])
+            costs[pair] += pair_costs(trips.take((n.cumsum() - n)[row] + i), templates.take((m.cumsum() - m)[row] + j))
+    return pa.ListArray.from_arrays(bounds, costs)
+
+
 def _open_ends(trip_cells: pa.Array, template_cells: pa.Array) -> pa.Array:
     trips, templates = Sequences.of(trip_cells), Sequences.of(template_cells)
     costs = np.empty(len(templates.values), np.int64)
@@ -246,6 +261,11 @@ def warping_costs(trip: Column, template: Column) -> Column:
     return function(trip["lat"], trip["lon"], template["lat"], template["lon"])
 
 
+def cross_costs(trips: Column, templates: Column) -> Column:
+    """From two arrays of such structs: for one trip after the other, its summed distance to every template."""
+    return F.arrow_udf(_cross_costs, "array<bigint>")(trips["lat"], trips["lon"], templates["lat"], templates["lon"])
+
+
 def open_ended_costs(trip: Column, template: Column) -> Column:
     """The cost of a whole trip against the first 1, 2, ... cells of a template, on one axis."""
     return F.arrow_udf(_open_ends, "array<bigint>")(trip, template)

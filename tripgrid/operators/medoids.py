@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import STUDY_GRID, Grid, zone_columns
+from tripgrid.functions.measures import floor_div
+from tripgrid.functions.warping import cross_costs
 from tripgrid.operators.medoid_proof import better_medoids
 from tripgrid.operators.paths import Paths, stays_inside
 from tripgrid.operators.ranks import first_rows
@@ -14,6 +16,7 @@ from tripgrid.operators.spreading import look_up, spread
 from tripgrid.operators.templates import pair_with_routes
 from tripgrid.operators.trips import MIN_PATH_LENGTH
 from tripgrid.operators.warping import with_distances
+from tripgrid.settings import SHARD_ROWS
 from tripgrid.sources.storage import materialize
 
 PANEL_SIZE = 32
@@ -48,20 +51,26 @@ def near_medoids(members: DataFrame, keys: Sequence[str], paths: Paths) -> DataF
     panel = (
         drawn.withColumn("stands_for", F.greatest(threshold / F.col("importance"), F.lit(1.0)))
         .where(F.col("place") <= PANEL_SIZE)
-        .select(*keys, "n_trips", F.col("path").alias("other"), "stands_for")
+        .select(*keys, F.col("path").alias("other"), "stands_for")
     )
-
-    def totals(pairs: DataFrame, candidate: str, weight: Column) -> DataFrame:
-        per_candidate = _measure(pairs, paths).groupBy(*keys, "n_trips", F.col(candidate).alias("order_id"))
-        return per_candidate.agg(F.sum(F.col("distance") * weight).alias("total"))
-
-    trips = members.select(*keys, "path")
-    estimates = totals(look_up(trips, panel, keys), "path.id", F.col("stands_for"))
+    trips = weighted.select(*keys, "n_trips", "path")
+    all_inline = paths.all_inline or members.where(F.col("path.lat").isNull()).isEmpty()
+
+    def totals(others: DataFrame, candidate: str) -> DataFrame:
+        measured = _measure_in_blocks(trips, others, keys)
+        if not all_inline:
+            pairs = look_up(trips, others, keys).where(F.col("path.lat").isNull() | F.col("other.lat").isNull())
+            rest = _measure(pairs, paths).withColumns({"path_id": F.col("path.id"), "other_id": F.col("other.id")})
+            measured = measured.union(rest.select(measured.columns))
+        per_candidate = measured.groupBy(*keys, "n_trips", F.col(candidate).alias("order_id"))
+        return per_candidate.agg(F.sum(F.col("distance") * F.col("stands_for")).alias("total"))
+
+    estimates = totals(panel, "path_id")
     shortlist = materialize(first_rows(estimates, keys, ["total", "order_id"], N_FINALISTS).drop("place"))
     is_exact = F.col("n_trips") <= PANEL_SIZE
     by_id = members.select(F.col("path.id").alias("order_id"), F.col("path").alias("other"))
-    finalists = shortlist.where(~is_exact).join(by_id, "order_id").select(*keys, "n_trips", "other")
-    exact = shortlist.where(is_exact).unionByName(totals(look_up(trips, finalists, keys), "other.id", F.lit(1.0)))
+    finalists = shortlist.where(~is_exact).join(by_id, "order_id").select(*keys, "other")
+    exact = shortlist.where(is_exact).unionByName(totals(finalists.withColumn("stands_for", F.lit(1.0)), "other_id"))
     return first_rows(exact, keys, ["total", "order_id"]).drop("place")
 
 
@@ -105,6 +114,28 @@ def _measure(pairs: DataFrame, paths: Paths) -> DataFrame:
     return with_distances(spread(pairs, "path.id"), paths, paths)
 
 
+def _measure_in_blocks(trips: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """The `distance` from each trip (`path_id`) to each of its group's few `others` (`other_id`), if both carry cells.
+
+    A bounded block of trips meets all those others in one row, so no path is shuffled or converted once per pair.
+    """
+    n_blocks = F.ceil(F.col("n_trips") / SHARD_ROWS.get(trips.sparkSession))
+    inline = trips.where(F.col("path.lat").isNotNull()).withColumn("block", F.pmod(F.xxhash64("path.id"), n_blocks))
+    blocks = inline.groupBy(*keys, "n_trips", "block").agg(F.collect_list("path").alias("paths"))
+    listed = F.sort_array(F.collect_list(F.struct("other.*", "stands_for"))).alias("others")
+    panels = others.where(F.col("other.lat").isNotNull()).groupBy(*keys).agg(listed)
+    ids = F.col("paths.id").alias("path_id"), F.col("others.id").alias("other_id")
+    costs = cross_costs(F.col("paths"), F.col("others")).alias("costs")
+    trip, other = floor_div(F.col("pair"), F.size("other_id")), F.col("pair") % F.size("other_id")
+    places = {"path_id": trip, "other_id": other, "stands_for": other}
+    return (
+        spread(look_up(blocks, panels, keys), *keys, "block")
+        .select(*keys, "n_trips", *ids, "others.stands_for", costs)
+        .select("*", F.posexplode_outer("costs").alias("pair", "distance"))
+        .select(*keys, "n_trips", "distance", *(F.col(name)[place].alias(name) for name, place in places.items()))
+    )
+
+
 def _against(trips: DataFrame, routes: DataFrame, n_routes: int, paths: Paths) -> DataFrame:
     """The distances from `trips` to at most `n_routes` of them."""
     pairs = pair_with_routes(trips, routes.select(F.col("path").alias("other")), n_routes, paths.max_bytes(n_routes))
