@@ -64,11 +64,14 @@ def _summed_bound() -> Column:
     """
 
     def on(axis: str) -> Column:
-        cells, low, high = f"path.{axis}", f"array_min(path.{axis})", f"array_max(path.{axis})"
+        cells, low, high = f"path.{axis}", "span.low", "span.high"
         own = f"aggregate({cells}, 0D, (sum, x) -> sum + if(x > c.value, c.n_high, c.n_low) * pow(x - c.value, 2))"
         outside = f"c.n_cells * pow(greatest({low} - c.value, c.value - {high}), 2)"
-        cost = f"if(c.value >= {low} AND c.value <= {high}, {own}, {outside})"
-        return F.expr(f"coalesce(aggregate(filter(counts, c -> c.axis = '{axis}'), 0D, (s, c) -> s + {cost}), 0)")
+        cost = f"if(c.value >= {low} AND c.value <= {high}, if(c.n_low + c.n_high > 0, {own}, 0D), {outside})"
+        total = f"aggregate(filter(counts, c -> c.axis = '{axis}'), 0D, (s, c) -> s + {cost})"
+        # As the argument of a function, the path's range is worked out once, and not again for every counted value.
+        span = f"array(struct(array_min({cells}) AS low, array_max({cells}) AS high))"
+        return F.expr(f"coalesce(transform({span}, span -> {total})[0], 0)")
 
     return sum(map(on, AXES))
 

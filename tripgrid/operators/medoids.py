@@ -13,7 +13,7 @@ from tripgrid.operators.medoid_proof import better_medoids
 from tripgrid.operators.paths import Paths, stays_inside
 from tripgrid.operators.ranks import first_rows
 from tripgrid.operators.spreading import look_up, spread
-from tripgrid.operators.templates import pair_with_routes
+from tripgrid.operators.templates import pair_with_routes, with_nearest_route
 from tripgrid.operators.trips import MIN_PATH_LENGTH
 from tripgrid.operators.warping import with_distances
 from tripgrid.settings import SHARD_ROWS
@@ -145,9 +145,9 @@ def _against(trips: DataFrame, routes: DataFrame, n_routes: int, paths: Paths) -
 def _cluster_around(trips: DataFrame, medoids: list[str], k: int, paths: Paths) -> tuple[DataFrame, dict[str, int]]:
     """Each trip's nearest medoid, and each medoid's summed distance. Medoids are added until there are `k`."""
     while True:
-        measured = _against(trips, trips.where(F.col("path.id").isin(medoids)), len(medoids), paths)
-        options = measured.select("path.id", "path", F.col("other.id").alias("medoid_order_id"), "distance")
-        members = materialize(first_rows(options, ["id"], ["distance", "medoid_order_id"]).drop("id", "place"))
+        routes = trips.where(F.col("path.id").isin(medoids)).select(F.col("path").alias("other"))
+        nearest = with_nearest_route(trips, routes, len(medoids), paths, paths)
+        members = materialize(nearest.withColumnRenamed("route_id", "medoid_order_id"))
         sums = dict(members.groupBy("medoid_order_id").agg(F.sum("distance")).collect())
         if len(medoids) == k or not any(sums.values()):
             return members, sums
