@@ -17,6 +17,7 @@ _FIVE_FIELDS = rf"\A{FIELD}(?:,{FIELD}){{4}}\z"
 _EPOCH_SECONDS = r"\A[0-9]{1,10}\z"
 _PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 _PLAIN_LINE = r"\A[\w.-]++,[0-9]{1,10}+(?:,-?[0-9]++(?:\.[0-9]++)?){2},[\w .-]*+\z"
+_GZIPPED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def read_damaged_deliveries(
@@ -109,9 +110,9 @@ def good_fixes(checked: DataFrame, *extra: str) -> DataFrame:
 
 
 def restore_deliveries(archive: DataFrame, folder: str) -> None:
-    """Add archived lines (`file_id`, `line_no`, `raw_line`) to `folder` as the CSV files they came in.
+    """Add archived lines (`file_id`, `line_no`, `raw_line`) to `folder` as the CSV files they came in, gzipped.
 
-    A large delivery is written as several parts, each with a header, so that no task has to write all of it.
+    A large delivery is written as several parts, each with a header, so that no task has to write or read all of it.
     """
     lines = archive.withColumn("part", floor_div(F.col("line_no"), SLICE_ROWS.get(archive.sparkSession)))
     part_starts = lines.groupBy("file_id", "part").agg(F.min(F.struct("line_no", "raw_line")).alias("first"))
@@ -123,4 +124,4 @@ def restore_deliveries(archive: DataFrame, folder: str) -> None:
     )
     parts = lines.unionByName(headers).repartition("file_id", "part")
     in_order = parts.sortWithinPartitions("file_id", "part", "line_no").drop("line_no")
-    in_order.write.mode("append").partitionBy("file_id", "part").text(folder)
+    in_order.write.mode("append").options(**_GZIPPED).partitionBy("file_id", "part").text(folder)
