@@ -1,6 +1,7 @@
 """Stretches of unbroken reporting in the live feed."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from operator import itemgetter
 
@@ -53,7 +54,7 @@ class TripSessions(StreamJob):
         fields = "ts_min bigint, ts_max bigint, ts_count bigint, cell_distinct array<bigint>"
         slots = fold_in_tasks(visits.toDF("order_id", "slot", "ts", "cell"), ["order_id", "slot"], totals, fields)
         kept = f"sessions array<struct<{_SESSION}, cells array<bigint>>>"
-        yield self.append_to("session_changes", state.with_state(slots.drop("slot"), update, _LOG, kept))
+        yield self.append_to("session_changes", state.with_state(slots.drop("slot"), partial(map, update), _LOG, kept))
 
     def result(self) -> DataFrame:
         sessions = state.current_rows(self.read("session_changes", _LOG), "start_ts")
