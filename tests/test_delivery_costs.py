@@ -1,6 +1,6 @@
 """What a delivery costs depends on the legs that it touches, not on the size of the store."""
 
-from tests.support import made_up_traffic, shuffled_bytes
+from tests.support import assert_rows, made_up_traffic, shuffled_bytes, tuples
 from tripgrid.settings import BROADCAST_BYTES
 from tripgrid.sources.trip_store import TripStore
 
@@ -11,3 +11,12 @@ def test_other_stored_fixes_are_not_shuffled_when_the_legs_are_too_many_to_broad
     earlier, found = store.fixes_in_legs_of(made_up_traffic(spark, 20, 1)), []
     assert shuffled_bytes(spark, lambda: found.extend(earlier.collect())) < 3 * 100_000
     assert len(found) == 20 * 100
+
+
+def test_a_delivery_to_more_legs_than_can_be_broadcast_shuffles_stored_fixes_in_packs(spark, configure, tmp_path):
+    fixes, is_late = made_up_traffic(spark, 300, 400), "ts = TIMESTAMP_NTZ '2024-03-04 00:10:00'"
+    rebuilt = TripStore.open(spark, f"{tmp_path}/rebuilt").merge(fixes)
+    store = TripStore.open(spark, f"{tmp_path}/merged").merge(fixes.where(f"NOT {is_late}"))
+    configure({BROADCAST_BYTES: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    assert shuffled_bytes(spark, lambda: store.merge(fixes.where(is_late))) < 35 * 120_000
+    assert_rows(TripStore.open(spark, store.folder).trips(), tuples(rebuilt.trips()))

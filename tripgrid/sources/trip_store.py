@@ -16,14 +16,21 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.grid import AXES, pack_cell, unpack_cell
 from tripgrid.functions.literals import empty_table
-from tripgrid.operators.packing import Groups, map_groups, run_starts
+from tripgrid.operators.packing import Groups, map_groups, run_starts, semi_join_packed
 from tripgrid.operators.ranks import first_rows
-from tripgrid.operators.spreading import distinct_keys, look_up, lookup_table, narrow_batches
+from tripgrid.operators.spreading import (
+    distinct_keys,
+    is_broadcastable,
+    look_up,
+    lookup_table,
+    measure_bytes,
+    narrow_batches,
+)
 from tripgrid.operators.stretches import cut_stretches
 from tripgrid.operators.trips import in_trip_order
 from tripgrid.operators.validation import FIX_COLUMNS, FIX_ORDER
 from tripgrid.settings import BROADCAST_BYTES, PIECE_CELLS
-from tripgrid.sources.storage import COMPACT, finished_versions, next_version, stash, write_table
+from tripgrid.sources.storage import COMPACT, finished_versions, materialize, next_version, stash, write_table
 from tripgrid.sources.tables import FIX_SCHEMA
 
 FIXES, PATHS, TRIPS = "merged_fixes", "merged_paths", "merged_trips"
@@ -85,8 +92,8 @@ class TripStore:
     def merge(self, fixes: DataFrame) -> "TripStore":
         """Add the unseen ones of the valid `fixes` and return the new store. Without any, it stays as it is."""
         earlier = self.fixes_in_legs_of(fixes)
-        earlier = stash(earlier) if self.versions else earlier
         with narrow_batches(self.spark):
+            earlier = stash(earlier) if self.versions else earlier
             unseen = _unseen(fixes, earlier)
             if self.versions and (unseen := stash(unseen)).isEmpty():
                 return self
@@ -95,7 +102,7 @@ class TripStore:
             added = _with_leg(write_table(unseen, self.folder, FIXES, ("date",), version, COMPACT))
             changed = added
             if self.versions:
-                changed = added.unionByName(look_up(earlier, distinct_keys(added, *_LEG), _LEG, "left_semi"))
+                changed = added.unionByName(_in_legs(earlier, _legs_of(added)))
             pieces = write_table(_cut_paths(changed), self.folder, PATHS, version=version)
         of_changed_trips = look_up(merged._read(PATHS), distinct_keys(pieces, "order_id"), "order_id", "left_semi")
         write_table(_sum_up(_placed(of_changed_trips)), self.folder, TRIPS, version=version)
@@ -106,10 +113,10 @@ class TripStore:
         stored = _with_leg(self._read(FIXES).drop("version"))
         if not self.versions:
             return stored
-        legs = distinct_keys(_with_leg(fixes), *_LEG)
+        legs = _legs_of(_with_leg(fixes))
         # Spark prunes partitions through a join only if the other side is filtered, be the filter ever so idle.
         dates = lookup_table(legs.groupBy("date").count()).where(F.col("count") > 0)
-        return look_up(_in_likely_legs(stored.join(dates, "date", "left_semi"), legs), legs, _LEG, "left_semi")
+        return _in_legs(stored.join(dates, "date", "left_semi"), legs)
 
     def _read(self, name: str) -> DataFrame:
         schema = f"{_SCHEMAS[name]}, version int"
@@ -125,6 +132,17 @@ def _with_leg(fixes: DataFrame) -> DataFrame:
     return dated.withColumn("hour", F.hour("ts"))
 
 
+def _legs_of(fixes: DataFrame) -> DataFrame:
+    return materialize(fixes.select(*_LEG).distinct())
+
+
+def _in_legs(fixes: DataFrame, legs: DataFrame) -> DataFrame:
+    """The `fixes` of the `legs`. Where those are too many to broadcast, the fixes go to the join in packs."""
+    if is_broadcastable(fixes.sparkSession, measure_bytes(legs)):
+        return fixes.join(F.broadcast(legs), list(_LEG), "left_semi")
+    return semi_join_packed(_in_likely_legs(fixes, legs), legs.hint("merge"), _LEG)
+
+
 def _in_likely_legs(fixes: DataFrame, legs: DataFrame) -> DataFrame:
     """The `fixes` of the `legs` and a few others, by a bitmap of the legs' hashes that can always be broadcast.
 
