@@ -1,32 +1,42 @@
 """Stretches of unbroken reporting in the live feed."""
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain
 from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripgrid.functions.grid import cell_of
-from tripgrid.functions.measures import MICROS_PER_SECOND, epoch, micros_between, time_slot
-from tripgrid.operators.spreading import fold_in_tasks
+from tripgrid.functions.grid import CELLS_PER_DEGREE, cell_index
+from tripgrid.functions.measures import MICROS_PER_SECOND
+from tripgrid.operators.packing import run_starts
 from tripgrid.operators.validation import valid_fixes
 from tripgrid.streaming import state
 from tripgrid.streaming.job import StreamJob
-from tripgrid.streaming.state import changes
+from tripgrid.streaming.state import changes, in_portions, time_order
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SESSION = "start_ts bigint, end_ts bigint, n_fixes bigint"
 _LOG = state.change_log(f"{_SESSION}, n_cells bigint")
 
+# Cells are numbered row by row over the globe. A run counts its own from the lowest, since small numbers pass between
+# the state store and Python much faster.
+_RUN = f"{_SESSION}, lowest_cell bigint, cells array<bigint>"
+_N_ROWS, _N_COLUMNS = 180 * CELLS_PER_DEGREE + 1, 360 * CELLS_PER_DEGREE + 1
+
 
 class TripSessions(StreamJob):
     """Keeps each trip's sessions: runs of fixes that follow each other within `max_gap_seconds`.
 
     Spark's session windows drop what comes after the watermark, while here a fix of any age can still join two
-    sessions. Each task first sums its fixes up by slots as long as the gap, since a trip's fixes in one slot share a
-    session. A trip's state is then only the totals and the distinct cells of its sessions, however many fixes it has.
+    sessions. Each task first cuts the fixes that it reads into runs, which further fixes can only join. A trip's state
+    is then only the totals and the distinct cells of its sessions, however many fixes it has.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap_seconds: int = 300):
@@ -35,27 +45,57 @@ class TripSessions(StreamJob):
 
     def steps(self, feed: DataFrame) -> Iterator[DataStreamWriter]:
         gap = self.gap * MICROS_PER_SECOND
-        totals = [("ts", "min"), ("ts", "max"), ("ts", "count"), ("cell", "distinct")]
 
         def update(arrived: list[list], known: list[tuple]) -> tuple[list[tuple], list[tuple]]:
-            merged = []
-            for start, end, n_fixes, cells in sorted(chain(known, arrived), key=itemgetter(0)):
-                if not merged or start - merged[-1][1] > gap:
-                    merged.append((start, end, 0, set()))
-                first, reached, n_before, visited = merged[-1]
-                visited.update(cells)
-                merged[-1] = first, max(reached, end), n_before + n_fixes, visited
-            stored = [(*session, sorted(cells)) for *session, cells in merged]
-            before, after = ([(*session, len(cells)) for *session, cells in sessions] for sessions in (known, merged))
-            return stored, changes(sum(n_fixes for _, _, n_fixes, _ in after), before, after)
-
-        ts = F.col("ts")
-        visits = valid_fixes(feed).select("order_id", time_slot(ts, self.gap), micros_between(epoch(), ts), cell_of())
-        fields = "ts_min bigint, ts_max bigint, ts_count bigint, cell_distinct array<bigint>"
-        slots = fold_in_tasks(visits.toDF("order_id", "slot", "ts", "cell"), ["order_id", "slot"], totals, fields)
-        kept = f"sessions array<struct<{_SESSION}, cells array<bigint>>>"
-        yield self.append_to("session_changes", state.with_state(slots.drop("slot"), partial(map, update), _LOG, kept))
+            merged = _sessions(chain(known, arrived), gap)
+            before, after = ([(*run[:3], len(run[-1])) for run in runs] for runs in (known, merged))
+            return merged, changes(sum(n_fixes for _, _, n_fixes, _ in after), before, after)
+
+        runs, kept = _runs(valid_fixes(feed), gap), f"sessions array<struct<{_RUN}>>"
+        yield self.append_to("session_changes", state.with_state(runs, partial(map, update), _LOG, kept))
 
     def result(self) -> DataFrame:
         sessions = state.current_rows(self.read("session_changes", _LOG), "start_ts")
         return state.with_times(sessions, "start_ts", "end_ts")
+
+
+def _runs(fixes: DataFrame, gap: int) -> DataFrame:
+    """Within each task, a row for each run of a trip's fixes that follow each other within `gap` microseconds."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches):
+            trip, ts = batch["order_id"].dictionary_encode().indices.to_numpy(), batch["ts"].to_numpy().view(np.int64)
+            order = time_order(trip, ts)
+            ts, cell = ts[order], batch["cell"].to_numpy()[order]
+            opens = run_starts(trip[order]) | np.append(True, np.diff(ts).view(np.uint64) > gap)
+            first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+            visits = (opens.cumsum() - 1) * (_N_ROWS * _N_COLUMNS) + cell
+            visits = np.sort(visits[run_starts(visits)])
+            run, cell = np.divmod(visits[run_starts(visits)], _N_ROWS * _N_COLUMNS)
+            bounds = run.searchsorted(np.arange(len(first) + 1))
+            lowest = cell[bounds[:-1]]
+            totals = {"start_ts": ts[first], "end_ts": ts[last], "n_fixes": last - first + 1}
+            cells = {"lowest_cell": lowest, "cells": pa.ListArray.from_arrays(bounds, cell - lowest[run])}
+            yield pa.record_batch({"order_id": batch["order_id"].take(order[first]), **totals, **cells})
+
+    row, column = cell_index("lat").cast("bigint") + _N_ROWS // 2, cell_index("lon") + _N_COLUMNS // 2
+    numbered = fixes.select("order_id", "ts", (row * _N_COLUMNS + column).alias("cell"))
+    return numbered.mapInArrow(cut, f"order_id string, {_RUN}")
+
+
+def _sessions(runs: Iterable[Sequence], gap: int) -> list[tuple]:
+    """Join those of a trip's runs that overlap, or follow each other within `gap` microseconds."""
+    sessions, reached = [], -np.inf
+    for run in sorted(runs, key=itemgetter(0)):
+        if run[0] - reached > gap:
+            sessions.append([])
+        sessions[-1].append(run)
+        reached = max(reached, run[1])
+    return [tuple(parts[0]) if len(parts) == 1 else _joined(parts) for parts in sessions]
+
+
+def _joined(runs: list[Sequence]) -> tuple:
+    starts, ends, counts, bases, offsets = zip(*runs)
+    lowest = min(bases)
+    cells = {base - lowest + offset for base, own in zip(bases, offsets) for offset in own}
+    return min(starts), max(ends), sum(counts), lowest, sorted(cells)
